@@ -1,0 +1,78 @@
+"""Stored tables laid out by day, which are read and rewritten one stretch of time at once."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetlake.functions.times import time_literal
+from fleetlake.sources.files import SharedPath
+from fleetlake.sources.stored import StoredTable
+
+
+@dataclass(frozen=True)
+class Span:
+    """A stretch of time that includes both of its ends."""
+
+    first: datetime = datetime.min
+    last: datetime = datetime.max
+
+    @staticmethod
+    def of(rows: DataFrame, time: str) -> "Span | None":
+        """The span of a time column; None if it has no values."""
+        first, last = rows.agg(F.min(time), F.max(time)).first()
+        return first and Span(first, last)
+
+    def widened(self, before: timedelta = timedelta(), after: timedelta = timedelta()) -> "Span":
+        return Span(self.first - min(before, self.first - datetime.min), self.last + min(after, datetime.max - self.last))
+
+    def onwards(self) -> "Span":
+        return Span(self.first)
+
+    def holds(self, time: str) -> Column:
+        return F.col(time).between(time_literal(self.first), time_literal(self.last))
+
+    def touches(self, partition: str) -> bool:
+        return f"day={self.first.date()}" <= partition <= f"day={self.last.date()}"
+
+
+class DailyTable(StoredTable):
+    """A stored table partitioned by the day of a non-null time column. Work on a span lists only that span's days."""
+
+    def __init__(self, root: SharedPath, time: str) -> None:
+        super().__init__(root, partition_by=["day"], sort_by=[time])
+        self.time = time
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", F.col(self.time).cast("date"))
+
+    def create(self, like: DataFrame) -> None:
+        super().create(self._dated(like))
+
+    def during(self, span: Span = Span()) -> DataFrame:
+        return self.read(span.touches).where(span.holds(self.time)).drop("day")
+
+    def unseen(self, rows: DataFrame, key: Sequence[str], span: Span) -> DataFrame:
+        """The distinct rows whose key is not stored yet. Copies carry the same time, so only `span` is searched."""
+        if not self.folders:
+            return rows.distinct()
+        return rows.distinct().join(self.during(span), list(key), "left_anti")[rows.columns]
+
+    def append(self, rows: DataFrame) -> None:
+        super().append(self._dated(rows))
+
+    def replace_span(self, rows: DataFrame, span: Span, batch_id: int | None = None) -> None:
+        """Put those of `rows` that lie in the span in place of the stored rows of the span."""
+        inside = self._dated(rows.where(span.holds(self.time)))
+        if self.folders:
+            inside = inside.unionByName(self.read(span.touches).where(~span.holds(self.time)))
+        self.replace(inside, span.touches, batch_id=batch_id)
+
+    def purge_before(self, cutoff: datetime) -> None:
+        """Remove older rows. Only the day of the cutoff is rewritten, and only if it holds such rows."""
+        kept, split_day = Span(cutoff), Span(cutoff, cutoff).touches
+        self.drop(lambda partition: not kept.touches(partition))
+        if not self.read(split_day).where(~kept.holds(self.time)).isEmpty():
+            self.replace(self.read(split_day).where(kept.holds(self.time)), split_day)
