@@ -25,8 +25,6 @@ from fleetlake.operators.ranking import top_per_group
 MAX_BROADCAST_QUERIES = 10_000
 TILE_ROWS = 4096
 QUERIES_PER_PRODUCT = 512
-# Scores that agree to this many decimals tie, so that the order does not hang on how a sum was grouped.
-RANK_DECIMALS = 6
 
 _HIT_SCHEMA = """
     ranking string, query_id bigint, item_id bigint, rank_score double, score double,
@@ -106,12 +104,17 @@ class Block:
 
 @dataclass(frozen=True)
 class Ranking:
-    """The `k` items with the highest `score` among those that are `allowed`. Ties go to the smaller item id."""
+    """The `k` items with the highest `score` among those that are `allowed`.
+
+    Scores that agree to `tie_decimals` tie, so that the order does not hang on how a sum was grouped, and ties go to
+    the smaller item id.
+    """
 
     name: str
     k: int
     score: Callable[[Block], np.ndarray] = lambda block: block.cosine
     allowed: Callable[[Block], np.ndarray] | None = None
+    tie_decimals: int | None = 6
 
 
 def _best_cells(rank_scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +130,7 @@ def _best_cells(rank_scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray
 
 def _hits(block: Block, ranking: Ranking, schema: pa.Schema) -> pa.Table:
     scores = ranking.score(block)
-    rank_scores = np.round(scores, RANK_DECIMALS)
+    rank_scores = scores if ranking.tie_decimals is None else np.round(scores, ranking.tie_decimals)
     if ranking.allowed:
         rank_scores = np.where(ranking.allowed(block), rank_scores, -np.inf)
     query, item = _best_cells(rank_scores, ranking.k)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.geometry import circle, distance_km
+from fleetlake.functions.geometry import circle, distance_km, edges_of, length_km
 from fleetlake.functions.projections import utm_north, web_mercator
 from fleetlake.operators.nearest_points import nearest_points
 from fleetlake.operators.profiling import breakdown
-from fleetlake.plans.geo.layers import in_country, points
+from fleetlake.plans.geo.layers import features, in_country, points
 from fleetlake.plans.geo.vehicles import last_fixes, read_fixes
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import read_table
@@ -20,17 +20,43 @@ METRES_PER_DEGREE = 111_320
 
 @job
 def pois_within_radius(
-    spark: SparkSession, data_dir: str, lon: float = -3.7038, lat: float = 40.4168, radius_km: float = 5
+    spark: SparkSession,
+    data_dir: str,
+    lon: float = -3.7038,
+    lat: float = 40.4168,
+    radius_km: float = 5,
+    category: str | None = None,
+    min_rating: float | None = None,
 ) -> DataFrame:
     """All points of interest within a distance of a place, with that distance and the time to drive it."""
+    pois = points(spark, data_dir, "poi")
+    if category is not None:
+        pois = pois.where(F.col("category") == category)
+    if min_rating is not None:
+        pois = pois.where(F.col("rating").between(min_rating, 5))
     return (
-        points(spark, data_dir, "poi")
-        .select("feature_id", "category", "rating", distance_km(F.lit(lon), F.lit(lat), "lon", "lat").alias("distance_km"))
+        pois.select("feature_id", "category", "rating", distance_km(F.lit(lon), F.lit(lat), "lon", "lat").alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)
         .withColumn("drive_minutes", F.col("distance_km") / DRIVING_KMH * 60)
     )
 
 
+@job
+def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every route: the direct distance between its ends, its length, and the time to drive that."""
+    return (
+        features(spark, data_dir, "route")
+        .selectExpr("*", "shape[0] AS start", "element_at(shape, -1) AS end")
+        .select(
+            "feature_id",
+            "feature_name",
+            distance_km("start.lon", "start.lat", "end.lon", "end.lat").alias("direct_km"),
+            length_km(edges_of("shape")).alias("length_km"),
+        )
+        .withColumn("drive_minutes", F.col("length_km") / DRIVING_KMH * 60)
+    )
+
+
 @job
 def nearest_pois(spark: SparkSession, data_dir: str, category: str = "restaurante", count: int = 5) -> DataFrame:
     """The nearest open places of a category to the last position of every vehicle, however far away they are."""

@@ -3,7 +3,7 @@
 import uuid
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
@@ -19,6 +19,7 @@ from fleetlake.sources.workspace import output_folder
 LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL")
 ENVIRONMENTS = ("production", "staging", "development", "testing")
 MAX_APPLICATION_LENGTH = 100
+CORRECTABLE_FIELDS = ("log_level", "message", "application", "environment", "server_name", "http_status")
 
 EXPORT_SCHEMA = "logged_at timestamp_ntz, http_method string, message string"
 
@@ -41,6 +42,20 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
     return judged.select("original.*", first_label(faults).alias("reject_reason"))
 
 
+def correct_records(records: DataFrame, which: Column, field: str, value: str) -> DataFrame:
+    """Set one correctable field of the chosen records. Raises if the value would break the table's constraints."""
+    value = value.strip()
+    parse, is_legal = {
+        "log_level": (str.upper, value.upper() in LEVELS),
+        "environment": (str.lower, value.lower() in ENVIRONMENTS),
+        "application": (str, len(value) <= MAX_APPLICATION_LENGTH),
+        "http_status": (int, value.isdecimal()),
+    }.get(field, (str, field in CORRECTABLE_FIELDS))
+    if not value or not is_legal:
+        raise ValueError(f"{field} cannot be set to {value!r}")
+    return records.withColumn(field, F.when(which, F.lit(parse(value))).otherwise(F.col(field)))
+
+
 @job
 def app_log_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load application log records, normalising what can be fixed and rejecting the rest.

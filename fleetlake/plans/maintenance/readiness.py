@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import first_label, or_else, percent, record, rows_of
 from fleetlake.functions.times import seconds_between
+from fleetlake.operators.ranking import top_per_group
 from fleetlake.plans.performance.captures import IS_BUSY, current_sessions, query_age
 from fleetlake.sources.tables import read_table
 
+# The age at which transaction ids run out, and the ages above which each tier of risk applies.
+MAX_XID_AGE = 2_100_000_000
+XID_AGE_TIERS = {"CRITICO": 1_800_000_000, "ALERTA": 1_500_000_000, "ATENCION": 1_000_000_000}
+
 
 def with_settings(catalogs: DataFrame) -> DataFrame:
     """Add `settings`, a map in which a missing setting reads as null."""
@@ -62,6 +67,35 @@ def readiness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogs.join(load, "instance", "left").fillna(0, load.columns).select("instance", checks)
 
 
+@job
+def connection_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current connections per instance, database and state, with their share of the instance's connection limit."""
+    limits = with_settings(read_table(spark, data_dir, "instance_catalogs")).select(
+        "instance", _limit("max_connections").alias("max_connections")
+    )
+    return (
+        current_sessions(spark, data_dir)
+        .groupBy("instance", "db_name", "state")
+        .agg(F.count("*").alias("connections"), F.max(query_age()).alias("max_age_s"))
+        .join(limits, "instance", "left")
+        .withColumn("limit_pct", percent("connections", "max_connections"))
+        .drop("max_connections")
+    )
+
+
+@job
+def wraparound_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many transaction ids each instance has left before they wrap around, and how urgent that is."""
+    age = F.col("xid_age")
+    return read_table(spark, data_dir, "instance_catalogs").select(
+        "instance",
+        "xid_age",
+        (MAX_XID_AGE - age).alias("xids_left"),
+        percent(age, F.lit(MAX_XID_AGE)).alias("risk_pct"),
+        first_label({tier: age > above for tier, above in XID_AGE_TIERS.items()}, "OK").alias("tier"),
+    )
+
+
 def scheduled_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per scheduled job of every instance, with its possibly empty list of `runs`."""
     jobs = read_table(spark, data_dir, "instance_catalogs").select("instance", F.inline("job_list"))
@@ -87,3 +121,13 @@ def scheduled_job_status(spark: SparkSession, data_dir: str) -> DataFrame:
             seconds_between("latest.started_at", "latest.ended_at").alias("last_duration_s"),
         )
     )
+
+
+@job
+def scheduled_job_history(spark: SparkSession, data_dir: str, status: str | None = None, count: int = 20) -> DataFrame:
+    """The latest runs of each instance's scheduled jobs with their duration, optionally only those of one status."""
+    runs = scheduled_jobs(spark, data_dir).select("instance", "job_name", F.inline("runs"))
+    if status is not None:
+        runs = runs.where(F.col("status") == status)
+    timed = runs.withColumn("duration_s", seconds_between("started_at", "ended_at"))
+    return top_per_group(timed, ["instance"], [F.desc("started_at"), "job_name", F.desc("run_no")], count)

@@ -1,18 +1,8 @@
-WITH sized AS (
-    SELECT *, coalesce(list_sum([i.index_bytes FOR i IN index_list]), 0)::BIGINT AS index_bytes,
-           coalesce(list_sum([i.scans FOR i IN index_list]), 0) AS index_scans
-    FROM ({{all_relations}})
-),
-scaled AS (
-    SELECT *, data_bytes + index_bytes AS total_bytes, least(floor(log2(greatest(total_bytes, 1)) / 10), 5)::INT AS unit,
-           (20 * total_bytes::HUGEINT // (1::BIGINT << (10 * unit)) + 1) // 2 AS tenths
-    FROM sized
-)
 SELECT instance, row_number() OVER (PARTITION BY instance ORDER BY total_bytes DESC, schema_name, relation_name)::INT AS place,
        schema_name, relation_name, total_bytes, index_bytes,
        sum(total_bytes) OVER (PARTITION BY instance, schema_name)::BIGINT AS schema_bytes,
-       (tenths // 10) || '.' || (tenths % 10) || ' ' || ['B', 'KB', 'MB', 'GB', 'TB', 'PB'][unit + 1] AS size_text,
+       ({{size_as_text}}) AS size_text,
        100 * index_scans / (index_scans + seq_scans + 1) AS index_scan_pct,
        coalesce(100 * blks_hit / nullif(blks_hit + blks_read, 0), 100) AS cache_hit_pct
-FROM scaled
+FROM ({{sized_relations}})
 QUALIFY place <= 20

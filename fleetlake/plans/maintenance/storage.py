@@ -91,3 +91,21 @@ def storage_ranking(spark: SparkSession, data_dir: str, count: int = 20) -> Data
         percent("index_scans", F.expr("index_scans + seq_scans + 1")).alias("index_scan_pct"),
         or_else(percent("blks_hit", F.expr("blks_hit + blks_read")), 100.0).alias("cache_hit_pct"),
     )
+
+
+@job
+def schema_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables, rows, size and cache hit ratio of every schema of every instance."""
+    total_bytes = F.sum(F.col("data_bytes") + over_indexes("index_bytes"))
+    return (
+        relations(spark, data_dir)
+        .groupBy("instance", "schema_name")
+        .agg(
+            F.count("*").alias("table_count"),
+            F.sum("live_rows").alias("live_rows"),
+            F.sum("dead_rows").alias("dead_rows"),
+            total_bytes.alias("total_bytes"),
+            or_else(percent(F.sum("blks_hit"), F.expr("sum(blks_hit + blks_read)")), 100.0).alias("cache_hit_pct"),
+        )
+        .withColumn("size_text", size_text("total_bytes"))
+    )

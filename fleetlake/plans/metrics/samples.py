@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import is_finite
+from fleetlake.functions.columns import ColumnOrName, as_column, is_finite, record, rows_of
 from fleetlake.sources.tables import read_table
 
 SERIES = ["instance", "metric", "labels"]
@@ -28,6 +28,15 @@ def labels_of(**values: Column) -> Column:
     return F.concat_ws(",", *[F.format_string(f'{name}="%s"', values[name]) for name in sorted(values)])
 
 
+def as_samples(captured: DataFrame, labels: Column, **metrics: ColumnOrName) -> DataFrame:
+    """One sample per metric from each row that has an `instance` and a `captured_at`; null values give none."""
+    values = [
+        record(metric=metric, labels=labels, sample_value=as_column(value).cast("double"))
+        for metric, value in metrics.items()
+    ]
+    return captured.select("instance", F.col("captured_at").alias("ts"), rows_of(*values)).where(F.isnotnull("sample_value"))
+
+
 def measured(scrapes: DataFrame, metrics: Iterable[str]) -> DataFrame:
     """The rows of some metrics that have a finite value, repeats included."""
     return scrapes.where(F.col("metric").isin(*metrics) & is_finite("sample_value"))

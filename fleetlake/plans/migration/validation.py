@@ -106,3 +106,31 @@ def migration_schema_compare(spark: SparkSession, data_dir: str) -> DataFrame:
         "source.is_nullable AS source_nullable",
         "target.is_nullable AS target_nullable",
     )
+
+
+def _inventory_items(catalogs: DataFrame) -> DataFrame:
+    """What a migration must carry over, as one row per `kind` and `name` with its `value` as text."""
+
+    def item(kind: str, value: Column, *name: Column) -> Column:
+        return record(kind=kind, name=F.concat_ws(".", *name), value=value.cast("string"))
+
+    def indexes(table: Column) -> Column:
+        owner = (table.schema_name, table.relation_name)
+        return F.transform(table.index_list, lambda i: item("index", F.concat_ws(",", i.key_columns), *owner, i.index_name))
+
+    lists = F.array(
+        F.transform("relation_list", lambda table: item("rows", table.live_rows, table.schema_name, table.relation_name)),
+        F.flatten(F.array_compact(F.transform("relation_list", indexes))),
+        F.transform(F.array_distinct("extension_list"), lambda name: item("extension", F.lit("installed"), name)),
+        F.transform("setting_list", lambda entry: item("setting", entry.setting, entry.setting_name)),
+    )
+    return catalogs.select("instance", F.inline(F.flatten(F.array_compact(lists))))
+
+
+@job
+def migration_inventory_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts, indexes, extensions and settings in which each migrated instance differs from its source."""
+    source, target = map(_inventory_items, migrated_pairs(read_table(spark, data_dir, "instance_catalogs")))
+    return diff_rows(source, target, ["instance", "kind", "name"]).selectExpr(
+        "instance", "kind", "name", "difference", "source.value AS source_value", "target.value AS target_value"
+    )

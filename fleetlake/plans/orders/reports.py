@@ -1,11 +1,15 @@
 """Reports on what orders hold in their nested lines and their payment JSON."""
 
+import json
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.columns import MONEY_SUM, or_else
-from fleetlake.functions.json import json_number, json_text, parse_document
+from fleetlake.functions.json import json_contains, json_number, json_text, parse_document
+from fleetlake.sources.daily import Span
 from fleetlake.sources.tables import read_table
 
 
@@ -52,3 +56,28 @@ def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("total").cast(MONEY_SUM).alias("total_sum"),
         )
     )
+
+
+@job
+def order_search(
+    spark: SparkSession,
+    data_dir: str,
+    status: str | None = "pendiente",
+    payment_has: str = '{"moneda": "EUR"}',
+    day: date | None = None,
+    customer_id: int | None = None,
+    order_id: int | None = None,
+) -> DataFrame:
+    """The orders that meet all given conditions; by default, those that are pending and paid in euros.
+
+    `payment_has` is a JSON object whose every key must have the same value in the order's payment. The conditions
+    enter the plan as constants, never as SQL, and a day becomes a range of time, which the Parquet scan can skip by.
+    """
+    orders = read_table(spark, data_dir, "shop_orders")
+    for column, wanted in {"status": status or None, "customer_id": customer_id, "order_id": order_id}.items():
+        if wanted is not None:
+            orders = orders.where(F.col(column) == F.lit(wanted))
+    if day is not None:
+        orders = orders.where(Span(datetime.combine(day, time.min), datetime.combine(day, time.max)).holds("created_at"))
+    found = orders.where(json_contains(parse_document("payment"), json.loads(payment_has)))
+    return found.select("order_id", "customer_id", "created_at", "status", "total", "payment")

@@ -60,17 +60,16 @@ def order_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Merge the valid incoming orders into the order table, once overwriting and once keeping existing rows.
 
     Writes one table per mode, `quarantine` with the invalid rows, and `access_log` with a row per updated order.
-    A rerun merges into the tables of the last run; the same incoming rows then change no order and log nothing.
+    Merging the same rows again changes no order and logs nothing.
     """
     folder = output_folder(spark, out_dir, "order-upsert")
     incoming = check_incoming(order_table_changes(spark, data_dir))
     invalid = incoming.where("reject_reason IS NOT NULL").drop(*ROW_VALUES).distinct()
     StoredTable(folder / "quarantine").append_new(invalid, ["change_id"])
 
-    merged = {}
+    existing, merged = read_table(spark, data_dir, "shop_orders"), {}
     for mode in MERGE_MODES:
         table = StoredTable(folder / mode)
-        existing = table.read() if table.exists() else read_table(spark, data_dir, "shop_orders")
         table.replace(merge_orders(existing, incoming.where("reject_reason IS NULL"), mode))
         merged[mode] = table.read().select(F.lit(mode).alias("merge_mode"), "*")
 
@@ -79,6 +78,38 @@ def order_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return merged["upsert"].unionByName(merged["keep_existing"]).drop("took")
 
 
+@job
+def order_status_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply only the status of each requested update, and only if it is legal and the order exists.
+
+    Each request is 'applied', 'superseded' by a later valid one, or refused as 'illegal_status' or 'unknown_order'.
+    Writes the updated `orders` and adds every request with its outcome to `access_log`, once.
+    """
+    folder = output_folder(spark, out_dir, "status-update")
+    orders = read_table(spark, data_dir, "shop_orders")
+    requests = check_incoming(order_table_changes(spark, data_dir).where("op = 'U'"))
+    requests = requests.select(*COMMIT_ORDER, "order_id", "actor_id", "status").distinct()
+    is_illegal = not_among("status", STATUSES)
+    last_legal = first_per_group(requests.where(~is_illegal), ["order_id"], [F.desc(column) for column in COMMIT_ORDER])
+    winners = last_legal.selectExpr("order_id", "status AS new_status", "change_id AS status_change_id")
+
+    updated = StoredTable(folder / "orders")
+    merged = orders.join(winners, "order_id", "left")
+    updated.replace(merged.withColumn("status", F.coalesce("new_status", "status")).drop("new_status"))
+
+    outcomes = {
+        "illegal_status": is_illegal,
+        "unknown_order": F.isnull("status_change_id"),
+        "applied": F.col("change_id") == F.col("status_change_id"),
+    }
+    judged = requests.join(updated.read().select("order_id", "status_change_id"), "order_id", "left").select(
+        "change_id", "order_id", "actor_id", "commit_ts", "status", first_label(outcomes, "superseded").alias("outcome")
+    )
+    access_log = StoredTable(folder / "access_log")
+    access_log.append_new(judged, ["change_id"])
+    return access_log.read()
+
+
 def plan_housekeeping(orders: DataFrame, cancelled_years: int, pending_days: int, batch_size: int) -> DataFrame:
     """Add each order's `outcome`, its `new_status` and, if it is processed, its `batch_no`."""
     as_of, status, created_at = greatest_of(orders, "created_at"), F.col("status"), F.col("created_at")

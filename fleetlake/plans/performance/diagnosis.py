@@ -1,8 +1,8 @@
 """Fleet-wide check-ups that draw on several kinds of statistics at once."""
 
 import itertools
-import time
 from functools import reduce
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,7 +99,7 @@ def diagnostic_report(
         items.replace(diagnostic_items(current_sessions(spark, data_dir), read_table(spark, data_dir, "app_events")))
         if every_seconds is None or run == runs:
             break
-        time.sleep(every_seconds)
+        sleep(every_seconds)
         items.release_superseded()
 
     found = (

@@ -78,3 +78,34 @@ def slow_statements_with_waits(spark: SparkSession, data_dir: str, count: int =
         .fillna({"wait_type": "-", "wait_event": "-", "ticks": 0})
         .select("snapshot_id", "wait_type", "wait_event", "instance", "queryid", "calls", "total_ms", "ticks")
     )
+
+
+@job
+def waits_by_statement(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
+    """The pairs of a current statement and a wait event that have most ticks on each instance."""
+    statements = (
+        current_statements(spark, data_dir)
+        .groupBy("instance", "queryid")
+        .agg(F.min("query_text").alias("query_text"), F.expr("try_divide(sum(total_ms), sum(calls)) AS mean_ms"))
+    )
+    waits = ticks_by_statement(read_table(spark, data_dir, "session_samples")).join(statements, ["instance", "queryid"])
+    return top_per_group(waits, ["instance"], [F.desc("ticks"), "queryid", "wait_type", "wait_event"], count)
+
+
+@job
+def wait_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A heat map of the fleet: the share of each instance's time in every category of wait."""
+    categories = ticks_by_category(read_table(spark, data_dir, "session_samples"))
+    return categories.withColumn("pct", percent("ticks", F.sum("ticks").over(Window.partitionBy("instance"))))
+
+
+@job
+def process_wait_history(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
+    """The processes of each instance that were most often captured in the same wait, and from when to when."""
+    sightings = (
+        read_table(spark, data_dir, "session_samples")
+        .where("wait_event IS NOT NULL")
+        .groupBy("instance", "pid", or_else("wait_type", "-").alias("wait_type"), "wait_event")
+        .agg(F.count("*").alias("samples"), F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"))
+    )
+    return top_per_group(sightings, ["instance"], [F.desc("samples"), "pid", "wait_type", "wait_event"], count)

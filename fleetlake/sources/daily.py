@@ -54,6 +54,10 @@ class DailyTable(StoredTable):
     def during(self, span: Span = Span()) -> DataFrame:
         return self.read(span.touches).where(span.holds(self.time)).drop("day")
 
+    def before(self, span: Span, lookback: timedelta = timedelta.max) -> DataFrame:
+        """The rows of the `lookback` that ends where the span begins."""
+        return self.during(Span(span.first, span.first).widened(before=lookback)).where(~span.holds(self.time))
+
     def unseen(self, rows: DataFrame, key: Sequence[str], span: Span) -> DataFrame:
         """The distinct rows whose key is not stored yet. Copies carry the same time, so only `span` is searched."""
         if not self.folders:

@@ -54,6 +54,10 @@ class StoredTable:
         """The folders under `data` that hold the current rows."""
         return self._version.get("folders", [])
 
+    @property
+    def partitions(self) -> set[str]:
+        return set(map(_partition_of, self.folders))
+
     @property
     def batch_id(self) -> int | None:
         """The last stream batch that was recorded together with its rows."""

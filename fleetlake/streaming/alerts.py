@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.columns import or_else
-from fleetlake.functions.times import HOUR, MICROSECOND, interval, time_literal
+from fleetlake.functions.times import HOUR, interval, time_literal
 from fleetlake.operators.alerting import MAX_GAP, firing_points, firing_runs
 from fleetlake.operators.sequences import with_lookback, within_chunk
 from fleetlake.plans.metrics.rules import ALERT_RULES, NOTIFICATION_RULES, RuleSet
@@ -107,11 +107,6 @@ def pace_notifications(moments: DataFrame) -> DataFrame:
     )
 
 
-def _all_of(outboxes: Sequence[DailyTable], span: Span = Span()) -> DataFrame:
-    first, second = (outbox.during(span) for outbox in outboxes)
-    return first.unionByName(second)
-
-
 @job
 def alert_notifications_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = ONE_PASS, rules_path: str | None = None
@@ -130,14 +125,14 @@ def alert_notifications_stream(
         affected = span.onwards()
         recent = affected.widened(before=GROUP_WAIT + rules.max_hold + 2 * MAX_GAP)
         moments = notifiable_moments(journal.during(recent), rules).where(affected.holds("sent_at"))
-        if all(outbox.exists() for outbox in outboxes.values()):
-            # Earlier notifications stand. They re-enter as new moments only to restart their group's repeat interval.
-            earlier = Span(affected.first, affected.first - MICROSECOND).widened(before=max(REPEAT_AFTER.values()) + MAX_GAP)
-            sent = _all_of(list(outboxes.values()), earlier).withColumn("is_new", F.lit(True))
-            moments = moments.unionByName(sent.select(*moments.columns))
+        for severity, outbox in outboxes.items():
+            if outbox.exists():
+                # Earlier notifications stand. They re-enter as new moments only to restart their group's interval.
+                sent = outbox.before(affected, REPEAT_AFTER[severity] + MAX_GAP).withColumn("is_new", F.lit(True))
+                moments = moments.unionByName(sent.select(*moments.columns))
         notifications = materialize(pace_notifications(moments))
         for severity, outbox in outboxes.items():
             outbox.replace_span(notifications.where(F.col("severity") == severity), affected)
 
     journal.feed(list(outboxes.values()), refresh)
-    return _all_of(list(outboxes.values()))
+    return outboxes["critical"].during().unionByName(outboxes["warning"].during())

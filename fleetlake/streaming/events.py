@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.times import MINUTE, floor_time, interval
+from fleetlake.functions.columns import percent
+from fleetlake.functions.times import EPOCH, MINUTE, epoch_micros, floor_time, interval, time_literal
 from fleetlake.operators.ranking import greatest_of
+from fleetlake.operators.replay import LatestTable
 from fleetlake.operators.sequences import merge_spans
 from fleetlake.plans.events.services import is_error
 from fleetlake.sources.daily import DailyTable, Span
@@ -49,6 +51,39 @@ def event_ingest_rate_stream(
     return counts.during()
 
 
+@job
+def live_error_rate_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = ONE_PASS,
+    bucket_minutes: int = 10,
+    max_delay_minutes: int = 12 * 60,
+) -> DataFrame:
+    """Keep events and errors per origin and time bucket in `error_rates`, without storing the events themselves.
+
+    This is the cheap feed for a live dashboard. Its state is in Spark's state store and bounded by a watermark, so an
+    event that arrives more than `max_delay_minutes` behind the newest one of earlier batches is not counted.
+    """
+    folder = output_folder(spark, out_dir, "live-error-rates")
+    # A watermark needs an instant. Going through microseconds keeps the session's time zone out of it.
+    buckets = (
+        pace.follow(spark, data_dir, "app_events")
+        .select("event_id", "origin", is_error(), F.timestamp_micros(epoch_micros("created_at")).alias("instant"))
+        .withWatermark("instant", f"{max_delay_minutes} minutes")
+        .dropDuplicatesWithinWatermark(["event_id"])
+        .groupBy("origin", F.window("instant", f"{bucket_minutes} minutes"))
+        .agg(F.count("*").alias("events"), F.count_if("is_error").alias("errors"))
+        .withColumn("bucket_start", F.timestamp_add("MICROSECOND", F.unix_micros("window.start"), time_literal(EPOCH)))
+        .select("origin", "bucket_start", "events", "errors")
+    )
+    # A bucket's count only grows, so its greatest count is its newest.
+    rates = LatestTable(folder / "error_rates", ["origin", "bucket_start"], ["events"])
+    rates.create(buckets)
+    run_stream(buckets, lambda batch, batch_id: rates.merge(batch), folder, pace, [rates], output_mode="update")
+    return rates.read().withColumn("error_pct", percent("errors", "events"))
+
+
 def session_pieces(events: DataFrame, gap: timedelta) -> DataFrame:
     """Condense each user's events per slot of time. A slot is no longer than the gap, so it is in one session."""
     return (

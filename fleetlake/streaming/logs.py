@@ -1,11 +1,13 @@
 """Streams over the server logs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.columns import first_label, or_else
-from fleetlake.functions.times import MINUTE, ceil_time, evaluation_times
+from fleetlake.functions.times import DAY, MINUTE, ceil_time, evaluation_times
 from fleetlake.plans.logs.parsing import LINE, parse_server_lines, severity_of
 from fleetlake.sources.daily import DailyTable
 from fleetlake.sources.stored import StoredTable
@@ -21,10 +23,13 @@ def _parsed_lines(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 
 @job
-def server_log_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = ONE_PASS) -> DataFrame:
+def server_log_ingest_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = ONE_PASS, retention_days: int | None = None
+) -> DataFrame:
     """Tail the server logs into the table `lines`, parsed and labelled, each line once.
 
-    The table is laid out by day. Lines that do not parse are kept whole under the day 'unparsed'.
+    The table is laid out by day. Lines that do not parse are kept whole under the day 'unparsed'. With
+    `retention_days`, whole days that lie further than that behind the newest one are dropped.
     """
     folder = output_folder(spark, out_dir, "server-logs")
     store = StoredTable(folder / "lines", partition_by=["day"], sort_by=LINE)
@@ -45,6 +50,10 @@ def server_log_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str |
         # A line that is shipped again has the same day, so only the batch's own days can already hold it.
         days = batch.agg(F.collect_set("day")).first()[0] if store.folders else []
         store.append_new(batch.distinct(), LINE, lambda partition: partition.removeprefix("day=") in days)
+        dated = store.partitions - {"day=unparsed"}
+        if retention_days is not None and dated:
+            first_kept = date.fromisoformat(max(dated).removeprefix("day=")) - retention_days * DAY
+            store.drop(lambda partition: partition < f"day={first_kept}")
 
     store.create(lines)
     run_stream(lines, absorb, folder, pace, [store])

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.columns import or_else, record, rows_of
+from fleetlake.functions.columns import or_else
 from fleetlake.functions.times import MINUTE
 from fleetlake.operators.alerting import counter_rates
 from fleetlake.plans.metrics import samples
+from fleetlake.plans.metrics.samples import as_samples, labels_of
 from fleetlake.plans.performance.captures import CAPTURE, WAITS_FOR_LOCK, locks_of, query_age, with_blockers
 from fleetlake.sources.daily import DailyTable
 from fleetlake.sources.workspace import output_folder
@@ -19,12 +20,6 @@ from fleetlake.streaming.runner import ONE_PASS, Journal, Pace
 COUNTERS = (samples.COMMITS, samples.BLOCKS_HIT, samples.BLOCKS_READ, samples.DEADLOCKS)
 
 
-def _samples(groups: DataFrame, labels: Column, **metrics: str) -> DataFrame:
-    """One sample per group of a capture and per metric, whose value is in the named column."""
-    values = [record(metric=name, labels=labels, sample_value=F.col(value).cast("double")) for name, value in metrics.items()]
-    return groups.select("instance", F.col("captured_at").alias("ts"), rows_of(*values)).where("sample_value IS NOT NULL")
-
-
 def session_metrics(sessions: DataFrame) -> DataFrame:
     """The samples of each capture: sessions and their greatest age by state, locks by mode, and blocked sessions."""
     by_state = sessions.groupBy(*CAPTURE, or_else("state", "").alias("state")).agg(
@@ -37,13 +32,14 @@ def session_metrics(sessions: DataFrame) -> DataFrame:
         .groupBy(*CAPTURE)
         .agg(F.sum("pairs").alias("pairs"))
     )
-    state_labels = samples.labels_of(state=F.col("state"))
-    lock_labels = samples.labels_of(granted=F.col("is_granted"), mode=F.col("lock_mode"))
-    return (
-        _samples(by_state, state_labels, pg_stat_activity_count="count", pg_stat_activity_max_duration_seconds="max_age")
-        .union(_samples(by_mode, lock_labels, pg_locks_count="count"))
-        .union(_samples(blocked, samples.labels_of(), pg_blocking_queries_blocked_count="pairs"))
+    activity = as_samples(
+        by_state,
+        labels_of(state=F.col("state")),
+        pg_stat_activity_count="count",
+        pg_stat_activity_max_duration_seconds="max_age",
     )
+    locks = as_samples(by_mode, labels_of(granted=F.col("is_granted"), mode=F.col("lock_mode")), pg_locks_count="count")
+    return activity.union(locks).union(as_samples(blocked, labels_of(), pg_blocking_queries_blocked_count="pairs"))
 
 
 @job

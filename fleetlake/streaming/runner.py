@@ -37,6 +37,7 @@ def run_stream(
     folder: SharedPath,
     pace: Pace,
     tables: Sequence[StoredTable],
+    output_mode: str = "append",
 ) -> None:
     """Hand each micro-batch and its id to `absorb`, and keep the stream's position in `folder`.
 
@@ -52,7 +53,7 @@ def run_stream(
 
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", str(folder / "progress"))
-    writer.trigger(**trigger).start().awaitTermination()
+    writer.outputMode(output_mode).trigger(**trigger).start().awaitTermination()
 
 
 class Journal(DailyTable):

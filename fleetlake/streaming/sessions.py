@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.columns import or_else
-from fleetlake.functions.times import HOUR, MICROSECOND, floor_time
+from fleetlake.functions.times import HOUR, floor_time
 from fleetlake.operators.ranking import top_per_group
 from fleetlake.operators.sequences import ChunkedSequence
 from fleetlake.plans.performance.captures import CAPTURE, IS_BUSY, query_age
@@ -55,7 +55,7 @@ def session_monitor_stream(
         recent = journal.during(affected)
         by_hour = recent.where("waits > 0").groupBy(*PROCESS, floor_time("captured_at", HOUR).alias("hour"))
         hourly_waits.replace_span(by_hour.agg(F.sum("waits").alias("waits")), affected)
-        earlier_waits = hourly_waits.during(Span(last=affected.first - MICROSECOND))
+        earlier_waits = hourly_waits.before(affected)
         monitor.replace_span(longest_running(recent, earlier_waits, count), affected)
 
     journal.feed([hourly_waits, monitor], refresh)

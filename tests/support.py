@@ -1,5 +1,7 @@
 """Building small input tables, and comparing results."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -8,12 +10,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetlake.catalog import plain_sql
+from fleetlake.sources.files import SharedPath
 from fleetlake.sources.schemas import SCHEMAS
+from fleetlake.sources.stored import ControlTable, StoredTable
 
 
 def sample_tables(scale: str) -> str:
@@ -31,7 +35,10 @@ def add_rows(data_dir: Path, name: str, rows: Iterable[Mapping[str, object]] | p
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):04}.parquet")
+    number = len(list(folder.iterdir()))
+    pq.write_table(table, folder / f"part-{number:04}.parquet")
+    # Streams take files in the order of their modification times, which would tie if left to the clock.
+    os.utime(folder / f"part-{number:04}.parquet", (number + 1, number + 1))
     return str(data_dir)
 
 
@@ -88,3 +95,18 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     for found, wanted in zip(actual.schema, expected.schema, strict=True):
         assert getattr(found.type, "value_type", found.type) == getattr(wanted.type, "value_type", wanted.type), (found, wanted)
     assert_rows(actual, _tuples(expected))
+
+
+def stored(spark: SparkSession, folder: Path) -> StoredTable:
+    """Open a table that a job has written."""
+    return StoredTable(SharedPath(spark, str(folder)))
+
+
+def control_values(spark: SparkSession, folder: Path) -> dict[str, str]:
+    return ControlTable(SharedPath(spark, str(folder))).values
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
