@@ -43,16 +43,14 @@ def _pixel_sizes(rings: DataFrame, key: str, relative_error: float, absolute_err
 def _covered_words(rings: DataFrame) -> DataFrame:
     """The `pixels` of each `row` and `word` whose centres lie inside a ring."""
     first_row, last_row = F.floor(F.col("box.south") / F.col("height")), F.floor(F.col("box.north") / F.col("height"))
-    stretches = """
-        transform(
-            filter(sequence(0, size(borders)), i -> i % 2 = 1),
-            i -> struct(ceil(borders[i - 1] / width - 0.5D) AS first, ceil(borders[i] / width - 0.5D) - 1 AS last))"""
     return (
         rings.withColumn("strip", F.explode(F.sequence(first_row, last_row, F.lit(ROWS_PER_STRIP))))
         .transform(spread, "box", "strip")
         .withColumn("row", F.explode(F.sequence("strip", F.least(F.col("strip") + (ROWS_PER_STRIP - 1), last_row))))
         .withColumn("borders", crossings("edges", F.expr("(row + 0.5D) * height")))
-        .select("*", F.inline(F.expr(stretches)))
+        .selectExpr("group", "width", "height", "row", "borders", "posexplode(borders) AS (nth, west)")
+        .where("nth % 2 = 0")
+        .selectExpr("*", "ceil(west / width - 0.5D) AS first", "ceil(get(borders, nth + 1) / width - 0.5D) - 1 AS last")
         .where("first <= last")
         .withColumn("word", F.expr(f"explode(sequence(floor(first / {WORD_BITS}), floor(last / {WORD_BITS})))"))
         .withColumn("low", F.expr(f"int(greatest(first - word * {WORD_BITS}, 0))"))

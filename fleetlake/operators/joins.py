@@ -6,19 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import or_else
-from fleetlake.sources.workspace import materialize
+from fleetlake.sources.workspace import is_evidently_small, materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 TILE = ["left_block", "right_block"]
 
 
-def broadcast_if_small(narrow_rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a side of a few short columns and mark it for broadcast if it fits; beyond that, the join shuffles.
+def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
+    """Mark a counted side of a few short columns for broadcast if it fits; beyond that, the join shuffles."""
+    return F.broadcast(narrow_rows) if count <= MAX_BROADCAST_ROWS else narrow_rows
+
+
+def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
+    """`broadcast_if_few` for a side that has yet to be counted.
 
     Spark cannot tell that an aggregate of a huge table is small until it has already shuffled the other side.
     """
+    if is_evidently_small(narrow_rows):
+        return narrow_rows
     stored = materialize(narrow_rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return broadcast_if_few(stored, stored.count())
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geometry import EARTH_RADIUS_KM, distance_km
-from fleetlake.operators.joins import MAX_BROADCAST_ROWS, spread
+from fleetlake.operators.joins import broadcast_if_few, spread
 from fleetlake.operators.ranking import top_per_group
 from fleetlake.sources.workspace import materialize
 
@@ -74,10 +74,6 @@ def nearest_points(origins: DataFrame, targets: DataFrame, k: int) -> DataFrame:
 
     Ties go to the smaller target id.
     """
-
-    def sized(rows: DataFrame, count: int) -> DataFrame:
-        return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
-
     # Of the targets on one spot, only the k with the smallest ids can ever be chosen.
     contenders = top_per_group(targets.select("target_id", "lon", "lat"), ["lon", "lat"], ["target_id"], k)
     targets = materialize(_in_space(contenders))
@@ -88,11 +84,11 @@ def nearest_points(origins: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     for depth, cell_count in depths.items():
         bounds = [extreme(axis).alias(f"{extreme.__name__}_{axis}") for extreme in (F.min, F.max) for axis in AXES]
         cells = targets.groupBy(_cell(above).alias("cell"), _cell(depth).alias("child")).agg(F.count("*").alias("targets"), *bounds)
-        frontier = _promising(frontier.join(sized(cells, cell_count), "cell"), k).select(*origin, F.col("child").alias("cell"))
+        frontier = _promising(frontier.join(broadcast_if_few(cells, cell_count), "cell"), k).select(*origin, F.col("child").alias("cell"))
         above = depth
 
     leaves = targets.select(_cell(above).alias("cell"), "target_id", F.struct("lon", "lat").alias("target"))
-    met = frontier.join(sized(leaves, target_count), "cell").select(
+    met = frontier.join(broadcast_if_few(leaves, target_count), "cell").select(
         "origin_id", "target_id", distance_km("lon", "lat", "target.lon", "target.lat").alias("distance_km")
     )
     nearest_first = [F.round("distance_km", RANK_DECIMALS), "target_id"]

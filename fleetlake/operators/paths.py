@@ -1,5 +1,6 @@
 """Paths through graphs that are held as edge tables, such as lock chains and role memberships."""
 
+import itertools
 from collections.abc import Sequence
 from functools import reduce
 
@@ -8,6 +9,19 @@ from pyspark.sql import functions as F
 
 from fleetlake.sources.workspace import materialize
 
+STEPS_PER_CHECKPOINT = 6
+
+
+def _extend(paths: DataFrame, edges: DataFrame, graph: Sequence[str], length: int) -> DataFrame:
+    """All of `paths`, and those of the given length once more for each edge that leads on from their end."""
+    copies = F.expr(f"explode(if(size(path) = {length}, array(false, true), array(false))) AS grows")
+    return (
+        paths.select("*", F.col("last.node").alias("parent"), copies)
+        .join(edges, [*graph, "parent", "grows"], "left")
+        .where("NOT grows OR NOT array_contains(path, child.node)")
+        .selectExpr(*graph, "if(grows, child, last) AS last", "if(grows, array_append(path, child.node), path) AS path")
+    )
+
 
 def walk_paths(roots: DataFrame, edges: DataFrame, graph: Sequence[str], max_depth: int | None = None) -> DataFrame:
     """Every path from a root that visits no node twice, in many graphs at once.
@@ -15,19 +29,17 @@ def walk_paths(roots: DataFrame, edges: DataFrame, graph: Sequence[str], max_dep
     `roots` has the `graph` columns, `node` and any columns that describe the node; `edges` has the same and `parent`.
     The result describes the last node of each path and adds `path`, the array of its nodes, and `depth`.
 
-    Each depth takes one join with the edges, which should therefore be materialized. A recursive CTE would do the
-    same, but gives up beyond a million rows.
+    Each depth takes one join with the edges. A recursive CTE would do the same, but gives up beyond a million rows.
     """
-    levels = [materialize(roots.withColumn("path", F.array("node")))]
-    while max_depth is None or len(levels) <= max_depth:
-        longer = materialize(
-            levels[-1]
-            .select(*graph, F.col("node").alias("parent"), "path")
-            .join(edges, [*graph, "parent"])
-            .where("NOT array_contains(path, node)")
-            .select(*roots.columns, F.expr("array_append(path, node) AS path"))
-        )
-        if longer.isEmpty():
-            break
-        levels.append(longer)
-    return reduce(DataFrame.unionByName, levels).withColumn("depth", F.size("path") - 1)
+    described = F.struct(*[column for column in roots.columns if column not in graph])
+    edges = edges.select(*graph, "parent", F.lit(True).alias("grows"), described.alias("child"))
+    paths, finished = roots.select(*graph, described.alias("last"), F.array("node").alias("path")), []
+    for depth in itertools.islice(itertools.count(), max_depth):
+        if depth and depth % STEPS_PER_CHECKPOINT == 0:
+            paths = materialize(paths)
+            finished.append(paths.where(F.size("path") <= depth))
+            paths = paths.where(F.size("path") > depth)
+            if paths.isEmpty():
+                break
+        paths = _extend(paths, edges, graph, depth + 1)
+    return reduce(DataFrame.union, finished, paths).selectExpr(*graph, "last.*", "path", "size(path) - 1 AS depth")

@@ -1,5 +1,6 @@
 """Top-k lists, newest rows and row numbers."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import ColumnOrName
 from fleetlake.operators.joins import broadcast_if_small
+from fleetlake.sources.tables import literal_table
 from fleetlake.sources.workspace import materialize
 
 
@@ -50,8 +52,9 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
-    rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
     # One row per shuffle partition, whatever the size of the table.
-    shifts = F.broadcast(sizes.select("_range", (rows_before + 1 - F.col("first_serial")).alias("_shift")))
-    return ranges.join(shifts, "_range").select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    sizes = sorted(ranges.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect())
+    first_numbers = itertools.accumulate((size for _, size, _ in sizes), initial=1)
+    shifts = [(part, first - serial) for (part, _, serial), first in zip(sizes, first_numbers, strict=False)]
+    shifted = ranges.join(F.broadcast(literal_table(rows.sparkSession, shifts, "_range int, _shift bigint")), "_range")
+    return shifted.select(*rows.columns, F.expr("_serial + _shift").alias(name))

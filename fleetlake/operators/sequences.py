@@ -59,7 +59,9 @@ class ChunkedSequence:
     ) -> DataFrame:
         """Accumulate `value` over each row's own chunk into `_inside`, and over all earlier chunks into `_before`."""
         chunk_key = [*self.keys, "_chunk"]
-        chunked = rows.withColumns({"_chunk": self.chunk, "_value": value})
+        # The join adds these filters to one side anyway. With them on both, the sides share the shuffles of `rows`.
+        has_key = " AND ".join(f"{column} IS NOT NULL" for column in chunk_key)
+        chunked = rows.withColumns({"_chunk": self.chunk, "_value": value}).where(has_key)
         earlier_chunks = Window.partitionBy(*self.keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
         earlier_rows = Window.partitionBy(*chunk_key).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, up_to)
         before = (

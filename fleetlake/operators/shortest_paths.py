@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.joins import spread
+from fleetlake.operators.joins import broadcast_if_few, spread
 from fleetlake.operators.ranking import first_per_group, number_rows
 from fleetlake.sources.workspace import materialize
 
@@ -56,25 +56,26 @@ def shortest_paths(
     may fill several. Of equally cheap routes the one with fewer hops wins, so `parent` never leads in a circle.
     """
     numbered = number_rows(edges, [*locality, "source", "target", "edge_id", "weight"], "edge_no")
-    tiles = materialize(numbered.select(*edges.columns, F.ceil(F.col("edge_no") / edges_per_tile).alias("tile")))
+    tiles = numbered.select(*edges.columns, F.ceil(F.col("edge_no") / edges_per_tile).alias("tile"))
     exits = materialize(tiles.select(F.col("source").alias("node"), "tile").distinct())
 
-    # `found_in` names the tile that has just improved a label, which has then already followed it up itself.
-    labels = materialize(
-        origin.selectExpr("node", "0D AS cost", "0L AS hops", "bigint(NULL) AS via", "bigint(NULL) AS parent", "0L AS found_in")
+    # `found_in` names the tile that has just improved a label, and that has therefore followed it up already.
+    offers = origin.selectExpr(
+        "node", "0D AS cost", "0L AS hops", "bigint(NULL) AS via", "bigint(NULL) AS parent", "0L AS found_in"
     )
     while True:
-        told = labels.join(exits, "node").withColumn("is_news", F.expr("coalesce(found_in != tile, false)"))
-        active = materialize(told.where("found_in != tile").select("tile").distinct())
-        if active.isEmpty():
-            return labels.select(*_LABEL)
-        known, own_edges = (
-            spread(side.join(active, "tile", "left_semi").select(*[F.col(name).alias(name) for name in side.columns]), "tile")
-            for side in (told.select("tile", "node", "cost", "hops", "is_news"), tiles)
+        labels = materialize(first_per_group(offers, ["node"], ["cost", "hops", F.asc_nulls_first("found_in")]))
+        told = labels.join(exits, "node").selectExpr(
+            "tile AS tile", "node", "cost", "hops", "coalesce(found_in != tile, false) AS is_news"
         )
+        active = materialize(told.where("is_news").select("tile").distinct())
+        active_tiles = active.count()
+        if not active_tiles:
+            return labels.select(*_LABEL)
+        active = broadcast_if_few(active, active_tiles)
+        known, own_edges = (spread(side.join(active, "tile", "left_semi"), "tile") for side in (told, tiles))
         found = known.groupBy("tile").cogroup(own_edges.groupBy("tile")).applyInArrow(_improve_tile, _FOUND_SCHEMA)
         offers = labels.drop("found_in").unionByName(found, allowMissingColumns=True)
-        labels = materialize(first_per_group(offers, ["node"], ["cost", "hops", F.asc_nulls_first("found_in")]))
 
 
 def route_to(labels: DataFrame, destination: Column) -> DataFrame:

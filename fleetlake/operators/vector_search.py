@@ -155,6 +155,14 @@ def _search(queries: pa.Table, items: pa.Table, rankings: Sequence[Ranking], sch
     return pa.concat_tables(found)
 
 
+def _matching_groups(queries: pa.Table, items: pa.Table, within: str | None) -> Iterator[tuple[pa.Table, pa.Table]]:
+    if within is None:
+        yield queries, items
+        return
+    for value in pc.unique(items[within]):
+        yield queries.filter(pc.equal(queries[within], value)), items.filter(pc.equal(items[within], value))
+
+
 def _hit_schema(items: DataFrame, carry: Sequence[str]) -> StructType:
     schema = StructType.fromDDL(_HIT_SCHEMA)
     for column in carry:
@@ -204,10 +212,8 @@ def nearest(
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in map(pa.table, batches):
-            groups = [pc.field(within) == value for value in pc.unique(held[within])] if within else [None]
-            for group in groups:
-                sides = (shared.value, held) if group is None else (shared.value.filter(group), held.filter(group))
-                yield from _search(*sides, rankings, arrow_schema).to_batches()
+            for asked, candidates in _matching_groups(shared.value, held, within):
+                yield from _search(asked, candidates, rankings, arrow_schema).to_batches()
 
     return _merge_hits(items.mapInArrow(search_batches, schema), rankings)
 

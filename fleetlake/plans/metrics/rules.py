@@ -66,17 +66,18 @@ class RuleSet:
     def judge(self, samples: DataFrame) -> DataFrame:
         """One row per sample and rule that is about its series, saying whether it `meets` the rule."""
         verdicts = [
-            record(
-                rule_no=rule_no,
-                alert_name=rule.alert_name,
-                severity=rule.severity,
-                hold_minutes=float(rule.hold_minutes),
-                meets=rule.meets(),
-            )
+            record(rule_no=rule_no, hold_minutes=float(rule.hold_minutes), meets=rule.meets())
             for rule_no, rule in enumerate(self.rules)
         ]
         return samples.select("instance", "labels", "ts", rows_of(*verdicts)).where("meets IS NOT NULL")
 
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Add the `alert_name` and `severity` of each row's `rule_no`, which alone travels through the big shuffles."""
+        names, severities = zip(*[(rule.alert_name, rule.severity) for rule in self.rules], strict=True)
+        return rows.withColumns(
+            {"alert_name": F.get(F.lit(list(names)), "rule_no"), "severity": F.get(F.lit(list(severities)), "rule_no")}
+        )
+
 
 # The built-in rules: name, severity, metric, comparison, threshold and minutes to hold.
 ALERT_RULES = RuleSet(

@@ -1,5 +1,10 @@
-"""Conflicts between writers. Each change is compared with its neighbour in commit order, one hour of an order at
-a time, so an order that draws much of the traffic is still spread over many tasks."""
+"""Conflicts between writers.
+
+Each change is compared with its neighbour in commit order, one hour of an order at a time, so an order that draws
+much of the traffic is still spread over many tasks.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import record, rows_of
 from fleetlake.functions.json import json_object
-from fleetlake.functions.times import HOUR, floor_time
+from fleetlake.functions.times import HOUR, floor_time, time_literal
 from fleetlake.operators.sequences import ChunkedSequence
 from fleetlake.plans.orders.model import (
     COMMIT_ORDER,
@@ -36,15 +41,18 @@ def _with_era(changes: DataFrame) -> DataFrame:
 
 def with_local_rows(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Give each row change the struct `local`: its order just before it, or null if that was absent."""
-    row_changes = materialize(_with_era(changes).where(IS_ROW_CHANGE))
-    left_behind = record(row=F.when(F.col("op") != "D", F.struct(*row_image("new"))))
-    sequenced = _in_commit_order("order_id", "era").previous(row_changes, left_behind, "previous")
-    # Only an order's very first change meets the extract. Adding the id for all others spreads them over the join.
-    sequenced = sequenced.withColumn("salt", F.expr("if(previous IS NULL AND era = 0, 0, change_id | 1)"))
-    extract = orders.select("order_id", F.expr("order_id & 0 AS salt"), F.struct(*ROW_VALUES).alias("extracted"))
-    return sequenced.join(extract, ["order_id", "salt"], "left").select(
-        *changes.columns, F.coalesce("previous.row", "extracted").alias("local")
+    row_changes = _with_era(changes).where(IS_ROW_CHANGE)
+    # An extracted order enters its sequence as if it had been written before all changes.
+    extracted = orders.join(changes.select("order_id").distinct(), "order_id", "left_semi").select(
+        "order_id",
+        F.lit(0).alias("era"),
+        time_literal(datetime.min).alias("commit_ts"),
+        F.struct(*ROW_VALUES).alias("written"),
     )
+    writes = row_changes.withColumn("written", F.when(F.col("op") != "D", F.struct(*row_image("new"))))
+    writes = materialize(writes.unionByName(extracted, allowMissingColumns=True))
+    sequenced = _in_commit_order("order_id", "era").previous(writes, F.struct("written"), "previous")
+    return sequenced.where("change_id IS NOT NULL").select(*changes.columns, F.col("previous.written").alias("local"))
 
 
 @job

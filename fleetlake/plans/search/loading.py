@@ -125,9 +125,14 @@ def embedding_coverage(spark: SparkSession, data_dir: str, out_dir: str | None =
     records = read_table(spark, data_dir, "vector_records").withColumn("state", embedding_state("embedding"))
     rejects = StoredTable(output_folder(spark, out_dir, "embedding-coverage") / "rejects")
     rejects.replace(records.where("state IN ('wrong_size', 'degenerate')"))
-    states = [F.count_if(F.col("state") == state).alias(state) for state in ("missing", "wrong_size", "degenerate", "usable")]
+    states = [
+        F.sum(F.when(F.col("state") == state, F.col("count")).otherwise(0)).alias(state)
+        for state in ("missing", "wrong_size", "degenerate", "usable")
+    ]
     return (
-        records.groupBy("kind", "model_name")
-        .agg(F.count("*").alias("records"), *states)
+        records.groupBy("kind", "model_name", "state")
+        .count()
+        .groupBy("kind", "model_name")
+        .agg(F.sum("count").alias("records"), *states)
         .withColumn("mixed_models", F.count("model_name").over(Window.partitionBy("kind")) > 1)
     )

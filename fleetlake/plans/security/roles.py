@@ -11,7 +11,6 @@ from fleetlake.functions.text import name_list
 from fleetlake.functions.times import DAY, interval
 from fleetlake.operators.paths import walk_paths
 from fleetlake.sources.tables import read_table
-from fleetlake.sources.workspace import materialize
 
 BUILT_IN_SUPERUSER = "dbadmin"
 
@@ -25,7 +24,7 @@ def role_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand role membership into trees: one row per path from a top-level role down, without the built-in roles."""
     roles = _roles(spark, data_dir).where("NOT startswith(role_name, 'pg_')").withColumnRenamed("role_name", "node")
     roots = roles.where("coalesce(array_size(member_of), 0) = 0").select("instance", "node")
-    edges = materialize(roles.selectExpr("instance", "node", "explode(array_distinct(member_of)) AS parent"))
+    edges = roles.selectExpr("instance", "node", "explode(array_distinct(member_of)) AS parent")
     return walk_paths(roots, edges, ["instance"]).selectExpr(
         "instance", "array_join(path, '>') AS chain", "node AS role_name", "get(path, depth - 1) AS parent_name", "depth"
     )

@@ -51,6 +51,10 @@ class DailyTable(StoredTable):
     def create(self, like: DataFrame) -> None:
         super().create(self._dated(like))
 
+    def span_to_update(self, rows: DataFrame) -> Span | None:
+        """The span that new rows touch; None if there are none. For an empty table, all time, which saves a scan."""
+        return Span.of(rows, self.time) if self.folders else Span()
+
     def during(self, span: Span = Span()) -> DataFrame:
         return self.read(span.touches).where(span.holds(self.time)).drop("day")
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.tables import literal_table
+from fleetlake.sources.workspace import is_evidently_small
 
 # Picks partitions by their path, such as 'day=2025-04-01'.
 PartitionFilter = Callable[[str], bool]
@@ -118,16 +119,30 @@ class StoredTable:
             path.file_system.delete(path.hadoop_path, True)
             self._own_folders.remove(folder)
 
+    def superseded(self) -> list[str]:
+        """The folders of all runs that the table no longer uses, for whoever is in charge of freeing storage."""
+        data = self.root / "data"
+        return [str(data / folder) for folder in sorted(set(self._leaves(data.children())) - set(self.folders))]
+
+    def _leaves(self, writes: list[str]) -> list[str]:
+        """The folders in which some writes have their files."""
+        folders = writes
+        for _ in self.partition_by:
+            folders = [f"{folder}/{child}" for folder in folders for child in (self.root / "data" / folder).children()]
+        return folders
+
     def _write(self, rows: DataFrame) -> list[str]:
-        if self.partition_by:
+        if self.partition_by and is_evidently_small(rows):
+            # Creating the files is the main cost here, so all cores take part.
+            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self.partition_by)
+        elif self.partition_by:
             # Rebalancing gives a small partition one file and still spreads a huge one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        data, folders = self.root / "data", [f"write=w{uuid.uuid4().hex}"]
-        rows.write.partitionBy(*self.partition_by).parquet(str(data / folders[0]))
-        for _ in self.partition_by:
-            folders = [f"{folder}/{child}" for folder in folders for child in (data / folder).children()]
+        write = f"write=w{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).parquet(str(self.root / "data" / write))
+        folders = self._leaves([write])
         self._own_folders.update(folders)
         return folders
 
@@ -135,7 +150,7 @@ class StoredTable:
         if not folders:
             return literal_table(self.root.spark, [], schema).limit(0)
         reader = self.root.spark.read.schema(schema).option("basePath", f"{self.root}/data")
-        return reader.parquet(*[f"{self.root}/data/{folder}" for folder in folders]).select(*schema.names)
+        return reader.parquet(*[f"{self.root}/data/{folder}" for folder in folders]).to(schema.toNullable())
 
     def _commit(self, folders: list[str], schema: dict, batch_id: int | None = None) -> None:
         version = {

@@ -3,12 +3,13 @@
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.columns import or_else
+from fleetlake.functions.columns import lookup, or_else
 from fleetlake.functions.times import HOUR, interval, time_literal
 from fleetlake.operators.alerting import MAX_GAP, firing_points, firing_runs
 from fleetlake.operators.sequences import with_lookback, within_chunk
@@ -18,7 +19,7 @@ from fleetlake.sources.daily import DailyTable, Span
 from fleetlake.sources.workspace import materialize, output_folder
 from fleetlake.streaming.runner import ONE_PASS, Journal, Pace
 
-ALERT_SERIES = ["rule_no", "alert_name", "severity", "instance", "labels"]
+RULE_SERIES = ["rule_no", "instance", "labels"]
 ALERT_GROUP = ["instance", "alert_name", "severity"]
 
 # How long a notification waits for further alerts of its group, and after how long it is repeated.
@@ -32,8 +33,8 @@ def threshold_alerts_stream(
 ) -> DataFrame:
     """Evaluate threshold rules on every series, and keep in `alerts` each run that held long enough to fire.
 
-    `rules_path` names a JSON file of rules to use instead of the built-in ones. Late samples may create, extend,
-    split or withdraw an alert.
+    `rules_path` names a JSON file of rules to use instead of the built-in ones; between runs on one `out_dir`, rules
+    may be added at its end. Late samples may create, extend, split or withdraw an alert.
     """
     folder = output_folder(spark, out_dir, "threshold-alerts")
     rules = RuleSet.load(spark, rules_path) if rules_path else ALERT_RULES
@@ -44,15 +45,15 @@ def threshold_alerts_stream(
         # Only runs that last into `affected` can change, and of those that have not fired, none is older than `recent`.
         affected = span.widened(before=MAX_GAP).onwards()
         recent = affected.widened(before=rules.max_hold + MAX_GAP)
-        runs = firing_runs(rules.judge(journal.during(recent)), ALERT_SERIES, rules.max_hold)
+        runs = firing_runs(rules.judge(journal.during(recent)), RULE_SERIES, rules.max_hold)
         if alerts.exists():
             # A run that began before `recent` was seen only in part. It has fired, so its beginning is on record.
             older = alerts.during(affected).where(~recent.holds("active_at"))
-            beginnings = older.select(*ALERT_SERIES, F.struct("active_at", "fired_at").alias("stored"))
+            beginnings = older.select(*RULE_SERIES, F.struct("active_at", "fired_at").alias("stored"))
             is_cut = F.isnotnull("stored") & (F.col("active_at") < time_literal(affected.first))
             restored = {time: F.when(is_cut, F.col("stored")[time]).otherwise(F.col(time)) for time in ("active_at", "fired_at")}
-            runs = runs.join(beginnings, ALERT_SERIES, "left").withColumns(restored).drop("stored")
-        alerts.replace_span(runs, affected)
+            runs = runs.join(beginnings, RULE_SERIES, "left").withColumns(restored).drop("stored")
+        alerts.replace_span(rules.named(runs), affected)
 
     journal.feed([alerts], refresh)
     return alerts.during().select("alert_name", "instance", "labels", "active_at", "fired_at", "last_at", "severity")
@@ -64,7 +65,7 @@ def notifiable_moments(samples: DataFrame, rules: RuleSet) -> DataFrame:
     A warning is left out while a critical alert of the same name fires on its instance.
     """
     firing = (
-        firing_points(rules.judge(samples), ALERT_SERIES, rules.max_hold)
+        rules.named(firing_points(rules.judge(samples), RULE_SERIES, rules.max_hold))
         .groupBy("instance", "alert_name", (F.col("ts") + interval(GROUP_WAIT)).alias("sent_at"))
         .agg(F.expr("count_if(severity = 'critical') AS critical"), F.expr("count_if(severity = 'warning') AS warning"))
         .selectExpr(
@@ -91,18 +92,25 @@ def pace_notifications(moments: DataFrame) -> DataFrame:
     one time. A group has one moment per scrape, however many series fire in it, and must begin with a new one.
     """
 
-    def keep_due(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        next_repeat = None
+    def keep_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_repeat = np.datetime64("NaT")
         for batch in batches:
-            due = []
-            for sent_at, is_new, severity in zip(batch.sent_at, batch.is_new, batch.severity, strict=True):
-                due.append(is_new or sent_at >= next_repeat)
-                if due[-1]:
-                    next_repeat = sent_at + REPEAT_AFTER[severity]
-            yield batch.loc[due]
-
-    in_order = moments.repartition(*ALERT_GROUP).sortWithinPartitions(*ALERT_GROUP, "sent_at")
-    return in_order.mapInPandas(keep_due, moments.schema).selectExpr(
+            sent_at, repeat_at = batch["sent_at"].to_numpy(), batch["repeat_at"].to_numpy()
+            due, start = [], 0
+            for new in [*np.flatnonzero(batch["is_new"]), len(batch)]:
+                # Jump from repeat to repeat. Once none is left before the next new moment, the jump lands on that.
+                while start <= new:
+                    start += np.searchsorted(sent_at[start:new], next_repeat)
+                    if start < len(batch):
+                        due.append(start)
+                        next_repeat = repeat_at[start]
+                    start += 1
+            yield batch.take(pa.array(due, pa.int64()))
+
+    repeat_after = lookup("severity", {severity: interval(length) for severity, length in REPEAT_AFTER.items()})
+    timed = moments.withColumn("repeat_at", F.col("sent_at") + repeat_after)
+    in_order = timed.repartition(*ALERT_GROUP).sortWithinPartitions(*ALERT_GROUP, "sent_at")
+    return in_order.mapInArrow(keep_due, timed.schema.toNullable()).selectExpr(
         *ALERT_GROUP, "sent_at", "if(is_new, 'new', 'repeat') AS reason", "alerts"
     )
 

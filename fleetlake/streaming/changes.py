@@ -19,7 +19,7 @@ from fleetlake.plans.orders.model import (
     initial_versions,
     truncates,
 )
-from fleetlake.sources.daily import DailyTable, Span
+from fleetlake.sources.daily import DailyTable
 from fleetlake.sources.tables import read_table
 from fleetlake.sources.workspace import materialize, output_folder
 from fleetlake.streaming.runner import ONE_PASS, Pace, run_stream
@@ -95,7 +95,7 @@ def multi_writer_merge_stream(
     merged = DailyTable(folder / "merged", "commit_ts")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if span := Span.of(batch, "commit_ts"):
+        if span := merged.span_to_update(batch):
             fresh = materialize(merged.unseen(batch, ["change_id"], span))
             merged.append(assign_global_ids(fresh, merged.during(span.widened(MILLISECOND, MILLISECOND))))
 

@@ -119,7 +119,7 @@ def user_sessions_stream(
     counted, sessions = DailyTable(folder / "counted", "created_at"), DailyTable(folder / "sessions", "last_event_at")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        span = Span.of(batch, "created_at")
+        span = counted.span_to_update(batch)
         if span is None:
             return
         fresh = materialize(counted.unseen(batch, ["event_id"], span))

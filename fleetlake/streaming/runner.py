@@ -71,7 +71,7 @@ class Journal(DailyTable):
         """Run the stream: record each batch, then call `refresh` with its span to bring `results` up to date."""
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
-            if span := Span.of(batch, self.time):
+            if span := self.span_to_update(batch):
                 self.append(self.unseen(batch, self.key, span))
                 refresh(span)
 

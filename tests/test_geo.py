@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from fleetlake.catalog import plain_sql
-from fleetlake.operators import nearest_points
+from fleetlake.operators import joins, nearest_points
 from fleetlake.operators.shortest_paths import shortest_paths
 from fleetlake.operators.simplify import simplify_lines
 from fleetlake.plans.geo import exchange, places, roads, vehicles, zones
@@ -97,7 +97,7 @@ def test_union_area_matches_random_sampling(spark, data_dir):
 
 def test_nearest_places_are_exact_through_the_deepest_descent(spark, awkward, monkeypatch):
     monkeypatch.setattr(nearest_points, "FEW", 1)
-    monkeypatch.setattr(nearest_points, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     assert_matches_sql(places.nearest_pois(spark, awkward), "nearest_pois", awkward)
 
 

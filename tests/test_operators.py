@@ -57,12 +57,13 @@ def test_tiles_bound_a_hot_key_and_meet_every_pair_once(spark):
     assert max(Counter(row[:3] for row in met).values()) < 2 * 20 * 20
 
 
-def test_a_side_is_broadcast_only_below_the_limit(spark):
+def test_a_side_is_broadcast_only_up_to_the_limit(spark, monkeypatch):
+    monkeypatch.setattr("fleetlake.operators.joins.MAX_BROADCAST_ROWS", 10)
     by_hint_only = spark.newSession()
     by_hint_only.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    big, side = by_hint_only.range(100), by_hint_only.range(10)
-    assert "BroadcastHashJoin" in physical_plan(big.join(broadcast_if_small(side, max_rows=10), "id"))
-    assert "BroadcastHashJoin" not in physical_plan(big.join(broadcast_if_small(side, max_rows=9), "id"))
+    for size, is_broadcast in ((10, True), (11, False)):
+        joined = by_hint_only.range(100).join(broadcast_if_small(by_hint_only.range(size)), "id")
+        assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
 def test_substring_join_is_literal_and_matches_once(spark):

@@ -57,6 +57,7 @@ def test_compaction_keeps_the_rows_and_only_a_runs_own_files_are_deleted(spark,
     assert_rows(later.read(), [(1, "a"), (2, "b"), (3, "a")])
     assert len(later.folders) == 2
     assert of_earlier_run < set(tmp_path.rglob("*.parquet")) and len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert later.superseded() == [str(path.parent) for path in of_earlier_run if path.parent.name == "side=a"]
 
 
 def test_replacing_a_span_rewrites_only_its_days(spark, tmp_path):
