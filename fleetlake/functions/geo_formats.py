@@ -18,13 +18,20 @@ _GEOJSON = {
 _KML = {
     "Point": "<Point><coordinates>%s</coordinates></Point>",
     "LineString": "<LineString><coordinates>%s</coordinates></LineString>",
-    "Polygon": "<Polygon><outerBoundaryIs><LinearRing><coordinates>%s</coordinates></LinearRing></outerBoundaryIs></Polygon>",
+    "Polygon": (
+        "<Polygon><outerBoundaryIs><LinearRing><coordinates>%s</coordinates></LinearRing></outerBoundaryIs></Polygon>"
+    ),
 }
 _NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?"
 
 
 def _render(
-    forms: Mapping[str, str], geometry_type: ColumnOrName, shape: ColumnOrName, within: str, between: str, decimals: int | None = None
+    forms: Mapping[str, str],
+    geometry_type: ColumnOrName,
+    shape: ColumnOrName,
+    within: str,
+    between: str,
+    decimals: int | None = None,
 ) -> Column:
     def number(value: Column) -> Column:
         return value.cast("string") if decimals is None else fixed_decimals(value, decimals)

@@ -84,7 +84,9 @@ def area_and_centre(ring: ColumnOrName) -> Column:
 
     def finish(sums: Column) -> Column:
         weight = sums.doubled * 3
-        return record(area=F.abs(sums.doubled) / 2, lon=x0 + F.try_divide(sums.x, weight), lat=y0 + F.try_divide(sums.y, weight))
+        return record(
+            area=F.abs(sums.doubled) / 2, lon=x0 + F.try_divide(sums.x, weight), lat=y0 + F.try_divide(sums.y, weight)
+        )
 
     return F.aggregate(ring, record(doubled=0.0, x=0.0, y=0.0), add_triangle, finish)
 

@@ -38,3 +38,14 @@ def unit_length(vector: ColumnOrName) -> Column:
         lambda squares, value: squares + value * value,
         lambda squares: F.when(squares > 0, F.transform(vector, lambda value: value / F.sqrt(squares))),
     )
+
+
+def inner_product(first: ColumnOrName, second: ColumnOrName) -> Column:
+    products = F.zip_with(first, second, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def cosine_similarity(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """In double precision; null if either vector is all zero."""
+    lengths = F.sqrt(inner_product(first, first) * inner_product(second, second))
+    return F.try_divide(inner_product(first, second), lengths)

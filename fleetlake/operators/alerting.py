@@ -30,7 +30,9 @@ def firing_points(points: DataFrame, keys: Sequence[str], max_hold: timedelta) -
     )
 
 
-def firing_runs(points: DataFrame, keys: Sequence[str], max_hold: timedelta, at_firing: Sequence[str] = ()) -> DataFrame:
+def firing_runs(
+    points: DataFrame, keys: Sequence[str], max_hold: timedelta, at_firing: Sequence[str] = ()
+) -> DataFrame:
     """One row per unbroken run of points that fires, with its `active_at`, `fired_at` and `last_at`.
 
     The columns named in `at_firing` are reported as they were at `fired_at`. A run that crosses chunks is found in

@@ -11,6 +11,7 @@ from fleetlake.functions.columns import or_else
 from fleetlake.functions.geometry import KM2_PER_SQUARE_DEGREE, area_and_centre, box_of, crossings, edges_of
 from fleetlake.operators.joins import broadcast_if_small, spread
 
+GOLDEN_RATIO = (1 + 5**0.5) / 2
 WORD_BITS = 64
 ROWS_PER_STRIP = 256
 # A ring without area has no use for a fine raster. This limits the pixels along the largest ring of a group.
@@ -20,8 +21,8 @@ MAX_PIXELS_ACROSS = 2**16
 def _pixel_sizes(rings: DataFrame, key: str, relative_error: float, absolute_error_km2: float) -> DataFrame:
     """Per group, the `rings` and a pixel `width` and `height` at which the raster keeps within the error.
 
-    An outline is misplaced by at most half a pixel, so each axis adds that much times the outline's run along the
-    other one. In practice the errors mostly cancel.
+    An outline is misplaced by at most half a row, times its run from west to east. Pixels can be wider than they are
+    high, because every row is shifted sideways by another amount, so that the errors at the rows' ends cancel.
     """
     measured = rings.groupBy(key).agg(
         F.count("*").alias("rings"),
@@ -32,11 +33,12 @@ def _pixel_sizes(rings: DataFrame, key: str, relative_error: float, absolute_err
         F.expr("max(box.north - box.south) AS extent_y"),
     )
     allowed = F.greatest(F.col("area") * relative_error, F.lit(absolute_error_km2 / KM2_PER_SQUARE_DEGREE))
+    height, width = (or_else(F.try_divide(allowed * 2, run), 1.0) for run in ("run_x", "run_y"))
     return measured.select(
         key,
         "rings",
-        F.greatest(or_else(F.try_divide(allowed, "run_y"), 1.0), F.col("extent_x") / MAX_PIXELS_ACROSS).alias("width"),
-        F.greatest(or_else(F.try_divide(allowed, "run_x"), 1.0), F.col("extent_y") / MAX_PIXELS_ACROSS).alias("height"),
+        F.greatest(width * 2, F.col("extent_x") / MAX_PIXELS_ACROSS).alias("width"),
+        F.greatest(height, F.col("extent_y") / MAX_PIXELS_ACROSS).alias("height"),
     )
 
 
@@ -50,7 +52,9 @@ def _covered_words(rings: DataFrame) -> DataFrame:
         .withColumn("borders", crossings("edges", F.expr("(row + 0.5D) * height")))
         .selectExpr("group", "width", "height", "row", "borders", "posexplode(borders) AS (nth, west)")
         .where("nth % 2 = 0")
-        .selectExpr("*", "ceil(west / width - 0.5D) AS first", "ceil(get(borders, nth + 1) / width - 0.5D) - 1 AS last")
+        .withColumn("shift", F.pmod(F.col("row") * GOLDEN_RATIO, 1))
+        .withColumn("first", F.expr("ceil(west / width - shift)"))
+        .withColumn("last", F.expr("ceil(get(borders, nth + 1) / width - shift) - 1"))
         .where("first <= last")
         .withColumn("word", F.expr(f"explode(sequence(floor(first / {WORD_BITS}), floor(last / {WORD_BITS})))"))
         .withColumn("low", F.expr(f"int(greatest(first - word * {WORD_BITS}, 0))"))
@@ -59,7 +63,9 @@ def _covered_words(rings: DataFrame) -> DataFrame:
     )
 
 
-def union_area(shapes: DataFrame, key: str, relative_error: float = 0.01, absolute_error_km2: float = 0.005) -> DataFrame:
+def union_area(
+    shapes: DataFrame, key: str, relative_error: float = 0.01, absolute_error_km2: float = 0.005
+) -> DataFrame:
     """Per value of `key`, null included: the number of `rings` in `shape`, and the `union_km2` that they cover."""
     # Inside a struct, null joins like any other value.
     rings = shapes.select(F.struct(key).alias("group"), edges_of("shape").alias("edges"), box_of("shape").alias("box"))

@@ -13,6 +13,7 @@ from fleetlake.operators.joins import broadcast_if_few, spread
 from fleetlake.operators.ranking import top_per_group
 from fleetlake.sources.workspace import materialize
 
+ORIGIN = ["origin_id", "lon", "lat"]
 AXES = ("x", "y", "z")
 # Each depth cuts a cell into 8 along every axis; at the last one, cells are about 6 metres wide.
 BITS_PER_DEPTH = 3
@@ -31,7 +32,9 @@ def _in_space(points: DataFrame) -> DataFrame:
 def _cell(depth: int) -> Column:
     """The number of a point's cell. At depth 0 all points share one."""
     bits = BITS_PER_DEPTH * depth
-    slots = (f"shiftleft(floor(({axis} + 1) * {(1 << bits) / 2.000001}D), {place * bits})" for place, axis in enumerate(AXES))
+    # A coordinate runs from -1 to 1. The scale is a trifle short, so that 1 itself falls into the last slot.
+    scale = (1 << bits) / 2.000001
+    slots = [f"shiftleft(floor(({axis} + 1) * {scale}D), {place * bits})" for place, axis in enumerate(AXES)]
     return F.expr(" + ".join(slots))
 
 
@@ -54,11 +57,18 @@ def _plan_descent(targets: DataFrame) -> tuple[dict[int, int], int]:
     return depths, census[0].targets if census else 0
 
 
+def _summarise(targets: DataFrame, above: int, depth: int) -> DataFrame:
+    """Each occupied `child` cell at `depth` with its `cell` at the depth `above`, its `targets` and their bounds."""
+    bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in AXES]
+    cells = targets.groupBy(_cell(above).alias("cell"), _cell(depth).alias("child"))
+    return cells.agg(F.count("*").alias("targets"), *bounds)
+
+
 def _promising(candidates: DataFrame, k: int) -> DataFrame:
     """Keep the cells whose nearest corner is no farther from the origin than its k-th target can be."""
     nearest = F.sqrt(F.expr(" + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in AXES)))
     farthest = F.sqrt(F.expr(" + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in AXES)))
-    outwards = Window.partitionBy("origin_id").orderBy("farthest")
+    outwards = Window.partitionBy(*ORIGIN).orderBy("farthest")
     everything = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tie_margin = 2 * 10.0**-RANK_DECIMALS / EARTH_RADIUS_KM
     return (
@@ -79,17 +89,14 @@ def nearest_points(origins: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     targets = materialize(_in_space(contenders))
     depths, target_count = _plan_descent(targets)
 
-    origin = ["origin_id", "lon", "lat", *AXES]
-    frontier, above = spread(_in_space(origins), "origin_id").select(*origin, _cell(0).alias("cell")), 0
+    frontier, above = spread(_in_space(origins), *ORIGIN).select(*ORIGIN, *AXES, _cell(0).alias("cell")), 0
     for depth, cell_count in depths.items():
-        bounds = [extreme(axis).alias(f"{extreme.__name__}_{axis}") for extreme in (F.min, F.max) for axis in AXES]
-        cells = targets.groupBy(_cell(above).alias("cell"), _cell(depth).alias("child")).agg(F.count("*").alias("targets"), *bounds)
-        frontier = _promising(frontier.join(broadcast_if_few(cells, cell_count), "cell"), k).select(*origin, F.col("child").alias("cell"))
-        above = depth
+        children = frontier.join(broadcast_if_few(_summarise(targets, above, depth), cell_count), "cell")
+        frontier, above = _promising(children, k).select(*ORIGIN, *AXES, F.col("child").alias("cell")), depth
 
     leaves = targets.select(_cell(above).alias("cell"), "target_id", F.struct("lon", "lat").alias("target"))
     met = frontier.join(broadcast_if_few(leaves, target_count), "cell").select(
-        "origin_id", "target_id", distance_km("lon", "lat", "target.lon", "target.lat").alias("distance_km")
+        *ORIGIN, "target_id", distance_km("lon", "lat", "target.lon", "target.lat").alias("distance_km")
     )
     nearest_first = [F.round("distance_km", RANK_DECIMALS), "target_id"]
-    return top_per_group(met, ["origin_id"], nearest_first, k).select("origin_id", "place", "target_id", "distance_km")
+    return top_per_group(met, ORIGIN, nearest_first, k).select("origin_id", "place", "target_id", "distance_km")

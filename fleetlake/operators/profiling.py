@@ -15,7 +15,11 @@ TRACKED_VALUES = 5000
 
 
 def breakdown(
-    rows: DataFrame, dimensions: Mapping[str, str], measures: Sequence[Column], largest_by: str, limits: Mapping[str, int]
+    rows: DataFrame,
+    dimensions: Mapping[str, str],
+    measures: Sequence[Column],
+    largest_by: str,
+    limits: Mapping[str, int],
 ) -> DataFrame:
     """`measures` per `dimension` and `member`, plus one row for the whole table, in which both are 'all'.
 

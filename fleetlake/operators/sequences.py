@@ -102,7 +102,9 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def as_of_join(probes: DataFrame, history: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta) -> DataFrame:
+def as_of_join(
+    probes: DataFrame, history: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta
+) -> DataFrame:
     """Give each probe, as the struct `match`, the newest history row at or before its time.
 
     A row that is `tolerance` old or older does not match, and probes without a match are left out.

@@ -26,7 +26,8 @@ _FOUND_SCHEMA = "node bigint, cost double, hops bigint, via bigint, parent bigin
 def _improve_tile(labels: pa.Table, edges: pa.Table) -> pa.Table:
     """The labels that a tile's edges make better than the known ones, starting from those marked `is_news`."""
     leaving = defaultdict(list)
-    for source, *edge in zip(*edges.select(["source", "target", "weight", "edge_id"]).to_pydict().values(), strict=True):
+    columns = [edges[name].to_pylist() for name in ("source", "target", "weight", "edge_id")]
+    for source, *edge in zip(*columns, strict=True):
         leaving[source].append(edge)
     known = labels.to_pylist()
     best = {label["node"]: (label["cost"], label["hops"]) for label in known}

@@ -51,4 +51,5 @@ def simplify_lines(vertices: DataFrame, line: str, tolerance: float, piece_size:
 
     own, closed = F.floor((F.col("seq") - 1) / piece_size), F.floor(F.greatest(F.col("seq") - 2, F.lit(0)) / piece_size)
     pieces = spread(vertices.withColumn("piece", F.explode(F.sequence(closed, own))), line, "piece")
-    return pieces.groupBy(line, "piece").applyInArrow(thin, vertices.withColumn("is_last", F.lit(True)).schema.toNullable())
+    schema = vertices.withColumn("is_last", F.lit(True)).schema.toNullable()
+    return pieces.groupBy(line, "piece").applyInArrow(thin, schema)

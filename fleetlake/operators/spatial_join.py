@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import TILE, split_into_tiles
+from fleetlake.sources.workspace import materialize
 
 FINEST_CELL_DEGREES = 2.0**-12
 CELL_GROWTH = 4
@@ -42,14 +43,18 @@ def box_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Both sides have a `feature_id` and a `box`. Callers filter the pairs by their exact geometry.
     """
-    sides = left.select(_own_grid().alias("a")).unionByName(right.select(_own_grid().alias("b")), allowMissingColumns=True)
+    # Each side is read three times: for its grids, for its crowded cells, and for the join.
+    left, right = [materialize(left)] * 2 if right is left else map(materialize, (left, right))
+    on_left, on_right = left.select(_own_grid().alias("a")), right.select(_own_grid().alias("b"))
+    grids = on_left.unionByName(on_right, allowMissingColumns=True)
     # There are only a dozen grids between the finest cell and the whole earth.
-    left_grids, right_grids = sides.agg(F.collect_set("a"), F.collect_set("b")).first()
-    left_tiles, right_tiles = split_into_tiles(
-        _in_cells(left, "a", right_grids), _in_cells(right, "b", left_grids), _CELL, ("a.feature_id", "b.feature_id"), TILE_ROWS
-    )
+    left_grids, right_grids = grids.agg(F.collect_set("a"), F.collect_set("b")).first()
+    cells = _in_cells(left, "a", right_grids), _in_cells(right, "b", left_grids)
+    left_tiles, right_tiles = split_into_tiles(*cells, _CELL, ("a.feature_id", "b.feature_id"), TILE_ROWS)
+
     west, south = F.greatest("a.box.west", "b.box.west"), F.greatest("a.box.south", "b.box.south")
     boxes_meet = (west <= F.least("a.box.east", "b.box.east")) & (south <= F.least("a.box.north", "b.box.north"))
     # Of all cells that a pair shares, only the one with the south-west corner of the common box reports it.
-    reports = F.expr("grid = greatest(a_grid, b_grid)") & (_cell_of(west) == F.col("cell_x")) & (_cell_of(south) == F.col("cell_y"))
+    has_corner = (_cell_of(west) == F.col("cell_x")) & (_cell_of(south) == F.col("cell_y"))
+    reports = F.expr("grid = greatest(a_grid, b_grid)") & has_corner
     return left_tiles.join(right_tiles.hint("merge"), [*_CELL, *TILE]).where(boxes_meet & reports).select("a", "b")

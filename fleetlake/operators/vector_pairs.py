@@ -1,25 +1,37 @@
 """Similarity within one collection of vectors: close pairs, all pairs of a few, and the overall distribution."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.vectors import cosine_similarity
 from fleetlake.operators.joins import TILE, split_into_tiles, spread
 from fleetlake.operators.ranking import first_per_group
 from fleetlake.operators.vector_search import as_lists, as_matrix, unit_rows
 from fleetlake.sources.workspace import materialize
 
 BUCKET_ROWS = 1024
+SKETCH_BITS = 1024
+# How many standard deviations a sketch may understate a similarity before the pair is missed: 1 in 4000 do.
+SKETCH_MARGIN = 3.5
 HISTOGRAM_SAMPLE_ROWS = 100_000
 HISTOGRAM_GROUP_ROWS = 512
 
+_PAIR = pa.schema({"a": pa.string(), "b": pa.string(), "similarity": pa.float64()})
 
-def compare_within(vectors: DataFrame, keys: Sequence[str], name: str, min_similarity: float | None = None) -> DataFrame:
-    """The cosine `similarity` of the vectors that share `keys`, by their text column `name`, with `a` before `b`.
+
+def compare_within(
+    rows: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    min_similarity: float | None = None,
+    vectors_of: Callable[[pa.Table], np.ndarray] = lambda tile: as_matrix(tile["embedding"]),
+) -> DataFrame:
+    """The cosine `similarity` of the rows that share `keys`, by their text column `name`, with `a` before `b`.
 
     Groups are cut into bounded tiles, and only pairs that reach `min_similarity` leave a tile. Without a minimum all
     pairs do, and those with an all-zero vector have a null similarity.
@@ -27,39 +39,70 @@ def compare_within(vectors: DataFrame, keys: Sequence[str], name: str, min_simil
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left) or not len(right):
-            return pa.schema({"a": pa.string(), "b": pa.string(), "similarity": pa.float64()}).empty_table()
-        cosine = unit_rows(as_matrix(left["embedding"])) @ unit_rows(as_matrix(right["embedding"])).T
+            return _PAIR.empty_table()
+        cosine = unit_rows(vectors_of(left)) @ unit_rows(vectors_of(right)).T
         a, b = np.nonzero(np.full(cosine.shape, True) if min_similarity is None else cosine >= min_similarity)
-        similarity = pa.array(cosine[a, b], from_pandas=True)
-        return pa.table({"a": left[name].take(a), "b": right[name].take(b), "similarity": similarity})
+        return pa.table([left[name].take(a), right[name].take(b), pa.array(cosine[a, b], from_pandas=True)], _PAIR)
 
-    vectors = vectors.select(*keys, name, "embedding")
-    left, right = split_into_tiles(vectors, vectors, keys, (name, name), 2 * BUCKET_ROWS)
+    left, right = split_into_tiles(rows, rows, keys, (name, name), 2 * BUCKET_ROWS)
     # Fresh aliases let Spark tell the two sides of this self-match apart.
     right = right.select(*[F.col(column).alias(column) for column in right.columns])
     tiles = left.groupBy(*keys, *TILE).cogroup(right.groupBy(*keys, *TILE))
     return tiles.applyInArrow(compare, "a string, b string, similarity double").where("a < b")
 
 
-def hash_bands(count: int, min_similarity: float, recall: float, bucket_rows: int) -> tuple[int, int]:
-    """The number of bands, and of hyperplanes in each, at which buckets hold about `bucket_rows` of `count` vectors
-    and a pair right at `min_similarity` still shares a bucket with probability `recall` (Charikar, 2002)."""
+def hash_bands(count: int, split_chance: float, recall: float, bucket_rows: int) -> tuple[int, int]:
+    """How many bands to hash `count` vectors into, and how many random hyperplanes each band takes.
+
+    Buckets then hold about `bucket_rows`, and a pair that a hyperplane separates with `split_chance` still shares a
+    bucket in some band with probability `recall`.
+    """
     planes = max(0, math.floor(math.log2(max(count, 1) / bucket_rows)))
-    same_bucket = (1 - math.acos(min_similarity) / math.pi) ** planes
+    same_bucket = (1 - split_chance) ** planes
     return (1 if same_bucket == 1 else math.ceil(math.log(1 - recall) / math.log(1 - same_bucket))), planes
 
 
-def _buckets(bands: int, planes: int, seed: int) -> Column:
-    """An embedding's bucket in each band: the band's number, followed by one bit per random hyperplane."""
+def _hyperplane_hashes(bands: int, planes: int, seed: int) -> Column:
+    """The sides of random hyperplanes on which an embedding lies: as a `sketch`, and as one of `buckets` per band."""
 
-    @F.arrow_udf("array<bigint>")
-    def sign_bits(embeddings: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<sketch binary, buckets array<bigint>>")
+    def hashes(embeddings: pa.Array) -> pa.Array:
         vectors = as_matrix(embeddings)
-        normals = np.random.default_rng(seed).standard_normal((vectors.shape[1], bands * planes))
-        sides = (vectors @ normals > 0).reshape(len(vectors), bands, planes)
-        return as_lists((np.arange(bands) << planes) + sides @ (1 << np.arange(planes)))
+        normals = np.random.default_rng(seed).standard_normal((vectors.shape[1], SKETCH_BITS + bands * planes))
+        for_sketch, for_bands = np.split(vectors @ normals > 0, [SKETCH_BITS], axis=1)
+        sketches = pa.array(map(bytes, np.packbits(for_sketch, axis=1)), pa.binary())
+        patterns = for_bands.reshape(len(vectors), bands, planes) @ (1 << np.arange(planes))
+        buckets = as_lists((np.arange(bands) << planes) + patterns)
+        return pa.StructArray.from_arrays([sketches, buckets], ["sketch", "buckets"])
+
+    return hashes("embedding")
+
+
+def _signs(tile: pa.Table) -> np.ndarray:
+    """Sketches as vectors of 1 and -1. Their cosine is 1 less twice the share of the bits in which they differ."""
+    bits = np.unpackbits(np.frombuffer(b"".join(tile["sketch"].to_pylist()), dtype=np.uint8))
+    return bits.reshape(len(tile), SKETCH_BITS).astype(np.float32) * 2 - 1
 
-    return sign_bits("embedding")
+
+def _close_vectors(distinct: DataFrame, min_similarity: float, recall: float, bucket_rows: int, seed: int) -> DataFrame:
+    """The `twins` keys `a` and `b` of different vectors that reach the minimum, with their true `similarity`.
+
+    A random hyperplane separates two vectors with a chance of their angle over pi (Charikar, 2002). Only the short
+    sketches are copied into every band; the vectors themselves are fetched for the few pairs that look close.
+    """
+    split_chance = math.acos(min_similarity) / math.pi
+    most_differing = split_chance + SKETCH_MARGIN * math.sqrt(split_chance * (1 - split_chance) / SKETCH_BITS)
+    hashes = _hyperplane_hashes(*hash_bands(distinct.count(), split_chance, recall, bucket_rows), seed)
+    banded = materialize(distinct.select("twins", hashes.alias("hashes"))).selectExpr(
+        "twins", "hashes.sketch", "explode(hashes.buckets) AS bucket"
+    )
+    candidates = compare_within(banded, ["bucket"], "twins", 1 - 2 * most_differing, _signs).select("a", "b").distinct()
+    return (
+        candidates.join(distinct.toDF("a", "first"), "a")
+        .join(distinct.toDF("b", "second"), "b")
+        .select("a", "b", cosine_similarity("first", "second").alias("similarity"))
+        .where(F.col("similarity") >= min_similarity)
+    )
 
 
 def similar_pairs(
@@ -68,21 +111,17 @@ def similar_pairs(
     """Pairs `id_a < id_b` of items whose true cosine `similarity` is at least the minimum.
 
     Identical vectors are searched as one, and are always found. Others are compared only within the buckets of a
-    locality-sensitive hash, which finds each true pair with probability `recall` or better.
+    locality-sensitive hash, which finds a pair right at the minimum with probability `recall`, and closer ones more.
     """
-    twin_key = F.concat_ws(":", F.xxhash64("embedding"), F.xxhash64(F.lit(seed), "embedding"))
-    keyed = vectors.withColumn("twins", twin_key)
+    keyed = vectors.withColumn("twins", F.concat_ws(":", F.xxhash64("embedding"), F.xxhash64(F.lit(seed), "embedding")))
     members = materialize(keyed.select("item_id", "twins"))
     distinct = materialize(first_per_group(keyed, ["twins"], ["item_id"]).select("twins", "embedding"))
-
-    buckets = _buckets(*hash_bands(distinct.count(), min_similarity, recall, bucket_rows), seed)
-    close = compare_within(distinct.withColumn("bucket", F.explode(buckets)), ["bucket"], "twins", min_similarity)
     identical = members.groupBy("twins").count().where("count > 1").selectExpr("twins", "twins", "1D")
-    links = close.groupBy("a", "b").agg(F.max("similarity").alias("similarity")).union(identical)
+    links = _close_vectors(distinct, min_similarity, recall, bucket_rows, seed).union(identical)
 
     # Many copies make many pairs, so the links are widened to their members in tiles too.
-    halves = materialize(links.join(members.toDF("first_id", "a"), "a"))
-    left, right = split_into_tiles(halves, members.toDF("second_id", "b"), ["b"], ("first_id", "second_id"), bucket_rows)
+    firsts, seconds = materialize(links.join(members.toDF("first_id", "a"), "a")), members.toDF("second_id", "b")
+    left, right = split_into_tiles(firsts, seconds, ["b"], ("first_id", "second_id"), bucket_rows)
     return (
         left.join(right, ["b", *TILE])
         .where("a != b OR first_id < second_id")

@@ -83,7 +83,7 @@ class Block:
         of_item = pc.index_in(self.items[item_column], values).fill_null(-2).to_numpy()
         return of_query[:, None] == of_item
 
-    def item_flag(self, column: str) -> np.ndarray:
+    def flag(self, column: str) -> np.ndarray:
         """Where a boolean column of the items is true."""
         return self.items[column].fill_null(False).to_numpy()
 
@@ -143,7 +143,9 @@ def _hits(block: Block, ranking: Ranking, schema: pa.Schema) -> pa.Table:
         "l2_distance": np.linalg.norm(block.query_vectors[query] - block.item_vectors[item], axis=1),
         "dot_product": block.dot[query, item],
     }
-    return pa.table([measured[name] if name in measured else block.items[name].take(item) for name in schema.names], schema)
+    return pa.table(
+        [measured[name] if name in measured else block.items[name].take(item) for name in schema.names], schema
+    )
 
 
 def _search(queries: pa.Table, items: pa.Table, rankings: Sequence[Ranking], schema: pa.Schema) -> pa.Table:
@@ -177,7 +179,11 @@ def _merge_hits(hits: DataFrame, rankings: Sequence[Ranking]) -> DataFrame:
 
 
 def nearest_in_tiles(
-    queries: DataFrame, items: DataFrame, rankings: Sequence[Ranking], carry: Sequence[str] = (), within: str | None = None
+    queries: DataFrame,
+    items: DataFrame,
+    rankings: Sequence[Ranking],
+    carry: Sequence[str] = (),
+    within: str | None = None,
 ) -> DataFrame:
     """`nearest` for any number of queries: both sides are shuffled into tiles of bounded size."""
     schema = _hit_schema(items, carry)
@@ -185,7 +191,8 @@ def nearest_in_tiles(
     keys = [within] if within else []
     query_tiles, item_tiles = split_into_tiles(queries, items, keys, ("query_id", "item_id"), TILE_ROWS)
     tiles = query_tiles.groupBy(*keys, *TILE).cogroup(item_tiles.groupBy(*keys, *TILE))
-    return _merge_hits(tiles.applyInArrow(lambda asked, held: _search(asked, held, rankings, arrow_schema), schema), rankings)
+    hits = tiles.applyInArrow(lambda asked, held: _search(asked, held, rankings, arrow_schema), schema)
+    return _merge_hits(hits, rankings)
 
 
 def nearest(

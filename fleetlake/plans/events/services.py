@@ -1,5 +1,7 @@
-"""Dashboards over service events. Events are delivered at least once, so each report first makes them distinct,
-on as few and as narrow columns as it can."""
+"""Dashboards over service events.
+
+Events are delivered at least once, so each report first makes them distinct, on as few and narrow columns as it can.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +37,9 @@ def _reported_latency() -> Column:
 @job
 def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, backlog and reported latency per type, severity and origin; also published as a view of this name."""
-    keys = ["event_type", "severity", "origin"]
+    events, keys = read_table(spark, data_dir, "app_events"), ["event_type", "severity", "origin"]
     groups = materialize(
-        distinct_events(read_table(spark, data_dir, "app_events"), *keys, "processed", "created_at", _reported_latency())
+        distinct_events(events, *keys, "processed", "created_at", _reported_latency())
         .groupBy(*keys)
         .agg(
             F.count("*").alias("events"),
@@ -85,7 +87,9 @@ def event_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct_events(events.where("NOT processed"), "origin", "severity", "created_at")
         .groupBy("origin", "severity")
         .agg(F.count("*").alias("pending"), F.min(F.struct("created_at", "event_id")).alias("oldest"))
-        .selectExpr("origin", "severity", "pending", "oldest.created_at AS oldest_at", "oldest.event_id AS oldest_event_id")
+        .selectExpr(
+            "origin", "severity", "pending", "oldest.created_at AS oldest_at", "oldest.event_id AS oldest_event_id"
+        )
         .withColumn("age_minutes", seconds_between("oldest_at", greatest_of(events, "created_at")) / 60)
     )
 

@@ -37,7 +37,8 @@ def judge_features(raw: DataFrame) -> DataFrame:
     claims_code = F.expr("layer = 'sensor' AND code IS NOT NULL AND outcome = 'loaded'")
     claims = judged.where(claims_code)
     owners = claims.groupBy("code").agg(F.min("feature_id").alias("owner"))
-    settled = claims.join(owners, "code").withColumn("outcome", F.expr("if(feature_id = owner, outcome, 'repeated_code')"))
+    outcome = F.expr("if(feature_id = owner, outcome, 'repeated_code')")
+    settled = claims.join(owners, "code").withColumn("outcome", outcome)
     return judged.where(~claims_code).unionByName(settled.drop("owner"))
 
 

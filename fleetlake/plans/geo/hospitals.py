@@ -49,6 +49,7 @@ def hospital_coverage_gaps(spark: SparkSession, data_dir: str, out_dir: str | No
 def hospital_coverage_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of hospitals whose coverage overlaps, and the area that both cover."""
     discs = _coverage_discs(spark, data_dir)
+    common = lens_area(F.col("gap"), F.col("a.radius"), F.col("b.radius"))
     km2_per_square_degree = F.expr("cos(radians((a.lat + b.lat) / 2))") * KM2_PER_SQUARE_DEGREE
     return (
         box_join(discs, discs)
@@ -57,6 +58,6 @@ def hospital_coverage_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             F.col("a.feature_id").alias("hospital_a"),
             F.col("b.feature_id").alias("hospital_b"),
-            (lens_area(F.col("gap"), F.col("a.radius"), F.col("b.radius")) * km2_per_square_degree).alias("overlap_km2"),
+            (common * km2_per_square_degree).alias("overlap_km2"),
         )
     )

@@ -35,7 +35,9 @@ def pois_within_radius(
     if min_rating is not None:
         pois = pois.where(F.col("rating").between(min_rating, 5))
     return (
-        pois.select("feature_id", "category", "rating", distance_km(F.lit(lon), F.lit(lat), "lon", "lat").alias("distance_km"))
+        pois.select(
+            "feature_id", "category", "rating", distance_km(F.lit(lon), F.lit(lat), "lon", "lat").alias("distance_km")
+        )
         .where(F.col("distance_km") <= radius_km)
         .withColumn("drive_minutes", F.col("distance_km") / DRIVING_KMH * 60)
     )
@@ -88,7 +90,9 @@ def poi_projection(spark: SparkSession, data_dir: str, utm_zone: int = 30) -> Da
 
 
 @job
-def poi_influence_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None, radius_m: float = 500) -> DataFrame:
+def poi_influence_zones(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, radius_m: float = 500
+) -> DataFrame:
     """Draw a zone of influence around every point of interest that has none yet, and add it to the table `zones`."""
     rings = points(spark, data_dir, "poi").select(
         "feature_id",

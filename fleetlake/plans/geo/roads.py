@@ -45,15 +45,16 @@ def _road_ends(roads: DataFrame) -> DataFrame:
 
 @job
 def road_topology(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build a routable network: numbered `nodes` at the ends of the roads, and `edges` between them with their costs."""
+    """Build a routable network: numbered `nodes` at the ends of the roads, and `edges` with their costs."""
     folder = output_folder(spark, out_dir, "road-network")
     roads = _snapped_roads(spark, data_dir)
     junctions = _road_ends(roads).groupBy("node").agg(F.count("*").alias("degree"))
     nodes = StoredTable(folder / "nodes")
     nodes.replace(_with_coordinates(number_rows(junctions, ["node"], "node_no")))
 
+    numbered = nodes.read().select("node", "node_no", "degree")
     for end in ("source", "target"):
-        roads = roads.join(nodes.read().select("node", "node_no", "degree").toDF(end, f"{end}_node", f"{end}_degree"), end)
+        roads = roads.join(numbered.toDF(end, f"{end}_node", f"{end}_degree"), end)
     edges = StoredTable(folder / "edges")
     edges.replace(roads.drop("source", "target"))
     return edges.read().select("feature_id", "source_node", "target_node", "source_degree", "target_degree")
@@ -65,7 +66,8 @@ def _fastest_routes(roads: DataFrame, origin_x: int, origin_y: int) -> DataFrame
         record(source=source, target=target, weight=F.col("cost_min")),
         record(source=target, target=source, weight=F.col("reverse_cost_min")),
     )
-    edges = roads.select(F.col("feature_id").alias("edge_id"), directions).where(is_finite("weight") & (F.col("weight") >= 0))
+    is_open = is_finite("weight") & (F.col("weight") >= 0)
+    edges = roads.select(F.col("feature_id").alias("edge_id"), directions).where(is_open)
     dx, dy = F.col("node_x") - origin_x, F.col("node_y") - origin_y
     origin = _with_coordinates(_road_ends(roads)).orderBy(dx * dx + dy * dy, "node").limit(1)
     # Ever smaller squares of the map, so that a tile of the sorted edges is one compact region.
@@ -74,7 +76,9 @@ def _fastest_routes(roads: DataFrame, origin_x: int, origin_y: int) -> DataFrame
 
 
 @job
-def road_shortest_paths(spark: SparkSession, data_dir: str, origin_x: int = ORIGIN_X, origin_y: int = ORIGIN_Y) -> DataFrame:
+def road_shortest_paths(
+    spark: SparkSession, data_dir: str, origin_x: int = ORIGIN_X, origin_y: int = ORIGIN_Y
+) -> DataFrame:
     """The least minutes from the node nearest the origin to every reachable node, and the last road on the way.
 
     Coordinates are in ten-thousandths of a degree. A null, negative or infinite cost closes that direction of a road.

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT vehicle_id, feature_id, v.lon AS x1, v.lat AS y1, p.lon AS x2, p.lat AS y2, ({{great_circle_km}}) AS distance_km
+    SELECT vehicle_id, feature_id, v.lon AS x1, v.lat AS y1, p.lon AS x2, p.lat AS y2,
+           ({{great_circle_km}}) AS distance_km
     FROM ({{vehicle_geofence_stream}}) v, ({{usable_features}}) p
     WHERE layer = 'poi' AND category = 'restaurante' AND is_active
 )

@@ -48,7 +48,9 @@ def shape_measures(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 @job
 def pois_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every point of interest to each zone that contains it. A point on a zone's border is outside."""
-    pois = points(spark, data_dir, "poi").select("feature_id", "category", geometry.box_around("lon", "lat").alias("box"))
+    pois = points(spark, data_dir, "poi").select(
+        "feature_id", "category", geometry.box_around("lon", "lat").alias("box")
+    )
     return (
         box_join(outlines(features(spark, data_dir, "zone")), pois)
         .where(geometry.strictly_inside("a.edges", F.col("b.box.west"), F.col("b.box.south")))

@@ -60,7 +60,15 @@ def newest_matches(records: DataFrame, searches: Mapping[str, Column], count: in
     """The newest matches of several searches, in one scan."""
     matches = records.withColumn("search_name", F.explode(every_label(searches)))
     return top_per_group(matches, ["search_name"], [F.desc("logged_at"), F.desc("log_id")], count).select(
-        "search_name", "place", "log_id", "logged_at", "log_level", "application", "environment", "server_name", "message"
+        "search_name",
+        "place",
+        "log_id",
+        "logged_at",
+        "log_level",
+        "application",
+        "environment",
+        "server_name",
+        "message",
     )
 
 
@@ -74,7 +82,7 @@ def app_log_search(
     log_id: int | None = None,
     count: int = 50,
 ) -> DataFrame:
-    """The newest records by level, part of the application's name, environment or id; by default, four saved searches."""
+    """The newest records by level, part of an application's name, environment or id; by default, the saved searches."""
     records = read_table(spark, data_dir, "app_logs")
     if any(value is not None for value in (level, application, environment, log_id)):
         found = records.where(record_filter(level, application, environment, log_id))
@@ -107,7 +115,12 @@ def endpoint_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("cache_hits").alias("cache_hits"),
     ]
     latency = exact_percentiles(histogram, ["endpoint"], "response_ms", PERCENTILES, measures).select(
-        "endpoint", "requests", "avg_ms", *PERCENTILES, "cache_hits", percent("cache_hits", "requests").alias("cache_hit_pct")
+        "endpoint",
+        "requests",
+        "avg_ms",
+        *PERCENTILES,
+        "cache_hits",
+        percent("cache_hits", "requests").alias("cache_hit_pct"),
     )
     latency.createOrReplaceTempView("endpoint_latency")
     return latency

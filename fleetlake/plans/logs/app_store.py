@@ -26,7 +26,9 @@ EXPORT_SCHEMA = "logged_at timestamp_ntz, http_method string, message string"
 
 def normalise(records: DataFrame) -> DataFrame:
     """Trim the level and the environment, and give each its proper case."""
-    return records.withColumns({"log_level": F.upper(F.trim("log_level")), "environment": F.lower(F.trim("environment"))})
+    return records.withColumns(
+        {"log_level": F.upper(F.trim("log_level")), "environment": F.lower(F.trim("environment"))}
+    )
 
 
 def with_reject_reason(records: DataFrame) -> DataFrame:

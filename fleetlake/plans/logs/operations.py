@@ -28,7 +28,10 @@ EVENT_CLASSES = {
 
 def _line_field(group: int) -> Column:
     return F.coalesce(
-        *[F.when(F.col("job") == name, F.regexp_extract("line_text", form, group)) for name, form in LINE_FORMATS.items()]
+        *[
+            F.when(F.col("job") == name, F.regexp_extract("line_text", form, group))
+            for name, form in LINE_FORMATS.items()
+        ]
     )
 
 

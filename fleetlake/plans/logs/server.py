@@ -170,7 +170,7 @@ def server_log_search(
     until: datetime = datetime.max,
     retention_days: int = 30,
 ) -> DataFrame:
-    """Search the retained server logs by level, literal text and time; without levels or text, run the saved searches."""
+    """Search the retained server logs by level, literal text and time; by default, run the saved searches."""
     searches = {"custom": LogSearch(levels, substrings)} if levels or substrings else SAVED_SEARCHES
     entries = server_entries(spark, data_dir)
     retained = F.col("logged_at") >= greatest_of(entries, "logged_at") - interval(retention_days * DAY)

@@ -5,5 +5,6 @@ SELECT log_id, logged_at, log_level, application, environment,
             WHEN coalesce(environment, '') NOT IN ('production', 'staging', 'development', 'testing') THEN 'environment'
             WHEN message IS NULL THEN 'message' END AS reject_reason
 FROM (
-    SELECT * REPLACE (upper(trim(log_level, ' ')) AS log_level, lower(trim(environment, ' ')) AS environment) FROM app_logs
+    SELECT * REPLACE (upper(trim(log_level, ' ')) AS log_level, lower(trim(environment, ' ')) AS environment)
+    FROM app_logs
 )

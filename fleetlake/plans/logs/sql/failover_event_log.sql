@@ -1,4 +1,5 @@
-SELECT instance, file_path, line_no, coalesce(nullif(f[1], ''), '?') AS node, coalesce(nullif(f[2], ''), 'unknown') AS event,
+SELECT instance, file_path, line_no, coalesce(nullif(f[1], ''), '?') AS node,
+       coalesce(nullif(f[2], ''), 'unknown') AS event,
        CASE WHEN event IN ('repmgrd_failover_promote', 'standby_promote') THEN 'FAILOVER'
             WHEN event IN ('repmgrd_upstream_reconnect', 'standby_register') THEN 'RECOVERY'
             WHEN event = 'primary_register' THEN 'INIT'

@@ -4,6 +4,7 @@ SELECT instance, date_trunc('hour', logged_at) AS hour_start, user_name, count(*
        count(*) FILTER (starts_with(message, 'connection received')) AS connections,
        count(ms) AS timed, sum(ms) AS total_ms, max(ms) AS max_ms
 FROM (
-    SELECT *, nullif(regexp_extract(message, '^duration: (\d+(\.\d+)?) ms', 1), '')::DOUBLE AS ms FROM ({{server_entries}})
+    SELECT *, nullif(regexp_extract(message, '^duration: (\d+(\.\d+)?) ms', 1), '')::DOUBLE AS ms
+    FROM ({{server_entries}})
 )
 GROUP BY ALL

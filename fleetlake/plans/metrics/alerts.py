@@ -66,7 +66,7 @@ def instance_ratio_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "hits": samples.BLOCKS_HIT,
         "misses": samples.BLOCKS_READ,
     }
-    sums = [F.sum(F.when(F.col("metric") == metric, F.col("sample_value"))).alias(name) for name, metric in operands.items()]
+    sums = [F.sum(samples.value_of(metric)).alias(name) for name, metric in operands.items()]
     scrapes = (
         samples.read_samples(spark, data_dir, *operands.values())
         .groupBy("instance", "ts")

@@ -1,10 +1,10 @@
 """Threshold rules on single series, as configuration."""
 
 import json
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from operator import eq, ge, gt, le, lt, ne
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from fleetlake.functions.columns import record, rows_of
 from fleetlake.functions.times import MINUTE, epoch_seconds
 from fleetlake.sources.files import SharedPath
 
-COMPARISONS = {"=": operator.eq, "!=": operator.ne, "<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
+COMPARISONS = {"=": eq, "!=": ne, "<": lt, "<=": le, ">": gt, ">=": ge}
 SEVERITIES = ("critical", "warning")
 
 
@@ -88,8 +88,12 @@ ALERT_RULES = RuleSet(
         ThresholdRule("ReplicationLagHigh", "warning", "pg_replication_lag", ">", 300, 5),
         ThresholdRule("SlotInactive", "warning", "pg_replication_slots_active", "=", 0, 5),
         ThresholdRule("Restarted", "warning", "pg_postmaster_start_time_seconds", "<", 60, 0, as_age=True),
-        ThresholdRule("LongRunningQuery", "warning", "pg_stat_activity_max_tx_duration", ">", 300, 2, {"state": "active"}),
-        ThresholdRule("LocksWaiting", "warning", "pg_locks_count", ">", 5, 5, {"granted": "false", "mode": "ExclusiveLock"}),
+        ThresholdRule(
+            "LongRunningQuery", "warning", "pg_stat_activity_max_tx_duration", ">", 300, 2, {"state": "active"}
+        ),
+        ThresholdRule(
+            "LocksWaiting", "warning", "pg_locks_count", ">", 5, 5, {"granted": "false", "mode": "ExclusiveLock"}
+        ),
     ]
 )
 NOTIFICATION_RULES = RuleSet(

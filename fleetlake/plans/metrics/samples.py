@@ -34,7 +34,13 @@ def as_samples(captured: DataFrame, labels: Column, **metrics: ColumnOrName) ->
         record(metric=metric, labels=labels, sample_value=as_column(value).cast("double"))
         for metric, value in metrics.items()
     ]
-    return captured.select("instance", F.col("captured_at").alias("ts"), rows_of(*values)).where(F.isnotnull("sample_value"))
+    samples = captured.select("instance", F.col("captured_at").alias("ts"), rows_of(*values))
+    return samples.where("sample_value IS NOT NULL")
+
+
+def value_of(metric: str, column: str = "sample_value") -> Column:
+    """A column on the rows of one metric, and null on all others. Aggregating it puts metrics side by side."""
+    return F.when(F.col("metric") == metric, F.col(column))
 
 
 def measured(scrapes: DataFrame, metrics: Iterable[str]) -> DataFrame:
@@ -49,6 +55,6 @@ def read_samples(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame
 
 def read_points(spark: SparkSession, data_dir: str, columns: Mapping[str, str]) -> DataFrame:
     """Several metrics side by side, one column each, per instance, labels and time. One shuffle also drops repeats."""
-    values = [F.max(F.when(F.col("metric") == metric, F.col("sample_value"))).alias(name) for name, metric in columns.items()]
+    values = [F.max(value_of(metric)).alias(name) for name, metric in columns.items()]
     scrapes = measured(read_table(spark, data_dir, "metric_samples"), columns.values())
     return scrapes.groupBy("instance", "labels", "ts").agg(*values)

@@ -14,7 +14,8 @@ points AS (
                           ('LowCacheHitRatio', 'warning', NULL, 10)) AS rules (alert_name, severity, above, hold)
     WHERE measure IS NOT NULL
 )
-SELECT alert_name, instance, active_at, min(ts) AS fired_at, max(ts) AS last_at, arg_min(measure, ts) AS fired_value, severity
+SELECT alert_name, instance, active_at, min(ts) AS fired_at, max(ts) AS last_at, arg_min(measure, ts) AS fired_value,
+       severity
 FROM ({{points_in_runs}})
 WHERE fires
 GROUP BY ALL

@@ -13,7 +13,8 @@ points (alert_name, severity, hold, instance, labels, ts, meets) AS (
     UNION ALL
     SELECT 'Deadlocks', '', 1, instance, labels, ts, EXISTS (
         SELECT 1 FROM counters c
-        WHERE c.instance = p.instance AND c.labels = p.labels AND c.ts <= p.ts AND c.previous_ts > p.ts - INTERVAL 5 MINUTE
+        WHERE c.instance = p.instance AND c.labels = p.labels AND c.ts <= p.ts
+            AND c.previous_ts > p.ts - INTERVAL 5 MINUTE
           AND (c.sample_value > c.previous OR c.sample_value < c.previous AND c.sample_value > 0))
     FROM counters p
 )

@@ -17,6 +17,7 @@ from fleetlake.plans.metrics.samples import (
     SERIES,
     read_points,
     read_samples,
+    value_of,
 )
 
 
@@ -28,8 +29,8 @@ def cache_hit_rate_ratio(spark: SparkSession, data_dir: str, window_minutes: int
     return (
         rates.groupBy("instance", "labels", "eval_at")
         .agg(
-            F.max(F.when(F.col("metric") == BLOCKS_HIT, F.col("rate"))).alias("hit_rate"),
-            F.max(F.when(F.col("metric") == BLOCKS_READ, F.col("rate"))).alias("read_rate"),
+            F.max(value_of(BLOCKS_HIT, "rate")).alias("hit_rate"),
+            F.max(value_of(BLOCKS_READ, "rate")).alias("read_rate"),
         )
         .where("hit_rate IS NOT NULL AND read_rate IS NOT NULL")
         # The small addend makes an idle database read as 0.
@@ -58,7 +59,10 @@ def database_growth_24h(spark: SparkSession, data_dir: str, hours: int = 24) ->
     """How much each database has grown at every sample, against its last known size one day earlier."""
     sizes = read_samples(spark, data_dir, DATABASE_SIZE)
     probes = sizes.select(
-        "instance", "labels", (F.col("ts") - interval(hours * HOUR)).alias("ts"), F.struct("ts", "sample_value").alias("now")
+        "instance",
+        "labels",
+        (F.col("ts") - interval(hours * HOUR)).alias("ts"),
+        F.struct("ts", "sample_value").alias("now"),
     )
     return as_of_join(probes, sizes, ["instance", "labels"], "ts", MAX_GAP).selectExpr(
         "instance",

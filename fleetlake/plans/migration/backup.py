@@ -38,7 +38,9 @@ class BackupSet:
     def backups(self) -> list[SharedPath]:
         """The complete backups that have not been dropped, oldest first."""
         folders = (self.root / name for name in self.root.children())
-        return [folder for folder in folders if (folder / "manifest.json").exists() and not (folder / "DROPPED").exists()]
+        return [
+            folder for folder in folders if (folder / "manifest.json").exists() and not (folder / "DROPPED").exists()
+        ]
 
     def take(self, tables: Mapping[str, DataFrame], taken_at: datetime) -> SharedPath:
         """Write a compressed copy of each table, then a manifest that describes the sources."""

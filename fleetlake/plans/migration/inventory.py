@@ -23,7 +23,7 @@ INVENTORIED = {
 
 @job
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per business table to keep before a migration or a rollback: rows, next free id, total and newest time."""
+    """One line per table to keep before a migration or a rollback: rows, next free id, total and newest time."""
     lines = [
         read_table(spark, data_dir, name).agg(
             F.lit(name).alias("table_name"),
@@ -38,7 +38,9 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def rows_as_json(spark: SparkSession, data_dir: str, tables: Sequence[str] = ("customer", "part", "shop_orders")) -> DataFrame:
+def rows_as_json(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = ("customer", "part", "shop_orders")
+) -> DataFrame:
     """Every row of several tables as its table's name and one JSON object that keeps nulls and nested values."""
     exports = [
         read_table(spark, data_dir, name).select(F.lit(name).alias("table_name"), json_object("*").alias("row_json"))

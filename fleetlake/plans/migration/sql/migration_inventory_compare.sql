@@ -11,7 +11,8 @@ WITH items (instance, kind, name, value) AS (
 ),
 pairs AS (SELECT instance, copy_of FROM instance_catalogs WHERE copy_of IN (SELECT instance FROM instance_catalogs))
 SELECT instance, kind, name,
-       CASE WHEN t.name IS NULL THEN 'only_source' WHEN s.name IS NULL THEN 'only_target' ELSE 'different' END AS difference,
+       CASE WHEN t.name IS NULL THEN 'only_source' WHEN s.name IS NULL THEN 'only_target'
+           ELSE 'different' END AS difference,
        s.value AS source_value, t.value AS target_value
 FROM (SELECT p.instance, i.* EXCLUDE (instance) FROM pairs p JOIN items i ON i.instance = p.copy_of) s
 FULL JOIN (SELECT * FROM items SEMI JOIN pairs USING (instance)) t USING (instance, kind, name)

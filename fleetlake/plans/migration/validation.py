@@ -28,7 +28,9 @@ class TableChecks:
             *[or_else(F.sum(F.when(condition, weight)), 0).alias(check) for check, condition in broken.items()],
         )
         shared = {"table_name": self.name, "row_count": F.col("row_count")}
-        return counts.select(rows_of(*[record(**shared, check_name=check, violations=F.col(check)) for check in broken]))
+        return counts.select(
+            rows_of(*[record(**shared, check_name=check, violations=F.col(check)) for check in broken])
+        )
 
     def values(self, **broken: Column) -> DataFrame:
         """Rows that meet each of the conditions, all counted in one scan."""
@@ -83,7 +85,8 @@ def migration_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrated_pairs(catalogs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The inventories of the source and of the target of every migration, both under the target's `instance`."""
     originals = catalogs.drop("copy_of").withColumnRenamed("instance", "copy_of")
-    return catalogs.select("instance", "copy_of").join(originals, "copy_of"), catalogs.join(originals, "copy_of", "semi")
+    sources = catalogs.select("instance", "copy_of").join(originals, "copy_of")
+    return sources, catalogs.join(originals, "copy_of", "left_semi")
 
 
 @job
@@ -116,10 +119,14 @@ def _inventory_items(catalogs: DataFrame) -> DataFrame:
 
     def indexes(table: Column) -> Column:
         owner = (table.schema_name, table.relation_name)
-        return F.transform(table.index_list, lambda i: item("index", F.concat_ws(",", i.key_columns), *owner, i.index_name))
+        return F.transform(
+            table.index_list, lambda i: item("index", F.concat_ws(",", i.key_columns), *owner, i.index_name)
+        )
 
     lists = F.array(
-        F.transform("relation_list", lambda table: item("rows", table.live_rows, table.schema_name, table.relation_name)),
+        F.transform(
+            "relation_list", lambda table: item("rows", table.live_rows, table.schema_name, table.relation_name)
+        ),
         F.flatten(F.array_compact(F.transform("relation_list", indexes))),
         F.transform(F.array_distinct("extension_list"), lambda name: item("extension", F.lit("installed"), name)),
         F.transform("setting_list", lambda entry: item("setting", entry.setting, entry.setting_name)),

@@ -44,7 +44,9 @@ def order_page_by_offset(spark: SparkSession, data_dir: str, page_no: int = 1, p
     skipped = (page_no - 1) * page_size
     if skipped <= MAX_SKIPPED_ROWS:
         return orders.orderBy(*_newest_first()).offset(skipped).limit(page_size)
-    page = number_rows(orders, _newest_first(), "row_no").where(F.col("row_no").between(skipped + 1, skipped + page_size))
+    page = number_rows(orders, _newest_first(), "row_no").where(
+        F.col("row_no").between(skipped + 1, skipped + page_size)
+    )
     return page.orderBy("row_no").drop("row_no")
 
 

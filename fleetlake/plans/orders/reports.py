@@ -78,6 +78,8 @@ def order_search(
         if wanted is not None:
             orders = orders.where(F.col(column) == F.lit(wanted))
     if day is not None:
-        orders = orders.where(Span(datetime.combine(day, time.min), datetime.combine(day, time.max)).holds("created_at"))
+        orders = orders.where(
+            Span(datetime.combine(day, time.min), datetime.combine(day, time.max)).holds("created_at")
+        )
     found = orders.where(json_contains(parse_document("payment"), json.loads(payment_has)))
     return found.select("order_id", "customer_id", "created_at", "status", "total", "payment")

@@ -45,7 +45,9 @@ def merge_orders(existing: DataFrame, incoming: DataFrame, mode: str) -> DataFra
         "order_id",
         "full",
     )
-    outcome = first_label({"inserted": F.isnull("stored"), "updated": F.isnotnull("offered") & F.lit(overwrite)}, "kept")
+    outcome = first_label(
+        {"inserted": F.isnull("stored"), "updated": F.isnotnull("offered") & F.lit(overwrite)}, "kept"
+    )
     takes_offer = outcome != "kept"
     return both.select(
         "order_id",

@@ -62,23 +62,30 @@ def performance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, findings)
 
 
-def diagnostic_items(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """What each `section` found: the instance or origin as `source`, `since` when, and the `detail` as JSON."""
-    session_sections = {"connections": F.lit(True), "busy": F.expr(IS_BUSY), "long_queries": is_long_running()}
-    session_items = sessions.withColumn("section", F.explode(every_label(session_sections))).unionByName(
-        with_blockers(sessions.where(WAITS_FOR_LOCK), sessions).withColumn("section", F.lit("blocking")),
-        allowMissingColumns=True,
+def _session_items(sessions: DataFrame) -> DataFrame:
+    sections = {"connections": F.lit(True), "busy": F.expr(IS_BUSY), "long_queries": is_long_running()}
+    blocked = with_blockers(sessions.where(WAITS_FOR_LOCK), sessions).withColumn("section", F.lit("blocking"))
+    detail = json_object("pid", "user_name", "state", "wait_type", "blocking_pid")
+    return (
+        sessions.withColumn("section", F.explode(every_label(sections)))
+        .unionByName(blocked, allowMissingColumns=True)
+        .select("section", "instance", "query_start", detail)
     )
-    event_sections = {"backlog": ~F.col("processed"), "recent_errors": F.expr("is_error AND in_last_hour")}
-    event_items = events.select("*", is_error(), in_last_hour(events)).withColumn(
-        "section", F.explode(every_label(event_sections))
+
+
+def _event_items(events: DataFrame) -> DataFrame:
+    sections = {"backlog": ~F.col("processed"), "recent_errors": F.expr("is_error AND in_last_hour")}
+    return (
+        events.select("*", is_error(), in_last_hour(events))
+        .withColumn("section", F.explode(every_label(sections)))
+        .select("section", "origin", "created_at", json_object("event_id", "event_type", "severity"))
+        .distinct()
     )
-    return session_items.select(
-        "section",
-        F.col("instance").alias("source"),
-        F.col("query_start").alias("since"),
-        json_object("pid", "user_name", "state", "wait_type", "blocking_pid").alias("detail"),
-    ).union(event_items.select("section", "origin", "created_at", json_object("event_id", "event_type", "severity")).distinct())
+
+
+def diagnostic_items(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """What each `section` found: the instance or origin as `source`, `since` when, and the `detail` as JSON."""
+    return _session_items(sessions).union(_event_items(events)).toDF("section", "source", "since", "detail")
 
 
 @job
@@ -105,7 +112,11 @@ def diagnostic_report(
     found = (
         items.read()
         .groupBy("section")
-        .agg(F.count("*").alias("findings"), F.count_distinct("source").alias("affected"), F.min("since").alias("oldest_at"))
+        .agg(
+            F.count("*").alias("findings"),
+            F.count_distinct("source").alias("affected"),
+            F.min("since").alias("oldest_at"),
+        )
     )
     sections = literal_table(spark, [[section] for section in SECTIONS], "section string")
     return sections.join(found, "section", "left").fillna(0)

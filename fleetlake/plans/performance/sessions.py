@@ -25,7 +25,9 @@ PREVIEW_LENGTH = 200
 def instance_health_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connection counts and a traffic light for lock waits, for each instance and capture."""
     max_wait_s = F.col("max_wait_s")
-    light = first_label({"green": F.col("locks_waiting") == 0, "yellow": max_wait_s < 5, "orange": max_wait_s < 30}, "red")
+    light = first_label(
+        {"green": F.col("locks_waiting") == 0, "yellow": max_wait_s < 5, "orange": max_wait_s < 30}, "red"
+    )
     return (
         read_table(spark, data_dir, "session_samples")
         .select(

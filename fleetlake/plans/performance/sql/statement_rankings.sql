@@ -6,7 +6,8 @@ WITH scored AS (
         WHEN ranking = 'temp_mb' AND temp_blks > 0 THEN temp_blks / 128
         WHEN ranking = 'frequency' AND calls > 10 THEN calls
         WHEN ranking = 'wal_mb' AND wal_bytes > 0 THEN wal_bytes / 1048576
-        WHEN ranking = 'cache_hit' AND blks_hit + blks_read > 500 THEN 100 * blks_hit / (blks_hit + blks_read) END AS score
+        WHEN ranking = 'cache_hit' AND blks_hit + blks_read > 500
+            THEN 100 * blks_hit / (blks_hit + blks_read) END AS score
     FROM ({{current_statements}}),
          unnest(['total_time', 'mean_time', 'disk_reads', 'temp_mb', 'frequency', 'wal_mb', 'cache_hit']) AS r (ranking)
     WHERE is_workload AND score IS NOT NULL

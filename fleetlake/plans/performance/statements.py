@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.columns import first_label, or_else, percent, record, rows_of
-from fleetlake.operators.ranking import first_per_group, top_per_group
+from fleetlake.operators.ranking import at_latest, first_per_group, top_per_group
 from fleetlake.plans.performance.captures import CAPTURE, current_statements, is_workload
-from fleetlake.sources.stored import StoredTable
+from fleetlake.sources.daily import DailyTable
 from fleetlake.sources.tables import read_table
 from fleetlake.sources.workspace import output_folder
 
@@ -101,11 +101,7 @@ def _per_statement(rows: DataFrame) -> DataFrame:
 def _as_history(statistics: DataFrame) -> DataFrame:
     """Statistics in their stored form. Whether a statement is the monitor's own is settled on its whole text."""
     return statistics.withColumns(
-        {
-            "is_compared": or_else(is_workload(), True),
-            "query_text": F.substring("query_text", 1, STORED_TEXT_LENGTH),
-            "capture_date": F.col("captured_at").cast("date"),
-        }
+        {"is_compared": or_else(is_workload(), True), "query_text": F.substring("query_text", 1, STORED_TEXT_LENGTH)}
     )
 
 
@@ -114,12 +110,14 @@ def statement_snapshot_compare(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_change_ms: float = 20, count: int = 15
 ) -> DataFrame:
     """Add new captures to the `history` table, and list the statements whose mean time moved since their last one."""
-    history = StoredTable(output_folder(spark, out_dir, "statements") / "history", partition_by=["capture_date"])
-    history.append_new(_as_history(read_table(spark, data_dir, "statement_stats")), [*CAPTURE, "snapshot_id"])
-
-    statement = ["instance", "queryid"]
-    current = _per_statement(_as_history(current_statements(spark, data_dir)))
-    stored = _per_statement(history.read()).select(*statement, F.struct("captured_at", "calls", "mean_ms").alias("base"))
+    history = DailyTable(output_folder(spark, out_dir, "statements") / "history", "captured_at")
+    captures = _as_history(read_table(spark, data_dir, "statement_stats"))
+    if span := history.span_to_update(captures):
+        history.append(history.unseen(captures, [*CAPTURE, "snapshot_id"], span))
+
+    statement, baseline = ["instance", "queryid"], F.struct("captured_at", "calls", "mean_ms").alias("base")
+    current = _per_statement(at_latest(captures, *CAPTURE))
+    stored = _per_statement(history.during()).select(*statement, baseline)
     earlier = current.join(stored, statement).where("base.captured_at < captured_at")
     changed = (
         first_per_group(earlier, statement, [F.desc("base.captured_at")])

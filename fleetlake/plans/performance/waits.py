@@ -54,7 +54,9 @@ def wait_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
             share("CPU").alias("cpu_pct"),
             _with_most_ticks("category").alias("dominant"),
         )
-        .withColumn("io_verdict", first_label({"CRITICO": F.col("io_pct") > 30, "ATENCION": F.col("io_pct") > 10}, "OK"))
+        .withColumn(
+            "io_verdict", first_label({"CRITICO": F.col("io_pct") > 30, "ATENCION": F.col("io_pct") > 10}, "OK")
+        )
         .withColumn("lock_contended", F.col("lock_pct") > 20)
     )
 
@@ -106,6 +108,10 @@ def process_wait_history(spark: SparkSession, data_dir: str, count: int = 20) ->
         read_table(spark, data_dir, "session_samples")
         .where("wait_event IS NOT NULL")
         .groupBy("instance", "pid", or_else("wait_type", "-").alias("wait_type"), "wait_event")
-        .agg(F.count("*").alias("samples"), F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("samples"),
+            F.min("captured_at").alias("first_seen"),
+            F.max("captured_at").alias("last_seen"),
+        )
     )
     return top_per_group(sightings, ["instance"], [F.desc("samples"), "pid", "wait_type", "wait_event"], count)

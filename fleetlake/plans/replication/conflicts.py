@@ -1,6 +1,6 @@
 """Conflicts between writers.
 
-Each change is compared with its neighbour in commit order, one hour of an order at a time, so an order that draws
+Each change is compared with its neighbour in commit order, one minute of an order at a time, so an order that draws
 much of the traffic is still spread over many tasks.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import record, rows_of
 from fleetlake.functions.json import json_object
-from fleetlake.functions.times import HOUR, floor_time, time_literal
+from fleetlake.functions.times import MINUTE, floor_time, time_literal
 from fleetlake.operators.sequences import ChunkedSequence
 from fleetlake.plans.orders.model import (
     COMMIT_ORDER,
@@ -29,7 +29,7 @@ from fleetlake.sources.workspace import materialize, output_folder
 
 
 def _in_commit_order(*keys: str) -> ChunkedSequence:
-    return ChunkedSequence(keys, COMMIT_ORDER, floor_time("commit_ts", HOUR))
+    return ChunkedSequence(keys, COMMIT_ORDER, floor_time("commit_ts", MINUTE))
 
 
 def _with_era(changes: DataFrame) -> DataFrame:

@@ -90,7 +90,9 @@ def _order_spans(orders: DataFrame, seen: DataFrame) -> DataFrame:
         .groupBy("viewer")
         .agg(F.collect_list(F.struct("seen_on", "position")).alias("last_truncate_by_day"))
     )
-    emptied_on = F.expr("array_min(filter(last_truncate_by_day, t -> coalesce(t.position > version.position, true)).seen_on)")
+    emptied_on = F.expr(
+        "array_min(filter(last_truncate_by_day, t -> coalesce(t.position > version.position, true)).seen_on)"
+    )
     return (
         versions.where("version.op != 'D'")
         .join(broadcast_if_small(truncates), "viewer", "left")

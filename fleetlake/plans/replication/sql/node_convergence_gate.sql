@@ -11,7 +11,8 @@ applied AS (SELECT * FROM due WHERE seen),
 held AS (SELECT scenario, count(*) AS orders, sum(total) AS amount FROM ({{replayed_rows}}) GROUP BY ALL),
 awaited AS (SELECT scenario, count(*) AS changes, min(commit_ts) AS oldest FROM due WHERE NOT seen GROUP BY ALL),
 checks AS (
-    SELECT checked_at, viewer AS node, coalesce(orders, 0) AS order_count, coalesce(amount, 0)::DECIMAL(20, 2) AS total_sum,
+    SELECT checked_at, viewer AS node, coalesce(orders, 0) AS order_count,
+           coalesce(amount, 0)::DECIMAL(20, 2) AS total_sum,
            coalesce(changes, 0) AS pending, coalesce(epoch(checked_at - oldest), 0) AS lag_s
     FROM scenarios LEFT JOIN held USING (scenario) LEFT JOIN awaited USING (scenario)
 )

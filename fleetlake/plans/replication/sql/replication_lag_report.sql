@@ -5,12 +5,14 @@ WITH members AS (
                 WHEN r.replay_lag_s < 30 THEN 'warning' ELSE 'critical' END AS status
     FROM instance_catalogs, unnest(replica_list) AS replicas (r)
     UNION ALL
-    SELECT instance, 'slot', s.slot_name, [wal_lsn, NULL, NULL, NULL, s.restart_lsn], if(s.is_active, 'active', 'inactive')
+    SELECT instance, 'slot', s.slot_name, [wal_lsn, NULL, NULL, NULL, s.restart_lsn],
+           if(s.is_active, 'active', 'inactive')
     FROM instance_catalogs, unnest(slot_list) AS slots (s)
 ),
 positions AS (
     SELECT *, [CASE WHEN regexp_full_match(t, '[0-9a-fA-F]{1,7}/[0-9a-fA-F]{1,8}')
-                    THEN ('0x' || split_part(t, '/', 1))::BIGINT * 4294967296 + ('0x' || split_part(t, '/', 2))::BIGINT END
+                    THEN ('0x' || split_part(t, '/', 1))::BIGINT * 4294967296 + ('0x' || split_part(t, '/',
+                        2))::BIGINT END
                FOR t IN texts] AS p
     FROM members
 )

@@ -1,6 +1,6 @@
 """The shape of the document collection: duplicates, spread, categories and clusters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
@@ -27,12 +27,12 @@ def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, from a repeatable sample, which share of all document pairs lies in each band of cosine similarity."""
     documents = read_documents(spark, data_dir)
     count = documents.count()
-    shares = count_pairs_by_similarity(documents, count, BAND_STARTS).agg(
-        *[
-            or_else(F.try_divide(F.sum(F.when(F.col("band_no") == band_no, F.col("pairs"))), F.sum("pairs")), 0.0).alias(band)
-            for band_no, band in enumerate(BANDS)
-        ]
-    )
+
+    def share(band_no: int) -> Column:
+        return or_else(F.try_divide(F.sum(F.when(F.col("band_no") == band_no, F.col("pairs"))), F.sum("pairs")), 0.0)
+
+    counted = count_pairs_by_similarity(documents, count, BAND_STARTS)
+    shares = counted.agg(*[share(band_no).alias(band) for band_no, band in enumerate(BANDS)])
     bands = shares.select(rows_of(*[record(band=band, share=F.col(band)) for band in reversed(BANDS)]))
     return bands.withColumn("total_pairs", F.lit(count * (count - 1) // 2).cast("bigint"))
 
@@ -40,7 +40,8 @@ def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def category_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean embedding of each document category."""
-    return mean_vectors(read_documents(spark, data_dir, "category"), "category").toDF("category", "documents", "centroid")
+    centroids = mean_vectors(read_documents(spark, data_dir, "category"), "category")
+    return centroids.toDF("category", "documents", "centroid")
 
 
 @job
@@ -52,8 +53,10 @@ def centroid_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def document_clusters(spark: SparkSession, data_dir: str, clusters: int = 5, starts: int = 10, seed: int = 42) -> DataFrame:
-    """Group the documents by k-means, keeping the best of several starts, and name each cluster by its main category."""
+def document_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 5, starts: int = 10, seed: int = 42
+) -> DataFrame:
+    """Group the documents by k-means, keeping the best of several starts, and name each cluster's main category."""
     documents = read_documents(spark, data_dir, "category")
     clustering = k_means(documents, clusters, starts, seed)
     cluster = assign_cluster(spark, clustering) if clustering else record(cluster_no=0, distance=0.0)

@@ -69,7 +69,9 @@ def document_embedding_load(spark: SparkSession, data_dir: str, out_dir: str | N
     """Export the documents as JSON files under `exports`, embed them from there, and store them in `documents`."""
     folder = output_folder(spark, out_dir, "document-load")
     files = str(folder / "exports" / uuid.uuid4().hex)
-    write_json_arrays(records_of(spark, data_dir, "document").select(*StructType.fromDDL(DOCUMENT_FILE_SCHEMA).names), files)
+    write_json_arrays(
+        records_of(spark, data_dir, "document").select(*StructType.fromDDL(DOCUMENT_FILE_SCHEMA).names), files
+    )
     documents = StoredTable(folder / "documents")
     load_document_files(spark, files, documents, HashedTerms())
     return documents.read().selectExpr(
@@ -97,8 +99,12 @@ def document_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def apply_revisions(documents: DataFrame, revisions: DataFrame) -> DataFrame:
     """Give each document the text and the vector of the newest usable revision with its code, and that one's id."""
-    newest = first_per_group(revisions.where(is_usable("embedding")), ["code"], [F.desc("created_at"), F.desc("record_id")])
-    offers = newest.withColumnRenamed("record_id", "revision_id").select("code", F.struct(*REVISED_COLUMNS).alias("offer"))
+    newest = first_per_group(
+        revisions.where(is_usable("embedding")), ["code"], [F.desc("created_at"), F.desc("record_id")]
+    )
+    offers = newest.withColumnRenamed("record_id", "revision_id").select(
+        "code", F.struct(*REVISED_COLUMNS).alias("offer")
+    )
     return (
         documents.join(offers, "code", "left")
         .withColumn("offer", F.coalesce("offer", F.struct(*REVISED_COLUMNS)))
@@ -112,16 +118,24 @@ def embedding_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge revised texts and vectors into the table `documents`, and show the effect by searching it."""
     store = StoredTable(output_folder(spark, out_dir, "embedding-refresh") / "documents")
     unrevised = records_of(spark, data_dir, "document").withColumn("revision_id", F.lit(None).cast("bigint"))
-    store.replace(apply_revisions(store.read() if store.exists() else unrevised, records_of(spark, data_dir, "revision")))
+    store.replace(
+        apply_revisions(store.read() if store.exists() else unrevised, records_of(spark, data_dir, "revision"))
+    )
     hits = nearest(
-        read_searches(spark, data_dir), as_items(store.read(), "revision_id"), [Ranking("cosine", count)], ["revision_id"]
+        read_searches(spark, data_dir),
+        as_items(store.read(), "revision_id"),
+        [Ranking("cosine", count)],
+        ["revision_id"],
     )
     return hits.selectExpr("query_id AS search_id", "place", "item_id AS record_id", "similarity", "revision_id")
 
 
 @job
 def embedding_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count missing, wrongly sized, degenerate and usable embeddings per kind and model; write faulty ones to `rejects`."""
+    """Count missing, wrongly sized, degenerate and usable embeddings per kind and model.
+
+    The wrongly sized and the degenerate records go to the table `rejects`.
+    """
     records = read_table(spark, data_dir, "vector_records").withColumn("state", embedding_state("embedding"))
     rejects = StoredTable(output_folder(spark, out_dir, "embedding-coverage") / "rejects")
     rejects.replace(records.where("state IN ('wrong_size', 'degenerate')"))

@@ -26,12 +26,20 @@ def semantic_search(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
         Ranking("dot", count, score=lambda block: block.dot),
     ]
     return nearest(read_searches(spark, data_dir), read_documents(spark, data_dir), rankings).selectExpr(
-        "query_id AS search_id", "ranking AS metric", "place", "item_id AS record_id", "similarity", "l2_distance", "dot_product"
+        "query_id AS search_id",
+        "ranking AS metric",
+        "place",
+        "item_id AS record_id",
+        "similarity",
+        "l2_distance",
+        "dot_product",
     )
 
 
 @job
-def filtered_search(spark: SparkSession, data_dir: str, max_price: float = 400, min_similarity: float = 0.7) -> DataFrame:
+def filtered_search(
+    spark: SparkSession, data_dir: str, max_price: float = 400, min_similarity: float = 0.7
+) -> DataFrame:
     """Every search under three filters: documents of its category, affordable products, and very similar documents."""
     candidates = as_items(
         records_of(spark, data_dir, "document", "product"),
@@ -40,9 +48,9 @@ def filtered_search(spark: SparkSession, data_dir: str, max_price: float = 400,
         ((F.col("kind") == "product") & (F.col("price") <= max_price)).alias("is_affordable"),
     ).where("is_document OR is_affordable")
     rankings = [
-        Ranking("category", 4, allowed=lambda block: block.item_flag("is_document") & block.same("category", "category")),
-        Ranking("price", 4, allowed=lambda block: block.item_flag("is_affordable")),
-        Ranking("threshold", 20, allowed=lambda block: block.item_flag("is_document") & (block.cosine >= min_similarity)),
+        Ranking("category", 4, allowed=lambda block: block.flag("is_document") & block.same("category", "category")),
+        Ranking("price", 4, allowed=lambda block: block.flag("is_affordable")),
+        Ranking("threshold", 20, allowed=lambda block: block.flag("is_document") & (block.cosine >= min_similarity)),
     ]
     return nearest(read_searches(spark, data_dir, "category"), candidates, rankings).selectExpr(
         "query_id AS search_id", "ranking AS filter_name", "place", "item_id AS record_id", "similarity"
@@ -56,7 +64,9 @@ def hybrid_search(
     """Rank documents by a blend of cosine similarity and the share of the question's words that they contain."""
     searches = read_searches(spark, data_dir, terms("title").alias("terms"))
     documents = read_documents(spark, data_dir, terms("body").alias("terms"))
-    blend = Ranking("hybrid", count, lambda block: vector_weight * block.cosine + text_weight * block.shared_terms("terms"))
+    blend = Ranking(
+        "hybrid", count, lambda block: vector_weight * block.cosine + text_weight * block.shared_terms("terms")
+    )
     return (
         nearest(searches, documents, [blend], carry=["terms"])
         .join(searches.selectExpr("query_id", "terms AS asked"), "query_id")
@@ -72,15 +82,20 @@ def hybrid_search(
 
 
 @job
-def rag_context(spark: SparkSession, data_dir: str, out_dir: str | None = None, chunks: int = 3, faqs: int = 2) -> DataFrame:
+def rag_context(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, chunks: int = 3, faqs: int = 2
+) -> DataFrame:
     """Assemble each question's most similar chunks and answers into context, and store whole prompts in `prompts`."""
     searches = read_searches(spark, data_dir, F.col("title").alias("question"))
     sources = as_items(
-        records_of(spark, data_dir, "chunk", "faq"), "title", or_else("body", "").alias("body"), F.expr("kind = 'faq' AS is_faq")
+        records_of(spark, data_dir, "chunk", "faq"),
+        "title",
+        or_else("body", "").alias("body"),
+        F.expr("kind = 'faq' AS is_faq"),
     )
     rankings = [
-        Ranking("chunk", chunks, allowed=lambda block: ~block.item_flag("is_faq")),
-        Ranking("faq", faqs, allowed=lambda block: block.item_flag("is_faq")),
+        Ranking("chunk", chunks, allowed=lambda block: ~block.flag("is_faq")),
+        Ranking("faq", faqs, allowed=lambda block: block.flag("is_faq")),
     ]
     relevance = fixed_decimals("similarity", 3)
     text = F.when(F.col("is_faq"), F.format_string(FAQ_BLOCK, relevance, "title", "body")).otherwise(

@@ -72,7 +72,9 @@ ACCESS_CONTROLS = (
     Control("rls_enabled", "rls", "FAIL", "orders.rls_on"),
     Control("rls_forced", "rls", "WARN", "orders.rls_forced"),
     Control("rls_policies", "rls", "WARN", "orders.policy_count >= 3"),
-    Control("definer_path", "rls", "WARN", "forall(definers, f -> exists(f.config, e -> startswith(e, 'search_path=')))"),
+    Control(
+        "definer_path", "rls", "WARN", "forall(definers, f -> exists(f.config, e -> startswith(e, 'search_path=')))"
+    ),
 )
 
 
@@ -82,7 +84,9 @@ def check_controls(catalogs: DataFrame, controls: Sequence[Control]) -> DataFram
         record(
             control=control.name,
             category=control.category,
-            result=first_label({"PASS": F.expr(control.passes_if), "WARN": F.expr(control.warns_if)}, control.otherwise),
+            result=first_label(
+                {"PASS": F.expr(control.passes_if), "WARN": F.expr(control.warns_if)}, control.otherwise
+            ),
         )
         for control in controls
     ]

@@ -26,7 +26,11 @@ def role_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     roots = roles.where("coalesce(array_size(member_of), 0) = 0").select("instance", "node")
     edges = roles.selectExpr("instance", "node", "explode(array_distinct(member_of)) AS parent")
     return walk_paths(roots, edges, ["instance"]).selectExpr(
-        "instance", "array_join(path, '>') AS chain", "node AS role_name", "get(path, depth - 1) AS parent_name", "depth"
+        "instance",
+        "array_join(path, '>') AS chain",
+        "node AS role_name",
+        "get(path, depth - 1) AS parent_name",
+        "depth",
     )
 
 

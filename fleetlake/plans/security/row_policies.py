@@ -33,7 +33,8 @@ def _agent_grants(spark: SparkSession, grants_path: str | None) -> DataFrame:
 
 
 def _orders_with_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "shop_orders").withColumn("region", json_string(parse_document("payment"), "region"))
+    region = json_string(parse_document("payment"), "region")
+    return read_table(spark, data_dir, "shop_orders").withColumn("region", region)
 
 
 @job

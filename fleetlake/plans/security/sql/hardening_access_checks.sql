@@ -4,7 +4,8 @@ WITH counted AS (
            len([e FOR e IN public_acl IF e LIKE '=%' AND contains(split_part(e, '/', 1), 'C')]) AS public_creates,
            len([r FOR r IN logins IF r.role_name != 'replicator' AND r.valid_until IS NULL]) AS unexpiring,
            len([r FOR r IN role_list
-                IF NOT starts_with(r.role_name, 'pg_') AND contains(array_to_string(r.config, ' '), 'search_path')]) AS pinned,
+                IF NOT starts_with(r.role_name, 'pg_')
+                    AND contains(array_to_string(r.config, ' '), 'search_path')]) AS pinned,
            len([r FOR r IN logins IF r.conn_limit > 0]) AS limited,
            [t FOR t IN relation_list IF t.schema_name = 'raw' AND t.relation_name = 'pedidos'][1] AS guarded,
            len([f FOR f IN routine_list IF f.is_definer AND f.schema_name IN ('raw', 'marts')

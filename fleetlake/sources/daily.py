@@ -26,7 +26,9 @@ class Span:
         return first and Span(first, last)
 
     def widened(self, before: timedelta = timedelta(), after: timedelta = timedelta()) -> "Span":
-        return Span(self.first - min(before, self.first - datetime.min), self.last + min(after, datetime.max - self.last))
+        """The span with more time at either end, as far as the calendar goes."""
+        first = self.first - min(before, self.first - datetime.min)
+        return Span(first, self.last + min(after, datetime.max - self.last))
 
     def onwards(self) -> "Span":
         return Span(self.first)
@@ -63,10 +65,8 @@ class DailyTable(StoredTable):
         return self.during(Span(span.first, span.first).widened(before=lookback)).where(~span.holds(self.time))
 
     def unseen(self, rows: DataFrame, key: Sequence[str], span: Span) -> DataFrame:
-        """The distinct rows whose key is not stored yet. Copies carry the same time, so only `span` is searched."""
-        if not self.folders:
-            return rows.distinct()
-        return rows.distinct().join(self.during(span), list(key), "left_anti")[rows.columns]
+        """The rows whose key is not stored yet. A row keeps its time when it comes again, so `span` is enough."""
+        return rows.join(self.during(span), list(key), "left_anti")[rows.columns] if self.folders else rows
 
     def append(self, rows: DataFrame) -> None:
         super().append(self._dated(rows))

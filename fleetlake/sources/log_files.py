@@ -29,4 +29,6 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
         .select(*block, (lines_before + 1 - F.col("first_serial")).alias("shift"))
     )
-    return lines.join(shifts, block).selectExpr("instance", "job", "file_path", "serial + shift AS line_no", "line_text")
+    return lines.join(shifts, block).selectExpr(
+        "instance", "job", "file_path", "serial + shift AS line_no", "line_text"
+    )

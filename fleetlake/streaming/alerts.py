@@ -1,6 +1,6 @@
 """Threshold alerts on metric streams, and the notifications that they cause."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import timedelta
 
 import numpy as np
@@ -38,7 +38,8 @@ def threshold_alerts_stream(
     """
     folder = output_folder(spark, out_dir, "threshold-alerts")
     rules = RuleSet.load(spark, rules_path) if rules_path else ALERT_RULES
-    journal = Journal(measured(pace.follow(spark, data_dir, "metric_samples"), rules.metrics), "ts", SAMPLE, folder, pace)
+    samples = measured(pace.follow(spark, data_dir, "metric_samples"), rules.metrics)
+    journal = Journal(samples, "ts", SAMPLE, folder, pace)
     alerts = DailyTable(folder / "alerts", "last_at")
 
     def refresh(span: Span) -> None:
@@ -51,7 +52,9 @@ def threshold_alerts_stream(
             older = alerts.during(affected).where(~recent.holds("active_at"))
             beginnings = older.select(*RULE_SERIES, F.struct("active_at", "fired_at").alias("stored"))
             is_cut = F.isnotnull("stored") & (F.col("active_at") < time_literal(affected.first))
-            restored = {time: F.when(is_cut, F.col("stored")[time]).otherwise(F.col(time)) for time in ("active_at", "fired_at")}
+            restored = {
+                time: F.when(is_cut, F.col("stored")[time]).otherwise(F.col(time)) for time in ("active_at", "fired_at")
+            }
             runs = runs.join(beginnings, RULE_SERIES, "left").withColumns(restored).drop("stored")
         alerts.replace_span(rules.named(runs), affected)
 
@@ -126,7 +129,8 @@ def alert_notifications_stream(
     """
     folder = output_folder(spark, out_dir, "notifications")
     rules = RuleSet.load(spark, rules_path) if rules_path else NOTIFICATION_RULES
-    journal = Journal(measured(pace.follow(spark, data_dir, "metric_samples"), rules.metrics), "ts", SAMPLE, folder, pace)
+    samples = measured(pace.follow(spark, data_dir, "metric_samples"), rules.metrics)
+    journal = Journal(samples, "ts", SAMPLE, folder, pace)
     outboxes = {severity: DailyTable(folder / f"outbox_{severity}", "sent_at") for severity in REPEAT_AFTER}
 
     def refresh(span: Span) -> None:

@@ -32,7 +32,9 @@ MILLISECOND = 1000 * MICROSECOND
 
 
 @job
-def change_apply_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = ONE_PASS) -> DataFrame:
+def change_apply_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = ONE_PASS
+) -> DataFrame:
     """Keep replicas of the order tables current, from an initial copy and the stream of changes.
 
     The table `replica` holds the last version of every row, deleted ones included, and `truncates` the last truncate
@@ -59,7 +61,9 @@ def label_writes(changes: DataFrame) -> DataFrame:
     node_no = lookup("node", {node: number for number, node in enumerate(NODE_REGIONS, start=1)})
     millis = F.call_function("div", epoch_micros("commit_ts"), F.lit(1000))
     id_prefix = F.when(F.year("commit_ts").between(*ID_YEARS), millis * NODE_NUMBERS + node_no)
-    return changes.select("change_id", "node", lookup("node", NODE_REGIONS).alias("region"), "commit_ts", id_prefix.alias("id_prefix"))
+    return changes.select(
+        "change_id", "node", lookup("node", NODE_REGIONS).alias("region"), "commit_ts", id_prefix.alias("id_prefix")
+    )
 
 
 def assign_global_ids(writes: DataFrame, issued: DataFrame) -> DataFrame:
@@ -67,7 +71,8 @@ def assign_global_ids(writes: DataFrame, issued: DataFrame) -> DataFrame:
     taken = issued.groupBy("id_prefix").agg(F.count("global_id").alias("taken"))
     # Any order will do, so a crowded millisecond is numbered in hashed lanes.
     in_lanes = writes.where("id_prefix IS NOT NULL").withColumn("lane", F.pmod(F.xxhash64("change_id"), COUNTERS))
-    numbered = ChunkedSequence(["id_prefix"], ["lane", "change_id"], F.col("lane")).running_sum(in_lanes, F.lit(1), "nth")
+    lane_by_lane = ChunkedSequence(["id_prefix"], ["lane", "change_id"], F.col("lane"))
+    numbered = lane_by_lane.running_sum(in_lanes, F.lit(1), "nth")
     counter = or_else("taken", 0) + F.col("nth") - 1
     global_id = F.when(counter < COUNTERS, F.col("id_prefix") * COUNTERS + counter)
     return (
@@ -96,7 +101,7 @@ def multi_writer_merge_stream(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if span := merged.span_to_update(batch):
-            fresh = materialize(merged.unseen(batch, ["change_id"], span))
+            fresh = materialize(merged.unseen(batch.distinct(), ["change_id"], span))
             merged.append(assign_global_ids(fresh, merged.during(span.widened(MILLISECOND, MILLISECOND))))
 
     merged.create(writes.withColumn("global_id", F.lit(None).cast("bigint")))

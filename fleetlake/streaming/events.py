@@ -39,7 +39,8 @@ def event_ingest_rate_stream(
         }
     )
     journal = Journal(events, "bucket_start", ["event_id"], folder, pace)
-    counts, late_events = DailyTable(folder / "counts", "bucket_start"), DailyTable(folder / "late_events", "bucket_start")
+    counts = DailyTable(folder / "counts", "bucket_start")
+    late_events = DailyTable(folder / "late_events", "bucket_start")
 
     def refresh(span: Span) -> None:
         touched = journal.during(span)
@@ -122,7 +123,7 @@ def user_sessions_stream(
         span = counted.span_to_update(batch)
         if span is None:
             return
-        fresh = materialize(counted.unseen(batch, ["event_id"], span))
+        fresh = materialize(counted.unseen(batch.distinct(), ["event_id"], span))
         # The sessions change first and remember the batch. After a stop, either step is thus done exactly once.
         if sessions.batch_id != batch_id:
             reachable = span.widened(before=gap).onwards()

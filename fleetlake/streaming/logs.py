@@ -24,7 +24,11 @@ def _parsed_lines(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 @job
 def server_log_ingest_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = ONE_PASS, retention_days: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = ONE_PASS,
+    retention_days: int | None = None,
 ) -> DataFrame:
     """Tail the server logs into the table `lines`, parsed and labelled, each line once.
 
@@ -79,7 +83,9 @@ def log_rates(entries: DataFrame) -> DataFrame:
 
 
 @job
-def log_rate_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = ONE_PASS) -> DataFrame:
+def log_rate_alerts_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = ONE_PASS
+) -> DataFrame:
     """Keep five-minute log rates per level in the table `rates`, with a severity for deadlocks and fatal errors."""
     folder = output_folder(spark, out_dir, "log-rates")
     entries = (

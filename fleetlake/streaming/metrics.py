@@ -25,7 +25,12 @@ def session_metrics(sessions: DataFrame) -> DataFrame:
     by_state = sessions.groupBy(*CAPTURE, or_else("state", "").alias("state")).agg(
         F.count("*").alias("count"), F.max(query_age()).alias("max_age")
     )
-    by_mode = locks_of(sessions).dropna(subset=["is_granted", "lock_mode"]).groupBy(*CAPTURE, "is_granted", "lock_mode").count()
+    by_mode = (
+        locks_of(sessions)
+        .dropna(subset=["is_granted", "lock_mode"])
+        .groupBy(*CAPTURE, "is_granted", "lock_mode")
+        .count()
+    )
     blocked = (
         sessions.select(*CAPTURE, F.lit(0).alias("pairs"))
         .union(with_blockers(sessions.where(WAITS_FOR_LOCK), sessions).select(*CAPTURE, F.lit(1)))
@@ -43,8 +48,10 @@ def session_metrics(sessions: DataFrame) -> DataFrame:
 
 
 @job
-def metrics_export_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = ONE_PASS) -> DataFrame:
-    """Turn captured sessions and locks into labelled samples in the table `metrics`, even if a capture comes in parts."""
+def metrics_export_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = ONE_PASS
+) -> DataFrame:
+    """Turn captured sessions and locks into labelled samples in `metrics`, even if a capture comes in parts."""
     folder = output_folder(spark, out_dir, "metrics-export")
     sessions = pace.follow(spark, data_dir, "session_samples").select(
         *CAPTURE, "pid", "state", "wait_type", "query_start", "blocked_by", "lock_list"
@@ -66,4 +73,5 @@ def counter_rates_stream(
     folder, window = output_folder(spark, out_dir, "counter-rates"), window_minutes * MINUTE
     readings = samples.measured(pace.follow(spark, data_dir, "metric_samples"), counters)
     rates = partial(counter_rates, series=samples.SERIES, window=window, every=MINUTE)
-    return Journal(readings, "ts", samples.SAMPLE, folder, pace).maintain(DailyTable(folder / "rates", "eval_at"), rates, window)
+    journal = Journal(readings, "ts", samples.SAMPLE, folder, pace)
+    return journal.maintain(DailyTable(folder / "rates", "eval_at"), rates, window)

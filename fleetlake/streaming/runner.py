@@ -72,7 +72,7 @@ class Journal(DailyTable):
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
             if span := self.span_to_update(batch):
-                self.append(self.unseen(batch, self.key, span))
+                self.append(self.unseen(batch.distinct(), self.key, span))
                 refresh(span)
 
         run_stream(self.stream, absorb, self.folder, self.pace, [self, *results])

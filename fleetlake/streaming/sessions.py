@@ -26,7 +26,15 @@ def longest_running(sessions: DataFrame, earlier_waits: DataFrame, count: int) -
     return (
         top_per_group(busy, CAPTURE, [F.desc("age_s"), "pid"], count)
         .join(earlier_waits.groupBy(*PROCESS).agg(F.sum("waits").alias("earlier_waits")), PROCESS, "left")
-        .selectExpr(*CAPTURE, "place", "pid", "state", "age_s", "wait_type", "recent_waits + coalesce(earlier_waits, 0) AS waits_so_far")
+        .selectExpr(
+            *CAPTURE,
+            "place",
+            "pid",
+            "state",
+            "age_s",
+            "wait_type",
+            "recent_waits + coalesce(earlier_waits, 0) AS waits_so_far",
+        )
     )
 
 

@@ -5,7 +5,8 @@ WITH RECURSIVE rules (alert_name, severity, metric, above, hold) AS (VALUES
     ('SlotInactive', 'warning', 'pg_replication_slots_active', NULL, 5)
 ),
 points AS (
-    SELECT *, coalesce(sample_value > above, sample_value = 0) AS meets FROM ({{finite_samples}}) JOIN rules USING (metric)
+    SELECT *, coalesce(sample_value > above, sample_value = 0) AS meets FROM ({{finite_samples}})
+        JOIN rules USING (metric)
 ),
 firing AS (
     SELECT instance, alert_name, severity, ts, count(*) AS alerts
@@ -14,9 +15,11 @@ firing AS (
     QUALIFY severity = min(severity) OVER (PARTITION BY instance, alert_name, ts)
 ),
 moments AS MATERIALIZED (
-    SELECT *, max(ts) FILTER (continues IS NOT TRUE) OVER (PARTITION BY instance, alert_name, severity ORDER BY ts) AS since
+    SELECT *, max(ts) FILTER (continues IS NOT TRUE)
+        OVER (PARTITION BY instance, alert_name, severity ORDER BY ts) AS since
     FROM (
-        SELECT *, ts <= lag(ts) OVER (PARTITION BY instance, alert_name, severity ORDER BY ts) + INTERVAL 5 MINUTE AS continues
+        SELECT *, ts <= lag(ts) OVER (PARTITION BY instance, alert_name, severity ORDER BY ts) + INTERVAL 5 MINUTE
+            AS continues
         FROM firing
     )
 ),
@@ -28,5 +31,6 @@ sent AS (
     WHERE m.ts >= sent.ts + if(severity = 'critical', INTERVAL 1 HOUR, INTERVAL 4 HOUR)
     GROUP BY ALL
 )
-SELECT instance, alert_name, severity, ts + INTERVAL 30 SECOND AS sent_at, if(ts = since, 'new', 'repeat') AS reason, alerts
+SELECT instance, alert_name, severity, ts + INTERVAL 30 SECOND AS sent_at, if(ts = since, 'new', 'repeat') AS reason,
+       alerts
 FROM sent

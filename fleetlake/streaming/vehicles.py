@@ -32,7 +32,8 @@ def vehicle_geofence_stream(
     """
     folder = output_folder(spark, out_dir, "vehicles")
     fixes = fixes_among(pace.follow(spark, data_dir, "gps_traces"))
-    positions, history = LatestTable(folder / "positions", ["vehicle_id"], TRACE_ORDER), DailyTable(folder / "history", "ts")
+    positions = LatestTable(folder / "positions", ["vehicle_id"], TRACE_ORDER)
+    history = DailyTable(folder / "history", "ts")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if span := Span.of(batch, "ts"):
@@ -48,5 +49,6 @@ def vehicle_geofence_stream(
     return (
         positions.read()
         .withColumn("fence", ring)
-        .select("vehicle_id", "trace_id", "ts", "lon", "lat", "speed_kmh", strictly_inside("fence", F.col("lon"), F.col("lat")).alias("in_fence"))
+        .withColumn("in_fence", strictly_inside("fence", F.col("lon"), F.col("lat")))
+        .select("vehicle_id", "trace_id", "ts", "lon", "lat", "speed_kmh", "in_fence")
     )

@@ -17,12 +17,14 @@ NAN, INF = math.nan, math.inf
 # The tests' session runs in Madrid time, where the clocks skip from 02:00 to 03:00 in the night that follows.
 START = datetime(2025, 3, 29, 23, 0)
 
-TEXTS = (None, "", " ", "plain", " padded ", 'a "quote", a comma', "tab\there", "two\nlines", "cr\rlf\r\n", "\\N", "\\.",
-         "back\\slash\\", "\\t", "ñandú 😀", "#hash", '""', "line separator")
+TEXTS = (None, "", " ", "plain", " padded ", 'a "quote", a comma', '""', "#hash", "ñandú 😀", "line\u2028separator")
+TEXTS += ("tab\there", "two\nlines", "cr\rlf\r\n", "\\N", "\\.", "back\\slash\\", "\\t")
 STATUSES = ("pendiente", "pendiente", "cancelado", "enviado", " Enviado ", "PENDIENTE", "", 'ra"ro ñ')
 INSTANCES = ("db-hot", "db-hot", "db-a", "db-B", "db-ñ")
 USERS = (None, "ana", "Ana", "zoe", "ñu", "")
-NUMBERS_IN_JSON = ("12.5", "-3", "1e2", '"40.25"', '"1e2"', '" 7"', '"n/d"', "null", "true", "[1]", '{"v": 2}', "26", "25")
+NUMBERS_IN_JSON = (
+    "12.5", "-3", "1e2", '"40.25"', '"1e2"', '" 7"', '"n/d"', "null", "true", "[1]", '{"v": 2}', "26", "25"
+)
 BROKEN_JSON = (None, "", "[1]", "{", "null", '{"importe": 5, "pm25": 99} trailing', "{'region': 'Norte'}")
 
 
@@ -79,23 +81,37 @@ class Maker(random.Random):
                 values["pg_stat_database_blks_hit", 'datname="x"'] = counter * 5
                 values["pg_stat_database_blks_read", 'datname="x"'] = counter
                 values["pg_database_size_bytes", 'datname="x"'] = counter
-                values["pg_postmaster_start_time_seconds", ""] = (ts - datetime(1970, 1, 1)).total_seconds() - self._one(59.5, 60, 900)
+                values["pg_postmaster_start_time_seconds", ""] = (
+                    ts - datetime(1970, 1, 1)
+                ).total_seconds() - self._one(59.5, 60, 900)
                 for (metric, labels), value in values.items():
                     value = self._one(None, NAN, INF) if self.random() < 0.01 else value
-                    yield from self._with_copies(dict(instance=instance, metric=metric, labels=labels, ts=ts, sample_value=value))
+                    yield from self._with_copies(
+                        dict(instance=instance, metric=metric, labels=labels, ts=ts, sample_value=value)
+                    )
             for minute in range(-2, 120):
                 next_day = START + timedelta(days=1, minutes=minute)
-                yield dict(instance=instance, metric="pg_database_size_bytes", labels='datname="x"', ts=next_day, sample_value=50)
+                yield dict(
+                    instance=instance,
+                    metric="pg_database_size_bytes",
+                    labels='datname="x"',
+                    ts=next_day,
+                    sample_value=50,
+                )
 
     def _time_text(self) -> str:
         if self.random() < 0.1:
-            return self._one("2025-02-30 10:00:00", "0000-00-00 00:00:00", "2025-03-01 24:00:00", "2025-3-1 10:00:00", "")
+            return self._one(
+                "2025-02-30 10:00:00", "0000-00-00 00:00:00", "2025-03-01 24:00:00", "2025-3-1 10:00:00", ""
+            )
         days, minutes = self._one(0, 0, 0, 1, 2, -28, -40), self._one(0, 1, 4, 59, 200, 420, 479, 1199, 1200)
         return str(START + timedelta(days=days, minutes=minutes, seconds=self._one(0, 0, 30)))
 
     def _server_line(self) -> str:
         if self.random() < 0.35:
-            return self._one("\tFROM t2 WHERE a = 'it''s'", "\t  AND b = 3.50", "\t", "", "garbage ERROR: x", "2025-03-30 cut")
+            return self._one(
+                "\tFROM t2 WHERE a = 'it''s'", "\t  AND b = 3.50", "\t", "", "garbage ERROR: x", "2025-03-30 cut"
+            )
         message = self._one(
             "duration: 12.5 ms  statement: SELECT  1, 'a' ",
             "duration: 7 ms  execute <unnamed>: select 22,\t'b'",
@@ -110,14 +126,19 @@ class Maker(random.Random):
             "",
         )
         identity = self._one("", "ana@db ", "Ana@d@b ", "ñu@ ", "[unknown]@[unknown] ", "ana@db ", "no at ")
-        level = self._one("LOG", "LOG", "LOG", "LOG", "LOG", "ERROR", "FATAL", "PANIC", "WARNING", "DEBUG", "HINT", "log")
-        time, pid = self._time_text() + self._one("", "", "", ".250", ".25"), self._one(7, 42, 42, 999999999, 1234567890)
+        level = self._one(
+            "LOG", "LOG", "LOG", "LOG", "LOG", "ERROR", "FATAL", "PANIC", "WARNING", "DEBUG", "HINT", "log"
+        )
+        time, pid = self._time_text() + self._one("", "", "", ".250", ".25"), self._one(
+            7, 42, 42, 999999999, 1234567890
+        )
         return f"{time} UTC [{pid}] {identity}{level}:{self._one('  ', '  ', '  ', ' ', '')}{message}"
 
     def log_lines(self) -> Iterator[dict]:
         def script_line() -> str:
             status = self._one("INICIO", "INICIO", "FIN", "FINAL", "PASS", "PASS", "FAIL", "ERROR", "pass", "note FAIL")
-            return f"[{self._time_text()}]{self._one(' ', '  ', ' ', '')}{status}{self._one(': ', ' :  ', '', '::')}text "
+            head = f"[{self._time_text()}]{self._one(' ', '  ', ' ', '')}{status}"
+            return f"{head}{self._one(': ', ' :  ', '', '::')}text "
 
         def failover_line() -> str:
             event = self._one("standby_promote", "standby_register", "primary_register", "repmgrd_start", "Other", "")
@@ -125,9 +146,16 @@ class Maker(random.Random):
             return "|".join(fields[: self.randint(1, 6)])
 
         def ha_line() -> str:
-            return f"{self._time_text()}{self._one(',120', ',120', ',12')} {self._one('INFO', 'CRITICAL', 'INFO:')}  leader"
-
-        makers = {"server": self._server_line, "backup": script_line, "validate": script_line, "ha": ha_line, "failover": failover_line}
+            time = self._time_text() + self._one(",120", ",120", ",12")
+            return f"{time} {self._one('INFO', 'CRITICAL', 'INFO:')}  leader"
+
+        makers = {
+            "server": self._server_line,
+            "backup": script_line,
+            "validate": script_line,
+            "ha": ha_line,
+            "failover": failover_line,
+        }
         for job, make in makers.items():
             for instance, share in {"db-hot": 4, "db-a": 1}.items():
                 line_no = 9_980
@@ -138,7 +166,9 @@ class Maker(random.Random):
 
     def app_events(self) -> Iterator[dict]:
         for event_id in range(500):
-            created_at = START + timedelta(days=self._one(0, 0, 0, -1, -7), minutes=10 * self.randint(0, 40), microseconds=self._one(0, 0, 1))
+            created_at = START + timedelta(
+                days=self._one(0, 0, 0, -1, -7), minutes=10 * self.randint(0, 40), microseconds=self._one(0, 0, 1)
+            )
             row = dict(
                 event_id=event_id,
                 event_type=self._one("lectura", "lectura", "pago", "Pago"),
@@ -154,7 +184,9 @@ class Maker(random.Random):
 
     def app_logs(self) -> Iterator[dict]:
         for log_id in range(400):
-            logged_at = START + timedelta(days=self._one(0, -1, -2, -3), minutes=self._one(0, 210), microseconds=self._one(0, 120))
+            logged_at = START + timedelta(
+                days=self._one(0, -1, -2, -3), minutes=self._one(0, 210), microseconds=self._one(0, 120)
+            )
             yield dict(
                 log_id=log_id,
                 logged_at=self._one(None, *[logged_at] * 9),
@@ -170,7 +202,16 @@ class Maker(random.Random):
             )
 
     def statement_stats(self) -> Iterator[dict]:
-        texts = (None, "select 1", "select 2", "select 3", "from PG_STAT_STATEMENTS", "from pg_stat_activity", "pg_wait_sampling", "x" * 250 + " pg_stat_statements")
+        texts = (
+            None,
+            "select 1",
+            "select 2",
+            "select 3",
+            "from PG_STAT_STATEMENTS",
+            "from pg_stat_activity",
+            "pg_wait_sampling",
+            "x" * 250 + " pg_stat_statements",
+        )
         for snapshot_id in range(400):
             yield dict(
                 snapshot_id=snapshot_id,
@@ -204,7 +245,11 @@ class Maker(random.Random):
         addresses = (None, "10.1.2.3", "010.001.002.003", "10.1.2.255", "10.1.2.256", "::1", "10.1.2", "10.1.2.3\n", "")
         for instance, sessions in {"db-hot": 40, "db-a": 12, "db-lone": 1}.items():
             for captured_at in (START + timedelta(minutes=minutes) for minutes in (0, 0.25, 59.75, 60, 190)):
-                ages = [None, *[captured_at - timedelta(seconds=age) for age in (-1, 4.5, 5, 30, 31, 300, 301)], START - timedelta(hours=1)]
+                ages = [
+                    None,
+                    *[captured_at - timedelta(seconds=age) for age in (-1, 4.5, 5, 30, 31, 300, 301)],
+                    START - timedelta(hours=1),
+                ]
                 for pid in range(sessions):
                     yield dict(
                         instance=instance,
@@ -222,7 +267,9 @@ class Maker(random.Random):
                         backend_start=self.choice(ages),
                         xact_start=self.choice(ages),
                         query_start=self.choice(ages),
-                        blocked_by=self._some(pid - 1, pid - 1, pid - 1, pid - 2, pid + 1, None, 999, self._one(pid, 999)),
+                        blocked_by=self._some(
+                            pid - 1, pid - 1, pid - 1, pid - 2, pid + 1, None, 999, self._one(pid, 999)
+                        ),
                         lock_list=self._list(lock),
                     )
 
@@ -242,7 +289,11 @@ class Maker(random.Random):
             rls_on=self._one(True, False),
             rls_forced=self._one(True, False),
             policy_count=self._one(2, 3),
-            column_list=self._list(lambda i: dict(column_name=f"c{i}", data_type=self._one(None, "int", "int"), is_nullable=self._one(True, False))),
+            column_list=self._list(
+                lambda i: dict(
+                    column_name=f"c{i}", data_type=self._one(None, "int", "int"), is_nullable=self._one(True, False)
+                )
+            ),
             index_list=self._list(
                 lambda i: dict(
                     index_name=f"{self._one('i', 'I')}{i}",
@@ -282,11 +333,21 @@ class Maker(random.Random):
 
         def run(place: int) -> dict:
             times = (None, START, START + timedelta(seconds=1.5))
-            return dict(run_no=9 - place, started_at=self.choice(times), ended_at=self.choice(times), status=self._one(None, "failed", "ok"))
+            return dict(
+                run_no=9 - place,
+                started_at=self.choice(times),
+                ended_at=self.choice(times),
+                status=self._one(None, "failed", "ok"),
+            )
 
         def replica(place: int) -> dict:
             steps = {f"{step}_lsn": self.choice(positions) for step in ("sent", "write", "flush", "replay")}
-            return dict(replica_name=f"r{place}", state=self._one(None, "streaming", "streaming"), replay_lag_s=self._one(None, 4.9, 5, 30), **steps)
+            return dict(
+                replica_name=f"r{place}",
+                state=self._one(None, "streaming", "streaming"),
+                replay_lag_s=self._one(None, 4.9, 5, 30),
+                **steps,
+            )
 
         def grant(place: int) -> dict:
             return dict(
@@ -298,11 +359,20 @@ class Maker(random.Random):
 
         def routine(place: int) -> dict:
             config = self._some("search_path=raw", "x search_path=")
-            return dict(schema_name=self._one("raw", "other"), routine_name=f"f{place}", is_definer=self._one(True, False), config=config)
+            return dict(
+                schema_name=self._one("raw", "other"),
+                routine_name=f"f{place}",
+                is_definer=self._one(True, False),
+                config=config,
+            )
 
         names = ["db-hot", "db-a", *[f"db-{number}" for number in range(38)]]
         for name in names:
-            chosen = [dict(setting_name=key, setting=self._one(None, *values, *values)) for key, values in settings.items() if self.random() < 0.9]
+            chosen = [
+                dict(setting_name=key, setting=self._one(None, *values, *values))
+                for key, values in settings.items()
+                if self.random() < 0.9
+            ]
             yield dict(
                 instance=name,
                 captured_at=START,
@@ -317,17 +387,25 @@ class Maker(random.Random):
                 grant_list=self._list(grant, 12),
                 relation_list=self._list(self._relation, self._one(4, 4, 24)),
                 routine_list=self._list(routine),
-                job_list=self._list(lambda place: dict(job_name=f"j{place}", is_active=place > 0, runs=self._list(run))),
+                job_list=self._list(
+                    lambda place: dict(job_name=f"j{place}", is_active=place > 0, runs=self._list(run))
+                ),
                 replica_list=self._list(replica),
-                slot_list=self._list(lambda place: dict(slot_name=f"r{place}", is_active=place != 1, restart_lsn=self.choice(positions))),
+                slot_list=self._list(
+                    lambda place: dict(slot_name=f"r{place}", is_active=place != 1, restart_lsn=self.choice(positions))
+                ),
             )
 
     def shop_orders(self) -> Iterator[dict]:
         def line(place: int) -> dict | None:
-            return self._one(None, *[dict(sku="a", quantity=self._one(None, 1, 2), unit_price=self._one(None, self._money()))] * 5)
+            return self._one(
+                None, *[dict(sku="a", quantity=self._one(None, 1, 2), unit_price=self._one(None, self._money()))] * 5
+            )
 
         for order_id in range(1, 131):
-            age = timedelta(days=self._one(0, 88, 89, 90, 91, 365, 366, 500), microseconds=self._one(0, 0, 0, 500_000, 1))
+            age = timedelta(
+                days=self._one(0, 88, 89, 90, 91, 365, 366, 500), microseconds=self._one(0, 0, 0, 500_000, 1)
+            )
             yield dict(
                 order_id=order_id,
                 order_no=f"N{order_id}",
@@ -355,7 +433,9 @@ class Maker(random.Random):
     def order_changes(self) -> Iterator[dict]:
         truncates = {5: ("shop_orders", 20), 6: ("draft_orders", 10), 7: ("draft_orders", 40)}
         for change_id in range(500):
-            table, hours = truncates.get(change_id) or (self._one(*["shop_orders"] * 3, "draft_orders"), self._one(0, 1, 3, 10, 20, 25, 40, 49))
+            table, hours = truncates.get(change_id) or (
+                self._one(*["shop_orders"] * 3, "draft_orders"), self._one(0, 1, 3, 10, 20, 25, 40, 49)
+            )
             commit_ts = START + timedelta(hours=hours, seconds=self._one(0, 0, 0.0005, 1, 599, 600, 1200, 3599))
             images = {
                 f"{side}_{column}": value
@@ -387,9 +467,13 @@ class Maker(random.Random):
         first, second = self._vertex(), self._vertex()
         if self.random() < 0.12:
             off_earth = dict(lon=self._one(None, NAN, 181), lat=40)
-            return self._one(None, [], [None], [off_earth], [first, second, second, second], [first, second, first], [first])
+            return self._one(
+                None, [], [None], [off_earth], [first, second, second, second], [first, second, first], [first]
+            )
         if layer in ("route", "road"):
-            return [first, *[self._vertex() for _ in range(self._one(0, 0, 2))], dict(second, lon=second["lon"] + 2**-20)]
+            return [
+                first, *[self._vertex() for _ in range(self._one(0, 0, 2))], dict(second, lon=second["lon"] + 2**-20)
+            ]
         if layer != "zone":
             return [self._one(*[first] * 12, dict(lon=5, lat=40), dict(lon=179.99, lat=-89), dict(lon=-180, lat=0))]
         x, y, side = first["lon"], first["lat"], self._one(1 / 64, 1 / 64, 1 / 32, 2**-12, 8)
@@ -406,7 +490,9 @@ class Maker(random.Random):
                 layer=layer,
                 code=self._one(None, "S1", "S2", "S3", "api-1"),
                 feature_name=self.choice(TEXTS) or "",
-                category=self._one("barrio", "barrio", None) if layer == "zone" else self._one(*["restaurante"] * 6, None, *"abcde"),
+                category=self._one("barrio", "barrio", None) if layer == "zone" else self._one(
+                    *["restaurante"] * 6, None, *"abcde"
+                ),
                 city=self._one(None, None, *"ABCDEñ"),
                 rating=self._one(None, None, 0, 3.5, 5, 5, 5.1, NAN),
                 population=self._one(None, 10, 10, 20),
@@ -418,7 +504,17 @@ class Maker(random.Random):
             )
 
     def gps_traces(self) -> Iterator[dict]:
-        places = ((-3.72, 40.42), (-3.7, 40.42), (-3.7, 40.43), (0, 0), (180, 0), (176.3, -40.42), (None, 1), (NAN, 1), (1, 91))
+        places = (
+            (-3.72, 40.42),
+            (-3.7, 40.42),
+            (-3.7, 40.43),
+            (0, 0),
+            (180, 0),
+            (176.3, -40.42),
+            (None, 1),
+            (NAN, 1),
+            (1, 91),
+        )
         for trace_id in range(400):
             lon, lat = self._one(self.choice(places), tuple(self._vertex().values()))
             yield dict(
@@ -434,11 +530,30 @@ class Maker(random.Random):
         topics = [[self.gauss(0, 1) for _ in range(384)] for _ in range(6)]
 
         def embedding() -> list | None:
-            topic, scale, noise = self.choice(topics), self._one(1, 1, 1, 0.5, 40, -1), self._one(0, 0, 1e-5, 0.2, 0.6, 1)
+            topic, scale, noise = self.choice(topics), self._one(1, 1, 1, 0.5, 40, -1), self._one(
+                0, 0, 1e-5, 0.2, 0.6, 1
+            )
             sound = [scale * (value + self.gauss(0, noise)) for value in topic]
-            return self._one(*[sound] * 30, None, [], [0.0] * 384, sound[:128], [None, *sound[1:]], [NAN, *sound[1:]], [-INF, *sound[1:]])
+            return self._one(
+                *[sound] * 30,
+                None,
+                [],
+                [0.0] * 384,
+                sound[:128],
+                [None, *sound[1:]],
+                [NAN, *sound[1:]],
+                [-INF, *sound[1:]],
+            )
 
-        bodies = (None, "", " \n ", "Índice 2.5 listo. ¿Otra?\n\nSí!  sí! fin", "a.b. \t. c\fd e.", "ÍNDICE, vector_2 y ½", "vector vector ")
+        bodies = (
+            None,
+            "",
+            " \n ",
+            "Índice 2.5 listo. ¿Otra?\n\nSí!  sí! fin",
+            "a.b. \t. c\fd e.",
+            "ÍNDICE, vector_2 y ½",
+            "vector vector ",
+        )
         for record_id in range(260):
             kind = self._one(*["document"] * 8, *["product"] * 4, "chunk", "faq", "search", "profile", "revision")
             yield dict(
@@ -457,14 +572,24 @@ class Maker(random.Random):
 
     def customer(self) -> Iterator[dict]:
         for key in range(12):
-            yield dict(c_custkey=key, c_name=self._one(None, "Ana", f"c{key}"), c_nationkey=self._one(None, 1, 1, 2, 9), c_mktsegment=self._one(None, "A", "a"))
+            yield dict(
+                c_custkey=key,
+                c_name=self._one(None, "Ana", f"c{key}"),
+                c_nationkey=self._one(None, 1, 1, 2, 9),
+                c_mktsegment=self._one(None, "A", "a"),
+            )
 
     def nation(self) -> Iterator[dict]:
         return (dict(n_nationkey=key, n_name=f"NATION_{key}") for key in (1, 1, 2))
 
     def part(self) -> Iterator[dict]:
         for key in range(14):
-            yield dict(p_partkey=key, p_name="bolt", p_type=self._one(None, "X", "x"), p_retailprice=self._one(None, NAN, INF, -1, 50, 50.01))
+            yield dict(
+                p_partkey=key,
+                p_name="bolt",
+                p_type=self._one(None, "X", "x"),
+                p_retailprice=self._one(None, NAN, INF, -1, 50, 50.01),
+            )
 
     def orders(self) -> Iterator[dict]:
         for key in range(120):

@@ -9,6 +9,9 @@ from fleetlake.sources.schemas import SCHEMAS
 from tests.awkward import write_awkward_tables
 from tests.support import add_rows, sample_tables
 
+# Thousands of tiny plans never run long enough to repay the optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -17,8 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            # Thousands of tiny plans never run long enough to repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             # Deliberately not UTC: no result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Europe/Madrid",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -64,7 +64,9 @@ def _sort_key(value: object) -> tuple:
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     rows = list(map(tuple, rows))
     inexact = {place for row in rows for place, value in enumerate(row) if isinstance(value, float)}
-    return sorted(rows, key=lambda row: [_sort_key(row[place]) for place in sorted(range(len(row)), key=inexact.__contains__)])
+    return sorted(
+        rows, key=lambda row: [_sort_key(row[place]) for place in sorted(range(len(row)), key=inexact.__contains__)]
+    )
 
 
 def _agree(left: object, right: object) -> bool:
@@ -93,7 +95,9 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(plain_sql(name), data_dir)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     for found, wanted in zip(actual.schema, expected.schema, strict=True):
-        assert getattr(found.type, "value_type", found.type) == getattr(wanted.type, "value_type", wanted.type), (found, wanted)
+        assert getattr(found.type, "value_type", found.type) == getattr(
+            wanted.type, "value_type", wanted.type
+        ), (found, wanted)
     assert_rows(actual, _tuples(expected))
 
 

@@ -24,7 +24,9 @@ def test_options_follow_the_types_of_the_jobs_parameters():
     parse = cli.build_parser().parse_args
     backup = parse("snapshot_backup data --tables app_logs orders --retention-days 3 --dry-run".split())
     assert (backup.tables, backup.retention_days, backup.dry_run) == (["app_logs", "orders"], 3, True)
-    assert parse("point_in_time_restore data --recovery-time 2025-03-26T12:00".split()).recovery_time == datetime(2025, 3, 26, 12)
+    assert parse(
+        "point_in_time_restore data --recovery-time 2025-03-26T12:00".split()
+    ).recovery_time == datetime(2025, 3, 26, 12)
     assert parse("sessions_by_subnet data --prefixes 16".split()).prefixes == [16]
     assert parse("session_monitor_stream data --every-seconds 5".split()).every_seconds == 5
 

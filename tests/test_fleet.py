@@ -19,7 +19,13 @@ from tests.support import add_rows, assert_rows, control_values, read_rows, stor
 
 def test_baselines_come_from_the_history_which_holds_each_capture_once(spark, tmp_path):
     def capture(name, hours, calls, total_ms):
-        row = dict(snapshot_id=hours, instance="db", captured_at=START + timedelta(hours=hours), queryid=7, query_text="x" * 300)
+        row = dict(
+            snapshot_id=hours,
+            instance="db",
+            captured_at=START + timedelta(hours=hours),
+            queryid=7,
+            query_text="x" * 300,
+        )
         return add_rows(tmp_path / name, "statement_stats", [dict(row, calls=calls, total_ms=total_ms)])
 
     monday, tuesday = capture("monday", 0, 10, 1000), capture("tuesday", 24, 20, 3000)
@@ -31,11 +37,15 @@ def test_baselines_come_from_the_history_which_holds_each_capture_once(spark, tm
 
 def test_a_repeated_diagnosis_sees_what_arrived_in_between(spark, tmp_path, monkeypatch):
     def new_event_arrives(seconds):
-        add_rows(tmp_path, "app_events", [dict(event_id=1, origin="api", severity="info", processed=False, created_at=START)])
+        add_rows(
+            tmp_path, "app_events", [dict(event_id=1, origin="api", severity="info", processed=False, created_at=START)]
+        )
 
     add_rows(tmp_path, "app_events", [])
     monkeypatch.setattr(diagnosis, "sleep", new_event_arrives)
-    report = diagnosis.diagnostic_report(spark, add_rows(tmp_path, "session_samples", []), str(tmp_path / "out"), 60, runs=2)
+    report = diagnosis.diagnostic_report(
+        spark, add_rows(tmp_path, "session_samples", []), str(tmp_path / "out"), 60, runs=2
+    )
     assert_rows(report.where("findings > 0"), [("backlog", 1, 1, START)])
     assert stored(spark, tmp_path / "out" / "items").partitions == {"section=backlog"}
 
@@ -71,7 +81,9 @@ def test_every_write_is_either_accepted_or_refused(spark, awkward, tmp_path):
     refused = row_policy_write_check(spark, awkward, str(tmp_path)).select("change_id")
     accepted = stored(spark, tmp_path / "accepted").read().select("change_id")
     changes = read_rows(awkward, "order_changes")
-    writes = {(row["change_id"],) for row in changes if row["target_table"] == "shop_orders" and row["op"] in ("I", "U")}
+    writes = {
+        (row["change_id"],) for row in changes if row["target_table"] == "shop_orders" and row["op"] in ("I", "U")
+    }
     assert_rows(accepted.union(refused), writes)
 
 

@@ -31,7 +31,9 @@ def usable(data_dir: str, *layers: str) -> list[dict]:
 
 
 def zone(feature_id: int, corners: list[tuple], city: str = "A") -> dict:
-    return dict(feature_id=feature_id, layer="zone", city=city, shape=[dict(lon=x, lat=y) for x, y in [*corners, corners[0]]])
+    return dict(
+        feature_id=feature_id, layer="zone", city=city, shape=[dict(lon=x, lat=y) for x, y in [*corners, corners[0]]]
+    )
 
 
 def inside(ring: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -58,7 +60,11 @@ def test_zone_relations_match_the_cells_that_stair_shaped_zones_cover(spark, tmp
         labels = {"touches": not a & b, "equal": a == b, "contains": a > b, "within": a < b, "overlaps": True}
         return next(label for label, applies in labels.items() if applies)
 
-    expected = [(a, b, relation(cells[a], cells[b])) for a, b in itertools.combinations(range(len(rings)), 2) if corners[a] & corners[b]]
+    expected = [
+        (a, b, relation(cells[a], cells[b]))
+        for a, b in itertools.combinations(range(len(rings)), 2)
+        if corners[a] & corners[b]
+    ]
     # Shearing keeps every relation and makes all edges slanted.
     sheared = [zone(i, [((3 * x + y) / 256, 40 + (x + 2 * y) / 256) for x, y in ring]) for i, ring in enumerate(rings)]
     assert len({row[2] for row in expected}) == 5
@@ -114,11 +120,16 @@ def test_projections_match_the_exact_transverse_mercator(spark, tmp_path):
         for _ in range(30):
             complex_lat -= (isometric(complex_lat) - wanted) * np.cos(complex_lat)
         steps = complex_lat * (np.arange(20_000) + 0.5) / 20_000
-        arc = radius * (1 - squared_eccentricity) * complex_lat * ((1 - squared_eccentricity * np.sin(steps) ** 2) ** -1.5).mean()
+        arc = radius * (1 - squared_eccentricity) * complex_lat * (
+            (1 - squared_eccentricity * np.sin(steps) ** 2) ** -1.5
+        ).mean()
         return 500_000 + 0.9996 * arc.imag, 0.9996 * arc.real
 
     points = [(-3, 40), (-3.7038, 40.4168), (-9.99, 35.01), (4.99, 43.99)]
-    pois = [dict(feature_id=i, layer="poi", shape=[dict(lon=lon, lat=lat)]) for i, (lon, lat) in enumerate([*points, (5, 40)])]
+    pois = [
+        dict(feature_id=i, layer="poi", shape=[dict(lon=lon, lat=lat)])
+        for i, (lon, lat) in enumerate([*points, (5, 40)])
+    ]
     projected = sorted(places.poi_projection(spark, add_rows(tmp_path, "geo_features", pois)).collect())
     for row, (lon, lat) in zip(projected, points, strict=True):
         mercator = radius * math.radians(lon), radius * math.log(math.tan(math.radians(45 + lat / 2)))
@@ -189,7 +200,15 @@ def test_road_routes_are_the_cheapest_and_lead_back_to_the_origin(spark, data_di
 
 def test_routes_cross_many_tiles_past_a_hub_and_free_cycles(spark):
     chance = random.Random(3)
-    edges = [(i, chance.choice([0, chance.randrange(30), chance.randrange(30)]), chance.randrange(32), chance.choice([0, 0, 1, 9.5])) for i in range(90)]
+    edges = [
+        (
+            i,
+            chance.choice([0, chance.randrange(30), chance.randrange(30)]),
+            chance.randrange(32),
+            chance.choice([0, 0, 1, 9.5]),
+        )
+        for i in range(90)
+    ]
     edges.append((90, 7, 0, 1))
     table = literal_table(spark, edges, "edge_id bigint, source bigint, target bigint, weight double")
     labels = shortest_paths(table, literal_table(spark, [(7,)], "node bigint"), [], edges_per_tile=20).collect()
@@ -199,11 +218,15 @@ def test_routes_cross_many_tiles_past_a_hub_and_free_cycles(spark):
 
 def test_a_route_is_listed_road_by_road(spark, tmp_path):
     def road(feature_id, start, end, minutes):
-        return dict(feature_id=feature_id, layer="road", cost_min=minutes, shape=[dict(lon=start, lat=0), dict(lon=end, lat=0)])
+        return dict(
+            feature_id=feature_id, layer="road", cost_min=minutes, shape=[dict(lon=start, lat=0), dict(lon=end, lat=0)]
+        )
 
     network = [*[road(step, step - 1, step, 2) for step in range(1, 7)], road(8, 0, 5, 11), road(9, 2, -1, 1)]
     route = roads.road_route(spark, add_rows(tmp_path, "geo_features", network), 50_000, 0, origin_x=0, origin_y=0)
-    assert [tuple(row) for row in route.collect()] == [(step, step, step * 10_000, 0, 2.0 * step) for step in range(1, 6)]
+    assert [tuple(row) for row in route.collect()] == [
+        (step, step, step * 10_000, 0, 2.0 * step) for step in range(1, 6)
+    ]
 
 
 def offsets(points: np.ndarray) -> np.ndarray:

@@ -20,7 +20,10 @@ from tests.support import add_rows, assert_matches_sql, assert_rows, control_val
 
 def server_log(tmp_path, lines: dict[int, str]) -> str:
     """A data folder with one made-up log file."""
-    rows = [dict(instance="db", job="server", file_path="f", line_no=line_no, line_text=text) for line_no, text in lines.items()]
+    rows = [
+        dict(instance="db", job="server", file_path="f", line_no=line_no, line_text=text)
+        for line_no, text in lines.items()
+    ]
     return add_rows(tmp_path, "log_lines", rows)
 
 
@@ -50,11 +53,18 @@ def test_loading_the_same_rows_again_adds_nothing(spark, awkward, tmp_path, load
 
 def test_rejected_records_are_quarantined_unchanged(spark, tmp_path):
     sound = dict(logged_at=START, log_level=" info", application="web", environment="Testing ", message="")
-    app_log_load(spark, add_rows(tmp_path, "app_logs", [dict(sound, log_id=1), dict(sound, log_id=2, message=None)]), str(tmp_path / "out"))
+    app_log_load(
+        spark,
+        add_rows(tmp_path, "app_logs", [dict(sound, log_id=1), dict(sound, log_id=2, message=None)]),
+        str(tmp_path / "out"),
+    )
     records, quarantine = (stored(spark, tmp_path / "out" / name) for name in ("records", "quarantine"))
     assert records.partitions == {"log_date=2025-03-29"}
     assert_rows(records.read().select("log_id", "log_level", "environment"), [(1, "INFO", "testing")])
-    assert_rows(quarantine.read().select("log_id", "log_level", "environment", "reject_reason"), [(2, " info", "Testing ", "message")])
+    assert_rows(
+        quarantine.read().select("log_id", "log_level", "environment", "reject_reason"),
+        [(2, " info", "Testing ", "message")],
+    )
 
 
 def test_retention_counts_first_and_deletes_only_once(spark, awkward, tmp_path):
@@ -65,7 +75,10 @@ def test_retention_counts_first_and_deletes_only_once(spark, awkward, tmp_path):
     assert app_log_retention(spark, awkward, str(tmp_path)).where("rows_deleted > 0").isEmpty()
     records = read_rows(awkward, "app_logs")
     cutoff = max(row["logged_at"] for row in records if row["logged_at"]) - timedelta(days=2)
-    assert_rows(stored(spark, tmp_path / "records").read(), [row.values() for row in records if (row["logged_at"] or cutoff) >= cutoff])
+    assert_rows(
+        stored(spark, tmp_path / "records").read(),
+        [row.values() for row in records if (row["logged_at"] or cutoff) >= cutoff],
+    )
 
 
 def test_a_second_export_takes_the_place_of_the_first(spark, awkward, tmp_path):
@@ -81,23 +94,37 @@ def test_corrections_are_normalised_and_illegal_ones_refused(spark, awkward):
     records, first = read_table(spark, awkward, "app_logs"), F.col("log_id") == 0
     corrected = correct_records(correct_records(records, first, "log_level", " critical"), first, "http_status", "404")
     assert_rows(corrected.where("log_level = 'CRITICAL'").select("log_id", "http_status"), [(0, 404)])
-    for field, value in [("log_id", "5"), ("log_level", "loud"), ("message", " "), ("http_status", "x"), ("application", "x" * 101)]:
+    for field, value in [
+        ("log_id", "5"), ("log_level", "loud"), ("message", " "), ("http_status", "x"), ("application", "x" * 101)
+    ]:
         with pytest.raises(ValueError, match=field):
             correct_records(records, first, field, value)
 
 
 def test_quotes_and_wildcards_in_a_search_are_data(spark, tmp_path):
-    data_dir = add_rows(tmp_path, "app_logs", [dict(log_id=1, application="O'Brien 100%"), dict(log_id=2, application="other")])
-    searches = [({"application": "o'brien"}, [1]), ({"application": "%"}, [1]), ({"level": "' OR true --"}, []), ({"log_id": 2}, [2])]
+    data_dir = add_rows(
+        tmp_path, "app_logs", [dict(log_id=1, application="O'Brien 100%"), dict(log_id=2, application="other")]
+    )
+    searches = [
+        ({"application": "o'brien"}, [1]),
+        ({"application": "%"}, [1]),
+        ({"level": "' OR true --"}, []),
+        ({"log_id": 2}, [2]),
+    ]
     for conditions, log_ids in searches:
         assert [row.log_id for row in app_log_search(spark, data_dir, **conditions).collect()] == log_ids
 
 
 def test_a_custom_server_search_combines_levels_text_and_time(spark, tmp_path):
     entries = [(0, "ERROR", "a b"), (1, "ERROR", "b a"), (1, "ERROR", "a"), (1, "LOG", "a b"), (3, "ERROR", "a b")]
-    lines = {i: f"{START + timedelta(hours=hours)} UTC [1] {level}: {text}" for i, (hours, level, text) in enumerate(entries)}
+    lines = {
+        i: f"{START + timedelta(hours=hours)} UTC [1] {level}: {text}" for i, (hours, level, text) in enumerate(entries)
+    }
     since, until = START + timedelta(hours=1), START + timedelta(hours=2)
-    assert_rows(server_log_search(spark, server_log(tmp_path, lines), ["ERROR"], ["a", "b"], since, until).select("line_no"), [(1,)])
+    assert_rows(
+        server_log_search(spark, server_log(tmp_path, lines), ["ERROR"], ["a", "b"], since, until).select("line_no"),
+        [(1,)],
+    )
 
 
 def test_long_statements_are_shaped_whole_and_the_report_is_sorted(spark, tmp_path):

@@ -22,8 +22,14 @@ from tests.support import assert_matches_sql, assert_rows, control_values, read_
 
 def replay_one_by_one(data_dir, before):
     """The order tables just before a time, by applying each change in turn."""
-    tables = {"shop_orders": {o["order_id"]: (o["customer_id"], o["status"], o["total"], None) for o in read_rows(data_dir, "shop_orders")}}
-    for change in sorted(read_rows(data_dir, "order_changes"), key=lambda c: (c["commit_ts"], c["node"], c["change_id"])):
+    tables = {
+        "shop_orders": {
+            o["order_id"]: (o["customer_id"], o["status"], o["total"], None) for o in read_rows(data_dir, "shop_orders")
+        }
+    }
+    for change in sorted(
+        read_rows(data_dir, "order_changes"), key=lambda c: (c["commit_ts"], c["node"], c["change_id"])
+    ):
         rows, key = tables.setdefault(change["target_table"], {}), change["order_id"]
         if change["commit_ts"] >= before:
             break
@@ -45,15 +51,22 @@ def test_loading_legacy_orders_again_leaves_the_same_tables(spark, awkward, tmp_
 
 
 def test_a_dump_that_lost_a_row_is_not_restored(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(loads, "write_bulk_text", lambda rows, folder: write_bulk_text(rows.where("order_id > 1"), folder))
+    monkeypatch.setattr(
+        loads, "write_bulk_text", lambda rows, folder: write_bulk_text(rows.where("order_id > 1"), folder)
+    )
     with pytest.raises(ReconciliationError):
         loads.bulk_dump_restore(spark, awkward, str(tmp_path))
     assert not stored(spark, tmp_path / "restored").exists()
 
 
 def test_rows_as_json_read_back_as_the_rows(spark, awkward):
-    exported = [json.loads(row.row_json, parse_float=Decimal) for row in rows_as_json(spark, awkward, ["shop_orders"]).collect()]
-    expected = [{**row, "created_at": row["created_at"].isoformat(timespec="microseconds")} for row in read_rows(awkward, "shop_orders")]
+    exported = [
+        json.loads(row.row_json, parse_float=Decimal) for row in rows_as_json(spark, awkward, ["shop_orders"]).collect()
+    ]
+    expected = [
+        {**row, "created_at": row["created_at"].isoformat(timespec="microseconds")}
+        for row in read_rows(awkward, "shop_orders")
+    ]
     assert {row["order_id"]: row for row in exported} == {row["order_id"]: row for row in expected}
 
 
@@ -97,14 +110,18 @@ def test_a_backup_passes_and_drops_only_complete_backups_past_retention(spark, a
     assert [folder.name for folder in backups.backups()] == [old.name, recent.name]
 
     report = snapshot_backup(spark, awkward, str(tmp_path)).collect()
-    assert [(row.restored_rows, row.result) for row in report] == [(len(read_rows(awkward, row.table_name)), "PASS") for row in report]
+    assert [(row.restored_rows, row.result) for row in report] == [
+        (len(read_rows(awkward, row.table_name)), "PASS") for row in report
+    ]
     assert report[0].checksum == report[0].restored_checksum == planned.checksum
     assert len(backups.backups()) == 2 and backups.backups()[0].name == recent.name
 
 
 def test_damaged_and_missing_backup_files_fail(spark, tmp_path):
     backups = BackupSet(SharedPath(spark, str(tmp_path)))
-    folder = tmp_path / backups.take(dict.fromkeys(("sound", "damaged", "short"), spark.range(10, numPartitions=2)), utc_now()).name
+    folder = tmp_path / backups.take(
+        dict.fromkeys(("sound", "damaged", "short"), spark.range(10, numPartitions=2)), utc_now()
+    ).name
     # Deliberate damage.
     next((folder / "damaged").glob("*.parquet")).write_bytes(b"not parquet any more")
     next((folder / "short").glob("*.parquet")).unlink()

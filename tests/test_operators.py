@@ -28,7 +28,9 @@ def test_chunked_sequences_carry_values_across_chunks_and_over_empty_ones(spark)
             previous, latest, total = latest, latest if value is None else value, total + (value or 0)
             expected.append((key, at, value, total, latest, previous))
 
-    table, sequence = literal_table(spark, rows, "key string, at int, value int"), ChunkedSequence(["key"], ["at"], F.expr("at div 16"))
+    table, sequence = literal_table(spark, rows, "key string, at int, value int"), ChunkedSequence(
+        ["key"], ["at"], F.expr("at div 16")
+    )
     for place, scan in enumerate((sequence.running_sum, sequence.latest, sequence.previous), start=3):
         assert_rows(scan(table, F.col("value"), "result"), [(*row[:3], row[place]) for row in expected])
 
@@ -53,7 +55,9 @@ def test_tiles_bound_a_hot_key_and_meet_every_pair_once(spark):
     right = spark.range(100, 190).selectExpr("id AS b", "if(id < 140, id, 0) AS key")
     left_tiles, right_tiles = split_into_tiles(left, right, ["key"], ("a", "b"), block_rows=20)
     met = left_tiles.join(right_tiles, ["key", *TILE]).collect()
-    assert Counter((row.a, row.b) for row in met) == Counter((row.a, row.b) for row in left.join(right, "key").collect())
+    assert Counter((row.a, row.b) for row in met) == Counter(
+        (row.a, row.b) for row in left.join(right, "key").collect()
+    )
     assert max(Counter(row[:3] for row in met).values()) < 2 * 20 * 20
 
 
@@ -69,9 +73,14 @@ def test_a_side_is_broadcast_only_up_to_the_limit(spark, monkeypatch):
 def test_substring_join_is_literal_and_matches_once(spark):
     texts, needles = ["", "aXa.a", "ñ😀b"], ["", "a", ".", "%", "x", "😀b", "aXa.a!"]
     joined = join_on_substring(
-        literal_table(spark, zip(texts), "text string"), "text", literal_table(spark, zip(needles), "needle string"), "needle"
+        literal_table(spark, zip(texts), "text string"),
+        "text",
+        literal_table(spark, zip(needles), "needle string"),
+        "needle",
+    )
+    assert_rows(
+        joined.select("text", "needle"), [(text, needle) for text in texts for needle in needles if needle in text]
     )
-    assert_rows(joined.select("text", "needle"), [(text, needle) for text in texts for needle in needles if needle in text])
 
 
 def test_runs_are_found_whole_however_they_cross_chunks(spark):
@@ -107,8 +116,14 @@ def test_checksums_ignore_order_and_notice_everything_else(spark):
         [("a", [None, "x"], START), second],
         [first, (None, [], START + timedelta(microseconds=1))],
     ]
-    stacked = literal_table(spark, [(i, *row) for i, rows in enumerate(variants) for row in rows], f"variant int, {schema}")
-    checksums = [row.checksum for row in sorted(stacked.groupBy("variant").agg(*fingerprint(stacked.columns[1:])).collect())]
+    stacked = literal_table(
+        spark, [(i, *row) for i, rows in enumerate(variants) for row in rows], f"variant int, {schema}"
+    )
+    checksums = [
+        row.checksum for row in sorted(stacked.groupBy("variant").agg(*fingerprint(stacked.columns[1:])).collect())
+    ]
     assert checksums[0] == checksums[1] and len(set(checksums)) == len(variants) - 1
     with pytest.raises(ReconciliationError, match="the copy"):
-        require_same_rows(literal_table(spark, variants[0], schema), literal_table(spark, variants[3], schema), "the copy")
+        require_same_rows(
+            literal_table(spark, variants[0], schema), literal_table(spark, variants[3], schema), "the copy"
+        )

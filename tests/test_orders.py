@@ -30,7 +30,9 @@ def test_paging_by_offset_and_by_cursor_agree_where_equal_times_straddle_pages(s
 
 def test_a_quarter_is_read_and_rewritten_without_touching_the_others(spark, tmp_path):
     april, tick = datetime(2024, 4, 1), timedelta(microseconds=1)
-    orders = literal_table(spark, [(1, april - tick), (2, april), (3, datetime(2024, 7, 1))], "order_id int, created_at timestamp_ntz")
+    orders = literal_table(
+        spark, [(1, april - tick), (2, april), (3, datetime(2024, 7, 1))], "order_id int, created_at timestamp_ntz"
+    )
     layout = QuarterlyOrders(SharedPath(spark, str(tmp_path)))
     layout.store(orders)
     layout.rewrite_quarter(orders.selectExpr("-order_id AS order_id", "created_at"), 2024, 2)
@@ -45,7 +47,12 @@ def test_a_quarter_is_read_and_rewritten_without_touching_the_others(spark, tmp_
 def test_search_values_are_data_and_a_day_reaches_the_scan(spark, tmp_path):
     orders = [
         dict(order_id=1, status="a' OR '1'='1", created_at=datetime(2025, 3, 1), payment='{"n": 5.0, "ok": true}'),
-        dict(order_id=2, status="b", created_at=datetime(2025, 3, 1, 23, 59, 59, 999999), payment='{"n": "5", "ok": true}'),
+        dict(
+            order_id=2,
+            status="b",
+            created_at=datetime(2025, 3, 1, 23, 59, 59, 999999),
+            payment='{"n": "5", "ok": true}',
+        ),
         dict(order_id=3, status="b", created_at=datetime(2025, 3, 2), payment=None),
     ]
     data_dir = add_rows(tmp_path, "shop_orders", orders)
@@ -70,18 +77,34 @@ def test_merging_the_same_rows_again_changes_no_order_and_logs_nothing(spark, aw
 
 
 def test_a_status_update_changes_only_the_status_of_the_applied_orders(spark, awkward, tmp_path):
-    applied = dict(order_status_update(spark, awkward, str(tmp_path)).where("outcome = 'applied'")["order_id", "status"].collect())
-    expected = [(o["order_id"], applied.get(o["order_id"], o["status"]), o["total"]) for o in read_rows(awkward, "shop_orders")]
+    applied = dict(
+        order_status_update(spark, awkward, str(tmp_path)).where("outcome = 'applied'")["order_id", "status"].collect()
+    )
+    expected = [
+        (o["order_id"], applied.get(o["order_id"], o["status"]), o["total"]) for o in read_rows(awkward, "shop_orders")
+    ]
     assert applied
     assert_rows(stored(spark, tmp_path / "orders").read().select("order_id", "status", "total"), expected)
 
 
 def test_housekeeping_works_off_the_oldest_orders_first(spark, tmp_path):
-    ages = {1: ("enviado", 0), 2: ("pendiente", 90), 3: ("pendiente", 91), 4: ("pendiente", 200), 5: ("pendiente", 91), 6: ("cancelado", 366)}
-    orders = [dict(order_id=key, status=status, created_at=START - timedelta(days=days)) for key, (status, days) in ages.items()]
+    ages = {
+        1: ("enviado", 0),
+        2: ("pendiente", 90),
+        3: ("pendiente", 91),
+        4: ("pendiente", 200),
+        5: ("pendiente", 91),
+        6: ("cancelado", 366),
+    }
+    orders = [
+        dict(order_id=key, status=status, created_at=START - timedelta(days=days))
+        for key, (status, days) in ages.items()
+    ]
     order_housekeeping(spark, add_rows(tmp_path, "shop_orders", orders), str(tmp_path / "out"), batch_size=2)
     assert_rows(
         stored(spark, tmp_path / "out" / "orders").read().select("order_id", "status", "batch_no"),
         [(1, "enviado", None), (2, "pendiente", None), (3, "procesado", 1), (4, "procesado", 1), (5, "procesado", 2)],
     )
-    assert_rows(stored(spark, tmp_path / "out" / "outcome_counts").read(), [("kept", 2), ("processed", 3), ("purged", 1)])
+    assert_rows(
+        stored(spark, tmp_path / "out" / "outcome_counts").read(), [("kept", 2), ("processed", 3), ("purged", 1)]
+    )

@@ -59,7 +59,14 @@ def test_job_without_sql_accepts_empty_tables(spark, empty, side_by_side, reques
 
 @pytest.mark.parametrize(
     "name",
-    ["blocking_pairs", "endpoint_latency", "error_rate_by_origin", "event_summary", "long_running_queries", "recent_order_details"],
+    [
+        "blocking_pairs",
+        "endpoint_latency",
+        "error_rate_by_origin",
+        "event_summary",
+        "long_running_queries",
+        "recent_order_details",
+    ],
 )
 def test_dashboard_job_publishes_a_view(spark, awkward, name):
     result = JOBS[name](spark, awkward)

@@ -14,14 +14,25 @@ from fleetlake.operators import vector_pairs, vector_search
 from fleetlake.operators.vector_search import Ranking, nearest
 from fleetlake.plans.search import analysis, indexing, loading, recommendations, retrieval
 from fleetlake.plans.search.records import read_documents, read_searches, records_of
-from tests.support import add_rows, assert_matches_sql, assert_rows, control_values, read_rows, run_sql, sample_tables, stored
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_rows,
+    control_values,
+    read_rows,
+    run_sql,
+    sample_tables,
+    stored,
+)
 
 
 class Collection:
     """The usable records of one kind, with all their vectors in memory."""
 
     def __init__(self, data_dir: str, kind: str) -> None:
-        records = run_sql(f"SELECT * FROM ({plain_sql('usable_records')}) WHERE kind = '{kind}' ORDER BY record_id", data_dir)
+        records = run_sql(
+            f"SELECT * FROM ({plain_sql('usable_records')}) WHERE kind = '{kind}' ORDER BY record_id", data_dir
+        )
         self.ids, self.categories = records["record_id"].to_pylist(), records["category"].to_pylist()
         self.vectors = np.stack(records["embedding"].to_numpy())
         self.unit = self.vectors / np.linalg.norm(self.vectors, axis=1, keepdims=True)
@@ -29,10 +40,14 @@ class Collection:
 
 
 def recall_of(rows, queries: Collection, items: Collection, cosine: np.ndarray) -> float:
-    """The share of rows (query, item, place, similarity) that are true top-five neighbours, once their form is checked."""
-    assert sorted((row[0], row.place) for row in rows) == [(query, place) for query in queries.ids for place in range(1, 6)]
+    """Check the form of rows (query, item, place, similarity), and return the share that are true top five."""
+    assert sorted((row[0], row.place) for row in rows) == [
+        (query, place) for query in queries.ids for place in range(1, 6)
+    ]
     assert len({row[:2] for row in rows}) == len(rows)
-    assert [row.similarity for row in rows] == pytest.approx([cosine[queries.place[row[0]], items.place[row[1]]] for row in rows])
+    assert [row.similarity for row in rows] == pytest.approx(
+        [cosine[queries.place[row[0]], items.place[row[1]]] for row in rows]
+    )
     in_order = sorted(rows, key=lambda row: (row[0], row.place))
     assert all(b.place == 1 or a.similarity >= b.similarity for a, b in itertools.pairwise(in_order))
     fifth_best = np.sort(cosine, axis=1)[:, -5]
@@ -76,7 +91,9 @@ def test_the_histogram_is_close_to_that_of_all_pairs_and_repeatable(spark, data_
     cosines = (unit @ unit.T)[np.triu_indices(len(unit), 1)]
     shares = np.histogram(cosines, [-2, 0.3, 0.5, 0.7, 0.9, 2])[0] / len(cosines)
     bands = analysis.similarity_histogram(spark, data_dir).collect()
-    assert {row.band: row.share for row in bands} == pytest.approx(dict(zip(analysis.BANDS, shares, strict=True)), abs=0.005)
+    assert {row.band: row.share for row in bands} == pytest.approx(
+        dict(zip(analysis.BANDS, shares, strict=True)), abs=0.005
+    )
     assert {row.total_pairs for row in bands} == {len(cosines)}
     assert bands == analysis.similarity_histogram(spark, data_dir).collect()
 
@@ -94,12 +111,16 @@ def test_clusters_are_tight_settled_and_described_truly(spark, data_dir):
     assert [row.record_id for row in rows] == documents.ids
     labels = np.array([row.cluster_no for row in rows])
     assert set(labels) == set(range(5))
-    gaps = np.stack([np.linalg.norm(documents.vectors - documents.vectors[labels == i].mean(axis=0), axis=1) for i in range(5)])
+    gaps = np.stack(
+        [np.linalg.norm(documents.vectors - documents.vectors[labels == i].mean(axis=0), axis=1) for i in range(5)]
+    )
     own_gaps = gaps[labels, np.arange(len(rows))]
 
     assert [row.distance for row in rows] == pytest.approx(own_gaps, abs=1e-6)
     assert (gaps.argmin(axis=0) == labels).mean() >= 0.99
-    assert (own_gaps**2).sum() <= 1.02 * np.median([textbook_k_means_error(documents.vectors, seed) for seed in range(10)])
+    assert (own_gaps**2).sum() <= 1.02 * np.median(
+        [textbook_k_means_error(documents.vectors, seed) for seed in range(10)]
+    )
     for label, size, dominant in {(row.cluster_no, row.cluster_size, row.dominant_category) for row in rows}:
         members = Counter(itertools.compress(documents.categories, labels == label))
         commonest = min(set(members) - {None}, key=lambda name: (-members[name], name), default=None)
@@ -107,8 +128,12 @@ def test_clusters_are_tight_settled_and_described_truly(spark, data_dir):
 
 
 def test_there_are_no_more_clusters_than_distinct_vectors(spark, tmp_path):
-    clustered = analysis.document_clusters(spark, add_rows(tmp_path, "vector_records", axis_records("document", [0] * 6 + [1])))
-    assert_rows(clustered.select("distance", "cluster_size", "dominant_category"), [(0.0, 6, None)] * 6 + [(0.0, 1, None)])
+    clustered = analysis.document_clusters(
+        spark, add_rows(tmp_path, "vector_records", axis_records("document", [0] * 6 + [1]))
+    )
+    assert_rows(
+        clustered.select("distance", "cluster_size", "dominant_category"), [(0.0, 6, None)] * 6 + [(0.0, 1, None)]
+    )
 
 
 def test_indexed_search_reaches_and_reports_its_recall(spark, data_dir, tmp_path):
@@ -119,6 +144,14 @@ def test_indexed_search_reaches_and_reports_its_recall(spark, data_dir, tmp_path
     assert float(control_values(spark, tmp_path / "report")["recall"]) == pytest.approx(recall)
 
 
+def test_many_lists_are_fitted_on_spark_and_few_of_them_need_probing(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetlake.operators.vector_index.MAX_CLUSTERS", 4)
+    searches, documents = Collection(sample, "search"), Collection(sample, "document")
+    hits = indexing.indexed_search(spark, sample, str(tmp_path), lists=16).collect()
+    assert recall_of(hits, searches, documents, searches.unit @ documents.unit.T) > 0.95
+    assert int(control_values(spark, tmp_path / "report")["probes"]) <= 8
+
+
 def test_similar_products_are_nearly_all_true_neighbours(spark, data_dir):
     products = Collection(data_dir, "product")
     cosine = products.unit @ products.unit.T
@@ -127,7 +160,9 @@ def test_similar_products_are_nearly_all_true_neighbours(spark, data_dir):
 
 
 def test_few_products_recommend_all_the_others(spark, tmp_path):
-    similar = recommendations.similar_products(spark, add_rows(tmp_path, "vector_records", axis_records("product", [0, 0, 1])))
+    similar = recommendations.similar_products(
+        spark, add_rows(tmp_path, "vector_records", axis_records("product", [0, 0, 1]))
+    )
     assert_rows(similar.select("product_id", "similar_id"), itertools.permutations(range(3), 2))
 
 
@@ -151,7 +186,9 @@ def test_documents_survive_the_json_files_and_get_meaningful_unit_vectors(spark,
     vectors = {text: np.array(embedding) for text, embedding in distinct}
     assert len(vectors) == len(distinct)
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-6)
-    assert vectors["índice vector. "] @ vectors["Vector VECTOR 2 nada. "] > vectors["índice vector. "] @ vectors["100%s. "]
+    assert vectors["índice vector. "] @ vectors[
+        "Vector VECTOR 2 nada. "
+    ] > vectors["índice vector. "] @ vectors["100%s. "]
 
 
 @pytest.mark.parametrize("length", [4, 500])
@@ -164,7 +201,9 @@ def test_another_encoders_vectors_are_padded_or_cut(spark, awkward, length):
 
     embedded = loading.embed_documents(records_of(spark, awkward, "document").select("title", "body"), Ones()).first()
     kept = min(length, 384)
-    assert (embedded.model_name, embedded.embedding) == ("ones", pytest.approx([kept**-0.5] * kept + [0] * (384 - kept)))
+    assert (embedded.model_name, embedded.embedding) == (
+        "ones", pytest.approx([kept**-0.5] * kept + [0] * (384 - kept))
+    )
 
 
 def test_applying_revisions_again_changes_nothing(spark, awkward, tmp_path):
@@ -175,7 +214,9 @@ def test_applying_revisions_again_changes_nothing(spark, awkward, tmp_path):
 
 
 def test_rejects_and_prompts_are_stored(spark, awkward, tmp_path):
-    faulty = sum(row.wrong_size + row.degenerate for row in loading.embedding_coverage(spark, awkward, str(tmp_path)).collect())
+    faulty = sum(
+        row.wrong_size + row.degenerate for row in loading.embedding_coverage(spark, awkward, str(tmp_path)).collect()
+    )
     assert stored(spark, tmp_path / "rejects").read().count() == faulty > 0
     retrieval.rag_context(spark, awkward, str(tmp_path))
     prompts = stored(spark, tmp_path / "prompts").read().collect()

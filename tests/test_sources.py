@@ -62,7 +62,9 @@ def test_compaction_keeps_the_rows_and_only_a_runs_own_files_are_deleted(spark,
 
 def test_replacing_a_span_rewrites_only_its_days(spark, tmp_path):
     def rows(label, *hours):
-        return literal_table(spark, [(midnight + timedelta(hours=hour), label) for hour in hours], "ts timestamp_ntz, label string")
+        return literal_table(
+            spark, [(midnight + timedelta(hours=hour), label) for hour in hours], "ts timestamp_ntz, label string"
+        )
 
     midnight = datetime(2025, 3, 30)
     table = DailyTable(SharedPath(spark, str(tmp_path)), "ts")
@@ -86,13 +88,18 @@ def test_the_bulk_terminator_is_not_data(spark, tmp_path):
 
 
 def test_csv_files_follow_the_common_dialect(spark, tmp_path):
-    write_csv(literal_table(spark, [(None, ""), ('a "b"', " c\\"), ("d,e", "f\rg")], "x string, y string"), str(tmp_path / "csv"))
+    write_csv(
+        literal_table(spark, [(None, ""), ('a "b"', " c\\"), ("d,e", "f\rg")], "x string, y string"),
+        str(tmp_path / "csv"),
+    )
     (written,) = (tmp_path / "csv").glob("*.csv")
     assert written.read_bytes() == b'x,y\n,""\n"a ""b""", c\\\n"d,e","f\rg"\n'
 
 
 def test_log_files_are_numbered_by_line_across_blocks(spark, tmp_path):
-    files = {("db 1+", "server", "a.log"): [f"line {i}" * (i % 3) for i in range(300)], ("db2", "ha", "b.log"): ["only"]}
+    files = {
+        ("db 1+", "server", "a.log"): [f"line {i}" * (i % 3) for i in range(300)], ("db2", "ha", "b.log"): ["only"]
+    }
     for parts, lines in files.items():
         tmp_path.joinpath(*parts[:2]).mkdir(parents=True)
         tmp_path.joinpath(*parts).write_text("\n".join(lines) + "\n")

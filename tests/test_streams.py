@@ -61,7 +61,9 @@ def gauge(metric: str, value: float, minutes: range, labels: str = "") -> list[d
 
 def event(event_id: int, minute: int) -> dict:
     created_at = START + timedelta(minutes=minute)
-    return dict(event_id=event_id, user_id=1, origin="api", severity="error", created_at=created_at, received_at=created_at)
+    return dict(
+        event_id=event_id, user_id=1, origin="api", severity="error", created_at=created_at, received_at=created_at
+    )
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -90,13 +92,19 @@ def test_a_long_alert_keeps_its_beginning_across_batches(spark, tmp_path):
     (tmp_path / "rules.json").write_text(json.dumps([rule]))
     for minutes in (range(0, 10), range(10, 200), range(200, 400)):
         data_dir = add_rows(tmp_path, "metric_samples", gauge("heat", 9, minutes))
-        alerts = threshold_alerts_stream(spark, data_dir, str(tmp_path / "out"), rules_path=str(tmp_path / "rules.json"))
-    assert_rows(alerts, [("Hot", "db", "", START, START + timedelta(minutes=20), START + timedelta(minutes=399), "warning")])
+        alerts = threshold_alerts_stream(
+            spark, data_dir, str(tmp_path / "out"), rules_path=str(tmp_path / "rules.json")
+        )
+    assert_rows(
+        alerts, [("Hot", "db", "", START, START + timedelta(minutes=20), START + timedelta(minutes=399), "warning")]
+    )
 
 
 def test_notifications_repeat_on_schedule_across_batches_and_hide_warnings(spark, tmp_path):
     for minutes in (range(0, 100), range(100, 250)):
-        slots = [row for slot in "ab" for row in gauge("pg_replication_slots_active", 0, minutes, f'slot_name="{slot}"')]
+        slots = [
+            row for slot in "ab" for row in gauge("pg_replication_slots_active", 0, minutes, f'slot_name="{slot}"')
+        ]
         data_dir = add_rows(tmp_path, "metric_samples", gauge("pg_replication_lag", 1000, minutes) + slots)
         alert_notifications_stream(spark, data_dir, str(tmp_path / "out"))
 
@@ -105,7 +113,9 @@ def test_notifications_repeat_on_schedule_across_batches_and_hide_warnings(spark
         times = [START + timedelta(minutes=minute, seconds=30) for minute in minutes]
         return [("db", alert_name, severity, time, reason, alerts) for time, reason in zip(times, reasons, strict=True)]
 
-    critical, warning = (stored(spark, tmp_path / "out" / f"outbox_{s}").read().drop("day") for s in ("critical", "warning"))
+    critical, warning = (
+        stored(spark, tmp_path / "out" / f"outbox_{s}").read().drop("day") for s in ("critical", "warning")
+    )
     assert_rows(critical, sent("ReplicationLag", "critical", 1, [2, 62, 122, 182, 242]))
     assert_rows(warning, sent("SlotInactive", "warning", 2, [5, 245]))
 
@@ -140,7 +150,9 @@ def test_global_ids_are_unique_and_stable_until_a_prefix_is_used_up(spark, tmp_p
         return [dict(change_id=i, node=node, commit_ts=commit_ts + timedelta(microseconds=i // 5)) for i in change_ids]
 
     def merge():
-        merged = multi_writer_merge_stream(spark, str(tmp_path / "a"), str(tmp_path / "out"), other_writer_dirs=[str(tmp_path / "b")])
+        merged = multi_writer_merge_stream(
+            spark, str(tmp_path / "a"), str(tmp_path / "out"), other_writer_dirs=[str(tmp_path / "b")]
+        )
         return sorted(merged.collect())
 
     add_rows(tmp_path / "a", "order_changes", writes(range(3000)))
@@ -160,7 +172,9 @@ def test_global_ids_are_unique_and_stable_until_a_prefix_is_used_up(spark, tmp_p
 def test_late_events_are_set_aside_once(spark, awkward, tmp_path):
     event_ingest_rate_stream(spark, awkward, str(tmp_path))
     late = run_sql("SELECT DISTINCT * FROM app_events WHERE received_at > created_at + INTERVAL 10 MINUTE", awkward)
-    assert_rows(stored(spark, tmp_path / "late_events").read()[late.column_names], [row.values() for row in late.to_pylist()])
+    assert_rows(
+        stored(spark, tmp_path / "late_events").read()[late.column_names], [row.values() for row in late.to_pylist()]
+    )
 
 
 def test_the_live_feed_drops_repeats_and_events_behind_its_watermark(spark, tmp_path):
@@ -176,7 +190,9 @@ def test_trace_history_is_purged_and_the_fence_can_be_any_polygon(spark, tmp_pat
 
     for fixes in ([fix(1, -48, 1), fix(2, -1, 3), fix(3, 0, 3.5)], [fix(4, 7 * 24, 2.9), fix(3, 0, 3.5)]):
         data_dir = add_rows(tmp_path, "gps_traces", fixes)
-        positions = vehicle_geofence_stream(spark, data_dir, str(tmp_path / "out"), fence="POLYGON((0 0, 4 0, 0 4, 0 0))")
+        positions = vehicle_geofence_stream(
+            spark, data_dir, str(tmp_path / "out"), fence="POLYGON((0 0, 4 0, 0 4, 0 0))"
+        )
     assert_rows(positions.select("vehicle_id", "in_fence"), [(1, True), (2, False), (3, False), (4, True)])
     assert_rows(stored(spark, tmp_path / "out" / "history").read().select("trace_id"), [(3,), (4,)])
 
@@ -184,6 +200,8 @@ def test_trace_history_is_purged_and_the_fence_can_be_any_polygon(spark, tmp_pat
 def test_the_log_store_drops_days_past_retention_but_keeps_unparsed_lines(spark, tmp_path):
     # Made-up log lines.
     texts = ["2025-01-01 10:00:00 UTC [1] LOG: old", "2025-03-02 10:00:00 UTC [1] LOG: new", "stray"]
-    lines = [dict(instance="db", job="server", file_path="f", line_no=i, line_text=text) for i, text in enumerate(texts)]
+    lines = [
+        dict(instance="db", job="server", file_path="f", line_no=i, line_text=text) for i, text in enumerate(texts)
+    ]
     server_log_ingest_stream(spark, add_rows(tmp_path, "log_lines", lines), str(tmp_path / "out"), retention_days=30)
     assert stored(spark, tmp_path / "out" / "lines").partitions == {"day=2025-03-02", "day=unparsed"}
