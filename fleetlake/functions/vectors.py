@@ -25,6 +25,11 @@ def is_usable(embedding: ColumnOrName) -> Column:
     return embedding_state(embedding) == "usable"
 
 
+def vector_key(embedding: ColumnOrName) -> Column:
+    """Short text that is equal for identical vectors. With two hashes, even billions of others do not collide."""
+    return F.concat_ws(":", F.xxhash64(embedding), F.xxhash64(F.lit("second"), embedding))
+
+
 def resized(vector: ColumnOrName, dimensions: int = DIMENSIONS) -> Column:
     """The vector cut, or padded with zeros, to exactly `dimensions` values."""
     return F.slice(F.concat(vector, F.array_repeat(F.lit(0.0), dimensions)), 1, dimensions)

@@ -8,24 +8,27 @@ from pyspark.sql import functions as F
 from fleetlake.functions.columns import or_else
 from fleetlake.sources.workspace import is_evidently_small, materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+NARROW_ROW_BYTES = 128
 TILE = ["left_block", "right_block"]
 
 
-def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
-    """Mark a counted side of a few short columns for broadcast if it fits; beyond that, the join shuffles."""
-    return F.broadcast(narrow_rows) if count <= MAX_BROADCAST_ROWS else narrow_rows
+def broadcast_if_few(side: DataFrame, count: int, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
+    """Mark a counted side of a join for broadcast if it fits; beyond that, the join shuffles."""
+    return F.broadcast(side) if count * row_bytes <= MAX_BROADCAST_BYTES else side
 
 
-def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
-    """`broadcast_if_few` for a side that has yet to be counted.
+def broadcast_if_small(side: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
+    """Prepare an aggregate for a join with many rows, among which one key may be hot.
 
-    Spark cannot tell that an aggregate of a huge table is small until it has already shuffled the other side.
+    Left alone, Spark learns that the aggregate is small only after it has shuffled the other side, and if it is large,
+    Spark does not split a hot key, because the aggregate is already partitioned by it. Stored and counted, it is
+    either broadcast or shuffled afresh, and adaptive execution then splits the hot key.
     """
-    if is_evidently_small(narrow_rows):
-        return narrow_rows
-    stored = materialize(narrow_rows)
-    return broadcast_if_few(stored, stored.count())
+    if is_evidently_small(side):
+        return side
+    stored = materialize(side)
+    return broadcast_if_few(stored, stored.count(), row_bytes)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.operators.sequences import ChunkedSequence
+from fleetlake.sources.workspace import materialize
 
 
 def exact_percentiles(
@@ -21,8 +23,9 @@ def exact_percentiles(
     The percentile at fraction p is the value at position p * (n - 1), interpolated between its two neighbours.
     `measures` are further aggregates over the histogram's rows.
     """
+    histogram = materialize(histogram)
     ascending = ChunkedSequence(keys, [value], F.floor(F.col(value) / chunk_width))
-    sizes = histogram.groupBy(*keys).agg(F.sum("frequency").alias("_size"))
+    sizes = broadcast_if_small(histogram.groupBy(*keys).agg(F.sum("frequency").alias("_size")))
     ranked = ascending.running_sum(histogram, F.col("frequency"), "_up_to").join(sizes, list(keys))
 
     def percentile(fraction: float) -> Column:

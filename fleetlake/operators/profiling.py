@@ -62,3 +62,25 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.coalesce("common.item", "any_value").alias("common_value"),
         F.expr("coalesce(common.count, if(filled > 0, 1, NULL)) AS common_count"),
     )
+
+
+def order_correlation(scan: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Per numeric column of a Parquet scan, how closely it follows the order of the rows in their files: from -1 to 1.
+
+    Near either end, a range filter on the column skips most row groups; near 0 it skips none. Each file is measured
+    by itself, and files weigh by their number of values.
+    """
+    cells = rows_of(*[record(column_name=name, value=value.cast("double")) for name, value in columns.items()])
+    correlation = "try_divide(covar_pop(position, value), stddev_pop(position) * stddev_pop(value))"
+    return (
+        scan.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("position"), cells)
+        .where("value IS NOT NULL")
+        .groupBy("column_name", "file")
+        .agg(F.count("*").alias("filled"), F.expr(correlation).alias("of_file"))
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("filled").alias("filled"),
+            F.expr("sum(of_file * filled) / sum(filled) FILTER (WHERE of_file IS NOT NULL) AS correlation"),
+        )
+    )

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.vectors import cosine_similarity
+from fleetlake.functions.vectors import cosine_similarity, vector_key
 from fleetlake.operators.joins import TILE, split_into_tiles, spread
 from fleetlake.operators.ranking import first_per_group
 from fleetlake.operators.vector_search import as_lists, as_matrix, unit_rows
@@ -113,7 +113,7 @@ def similar_pairs(
     Identical vectors are searched as one, and are always found. Others are compared only within the buckets of a
     locality-sensitive hash, which finds a pair right at the minimum with probability `recall`, and closer ones more.
     """
-    keyed = vectors.withColumn("twins", F.concat_ws(":", F.xxhash64("embedding"), F.xxhash64(F.lit(seed), "embedding")))
+    keyed = vectors.withColumn("twins", vector_key("embedding"))
     members = materialize(keyed.select("item_id", "twins"))
     distinct = materialize(first_per_group(keyed, ["twins"], ["item_id"]).select("twins", "embedding"))
     identical = members.groupBy("twins").count().where("count > 1").selectExpr("twins", "twins", "1D")

@@ -9,6 +9,7 @@ from fleetlake.catalog import job
 from fleetlake.functions.columns import finite, first_label
 from fleetlake.functions.geo_formats import parse_shape, to_geojson_feature, to_kml, to_wkt
 from fleetlake.functions.json import json_object
+from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.operators.reconcile import require_same_rows
 from fleetlake.plans.geo.layers import features, geometry_type, in_country, shape_fault
 from fleetlake.sources.stored import StoredTable
@@ -36,7 +37,7 @@ def judge_features(raw: DataFrame) -> DataFrame:
     judged = raw.withColumn("outcome", F.coalesce(shape_fault(), first_label(faults, "loaded")))
     claims_code = F.expr("layer = 'sensor' AND code IS NOT NULL AND outcome = 'loaded'")
     claims = judged.where(claims_code)
-    owners = claims.groupBy("code").agg(F.min("feature_id").alias("owner"))
+    owners = broadcast_if_small(claims.groupBy("code").agg(F.min("feature_id").alias("owner")))
     outcome = F.expr("if(feature_id = owner, outcome, 'repeated_code')")
     settled = claims.join(owners, "code").withColumn("outcome", outcome)
     return judged.where(~claims_code).unionByName(settled.drop("owner"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import every_label, percent
 from fleetlake.functions.text import contains_any_case
+from fleetlake.functions.times import epoch_seconds
 from fleetlake.operators.percentiles import exact_percentiles
-from fleetlake.operators.profiling import breakdown, profile_columns
+from fleetlake.operators.profiling import breakdown, order_correlation, profile_columns
 from fleetlake.operators.ranking import top_per_group
 from fleetlake.sources.tables import read_table
 
@@ -151,3 +152,12 @@ def endpoint_latency_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_log_column_profile(spark: SparkSession, data_dir: str, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
     """The null share, the number of distinct values and the most common value of the log table's columns."""
     return profile_columns(read_table(spark, data_dir, "app_logs"), columns)
+
+
+@job
+def app_log_order_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the log table's ids, times and numbers follow its stored order, and so whether to sort it anew."""
+    columns = {name: F.col(name) for name in ("log_id", "http_status", "response_ms")}
+    return order_correlation(
+        read_table(spark, data_dir, "app_logs"), columns | {"logged_at": epoch_seconds("logged_at")}
+    )

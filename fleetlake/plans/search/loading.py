@@ -1,79 +1,50 @@
 """Getting texts and their vectors into the store, and keeping them sound."""
 
 import uuid
-from typing import Protocol
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.catalog import job
-from fleetlake.functions.columns import or_else
 from fleetlake.functions.json import json_object
-from fleetlake.functions.text import terms
-from fleetlake.functions.vectors import DIMENSIONS, embedding_state, is_usable, resized, unit_length
+from fleetlake.functions.vectors import embedding_state, is_usable
 from fleetlake.operators.ranking import first_per_group
 from fleetlake.operators.vector_search import Ranking, nearest
+from fleetlake.plans.search.encoders import DEFAULT_ENCODER, document_text, embed, load_encoder
 from fleetlake.plans.search.records import as_items, read_searches, records_of
 from fleetlake.sources.json_arrays import read_json_arrays, write_json_arrays
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import read_table
-from fleetlake.sources.workspace import output_folder
+from fleetlake.sources.workspace import materialize, output_folder
 
 DOCUMENT_FILE_SCHEMA = "record_id bigint, code string, title string, body string, category string"
 REVISED_COLUMNS = ("title", "body", "model_name", "embedding", "revision_id")
 
 
-class Encoder(Protocol):
-    """Turns text into vectors of any length, for example with a pandas UDF that loads a model once per executor."""
-
-    name: str
-
-    def encode(self, texts: DataFrame) -> DataFrame:
-        """Add the numeric array `embedding`, computed from `input_text` alone."""
-
-
-class HashedTerms:
-    """The offline encoder: each distinct word adds to one hashed dimension, so shared words mean similar vectors."""
-
-    name = "hashed-terms"
-
-    def encode(self, texts: DataFrame) -> DataFrame:
-        words = texts.withColumn("words", terms("input_text"))
-        words = words.withColumn("words", F.expr("if(size(words) = 0, array(input_text), words)"))
-        hashed = HashingTF(numFeatures=DIMENSIONS, inputCol="words", outputCol="counts").transform(words)
-        return hashed.select(*texts.columns, vector_to_array(F.col("counts")).alias("embedding"))
-
-
-def embed_documents(documents: DataFrame, encoder: Encoder) -> DataFrame:
-    """Add each document's `input_text`, and its `embedding` with the store's dimension and length 1."""
-    texts = documents.withColumn("input_text", F.concat("title", F.lit(". "), or_else("body", "")))
-    return (
-        encoder.encode(texts)
-        .withColumn("embedding", resized(F.col("embedding").cast("array<double>")))
-        .withColumn("embedding", unit_length("embedding").cast("array<float>"))
-        .withColumn("n_tokens", F.regexp_count("input_text", F.lit(r"\S+")))
-        .withColumn("model_name", F.lit(encoder.name))
-    )
-
-
-def load_document_files(spark: SparkSession, files: str, table: StoredTable, encoder: Encoder) -> None:
-    """Embed the documents in a folder of JSON arrays, and store them in place of an earlier load."""
-    table.replace(embed_documents(read_json_arrays(spark, files, DOCUMENT_FILE_SCHEMA), encoder))
-
-
 @job
-def document_embedding_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the documents as JSON files under `exports`, embed them from there, and store them in `documents`."""
+def document_embedding_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    json_dir: str | None = None,
+    encoder: str = DEFAULT_ENCODER,
+) -> DataFrame:
+    """Load documents from files of JSON arrays, embed them, and store text and vector together in `documents`.
+
+    Without a `json_dir`, the documents of the data folder are exported to a new one under `exports`. `encoder` names
+    an `Encoder` class as 'module:Class'. The load replaces an earlier one.
+    """
     folder = output_folder(spark, out_dir, "document-load")
-    files = str(folder / "exports" / uuid.uuid4().hex)
-    write_json_arrays(
-        records_of(spark, data_dir, "document").select(*StructType.fromDDL(DOCUMENT_FILE_SCHEMA).names), files
-    )
+    if json_dir is None:
+        json_dir = str(folder / "exports" / uuid.uuid4().hex)
+        fields = StructType.fromDDL(DOCUMENT_FILE_SCHEMA).names
+        write_json_arrays(records_of(spark, data_dir, "document").select(*fields), json_dir)
+    texts = read_json_arrays(spark, json_dir, DOCUMENT_FILE_SCHEMA).withColumn("input_text", document_text())
     documents = StoredTable(folder / "documents")
-    load_document_files(spark, files, documents, HashedTerms())
+    documents.replace(
+        embed(texts, load_encoder(encoder)).withColumn("n_tokens", F.regexp_count("input_text", F.lit(r"\S+")))
+    )
     return documents.read().selectExpr(
         "record_id", "code", "category", "input_text", "n_tokens", "array_size(embedding) AS dims", "embedding"
     )
@@ -99,12 +70,10 @@ def document_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def apply_revisions(documents: DataFrame, revisions: DataFrame) -> DataFrame:
     """Give each document the text and the vector of the newest usable revision with its code, and that one's id."""
-    newest = first_per_group(
-        revisions.where(is_usable("embedding")), ["code"], [F.desc("created_at"), F.desc("record_id")]
-    )
-    offers = newest.withColumnRenamed("record_id", "revision_id").select(
-        "code", F.struct(*REVISED_COLUMNS).alias("offer")
-    )
+    usable = revisions.where(is_usable("embedding")).withColumnRenamed("record_id", "revision_id")
+    newest = first_per_group(usable, ["code"], [F.desc("created_at"), F.desc("revision_id")])
+    # Stored, the revisions are shuffled afresh for the join, which lets Spark split a code that has many documents.
+    offers = materialize(newest.select("code", F.struct(*REVISED_COLUMNS).alias("offer")))
     return (
         documents.join(offers, "code", "left")
         .withColumn("offer", F.coalesce("offer", F.struct(*REVISED_COLUMNS)))
@@ -118,15 +87,10 @@ def embedding_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge revised texts and vectors into the table `documents`, and show the effect by searching it."""
     store = StoredTable(output_folder(spark, out_dir, "embedding-refresh") / "documents")
     unrevised = records_of(spark, data_dir, "document").withColumn("revision_id", F.lit(None).cast("bigint"))
-    store.replace(
-        apply_revisions(store.read() if store.exists() else unrevised, records_of(spark, data_dir, "revision"))
-    )
-    hits = nearest(
-        read_searches(spark, data_dir),
-        as_items(store.read(), "revision_id"),
-        [Ranking("cosine", count)],
-        ["revision_id"],
-    )
+    revisions = records_of(spark, data_dir, "revision")
+    store.replace(apply_revisions(store.read() if store.exists() else unrevised, revisions))
+    documents = as_items(store.read(), "revision_id")
+    hits = nearest(read_searches(spark, data_dir), documents, [Ranking("cosine", count)], carry=["revision_id"])
     return hits.selectExpr("query_id AS search_id", "place", "item_id AS record_id", "similarity", "revision_id")
 
 

@@ -7,9 +7,11 @@ from fleetlake.catalog import job
 from fleetlake.functions.columns import or_else
 from fleetlake.functions.text import fixed_decimals, terms
 from fleetlake.operators.vector_search import Ranking, nearest
+from fleetlake.plans.search.encoders import DEFAULT_ENCODER, document_text, embed, load_encoder
 from fleetlake.plans.search.records import as_items, read_documents, read_searches, records_of
 from fleetlake.sources.stored import StoredTable
-from fleetlake.sources.workspace import output_folder
+from fleetlake.sources.tables import literal_table
+from fleetlake.sources.workspace import materialize, output_folder
 
 # The texts of a prompt: a retrieved chunk, a retrieved answer, and the whole.
 CHUNK_BLOCK = "[Fragmento %d — relevancia %s]\n%s"
@@ -36,6 +38,27 @@ def semantic_search(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
     )
 
 
+@job
+def text_search(
+    spark: SparkSession, data_dir: str, question: str | None = None, encoder: str = DEFAULT_ENCODER, count: int = 5
+) -> DataFrame:
+    """Embed a typed question, or by default every stored one, and find the nearest documents under the same encoder.
+
+    Stored embeddings are not used, so this also shows how another encoder would answer before the store is reloaded.
+    """
+    model = load_encoder(encoder)
+    if question is None:
+        questions = records_of(spark, data_dir, "search").selectExpr("record_id", "title AS input_text")
+    else:
+        questions = literal_table(spark, [(0, question)], "record_id bigint, input_text string")
+    queries = as_items(materialize(embed(questions, model))).withColumnRenamed("item_id", "query_id")
+    texts = records_of(spark, data_dir, "document").select("record_id", "title", document_text().alias("input_text"))
+    documents = as_items(materialize(embed(texts, model)), "title")
+    return nearest(queries, documents, [Ranking("cosine", count)], carry=["title"]).selectExpr(
+        "query_id AS search_id", "place", "item_id AS record_id", "title", "similarity"
+    )
+
+
 @job
 def filtered_search(
     spark: SparkSession, data_dir: str, max_price: float = 400, min_similarity: float = 0.7

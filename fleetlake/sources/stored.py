@@ -45,7 +45,7 @@ class StoredTable:
         self.sort_by = list(sort_by)
         versions = (root / "versions").children()
         self._version = json.loads((root / "versions" / versions[-1]).read_text()) if versions else {}
-        self._own_folders: set[str] = set()
+        self._own_paths: set[str] = set()
 
     def exists(self) -> bool:
         return bool(self._version)
@@ -55,6 +55,12 @@ class StoredTable:
         """The folders under `data` that hold the current rows."""
         return self._version.get("folders", [])
 
+    @property
+    def schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been written to {self.root}")
+        return StructType.fromJson(self._version["schema"])
+
     @property
     def partitions(self) -> set[str]:
         return set(map(_partition_of, self.folders))
@@ -65,10 +71,7 @@ class StoredTable:
         return self._version.get("batch_id")
 
     def read(self, partitions: PartitionFilter = _every_partition) -> DataFrame:
-        if not self.exists():
-            raise FileNotFoundError(f"nothing has been written to {self.root}")
-        chosen = [folder for folder in self.folders if partitions(_partition_of(folder))]
-        return self._scan(chosen, StructType.fromJson(self._version["schema"]))
+        return self._scan([folder for folder in self.folders if partitions(_partition_of(folder))], self.schema)
 
     def replace(
         self,
@@ -85,12 +88,12 @@ class StoredTable:
         if verify:
             verify(self._scan(written, rows.schema))
         kept = [folder for folder in self.folders if not partitions(_partition_of(folder))]
-        self._commit(kept + written, rows.schema.jsonValue(), batch_id)
+        self._commit(kept + written, rows.schema, batch_id)
 
     def create(self, like: DataFrame) -> None:
         """Make the table, empty and with the columns of `like`, unless it exists."""
         if not self.exists():
-            self._commit([], like.schema.jsonValue())
+            self._commit([], like.schema)
 
     def append(self, rows: DataFrame) -> None:
         self.replace(rows, lambda partition: False)
@@ -103,7 +106,7 @@ class StoredTable:
         """Take whole partitions out of the table without reading them."""
         kept = [folder for folder in self.folders if not partitions(_partition_of(folder))]
         if kept != self.folders:
-            self._commit(kept, self._version["schema"])
+            self._commit(kept, self.schema)
 
     def compact(self, max_writes: int = MAX_WRITES_PER_PARTITION) -> None:
         """Rewrite the partitions that many appends have left in small files."""
@@ -113,11 +116,16 @@ class StoredTable:
             self.replace(self.read(crowded.__contains__), crowded.__contains__)
 
     def release_superseded(self) -> None:
-        """Delete the folders that this very object wrote and has since replaced. Those of other runs stay."""
-        for folder in self._own_folders - set(self.folders):
-            path = self.root / "data" / folder
+        """Delete what this very object wrote and the current version no longer uses. Files of other runs stay.
+
+        A reader that is still busy with an older version may fail, and has to read again.
+        """
+        in_use = {self._version_file(self._version)} | {f"data/{folder}" for folder in self.folders}
+        in_use |= {f"data/{folder.partition('/')[0]}" for folder in self.folders}
+        for name in self._own_paths - in_use:
+            path = self.root / name
             path.file_system.delete(path.hadoop_path, True)
-            self._own_folders.remove(folder)
+        self._own_paths &= in_use
 
     def superseded(self) -> list[str]:
         """The folders of all runs that the table no longer uses, for whoever is in charge of freeing storage."""
@@ -143,7 +151,7 @@ class StoredTable:
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet(str(self.root / "data" / write))
         folders = self._leaves([write])
-        self._own_folders.update(folders)
+        self._own_paths.update(f"data/{folder}" for folder in (write, *folders))
         return folders
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -152,16 +160,21 @@ class StoredTable:
         reader = self.root.spark.read.schema(schema).option("basePath", f"{self.root}/data")
         return reader.parquet(*[f"{self.root}/data/{folder}" for folder in folders]).to(schema.toNullable())
 
-    def _commit(self, folders: list[str], schema: dict, batch_id: int | None = None) -> None:
+    def _commit(self, folders: list[str], schema: StructType, batch_id: int | None = None) -> None:
         version = {
             "number": self._version.get("number", 0) + 1,
             "batch_id": self.batch_id if batch_id is None else batch_id,
             "folders": folders,
-            "schema": schema,
+            "schema": schema.jsonValue(),
         }
-        (self.root / "versions" / f"{version['number']:012}.json").publish_text(json.dumps(version))
+        (self.root / self._version_file(version)).publish_text(json.dumps(version))
+        self._own_paths.add(self._version_file(version))
         self._version = version
 
+    @staticmethod
+    def _version_file(version: dict) -> str:
+        return f"versions/{version.get('number', 0):012}.json"
+
 
 class ControlTable:
     """A handful of key-value rows in which a job records its state."""

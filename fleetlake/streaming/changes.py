@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import lookup, or_else
 from fleetlake.functions.times import MICROSECOND, epoch_micros
+from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.operators.replay import LatestTable, live_rows
 from fleetlake.operators.sequences import ChunkedSequence
 from fleetlake.plans.orders.model import (
@@ -68,7 +69,7 @@ def label_writes(changes: DataFrame) -> DataFrame:
 
 def assign_global_ids(writes: DataFrame, issued: DataFrame) -> DataFrame:
     """Give each write the next counter of its prefix after those in `issued`; a null id once they are used up."""
-    taken = issued.groupBy("id_prefix").agg(F.count("global_id").alias("taken"))
+    taken = broadcast_if_small(issued.groupBy("id_prefix").agg(F.count("global_id").alias("taken")))
     # Any order will do, so a crowded millisecond is numbered in hashed lanes.
     in_lanes = writes.where("id_prefix IS NOT NULL").withColumn("lane", F.pmod(F.xxhash64("change_id"), COUNTERS))
     lane_by_lane = ChunkedSequence(["id_prefix"], ["lane", "change_id"], F.col("lane"))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 from collections import Counter
 from datetime import date, timedelta
 
@@ -9,7 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.plans.logs.app_reports import app_log_column_profile, app_log_search, endpoint_latency_approx
+from fleetlake.plans.logs.app_reports import (
+    app_log_column_profile,
+    app_log_order_correlation,
+    app_log_search,
+    endpoint_latency_approx,
+)
 from fleetlake.plans.logs.app_store import app_log_csv_export, app_log_load, app_log_retention, correct_records
 from fleetlake.plans.logs.operations import failover_event_log, operations_log_ingest
 from fleetlake.plans.logs.server import server_log_search, slow_statement_report
@@ -172,3 +178,18 @@ def test_the_column_profile_is_within_its_bounds(spark, request, tables):
             assert abs(profile.common_count - counts[profile.common_value]) <= 0.01 * len(records)
         else:
             assert (profile.common_value, profile.common_count) == (None, None)
+
+
+def test_order_correlation_is_measured_within_each_file(spark, tmp_path):
+    response_times = [5, 1, None, 9, 2, 7]
+    for first_id in (100, 0):
+        records = [
+            dict(log_id=first_id + i, logged_at=START - timedelta(hours=i), http_status=200, response_ms=ms)
+            for i, ms in enumerate(response_times)
+        ]
+        data_dir = add_rows(tmp_path, "app_logs", records)
+    scattered = statistics.correlation(*zip(*[(i, ms) for i, ms in enumerate(response_times) if ms], strict=True))
+    assert_rows(
+        app_log_order_correlation(spark, data_dir).drop("files"),
+        [("log_id", 12, 1.0), ("logged_at", 12, -1.0), ("http_status", 12, None), ("response_ms", 10, scattered)],
+    )

@@ -61,13 +61,16 @@ def test_tiles_bound_a_hot_key_and_meet_every_pair_once(spark):
     assert max(Counter(row[:3] for row in met).values()) < 2 * 20 * 20
 
 
-def test_a_side_is_broadcast_only_up_to_the_limit(spark, monkeypatch):
-    monkeypatch.setattr("fleetlake.operators.joins.MAX_BROADCAST_ROWS", 10)
-    by_hint_only = spark.newSession()
-    by_hint_only.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    for size, is_broadcast in ((10, True), (11, False)):
-        joined = by_hint_only.range(100).join(broadcast_if_small(by_hint_only.range(size)), "id")
-        assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+@pytest.mark.parametrize(("row_bytes", "strategy"), [(100, "BroadcastHashJoin"), (10**6, "SortMergeJoin(skew=true)")])
+def test_a_hot_key_meets_its_aggregate_by_broadcast_or_in_parts(spark, row_bytes, strategy):
+    scaled_down = spark.newSession()
+    scaled_down.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    scaled_down.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = scaled_down.range(20_000, numPartitions=4).withColumn("key", F.expr("if(id < 100, id, 0)"))
+    joined = rows.join(broadcast_if_small(rows.groupBy("key").count(), row_bytes), "key")
+    assert len(joined.collect()) == 20_000
+    assert strategy in physical_plan(joined)
 
 
 def test_substring_join_is_literal_and_matches_once(spark):

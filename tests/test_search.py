@@ -13,7 +13,8 @@ from fleetlake.catalog import plain_sql
 from fleetlake.operators import vector_pairs, vector_search
 from fleetlake.operators.vector_search import Ranking, nearest
 from fleetlake.plans.search import analysis, indexing, loading, recommendations, retrieval
-from fleetlake.plans.search.records import read_documents, read_searches, records_of
+from fleetlake.plans.search.encoders import embed
+from fleetlake.plans.search.records import read_documents, read_searches
 from tests.support import (
     add_rows,
     assert_matches_sql,
@@ -159,6 +160,14 @@ def test_similar_products_are_nearly_all_true_neighbours(spark, data_dir):
     assert recall_of(recommendations.similar_products(spark, data_dir).collect(), products, products, cosine) > 0.95
 
 
+def test_a_large_group_of_copies_recommends_copies(spark, tmp_path):
+    data_dir = add_rows(tmp_path, "vector_records", axis_records("product", [0] * 40 + [1] * 6 + [2, 3]))
+    products = Collection(data_dir, "product")
+    cosine = products.unit @ products.unit.T
+    np.fill_diagonal(cosine, -np.inf)
+    assert recall_of(recommendations.similar_products(spark, data_dir).collect(), products, products, cosine) == 1
+
+
 def test_few_products_recommend_all_the_others(spark, tmp_path):
     similar = recommendations.similar_products(
         spark, add_rows(tmp_path, "vector_records", axis_records("product", [0, 0, 1]))
@@ -192,20 +201,28 @@ def test_documents_survive_the_json_files_and_get_meaningful_unit_vectors(spark,
 
 
 @pytest.mark.parametrize("length", [4, 500])
-def test_another_encoders_vectors_are_padded_or_cut(spark, awkward, length):
+def test_another_encoders_vectors_are_padded_or_cut(spark, length):
     class Ones:
         name = "ones"
 
         def encode(self, texts):
             return texts.withColumn("embedding", F.array_repeat(F.lit(1), length))
 
-    embedded = loading.embed_documents(records_of(spark, awkward, "document").select("title", "body"), Ones()).first()
+    embedded = embed(spark.range(1), Ones()).first()
     kept = min(length, 384)
     assert (embedded.model_name, embedded.embedding) == (
         "ones", pytest.approx([kept**-0.5] * kept + [0] * (384 - kept))
     )
 
 
+def test_text_search_ranks_by_the_words_that_question_and_document_share(spark, tmp_path):
+    titles = {1: "vacuum dead rows", 2: "Replica lag", 3: "replica slots lag bytes", 4: ""}
+    records = [dict(record_id=key, kind="document", title=title) for key, title in titles.items()]
+    data_dir = add_rows(tmp_path, "vector_records", [*records, dict(record_id=9, kind="search", title="LAG, replica?")])
+    assert_rows(retrieval.text_search(spark, data_dir, count=2).drop("title"), [(9, 1, 2, 1.0), (9, 2, 3, 0.5**0.5)])
+    assert retrieval.text_search(spark, data_dir, "when to vacuum", count=1).first().title == titles[1]
+
+
 def test_applying_revisions_again_changes_nothing(spark, awkward, tmp_path):
     loading.embedding_refresh(spark, awkward, str(tmp_path))
     before = stored(spark, tmp_path / "documents").read().collect()

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.operators.replay import LatestTable
 from fleetlake.plans.migration.loads import extract_relational_table
 from fleetlake.sources.bulk_text import read_bulk_text
 from fleetlake.sources.csv_files import write_csv
@@ -60,6 +61,18 @@ def test_compaction_keeps_the_rows_and_only_a_runs_own_files_are_deleted(spark,
     assert later.superseded() == [str(path.parent) for path in of_earlier_run if path.parent.name == "side=a"]
 
 
+def test_a_latest_table_folds_its_merges_without_rewriting_the_initial_copy(spark, tmp_path):
+    table = LatestTable(SharedPath(spark, str(tmp_path)), ["key"], ["version"])
+    for rows in ([("a", 1), ("b", 5), ("c", 1)], [("a", 3), ("a", 2)], [("a", 2), ("b", 4), ("d", 1)]):
+        table.merge(literal_table(spark, rows, "key string, version int"))
+    initial_copy = table.folders[0]
+    table.compact(max_writes=2)
+    table.release_superseded()
+    assert_rows(LatestTable(table.root, ["key"], ["version"]).read(), [("a", 3), ("b", 5), ("c", 1), ("d", 1)])
+    assert table.folders[0] == initial_copy
+    assert (len(list(tmp_path.glob("data/*"))), len(list(tmp_path.glob("versions/*.json")))) == (2, 1)
+
+
 def test_replacing_a_span_rewrites_only_its_days(spark, tmp_path):
     def rows(label, *hours):
         return literal_table(
