@@ -12,12 +12,12 @@ from fleetlake.sources.workspace import materialize
 STEPS_PER_CHECKPOINT = 6
 
 
-def _extend(paths: DataFrame, edges: DataFrame, graph: Sequence[str], length: int) -> DataFrame:
+def _extend(paths: DataFrame, moves: DataFrame, graph: Sequence[str], length: int) -> DataFrame:
     """All of `paths`, and those of the given length once more for each edge that leads on from their end."""
-    copies = F.expr(f"explode(if(size(path) = {length}, array(false, true), array(false))) AS grows")
+    choices = F.expr(f"explode(if(size(path) = {length}, array(false, true), array(false))) AS grows")
     return (
-        paths.select("*", F.col("last.node").alias("parent"), copies)
-        .join(edges, [*graph, "parent", "grows"], "left")
+        paths.select("*", F.col("last.node").alias("parent"), choices)
+        .join(moves, [*graph, "parent", "grows"])
         .where("NOT grows OR NOT array_contains(path, child.node)")
         .selectExpr(*graph, "if(grows, child, last) AS last", "if(grows, array_append(path, child.node), path) AS path")
     )
@@ -32,7 +32,11 @@ def walk_paths(roots: DataFrame, edges: DataFrame, graph: Sequence[str], max_dep
     Each depth takes one join with the edges. A recursive CTE would do the same, but gives up beyond a million rows.
     """
     described = F.struct(*[column for column in roots.columns if column not in graph])
-    edges = edges.select(*graph, "parent", F.lit(True).alias("grows"), described.alias("child"))
+    # Every node also has a move that stays put. That keeps the joins inner ones, in which Spark can split either side.
+    nodes = roots.select(*graph, "node").union(edges.select(*graph, "node")).distinct()
+    moves = edges.select(*graph, "parent", F.lit(True).alias("grows"), described.alias("child")).unionByName(
+        nodes.selectExpr(*graph, "node AS parent", "false AS grows"), allowMissingColumns=True
+    )
     paths, finished = roots.select(*graph, described.alias("last"), F.array("node").alias("path")), []
     for depth in itertools.islice(itertools.count(), max_depth):
         if depth and depth % STEPS_PER_CHECKPOINT == 0:
@@ -41,5 +45,5 @@ def walk_paths(roots: DataFrame, edges: DataFrame, graph: Sequence[str], max_dep
             paths = paths.where(F.size("path") > depth)
             if paths.isEmpty():
                 break
-        paths = _extend(paths, edges, graph, depth + 1)
+        paths = _extend(paths, moves, graph, depth + 1)
     return reduce(DataFrame.union, finished, paths).selectExpr(*graph, "last.*", "path", "size(path) - 1 AS depth")

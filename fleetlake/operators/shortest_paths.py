@@ -17,7 +17,9 @@ from fleetlake.operators.joins import broadcast_if_few, spread
 from fleetlake.operators.ranking import first_per_group, number_rows
 from fleetlake.sources.workspace import materialize
 
-EDGES_PER_TILE = 50_000
+# Tiles are sized to give every core one, within these bounds.
+MIN_TILE_EDGES = 10_000
+MAX_TILE_EDGES = 250_000
 
 _LABEL = ["node", "cost", "hops", "via", "parent"]
 _FOUND_SCHEMA = "node bigint, cost double, hops bigint, via bigint, parent bigint, found_in bigint"
@@ -47,9 +49,7 @@ def _improve_tile(labels: pa.Table, edges: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, label, strict=True)) for label in improved.values()], schema)
 
 
-def shortest_paths(
-    edges: DataFrame, origin: DataFrame, locality: Sequence[Column], edges_per_tile: int = EDGES_PER_TILE
-) -> DataFrame:
+def shortest_paths(edges: DataFrame, origin: DataFrame, locality: Sequence[Column]) -> DataFrame:
     """Every reachable `node` with its least `cost`, and the `hops`, last edge `via` and `parent` of such a route.
 
     `edges` has the integers `edge_id`, `source` and `target` and a non-negative `weight`; `origin` has one `node`.
@@ -57,6 +57,8 @@ def shortest_paths(
     may fill several. Of equally cheap routes the one with fewer hops wins, so `parent` never leads in a circle.
     """
     numbered = number_rows(edges, [*locality, "source", "target", "edge_id", "weight"], "edge_no")
+    edges_per_core = numbered.count() // edges.sparkSession.sparkContext.defaultParallelism + 1
+    edges_per_tile = min(max(edges_per_core, MIN_TILE_EDGES), MAX_TILE_EDGES)
     tiles = numbered.select(*edges.columns, F.ceil(F.col("edge_no") / edges_per_tile).alias("tile"))
     exits = materialize(tiles.select(F.col("source").alias("node"), "tile").distinct())
 

@@ -24,7 +24,7 @@ from fleetlake.operators.ranking import top_per_group
 
 MAX_BROADCAST_QUERIES = 10_000
 TILE_ROWS = 4096
-QUERIES_PER_PRODUCT = 512
+QUERIES_PER_PRODUCT = 256
 
 _HIT_SCHEMA = """
     ranking string, query_id bigint, item_id bigint, rank_score double, score double,

@@ -13,8 +13,8 @@ from fleetlake.sources.tables import read_table
 PAGE_SIZE = 20
 LISTED = ["order_id", "customer_id", "created_at", "status", "total"]
 
-# Spark answers OFFSET by passing all skipped rows through one task; deeper pages are found by row number.
-MAX_SKIPPED_ROWS = 100_000
+# For an OFFSET, every task sends that many rows to a single one. Beyond this total, rows are numbered instead.
+MAX_SKIPPED_ROWS = 1_000_000
 
 
 def _newest_first() -> list[Column]:
@@ -42,12 +42,10 @@ def order_page_by_offset(spark: SparkSession, data_dir: str, page_no: int = 1, p
     """One page of orders by its number, counted from 1."""
     orders = read_table(spark, data_dir, "shop_orders").select(*LISTED)
     skipped = (page_no - 1) * page_size
-    if skipped <= MAX_SKIPPED_ROWS:
+    if skipped * orders.rdd.getNumPartitions() <= MAX_SKIPPED_ROWS:
         return orders.orderBy(*_newest_first()).offset(skipped).limit(page_size)
-    page = number_rows(orders, _newest_first(), "row_no").where(
-        F.col("row_no").between(skipped + 1, skipped + page_size)
-    )
-    return page.orderBy("row_no").drop("row_no")
+    numbered = number_rows(orders, _newest_first(), "row_no")
+    return numbered.where(F.col("row_no").between(skipped + 1, skipped + page_size)).orderBy("row_no").drop("row_no")
 
 
 @job

@@ -1,6 +1,6 @@
 """Conflicts between writers.
 
-Each change is compared with its neighbour in commit order, one minute of an order at a time, so an order that draws
+Each change is compared with its neighbour in commit order, ten minutes of an order at a time, so an order that draws
 much of the traffic is still spread over many tasks.
 """
 
@@ -29,7 +29,7 @@ from fleetlake.sources.workspace import materialize, output_folder
 
 
 def _in_commit_order(*keys: str) -> ChunkedSequence:
-    return ChunkedSequence(keys, COMMIT_ORDER, floor_time("commit_ts", MINUTE))
+    return ChunkedSequence(keys, COMMIT_ORDER, floor_time("commit_ts", 10 * MINUTE))
 
 
 def _with_era(changes: DataFrame) -> DataFrame:

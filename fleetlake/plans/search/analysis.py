@@ -57,7 +57,7 @@ def document_clusters(
     spark: SparkSession, data_dir: str, clusters: int = 5, starts: int = 10, seed: int = 42
 ) -> DataFrame:
     """Group the documents by k-means, keeping the best of several starts, and name each cluster's main category."""
-    documents = read_documents(spark, data_dir, "category")
+    documents = materialize(read_documents(spark, data_dir, "category"))
     clustering = k_means(documents, clusters, starts, seed)
     cluster = assign_cluster(spark, clustering) if clustering else record(cluster_no=0, distance=0.0)
     members = materialize(documents.select("item_id", "category", cluster.alias("cluster")).select("*", "cluster.*"))

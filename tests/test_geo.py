@@ -198,7 +198,8 @@ def test_road_routes_are_the_cheapest_and_lead_back_to_the_origin(spark, data_di
     assert_cheapest_routes({row[:2]: row[2:] for row in routes}, edges, origin)
 
 
-def test_routes_cross_many_tiles_past_a_hub_and_free_cycles(spark):
+def test_routes_cross_many_tiles_past_a_hub_and_free_cycles(spark, monkeypatch):
+    monkeypatch.setattr("fleetlake.operators.shortest_paths.MAX_TILE_EDGES", 20)
     chance = random.Random(3)
     edges = [
         (
@@ -211,7 +212,7 @@ def test_routes_cross_many_tiles_past_a_hub_and_free_cycles(spark):
     ]
     edges.append((90, 7, 0, 1))
     table = literal_table(spark, edges, "edge_id bigint, source bigint, target bigint, weight double")
-    labels = shortest_paths(table, literal_table(spark, [(7,)], "node bigint"), [], edges_per_tile=20).collect()
+    labels = shortest_paths(table, literal_table(spark, [(7,)], "node bigint"), []).collect()
     assert len(labels) > 20
     assert_cheapest_routes({row.node: (row.cost, row.via) for row in labels}, edges, 7)
 
