@@ -68,7 +68,7 @@ def _promising(candidates: DataFrame, k: int) -> DataFrame:
     """Keep the cells whose nearest corner is no farther from the origin than its k-th target can be."""
     nearest = F.sqrt(F.expr(" + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in AXES)))
     farthest = F.sqrt(F.expr(" + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in AXES)))
-    outwards = Window.partitionBy(*ORIGIN).orderBy("farthest")
+    outwards = Window.partitionBy("origin_id").orderBy("farthest")
     everything = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tie_margin = 2 * 10.0**-RANK_DECIMALS / EARTH_RADIUS_KM
     return (
@@ -89,7 +89,8 @@ def nearest_points(origins: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     targets = materialize(_in_space(contenders))
     depths, target_count = _plan_descent(targets)
 
-    frontier, above = spread(_in_space(origins), *ORIGIN).select(*ORIGIN, *AXES, _cell(0).alias("cell")), 0
+    origins = spread(materialize(origins.select(*ORIGIN)), "origin_id")
+    frontier, above = _in_space(origins).withColumn("cell", _cell(0)), 0
     for depth, cell_count in depths.items():
         children = frontier.join(broadcast_if_few(_summarise(targets, above, depth), cell_count), "cell")
         frontier, above = _promising(children, k).select(*ORIGIN, *AXES, F.col("child").alias("cell")), depth
@@ -99,4 +100,4 @@ def nearest_points(origins: DataFrame, targets: DataFrame, k: int) -> DataFrame:
         *ORIGIN, "target_id", distance_km("lon", "lat", "target.lon", "target.lat").alias("distance_km")
     )
     nearest_first = [F.round("distance_km", RANK_DECIMALS), "target_id"]
-    return top_per_group(met, ORIGIN, nearest_first, k).select("origin_id", "place", "target_id", "distance_km")
+    return top_per_group(met, ["origin_id"], nearest_first, k).select("origin_id", "place", "target_id", "distance_km")

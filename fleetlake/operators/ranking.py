@@ -35,13 +35,14 @@ def top_overall(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataF
     return rows.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def draw_sample(rows: DataFrame, key: str, size: int, count: int, seed: int = 42) -> DataFrame:
-    """A repeatable uniform sample of `size` of the `count` rows, which have distinct values of `key`.
+def thin_out(rows: DataFrame, key: str, size: int, count: int, seed: int = 42) -> DataFrame:
+    """A repeatable uniform sample of about `size` of the `count` rows, which have distinct values of `key`."""
+    return rows.where(F.pmod(F.xxhash64(F.lit(seed), key), max(count, 1)) < size)
 
-    A filter first leaves about twice as many, so that the last cut does not receive `size` rows from every task.
-    """
-    draw = F.xxhash64(F.lit(seed), key)
-    return rows.where(F.pmod(draw, max(count, 1)) < 2 * size).orderBy(draw).limit(size)
+
+def draw_sample(rows: DataFrame, key: str, size: int, count: int, seed: int = 42) -> DataFrame:
+    """Like `thin_out`, with at most `size` rows. Thinning first spares the last cut `size` rows from every task."""
+    return thin_out(rows, key, 2 * size, count, seed).orderBy(F.xxhash64(F.lit(seed), key)).limit(size)
 
 
 def at_latest(rows: DataFrame, key: str, time: str) -> DataFrame:

@@ -16,16 +16,20 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.tables import literal_table
-from fleetlake.sources.workspace import is_evidently_small
+from fleetlake.sources.workspace import estimated_bytes
 
 # Picks partitions by their path, such as 'day=2025-04-01'.
 PartitionFilter = Callable[[str], bool]
 
 MAX_WRITES_PER_PARTITION = 32
+# A partition is written in up to this many lanes. Adaptive execution splits a lane further if it is too large.
+MAX_LANES = 8
+BYTES_PER_LANE = 1 << 20
 
 
 def _every_partition(partition: str) -> bool:
@@ -139,13 +143,19 @@ class StoredTable:
             folders = [f"{folder}/{child}" for folder in folders for child in (self.root / "data" / folder).children()]
         return folders
 
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        """Share the rows among writers so that a small partition gets one file, and a large one many writers."""
+        lanes = min(1 + estimated_bytes(rows) // BYTES_PER_LANE, MAX_LANES)
+        laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*(self.sort_by or rows.columns[:1])), lanes))
+        keys = [*self.partition_by, "_lane"]
+        if lanes < MAX_LANES:
+            # Creating the files is the main cost here, so all cores take part instead of being merged into one task.
+            return laned.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys).drop("_lane")
+        return laned.hint("rebalance", *keys).drop("_lane")
+
     def _write(self, rows: DataFrame) -> list[str]:
-        if self.partition_by and is_evidently_small(rows):
-            # Creating the files is the main cost here, so all cores take part.
-            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *self.partition_by)
-        elif self.partition_by:
-            # Rebalancing gives a small partition one file and still spreads a huge one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+        if self.partition_by:
+            rows = self._distribute(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         write = f"write=w{uuid.uuid4().hex}"

@@ -9,8 +9,8 @@ from fleetlake.sources.schemas import SCHEMAS
 from tests.awkward import write_awkward_tables
 from tests.support import add_rows, sample_tables
 
-# Thousands of tiny plans never run long enough to repay the optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = "-Xms3g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+CHECKPOINT_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -23,6 +23,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             # Deliberately not UTC: no result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Europe/Madrid",
+            # Without checksum files and link lookups, each of the many tiny writes starts far fewer shell commands.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpointFileManagerClass": CHECKPOINT_FILE_MANAGER,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )

@@ -1,7 +1,5 @@
 """Building small input tables, and comparing results."""
 
-import contextlib
-import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -111,6 +109,5 @@ def control_values(spark: SparkSession, folder: Path) -> dict[str, str]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What `explain("formatted")` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

@@ -107,7 +107,8 @@ def textbook_k_means_error(vectors: np.ndarray, seed: int) -> float:
     return ((vectors - centres[labels]) ** 2).sum()
 
 
-def test_clusters_are_tight_settled_and_described_truly(spark, data_dir):
+def test_clusters_are_tight_settled_and_described_truly(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("fleetlake.operators.clustering.REHEARSAL_ROWS", 1000)
     documents, rows = Collection(data_dir, "document"), sorted(analysis.document_clusters(spark, data_dir).collect())
     assert [row.record_id for row in rows] == documents.ids
     labels = np.array([row.cluster_no for row in rows])
