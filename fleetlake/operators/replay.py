@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.operators.ranking import first_per_group
-from fleetlake.sources.files import SharedPath
-from fleetlake.sources.stored import MAX_WRITES_PER_PARTITION, PartitionFilter, StoredTable
 
 
 def last_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,32 +27,3 @@ def live_rows(latest: DataFrame, truncates: DataFrame, table: str) -> DataFrame:
         .where("NOT is_deleted AND (emptied_at IS NULL OR position > emptied_at)")
         .drop("emptied_at")
     )
-
-
-class LatestTable(StoredTable):
-    """A stored table that keeps, for each key, the row that is greatest in `order`.
-
-    A merge only appends its own winners and reading settles the rest, so its cost follows the size of the batch and
-    not of the table. To fold everything into one write, `replace` the table with what it `read`s.
-    """
-
-    def __init__(self, root: SharedPath, key: Sequence[str], order: Sequence[str]) -> None:
-        super().__init__(root)
-        self.key, self.order = key, order
-
-    def _settled(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.key, [F.desc(column) for column in self.order])
-
-    def merge(self, rows: DataFrame) -> None:
-        self.append(self._settled(rows))
-
-    def read(self, *partitions: PartitionFilter) -> DataFrame:
-        stored = super().read(*partitions)
-        return self._settled(stored) if len(self.folders) > 1 else stored
-
-    def compact(self, max_writes: int = MAX_WRITES_PER_PARTITION) -> None:
-        """Fold the merged batches into one. The first write, usually a full copy, is left as it is."""
-        if len(self.folders) > max_writes:
-            first, *merged = self.folders
-            folded = self._settled(self._scan(merged, self.schema))
-            self._commit([first, *self._write(folded)], self.schema)

@@ -21,8 +21,8 @@ from fleetlake.plans.logs.parsing import (
     parse_server_lines,
     server_entries,
 )
-from fleetlake.sources.daily import Span
 from fleetlake.sources.stored import StoredTable
+from fleetlake.sources.timed import Span
 from fleetlake.sources.workspace import materialize, output_folder
 
 _DURATION = r"^duration: (\d+(?:\.\d+)?) ms"

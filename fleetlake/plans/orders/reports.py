@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import MONEY_SUM, or_else
 from fleetlake.functions.json import json_contains, json_number, json_text, parse_document
-from fleetlake.sources.daily import Span
 from fleetlake.sources.tables import read_table
+from fleetlake.sources.timed import Span
 
 
 @job

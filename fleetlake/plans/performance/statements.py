@@ -9,8 +9,8 @@ from fleetlake.catalog import job
 from fleetlake.functions.columns import first_label, or_else, percent, record, rows_of
 from fleetlake.operators.ranking import at_latest, first_per_group, top_per_group
 from fleetlake.plans.performance.captures import CAPTURE, current_statements, is_workload
-from fleetlake.sources.daily import DailyTable
 from fleetlake.sources.tables import read_table
+from fleetlake.sources.timed import TimedTable
 from fleetlake.sources.workspace import output_folder
 
 STORED_TEXT_LENGTH = 200
@@ -110,10 +110,10 @@ def statement_snapshot_compare(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_change_ms: float = 20, count: int = 15
 ) -> DataFrame:
     """Add new captures to the `history` table, and list the statements whose mean time moved since their last one."""
-    history = DailyTable(output_folder(spark, out_dir, "statements") / "history", "captured_at")
+    history = TimedTable(output_folder(spark, out_dir, "statements") / "history", "captured_at")
     captures = _as_history(read_table(spark, data_dir, "statement_stats"))
     if span := history.span_to_update(captures):
-        history.append(history.unseen(captures, [*CAPTURE, "snapshot_id"], span))
+        history.add_unseen(captures, [*CAPTURE, "snapshot_id"], span)
 
     statement, baseline = ["instance", "queryid"], F.struct("captured_at", "calls", "mean_ms").alias("base")
     current = _per_statement(at_latest(captures, *CAPTURE))

@@ -32,7 +32,7 @@ MAX_LANES = 8
 BYTES_PER_LANE = 1 << 20
 
 
-def _every_partition(partition: str) -> bool:
+def every_partition(partition: str) -> bool:
     return True
 
 
@@ -44,11 +44,12 @@ class StoredTable:
     """A Parquet table whose every change takes effect wholly or not at all."""
 
     def __init__(self, root: SharedPath, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
-        self.root = root
-        self.partition_by = list(partition_by)
-        self.sort_by = list(sort_by)
+        """Open the table at `root`, which need not exist. One that does keeps the partitioning that it has."""
         versions = (root / "versions").children()
         self._version = json.loads((root / "versions" / versions[-1]).read_text()) if versions else {}
+        self.root = root
+        self.partition_by = self._version.get("partition_by", list(partition_by))
+        self.sort_by = list(sort_by)
         self._own_paths: set[str] = set()
 
     def exists(self) -> bool:
@@ -74,13 +75,13 @@ class StoredTable:
         """The last stream batch that was recorded together with its rows."""
         return self._version.get("batch_id")
 
-    def read(self, partitions: PartitionFilter = _every_partition) -> DataFrame:
+    def read(self, partitions: PartitionFilter = every_partition) -> DataFrame:
         return self._scan([folder for folder in self.folders if partitions(_partition_of(folder))], self.schema)
 
     def replace(
         self,
         rows: DataFrame,
-        partitions: PartitionFilter = _every_partition,
+        partitions: PartitionFilter = every_partition,
         verify: Callable[[DataFrame], None] | None = None,
         batch_id: int | None = None,
     ) -> None:
@@ -102,7 +103,7 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         self.replace(rows, lambda partition: False)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], partitions: PartitionFilter = _every_partition) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str], partitions: PartitionFilter = every_partition) -> None:
         """Append the rows whose key is not yet in the chosen partitions, which makes a load safe to repeat."""
         self.append(rows.join(self.read(partitions), list(key), "left_anti")[rows.columns] if self.folders else rows)
 
@@ -132,7 +133,7 @@ class StoredTable:
         self._own_paths &= in_use
 
     def superseded(self) -> list[str]:
-        """The folders of all runs that the table no longer uses, for whoever is in charge of freeing storage."""
+        """The folders of all runs that the table does not use, which may be freed while no job is writing to it."""
         data = self.root / "data"
         return [str(data / folder) for folder in sorted(set(self._leaves(data.children())) - set(self.folders))]
 
@@ -174,6 +175,7 @@ class StoredTable:
         version = {
             "number": self._version.get("number", 0) + 1,
             "batch_id": self.batch_id if batch_id is None else batch_id,
+            "partition_by": self.partition_by,
             "folders": folders,
             "schema": schema.jsonValue(),
         }

@@ -15,7 +15,7 @@ from fleetlake.operators.alerting import MAX_GAP, firing_points, firing_runs
 from fleetlake.operators.sequences import with_lookback, within_chunk
 from fleetlake.plans.metrics.rules import ALERT_RULES, NOTIFICATION_RULES, RuleSet
 from fleetlake.plans.metrics.samples import SAMPLE, measured
-from fleetlake.sources.daily import DailyTable, Span
+from fleetlake.sources.timed import Span, TimedTable
 from fleetlake.sources.workspace import materialize, output_folder
 from fleetlake.streaming.runner import ONE_PASS, Journal, Pace
 
@@ -40,7 +40,7 @@ def threshold_alerts_stream(
     rules = RuleSet.load(spark, rules_path) if rules_path else ALERT_RULES
     samples = measured(pace.follow(spark, data_dir, "metric_samples"), rules.metrics)
     journal = Journal(samples, "ts", SAMPLE, folder, pace)
-    alerts = DailyTable(folder / "alerts", "last_at")
+    alerts = TimedTable(folder / "alerts", "last_at")
 
     def refresh(span: Span) -> None:
         # Only runs that last into `affected` can change, and of those that have not fired, none is older than `recent`.
@@ -125,13 +125,13 @@ def alert_notifications_stream(
     """Group firing alerts per instance, hide warnings behind critical alerts, and repeat only at set intervals.
 
     Notifications go to the tables `outbox_critical` and `outbox_warning`. They follow from the samples alone, so a
-    batch that is absorbed again adds none.
+    batch that is absorbed again adds none. A late sample that changes when an alert fired corrects its rows.
     """
     folder = output_folder(spark, out_dir, "notifications")
     rules = RuleSet.load(spark, rules_path) if rules_path else NOTIFICATION_RULES
     samples = measured(pace.follow(spark, data_dir, "metric_samples"), rules.metrics)
     journal = Journal(samples, "ts", SAMPLE, folder, pace)
-    outboxes = {severity: DailyTable(folder / f"outbox_{severity}", "sent_at") for severity in REPEAT_AFTER}
+    outboxes = {severity: TimedTable(folder / f"outbox_{severity}", "sent_at") for severity in REPEAT_AFTER}
 
     def refresh(span: Span) -> None:
         affected = span.onwards()

@@ -10,7 +10,7 @@ from fleetlake.catalog import job
 from fleetlake.functions.columns import lookup, or_else
 from fleetlake.functions.times import MICROSECOND, epoch_micros
 from fleetlake.operators.joins import broadcast_if_small
-from fleetlake.operators.replay import LatestTable, live_rows
+from fleetlake.operators.replay import live_rows
 from fleetlake.operators.sequences import ChunkedSequence
 from fleetlake.plans.orders.model import (
     NODE_REGIONS,
@@ -20,8 +20,9 @@ from fleetlake.plans.orders.model import (
     initial_versions,
     truncates,
 )
-from fleetlake.sources.daily import DailyTable
+from fleetlake.sources.latest import LatestTable
 from fleetlake.sources.tables import read_table
+from fleetlake.sources.timed import TimedTable
 from fleetlake.sources.workspace import materialize, output_folder
 from fleetlake.streaming.runner import ONE_PASS, Pace, run_stream
 
@@ -98,12 +99,12 @@ def multi_writer_merge_stream(
     folder = output_folder(spark, out_dir, "merged-writers")
     streams = [pace.follow(spark, source, "order_changes") for source in (data_dir, *other_writer_dirs)]
     writes = label_writes(reduce(DataFrame.unionByName, streams))
-    merged = DailyTable(folder / "merged", "commit_ts")
+    merged = TimedTable(folder / "merged", "commit_ts")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if span := merged.span_to_update(batch):
             fresh = materialize(merged.unseen(batch.distinct(), ["change_id"], span))
-            merged.append(assign_global_ids(fresh, merged.during(span.widened(MILLISECOND, MILLISECOND))))
+            merged.add(assign_global_ids(fresh, merged.during(span.widened(MILLISECOND, MILLISECOND))), span)
 
     merged.create(writes.withColumn("global_id", F.lit(None).cast("bigint")))
     run_stream(writes, absorb, folder, pace, [merged])

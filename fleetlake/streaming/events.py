@@ -9,10 +9,10 @@ from fleetlake.catalog import job
 from fleetlake.functions.columns import percent
 from fleetlake.functions.times import EPOCH, MINUTE, epoch_micros, floor_time, interval, time_literal
 from fleetlake.operators.ranking import greatest_of
-from fleetlake.operators.replay import LatestTable
 from fleetlake.operators.sequences import merge_spans
 from fleetlake.plans.events.services import is_error
-from fleetlake.sources.daily import DailyTable, Span
+from fleetlake.sources.latest import LatestTable
+from fleetlake.sources.timed import Span, TimedTable
 from fleetlake.sources.workspace import materialize, output_folder
 from fleetlake.streaming.runner import ONE_PASS, Journal, Pace, run_stream, without_rows
 
@@ -39,8 +39,8 @@ def event_ingest_rate_stream(
         }
     )
     journal = Journal(events, "bucket_start", ["event_id"], folder, pace)
-    counts = DailyTable(folder / "counts", "bucket_start")
-    late_events = DailyTable(folder / "late_events", "bucket_start")
+    counts = TimedTable(folder / "counts", "bucket_start")
+    late_events = TimedTable(folder / "late_events", "bucket_start")
 
     def refresh(span: Span) -> None:
         touched = journal.during(span)
@@ -117,7 +117,7 @@ def user_sessions_stream(
     """
     folder, gap = output_folder(spark, out_dir, "user-sessions"), gap_minutes * MINUTE
     events = pace.follow(spark, data_dir, "app_events").select("event_id", "user_id", "created_at", is_error())
-    counted, sessions = DailyTable(folder / "counted", "created_at"), DailyTable(folder / "sessions", "last_event_at")
+    counted, sessions = TimedTable(folder / "counted", "created_at"), TimedTable(folder / "sessions", "last_event_at")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         span = counted.span_to_update(batch)
@@ -129,7 +129,7 @@ def user_sessions_stream(
             reachable = span.widened(before=gap).onwards()
             pieces = sessions.during(reachable).unionByName(session_pieces(fresh, gap))
             sessions.replace_span(join_sessions(pieces, gap), reachable, batch_id)
-        counted.append(fresh.select("event_id", "created_at"))
+        counted.add(fresh.select("event_id", "created_at"), span)
 
     counted.create(events.select("event_id", "created_at"))
     sessions.create(session_pieces(without_rows(events), gap))

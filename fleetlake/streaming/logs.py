@@ -9,8 +9,8 @@ from fleetlake.catalog import job
 from fleetlake.functions.columns import first_label, or_else
 from fleetlake.functions.times import DAY, MINUTE, ceil_time, evaluation_times
 from fleetlake.plans.logs.parsing import LINE, parse_server_lines, severity_of
-from fleetlake.sources.daily import DailyTable
 from fleetlake.sources.stored import StoredTable
+from fleetlake.sources.timed import TimedTable
 from fleetlake.sources.workspace import output_folder
 from fleetlake.streaming.runner import ONE_PASS, Journal, Pace, run_stream
 
@@ -94,4 +94,4 @@ def log_rate_alerts_stream(
         .select(*LINE, "logged_at", "log_level", F.col("message").contains("deadlock detected").alias("is_deadlock"))
     )
     journal = Journal(entries, "logged_at", LINE, folder, pace)
-    return journal.maintain(DailyTable(folder / "rates", "eval_at"), log_rates, RATE_WINDOW)
+    return journal.maintain(TimedTable(folder / "rates", "eval_at"), log_rates, RATE_WINDOW)

@@ -13,7 +13,7 @@ from fleetlake.operators.alerting import counter_rates
 from fleetlake.plans.metrics import samples
 from fleetlake.plans.metrics.samples import as_samples, labels_of
 from fleetlake.plans.performance.captures import CAPTURE, WAITS_FOR_LOCK, locks_of, query_age, with_blockers
-from fleetlake.sources.daily import DailyTable
+from fleetlake.sources.timed import TimedTable
 from fleetlake.sources.workspace import output_folder
 from fleetlake.streaming.runner import ONE_PASS, Journal, Pace
 
@@ -57,7 +57,7 @@ def metrics_export_stream(
         *CAPTURE, "pid", "state", "wait_type", "query_start", "blocked_by", "lock_list"
     )
     journal = Journal(sessions, "captured_at", [*CAPTURE, "pid"], folder, pace)
-    return journal.maintain(DailyTable(folder / "metrics", "ts"), session_metrics)
+    return journal.maintain(TimedTable(folder / "metrics", "ts"), session_metrics)
 
 
 @job
@@ -74,4 +74,4 @@ def counter_rates_stream(
     readings = samples.measured(pace.follow(spark, data_dir, "metric_samples"), counters)
     rates = partial(counter_rates, series=samples.SERIES, window=window, every=MINUTE)
     journal = Journal(readings, "ts", samples.SAMPLE, folder, pace)
-    return journal.maintain(DailyTable(folder / "rates", "eval_at"), rates, window)
+    return journal.maintain(TimedTable(folder / "rates", "eval_at"), rates, window)

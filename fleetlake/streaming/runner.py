@@ -6,10 +6,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.sources.daily import DailyTable, Span
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import literal_table, stream_table
+from fleetlake.sources.timed import ALL_TIME, Span, TimedTable
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ def run_stream(
     writer.outputMode(output_mode).trigger(**trigger).start().awaitTermination()
 
 
-class Journal(DailyTable):
+class Journal(TimedTable):
     """The distinct rows that a stream has delivered, kept under `<folder>/journal`.
 
     Results are worked out afresh from the journal for the time that a batch touches, so they depend neither on the
@@ -72,16 +72,16 @@ class Journal(DailyTable):
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
             if span := self.span_to_update(batch):
-                self.append(self.unseen(batch.distinct(), self.key, span))
+                self.add_unseen(batch.distinct(), self.key, span)
                 refresh(span)
 
         run_stream(self.stream, absorb, self.folder, self.pace, [self, *results])
         if not all(table.exists() for table in results):
             self.create(self.stream)
-            refresh(Span())
+            refresh(ALL_TIME)
 
     def maintain(
-        self, result: DailyTable, compute: Callable[[DataFrame], DataFrame], lookback: timedelta = timedelta()
+        self, result: TimedTable, compute: Callable[[DataFrame], DataFrame], lookback: timedelta = timedelta()
     ) -> DataFrame:
         """Keep `result` equal to `compute` of all rows, where a result row depends only on the `lookback` before it."""
 

@@ -9,7 +9,7 @@ from fleetlake.functions.times import HOUR, floor_time
 from fleetlake.operators.ranking import top_per_group
 from fleetlake.operators.sequences import ChunkedSequence
 from fleetlake.plans.performance.captures import CAPTURE, IS_BUSY, query_age
-from fleetlake.sources.daily import DailyTable, Span
+from fleetlake.sources.timed import Span, TimedTable
 from fleetlake.sources.workspace import output_folder
 from fleetlake.streaming.runner import ONE_PASS, Journal, Pace
 
@@ -56,10 +56,10 @@ def session_monitor_stream(
         F.isnotnull("wait_event").cast("int").alias("waits"),
     )
     journal = Journal(sessions, "captured_at", [*CAPTURE, "pid"], folder, pace)
-    hourly_waits, monitor = DailyTable(folder / "hourly_waits", "hour"), DailyTable(folder / "monitor", "captured_at")
+    hourly_waits, monitor = TimedTable(folder / "hourly_waits", "hour"), TimedTable(folder / "monitor", "captured_at")
 
     def refresh(span: Span) -> None:
-        affected = Span(span.first.replace(minute=0, second=0, microsecond=0))
+        affected = Span(span.first.replace(minute=0, second=0, microsecond=0), span.last).onwards()
         recent = journal.during(affected)
         by_hour = recent.where("waits > 0").groupBy(*PROCESS, floor_time("captured_at", HOUR).alias("hour"))
         hourly_waits.replace_span(by_hour.agg(F.sum("waits").alias("waits")), affected)

@@ -7,9 +7,9 @@ from fleetlake.catalog import job
 from fleetlake.functions.geo_formats import parse_shape
 from fleetlake.functions.geometry import edges_of, strictly_inside
 from fleetlake.functions.times import DAY
-from fleetlake.operators.replay import LatestTable
 from fleetlake.plans.geo.vehicles import TRACE_ORDER, fixes_among
-from fleetlake.sources.daily import DailyTable, Span
+from fleetlake.sources.latest import LatestTable
+from fleetlake.sources.timed import Span, TimedTable
 from fleetlake.sources.workspace import output_folder
 from fleetlake.streaming.runner import ONE_PASS, Pace, run_stream
 
@@ -33,14 +33,14 @@ def vehicle_geofence_stream(
     folder = output_folder(spark, out_dir, "vehicles")
     fixes = fixes_among(pace.follow(spark, data_dir, "gps_traces"))
     positions = LatestTable(folder / "positions", ["vehicle_id"], TRACE_ORDER)
-    history = DailyTable(folder / "history", "ts")
+    history = TimedTable(folder / "history", "ts")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if span := Span.of(batch, "ts"):
             positions.merge(batch)
             retained = Span(Span.of(positions.read(), "ts").last).widened(before=history_days * DAY)
             history.purge_before(retained.first)
-            history.append(history.unseen(batch.where(retained.holds("ts")), ["trace_id"], span))
+            history.add_unseen(batch.where(retained.holds("ts")), ["trace_id"], span)
 
     positions.create(fixes)
     history.create(fixes)

@@ -6,16 +6,16 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators.replay import LatestTable
 from fleetlake.plans.migration.loads import extract_relational_table
 from fleetlake.sources.bulk_text import read_bulk_text
 from fleetlake.sources.csv_files import write_csv
-from fleetlake.sources.daily import DailyTable, Span
 from fleetlake.sources.files import SharedPath
+from fleetlake.sources.latest import LatestTable
 from fleetlake.sources.log_files import read_log_files
 from fleetlake.sources.relational import RelationalTable
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import literal_table
+from fleetlake.sources.timed import ALL_TIME, Span, TimedTable
 from fleetlake.sources.workspace import output_folder, shared_folder
 from tests.support import assert_rows, stored
 
@@ -58,7 +58,8 @@ def test_compaction_keeps_the_rows_and_only_a_runs_own_files_are_deleted(spark,
     assert_rows(later.read(), [(1, "a"), (2, "b"), (3, "a")])
     assert len(later.folders) == 2
     assert of_earlier_run < set(tmp_path.rglob("*.parquet")) and len(list(tmp_path.rglob("*.parquet"))) == 3
-    assert later.superseded() == [str(path.parent) for path in of_earlier_run if path.parent.name == "side=a"]
+    replaced = [str(path.parent) for path in of_earlier_run if path.parent.name == "side=a"]
+    assert stored(spark, tmp_path).superseded() == replaced
 
 
 def test_a_latest_table_folds_its_merges_without_rewriting_the_initial_copy(spark, tmp_path):
@@ -73,20 +74,25 @@ def test_a_latest_table_folds_its_merges_without_rewriting_the_initial_copy(spar
     assert (len(list(tmp_path.glob("data/*"))), len(list(tmp_path.glob("versions/*.json")))) == (2, 1)
 
 
-def test_replacing_a_span_rewrites_only_its_days(spark, tmp_path):
+def test_replacing_a_span_rewrites_only_its_day_and_then_only_its_hours(spark, tmp_path):
     def rows(label, *hours):
         return literal_table(
             spark, [(midnight + timedelta(hours=hour), label) for hour in hours], "ts timestamp_ntz, label string"
         )
 
     midnight = datetime(2025, 3, 30)
-    table = DailyTable(SharedPath(spark, str(tmp_path)), "ts")
-    table.append(rows("old", -1, 1, 2.5, 5))
+    table = TimedTable(SharedPath(spark, str(tmp_path)), "ts")
+    table.add(rows("old", -1, 1, 2.5, 5), ALL_TIME)
     day_before = table.folders[0]
     table.replace_span(rows("new", 2, 3, 4), Span(midnight + timedelta(hours=2), midnight + timedelta(hours=3)))
     assert_rows(table.during(), rows("old", -1, 1, 5).union(rows("new", 2, 3)).collect())
     assert day_before in table.folders
 
+    untouched, half_past_three = set(table.folders[:3]), midnight + timedelta(hours=3.5)
+    table.replace_span(rows("newest", 30), Span(half_past_three, half_past_three).onwards())
+    assert_rows(table.during().select("label"), zip(["old", "old", "new", "new", "newest"]))
+    assert untouched < set(table.folders) and "period=2025-03-30T02" in table.partitions
+
 
 def test_output_goes_to_a_new_folder_on_shared_storage_unless_one_is_named(spark):
     first, second = (str(output_folder(spark, None, "job")) for _ in range(2))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetlake.catalog import all_jobs
-from fleetlake.sources.daily import DailyTable
+from fleetlake.sources.timed import TimedTable
 from fleetlake.streaming.alerts import alert_notifications_stream, threshold_alerts_stream
 from fleetlake.streaming.changes import change_apply_stream, multi_writer_merge_stream
 from fleetlake.streaming.events import event_ingest_rate_stream, live_error_rate_stream, user_sessions_stream
@@ -114,19 +114,19 @@ def test_notifications_repeat_on_schedule_across_batches_and_hide_warnings(spark
         return [("db", alert_name, severity, time, reason, alerts) for time, reason in zip(times, reasons, strict=True)]
 
     critical, warning = (
-        stored(spark, tmp_path / "out" / f"outbox_{s}").read().drop("day") for s in ("critical", "warning")
+        stored(spark, tmp_path / "out" / f"outbox_{s}").read().drop("period") for s in ("critical", "warning")
     )
     assert_rows(critical, sent("ReplicationLag", "critical", 1, [2, 62, 122, 182, 242]))
     assert_rows(warning, sent("SlotInactive", "warning", 2, [5, 245]))
 
 
 def test_a_stop_between_its_two_writes_does_not_count_session_events_twice(spark, tmp_path, monkeypatch):
-    def lose_power(table, rows):
+    def lose_power(table, rows, span):
         raise OSError("simulated stop")
 
     data_dir, out_dir = add_rows(tmp_path, "app_events", [event(1, 0), event(2, 60)]), str(tmp_path / "out")
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="simulated stop"):
-        patched.setattr(DailyTable, "append", lose_power)
+        patched.setattr(TimedTable, "add", lose_power)
         user_sessions_stream(spark, data_dir, out_dir)
     add_rows(tmp_path, "app_events", [event(3, 30), event(1, 0)])
     assert_rows(user_sessions_stream(spark, data_dir, out_dir), [(1, START, START + timedelta(hours=1), 3, 3, True)])
