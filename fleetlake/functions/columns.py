@@ -66,3 +66,8 @@ def record(**fields: object) -> Column:
 def rows_of(*records: Column) -> Column:
     """Turn each input row into one row per record, without reading the input again."""
     return F.inline(F.array(*records))
+
+
+def narrowed(structs: str, *fields: str) -> Column:
+    """An array of structs with only some of their fields. Unlike picking them after `inline`, this reads only those."""
+    return F.arrays_zip(*[F.col(structs)[field].alias(field) for field in fields])

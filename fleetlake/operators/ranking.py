@@ -2,19 +2,24 @@
 
 import itertools
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import ColumnOrName
+from fleetlake.functions.times import interval
 from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.sources.tables import literal_table
 from fleetlake.sources.workspace import materialize
 
 
-def greatest_of(rows: DataFrame, column: str) -> Column:
-    """The greatest value in a table, as a subquery. Reports measure age against it, so that reruns agree."""
-    return rows.agg(F.max(column)).scalar()
+def newest(rows: DataFrame, time: str, less: timedelta = timedelta()) -> Column:
+    """The greatest time in a table, less a duration. Reports measure age against it, so that reruns agree.
+
+    The subtraction is inside the subquery because only a bare subquery is passed on to the Parquet reader as a filter.
+    """
+    return rows.agg(F.max(time) - interval(less)).scalar()
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:

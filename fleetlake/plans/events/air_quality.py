@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.geometry import snap
 from fleetlake.functions.json import json_number, parse_document
-from fleetlake.functions.times import HOUR, interval
-from fleetlake.operators.ranking import first_per_group, greatest_of
+from fleetlake.functions.times import HOUR
+from fleetlake.operators.ranking import first_per_group, newest
 from fleetlake.plans.events.services import distinct_events
 from fleetlake.plans.geo.layers import points
 from fleetlake.sources.tables import read_table
@@ -18,7 +18,7 @@ from fleetlake.sources.tables import read_table
 def sensor_readings(spark: SparkSession, data_dir: str, period: timedelta) -> DataFrame:
     """Each sensor's place and the totals of its recent readings. Of sensors that share a code, the first counts."""
     readings = read_table(spark, data_dir, "app_events").where("event_type = 'lectura'")
-    recent = readings.where(F.col("created_at") >= greatest_of(readings, "created_at") - interval(period))
+    recent = readings.where(F.col("created_at") >= newest(readings, "created_at", less=period))
     measured = distinct_events(
         recent.withColumn("payload", parse_document("payload")),
         F.col("origin").alias("code"),

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import ColumnOrName, percent
 from fleetlake.functions.json import json_number, parse_document
-from fleetlake.functions.times import DAY, HOUR, interval, seconds_between
+from fleetlake.functions.times import DAY, HOUR, seconds_between
 from fleetlake.operators.joins import join_on_substring
-from fleetlake.operators.ranking import greatest_of, top_overall
+from fleetlake.operators.ranking import newest, top_overall
 from fleetlake.plans.logs.app_reports import timed_requests
 from fleetlake.sources.tables import read_table
 from fleetlake.sources.workspace import materialize
@@ -22,7 +22,7 @@ def is_error() -> Column:
 
 
 def in_last_hour(events: DataFrame) -> Column:
-    return (F.col("created_at") > greatest_of(events, "created_at") - interval(HOUR)).alias("in_last_hour")
+    return (F.col("created_at") > newest(events, "created_at", less=HOUR)).alias("in_last_hour")
 
 
 def distinct_events(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -90,7 +90,7 @@ def event_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(
             "origin", "severity", "pending", "oldest.created_at AS oldest_at", "oldest.event_id AS oldest_event_id"
         )
-        .withColumn("age_minutes", seconds_between("oldest_at", greatest_of(events, "created_at")) / 60)
+        .withColumn("age_minutes", seconds_between("oldest_at", newest(events, "created_at")) / 60)
     )
 
 
@@ -102,7 +102,7 @@ def origin_endpoint_match(spark: SparkSession, data_dir: str, days: int = 7, cou
     first, and the number of pairs is the product of their counts.
     """
     events = read_table(spark, data_dir, "app_events")
-    recent = events.where(F.col("created_at") > greatest_of(events, "created_at") - interval(days * DAY))
+    recent = events.where(F.col("created_at") > newest(events, "created_at", less=days * DAY))
     services = materialize(
         distinct_events(recent, "origin", "event_type", _reported_latency())
         .groupBy("origin", "event_type")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import every_label, record
 from fleetlake.functions.text import statement_shape
-from fleetlake.functions.times import DAY, HOUR, floor_time, interval, utc_now
-from fleetlake.operators.ranking import greatest_of
+from fleetlake.functions.times import DAY, HOUR, floor_time, utc_now
+from fleetlake.operators.ranking import newest
 from fleetlake.plans.logs.parsing import (
     ERROR_LEVELS,
     FILE,
@@ -173,7 +173,7 @@ def server_log_search(
     """Search the retained server logs by level, literal text and time; by default, run the saved searches."""
     searches = {"custom": LogSearch(levels, substrings)} if levels or substrings else SAVED_SEARCHES
     entries = server_entries(spark, data_dir)
-    retained = F.col("logged_at") >= greatest_of(entries, "logged_at") - interval(retention_days * DAY)
+    retained = F.col("logged_at") >= newest(entries, "logged_at", less=retention_days * DAY)
     matched = every_label({name: search.matches() for name, search in searches.items()})
     return (
         entries.where(retained & Span(since, until).holds("logged_at"))

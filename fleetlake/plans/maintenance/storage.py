@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.columns import or_else, percent
+from fleetlake.functions.columns import narrowed, or_else, percent
 from fleetlake.functions.text import size_text
 from fleetlake.functions.times import seconds_between
 from fleetlake.operators.ranking import top_per_group
@@ -14,9 +14,10 @@ RELATION = ["instance", "schema_name", "relation_name"]
 MIN_DEAD_ROWS = 100
 
 
-def relations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per table of every instance."""
-    return read_table(spark, data_dir, "instance_catalogs").select("instance", "captured_at", F.inline("relation_list"))
+def relations(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """One row per table of every instance, with the given fields of the table."""
+    tables = narrowed("relation_list", "schema_name", "relation_name", *fields)
+    return read_table(spark, data_dir, "instance_catalogs").select("instance", "captured_at", F.inline(tables))
 
 
 def over_indexes(field: str) -> Column:
@@ -29,7 +30,7 @@ def vacuum_plan(
     spark: SparkSession, data_dir: str, schema: str | None = None, min_dead_pct: float = 20, max_idle_hours: float = 24
 ) -> DataFrame:
     """The tables that need a vacuum, because of their dead rows or a long time without one, most urgent first."""
-    tables = relations(spark, data_dir)
+    tables = relations(spark, data_dir, "live_rows", "dead_rows", "last_vacuum", "last_autovacuum")
     if schema is not None:
         tables = tables.where(F.col("schema_name") == schema)
     bloated = (F.col("dead_rows") > MIN_DEAD_ROWS) & (F.round("dead_pct", 1) >= min_dead_pct)
@@ -57,7 +58,7 @@ def index_review(spark: SparkSession, data_dir: str) -> DataFrame:
         filter(index_list, twin ->
             size(key_columns) > 0 AND twin.key_columns = key_columns AND twin.index_name < index_name)""")
     return (
-        relations(spark, data_dir)
+        relations(spark, data_dir, "index_list")
         .select(*RELATION, "index_list", F.inline("index_list"))
         .select(
             *RELATION,
@@ -74,7 +75,7 @@ def index_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def storage_ranking(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The largest tables of each instance, with the size of their schema, their index use and their cache hits."""
     sized = (
-        relations(spark, data_dir)
+        relations(spark, data_dir, "data_bytes", "seq_scans", "blks_hit", "blks_read", "index_list")
         .withColumns({"index_bytes": over_indexes("index_bytes"), "index_scans": over_indexes("scans")})
         .withColumn("total_bytes", F.expr("data_bytes + index_bytes"))
         .withColumn("schema_bytes", F.sum("total_bytes").over(Window.partitionBy("instance", "schema_name")))
@@ -98,7 +99,7 @@ def schema_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables, rows, size and cache hit ratio of every schema of every instance."""
     total_bytes = F.sum(F.col("data_bytes") + over_indexes("index_bytes"))
     return (
-        relations(spark, data_dir)
+        relations(spark, data_dir, "live_rows", "dead_rows", "data_bytes", "blks_hit", "blks_read", "index_list")
         .groupBy("instance", "schema_name")
         .agg(
             F.count("*").alias("table_count"),

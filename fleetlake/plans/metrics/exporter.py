@@ -7,6 +7,7 @@ from fleetlake.catalog import job
 from fleetlake.functions.columns import or_else, percent
 from fleetlake.functions.text import log_position
 from fleetlake.functions.times import seconds_between
+from fleetlake.plans.maintenance.storage import relations
 from fleetlake.plans.metrics.samples import as_samples, labels_of
 from fleetlake.sources.tables import read_table
 
@@ -20,7 +21,7 @@ def catalog_metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
         return catalogs.select("instance", "captured_at", "wal_lsn", F.inline(members))
 
     tables = as_samples(
-        each("relation_list"),
+        relations(spark, data_dir, "live_rows", "dead_rows", "last_autovacuum"),
         labels_of(schemaname=F.col("schema_name"), tablename=F.col("relation_name")),
         pg_autovacuum_activity_n_live_tup="live_rows",
         pg_autovacuum_activity_n_dead_tup="dead_rows",

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.columns import not_among, or_else, record, rows_of
+from fleetlake.functions.columns import narrowed, not_among, or_else, record, rows_of
 from fleetlake.operators.reconcile import diff_rows
+from fleetlake.plans.maintenance.storage import RELATION
 from fleetlake.plans.orders.model import ROW_VALUES, initial_versions, order_table_changes, replay
 from fleetlake.sources.tables import read_table
 
@@ -82,23 +83,22 @@ def migration_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_rows(source, target, ["order_id"]).select("order_id", "difference", *sides)
 
 
-def migrated_pairs(catalogs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The inventories of the source and of the target of every migration, both under the target's `instance`."""
-    originals = catalogs.drop("copy_of").withColumnRenamed("instance", "copy_of")
-    sources = catalogs.select("instance", "copy_of").join(originals, "copy_of")
-    return sources, catalogs.join(originals, "copy_of", "left_semi")
+def migrated_pairs(catalogs: DataFrame, listed: Column) -> tuple[DataFrame, DataFrame]:
+    """The entries of a list at the source and at the target of every migration, both under the target's `instance`."""
+    lists = catalogs.select("instance", "copy_of", listed.alias("entries"))
+    originals = lists.select(F.col("instance").alias("copy_of"), "entries")
+    sources = lists.drop("entries").join(originals, "copy_of")
+    targets = lists.join(originals, "copy_of", "left_semi")
+    return sources.select("instance", F.inline("entries")), targets.select("instance", F.inline("entries"))
 
 
 @job
 def migration_schema_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that were lost, added or altered between each migrated instance and its source."""
-    source, target = (
-        side.select("instance", F.inline("relation_list")).select(
-            "instance", "schema_name", "relation_name", F.inline("column_list")
-        )
-        for side in migrated_pairs(read_table(spark, data_dir, "instance_catalogs"))
-    )
-    key = ["instance", "schema_name", "relation_name", "column_name"]
+    key = [*RELATION, "column_name"]
+    tables = narrowed("relation_list", "schema_name", "relation_name", "column_list")
+    sides = migrated_pairs(read_table(spark, data_dir, "instance_catalogs"), tables)
+    source, target = (side.select(*RELATION, F.inline("column_list")) for side in sides)
     return diff_rows(source, target, key).selectExpr(
         *key,
         """CASE WHEN difference != 'different' THEN difference
@@ -111,8 +111,8 @@ def migration_schema_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _inventory_items(catalogs: DataFrame) -> DataFrame:
-    """What a migration must carry over, as one row per `kind` and `name` with its `value` as text."""
+def _inventory_items() -> Column:
+    """What a migration must carry over, as one entry per `kind` and `name` with its `value` as text."""
 
     def item(kind: str, value: Column, *name: Column) -> Column:
         return record(kind=kind, name=F.concat_ws(".", *name), value=value.cast("string"))
@@ -131,13 +131,13 @@ def _inventory_items(catalogs: DataFrame) -> DataFrame:
         F.transform(F.array_distinct("extension_list"), lambda name: item("extension", F.lit("installed"), name)),
         F.transform("setting_list", lambda entry: item("setting", entry.setting, entry.setting_name)),
     )
-    return catalogs.select("instance", F.inline(F.flatten(F.array_compact(lists))))
+    return F.flatten(F.array_compact(lists))
 
 
 @job
 def migration_inventory_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, indexes, extensions and settings in which each migrated instance differs from its source."""
-    source, target = map(_inventory_items, migrated_pairs(read_table(spark, data_dir, "instance_catalogs")))
+    source, target = migrated_pairs(read_table(spark, data_dir, "instance_catalogs"), _inventory_items())
     return diff_rows(source, target, ["instance", "kind", "name"]).selectExpr(
         "instance", "kind", "name", "difference", "source.value AS source_value", "target.value AS target_value"
     )

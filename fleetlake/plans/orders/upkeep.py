@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import first_label, not_among, or_else
 from fleetlake.functions.times import DAY, interval
-from fleetlake.operators.ranking import first_per_group, greatest_of, number_rows
+from fleetlake.operators.ranking import first_per_group, newest, number_rows
 from fleetlake.plans.orders.model import COMMIT_ORDER, ROW_VALUES, STATUSES, order_table_changes, row_image
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import read_table
@@ -114,7 +114,7 @@ def order_status_update(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def plan_housekeeping(orders: DataFrame, cancelled_years: int, pending_days: int, batch_size: int) -> DataFrame:
     """Add each order's `outcome`, its `new_status` and, if it is processed, its `batch_no`."""
-    as_of, status, created_at = greatest_of(orders, "created_at"), F.col("status"), F.col("created_at")
+    as_of, status, created_at = newest(orders, "created_at"), F.col("status"), F.col("created_at")
     due = {
         "purged": (status == "cancelado") & (created_at < as_of - F.make_ym_interval(F.lit(cancelled_years))),
         "processed": (status == "pendiente") & (created_at < as_of - interval(pending_days * DAY)),

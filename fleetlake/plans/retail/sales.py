@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.columns import MONEY_SUM, finite
-from fleetlake.functions.times import DAY, interval
-from fleetlake.operators.ranking import greatest_of, top_overall
+from fleetlake.functions.times import DAY
+from fleetlake.operators.ranking import newest, top_overall
 from fleetlake.sources.tables import read_table
 
 PAID = "P"
@@ -125,7 +125,7 @@ def recent_order_details(spark: SparkSession, data_dir: str, days: int = 30) ->
         .agg(F.count("*").alias("line_count"))
     )
     details = (
-        orders.where(F.col("o_orderdate") >= greatest_of(orders, "o_orderdate") - interval(days * DAY))
+        orders.where(F.col("o_orderdate") >= newest(orders, "o_orderdate", less=days * DAY))
         .join(_customers(spark, data_dir), "o_custkey")
         .join(line_counts, "o_orderkey")
         .select("o_orderkey", "c_name", "o_orderstatus", "o_totalprice", "o_orderdate", "line_count")

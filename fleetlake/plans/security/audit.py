@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.text import name_list
-from fleetlake.functions.times import HOUR, interval
-from fleetlake.operators.ranking import greatest_of
+from fleetlake.functions.times import HOUR
+from fleetlake.operators.ranking import newest
 from fleetlake.plans.logs.parsing import LINE, server_entries
 from fleetlake.sources.stored import ControlTable, StoredTable
 from fleetlake.sources.workspace import output_folder
@@ -30,7 +30,7 @@ def audit_activity_by_user(spark: SparkSession, data_dir: str, hours: int = 24)
     """Audited operations per instance, user and kind over the last hours."""
     entries = audit_entries(spark, data_dir)
     return (
-        entries.where(F.col("logged_at") > greatest_of(entries, "logged_at") - interval(hours * HOUR))
+        entries.where(F.col("logged_at") > newest(entries, "logged_at", less=hours * HOUR))
         .distinct()
         .groupBy("instance", "user_name", "operation")
         .agg(F.count("*").alias("operations"), F.max("logged_at").alias("last_at"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.columns import first_label, lookup, percent, record, rows_of
+from fleetlake.functions.columns import first_label, lookup, narrowed, percent, record, rows_of
 from fleetlake.plans.maintenance.readiness import with_settings
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import read_table
@@ -30,7 +30,7 @@ class Control(NamedTuple):
 _SHORTHANDS = {
     "roles": "coalesce(role_list, array())",
     "logins": "filter(coalesce(role_list, array()), r -> r.can_login AND r.role_name != 'dbadmin')",
-    "orders": "get(filter(relation_list, t -> t.schema_name = 'raw' AND t.relation_name = 'pedidos'), 0)",
+    "orders": "get(filter(tables, t -> t.schema_name = 'raw' AND t.relation_name = 'pedidos'), 0)",
     "definers": "filter(coalesce(routine_list, array()), f -> f.is_definer AND f.schema_name IN ('raw', 'marts'))",
 }
 
@@ -91,7 +91,9 @@ def check_controls(catalogs: DataFrame, controls: Sequence[Control]) -> DataFram
         for control in controls
     ]
     shorthands = {name: F.expr(meaning) for name, meaning in _SHORTHANDS.items()}
-    return with_settings(catalogs).withColumns(shorthands).select("instance", rows_of(*results))
+    tables = narrowed("relation_list", "schema_name", "relation_name", "rls_on", "rls_forced", "policy_count")
+    inventories = with_settings(catalogs).withColumn("tables", tables).withColumns(shorthands)
+    return inventories.select("instance", rows_of(*results))
 
 
 @job

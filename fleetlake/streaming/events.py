@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import percent
 from fleetlake.functions.times import EPOCH, MINUTE, epoch_micros, floor_time, interval, time_literal
-from fleetlake.operators.ranking import greatest_of
+from fleetlake.operators.ranking import newest
 from fleetlake.operators.sequences import merge_spans
 from fleetlake.plans.events.services import is_error
 from fleetlake.sources.latest import LatestTable
@@ -134,5 +134,5 @@ def user_sessions_stream(
     counted.create(events.select("event_id", "created_at"))
     sessions.create(session_pieces(without_rows(events), gap))
     run_stream(events, absorb, folder, pace, [counted, sessions])
-    newest_event = greatest_of(counted.during(), "created_at")
-    return sessions.during().withColumn("active", F.col("last_event_at") >= newest_event - interval(gap))
+    still_open = F.col("last_event_at") >= newest(counted.during(), "created_at", less=gap)
+    return sessions.during().withColumn("active", still_open)
