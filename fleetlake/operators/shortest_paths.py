@@ -68,6 +68,7 @@ def shortest_paths(edges: DataFrame, origin: DataFrame, locality: Sequence[Colum
     )
     while True:
         labels = materialize(first_per_group(offers, ["node"], ["cost", "hops", F.asc_nulls_first("found_in")]))
+        # The alias lets Spark tell this side's `tile` from that of the edges.
         told = labels.join(exits, "node").selectExpr(
             "tile AS tile", "node", "cost", "hops", "coalesce(found_in != tile, false) AS is_news"
         )
@@ -82,15 +83,16 @@ def shortest_paths(edges: DataFrame, origin: DataFrame, locality: Sequence[Colum
 
 
 def route_to(labels: DataFrame, destination: Column) -> DataFrame:
-    """The rows of `shortest_paths` on the route to the node that meets `destination`; none if it is unreachable.
+    """The rows of `shortest_paths` on the route to the node that meets `destination`, each with its `step` from 0.
 
-    The known part of the route and the reach of the parent links double together, so n hops take log n joins.
+    The known part of the route and the reach of the parent links double together, so n steps take log n joins. An
+    unreachable destination gives no rows.
     """
-    on_route = materialize(labels.where(destination).select("node", "hops"))
-    hops = on_route.agg(F.max("hops")).first()[0] or 0
-    on_route, jumps = on_route.select("node"), labels.where(F.col("hops").between(1, hops)).select("node", "parent")
-    for _ in range(hops.bit_length()):
-        on_route = materialize(on_route.union(jumps.join(on_route, "node", "left_semi").select("parent")))
-        onward = jumps.toDF("parent", "grandparent")
-        jumps = materialize(jumps.join(onward, "parent").select("node", F.col("grandparent").alias("parent")))
-    return labels.join(on_route, "node", "left_semi")
+    on_route = materialize(labels.where(destination).select("node", F.lit(0).alias("to_go")))
+    jumps, reach = labels.where("parent IS NOT NULL").select("node", "parent"), 1
+    while (known := on_route.count()) == reach:
+        earlier = on_route.join(jumps, "node").select("parent", F.col("to_go") + reach)
+        on_route = materialize(on_route.union(earlier))
+        doubled = jumps.join(jumps.toDF("parent", "grandparent"), "parent")
+        jumps, reach = materialize(doubled.selectExpr("node", "grandparent AS parent")), 2 * reach
+    return labels.join(on_route, "node").withColumn("step", known - 1 - F.col("to_go")).drop("to_go")

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from fleetlake.operators.joins import spread
 
 VERTICES_PER_PIECE = 20_000
+VERTICES_PER_BUNDLE = 2_000
 
 
-def douglas_peucker(points: np.ndarray, tolerance: float) -> np.ndarray:
+def douglas_peucker(points: np.ndarray, is_end: np.ndarray, tolerance: float) -> np.ndarray:
     """Which points to keep so that each dropped one is within `tolerance` of the segment that replaces it.
 
-    Points are complex numbers. Every sweep splits all segments that are still too coarse at their farthest point.
+    The points, as complex numbers, are those of many lines one after another, and `is_end` marks each line's first
+    and last. Every sweep splits all segments that are still too coarse at their farthest point.
     """
-    keep = np.zeros(len(points), dtype=bool)
-    keep[[0, -1]] = True
+    keep = is_end.copy()
     unsettled = np.flatnonzero(~keep)
     while len(unsettled):
         kept = np.flatnonzero(keep)
@@ -35,21 +36,28 @@ def douglas_peucker(points: np.ndarray, tolerance: float) -> np.ndarray:
     return keep
 
 
-def simplify_lines(vertices: DataFrame, line: str, tolerance: float, piece_size: int = VERTICES_PER_PIECE) -> DataFrame:
-    """The rows to keep of each `line`, whose vertices have `lon`, `lat` and a `seq` from 1, with `is_last` added.
+def simplify_lines(vertices: DataFrame, count: int, line: str, tolerance: float) -> DataFrame:
+    """The rows to keep of each `line`, with `is_last` added. The `count` vertices have `lon`, `lat` and a `seq` from 1.
 
-    A line is thinned in pieces of `piece_size` that share their end vertices, so no task holds a whole long line.
+    A long line is cut into pieces that share their end vertices, and short ones are bundled, so that every call
+    into Python gets a similar, bounded number of vertices.
     """
 
-    def thin(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by("seq")
-        keep = douglas_peucker(piece["lon"].to_numpy() + 1j * piece["lat"].to_numpy(), tolerance)
-        # A vertex beyond the piece's own is the first of the next piece, which reports it.
-        keep[piece_size:] = False
-        is_last = np.arange(len(piece)) == len(piece) - 1
-        return piece.drop_columns("piece").append_column("is_last", pa.array(is_last)).filter(keep)
-
-    own, closed = F.floor((F.col("seq") - 1) / piece_size), F.floor(F.greatest(F.col("seq") - 2, F.lit(0)) / piece_size)
-    pieces = spread(vertices.withColumn("piece", F.explode(F.sequence(closed, own))), line, "piece")
-    schema = vertices.withColumn("is_last", F.lit(True)).schema.toNullable()
-    return pieces.groupBy(line, "piece").applyInArrow(thin, schema)
+    def thin(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by([(column, "ascending") for column in (line, "piece", "seq")])
+        lines, pieces, seq, lon, lat = (bundle[column].to_numpy() for column in (line, "piece", "seq", "lon", "lat"))
+        closes = np.append((lines[1:] != lines[:-1]) | (pieces[1:] != pieces[:-1]), True)
+        keep = douglas_peucker(lon + 1j * lat, closes | np.roll(closes, 1), tolerance)
+        # A vertex that two pieces share is reported by the later one.
+        is_own = (seq - 1) // VERTICES_PER_PIECE == pieces
+        return bundle.drop_columns(["piece", "bundle"]).append_column("is_last", pa.array(closes)).filter(keep & is_own)
+
+    own = F.floor((F.col("seq") - 1) / VERTICES_PER_PIECE)
+    closed = F.floor(F.greatest(F.col("seq") - 2, F.lit(0)) / VERTICES_PER_PIECE)
+    return (
+        vertices.withColumn("piece", F.explode(F.sequence(closed, own)))
+        .withColumn("bundle", F.pmod(F.xxhash64(line, "piece"), count // VERTICES_PER_BUNDLE + 1))
+        .transform(spread, "bundle")
+        .groupBy("bundle")
+        .applyInArrow(thin, vertices.withColumn("is_last", F.lit(True)).schema.toNullable())
+    )

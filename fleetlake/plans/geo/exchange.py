@@ -27,20 +27,20 @@ PROPERTIES = {
 }
 
 
-def judge_features(raw: DataFrame) -> DataFrame:
+def check_features(raw: DataFrame) -> DataFrame:
     """Add each feature's `outcome`: 'loaded', or the first rule that it breaks."""
     first_vertex = F.get("shape", 0)
     faults = {
         "bad_rating": ~F.col("rating").between(0, 5),
         "outside_box": (F.col("layer") == "poi") & ~in_country(first_vertex.lon, first_vertex.lat),
     }
-    judged = raw.withColumn("outcome", F.coalesce(shape_fault(), first_label(faults, "loaded")))
+    checked = raw.withColumn("outcome", F.coalesce(shape_fault(), first_label(faults, "loaded")))
     claims_code = F.expr("layer = 'sensor' AND code IS NOT NULL AND outcome = 'loaded'")
-    claims = judged.where(claims_code)
+    claims = checked.where(claims_code)
     owners = broadcast_if_small(claims.groupBy("code").agg(F.min("feature_id").alias("owner")))
     outcome = F.expr("if(feature_id = owner, outcome, 'repeated_code')")
     settled = claims.join(owners, "code").withColumn("outcome", outcome)
-    return judged.where(~claims_code).unionByName(settled.drop("owner"))
+    return checked.where(~claims_code).unionByName(settled.drop("owner"))
 
 
 @job
@@ -50,12 +50,12 @@ def geo_feature_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes `features`, laid out by layer, `quarantine` and `outcome_counts`. Stored features are not added again.
     """
     folder = output_folder(spark, out_dir, "map")
-    judged = materialize(judge_features(read_table(spark, data_dir, "geo_features")))
-    loaded = judged.where("outcome = 'loaded'").drop("outcome")
+    checked = materialize(check_features(read_table(spark, data_dir, "geo_features")))
+    loaded = checked.where("outcome = 'loaded'").drop("outcome")
     StoredTable(folder / "features", partition_by=["layer"]).append_new(loaded, ["feature_id"])
-    StoredTable(folder / "quarantine").append_new(judged.where("outcome != 'loaded'"), ["feature_id"])
-    StoredTable(folder / "outcome_counts").replace(judged.groupBy("outcome").count())
-    return judged.select("feature_id", "layer", "outcome")
+    StoredTable(folder / "quarantine").append_new(checked.where("outcome != 'loaded'"), ["feature_id"])
+    StoredTable(folder / "outcome_counts").replace(checked.groupBy("outcome").count())
+    return checked.select("feature_id", "layer", "outcome")
 
 
 def read_geojson_shapes(spark: SparkSession, folder: str) -> DataFrame:

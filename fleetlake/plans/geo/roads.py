@@ -104,5 +104,5 @@ def road_route(
         destination = F.col("node") == routes.agg(F.max_by("node", F.struct("cost", "node"))).scalar()
     else:
         destination = (F.col("node_x") == to_x) & (F.col("node_y") == to_y)
-    steps = route_to(routes, destination).where("hops > 0")
-    return steps.selectExpr("hops AS step", "via AS road", "node_x", "node_y", "cost AS minutes").orderBy("step")
+    steps = route_to(routes, destination).where("step > 0")
+    return steps.selectExpr("step", "via AS road", "node_x", "node_y", "cost AS minutes").orderBy("step")

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT feature_id, layer, code, CASE
         WHEN layer NOT IN ('poi', 'hospital', 'sensor', 'route', 'road', 'zone') THEN 'bad_layer'
         WHEN coalesce(len(shape), 0) = 0 THEN 'no_shape'
@@ -16,4 +16,4 @@ SELECT feature_id, layer,
        if(verdict = 'loaded' AND layer = 'sensor' AND code IS NOT NULL
           AND feature_id > min(feature_id) OVER (PARTITION BY layer, code, verdict), 'repeated_code',
           verdict) AS outcome
-FROM judged
+FROM checked

@@ -80,4 +80,5 @@ def trace_thinning(spark: SparkSession, data_dir: str, tolerance: float = 0.001)
     """Thin each vehicle's trace for display, dropping only fixes within `tolerance` degrees of what remains."""
     fixes = read_fixes(spark, data_dir).select("vehicle_id", *TRACE_ORDER, "lon", "lat")
     numbered = ChunkedSequence(["vehicle_id"], TRACE_ORDER, floor_time("ts", HOUR)).running_sum(fixes, F.lit(1), "seq")
-    return simplify_lines(numbered.select("trace_id", "vehicle_id", "seq", "lon", "lat"), "vehicle_id", tolerance)
+    vertices = numbered.select("trace_id", "vehicle_id", "seq", "lon", "lat")
+    return simplify_lines(vertices, fixes.count(), "vehicle_id", tolerance)

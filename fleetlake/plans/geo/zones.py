@@ -72,11 +72,15 @@ def route_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For all zones that share a point: whether they touch, overlap, are equal, or one holds the other."""
     zones, a, b = outlines(features(spark, data_dir, "zone")), F.col("a.edges"), F.col("b.edges")
+    # Most neighbours' boxes only touch. Such zones can share no area, which spares them the overlay.
+    boxes_overlap = F.expr("""
+        a.box.west < b.box.east AND b.box.west < a.box.east AND a.box.south < b.box.north AND b.box.south < a.box.north
+    """)
     return (
         box_join(zones, zones)
         .where("a.feature_id < b.feature_id")
         .where(geometry.starts_inside(a, b) | geometry.starts_inside(b, a) | geometry.edges_meet(a, b))
-        .withColumn("kinds", geometry.overlay(a, b))
+        .withColumn("kinds", F.when(boxes_overlap, geometry.overlay(a, b)).otherwise(F.array()))
         .select(
             F.col("a.feature_id").alias("zone_a"),
             F.col("b.feature_id").alias("zone_b"),

@@ -40,8 +40,8 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
         "environment": not_among("environment", ENVIRONMENTS),
         "message": F.isnull("message"),
     }
-    judged = normalise(records.withColumn("original", F.struct("*")))
-    return judged.select("original.*", first_label(faults).alias("reject_reason"))
+    checked = normalise(records.withColumn("original", F.struct("*")))
+    return checked.select("original.*", first_label(faults).alias("reject_reason"))
 
 
 def correct_records(records: DataFrame, which: Column, field: str, value: str) -> DataFrame:
@@ -66,12 +66,12 @@ def app_log_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     already stored are skipped.
     """
     folder = output_folder(spark, out_dir, "app-logs")
-    judged = with_reject_reason(read_table(spark, data_dir, "app_logs"))
-    accepted = normalise(judged.where("reject_reason IS NULL")).drop("reject_reason")
+    checked = with_reject_reason(read_table(spark, data_dir, "app_logs"))
+    accepted = normalise(checked.where("reject_reason IS NULL")).drop("reject_reason")
     records = StoredTable(folder / "records", partition_by=["log_date"], sort_by=["logged_at"])
     records.append_new(accepted.withColumn("log_date", F.col("logged_at").cast("date")), ["log_id"])
     quarantine = StoredTable(folder / "quarantine")
-    quarantine.append_new(judged.where("reject_reason IS NOT NULL"), ["log_id"])
+    quarantine.append_new(checked.where("reject_reason IS NOT NULL"), ["log_id"])
     return (
         records.read()
         .unionByName(normalise(quarantine.read()), allowMissingColumns=True)

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT instance, schema_name, relation_name, dead_rows,
            100 * dead_rows / nullif(live_rows + dead_rows, 0) AS dead_pct,
            dead_rows > 100 AND 10000 * dead_rows >= 1995 * (live_rows + dead_rows) AS bloated,
@@ -8,5 +8,5 @@ WITH judged AS (
 )
 SELECT *, row_number() OVER (
               PARTITION BY instance ORDER BY bloated DESC, dead_rows DESC, schema_name, relation_name)::INT AS place
-FROM judged
+FROM checked
 WHERE bloated OR stale

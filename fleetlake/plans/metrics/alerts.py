@@ -52,9 +52,9 @@ def evaluate(points: DataFrame, keys: Sequence[str], conditions: Sequence[Condit
         )
         for condition in conditions
     ]
-    judged = points.select(*keys, "ts", rows_of(*verdicts)).where("fired_value IS NOT NULL")
+    checked = points.select(*keys, "ts", rows_of(*verdicts)).where("fired_value IS NOT NULL")
     max_hold = max(condition.hold_minutes for condition in conditions) * MINUTE
-    return firing_runs(judged, ["alert_name", "severity", *keys], max_hold, at_firing=["fired_value"])
+    return firing_runs(checked, ["alert_name", "severity", *keys], max_hold, at_firing=["fired_value"])
 
 
 @job

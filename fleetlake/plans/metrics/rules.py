@@ -63,7 +63,7 @@ class RuleSet:
     def max_hold(self) -> timedelta:
         return max(rule.hold_minutes for rule in self.rules) * MINUTE
 
-    def judge(self, samples: DataFrame) -> DataFrame:
+    def evaluate(self, samples: DataFrame) -> DataFrame:
         """One row per sample and rule that is about its series, saying whether it `meets` the rule."""
         verdicts = [
             record(rule_no=rule_no, hold_minutes=float(rule.hold_minutes), meets=rule.meets())

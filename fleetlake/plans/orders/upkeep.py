@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.columns import first_label, not_among, or_else
-from fleetlake.functions.times import DAY, interval
-from fleetlake.operators.ranking import first_per_group, newest, number_rows
+from fleetlake.functions.times import DAY, interval, time_literal
+from fleetlake.operators.ranking import first_per_group, number_rows
 from fleetlake.plans.orders.model import COMMIT_ORDER, ROW_VALUES, STATUSES, order_table_changes, row_image
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import read_table
@@ -104,27 +104,28 @@ def order_status_update(spark: SparkSession, data_dir: str, out_dir: str | None
         "unknown_order": F.isnull("status_change_id"),
         "applied": F.col("change_id") == F.col("status_change_id"),
     }
-    judged = requests.join(updated.read().select("order_id", "status_change_id"), "order_id", "left").select(
+    checked = requests.join(updated.read().select("order_id", "status_change_id"), "order_id", "left").select(
         "change_id", "order_id", "actor_id", "commit_ts", "status", first_label(outcomes, "superseded").alias("outcome")
     )
     access_log = StoredTable(folder / "access_log")
-    access_log.append_new(judged, ["change_id"])
+    access_log.append_new(checked, ["change_id"])
     return access_log.read()
 
 
 def plan_housekeeping(orders: DataFrame, cancelled_years: int, pending_days: int, batch_size: int) -> DataFrame:
     """Add each order's `outcome`, its `new_status` and, if it is processed, its `batch_no`."""
-    as_of, status, created_at = newest(orders, "created_at"), F.col("status"), F.col("created_at")
+    as_of = time_literal(orders.agg(F.max("created_at")).first()[0])
+    status, created_at = F.col("status"), F.col("created_at")
     due = {
         "purged": (status == "cancelado") & (created_at < as_of - F.make_ym_interval(F.lit(cancelled_years))),
         "processed": (status == "pendiente") & (created_at < as_of - interval(pending_days * DAY)),
     }
-    judged = orders.withColumn("outcome", first_label(due, "kept")).withColumn(
+    checked = orders.withColumn("outcome", first_label(due, "kept")).withColumn(
         "new_status", F.expr("CASE outcome WHEN 'kept' THEN status WHEN 'processed' THEN 'procesado' END")
     )
-    queue = number_rows(judged.where("outcome = 'processed'"), ["created_at", "order_id"], "row_no")
-    batched = queue.select(*judged.columns, F.ceil(F.col("row_no") / batch_size).alias("batch_no"))
-    return judged.where("outcome != 'processed'").unionByName(batched, allowMissingColumns=True)
+    queue = number_rows(checked.where("outcome = 'processed'"), ["created_at", "order_id"], "row_no")
+    batched = queue.select(*checked.columns, F.ceil(F.col("row_no") / batch_size).alias("batch_no"))
+    return checked.where("outcome != 'processed'").unionByName(batched, allowMissingColumns=True)
 
 
 @job

@@ -46,7 +46,7 @@ def threshold_alerts_stream(
         # Only runs that last into `affected` can change, and of those that have not fired, none is older than `recent`.
         affected = span.widened(before=MAX_GAP).onwards()
         recent = affected.widened(before=rules.max_hold + MAX_GAP)
-        runs = firing_runs(rules.judge(journal.during(recent)), RULE_SERIES, rules.max_hold)
+        runs = firing_runs(rules.evaluate(journal.during(recent)), RULE_SERIES, rules.max_hold)
         if alerts.exists():
             # A run that began before `recent` was seen only in part. It has fired, so its beginning is on record.
             older = alerts.during(affected).where(~recent.holds("active_at"))
@@ -68,7 +68,7 @@ def notifiable_moments(samples: DataFrame, rules: RuleSet) -> DataFrame:
     A warning is left out while a critical alert of the same name fires on its instance.
     """
     firing = (
-        rules.named(firing_points(rules.judge(samples), RULE_SERIES, rules.max_hold))
+        rules.named(firing_points(rules.evaluate(samples), RULE_SERIES, rules.max_hold))
         .groupBy("instance", "alert_name", (F.col("ts") + interval(GROUP_WAIT)).alias("sent_at"))
         .agg(F.expr("count_if(severity = 'critical') AS critical"), F.expr("count_if(severity = 'warning') AS warning"))
         .selectExpr(

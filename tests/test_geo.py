@@ -261,11 +261,12 @@ def test_thinned_traces_stay_near_the_track_and_keep_few_fixes(spark, data_dir):
     assert len(kept) <= 1.05 * budget
 
 
-def test_lines_longer_than_a_piece_are_thinned_without_a_seam(spark):
+def test_lines_longer_than_a_piece_are_thinned_without_a_seam(spark, monkeypatch):
+    monkeypatch.setattr("fleetlake.operators.simplify.VERTICES_PER_PIECE", 50)
     walk = np.random.default_rng(0).normal(size=(102, 2)).cumsum(axis=0)
     lengths = (1, 2, 50, 51, 100, 102)
     vertices = [(length, seq, *walk[seq - 1]) for length in lengths for seq in range(1, length + 1)]
     table = literal_table(spark, vertices, "line bigint, seq bigint, lon double, lat double")
-    kept = simplify_lines(table, "line", tolerance=2, piece_size=50).collect()
+    kept = simplify_lines(table, len(vertices), "line", tolerance=2).collect()
     for length in lengths:
         assert_thinned([row for row in kept if row.line == length], walk[:length], 2)
