@@ -19,12 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetlake.functions.columns import lookup
-from fleetlake.operators.joins import TILE, split_into_tiles
+from fleetlake.operators.joins import MAX_BROADCAST_BYTES, TILE, split_into_tiles
 from fleetlake.operators.ranking import top_per_group
 
 MAX_BROADCAST_QUERIES = 10_000
 TILE_ROWS = 4096
 QUERIES_PER_PRODUCT = 256
+TERMS_PER_PRODUCT = 1024
 
 _HIT_SCHEMA = """
     ranking string, query_id bigint, item_id bigint, rank_score double, score double,
@@ -48,6 +49,15 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
         return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _incidence(lists: pa.ChunkedArray, terms: pa.Array) -> np.ndarray:
+    """A row per list and a column per term, with 1 where the list holds the term."""
+    term = pc.index_in(pc.list_flatten(lists), terms).fill_null(-1).to_numpy()
+    row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+    holds = np.zeros((len(lists), len(terms)), dtype=np.float32)
+    holds[row[term >= 0], term[term >= 0]] = 1
+    return holds
+
+
 class Block:
     """Some queries against some items. Each measure is a matrix with a row per query and a column per item."""
 
@@ -88,18 +98,14 @@ class Block:
         return self.items[column].fill_null(False).to_numpy()
 
     def shared_terms(self, column: str) -> np.ndarray:
-        """The fraction of a query's terms that an item has too; 0 for a query without terms."""
-        vocabulary = pc.unique(pc.list_flatten(self.queries[column]))
-
-        def incidence(rows: pa.Table) -> np.ndarray:
-            term = pc.index_in(pc.list_flatten(rows[column]), vocabulary).fill_null(-1).to_numpy()
-            row = np.repeat(np.arange(len(rows)), pc.list_value_length(rows[column]).to_numpy())
-            has_term = np.zeros((len(rows), len(vocabulary)), dtype=np.float32)
-            has_term[row[term >= 0], term[term >= 0]] = 1
-            return has_term
-
-        asked = incidence(self.queries)
-        return (asked @ incidence(self.items).T) / np.maximum(asked.sum(axis=1, keepdims=True, dtype=np.float64), 1)
+        """The fraction of a query's distinct terms that an item has too; 0 for a query without terms."""
+        asked = pc.unique(pc.list_flatten(self.queries[column]))
+        in_both = asked.filter(pc.is_in(asked, pc.unique(pc.list_flatten(self.items[column]))))
+        shared = np.zeros((len(self.queries), len(self.items)))
+        for start in range(0, len(in_both), TERMS_PER_PRODUCT):
+            terms = in_both.slice(start, TERMS_PER_PRODUCT)
+            shared += _incidence(self.queries[column], terms) @ _incidence(self.items[column], terms).T
+        return shared / np.maximum(pc.list_value_length(self.queries[column]).to_numpy(), 1)[:, None]
 
 
 @dataclass(frozen=True)
@@ -211,7 +217,7 @@ def nearest(
     Up to `max_broadcast` query rows are sent to the items, which then are not shuffled at all.
     """
     few = queries.limit(max_broadcast + 1).toArrow()
-    if len(few) > max_broadcast:
+    if len(few) > max_broadcast or few.nbytes > MAX_BROADCAST_BYTES:
         return nearest_in_tiles(queries, items, rankings, carry, within)
     shared = queries.sparkSession.sparkContext.broadcast(few)
     schema = _hit_schema(items, carry)

@@ -73,6 +73,13 @@ def test_too_many_queries_to_broadcast_give_the_same_hits_in_tiles(spark, awkwar
     assert_rows(nearest(searches, documents, rankings, ["category"], max_broadcast=3), broadcast)
 
 
+@pytest.mark.parametrize("search", [retrieval.hybrid_search, recommendations.profile_recommendations])
+def test_term_matching_is_the_same_in_tiles_and_in_small_products(spark, awkward, monkeypatch, search):
+    for limit in ("MAX_BROADCAST_BYTES", "QUERIES_PER_PRODUCT", "TERMS_PER_PRODUCT"):
+        monkeypatch.setattr(vector_search, limit, 2)
+    assert_matches_sql(search(spark, awkward), search.__name__, awkward)
+
+
 def test_near_duplicates_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
     documents = Collection(data_dir, "document")
     cosine = documents.unit @ documents.unit.T
