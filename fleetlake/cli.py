@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import types
 import typing
 from collections.abc import Sequence
@@ -57,6 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("fleetlake").setLevel(logging.INFO)
     if hasattr(given, "files_per_batch"):
         given.pace = Pace(given.every_seconds, given.files_per_batch)
     options = {option.name: getattr(given, option.name) for option in _options(given.job)}

@@ -1 +1 @@
-"""Reusable transformations from DataFrames to DataFrames. None of them sends a whole key to a single task."""
+"""Reusable transformations from DataFrames to DataFrames. They expect that some keys are very large."""

@@ -14,6 +14,6 @@ WITH checked AS (
 )
 SELECT feature_id, layer,
        if(verdict = 'loaded' AND layer = 'sensor' AND code IS NOT NULL
-          AND feature_id > min(feature_id) OVER (PARTITION BY layer, code, verdict), 'repeated_code',
-          verdict) AS outcome
+          AND feature_id > min(feature_id) OVER (PARTITION BY layer, code, verdict),
+          'repeated_code', verdict) AS outcome
 FROM checked

@@ -12,7 +12,7 @@ reached AS (
     UNION
     SELECT zone_id FROM ({{points_in_zones}}) SEMI JOIN discs USING (feature_id)
 )
-SELECT feature_id, feature_name, city, population, row_number()
-    OVER (ORDER BY population DESC NULLS LAST, feature_id) AS place
+SELECT feature_id, feature_name, city, population,
+       row_number() OVER (ORDER BY population DESC NULLS LAST, feature_id) AS place
 FROM ({{usable_features}}) ANTI JOIN reached USING (feature_id)
 WHERE layer = 'zone' AND category = 'barrio'

@@ -7,7 +7,7 @@ WITH sums AS (
     GROUP BY feature_id, layer, x0, y0
 )
 SELECT feature_id, layer, length_km,
-       CASE WHEN has_area THEN abs(area) * (6371 * pi() / 180) ^ 2 * cos(radians(cy)) WHEN layer = 'zone'
-           THEN 0 END AS area_km2,
+       CASE WHEN has_area THEN abs(area) * (6371 * pi() / 180) ^ 2 * cos(radians(cy))
+            WHEN layer = 'zone' THEN 0 END AS area_km2,
        if(has_area, cx, NULL) AS centroid_lon, if(has_area, cy, NULL) AS centroid_lat
 FROM sums

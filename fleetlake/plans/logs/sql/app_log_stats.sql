@@ -9,5 +9,5 @@ WITH groups AS (
 SELECT dimension, if(dimension = 'all', 'all', name) AS member, records,
        100 * records / nullif((SELECT count(*) FROM app_logs), 0) AS pct, avg_ms, min_ms, max_ms
 FROM groups
-QUALIFY dimension != 'application' OR row_number()
-    OVER (PARTITION BY dimension ORDER BY records DESC, name NULLS LAST) <= 5
+QUALIFY dimension != 'application'
+     OR row_number() OVER (PARTITION BY dimension ORDER BY records DESC, name NULLS LAST) <= 5

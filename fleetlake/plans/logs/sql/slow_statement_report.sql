@@ -2,9 +2,9 @@ WITH lines AS (
     SELECT *, coalesce(starts_with(line_text, chr(9))
                        AND lag(line_no) OVER (PARTITION BY instance, file_path ORDER BY line_no) = line_no - 1, false)
                   AS continues,
-           regexp_extract(message, '(?s)^duration: (\d+(?:\.\d+)?) ms  (?:statement|execute [^:]*): (.*)',
-               ['ms', 'sql'])
-               AS timed
+           regexp_extract(
+               message, '(?s)^duration: (\d+(?:\.\d+)?) ms  (?:statement|execute [^:]*): (.*)',
+               ['ms', 'sql']) AS timed
     FROM ({{parsed_server_lines}})
 ),
 executions AS (

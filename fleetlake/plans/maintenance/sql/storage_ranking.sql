@@ -1,5 +1,5 @@
-SELECT instance, row_number() OVER (PARTITION BY instance ORDER BY total_bytes DESC, schema_name, relation_name)::INT
-    AS place,
+SELECT instance,
+       row_number() OVER (PARTITION BY instance ORDER BY total_bytes DESC, schema_name, relation_name)::INT AS place,
        schema_name, relation_name, total_bytes, index_bytes,
        sum(total_bytes) OVER (PARTITION BY instance, schema_name)::BIGINT AS schema_bytes,
        ({{size_as_text}}) AS size_text,

@@ -6,8 +6,8 @@ items (section, source, since) AS (
               WHERE w.wait_type = 'Lock' AND list_contains(w.blocked_by, b.pid)
     UNION ALL SELECT 'long_queries', instance, query_start FROM sessions WHERE state = 'active' AND age_s > 300
     UNION ALL SELECT 'backlog', origin, created_at FROM delivered WHERE NOT processed
-    UNION ALL SELECT 'recent_errors', origin, created_at FROM delivered WHERE is_error
-        AND created_at > as_of - INTERVAL 1 HOUR
+    UNION ALL SELECT 'recent_errors', origin, created_at FROM delivered
+              WHERE is_error AND created_at > as_of - INTERVAL 1 HOUR
 )
 SELECT section, count(source) AS findings, count(DISTINCT source) AS affected, min(since) AS oldest_at
 FROM unnest(['connections', 'busy', 'blocking', 'long_queries', 'backlog', 'recent_errors']) AS sections (section)

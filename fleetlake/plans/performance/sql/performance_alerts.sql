@@ -1,8 +1,8 @@
 WITH latest AS ({{current_statements}}),
 candidates AS (SELECT * FROM latest WHERE NOT contains(lower(query_text), 'pg_stat')),
 findings (instance, alert_type, snapshot_id, measure, is_critical) AS (
-    (SELECT instance, 'slow_query', snapshot_id, mean_ms, mean_ms >= 1000 FROM candidates WHERE mean_ms > 100
-        AND calls > 10
+    (SELECT instance, 'slow_query', snapshot_id, mean_ms, mean_ms >= 1000 FROM candidates
+     WHERE mean_ms > 100 AND calls > 10
      QUALIFY row_number() OVER (PARTITION BY instance ORDER BY mean_ms DESC, snapshot_id) <= 5)
     UNION ALL
     (SELECT instance, 'temp_files', snapshot_id, temp_blks, false FROM candidates WHERE temp_blks > 100

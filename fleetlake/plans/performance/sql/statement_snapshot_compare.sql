@@ -10,8 +10,8 @@ compared AS (
     FROM captures
     WINDOW past AS (PARTITION BY instance, queryid ORDER BY captured_at)
 )
-SELECT instance, row_number() OVER (PARTITION BY instance ORDER BY abs(change_pct) DESC NULLS LAST, queryid)::INT
-    AS place,
+SELECT instance,
+       row_number() OVER (PARTITION BY instance ORDER BY abs(change_pct) DESC NULLS LAST, queryid)::INT AS place,
        queryid, baseline_at, new_calls, delta_ms, change_pct
 FROM compared SEMI JOIN ({{current_statements}}) USING (instance, captured_at)
 WHERE new_calls > 0 AND abs(delta_ms) > 20

@@ -12,15 +12,16 @@ from fleetlake.plans.orders.model import as_table_rows, initial_versions, replay
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import read_table
+from fleetlake.sources.timed import TimedTable
 from fleetlake.sources.workspace import output_folder
 
 
 @job
 def order_audit_trail(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep one `audit` table for all order tables, with the deleted or the new row of each change as JSON."""
+    changes = read_table(spark, data_dir, "order_changes")
     entries = (
-        read_table(spark, data_dir, "order_changes")
-        .where("op IN ('I', 'U', 'D')")
+        changes.where("op IN ('I', 'U', 'D')")
         .select(
             "change_id",
             "target_table",
@@ -32,9 +33,10 @@ def order_audit_trail(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
         .distinct()
     )
-    audit = StoredTable(output_folder(spark, out_dir, "order-audit") / "audit")
-    audit.append_new(entries, ["change_id"])
-    return audit.read()
+    audit = TimedTable(output_folder(spark, out_dir, "order-audit") / "audit", "commit_ts")
+    if span := audit.span_to_update(changes):
+        audit.add_unseen(entries, ["change_id"], span)
+    return audit.during()
 
 
 class Snapshots:

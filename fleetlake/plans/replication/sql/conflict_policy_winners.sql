@@ -11,8 +11,8 @@ views AS (
     FROM writes own JOIN writes other USING (target_table, order_id),
          unnest(['last_update_wins', 'first_update_wins', 'apply_remote', 'keep_local']) AS policies (policy)
     WHERE abs(own.nth - other.nth) = 1 AND own.node != other.node
-      AND coalesce(if(own.nth < other.nth, own.replicated_at > other.commit_ts, other.replicated_at > own.commit_ts),
-          true)
+      AND coalesce(
+          if(own.nth < other.nth, own.replicated_at > other.commit_ts, other.replicated_at > own.commit_ts), true)
 )
 SELECT v.* EXCLUDE (nth), w.change_id AS winner_change_id, w.op AS winner_op,
        w.new_status AS winner_status, w.new_total AS winner_total

@@ -11,8 +11,8 @@ WITH members AS (
 ),
 positions AS (
     SELECT *, [CASE WHEN regexp_full_match(t, '[0-9a-fA-F]{1,7}/[0-9a-fA-F]{1,8}')
-                    THEN ('0x' || split_part(t, '/', 1))::BIGINT * 4294967296 + ('0x' || split_part(t, '/',
-                        2))::BIGINT END
+                    THEN ('0x' || split_part(t, '/', 1))::BIGINT * 4294967296
+                       + ('0x' || split_part(t, '/', 2))::BIGINT END
                FOR t IN texts] AS p
     FROM members
 )

@@ -12,8 +12,8 @@ scored AS (
     SELECT s.record_id AS search_id, d.record_id, list_cosine_similarity(s.embedding, vector) AS similarity, revision_id
     FROM usable s, refreshed d WHERE s.kind = 'search'
 )
-SELECT search_id, row_number() OVER (PARTITION BY search_id ORDER BY round(similarity, 6) DESC, record_id)::INT
-    AS place,
+SELECT search_id,
+       row_number() OVER (PARTITION BY search_id ORDER BY round(similarity, 6) DESC, record_id)::INT AS place,
        record_id, similarity, revision_id
 FROM scored
 QUALIFY place <= 3

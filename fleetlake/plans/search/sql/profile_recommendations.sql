@@ -13,10 +13,12 @@ tastes AS (
     GROUP BY profile_id
     HAVING bool_or(mean != 0)
 ),
-scored AS (SELECT *, list_cosine_similarity(taste, embedding) AS affinity FROM tastes JOIN offers USING (profile_id)
-WHERE NOT seen)
-SELECT profile_id, row_number() OVER (PARTITION BY profile_id ORDER BY round(affinity, 6) DESC, record_id)::INT
-    AS place,
+scored AS (
+    SELECT *, list_cosine_similarity(taste, embedding) AS affinity
+    FROM tastes JOIN offers USING (profile_id) WHERE NOT seen
+)
+SELECT profile_id,
+       row_number() OVER (PARTITION BY profile_id ORDER BY round(affinity, 6) DESC, record_id)::INT AS place,
        record_id, price, affinity
 FROM scored
 QUALIFY place <= 5

@@ -7,8 +7,8 @@ WITH retrieved AS (
 contexts AS (
     SELECT search_id, string_agg(
         if(kind = 'chunk', '[Fragmento ' || place || ' — relevancia ' || relevance || ']' || chr(10),
-           '[FAQ — relevancia ' || relevance || ']' || chr(10) || 'P: ' || title || chr(10) || 'R: ') || coalesce(body,
-           ''),
+           '[FAQ — relevancia ' || relevance || ']' || chr(10) || 'P: ' || title || chr(10) || 'R: ')
+        || coalesce(body, ''),
         chr(10) || chr(10) ORDER BY kind, place) AS context
     FROM retrieved GROUP BY search_id
 )

@@ -11,6 +11,7 @@ A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -23,6 +24,8 @@ from fleetlake.sources.files import SharedPath
 from fleetlake.sources.tables import literal_table
 from fleetlake.sources.workspace import estimated_bytes
 
+log = logging.getLogger(__name__)
+
 # Picks partitions by their path, such as 'day=2025-04-01'.
 PartitionFilter = Callable[[str], bool]
 
@@ -182,6 +185,7 @@ class StoredTable:
         (self.root / self._version_file(version)).publish_text(json.dumps(version))
         self._own_paths.add(self._version_file(version))
         self._version = version
+        log.info("%s is at version %d", self.root, version["number"])
 
     @staticmethod
     def _version_file(version: dict) -> str:

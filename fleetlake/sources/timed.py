@@ -3,47 +3,76 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import DAY, time_literal
+from fleetlake.functions.times import DAY, HOUR, floor_time, time_literal
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.stored import StoredTable
 
 LONGEST_HOURLY_WRITE = 2 * DAY
+# A span leaves out at most this many gaps, the longest ones, which keeps its filter short.
+MAX_GAPS = 8
+
+
+def _period_name(time: datetime, like: str) -> str:
+    """The partition of a time, cut to the same precision as another: a day or an hour."""
+    return f"period={time.isoformat()}"[: len(like)]
 
 
 @dataclass(frozen=True)
 class Span:
-    """A stretch of time that includes both of its ends. An open-ended one also includes all time after `last`."""
+    """The time from `first` to `last`, both included, without the insides of `gaps`.
+
+    An open-ended span also includes all time after `last`.
+    """
 
     first: datetime = datetime.min
     last: datetime = datetime.max
+    gaps: tuple[tuple[datetime, datetime], ...] = ()
     open_ended: bool = False
 
     @staticmethod
     def of(rows: DataFrame, time: str) -> "Span | None":
-        """The span of a time column; None if it has no values."""
-        first, last = rows.agg(F.min(time), F.max(time)).first()
-        return first and Span(first, last)
+        """The span of a non-null time column; None without rows. A straggler adds only its own time."""
+        by_hour = rows.groupBy(floor_time(time, HOUR))
+        hours = sorted(by_hour.agg(F.min(time).alias("first"), F.max(time).alias("last")).collect())
+        gaps = [(earlier.last, later.first) for earlier, later in pairwise(hours) if later.first - earlier.last > HOUR]
+        longest = sorted(gaps, key=lambda gap: gap[1] - gap[0])[-MAX_GAPS:]
+        return Span(hours[0].first, hours[-1].last, tuple(longest)) if hours else None
+
+    @property
+    def length(self) -> timedelta:
+        return self.last - self.first - sum((end - start for start, end in self.gaps), timedelta())
 
     def widened(self, before: timedelta = timedelta(), after: timedelta = timedelta()) -> "Span":
-        """The span with more time at either end, as far as the calendar goes."""
-        first = self.first - min(before, self.first - datetime.min)
-        return replace(self, first=first, last=self.last + min(after, datetime.max - self.last))
+        """The span with more time before and after each of its stretches, as far as the calendar goes."""
+        return replace(
+            self,
+            first=self.first - min(before, self.first - datetime.min),
+            last=self.last + min(after, datetime.max - self.last),
+            gaps=tuple((start + after, end - before) for start, end in self.gaps if end - start > before + after),
+        )
 
     def onwards(self) -> "Span":
-        return replace(self, open_ended=True)
+        return replace(self, gaps=(), open_ended=True)
 
     def holds(self, time: str) -> Column:
-        since = F.col(time) >= time_literal(self.first)
-        return since if self.open_ended else since & (F.col(time) <= time_literal(self.last))
+        moment = F.col(time)
+        inside = moment >= time_literal(self.first)
+        for start, end in self.gaps:
+            inside &= (moment <= time_literal(start)) | (moment >= time_literal(end))
+        return inside if self.open_ended else inside & (moment <= time_literal(self.last))
 
     def touches(self, partition: str) -> bool:
-        """Whether a partition of a `TimedTable`, which is named by the beginning of an ISO time, overlaps the span."""
-        first, last = (f"period={end.isoformat()}"[: len(partition)] for end in (self.first, self.last))
-        return first <= partition and (self.open_ended or partition <= last)
+        """Whether a partition of a `TimedTable` overlaps the span."""
+        name = partial(_period_name, like=partition)
+        if any(name(start) < partition < name(end) for start, end in self.gaps):
+            return False
+        return name(self.first) <= partition and (self.open_ended or partition <= name(self.last))
 
 
 ALL_TIME = Span()
@@ -62,7 +91,7 @@ class TimedTable(StoredTable):
 
     def _in_periods(self, rows: DataFrame, span: Span) -> DataFrame:
         period = F.col(self.time).cast("date").cast("string")
-        if span.last - span.first <= LONGEST_HOURLY_WRITE:
+        if span.length <= LONGEST_HOURLY_WRITE:
             period = F.concat(period, F.lit("T"), F.lpad(F.hour(self.time).cast("string"), 2, "0"))
         return rows.withColumn("period", period)
 

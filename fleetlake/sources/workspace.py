@@ -1,7 +1,9 @@
 """Where jobs keep their output and their intermediate results: always storage that outlives an executor."""
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fleetlake-")
-    if not context.getCheckpointDir():
+    if posixpath.normpath(urlparse(folder).path or "/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
 

@@ -5,8 +5,8 @@ WITH RECURSIVE rules (alert_name, severity, metric, above, hold) AS (VALUES
     ('SlotInactive', 'warning', 'pg_replication_slots_active', NULL, 5)
 ),
 points AS (
-    SELECT *, coalesce(sample_value > above, sample_value = 0) AS meets FROM ({{finite_samples}})
-        JOIN rules USING (metric)
+    SELECT *, coalesce(sample_value > above, sample_value = 0) AS meets
+    FROM ({{finite_samples}}) JOIN rules USING (metric)
 ),
 firing AS (
     SELECT instance, alert_name, severity, ts, count(*) AS alerts

@@ -38,7 +38,7 @@ def vehicle_geofence_stream(
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if span := Span.of(batch, "ts"):
             positions.merge(batch)
-            retained = Span(Span.of(positions.read(), "ts").last).widened(before=history_days * DAY)
+            retained = Span(positions.read().agg(F.max("ts")).first()[0]).widened(before=history_days * DAY)
             history.purge_before(retained.first)
             history.add_unseen(batch.where(retained.holds("ts")), ["trace_id"], span)
 

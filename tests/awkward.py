@@ -81,9 +81,8 @@ class Maker(random.Random):
                 values["pg_stat_database_blks_hit", 'datname="x"'] = counter * 5
                 values["pg_stat_database_blks_read", 'datname="x"'] = counter
                 values["pg_database_size_bytes", 'datname="x"'] = counter
-                values["pg_postmaster_start_time_seconds", ""] = (
-                    ts - datetime(1970, 1, 1)
-                ).total_seconds() - self._one(59.5, 60, 900)
+                started_at = ts - timedelta(seconds=self._one(59.5, 60, 900))
+                values["pg_postmaster_start_time_seconds", ""] = (started_at - datetime(1970, 1, 1)).total_seconds()
                 for (metric, labels), value in values.items():
                     value = self._one(None, NAN, INF) if self.random() < 0.01 else value
                     yield from self._with_copies(
@@ -129,9 +128,8 @@ class Maker(random.Random):
         level = self._one(
             "LOG", "LOG", "LOG", "LOG", "LOG", "ERROR", "FATAL", "PANIC", "WARNING", "DEBUG", "HINT", "log"
         )
-        time, pid = self._time_text() + self._one("", "", "", ".250", ".25"), self._one(
-            7, 42, 42, 999999999, 1234567890
-        )
+        time = self._time_text() + self._one("", "", "", ".250", ".25")
+        pid = self._one(7, 42, 42, 999999999, 1234567890)
         return f"{time} UTC [{pid}] {identity}{level}:{self._one('  ', '  ', '  ', ' ', '')}{message}"
 
     def log_lines(self) -> Iterator[dict]:

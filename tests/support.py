@@ -92,10 +92,8 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the job's plain SQL."""
     actual, expected = result.toArrow(), run_sql(plain_sql(name), data_dir)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
-    for found, wanted in zip(actual.schema, expected.schema, strict=True):
-        assert getattr(found.type, "value_type", found.type) == getattr(
-            wanted.type, "value_type", wanted.type
-        ), (found, wanted)
+    found, wanted = ([getattr(kind, "value_type", kind) for kind in table.schema.types] for table in (actual, expected))
+    assert found == wanted, f"{found} != {wanted}"
     assert_rows(actual, _tuples(expected))
 
 

@@ -35,6 +35,15 @@ def test_chunked_sequences_carry_values_across_chunks_and_over_empty_ones(spark)
         assert_rows(scan(table, F.col("value"), "result"), [(*row[:3], row[place]) for row in expected])
 
 
+def test_a_single_key_is_windowed_in_all_partitions(spark):
+    unmerged = spark.newSession()
+    unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = unmerged.range(10_000).withColumn("key", F.expr("id div 10000"))
+    summed = ChunkedSequence(["key"], ["id"], F.expr("id div 100")).running_sum(rows, F.lit(1), "n")
+    per_task = summed.where("n = id + 1").select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(row["count"] for row in per_task) == 10_000 and max(row["count"] for row in per_task) < 4_000
+
+
 def test_rows_are_numbered_across_ranges_even_if_most_share_the_first_sort_key(spark):
     unmerged = spark.newSession()
     unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,18 @@ def test_output_goes_to_a_new_folder_on_shared_storage_unless_one_is_named(spark
     assert str(output_folder(spark, "/somewhere/else/", "job")) == "/somewhere/else"
 
 
+def test_a_cluster_without_a_shared_folder_is_refused_and_a_named_one_is_used():
+    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    cluster.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf.get.return_value = "hdfs:///scratch/"
+    assert shared_folder(cluster) == "hdfs:///scratch/"
+    cluster.sparkContext.getCheckpointDir.return_value = "hdfs://namenode/scratch/1234"
+    shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch/")
+
+
 def test_the_bulk_terminator_is_not_data(spark, tmp_path):
     (tmp_path / "dump.txt").write_text("1\t\\\\.\n2\t\\N\n3\t\n4\t\\\\t\\t\n\\.\n")
     restored = read_bulk_text(spark, str(tmp_path), "id int, note string").drop("dump_line")

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 import pytest
@@ -13,6 +14,7 @@ from fleetlake.streaming.alerts import alert_notifications_stream, threshold_ale
 from fleetlake.streaming.changes import change_apply_stream, multi_writer_merge_stream
 from fleetlake.streaming.events import event_ingest_rate_stream, live_error_rate_stream, user_sessions_stream
 from fleetlake.streaming.logs import server_log_ingest_stream
+from fleetlake.streaming.metrics import counter_rates_stream
 from fleetlake.streaming.runner import Pace
 from fleetlake.streaming.vehicles import vehicle_geofence_stream
 from tests.awkward import START, awkward_rows
@@ -54,7 +56,7 @@ def forget_last_commit(out_dir) -> None:
         path.unlink(missing_ok=True)
 
 
-def gauge(metric: str, value: float, minutes: range, labels: str = "") -> list[dict]:
+def gauge(metric: str, value: float, minutes: Iterable[int], labels: str = "") -> list[dict]:
     times = (START + timedelta(minutes=minute) for minute in minutes)
     return [dict(instance="db", metric=metric, labels=labels, ts=ts, sample_value=value) for ts in times]
 
@@ -87,6 +89,20 @@ def test_result_survives_late_rows_a_restart_and_a_repeated_batch(spark, tmp_pat
     side_by_side(request, check)
 
 
+def test_a_straggler_does_not_rewrite_the_days_between_it_and_the_rest_of_its_batch(spark, tmp_path):
+    def commits(minutes):
+        return gauge("pg_stat_database_xact_commit", 5, minutes)
+
+    day, out_dir = 24 * 60, str(tmp_path / "out")
+    history = [row for start in (0, day, 2 * day) for row in commits(range(start, start + 4, 2))]
+    counter_rates_stream(spark, add_rows(tmp_path, "metric_samples", history), out_dir)
+    (middle_day,) = (folder for folder in stored(spark, tmp_path / "out" / "rates").folders if "03-30" in folder)
+
+    data_dir = add_rows(tmp_path, "metric_samples", commits([1, 2 * day + 4]))
+    assert_matches_sql(counter_rates_stream(spark, data_dir, out_dir), "counter_rates_stream", data_dir)
+    assert middle_day in stored(spark, tmp_path / "out" / "rates").folders
+
+
 def test_a_long_alert_keeps_its_beginning_across_batches(spark, tmp_path):
     rule = dict(alert_name="Hot", severity="warning", metric="heat", comparison=">=", threshold=9, hold_minutes=20)
     (tmp_path / "rules.json").write_text(json.dumps([rule]))
