@@ -4,7 +4,7 @@ import itertools
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.sources.workspace import materialize
@@ -47,3 +47,26 @@ def walk_paths(roots: DataFrame, edges: DataFrame, graph: Sequence[str], max_dep
                 break
         paths = _extend(paths, moves, graph, depth + 1)
     return reduce(DataFrame.union, finished, paths).selectExpr(*graph, "last.*", "path", "size(path) - 1 AS depth")
+
+
+def follow_links(
+    starts: DataFrame, links: DataFrame, graph: Sequence[str], as_long_as: Column | None = None
+) -> DataFrame:
+    """Each row of `starts` at every `node` that it reaches, its own included, with the `steps` taken.
+
+    `links` gives a `node` of a graph at most one `next`, and has no cycles. A chain ends before the first node at
+    which `as_long_as` fails; the condition must then also fail at all later ones.
+
+    The known part of every chain and the reach of the links double together, so n steps take log n joins, and a long
+    chain is spread over all tasks.
+    """
+    at, reach = [*graph, "node"], 1
+    reached = materialize(starts.withColumn("steps", F.lit(0)))
+    while True:
+        moved = reached.join(links, at).withColumns({"node": F.col("next"), "steps": F.col("steps") + reach})
+        ahead = materialize((moved if as_long_as is None else moved.where(as_long_as)).select(*reached.columns))
+        if ahead.isEmpty():
+            return reached
+        onward = links.select(*graph, F.col("node").alias("next"), F.col("next").alias("next_but_one"))
+        links = materialize(links.join(onward, [*graph, "next"]).select(*at, F.col("next_but_one").alias("next")))
+        reached, reach = reached.union(ahead), 2 * reach

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import broadcast_if_few, spread
+from fleetlake.operators.paths import follow_links
 from fleetlake.operators.ranking import first_per_group, number_rows
 from fleetlake.sources.workspace import materialize
 
 # Tiles are sized to give every core one, within these bounds.
-MIN_TILE_EDGES = 10_000
+MIN_TILE_EDGES = 25_000
 MAX_TILE_EDGES = 250_000
 
 _LABEL = ["node", "cost", "hops", "via", "parent"]
@@ -85,14 +86,8 @@ def shortest_paths(edges: DataFrame, origin: DataFrame, locality: Sequence[Colum
 def route_to(labels: DataFrame, destination: Column) -> DataFrame:
     """The rows of `shortest_paths` on the route to the node that meets `destination`, each with its `step` from 0.
 
-    The known part of the route and the reach of the parent links double together, so n steps take log n joins. An
-    unreachable destination gives no rows.
+    An unreachable destination gives no rows.
     """
-    on_route = materialize(labels.where(destination).select("node", F.lit(0).alias("to_go")))
-    jumps, reach = labels.where("parent IS NOT NULL").select("node", "parent"), 1
-    while (known := on_route.count()) == reach:
-        earlier = on_route.join(jumps, "node").select("parent", F.col("to_go") + reach)
-        on_route = materialize(on_route.union(earlier))
-        doubled = jumps.join(jumps.toDF("parent", "grandparent"), "parent")
-        jumps, reach = materialize(doubled.selectExpr("node", "grandparent AS parent")), 2 * reach
-    return labels.join(on_route, "node").withColumn("step", known - 1 - F.col("to_go")).drop("to_go")
+    parents = labels.where("parent IS NOT NULL").selectExpr("node", "parent AS next")
+    backwards = follow_links(labels.where(destination).select("node"), parents, graph=[])
+    return labels.join(backwards, "node").withColumn("step", backwards.count() - 1 - F.col("steps")).drop("steps")

@@ -1,18 +1,16 @@
 """Threshold alerts on metric streams, and the notifications that they cause."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.columns import lookup, or_else
-from fleetlake.functions.times import HOUR, interval, time_literal
+from fleetlake.functions.columns import lookup
+from fleetlake.functions.times import HOUR, MICROSECOND, interval, time_literal
 from fleetlake.operators.alerting import MAX_GAP, firing_points, firing_runs
-from fleetlake.operators.sequences import with_lookback, within_chunk
+from fleetlake.operators.paths import follow_links
+from fleetlake.operators.sequences import as_of_join, with_lookback, within_chunk
 from fleetlake.plans.metrics.rules import ALERT_RULES, NOTIFICATION_RULES, RuleSet
 from fleetlake.plans.metrics.samples import SAMPLE, measured
 from fleetlake.sources.timed import Span, TimedTable
@@ -63,9 +61,10 @@ def threshold_alerts_stream(
 
 
 def notifiable_moments(samples: DataFrame, rules: RuleSet) -> DataFrame:
-    """Every `sent_at` at which a group could notify: how many `alerts` fire, and whether it `is_new` after a silence.
+    """Every `sent_at` at which a group could notify: how many `alerts` fire, and the `previous` such time.
 
-    A warning is left out while a critical alert of the same name fires on its instance.
+    `previous` is null after a silence. A warning is left out while a critical alert of the same name fires on its
+    instance.
     """
     firing = (
         rules.named(firing_points(rules.evaluate(samples), RULE_SERIES, rules.max_hold))
@@ -82,39 +81,35 @@ def notifiable_moments(samples: DataFrame, rules: RuleSet) -> DataFrame:
     previous = F.lag("sent_at").over(within_chunk(ALERT_GROUP, "sent_at"))
     return (
         with_lookback(firing, "sent_at", MAX_GAP)
-        .withColumn("is_new", or_else(F.col("sent_at") > previous + interval(MAX_GAP), True))
+        .withColumn("previous", F.when(F.col("sent_at") <= previous + interval(MAX_GAP), previous))
         .where("NOT is_copy")
-        .select(*firing.columns, "is_new")
+        .select(*firing.columns, "previous")
     )
 
 
-def pace_notifications(moments: DataFrame) -> DataFrame:
-    """Keep the moments that are new, and then each first one that is a full repeat interval after the last kept.
+def _repeat_links(moments: DataFrame) -> DataFrame:
+    """For each moment as `node`, the `next` one at which a notification sent then would be repeated."""
+    repeat_after = lookup("severity", {severity: interval(length) for severity, length in REPEAT_AFTER.items()})
+    # The first moment at or after a time is the one whose `previous` is the last before that time.
+    just_before_due = F.col("sent_at") + repeat_after - interval(MICROSECOND)
+    probes = moments.select(*ALERT_GROUP, "node", just_before_due.alias("time"))
+    successors = moments.where("previous IS NOT NULL").selectExpr(*ALERT_GROUP, "previous AS time", "node AS next")
+    matched = as_of_join(probes, successors, ALERT_GROUP, "time", MAX_GAP)
+    return matched.where("match.next.sent_at > time").select(*ALERT_GROUP, "node", "match.next")
 
-    Each choice depends on the one before, so a task streams through the sorted moments of its groups and remembers
-    one time. A group has one moment per scrape, however many series fire in it, and must begin with a new one.
-    """
 
-    def keep_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_repeat = np.datetime64("NaT")
-        for batch in batches:
-            sent_at, repeat_at = batch["sent_at"].to_numpy(), batch["repeat_at"].to_numpy()
-            due, start = [], 0
-            for new in [*np.flatnonzero(batch["is_new"]), len(batch)]:
-                # Jump from repeat to repeat. Once none is left before the next new moment, the jump lands on that.
-                while start <= new:
-                    start += np.searchsorted(sent_at[start:new], next_repeat)
-                    if start < len(batch):
-                        due.append(start)
-                        next_repeat = repeat_at[start]
-                    start += 1
-            yield batch.take(pa.array(due, pa.int64()))
+def pace_notifications(moments: DataFrame) -> DataFrame:
+    """Keep each moment that ends a silence, and then each first one that is a full repeat interval after the last kept.
 
-    repeat_after = lookup("severity", {severity: interval(length) for severity, length in REPEAT_AFTER.items()})
-    timed = moments.withColumn("repeat_at", F.col("sent_at") + repeat_after)
-    in_order = timed.repartition(*ALERT_GROUP).sortWithinPartitions(*ALERT_GROUP, "sent_at")
-    return in_order.mapInArrow(keep_due, timed.schema.toNullable()).selectExpr(
-        *ALERT_GROUP, "sent_at", "if(is_new, 'new', 'repeat') AS reason", "alerts"
+    Each choice depends on the one before, but only through links that can all be worked out at once.
+    """
+    moments = materialize(moments.withColumn("node", F.struct("sent_at", "alerts")))
+    # Silences are longer than `MAX_GAP`, so a group has few openings however often it is scraped.
+    next_opening = F.lead("sent_at").over(Window.partitionBy(*ALERT_GROUP).orderBy("sent_at"))
+    openings = moments.where("previous IS NULL").select(*ALERT_GROUP, "node", next_opening.alias("next_opening"))
+    unbroken = F.expr("next_opening IS NULL OR node.sent_at < next_opening")
+    return follow_links(openings, materialize(_repeat_links(moments)), ALERT_GROUP, unbroken).selectExpr(
+        *ALERT_GROUP, "node.sent_at", "if(steps = 0, 'new', 'repeat') AS reason", "node.alerts"
     )
 
 
@@ -139,10 +134,10 @@ def alert_notifications_stream(
         moments = notifiable_moments(journal.during(recent), rules).where(affected.holds("sent_at"))
         for severity, outbox in outboxes.items():
             if outbox.exists():
-                # Earlier notifications stand. They re-enter as new moments only to restart their group's interval.
-                sent = outbox.before(affected, REPEAT_AFTER[severity] + MAX_GAP).withColumn("is_new", F.lit(True))
-                moments = moments.unionByName(sent.select(*moments.columns))
-        notifications = materialize(pace_notifications(moments))
+                # Earlier notifications stand. They re-enter as openings only to restart their group's interval.
+                sent = outbox.before(affected, REPEAT_AFTER[severity] + MAX_GAP).drop("reason")
+                moments = moments.unionByName(sent, allowMissingColumns=True)
+        notifications = pace_notifications(moments)
         for severity, outbox in outboxes.items():
             outbox.replace_span(notifications.where(F.col("severity") == severity), affected)
 
