@@ -27,8 +27,11 @@ PROPERTIES = {
 }
 
 
-def check_features(raw: DataFrame) -> DataFrame:
-    """Add each feature's `outcome`: 'loaded', or the first rule that it breaks."""
+def check_features(raw: DataFrame, already_loaded: DataFrame) -> DataFrame:
+    """Add each feature's `outcome`: 'loaded', or the first rule that it breaks.
+
+    A sensor code stays with the sensor that was loaded under it earlier, and otherwise goes to the smallest id.
+    """
     first_vertex = F.get("shape", 0)
     faults = {
         "bad_rating": ~F.col("rating").between(0, 5),
@@ -37,7 +40,9 @@ def check_features(raw: DataFrame) -> DataFrame:
     checked = raw.withColumn("outcome", F.coalesce(shape_fault(), first_label(faults, "loaded")))
     claims_code = F.expr("layer = 'sensor' AND code IS NOT NULL AND outcome = 'loaded'")
     claims = checked.where(claims_code)
-    owners = broadcast_if_small(claims.groupBy("code").agg(F.min("feature_id").alias("owner")))
+    holders = already_loaded.where("layer = 'sensor'").selectExpr("code", "false AS is_new", "feature_id")
+    rivals = holders.union(claims.selectExpr("code", "true", "feature_id"))
+    owners = broadcast_if_small(rivals.groupBy("code").agg(F.expr("min((is_new, feature_id)).feature_id AS owner")))
     outcome = F.expr("if(feature_id = owner, outcome, 'repeated_code')")
     settled = claims.join(owners, "code").withColumn("outcome", outcome)
     return checked.where(~claims_code).unionByName(settled.drop("owner"))
@@ -50,9 +55,9 @@ def geo_feature_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes `features`, laid out by layer, `quarantine` and `outcome_counts`. Stored features are not added again.
     """
     folder = output_folder(spark, out_dir, "map")
-    checked = materialize(check_features(read_table(spark, data_dir, "geo_features")))
-    loaded = checked.where("outcome = 'loaded'").drop("outcome")
-    StoredTable(folder / "features", partition_by=["layer"]).append_new(loaded, ["feature_id"])
+    raw, loaded = read_table(spark, data_dir, "geo_features"), StoredTable(folder / "features", partition_by=["layer"])
+    checked = materialize(check_features(raw, loaded.read() if loaded.exists() else raw.limit(0)))
+    loaded.append_new(checked.where("outcome = 'loaded'").drop("outcome"), ["feature_id"])
     StoredTable(folder / "quarantine").append_new(checked.where("outcome != 'loaded'"), ["feature_id"])
     StoredTable(folder / "outcome_counts").replace(checked.groupBy("outcome").count())
     return checked.select("feature_id", "layer", "outcome")

@@ -87,13 +87,17 @@ def snapshot_backup(
     tables: Sequence[str] = ("shop_orders", "order_changes", "app_logs"),
     retention_days: int = 7,
     dry_run: bool = False,
+    verify_only: bool = False,
 ) -> DataFrame:
     """Back up whole tables, prove that the backup restores, and drop the backups that are past retention.
 
     Old backups are dropped only if every table of the new one passes. A dry run describes the sources, logs what it
-    would drop, and writes nothing.
+    would drop, and writes nothing. `verify_only` just checks the newest backup in `out_dir` again.
     """
     backup_set, now = BackupSet(output_folder(spark, out_dir, "backups")), utc_now()
+    if verify_only:
+        return literal_table(spark, backup_set.verify_newest(), REPORT_SCHEMA)
+
     sources = {name: read_table(spark, data_dir, name) for name in tables}
     expired = backup_set.expired(retention_days * DAY, now)
     log.info("backups past retention: %s", ", ".join(map(str, expired)) or "none")

@@ -169,6 +169,16 @@ def test_loading_features_and_drawing_zones_again_adds_nothing(spark, awkward, t
     assert_matches_sql(rings, "poi_influence_zones", awkward)
 
 
+def test_a_later_load_cannot_take_a_stored_sensors_code(spark, tmp_path):
+    for delivery, codes in enumerate([{5: "S"}, {1: "S", 2: "T", 5: "S"}]):
+        sensors = [
+            dict(feature_id=key, layer="sensor", code=code, shape=[dict(lon=0, lat=0)]) for key, code in codes.items()
+        ]
+        data_dir = add_rows(tmp_path / str(delivery), "geo_features", sensors)
+        outcomes = exchange.geo_feature_load(spark, data_dir, str(tmp_path / "out"))
+    assert_rows(outcomes.drop("layer"), [(1, "repeated_code"), (2, "loaded"), (5, "loaded")])
+
+
 def assert_cheapest_routes(found: dict, edges: list[tuple], origin) -> None:
     """`found` maps each node to its cost and last edge; `edges` are (id, source, target, weight)."""
     costs = {origin: 0.0}

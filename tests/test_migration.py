@@ -125,7 +125,8 @@ def test_damaged_and_missing_backup_files_fail(spark, tmp_path):
     # Deliberate damage.
     next((folder / "damaged").glob("*.parquet")).write_bytes(b"not parquet any more")
     next((folder / "short").glob("*.parquet")).unlink()
-    findings = {name: (rows, result) for name, _, _, rows, _, result in backups.verify_newest()}
+    report = snapshot_backup(spark, "no sources needed", str(tmp_path), verify_only=True).collect()
+    findings = {row.table_name: (row.restored_rows, row.result) for row in report}
     assert findings == {"sound": (10, "PASS"), "damaged": (None, "FAIL"), "short": (5, "FAIL")}
 
 
