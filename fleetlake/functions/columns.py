@@ -1,6 +1,6 @@
 """Small expressions that most jobs need."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ def or_else(value: ColumnOrName, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once per row even where the body uses it inside a lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
 def first_label(conditions: Mapping[object, Column], default: object = None) -> Column:
     """The first label whose condition is true. A null condition does not apply."""
     (label, condition), *others = conditions.items()

@@ -4,31 +4,83 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from fleetlake.functions.columns import or_else
-from fleetlake.sources.workspace import is_evidently_small, materialize
+from fleetlake.sources.workspace import is_evidently_small, materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
-NARROW_ROW_BYTES = 128
+# What a broadcast hash table needs for a row beyond its values.
+ROW_OVERHEAD_BYTES = 48
 TILE = ["left_block", "right_block"]
 
 
-def broadcast_if_few(side: DataFrame, count: int, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
-    """Mark a counted side of a join for broadcast if it fits; beyond that, the join shuffles."""
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """An upper bound on the memory that a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        return or_else(F.octet_length(value), 0).cast("bigint") + 16
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(16).cast("bigint"))
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return _value_bytes(F.map_keys(value), keys) + _value_bytes(F.map_values(value), values)
+    if isinstance(kind, ArrayType):
+        start = F.lit(24).cast("bigint")
+        return or_else(F.aggregate(value, start, lambda total, item: total + _value_bytes(item, kind.elementType)), 8)
+    return F.lit(24 if kind.typeName() == "decimal" else 8).cast("bigint")
+
+
+def fits_broadcast(side: DataFrame) -> bool:
+    """Whether the rows, with all their strings and arrays, are few enough bytes. Reads them once."""
+    row_bytes = _value_bytes(F.struct("*"), side.schema) + ROW_OVERHEAD_BYTES
+    return side.agg(or_else(F.sum(row_bytes), 0)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_fits(stored: DataFrame) -> DataFrame:
+    """Mark a stored side of a join for broadcast if it is small; beyond that, the join shuffles."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def broadcast_if_few(side: DataFrame, count: int) -> DataFrame:
+    """Like `broadcast_if_fits` for rows of plain numbers, whose known count gives their size without a scan."""
+    if not all(isinstance(field.dataType, NumericType) for field in side.schema):
+        return broadcast_if_fits(side)
+    row_bytes = ROW_OVERHEAD_BYTES + 24 * len(side.columns)
     return F.broadcast(side) if count * row_bytes <= MAX_BROADCAST_BYTES else side
 
 
-def broadcast_if_small(side: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
+def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join with many rows, among which one key may be hot.
 
     Left alone, Spark learns that the aggregate is small only after it has shuffled the other side, and if it is large,
-    Spark does not split a hot key, because the aggregate is already partitioned by it. Stored and counted, it is
+    Spark does not split a hot key, because the aggregate is already partitioned by it. Stored and measured, it is
     either broadcast or shuffled afresh, and adaptive execution then splits the hot key.
     """
-    if is_evidently_small(side):
-        return side
-    stored = materialize(side)
-    return broadcast_if_few(stored, stored.count(), row_bytes)
+    return side if is_evidently_small(side) else broadcast_if_fits(materialize(side))
+
+
+def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join in which the rows of a hot key are spread over all partitions by `row_id`.
+
+    An entry of the table is copied only to those salts that its key has among the rows, so rare keys cost no copies.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), shuffle_partitions(rows.sparkSession)))
+    wanted = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: str | None = None
+) -> DataFrame:
+    """Join rows with a table that is computed once, and broadcast if its measured size allows.
+
+    A larger table is shuffled. Where a key may be hot, name in `salt_by` a column that tells its rows apart.
+    """
+    stored = materialize(table)
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    shuffled = stored.hint("merge")
+    return join_salted(rows, shuffled, keys, salt_by, how) if salt_by else rows.join(shuffled, list(keys), how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -36,7 +88,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution merges partitions by size alone, and would give such a step too few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def split_into_tiles(

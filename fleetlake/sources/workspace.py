@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.sources.files import SharedPath
 
+# Small row groups keep writers within little memory, and let readers split a file finely.
+INTERMEDIATE_PARQUET = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -34,6 +37,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reread(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    """Like `materialize`, for bulky rows: as Parquet they are compressed, and readers skip what they do not need."""
+    rows.write.options(**INTERMEDIATE_PARQUET).parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
+class Scratch:
+    """A new folder for the intermediate tables of one computation, which is removed when the `with` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = output_folder(spark, None, purpose)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.file_system.delete(self._folder.hadoop_path, True)
+
+    def new_folder(self) -> SharedPath:
+        return self._folder / uuid.uuid4().hex
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return write_and_reread(rows, self.new_folder())
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark expects from the sizes of the input files, without running anything."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -103,7 +103,7 @@ def test_union_area_matches_random_sampling(spark, data_dir):
 
 def test_nearest_places_are_exact_through_the_deepest_descent(spark, awkward, monkeypatch):
     monkeypatch.setattr(nearest_points, "FEW", 1)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10 * joins.NARROW_ROW_BYTES)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2000)
     assert_matches_sql(places.nearest_pois(spark, awkward), "nearest_pois", awkward)
 
 

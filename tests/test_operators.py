@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.operators import joins
 from fleetlake.operators.alerting import firing_runs
 from fleetlake.operators.joins import TILE, broadcast_if_small, join_on_substring, split_into_tiles
 from fleetlake.operators.ranking import number_rows, top_per_group
@@ -70,18 +71,37 @@ def test_tiles_bound_a_hot_key_and_meet_every_pair_once(spark):
     assert max(Counter(row[:3] for row in met).values()) < 2 * 20 * 20
 
 
-@pytest.mark.parametrize(("row_bytes", "strategy"), [(100, "BroadcastHashJoin"), (10**6, "SortMergeJoin(skew=true)")])
-def test_a_hot_key_meets_its_aggregate_by_broadcast_or_in_parts(spark, row_bytes, strategy):
+@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin(skew=true)")])
+def test_a_hot_key_meets_its_aggregate_by_broadcast_or_in_parts(spark, monkeypatch, limit, strategy):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     scaled_down = spark.newSession()
     scaled_down.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     scaled_down.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     rows = scaled_down.range(20_000, numPartitions=4).withColumn("key", F.expr("if(id < 100, id, 0)"))
-    joined = rows.join(broadcast_if_small(rows.groupBy("key").count(), row_bytes), "key")
+    joined = rows.join(broadcast_if_small(rows.groupBy("key").count()), "key")
     assert len(joined.collect()) == 20_000
     assert strategy in physical_plan(joined)
 
 
+def test_a_broadcast_is_sized_by_the_bytes_inside_strings_and_arrays(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    assert joins.fits_broadcast(spark.sql("SELECT 'a' AS text, array(1) AS numbers, string(NULL) AS nothing"))
+    assert joins.fits_broadcast(spark.range(0))
+    assert not joins.fits_broadcast(spark.sql("SELECT array(named_struct('text', repeat('a', 10000))) AS nested"))
+    assert not joins.fits_broadcast(spark.sql("SELECT map(1, sequence(1, 2000)) AS numbers"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_look_up_gives_the_rows_of_a_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(300).withColumn("key", F.expr("CASE WHEN id < 200 THEN 0 WHEN id < 290 THEN id END"))
+    table = spark.range(0, 260, 2).selectExpr("id AS key", "-id AS value")
+    found = joins.look_up(rows, table, ["key"], how, salt_by="id")
+    assert_rows(found, rows.join(table, "key", how).collect())
+    assert "_salt" in physical_plan(found)
+
+
 def test_substring_join_is_literal_and_matches_once(spark):
     texts, needles = ["", "aXa.a", "ñ😀b"], ["", "a", ".", "%", "x", "😀b", "aXa.a!"]
     joined = join_on_substring(
