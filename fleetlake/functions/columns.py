@@ -39,6 +39,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def count_up_to(ascending: ColumnOrName, value: Column, max_size: int) -> Column:
+    """How many elements of a sorted array are at most the value, by binary search."""
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << bit for bit in range(max_size.bit_length(), -1, -1)]), F.lit(0), bisect)
+
+
 def first_label(conditions: Mapping[object, Column], default: object = None) -> Column:
     """The first label whose condition is true. A null condition does not apply."""
     (label, condition), *others = conditions.items()

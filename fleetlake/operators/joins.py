@@ -59,14 +59,40 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return side if is_evidently_small(side) else broadcast_if_fits(materialize(side))
 
 
-def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which the rows of a hot key are spread over all partitions by `row_id`.
+def join_salted(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    counted_in: str | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which the rows of a hot key are spread over the partitions by `row_id`.
 
-    An entry of the table is copied only to those salts that its key has among the rows, so rare keys cost no copies.
+    A key is hot if it has more than half of a partition's share of the rows, so there are at most twice as many hot
+    keys as partitions. Only their entries of the table are copied, once for every such half share. Finding them takes a
+    pass over the rows, unless the table has their number per key in the column `counted_in`.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), shuffle_partitions(rows.sparkSession)))
-    wanted = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
+    keys, shares = list(keys), 2 * shuffle_partitions(rows.sparkSession)
+    census = (table.select(*keys, counted_in) if counted_in else rows.groupBy(*keys).count()).toDF(*keys, "_rows")
+    salts = F.ceil(F.col("_rows") * shares / census.agg(F.sum("_rows")).scalar()).alias("_salts")
+    hot = F.broadcast(materialize(census.where("_rows > 1").select(*keys, salts).where("_salts > 1")))
+    # A null key matches nothing, so its rows may go anywhere.
+    lacks_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    own_salt = F.pmod(F.xxhash64(row_id), F.when(lacks_key, shares).otherwise(or_else("_salts", 1)))
+    every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    salted = rows.join(hot, keys, "left").withColumn("_salt", own_salt).drop("_salts")
+    copied = table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_salts")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_dimension(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Join with a table that is read from files: by broadcast if their size allows, else as `join_salted` does."""
+    if is_evidently_small(table):
+        return rows.join(table, list(keys), how)
+    return join_salted(rows, table, keys, row_id, how)
 
 
 def look_up(
@@ -79,8 +105,9 @@ def look_up(
     stored = materialize(table)
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
-    shuffled = stored.hint("merge")
-    return join_salted(rows, shuffled, keys, salt_by, how) if salt_by else rows.join(shuffled, list(keys), how)
+    if salt_by:
+        return join_salted(rows, stored, keys, salt_by, how)
+    return rows.join(stored.hint("merge"), list(keys), how)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

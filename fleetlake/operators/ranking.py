@@ -2,7 +2,7 @@
 
 import itertools
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.sources.tables import literal_table
 from fleetlake.sources.workspace import materialize
 
+MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def newest(rows: DataFrame, time: str, less: timedelta = timedelta()) -> Column:
     """The greatest time in a table, less a duration. Reports measure age against it, so that reruns agree.
@@ -22,11 +24,23 @@ def newest(rows: DataFrame, time: str, less: timedelta = timedelta()) -> Column:
     return rows.agg(F.max(time) - interval(less)).scalar()
 
 
+def corroborated_newest(rows: DataFrame, time: ColumnOrName) -> date | None:
+    """The greatest time or date that at least two rows, and one in a hundred, have reached; None if there is none.
+
+    Retention runs back from this, so that one wrong clock cannot expire everything else.
+    """
+    count = rows.agg(F.count(time)).first()[0]
+    return rows.agg(F.percentile_approx(time, min(0.99, 1 - 1.5 / count))).first()[0] if count > 1 else None
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first `k` rows of each group, numbered in `place`.
 
-    Spark applies a limit of up to 1000 in every map task before the shuffle, so a hot group arrives already cut.
+    Spark applies the limit in every map task before the shuffle, so a hot group arrives already cut. It does so only up
+    to a threshold of the session, which is raised if need be.
     """
+    if k > int(rows.sparkSession.conf.get(MAP_SIDE_LIMIT_SETTING)):
+        rows.sparkSession.conf.set(MAP_SIDE_LIMIT_SETTING, k)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
 

@@ -2,6 +2,7 @@
 
 SCHEMAS = {
     "metric_samples": "instance string, metric string, labels string, ts timestamp_ntz, sample_value double",
+    "host_samples": "instance string, metric string, labels string, ts timestamp_ntz, sample_value double",
     "log_lines": "instance string, job string, file_path string, line_no bigint, line_text string",
     "app_events": """
         event_id bigint, event_type string, severity string, origin string, user_id bigint, payload string,
@@ -10,6 +11,8 @@ SCHEMAS = {
         log_id bigint, logged_at timestamp_ntz, log_level string, application string, environment string,
         server_name string, message string, http_method string, http_status int, endpoint string, response_ms int,
         cache_hit boolean, user_name string, ip_address string, stack_trace string, extra string""",
+    "log_corrections": """
+        request_id bigint, log_id bigint, field_name string, new_value string, requested_at timestamp_ntz""",
     "statement_stats": """
         snapshot_id bigint, instance string, captured_at timestamp_ntz, queryid bigint, query_text string,
         calls bigint, total_ms double, mean_ms double, max_ms double, stddev_ms double, rows_out bigint,
@@ -44,6 +47,7 @@ SCHEMAS = {
             replica_name string, state string, sent_lsn string, write_lsn string, flush_lsn string, replay_lsn string,
             replay_lag_s double>>,
         slot_list array<struct<slot_name string, is_active boolean, restart_lsn string>>""",
+    "extension_versions": "instance string, extension_name string, installed_version string, default_version string",
     "shop_orders": """
         order_id bigint, order_no string, customer_id bigint, status string, payment_method string,
         total decimal(10,2), discount decimal(10,2), tax decimal(10,2), payment string, ship_address string,

@@ -103,24 +103,31 @@ class StoredTable:
         if not self.exists():
             self._commit([], like.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        self.replace(rows, lambda partition: False)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        self.replace(rows, lambda partition: False, batch_id=batch_id)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], partitions: PartitionFilter = every_partition) -> None:
         """Append the rows whose key is not yet in the chosen partitions, which makes a load safe to repeat."""
         self.append(rows.join(self.read(partitions), list(key), "left_anti")[rows.columns] if self.folders else rows)
 
+    def with_unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """What a job carries on from: the stored rows, and those of its input whose key is not among them."""
+        return self.read().unionByName(rows.join(self.read(), list(key), "left_anti")) if self.folders else rows
+
     def drop(self, partitions: PartitionFilter) -> None:
         """Take whole partitions out of the table without reading them."""
         kept = [folder for folder in self.folders if not partitions(_partition_of(folder))]
         if kept != self.folders:
             self._commit(kept, self.schema)
 
+    def crowded_partitions(self, max_writes: int) -> set[str]:
+        """The partitions whose rows come from more than `max_writes` writes."""
+        writes = Counter(map(_partition_of, self.folders))
+        return {partition for partition, count in writes.items() if count > max_writes}
+
     def compact(self, max_writes: int = MAX_WRITES_PER_PARTITION) -> None:
         """Rewrite the partitions that many appends have left in small files."""
-        writes = Counter(map(_partition_of, self.folders))
-        crowded = {partition for partition, count in writes.items() if count > max_writes}
-        if crowded:
+        if crowded := self.crowded_partitions(max_writes):
             self.replace(self.read(crowded.__contains__), crowded.__contains__)
 
     def release_superseded(self) -> None:

@@ -68,7 +68,7 @@ class Maker(random.Random):
             ("pg_stat_user_tables_n_dead_tup", 'relname="t"'): (0, 20000, 20000, 30000),
             ("pg_stat_user_tables_n_live_tup", 'relname="t"'): (0, 100, 79999),
             ("pg_stat_user_tables_last_autovacuum", 'relname="t"'): (0,),
-            ("pg_stat_database_deadlocks", 'datname="x"'): (0, 1, 2, 3),
+            ("pg_stat_database_deadlocks", 'datname="x"'): (0, 1, 6, 12),
         }
         for instance, pauses in {"db-hot": (60, 60, 120, 300), "db-a": (15, 59.5, 60, 240, 300, 300, 300.001)}.items():
             ts, values, counter = START, {}, 0
@@ -199,6 +199,58 @@ class Maker(random.Random):
                 user_name=self.choice(USERS),
             )
 
+    def log_corrections(self) -> Iterator[dict]:
+        fields = (None, "log_level", "Message", "message", "application", "environment", "server_name", "http_status")
+        values = (
+            None, " \t", "\tinfo\r\n", "Staging ", "ñ" * 100, "x" * 101, "007", "+7", "2147483647", "2147483648", "٣"
+        )
+        for request_id in range(600):
+            row = dict(
+                request_id=request_id,
+                log_id=self._one(None, 999, 0, 0, *range(8)),
+                field_name=self.choice(fields),
+                new_value=self.choice(values),
+                requested_at=START + timedelta(minutes=self.randrange(3)),
+            )
+            yield from self._with_copies(row)
+
+    def host_samples(self) -> Iterator[dict]:
+        # How fast each counter may rise per second, and the levels of each gauge.
+        speeds = {
+            ("node_cpu_seconds_total", 'cpu="0",mode="idle"'): (0.125, 0.125, 0.5),
+            ("node_cpu_seconds_total", 'cpu="1",mode="idle"'): (0, 0.175),
+            ("node_cpu_seconds_total", 'cpu="0",submode="idle"'): (1,),
+            ("pg_stat_bgwriter_checkpoints_req_total", ""): (0.0625, 0.25, 0.25),
+            ("pg_stat_bgwriter_buffers_alloc_total", ""): (0.5, 2),
+            ("pg_stat_database_deadlocks", ""): (8,),
+        }
+        gauges = {
+            (f"node_filesystem_{kind}_bytes", f'device="{device}",mountpoint="{mount}"'): levels
+            for kind, levels in {"avail": (14, 14.9999999, 15), "size": (100, 100, 0)}.items()
+            for device, mount in (("a", "/"), ("b", "/"), ("c", "/var"))
+        }
+        for instance in ("db-hot", "db-a"):
+            ts, levels, counters = START, {}, dict.fromkeys(speeds, 0.0)
+            for _ in range(200):
+                pause = self._one(15, 60, 60, 60, 120, 120, 180, 180, 300, self._one(60, 301))
+                ts += timedelta(seconds=pause)
+                for series, choices in (speeds | gauges).items():
+                    if series not in levels or self.random() < 0.06:
+                        levels[series] = self.choice(choices)
+                    if series in counters:
+                        counters[series] = counters[series] * (self.random() > 0.02) + levels[series] * pause
+                    value = self._one(None, NAN) if self.random() < 0.01 else counters.get(series, levels[series])
+                    row = dict(instance=instance, metric=series[0], labels=series[1], ts=ts, sample_value=value)
+                    yield from self._with_copies(row)
+
+    def extension_versions(self) -> Iterator[dict]:
+        for instance in ("db-hot", "db-a", "gone"):
+            for name in "abcdef":
+                versions = dict(
+                    installed_version=self._one(None, "1.1", "1.10"), default_version=self._one(None, "1.10")
+                )
+                yield from self._with_copies(dict(instance=instance, extension_name=name, **versions))
+
     def statement_stats(self) -> Iterator[dict]:
         texts = (
             None,
