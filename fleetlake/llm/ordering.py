@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from fleetlake.functions.columns import count_up_to
 from fleetlake.operators.ranking import thin_out
 from fleetlake.sources.workspace import shuffle_partitions
 
@@ -24,11 +25,7 @@ def range_number(rows: DataFrame, order: Sequence[str], ranges: int) -> Column:
     keys = sorted(sample.collect())
     chosen = [keys[len(keys) * part // ranges].asDict() for part in range(1, ranges)] if keys else []
     bounds = F.from_json(F.lit(json.dumps(chosen)), ArrayType(sample.schema))
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= F.struct(*order), passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))]), F.lit(0), bisect)
+    return count_up_to(bounds, F.struct(*order), ranges)
 
 
 def with_running_offset(rows: DataFrame, order: Sequence[str], length: str, name: str) -> DataFrame:

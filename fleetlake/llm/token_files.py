@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.llm import ragged, task_files
+from fleetlake.llm import ragged
 from fleetlake.llm.corpus import texts_of
 from fleetlake.llm.elias_fano import EliasFano
 from fleetlake.llm.ordering import range_number
 from fleetlake.llm.tokenizing import DocumentTokenizer
+from fleetlake.sources import task_files
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.workspace import shuffle_partitions
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetlake.functions.columns import or_else
-from fleetlake.llm import ragged, task_files, warc_format
+from fleetlake.llm import ragged, warc_format
 from fleetlake.llm.corpus import one_per_id
 from fleetlake.operators.joins import join_salted, look_up, spread
+from fleetlake.sources import task_files
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.workspace import materialize, output_folder, write_and_reread
 
