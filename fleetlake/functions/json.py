@@ -6,38 +6,42 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from fleetlake.functions.columns import ColumnOrName
+from fleetlake.functions.columns import ColumnOrName, as_column, let
 
 # A JSON number, or a JSON string that holds nothing but a plain decimal number.
 _NUMBER = r'^(?:-?\d[\d.eE+-]*|"-?\d+(?:\.\d+)?")\z'
 _LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_document(text: ColumnOrName) -> Column:
-    """The parsed document for the functions below; null if the text is null or malformed, or repeats a key.
-
-    Spark's parser stops after the first value. Nesting the text makes it refuse trailing garbage as well.
-    """
-    return F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
+def parse_document(text: ColumnOrName, *keys: str) -> Column:
+    """The values of some top-level keys, for the functions below; null unless the text is exactly one JSON object.
 
+    Of a repeated key, the last value counts.
 
-def _path(key: str) -> str:
-    return f'$[0].document["{key}"]'
+    Spark's parser stops after the first value, so the text is parsed twice: as the value of a field, and as the
+    element of an array. Whatever else follows its first value is a syntax error in one of the two.
+    """
+    as_field, as_element = F.concat(F.lit('{"value":'), text, F.lit("}")), F.concat(F.lit("["), text, F.lit("]"))
+    fault = F.from_json(as_field, "fault string", {**_STRICT, "columnNameOfCorruptRecord": "fault"}).fault
+    wanted = StructType([StructField(key, VariantType()) for key in keys])
+    return F.when(fault.isNull(), F.get(F.from_json(as_element, ArrayType(wanted), _STRICT), 0))
 
 
 def _json_form(document: ColumnOrName, key: str) -> Column:
-    return F.to_json(F.try_variant_get(document, _path(key), "variant"))
+    return F.to_json(as_column(document)[key])
 
 
 def json_text(document: ColumnOrName, key: str) -> Column:
     """The value at a key as text; null if it is missing or null."""
-    return F.try_variant_get(document, _path(key), "string")
+    return as_column(document)[key].cast("string")
 
 
 def json_string(document: ColumnOrName, key: str) -> Column:
     """The value at a key if it is a JSON string, else null."""
-    return F.when(_json_form(document, key).startswith('"'), json_text(document, key))
+    return let(as_column(document)[key], lambda value: F.when(F.to_json(value).startswith('"'), value.cast("string")))
 
 
 def json_number(document: ColumnOrName, key: str) -> Column:
@@ -45,10 +49,12 @@ def json_number(document: ColumnOrName, key: str) -> Column:
     return F.btrim(F.regexp_extract(_json_form(document, key), _NUMBER, 0), F.lit('"')).try_cast("double")
 
 
-def json_contains(document: ColumnOrName, wanted: Mapping[str, object]) -> Column:
-    """Whether the document has each wanted key with an equal value of the same JSON type."""
-    pattern = parse_document(F.lit(json.dumps(dict(wanted))))
-    matches = [_json_form(document, key).eqNullSafe(_json_form(pattern, key)) for key in wanted]
+def json_contains(text: ColumnOrName, wanted: Mapping[str, object]) -> Column:
+    """Whether the JSON text has each wanted key with an equal value of the same JSON type."""
+    matches = [
+        _json_form(parse_document(text, key), key).eqNullSafe(F.to_json(F.parse_json(F.lit(json.dumps(value)))))
+        for key, value in wanted.items()
+    ]
     return reduce(lambda left, right: left & right, matches, F.lit(True))
 
 

@@ -64,6 +64,7 @@ def log_position(text: ColumnOrName) -> Column:
 
 def statement_shape(sql: ColumnOrName) -> Column:
     """SQL text with its literals replaced by '?', so that executions of one statement group together."""
-    without_strings = F.regexp_replace(sql, "(?:'[^']*+')++", "?")
+    # Each match starts where the last one ended, so that none is found inside a literal that is never closed.
+    without_strings = F.regexp_replace(sql, r"\G([^']*+)(?:'[^']*+')++(?!')", "$1?")
     without_numbers = F.regexp_replace(without_strings, r"\d+(?:\.\d+)?", "?")
     return F.lower(F.trim(F.regexp_replace(without_numbers, r"[ \t]+", " ")))

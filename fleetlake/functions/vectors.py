@@ -50,17 +50,7 @@ def inner_product(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def euclidean_distance(first: ColumnOrName, second: ColumnOrName) -> Column:
-    gaps = F.zip_with(first, second, lambda a, b: a.cast("double") - b)
-    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-
-
 def cosine_similarity(first: ColumnOrName, second: ColumnOrName) -> Column:
     """In double precision; null if either vector is all zero."""
     lengths = F.sqrt(inner_product(first, first) * inner_product(second, second))
     return F.try_divide(inner_product(first, second), lengths)
-
-
-def parse_vector(text: ColumnOrName) -> Column:
-    """Read the text '[1,0.5]' in which databases dump vectors, and which `to_json` writes; null if malformed."""
-    return F.from_json(text, "array<float>")

@@ -20,7 +20,7 @@ def sensor_readings(spark: SparkSession, data_dir: str, period: timedelta) -> Da
     readings = read_table(spark, data_dir, "app_events").where("event_type = 'lectura'")
     recent = readings.where(F.col("created_at") >= newest(readings, "created_at", less=period))
     measured = distinct_events(
-        recent.withColumn("payload", parse_document("payload")),
+        recent.withColumn("payload", parse_document("payload", "pm25", "temperatura")),
         F.col("origin").alias("code"),
         json_number("payload", "pm25").alias("pm25"),
         json_number("payload", "temperatura").alias("temperature"),

@@ -31,7 +31,7 @@ def distinct_events(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 def _reported_latency() -> Column:
-    return json_number(parse_document("payload"), "latencia_ms").alias("latency_ms")
+    return json_number(parse_document("payload", "latencia_ms"), "latencia_ms").alias("latency_ms")
 
 
 @job

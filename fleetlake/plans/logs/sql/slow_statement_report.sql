@@ -16,11 +16,16 @@ executions AS (
     )
     GROUP BY instance, file_path, nth
 )
-SELECT lower(trim(regexp_replace(regexp_replace(regexp_replace(
-           statement, '''([^'']|'''')*''', '?', 'g'), '\d+(\.\d+)?', '?', 'g'), '[ \t]+', ' ', 'g'),
+SELECT lower(trim(regexp_replace(regexp_replace(
+           regexp_replace(left(statement, length(statement) - length(unclosed)), '''([^'']|'''')*''', '?', 'g')
+           || unclosed, '\d+(\.\d+)?', '?', 'g'), '[ \t]+', ' ', 'g'),
            ' ')) AS statement_shape,
        count(*) AS executions, count(DISTINCT instance) AS instances, sum(ms::DOUBLE) AS total_ms,
        avg(ms::DOUBLE) AS mean_ms, max(ms::DOUBLE) AS max_ms, max(logged_at) AS last_seen
-FROM executions
+FROM (
+    SELECT *, if(len(string_split(statement, '''')) % 2 = 0,
+                 regexp_extract(statement, '(''[^'']*'')*''[^'']*$'), '') AS unclosed
+    FROM executions
+)
 WHERE ms IS NOT NULL
 GROUP BY ALL

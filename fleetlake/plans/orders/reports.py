@@ -40,7 +40,7 @@ def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and amounts per status, payment gateway and currency."""
     return (
         read_table(spark, data_dir, "shop_orders")
-        .withColumn("payment", parse_document("payment"))
+        .withColumn("payment", parse_document("payment", "pasarela", "moneda", "importe"))
         .select(
             "status",
             "total",
@@ -81,5 +81,5 @@ def order_search(
         orders = orders.where(
             Span(datetime.combine(day, time.min), datetime.combine(day, time.max)).holds("created_at")
         )
-    found = orders.where(json_contains(parse_document("payment"), json.loads(payment_has)))
+    found = orders.where(json_contains("payment", json.loads(payment_has)))
     return found.select("order_id", "customer_id", "created_at", "status", "total", "payment")

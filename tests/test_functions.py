@@ -24,10 +24,25 @@ def check(spark):
 
 def test_only_numbers_and_quoted_plain_decimals_in_sound_json_are_json_numbers(check):
     numbers = {'{"n": -12.5}': -12.5, '{ "m":1, "n" : "7" }': 7, '{"n": 1e2}': 100}
+    numbers |= {'{"n": 5, "x": {"k": 1, "k": 2}}': 5, '{"n": 1, "n": 2}': 2, ' {"n": 3}\n': 3}
     others = [
-        '{"n": "1e2"}', '{"n": " 7"}', '{"n": true}', '{"m": {"n": 1}}', '{"n": 1} x', '{"n": 1}}', "{'n': 1}", None
+        '{"n": "1e2"}', '{"n": " 7"}', '{"n": true}', '{"m": {"n": 1}}', '{"N": 1}', '[{"n": 1}]', "{'n': 1}", None
     ]
-    check(lambda given: json_number(parse_document(given), "n"), numbers | dict.fromkeys(others))
+    check(lambda given: json_number(parse_document(given, "n", "x"), "n"), numbers | dict.fromkeys(others))
+
+
+def test_text_that_is_more_or_less_than_one_json_value_has_no_fields(check):
+    # Deliberately malformed for this test.
+    endings = [" x", "}", "]", ",", ',"junk":1', "}] trailing", "]} trailing", ',{"n": 2}', '{"n": 2}', ',"value":1']
+    inner_faults = ["tru", "NaN", "[1,]", '"\\q"', '"a\tb"', "01", "{]", "'a'"]
+    texts = [
+        "", '{"n": 1', *('{"n": 1}' + ending for ending in endings), *(f'{{"n": 1, "x": {f}}}' for f in inner_faults)
+    ]
+    check(lambda given: json_number(parse_document(given, "n"), "n"), dict.fromkeys(texts))
+
+
+def test_nothing_inside_an_unclosed_literal_is_taken_for_a_literal(check):
+    check(text.statement_shape, {"a = 'x''y' OR b = ''": "a = ? or b = ?", "'a''b": "'a''b", "'x', 'a''b": "?, 'a''b"})
 
 
 def test_strict_times_must_be_complete_and_real(check):
@@ -92,7 +107,7 @@ def test_vector_measures_against_a_fixed_vector(check):
     fixed = F.array(F.lit(0.0), F.lit(2.0))
 
     def measures(given):
-        functions = (vectors.inner_product, vectors.euclidean_distance, vectors.cosine_similarity)
-        return F.array(*[function(vectors.parse_vector(given), fixed) for function in functions])
+        functions = (vectors.inner_product, vectors.cosine_similarity)
+        return F.array(*[function(F.from_json(given, "array<float>"), fixed) for function in functions])
 
-    check(measures, {"[3,4]": pytest.approx([8, 13**0.5, 0.8]), "[0, 0]": [0, 2, None], "[3,": [None] * 3})
+    check(measures, {"[3,4]": pytest.approx([8, 0.8]), "[0, 0]": [0, None], "[3,": [None] * 2})
