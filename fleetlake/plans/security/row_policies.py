@@ -5,14 +5,18 @@ not cancelled in the regions granted to them. A session may write only rows of t
 """
 
 import re
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.columns import MONEY_SUM
+from fleetlake.functions.columns import MONEY_SUM, lookup
 from fleetlake.functions.json import json_string, parse_document
-from fleetlake.plans.orders.model import order_table_changes
+from fleetlake.functions.times import utc_now
+from fleetlake.operators.joins import look_up
+from fleetlake.plans.orders.model import ORDER_TABLE, order_table_changes
+from fleetlake.sources.files import SharedPath
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import literal_table, read_table
 from fleetlake.sources.workspace import materialize, output_folder
@@ -25,6 +29,10 @@ OPEN_TO_AGENTS = "status != 'cancelado'"
 GRANT_SCHEMA = "principal string, region string"
 DEFAULT_GRANTS = (("agente_norte", "Norte"), ("agente_norte", "Este"), ("agente_sur", "Sur"), ("agente_sur", "Oeste"))
 
+# Whom a session without a customer acts as, by the node that it is connected to.
+NODE_PRINCIPALS = {"n1": ADMINISTRATOR, "n2": "agente_norte", "n3": "agente_sur"}
+READ_SCHEMA = "request_id bigint, accessed_at timestamp_ntz, user_name string, row_count bigint"
+
 
 def _agent_grants(spark: SparkSession, grants_path: str | None) -> DataFrame:
     if grants_path is None:
@@ -33,24 +41,90 @@ def _agent_grants(spark: SparkSession, grants_path: str | None) -> DataFrame:
 
 
 def _orders_with_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    region = json_string(parse_document("payment"), "region")
+    region = json_string(parse_document("payment", "region"), "region")
     return read_table(spark, data_dir, "shop_orders").withColumn("region", region)
 
 
-@job
-def visible_orders(
-    spark: SparkSession, data_dir: str, principal: str = "agente_norte", grants_path: str | None = None
-) -> DataFrame:
-    """The orders that one principal may read; none for an unknown one. `grants_path` is a Parquet permission table."""
-    orders = _orders_with_region(spark, data_dir).select("order_id", "customer_id", "status", "total", "region")
+def _visible_to(orders: DataFrame, principal: str, grants: DataFrame) -> DataFrame:
     if principal == ADMINISTRATOR:
         return orders
     if re.fullmatch(rf"{CLIENT_PREFIX}-?[0-9]+", principal):
         return orders.where(F.col("customer_id") == F.lit(principal.removeprefix(CLIENT_PREFIX)).try_cast("bigint"))
-    granted = _agent_grants(spark, grants_path).where(F.col("principal") == principal)
+    granted = grants.where(F.col("principal") == principal)
     return orders.where(OPEN_TO_AGENTS).join(granted, "region", "left_semi").select(*orders.columns)
 
 
+def _for_each_reader(shares: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each sum of orders by `customer_id`, `region` and `open_to_agents`, once for every `principal` who sees it."""
+    owners = F.array(F.lit(ADMINISTRATOR), F.concat(F.lit(CLIENT_PREFIX), F.col("customer_id").cast("string")))
+    for_agents = shares.where("open_to_agents").join(grants, "region")
+    return shares.withColumn("principal", F.explode(owners)).unionByName(for_agents)
+
+
+def _log_reads(reads: DataFrame, folder: SharedPath) -> DataFrame:
+    """Add rows of `READ_SCHEMA` to the table `access_log`, unless their request is there already, and return it."""
+    access_log = StoredTable(folder / "access_log")
+    constants = "'SELECT' AS operation", f"'{ORDER_TABLE}' AS object_name"
+    entries = reads.selectExpr("request_id", "accessed_at", "user_name", *constants, "row_count")
+    access_log.append_new(entries, ["request_id"])
+    return access_log.read()
+
+
+@job
+def visible_orders(
+    spark: SparkSession,
+    data_dir: str,
+    principal: str = "agente_norte",
+    grants_path: str | None = None,
+    status: str | None = None,
+    out_dir: str | None = None,
+    request_id: int | None = None,
+) -> DataFrame:
+    """The orders that one principal may read, of one `status` or of all; none for an unknown principal.
+
+    `grants_path` is a Parquet permission table. The read is added to `access_log`, once for each `request_id`. Without
+    one it gets a random negative id.
+    """
+    orders = _orders_with_region(spark, data_dir).select("order_id", "customer_id", "status", "total", "region")
+    asked_for = orders if status is None else orders.where(F.col("status") == status)
+    visible = _visible_to(asked_for, principal, _agent_grants(spark, grants_path))
+    read = (-1 - secrets.randbits(62) if request_id is None else request_id, utc_now(), principal, visible.count())
+    _log_reads(literal_table(spark, [read], READ_SCHEMA), output_folder(spark, out_dir, "order-access"))
+    return visible
+
+
+@job
+def order_access_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grants_path: str | None = None
+) -> DataFrame:
+    """Add to `access_log` the read that precedes every change of the orders, with how many orders it could see.
+
+    That read asks for the orders in the change's old status, or for all if there is none. Reads are not run one by
+    one: the orders are counted once per principal and status, and every read looks up its count.
+    """
+    shares = materialize(
+        _orders_with_region(spark, data_dir)
+        .groupBy("customer_id", "region", "status", F.expr(OPEN_TO_AGENTS).alias("open_to_agents"))
+        .count()
+    )
+    # Inside a struct, the null that stands for every status joins like any other value.
+    visible = (
+        _for_each_reader(shares, _agent_grants(spark, grants_path))
+        .withColumn("status", F.explode(F.array_distinct(F.array("status", F.lit(None)))))
+        .groupBy(F.col("principal").alias("user_name"), F.struct("status").alias("asked_for"))
+        .agg(F.sum("count").alias("row_count"))
+    )
+    client = F.concat(F.lit(CLIENT_PREFIX), F.col("actor_id").cast("string"))
+    requests = order_table_changes(spark, data_dir).select(
+        F.col("change_id").alias("request_id"),
+        F.col("commit_ts").alias("accessed_at"),
+        F.coalesce(client, lookup("node", NODE_PRINCIPALS), F.lit("unknown")).alias("user_name"),
+        F.struct(F.col("old_status").alias("status")).alias("asked_for"),
+    )
+    reads = look_up(requests.distinct(), visible, ["user_name", "asked_for"], "left", salt_by="request_id")
+    return _log_reads(reads.fillna(0, "row_count"), output_folder(spark, out_dir, "order-access"))
+
+
 @job
 def row_policy_reads(spark: SparkSession, data_dir: str, grants_path: str | None = None) -> DataFrame:
     """What the administrator, each agent and each client can see of the orders, per region.
@@ -62,10 +136,8 @@ def row_policy_reads(spark: SparkSession, data_dir: str, grants_path: str | None
         .groupBy("customer_id", "region", F.expr(OPEN_TO_AGENTS).alias("open_to_agents"))
         .agg(F.count("*").alias("orders"), F.sum("total").alias("total"))
     )
-    owners = F.array(F.lit(ADMINISTRATOR), F.concat(F.lit(CLIENT_PREFIX), F.col("customer_id").cast("string")))
     return (
-        shares.withColumn("principal", F.explode(owners))
-        .unionByName(shares.where("open_to_agents").join(_agent_grants(spark, grants_path), "region"))
+        _for_each_reader(shares, _agent_grants(spark, grants_path))
         .groupBy("principal", "region")
         .agg(
             F.sum("orders").alias("order_count"),
