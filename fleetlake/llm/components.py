@@ -13,7 +13,7 @@ from fleetlake.sources.workspace import materialize
 
 
 def to_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace a batch of links by the fewest that connect the same ids: from each id to the smallest that it reaches."""
+    """Replace a batch of links by the fewest that connect the same ids: from each id to the smallest it reaches."""
     ids, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
     ends = ends.reshape(2, -1)
     roots = np.arange(len(ids))

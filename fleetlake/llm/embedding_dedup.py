@@ -92,7 +92,7 @@ def _tiles(members: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _compare_tiles(tiles: pa.RecordBatch, hashing: StableHashing, min_cosine: float) -> Iterator[np.ndarray]:
-    """For each tile with links, three rows: the linked ids, their numbers of links, and the smallest id each reaches."""
+    """For each tile with links, three rows: the linked ids, their link counts, and the smallest id each reaches."""
     entries = tiles["entries"].flatten()
     all_ids, all_pivots, all_blocks = (entries.field(name).to_numpy() for name in ("vec_id", "pivot", "block"))
     values = entries.field("embedding").flatten().to_numpy()

@@ -79,7 +79,8 @@ def _band_keys(texts: DataFrame, owner: str, vocabulary: Sequence[str], banding:
             words = F.slice(terms, first + 1, WINDOW_SHINGLES + SHINGLE_WORDS - 1)
             return F.transform(let(words, _shingles), lambda shingle: F.xxhash64(shingle))
 
-        return F.transform(F.array_distinct(F.flatten(F.transform(_familiar_starts(terms, vocabulary), holding))), hashed)
+        firsts = F.flatten(F.transform(_familiar_starts(terms, vocabulary), holding))
+        return F.transform(F.array_distinct(firsts), hashed)
 
     def least_hash(row: int) -> Column:
         # A window at the end of a text is short; repeating its first shingle changes no minimum.

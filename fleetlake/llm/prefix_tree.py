@@ -55,12 +55,13 @@ class PrefixTree:
             forks = low + 1 + np.flatnonzero(shared_with_last[low + 1 : high] == depth)
             for start, end in itertools.pairwise([low, *forks, high]):
                 reach = shared_with_last[start + 1 : end].min(initial=min(lengths[start], depth + MAX_EDGE_TOKENS))
-                child = _Node(paths[start][depth:reach], lengths[start:end].max() - depth, sizes[order[start:end]].min())
+                longest, smallest = lengths[start:end].max(), sizes[order[start:end]].min()
+                child = _Node(paths[start][depth:reach], longest - depth, smallest)
                 node.children.append(child)
                 pending.append((child, start, end, reach))
 
     def _holders(self, probes: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Which probe has which token of the tree: as a row of bits per token, and as sorted keys of probe and token."""
+        """Which probe has which token: as a row of bits per token, and as sorted keys of probe and token."""
         tokens = np.concatenate(probes)
         owners = ragged.owners_of(ragged.offsets_of([len(probe) for probe in probes]))
         ranks = np.minimum(np.searchsorted(self._tokens, tokens), len(self._tokens) - 1)

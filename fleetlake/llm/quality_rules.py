@@ -131,7 +131,7 @@ def apply_quality_rules(docs: DataFrame, host: ColumnOrName, rules: QualityRules
     - `n_lines` with a word; `n_dup_lines`, those equal to an earlier line.
     - `n_repeat_words`: words in five-word windows that occur twice or more in the text, the first included.
     - `failed_rules`, by name, and `base_failed` if one of them rejects the document outright.
-    - `host_docs`; `host_failure_rate`, the shrunk share of them that fail any rule; `host_rejected` if that is too high.
+    - `host_docs`; `host_failure_rate`, the shrunk share that fails any rule; `host_rejected` if that is too high.
     - `kept`: neither of the two verdicts is against it.
 
     A null or empty text measures 0 throughout and is too short. A document without a host is judged on its own. A value

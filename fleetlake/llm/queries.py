@@ -39,7 +39,8 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, by a rule ensemble that is learnt from the labelled ones."""
-    return classify_quality(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return classify_quality(docs, labels)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,8 @@ def token_file_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as token files and read them back: where each starts, its length and its checksum."""
-    folder, tokenizer = str(output_folder(spark, out_dir, "tokens")), tokenizer_file(TOKEN_FILE_TOKENIZER, tokenizer_dir)
+    folder = str(output_folder(spark, out_dir, "tokens"))
+    tokenizer = tokenizer_file(TOKEN_FILE_TOKENIZER, tokenizer_dir)
     write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer, TOKEN_FILE_END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -1,5 +1,6 @@
 WITH RECURSIVE lowered AS (
-    SELECT doc_id, [translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') FOR word IN words] AS words
+    SELECT doc_id,
+           [translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') FOR word IN words] AS words
     FROM ({{document_words}})
 ),
 shingles AS (

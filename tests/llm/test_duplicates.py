@@ -21,7 +21,9 @@ from tests.support import assert_matches_sql, assert_rows
 
 def test_components_of_long_chains_and_a_hub(spark, join_strategy):
     ids = random.Random(0).sample(range(-5000, 5000), 900)
-    links = [*itertools.pairwise(ids[:300]), *itertools.pairwise(sorted(ids[300:600])), *((ids[600], i) for i in ids[601:])]
+    links = [
+        *itertools.pairwise(ids[:300]), *itertools.pairwise(sorted(ids[300:600])), *((ids[600], i) for i in ids[601:])
+    ]
     # In batches of a few rows, no task can finish a component by itself.
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
@@ -51,14 +53,16 @@ def assert_removal_is_exact(spark, texts: dict, window: int) -> None:
         assert words(row.text) == [word for at, word in enumerate(split) if at not in removed]
 
 
-def test_passages_of_every_length_and_overlap(spark, join_strategy):
+def test_passages_of_every_length_and_overlap(spark):
     chance = random.Random(2)
     source, common = prose(chance, 400), prose(chance, 70)
     parts = [prose(chance, 30) + common + prose(chance, chance.randrange(30)) for _ in range(80)]
     for length in [49, 50, 51, *chance.choices(range(25, 120), k=60)]:
         start = chance.randrange(400 - length)
         parts.append(prose(chance, chance.randrange(40)) + source[start : start + length] + prose(chance, 5))
-    parts += [parts[90], parts[90], ["echo"] * 200, ["echo"] * 50, ["echo"] * 49, ["to", "fro"] * 80, ["fro", "to"] * 25]
+    parts += [
+        parts[90], parts[90], ["echo"] * 200, ["echo"] * 50, ["echo"] * 49, ["to", "fro"] * 80, ["fro", "to"] * 25
+    ]
     parts += [prose(chance, 60) * 3, prose(chance, 60_000) + source]
     assert_removal_is_exact(spark, with_ids([*ODD_TEXTS, *(chance.choice(" \n\t").join(part) for part in parts)]), 50)
 
@@ -114,7 +118,9 @@ def test_the_jaccard_join_across_many_shards(spark, monkeypatch, join_strategy,
     texts = with_ids(near_copies())
     sets = {key: shingles(text) for key, text in texts.items()}
     pairs = itertools.permutations(sets.items(), 2)
-    links = [(a, b) for (a, first), (b, second) in pairs if first and 100 * len(first & second) >= 80 * len(first | second)]
+    links = [
+        (a, b) for (a, first), (b, second) in pairs if first and 100 * len(first & second) >= 80 * len(first | second)
+    ]
     roots, degrees = smallest_reachable(texts, links), Counter(a for a, _ in links)
     expected = [(key, len(sets[key]), roots[key], degrees[key])[: 3 + count_links] for key in texts]
     assert_rows(jaccard_join.jaccard_components(documents(spark, texts), count_links=count_links), expected)

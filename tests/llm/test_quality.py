@@ -45,7 +45,9 @@ def test_the_measures_of_odd_and_repetitive_texts(spark):
 
 def test_the_rules_keep_the_clean_documents_of_the_sample_corpus(spark, sample):
     expected = [measures(row["doc_id"], row["text"]) for row in read_rows(sample, "documents")]
-    assert_rows(queries.rule_verdicts(spark, sample).select(*MEASURES, "kept"), [(*row, not row[-1]) for row in expected])
+    assert_rows(
+        queries.rule_verdicts(spark, sample).select(*MEASURES, "kept"), [(*row, not row[-1]) for row in expected]
+    )
 
 
 def test_a_host_is_rejected_for_a_long_bad_record_but_not_for_a_short_one(spark, join_strategy):
@@ -85,7 +87,9 @@ def test_a_few_rules_learn_a_conjunction_and_run_as_a_spark_expression(spark):
     labels = ((points[:, 0] > 0.3) & (points[:, 1] <= 0.6)).astype(float)
     model = fit_rule_ensemble(dict(zip("xyz", points[:2000].T, strict=True)), labels[:2000])
     assert len(model.weights) < 15 and " and " in str(model)
-    unseen = table(spark, np.column_stack([points, labels])[2000:].tolist(), "x double, y double, z double, label double")
+    unseen = table(
+        spark, np.column_stack([points, labels])[2000:].tolist(), "x double, y double, z double, label double"
+    )
     assert unseen.where(F.round(model.probability()) != F.col("label")).count() < 15
 
 
@@ -96,7 +100,8 @@ def test_the_classifier_is_accurate_on_held_out_documents_and_blind_to_their_lab
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and truth.get(row.doc_id) == label]) > 0.8
+        unseen = [row for row in scored if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.8
 
     inverted = F.when(is_held_out("doc_id"), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels = read_corpus_table(spark, sample, "labels").withColumn("quality", inverted)

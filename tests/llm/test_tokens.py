@@ -54,7 +54,9 @@ def test_pieces_equal_the_librarys_across_many_blocks(spark, monkeypatch):
     processor = SentencePieceProcessor(model_file=str(PIECE_MODEL))
     encoded = sentence_pieces.encode_pieces(documents(spark, texts), PIECE_MODEL)
     found = encoded.withColumn("text", sentence_pieces.decode_pieces("ids", PIECE_MODEL))
-    assert_rows(found, [(key, ids := processor.encode(text or ""), processor.decode(ids)) for key, text in texts.items()])
+    assert_rows(
+        found, [(key, ids := processor.encode(text or ""), processor.decode(ids)) for key, text in texts.items()]
+    )
 
 
 def test_only_distinct_words_and_their_ids_are_shuffled(spark):
@@ -75,7 +77,11 @@ def test_the_piece_digests_of_the_sample_corpus(spark):
     processor = SentencePieceProcessor(model_file=str(PIECE_MODEL))
     encoded = {key: processor.encode(text) for key, text in sample_texts().items()}
     expected = [
-        (key, len(ids), *(sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), processor.decode(ids))))
+        (
+            key,
+            len(ids),
+            *(sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), processor.decode(ids))),
+        )
         for key, ids in encoded.items()
     ]
     assert_rows(queries.sentencepiece_round_trip(spark, sample_tables("sf0.001")), expected)

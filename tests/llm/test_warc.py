@@ -14,7 +14,9 @@ from tests.llm.support import ODD_TEXTS, table
 from tests.support import assert_rows
 
 # Made-up pages: bodies that imitate the framing of a record, and URLs that try to add a header.
-BODIES = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", "<p>é</p>" * 500_000, *["<p>copy</p>"] * 30, "one"]
+BODIES = [
+    *ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", "<p>é</p>" * 500_000, *["<p>copy</p>"] * 30, "one"
+]
 URLS = [None, "", "https://example.org/a b?é", "http://example.org\r\nWARC-Type: x", "http://[broken"]
 PAGES = [(50 - number, URLS[number % len(URLS)], html) for number, html in enumerate(BODIES)]
 
@@ -75,7 +77,9 @@ def test_links_in_either_direction_across_files_and_to_missing_records(spark, tm
 
     ordinary = captures.where("capture_id != '<hub>'")
     assert_rows(
-        ordinary.select("capture_id", "response.record_type", "response.payload", "requests.record_id", "metadata.record_no"),
+        ordinary.select(
+            "capture_id", "response.record_type", "response.payload", "requests.record_id", "metadata.record_no"
+        ),
         [
             ("<r1>", "response", b"body", ["<q1>"], [0, 1]),
             ("<lost>", None, None, ["<q2>"], [3]),
