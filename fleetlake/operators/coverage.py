@@ -1,83 +1,118 @@
 """The area that a group of rings covers, counting overlaps once.
 
-Rings are drawn onto a raster whose rows are cut into 64-bit words. The union is then a bitwise OR, which Spark
-combines map-side: no task ever needs a whole group, however many of its rings lie on one spot.
+The map is cut into strips at the latitudes of the vertices. Along the middle of a strip, every ring covers exact
+stretches of longitude, and their merged length times the strip's height is the area there. A thin ring thus costs no
+more than a fat one. No task needs a whole group, however many of its rings lie on one spot or along one parallel.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import or_else
 from fleetlake.functions.geometry import KM2_PER_SQUARE_DEGREE, area_and_centre, box_of, crossings, edges_of
-from fleetlake.operators.joins import broadcast_if_small, spread
+from fleetlake.operators.joins import broadcast_if_fits, spread
+from fleetlake.operators.ranking import number_rows
+from fleetlake.sources.workspace import materialize
+
+# Edges may cross inside a strip. Every ring spans at least this many, so that little of its area is in any one.
+STRIPS_PER_RING = 64
+STRIPS_PER_BLOCK = 256
+RINGS_PER_LANE = 4096
+# About the precision of a double at the poles: rounding to this step leaves a latitude as it is.
+FINEST_STEP = 2.0**-46
+
 
-GOLDEN_RATIO = (1 + 5**0.5) / 2
-WORD_BITS = 64
-ROWS_PER_STRIP = 256
-# A ring without area has no use for a fine raster. This limits the pixels along the largest ring of a group.
-MAX_PIXELS_ACROSS = 2**16
+def _power_of_two_below(value: Column) -> Column:
+    return F.pow(2.0, F.floor(F.log2(F.greatest(value, F.lit(FINEST_STEP)))))
 
 
-def _pixel_sizes(rings: DataFrame, key: str, relative_error: float, absolute_error_km2: float) -> DataFrame:
-    """Per group, the `rings` and a pixel `width` and `height` at which the raster keeps within the error.
+def _with_cuts(rings: DataFrame, relative_error: float) -> DataFrame:
+    """Add the latitudes at which each ring wants the map cut.
 
-    An outline is misplaced by at most half a row, times its run from west to east. Pixels can be wider than they are
-    high, because every row is shifted sideways by another amount, so that the errors at the rows' ends cancel.
+    They are rounded as coarsely as the ring's own area allows, so that rings on one spot ask for the same cuts.
     """
-    measured = rings.groupBy(key).agg(
-        F.count("*").alias("rings"),
-        F.sum(area_and_centre("edges").area).alias("area"),
-        F.expr("sum(aggregate(edges, 0D, (run, e) -> run + abs(e.x2 - e.x1))) AS run_x"),
-        F.expr("sum(aggregate(edges, 0D, (run, e) -> run + abs(e.y2 - e.y1))) AS run_y"),
-        F.expr("max(box.east - box.west) AS extent_x"),
-        F.expr("max(box.north - box.south) AS extent_y"),
+    run = F.expr("aggregate(edges, 0D, (run, edge) -> run + abs(edge.x2 - edge.x1))")
+    steps = {
+        "fine": _power_of_two_below(F.try_divide(relative_error * area_and_centre("edges").area, run)),
+        "coarse": _power_of_two_below(F.expr("box.north - box.south") / STRIPS_PER_RING),
+    }
+    at_vertices = F.expr("transform(edges, edge -> floor(edge.y1 / fine + 0.5D) * fine)")
+    evenly = F.expr("transform(sequence(floor(box.south / coarse), ceil(box.north / coarse)), nth -> nth * coarse)")
+    return rings.withColumns(steps).select(*rings.columns, F.array_union(at_vertices, evenly).alias("cuts"))
+
+
+def _stretches(rings: DataFrame) -> DataFrame:
+    """Each stretch from `west` to `east` that a ring covers in the strip from `south` to `north`."""
+    distinct_cuts = rings.select("group", F.explode("cuts").alias("cut")).distinct()
+    cuts = number_rows(materialize(distinct_cuts), ["group", "cut"], "cut_no")
+    # A cut that opens one block also closes the block before it.
+    blocks = F.array_distinct(F.array(*[F.floor((F.col("cut_no") - back) / STRIPS_PER_BLOCK) for back in (0, 1)]))
+    strips = (
+        cuts.withColumn("block", F.explode(blocks))
+        .groupBy("group", "block")
+        .agg(F.sort_array(F.collect_list("cut")).alias("south"))
+        .selectExpr("group", "block", "south", "slice(south, 2, size(south)) AS north")
+        .selectExpr("group", "block", "arrays_zip(south, north) AS strips")
     )
-    allowed = F.greatest(F.col("area") * relative_error, F.lit(absolute_error_km2 / KM2_PER_SQUARE_DEGREE))
-    height, width = (or_else(F.try_divide(allowed * 2, run), 1.0) for run in ("run_x", "run_y"))
-    return measured.select(
-        key,
-        "rings",
-        F.greatest(width * 2, F.col("extent_x") / MAX_PIXELS_ACROSS).alias("width"),
-        F.greatest(height, F.col("extent_y") / MAX_PIXELS_ACROSS).alias("height"),
+    spanning = rings.selectExpr("group", "ring", "edges", "array_min(cuts) AS first", "array_max(cuts) AS last")
+    for end in ("first", "last"):
+        block = F.floor(F.col("cut_no") / STRIPS_PER_BLOCK).alias(f"{end}_block")
+        spanning = spanning.join(cuts.select("group", F.col("cut").alias(end), block), ["group", end])
+    return (
+        spanning.withColumn("block", F.explode(F.sequence("first_block", "last_block")))
+        .join(strips, ["group", "block"])
+        .withColumn("strips", F.expr("filter(strips, strip -> strip.south >= first AND strip.north <= last)"))
+        .transform(spread, "ring", "block")
+        .select("group", "ring", "edges", F.inline("strips"))
+        .withColumn("borders", crossings("edges", F.expr("(south + north) / 2")))
+        .selectExpr("group", "ring", "south", "north", "borders", "posexplode(borders) AS (nth, west)")
+        .where("nth % 2 = 0")
+        .selectExpr("group", "ring", "south", "north", "west", "get(borders, nth + 1) AS east")
     )
 
 
-def _covered_words(rings: DataFrame) -> DataFrame:
-    """The `pixels` of each `row` and `word` whose centres lie inside a ring."""
-    first_row, last_row = F.floor(F.col("box.south") / F.col("height")), F.floor(F.col("box.north") / F.col("height"))
+def _merged(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the stretches of each key that overlap."""
+    eastwards = Window.partitionBy(*keys).orderBy("west", "east")
+    reach = F.max("east").over(eastwards.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        rings.withColumn("strip", F.explode(F.sequence(first_row, last_row, F.lit(ROWS_PER_STRIP))))
-        .transform(spread, "box", "strip")
-        .withColumn("row", F.explode(F.sequence("strip", F.least(F.col("strip") + (ROWS_PER_STRIP - 1), last_row))))
-        .withColumn("borders", crossings("edges", F.expr("(row + 0.5D) * height")))
-        .selectExpr("group", "width", "height", "row", "borders", "posexplode(borders) AS (nth, west)")
-        .where("nth % 2 = 0")
-        .withColumn("shift", F.pmod(F.col("row") * GOLDEN_RATIO, 1))
-        .withColumn("first", F.expr("ceil(west / width - shift)"))
-        .withColumn("last", F.expr("ceil(get(borders, nth + 1) / width - shift) - 1"))
-        .where("first <= last")
-        .withColumn("word", F.expr(f"explode(sequence(floor(first / {WORD_BITS}), floor(last / {WORD_BITS})))"))
-        .withColumn("low", F.expr(f"int(greatest(first - word * {WORD_BITS}, 0))"))
-        .withColumn("high", F.expr(f"int(least(last - word * {WORD_BITS}, {WORD_BITS - 1}))"))
-        .withColumn("pixels", F.expr(f"shiftleft(-1L, low) & shiftrightunsigned(-1L, {WORD_BITS - 1} - high)"))
+        stretches.withColumn("opening", F.when(or_else(F.col("west") > reach, True), F.col("west")))
+        .withColumn("opening", F.max("opening").over(eastwards))
+        .groupBy(*keys, F.col("opening").alias("west"))
+        .agg(F.max("east").alias("east"))
     )
 
 
-def union_area(
-    shapes: DataFrame, key: str, relative_error: float = 0.01, absolute_error_km2: float = 0.005
-) -> DataFrame:
+def union_area(shapes: DataFrame, key: str, relative_error: float = 0.01) -> DataFrame:
     """Per value of `key`, null included: the number of `rings` in `shape`, and the `union_km2` that they cover."""
     # Inside a struct, null joins like any other value.
-    rings = shapes.select(F.struct(key).alias("group"), edges_of("shape").alias("edges"), box_of("shape").alias("box"))
-    rasters = broadcast_if_small(_pixel_sizes(rings, "group", relative_error, absolute_error_km2))
-    pixel_km2 = F.expr("width * height * cos(radians((row + 0.5D) * height))") * KM2_PER_SQUARE_DEGREE
-    words = (
-        _covered_words(rings.join(rasters, "group"))
-        .groupBy(f"group.{key}", "width", "height", "row", "word")
-        .agg((F.bit_count(F.bit_or("pixels")) * pixel_km2).alias("km2"))
+    distinct = shapes.groupBy(F.struct(key).alias("group"), "shape").count()
+    described = distinct.withColumns({"ring": F.xxhash64("shape"), "edges": edges_of("shape"), "box": box_of("shape")})
+    rings = materialize(_with_cuts(described.drop("shape"), relative_error))
+    groups = materialize(
+        rings.groupBy("group").agg(
+            F.sum("count").alias("rings"),
+            F.ceil(F.count("*") / RINGS_PER_LANE).alias("lanes"),
+            F.expr("max(box.east) - min(box.west) AS extent"),
+        )
+    )
+    tiling = groups.select("group", "lanes", _power_of_two_below(F.expr("2 * extent / lanes")).alias("width"))
+
+    # Merging in lanes first shrinks a crowd to a few stretches; merging by cell then splits a long row of rings.
+    strip = ["group", "south", "north", "width"]
+    in_lanes = _stretches(rings).join(broadcast_if_fits(tiling), "group").withColumn("lane", F.pmod("ring", "lanes"))
+    in_cells = (
+        _merged(in_lanes, [*strip, "lane"])
+        .withColumn("cell", F.expr("explode(sequence(floor(west / width), floor(east / width)))"))
+        .selectExpr(*strip, "cell", "greatest(west, cell * width) AS west", "least(east, (cell + 1) * width) AS east")
     )
+    km2 = F.expr("(east - west) * (north - south) * cos(radians((south + north) / 2))") * KM2_PER_SQUARE_DEGREE
     return (
-        words.unionByName(rasters.select("group.*", "rings"), allowMissingColumns=True)
+        _merged(in_cells, [*strip, "cell"])
+        .select("group.*", km2.alias("km2"))
+        .unionByName(groups.select("group.*", "rings"), allowMissingColumns=True)
         .groupBy(key)
         .agg(F.sum("rings").alias("rings"), or_else(F.sum("km2"), 0.0).alias("union_km2"))
     )
