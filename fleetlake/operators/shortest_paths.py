@@ -1,86 +1,111 @@
 """Cheapest routes from one origin through a directed network of any size.
 
 Relaxing one edge per Spark job would take as many jobs as the longest route has edges. Instead the edges are cut into
-tiles of neighbours. In each pass, every tile that has learnt a better cost runs Dijkstra's algorithm over its own
-edges, and a shuffle hands the improvements to the other tiles. Passes follow the tiles crossed, not the edges.
+tiles of neighbours. A pass works on the frontier alone: the tiles that have just been told of a better cost spread it
+over their own edges, and a join hands what they improve to the next tiles. Passes follow the tiles crossed, not the
+edges, and each stores only its own improvements.
 """
 
-import heapq
-from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.joins import broadcast_if_few, spread
+from fleetlake.operators.joins import look_up
 from fleetlake.operators.paths import follow_links
 from fleetlake.operators.ranking import first_per_group, number_rows
 from fleetlake.sources.workspace import materialize
 
-# Tiles are sized to give every core one, within these bounds.
-MIN_TILE_EDGES = 25_000
+# There is a tile for every core, but never fewer than MIN_TILES, nor one with more than MAX_TILE_EDGES.
+MIN_TILES = 4
 MAX_TILE_EDGES = 250_000
+PASSES_PER_COMPACTION = 16
 
 _LABEL = ["node", "cost", "hops", "via", "parent"]
-_FOUND_SCHEMA = "node bigint, cost double, hops bigint, via bigint, parent bigint, found_in bigint"
+_FOUND_SCHEMA = "node bigint, cost double, hops bigint, via bigint, parent bigint, found_in bigint, tiles array<bigint>"
+
+
+def _least_per_node(nodes: np.ndarray, *order: np.ndarray) -> np.ndarray:
+    """For each distinct node, the position of its entry that comes first in `order`."""
+    positions = np.lexsort([*reversed(order), nodes])
+    return positions[np.unique(nodes[positions], return_index=True)[1]]
 
 
 def _improve_tile(labels: pa.Table, edges: pa.Table) -> pa.Table:
-    """The labels that a tile's edges make better than the known ones, starting from those marked `is_news`."""
-    leaving = defaultdict(list)
-    columns = [edges[name].to_pylist() for name in ("source", "target", "weight", "edge_id")]
-    for source, *edge in zip(*columns, strict=True):
-        leaving[source].append(edge)
-    known = labels.to_pylist()
-    best = {label["node"]: (label["cost"], label["hops"]) for label in known}
-    queue = sorted((*best[label["node"]], label["node"]) for label in known if label["is_news"])
-    improved = {}
-    while queue:
-        cost, hops, node = heapq.heappop(queue)
-        if (cost, hops) > best[node]:
-            continue
-        for target, weight, edge_id in sorted(leaving[node]):
-            offer = (cost + weight, hops + 1)
-            if target not in best or offer < best[target]:
-                best[target] = offer
-                improved[target] = (target, *offer, edge_id, node, known[0]["tile"])
-                heapq.heappush(queue, (*offer, target))
-    schema = pa.schema({name: pa.float64() if name == "cost" else pa.int64() for name in [*_LABEL, "found_in"]})
-    return pa.Table.from_pylist([dict(zip(schema.names, label, strict=True)) for label in improved.values()], schema)
+    """The labels that a tile's edges make better than the known ones. All edges of a frontier are relaxed at once."""
+    edges = edges.sort_by([("source", "ascending"), ("edge_id", "ascending")])
+    ends = [edges["source"].to_numpy(), edges["target"].to_numpy(), labels["node"].to_numpy()]
+    nodes = np.unique(np.concatenate(ends))
+    source, target, labelled = (np.searchsorted(nodes, end) for end in ends)
+    weight, first_edge = edges["weight"].to_numpy(), np.searchsorted(source, np.arange(len(nodes) + 1))
+
+    told_cost, told_hops, is_news = (labels[name].to_numpy() for name in ("cost", "hops", "is_news"))
+    best = _least_per_node(labelled, told_cost, told_hops, is_news)
+    cost, hops, last_edge = np.full(len(nodes), np.inf), np.full(len(nodes), 2**62), np.full(len(nodes), -1)
+    cost[labelled[best]], hops[labelled[best]] = told_cost[best], told_hops[best]
+
+    frontier = labelled[best[is_news[best]]]
+    while len(frontier):
+        degrees = first_edge[frontier + 1] - first_edge[frontier]
+        edge = np.repeat(first_edge[frontier + 1] - degrees.cumsum(), degrees) + np.arange(degrees.sum())
+        reached, new_cost, new_hops = target[edge], cost[source[edge]] + weight[edge], hops[source[edge]] + 1
+        is_better = (new_cost < cost[reached]) | ((new_cost == cost[reached]) & (new_hops < hops[reached]))
+        best = _least_per_node(reached, new_cost, new_hops)
+        best = best[is_better[best]]
+        frontier = reached[best]
+        cost[frontier], hops[frontier], last_edge[frontier] = new_cost[best], new_hops[best], edge[best]
+
+    improved = np.flatnonzero(last_edge >= 0)
+    via = edges.take(last_edge[improved])
+    found = {"node": nodes[improved], "cost": cost[improved], "hops": hops[improved], "via": via["edge_id"]}
+    return pa.table({**found, "parent": via["source"], "found_in": via["tile"], "tiles": via["target_tiles"]})
+
+
+def _tiled(edges: DataFrame, locality: Sequence[Column]) -> DataFrame:
+    """Add each edge's `tile`, and the `target_tiles` in which edges lead on from its target."""
+    numbered = number_rows(edges, [*locality, "source", "target", "edge_id", "weight"], "edge_no")
+    tile_count = max(edges.sparkSession.sparkContext.defaultParallelism, MIN_TILES)
+    edges_per_tile = min(numbered.count() // tile_count + 1, MAX_TILE_EDGES)
+    tiles = numbered.select(*edges.columns, F.ceil(F.col("edge_no") / edges_per_tile).alias("tile"))
+    exits = tiles.groupBy(F.col("source").alias("target")).agg(F.collect_set("tile").alias("target_tiles"))
+    return materialize(look_up(tiles, exits, ["target"], "left", salt_by="edge_id"))
 
 
 def shortest_paths(edges: DataFrame, origin: DataFrame, locality: Sequence[Column]) -> DataFrame:
     """Every reachable `node` with its least `cost`, and the `hops`, last edge `via` and `parent` of such a route.
 
     `edges` has the integers `edge_id`, `source` and `target` and a non-negative `weight`; `origin` has one `node`.
-    Sorting the edges by `locality` should keep neighbours together. Tiles are equal in size, so the edges of a hub
-    may fill several. Of equally cheap routes the one with fewer hops wins, so `parent` never leads in a circle.
+    Sorting the edges by `locality`, a function of their source, should keep neighbours together. Tiles are equal in
+    size, so the edges of a hub may fill several. Of equally cheap routes the one with fewer hops wins, so `parent`
+    never leads in a circle.
     """
-    numbered = number_rows(edges, [*locality, "source", "target", "edge_id", "weight"], "edge_no")
-    edges_per_core = numbered.count() // edges.sparkSession.sparkContext.defaultParallelism + 1
-    edges_per_tile = min(max(edges_per_core, MIN_TILE_EDGES), MAX_TILE_EDGES)
-    tiles = numbered.select(*edges.columns, F.ceil(F.col("edge_no") / edges_per_tile).alias("tile"))
-    exits = materialize(tiles.select(F.col("source").alias("node"), "tile").distinct())
-
-    # `found_in` names the tile that has just improved a label, and that has therefore followed it up already.
-    offers = origin.selectExpr(
-        "node", "0D AS cost", "0L AS hops", "bigint(NULL) AS via", "bigint(NULL) AS parent", "0L AS found_in"
-    )
+    tiles = _tiled(edges, locality)
+    first_tiles = origin.join(tiles, F.col("node") == F.col("source"), "left").select("node", "tile").distinct()
+    no_edge = "bigint(NULL) AS via", "bigint(NULL) AS parent"
+    messages = first_tiles.selectExpr("node", "0D AS cost", "0L AS hops", *no_edge, "tile", "tile > 0 AS is_news")
+    heard: list[DataFrame] = []
     while True:
-        labels = materialize(first_per_group(offers, ["node"], ["cost", "hops", F.asc_nulls_first("found_in")]))
+        messages = materialize(messages)
+        # One number per tile at most.
+        active = messages.where("is_news").agg(F.collect_set("tile")).first()[0]
+        known = reduce(DataFrame.union, heard, messages)
+        if not active:
+            return materialize(first_per_group(known, ["node"], ["cost", "hops", "via"]).select(*_LABEL))
         # The alias lets Spark tell this side's `tile` from that of the edges.
-        told = labels.join(exits, "node").selectExpr(
-            "tile AS tile", "node", "cost", "hops", "coalesce(found_in != tile, false) AS is_news"
-        )
-        active = materialize(told.where("is_news").select("tile").distinct())
-        active_tiles = active.count()
-        if not active_tiles:
-            return labels.select(*_LABEL)
-        active = broadcast_if_few(active, active_tiles)
-        known, own_edges = (spread(side.join(active, "tile", "left_semi"), "tile") for side in (told, tiles))
-        found = known.groupBy("tile").cogroup(own_edges.groupBy("tile")).applyInArrow(_improve_tile, _FOUND_SCHEMA)
-        offers = labels.drop("found_in").unionByName(found, allowMissingColumns=True)
+        sides = known.selectExpr("tile AS tile", "node", "cost", "hops", "is_news"), tiles
+        frontier = (side.where(F.col("tile").isin(active)).repartition(len(active), "tile") for side in sides)
+        labels, own_edges = (side.groupBy("tile") for side in frontier)
+        found = labels.cogroup(own_edges).applyInArrow(_improve_tile, _FOUND_SCHEMA)
+
+        heard.append(messages.withColumn("is_news", F.lit(False)))
+        if len(heard) == PASSES_PER_COMPACTION:
+            heard = [materialize(first_per_group(reduce(DataFrame.union, heard), ["tile", "node"], ["cost", "hops"]))]
+        # A tile also tells itself what it has found, so that it never offers anything worse.
+        recipients = F.explode(F.array_union(F.array("found_in"), F.coalesce("tiles", F.array())))
+        messages = found.withColumn("tile", recipients).selectExpr(*_LABEL, "tile", "tile != found_in AS is_news")
 
 
 def route_to(labels: DataFrame, destination: Column) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 
 from fleetlake.catalog import plain_sql
 from fleetlake.operators import joins, nearest_points
-from fleetlake.operators.shortest_paths import shortest_paths
+from fleetlake.operators.shortest_paths import _improve_tile, shortest_paths
 from fleetlake.operators.simplify import simplify_lines
 from fleetlake.plans.geo import exchange, places, roads, vehicles, zones
 from fleetlake.sources.tables import literal_table
@@ -101,6 +101,34 @@ def test_union_area_matches_random_sampling(spark, data_dir):
         assert (found[city].zones, found[city].union_km2) == (len(rings), pytest.approx(km2, rel=0.015, abs=0.01))
 
 
+def test_the_union_area_of_slivers_beside_crowds_and_of_long_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetlake.operators.coverage.RINGS_PER_LANE", 20)
+
+    def box(west, south, width, height):
+        return [(west, south), (west + width, south), (west + width, south + height), (west, south + height)]
+
+    thin, strip = 0.00002, box(0.2, 0.00002, 2, 0.0004)
+    cities = {
+        "copies": ([box(0, 0, 0.1, 0.1)] * 2000 + [strip], 0.01 + 0.0008),
+        "near copies": ([box(n * 1e-9, n * 1e-9, 0.1, 0.1) for n in range(200)] + [strip], 0.01 + 0.0008),
+        "corner": ([[(0, 0), (4, 0), (4, thin), (thin, thin), (thin, 4), (0, 4)]], 8 * thin),
+        "cross": ([[(0, 0), (thin, 0), (3 + thin, 3), (3, 3)], [(3, 0), (3 + thin, 0), (thin, 3), (0, 3)]], 6 * thin),
+        "bow tie": ([[(0, 0), (1, 1), (1, 0), (0, 1)]], 0.5),
+        "row": ([box(n / 100 - 1, 0, 0.02, 0.01) for n in range(199)], 0.02),
+        "flat": ([[(0, 0), (1, 0), (2, 0)], [(0, 0), (1, 1), (2, 2)]], 0),
+        "north": ([box(-170, 0, 340, 90)], 340 * math.degrees(1)),
+    }
+    rings = [(city, [*ring, ring[0]]) for city, (shapes, _) in cities.items() for ring in shapes]
+    rows = [
+        dict(feature_id=key, layer="zone", city=city, shape=[dict(lon=x, lat=y) for x, y in ring])
+        for key, (city, ring) in enumerate(rings)
+    ]
+    found = zones.zone_union_area(spark, add_rows(tmp_path, "geo_features", rows)).collect()
+    assert {city: (count, km2 / math.radians(6371) ** 2) for city, count, km2 in found} == {
+        city: (len(shapes), pytest.approx(area, rel=0.01)) for city, (shapes, area) in cities.items()
+    }
+
+
 def test_nearest_places_are_exact_through_the_deepest_descent(spark, awkward, monkeypatch):
     monkeypatch.setattr(nearest_points, "FEW", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2000)
@@ -210,6 +238,7 @@ def test_road_routes_are_the_cheapest_and_lead_back_to_the_origin(spark, data_di
 
 def test_routes_cross_many_tiles_past_a_hub_and_free_cycles(spark, monkeypatch):
     monkeypatch.setattr("fleetlake.operators.shortest_paths.MAX_TILE_EDGES", 20)
+    monkeypatch.setattr("fleetlake.operators.shortest_paths.PASSES_PER_COMPACTION", 2)
     chance = random.Random(3)
     edges = [
         (
@@ -227,6 +256,17 @@ def test_routes_cross_many_tiles_past_a_hub_and_free_cycles(spark, monkeypatch):
     assert_cheapest_routes({row.node: (row.cost, row.via) for row in labels}, edges, 7)
 
 
+def test_no_task_is_given_more_than_a_part_of_even_a_small_network(spark, monkeypatch):
+    def improve_small_tile(labels, edges, improve=_improve_tile):
+        assert len(edges) <= 3
+        return improve(labels, edges)
+
+    monkeypatch.setattr("fleetlake.operators.shortest_paths._improve_tile", lambda a, b: improve_small_tile(a, b))
+    chain = spark.range(8).selectExpr("id AS edge_id", "id AS source", "id + 1 AS target", "0.5D AS weight")
+    labels = shortest_paths(chain, spark.range(1).toDF("node"), [])
+    assert sorted(labels.select("node", "cost").collect()) == [(node, node / 2) for node in range(9)]
+
+
 def test_a_route_is_listed_road_by_road(spark, tmp_path):
     def road(feature_id, start, end, minutes):
         return dict(
