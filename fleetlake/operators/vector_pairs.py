@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.vectors import cosine_similarity, vector_key
+from fleetlake.functions.vectors import cosine_similarity, unit_length, vector_key
 from fleetlake.operators.joins import TILE, split_into_tiles, spread
 from fleetlake.operators.ranking import first_per_group
 from fleetlake.operators.vector_search import as_lists, as_matrix, unit_rows
@@ -18,8 +18,8 @@ BUCKET_ROWS = 1024
 SKETCH_BITS = 1024
 # How many standard deviations a sketch may understate a similarity before the pair is missed: 1 in 4000 do.
 SKETCH_MARGIN = 3.5
-HISTOGRAM_SAMPLE_ROWS = 100_000
-HISTOGRAM_GROUP_ROWS = 512
+MIN_PLANES = 4
+GROUP_ROWS = 512
 
 _PAIR = pa.schema({"a": pa.string(), "b": pa.string(), "similarity": pa.float64()})
 
@@ -54,12 +54,12 @@ def compare_within(
 def hash_bands(count: int, split_chance: float, recall: float, bucket_rows: int) -> tuple[int, int]:
     """How many bands to hash `count` vectors into, and how many random hyperplanes each band takes.
 
-    Buckets then hold about `bucket_rows`, and a pair that a hyperplane separates with `split_chance` still shares a
-    bucket in some band with probability `recall`.
+    Buckets then hold up to about `bucket_rows`. At every size, a pair that a hyperplane separates with `split_chance`
+    shares a bucket in some band with probability `recall`.
     """
-    planes = max(0, math.floor(math.log2(max(count, 1) / bucket_rows)))
-    same_bucket = (1 - split_chance) ** planes
-    return (1 if same_bucket == 1 else math.ceil(math.log(1 - recall) / math.log(1 - same_bucket))), planes
+    planes = max(MIN_PLANES, math.floor(math.log2(max(count, 1) / bucket_rows)))
+    same_bucket = min((1 - split_chance) ** planes, recall)
+    return math.ceil(math.log(1 - recall) / math.log(1 - same_bucket)), planes
 
 
 def _hyperplane_hashes(bands: int, planes: int, seed: int) -> Column:
@@ -129,19 +129,53 @@ def similar_pairs(
     )
 
 
-def count_pairs_by_similarity(vectors: DataFrame, count: int, edges: Sequence[float], seed: int = 42) -> DataFrame:
-    """How many `pairs` of a uniform sample fall in each `band_no`: the number of ascending `edges` that they reach.
+def _summarise_groups(
+    vectors: DataFrame, count: int, summarise: Callable[[np.ndarray, np.ndarray], dict], schema: str, seed: int = 42
+) -> DataFrame:
+    """Deal all `count` items into small groups by a hash of their id, and summarise the pairs within each group.
+
+    `summarise` is given the pairs' cosines and their two rows of ids, the smaller first. Every item takes part, every
+    pair is equally likely to be seen, and the same input always gives the same pairs.
+    """
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("item_id")
+        unit, pairs = unit_rows(as_matrix(group["embedding"])), np.triu_indices(len(group), 1)
+        return pa.table(summarise((unit @ unit.T)[pairs], group["item_id"].to_numpy()[np.stack(pairs)]))
+
+    group_no = F.pmod(F.xxhash64(F.lit(seed), "item_id"), max(1, count // GROUP_ROWS))
+    dealt = vectors.select("item_id", "embedding", group_no.alias("group_no"))
+    return spread(dealt, "group_no").groupBy("group_no").applyInArrow(compare, schema)
+
+
+def count_pairs_by_similarity(vectors: DataFrame, count: int, edges: Sequence[float]) -> DataFrame:
+    """How many `pairs` of a uniform sample fall in each `band_no`: the number of ascending `edges` that they reach."""
 
-    The `count` items are dealt into small groups by a hash of their id, and each group compares its members. Every
-    pair is equally likely to be seen, and the same input always gives the same sample.
+    def count_bands(cosines: np.ndarray, ids: np.ndarray) -> dict:
+        bands = np.searchsorted(edges, cosines, side="right")
+        return {"band_no": np.arange(len(edges) + 1), "pairs": np.bincount(bands, minlength=len(edges) + 1)}
+
+    return _summarise_groups(vectors, count, count_bands, "band_no bigint, pairs bigint")
+
+
+def extreme_pairs(vectors: DataFrame, count: int) -> DataFrame:
+    """Rows of `similarity`, `id_a` and `id_b` that include the least and the most similar pair of a uniform sample.
+
+    The sample is all pairs or over 250,000 of them, so it all but certainly reaches the outermost ten-thousandth.
     """
 
-    def count_bands(group: pa.Table) -> pa.Table:
-        unit = unit_rows(as_matrix(group.sort_by("item_id")["embedding"]))
-        bands = np.searchsorted(edges, (unit @ unit.T)[np.triu_indices(len(unit), 1)], side="right")
-        return pa.table({"band_no": np.arange(len(edges) + 1), "pairs": np.bincount(bands, minlength=len(edges) + 1)})
+    def both_ends(cosines: np.ndarray, ids: np.ndarray) -> dict:
+        ends = [cosines.argmin(), cosines.argmax()] if len(cosines) else []
+        return {"similarity": cosines[ends], "id_a": ids[0, ends], "id_b": ids[1, ends]}
 
-    groups = max(1, count // HISTOGRAM_GROUP_ROWS)
-    dealt = vectors.select("item_id", "embedding", F.pmod(F.xxhash64(F.lit(seed), "item_id"), groups).alias("group_no"))
-    sampled = dealt.where(F.col("group_no") < HISTOGRAM_SAMPLE_ROWS // HISTOGRAM_GROUP_ROWS)
-    return spread(sampled, "group_no").groupBy("group_no").applyInArrow(count_bands, "band_no bigint, pairs bigint")
+    return _summarise_groups(vectors, count, both_ends, "similarity double, id_a bigint, id_b bigint")
+
+
+def mean_similarity(vectors: DataFrame) -> Column:
+    """The exact mean cosine of all pairs, from the length of the sum of the unit vectors; null without a pair."""
+    sums = (
+        vectors.select(F.posexplode(unit_length(F.col("embedding").cast("array<double>"))))
+        .groupBy("pos")
+        .agg(F.sum("col").alias("total"), F.count("*").cast("double").alias("items"))
+    )
+    return sums.selectExpr("try_divide(sum(total * total) - max(items), max(items) * (max(items) - 1))").scalar()

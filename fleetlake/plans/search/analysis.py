@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import or_else, record, rows_of
 from fleetlake.operators.clustering import assign_cluster, k_means
-from fleetlake.operators.vector_pairs import compare_within, count_pairs_by_similarity, similar_pairs
+from fleetlake.operators.vector_pairs import (
+    compare_within,
+    count_pairs_by_similarity,
+    extreme_pairs,
+    mean_similarity,
+    similar_pairs,
+)
 from fleetlake.operators.vector_search import mean_vectors
 from fleetlake.plans.search.records import read_documents
 from fleetlake.sources.workspace import materialize
@@ -24,7 +30,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str, min_similarity:
 
 @job
 def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, from a repeatable sample, which share of all document pairs lies in each band of cosine similarity."""
+    """Estimate which share of all document pairs lies in each band of cosine similarity.
+
+    Every document is compared with some hundreds of others, chosen at random but the same in every run.
+    """
     documents = read_documents(spark, data_dir)
     count = documents.count()
 
@@ -37,6 +46,23 @@ def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands.withColumn("total_pairs", F.lit(count * (count - 1) // 2).cast("bigint"))
 
 
+@job
+def similarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean cosine similarity of all document pairs, and a pair at its low and at its high end.
+
+    The mean is exact. At most one pair in 10,000 lies beyond either of the two. Without a pair, all but the
+    count is null.
+    """
+    documents = read_documents(spark, data_dir)
+    count, pair = documents.count(), F.struct("similarity", "id_a", "id_b")
+    ends = extreme_pairs(documents, count).agg(F.min(pair).alias("min"), F.max(pair).alias("max"))
+    return ends.select(
+        F.lit(count * (count - 1) // 2).cast("bigint").alias("total_pairs"),
+        mean_similarity(documents).alias("mean_similarity"),
+        *[F.col(end)[name].alias(f"{end}_{name}") for end in ends.columns for name in ("similarity", "id_a", "id_b")],
+    )
+
+
 @job
 def category_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean embedding of each document category."""

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.operators.vector_index import neighbour_graph
+from fleetlake.operators.vector_index import REACH, neighbour_graph
 from fleetlake.operators.vector_search import Ranking, mean_vectors, nearest
 from fleetlake.plans.search.records import as_items, records_of
 
 
 @job
-def similar_products(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """For every product, the most similar other products. About 99% of them are the true nearest ones."""
-    neighbours = neighbour_graph(as_items(records_of(spark, data_dir, "product")), count)
+def similar_products(spark: SparkSession, data_dir: str, count: int = 5, reach: float = REACH) -> DataFrame:
+    """For every product, the most similar other products: nearly all of the true ones, and all with a `reach` of 1."""
+    neighbours = neighbour_graph(as_items(records_of(spark, data_dir, "product")), count, reach)
     return neighbours.selectExpr("query_id AS product_id", "item_id AS similar_id", "place", "similarity")
 
 

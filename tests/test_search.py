@@ -4,13 +4,17 @@ import itertools
 import json
 import re
 from collections import Counter
+from datetime import datetime
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import plain_sql
-from fleetlake.operators import vector_pairs, vector_search
+from fleetlake.operators import clustering, vector_pairs, vector_search
+from fleetlake.operators.vector_index import VectorLists
 from fleetlake.operators.vector_search import Ranking, nearest
 from fleetlake.plans.search import analysis, indexing, loading, recommendations, retrieval
 from fleetlake.plans.search.encoders import embed
@@ -106,16 +110,29 @@ def test_the_histogram_is_close_to_that_of_all_pairs_and_repeatable(spark, data_
     assert bands == analysis.similarity_histogram(spark, data_dir).collect()
 
 
+def test_the_summary_has_the_exact_mean_and_pairs_from_both_ends(spark, data_dir):
+    documents = Collection(data_dir, "document")
+    cosine = documents.unit @ documents.unit.T
+    cosines, summary = cosine[np.triu_indices(len(cosine), 1)], analysis.similarity_summary(spark, data_dir).first()
+    assert summary[:2] == (len(cosines), pytest.approx(cosines.mean(), abs=1e-9))
+    for sign, (similarity, first, second) in {-1: summary[2:5], 1: summary[5:]}.items():
+        assert first < second and similarity == pytest.approx(cosine[documents.place[first], documents.place[second]])
+        assert (sign * (cosines - similarity) > 1e-6).mean() <= 1e-4
+
+
 def textbook_k_means_error(vectors: np.ndarray, seed: int) -> float:
-    centres = np.random.default_rng(seed).choice(np.unique(vectors, axis=0), 5, replace=False)
+    random = np.random.default_rng(seed)
+    centres = random.choice(vectors, 1)
+    while len(centres) < 5:
+        gaps = np.min([((vectors - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+        centres = np.vstack([centres, random.choice(vectors, p=gaps / gaps.sum())])
     for _ in range(30):
         labels = ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
         centres = np.stack([vectors[labels == i].mean(axis=0) if i in labels else centres[i] for i in range(5)])
     return ((vectors - centres[labels]) ** 2).sum()
 
 
-def test_clusters_are_tight_settled_and_described_truly(spark, data_dir, monkeypatch):
-    monkeypatch.setattr("fleetlake.operators.clustering.REHEARSAL_ROWS", 1000)
+def test_clusters_are_tight_settled_and_described_truly(spark, data_dir):
     documents, rows = Collection(data_dir, "document"), sorted(analysis.document_clusters(spark, data_dir).collect())
     assert [row.record_id for row in rows] == documents.ids
     labels = np.array([row.cluster_no for row in rows])
@@ -136,6 +153,24 @@ def test_clusters_are_tight_settled_and_described_truly(spark, data_dir, monkeyp
         assert (size, dominant) == (members.total(), commonest)
 
 
+def test_a_few_far_vectors_among_many_are_not_overlooked(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    vectors = random.normal(0, 0.15, (8, 16))[random.integers(8, size=30_000)] + random.normal(0, 0.18, (30_000, 16))
+    vectors[[7, 9_000, 25_000]] = 58 / 4
+    items = spark.createDataFrame(
+        pa.table({"item_id": range(len(vectors)), "embedding": vector_search.as_lists(vectors)})
+    )
+    found = clustering.k_means(items, 5, starts=10, seed=42)
+    error = ((vectors - found.means[clustering.remoteness(vectors, found.centres).argmin(axis=1)]) ** 2).sum()
+    assert error <= 1.02 * np.median([textbook_k_means_error(vectors, seed) for seed in range(10)])
+
+    with pytest.raises(ValueError, match="number of clusters"):
+        clustering.k_means(items, 10**7, starts=1, seed=42)
+    monkeypatch.setattr(clustering, "MAX_SCANS", 1)
+    with pytest.raises(clustering.NotSettledError):
+        clustering.k_means(items, 5, starts=1, seed=42)
+
+
 def test_there_are_no_more_clusters_than_distinct_vectors(spark, tmp_path):
     clustered = analysis.document_clusters(
         spark, add_rows(tmp_path, "vector_records", axis_records("document", [0] * 6 + [1]))
@@ -153,12 +188,55 @@ def test_indexed_search_reaches_and_reports_its_recall(spark, data_dir, tmp_path
     assert float(control_values(spark, tmp_path / "report")["recall"]) == pytest.approx(recall)
 
 
-def test_many_lists_are_fitted_on_spark_and_few_of_them_need_probing(spark, sample, tmp_path, monkeypatch):
-    monkeypatch.setattr("fleetlake.operators.vector_index.MAX_CLUSTERS", 4)
-    searches, documents = Collection(sample, "search"), Collection(sample, "document")
-    hits = indexing.indexed_search(spark, sample, str(tmp_path), lists=16).collect()
-    assert recall_of(hits, searches, documents, searches.unit @ documents.unit.T) > 0.95
-    assert int(control_values(spark, tmp_path / "report")["probes"]) <= 8
+def test_a_search_of_the_stored_index_reads_only_the_lists_that_it_probes(spark, tmp_path):
+    documents = add_rows(tmp_path / "documents", "vector_records", axis_records("document", [0, 1, 2] * 5))
+    assert_rows(indexing.vector_index_build(spark, documents, str(tmp_path)).drop("list_no"), [(5, 0)] * 3)
+    (home,) = stored(spark, tmp_path / "index").read().where("item_id = 13").select("list_no").first()
+    # With the other lists deliberately damaged, the search succeeds only if it leaves them alone.
+    for list_no in {0, 1, 2} - {home}:
+        for path in tmp_path.rglob(f"list_no={list_no}/*.parquet"):
+            path.write_bytes(b"not parquet any more")
+    questions = add_rows(tmp_path / "questions", "vector_records", axis_records("search", [1]))
+    hits = indexing.vector_index_search(spark, questions, str(tmp_path))
+    assert_rows(hits, [(0, 3 * place - 2, place, 1.0, None) for place in range(1, 6)])
+
+
+def test_updates_touch_only_their_lists_and_an_older_revision_changes_nothing(spark, tmp_path):
+    def record(record_id, kind, code, axis, day=None):
+        created_at = day and datetime(2025, 1, day)
+        return axis_records(kind, [axis])[0] | dict(record_id=record_id, code=code, created_at=created_at)
+
+    def update(name, records):
+        indexing.vector_index_update(spark, add_rows(tmp_path / name, "vector_records", records), str(tmp_path))
+        return set(stored(spark, tmp_path / "index").folders)
+
+    built = update("first", [record(axis, "document", code, axis) for axis, code in enumerate("abc")])
+    news = [record(3, "document", "d", 1), record(10, "revision", "a", 1, day=2), record(11, "revision", "a", 2)]
+    updated = update("second", news)
+    assert len(built & updated) == 2
+    assert update("again", [*news, record(12, "revision", "a", 2, day=1)]) == updated
+    hits = indexing.vector_index_search(
+        spark, add_rows(tmp_path, "vector_records", axis_records("search", [1])), str(tmp_path)
+    )
+    assert_rows(hits.drop("search_id"), [(0, 1, 1.0, 10), (1, 2, 1.0, None), (3, 3, 1.0, None), (2, 4, 0.0, None)])
+
+
+def test_the_kept_index_finds_the_documents_as_revised(spark, data_dir):
+    exact = {row[:1] + row[2:3]: row for row in loading.embedding_refresh(spark, data_dir, count=5).collect()}
+    hits = indexing.vector_index_upkeep(spark, data_dir).collect()
+    bars = {row.search_id: row.similarity for row in exact.values() if row.place == 5}
+    assert len(hits) == len(exact) and np.mean([hit.similarity >= bars[hit.search_id] - 1e-6 for hit in hits]) > 0.95
+    assert all(hit.revision_id == exact.get(hit[:2], hit).revision_id for hit in hits)
+    assert any(hit.revision_id for hit in hits)
+
+
+def test_the_full_reach_makes_the_neighbours_exact(spark, sample):
+    products = Collection(sample, "product")
+    cosine = products.unit @ products.unit.T
+    np.fill_diagonal(cosine, -np.inf)
+    assert recall_of(
+        recommendations.similar_products(spark, sample, reach=1).collect(), products, products, cosine
+    ) == 1
 
 
 def test_similar_products_are_nearly_all_true_neighbours(spark, data_dir):
@@ -183,10 +261,19 @@ def test_few_products_recommend_all_the_others(spark, tmp_path):
     assert_rows(similar.select("product_id", "similar_id"), itertools.permutations(range(3), 2))
 
 
-def test_benchmark_runs_add_up_in_the_timings_table(spark, awkward, tmp_path):
+def test_benchmark_runs_include_routing_and_add_up_in_the_timings_table(spark, awkward, tmp_path, monkeypatch):
+    indexing.vector_index_build(spark, awkward, str(tmp_path))
+    clock, route = SimpleNamespace(seconds=0), VectorLists.route
+
+    def route_slowly(*arguments):
+        clock.seconds += 2
+        return route(*arguments)
+
+    monkeypatch.setattr(VectorLists, "route", route_slowly)
+    monkeypatch.setattr(indexing, "time", SimpleNamespace(perf_counter=lambda: clock.seconds))
     indexing.search_benchmark(spark, awkward, str(tmp_path), runs=1)
     summary = indexing.search_benchmark(spark, awkward, str(tmp_path), runs=2)
-    assert_rows(summary.selectExpr("method", "runs", "min_ms > 0"), [("exact", 3, True), ("indexed", 3, True)])
+    assert_rows(summary, [("exact", 3, 0.0, 0.0, 0.0, 0.0), ("indexed", 3, 2000.0, 0.0, 2000.0, 2000.0)])
 
 
 def test_documents_survive_the_json_files_and_get_meaningful_unit_vectors(spark, awkward, tmp_path):
