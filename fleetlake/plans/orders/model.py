@@ -16,6 +16,7 @@ ORDER_TABLE = "shop_orders"
 ROW_KEY = ["target_table", "order_id"]
 ROW_VALUES = ["customer_id", "status", "total"]
 COMMIT_ORDER = ["commit_ts", "node", "change_id"]
+POSITION_TYPE = "struct<commit_ts timestamp_ntz, node string, change_id bigint>"
 IS_ROW_CHANGE = "op IN ('I', 'U', 'D') AND order_id IS NOT NULL"
 
 
@@ -40,7 +41,7 @@ def initial_versions(orders: DataFrame) -> DataFrame:
         "order_id",
         *ROW_VALUES,
         F.lit(False).alias("is_deleted"),
-        F.lit(None).cast("struct<commit_ts timestamp_ntz, node string, change_id bigint>").alias("position"),
+        F.lit(None).cast(POSITION_TYPE).alias("position"),
     )
 
 

@@ -1,4 +1,8 @@
-"""Listing orders newest first: by page, by cursor and per customer."""
+"""Listing orders newest first: by page, by cursor and per customer.
+
+A single page is best taken straight from the order table. For many, `order_listing` stores the orders once in page
+order, and a page then reads only the few Parquet pages that hold it, however deep it lies.
+"""
 
 from datetime import datetime
 
@@ -7,14 +11,20 @@ from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.times import time_literal
+from fleetlake.operators.joins import look_up
 from fleetlake.operators.ranking import number_rows, top_per_group
+from fleetlake.sources.files import SharedPath
+from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import read_table
+from fleetlake.sources.workspace import output_folder
 
 PAGE_SIZE = 20
 LISTED = ["order_id", "customer_id", "created_at", "status", "total"]
 
 # For an OFFSET, every task sends that many rows to a single one. Beyond this total, rows are numbered instead.
 MAX_SKIPPED_ROWS = 1_000_000
+# Every listed order knows a time that lies at least this many rows before it.
+HORIZON_ROWS = 1024
 
 
 def _newest_first() -> list[Column]:
@@ -38,14 +48,41 @@ def order_page_cursors(spark: SparkSession, data_dir: str, page_size: int = PAGE
 
 
 @job
-def order_page_by_offset(spark: SparkSession, data_dir: str, page_no: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One page of orders by its number, counted from 1."""
-    orders = read_table(spark, data_dir, "shop_orders").select(*LISTED)
+def order_listing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store all orders, numbered newest first, in the table `listing`, from which pages are read without a scan.
+
+    Pass the same folder as `listing_dir` to the two jobs that return a page. It shows the orders as of this run.
+    """
+    numbered = number_rows(read_table(spark, data_dir, "shop_orders").select(*LISTED), _newest_first(), "row_no")
+    block = F.expr(f"(row_no - 1) div {HORIZON_ROWS}")
+    openers = numbered.where((F.col("row_no") - 1) % HORIZON_ROWS == 0)
+    horizons = openers.select((block + 1).alias("block"), F.col("created_at").alias("horizon"))
+    rows = look_up(numbered.withColumn("block", block), horizons, ["block"], "left")
+    listing = StoredTable(output_folder(spark, out_dir, "order-listing") / "listing", sort_by=["row_no"])
+    horizon = F.coalesce("horizon", time_literal(datetime.max)).alias("horizon")
+    listing.replace(rows.select("row_no", *LISTED, horizon).repartitionByRange("row_no"))
+    return listing.read().drop("horizon")
+
+
+def _stored_listing(spark: SparkSession, listing_dir: str) -> DataFrame:
+    return StoredTable(SharedPath(spark, listing_dir) / "listing").read()
+
+
+@job
+def order_page_by_offset(
+    spark: SparkSession, data_dir: str, page_no: int = 1, page_size: int = PAGE_SIZE, listing_dir: str | None = None
+) -> DataFrame:
+    """One page of orders by its number, counted from 1; from the stored listing if `listing_dir` is given."""
     skipped = (page_no - 1) * page_size
-    if skipped * orders.rdd.getNumPartitions() <= MAX_SKIPPED_ROWS:
-        return orders.orderBy(*_newest_first()).offset(skipped).limit(page_size)
-    numbered = number_rows(orders, _newest_first(), "row_no")
-    return numbered.where(F.col("row_no").between(skipped + 1, skipped + page_size)).orderBy("row_no").drop("row_no")
+    if listing_dir:
+        numbered = _stored_listing(spark, listing_dir)
+    else:
+        orders = read_table(spark, data_dir, "shop_orders").select(*LISTED)
+        if skipped * orders.rdd.getNumPartitions() <= MAX_SKIPPED_ROWS:
+            return orders.orderBy(*_newest_first()).offset(skipped).limit(page_size)
+        numbered = number_rows(orders, _newest_first(), "row_no")
+    page = numbered.where(F.col("row_no").between(skipped + 1, skipped + page_size))
+    return page.orderBy("row_no").limit(page_size).select(*LISTED)
 
 
 @job
@@ -55,15 +92,22 @@ def order_page_by_cursor(
     last_created_at: datetime | None = None,
     last_order_id: int | None = None,
     page_size: int = PAGE_SIZE,
+    listing_dir: str | None = None,
 ) -> DataFrame:
-    """The page of orders after a cursor, or the first page. The scan skips newer orders, so depth costs nothing."""
+    """The page of orders after a cursor, or the first page.
+
+    The scan skips newer orders. In the stored listing, if `listing_dir` is given, it also skips much older ones.
+    """
     if (last_created_at is None) != (last_order_id is None):
         raise ValueError("a cursor consists of both last_created_at and last_order_id")
-    orders = read_table(spark, data_dir, "shop_orders").select(*LISTED)
-    if last_created_at is not None:
-        created_at, cursor = F.col("created_at"), time_literal(last_created_at)
-        orders = orders.where((created_at < cursor) | ((created_at == cursor) & (F.col("order_id") < last_order_id)))
-    return orders.orderBy(*_newest_first()).limit(page_size)
+    if last_created_at is None:
+        return order_page_by_offset(spark, data_dir, 1, page_size, listing_dir)
+    orders = _stored_listing(spark, listing_dir) if listing_dir else read_table(spark, data_dir, "shop_orders")
+    created_at, cursor = F.col("created_at"), time_literal(last_created_at)
+    follows = (created_at < cursor) | ((created_at == cursor) & (F.col("order_id") < last_order_id))
+    if listing_dir and page_size <= HORIZON_ROWS:
+        follows &= F.col("horizon") >= cursor
+    return orders.where(follows).select(*LISTED).orderBy(*_newest_first()).limit(page_size)
 
 
 @job

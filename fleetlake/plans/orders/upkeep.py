@@ -6,8 +6,17 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import first_label, not_among, or_else
 from fleetlake.functions.times import DAY, interval, time_literal
+from fleetlake.operators.joins import join_dimension
 from fleetlake.operators.ranking import first_per_group, number_rows
-from fleetlake.plans.orders.model import COMMIT_ORDER, ROW_VALUES, STATUSES, order_table_changes, row_image
+from fleetlake.plans.orders.model import (
+    COMMIT_ORDER,
+    POSITION_TYPE,
+    ROW_VALUES,
+    STATUSES,
+    commit_position,
+    order_table_changes,
+    row_image,
+)
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import read_table
 from fleetlake.sources.workspace import output_folder
@@ -31,30 +40,31 @@ def check_incoming(changes: DataFrame) -> DataFrame:
     )
 
 
+def as_unmerged(orders: DataFrame) -> DataFrame:
+    """Orders with the columns that `merge_orders` keeps, before any merge."""
+    unset = {"actor_id": F.lit(None).cast("bigint"), "position": F.lit(None).cast(POSITION_TYPE)}
+    return orders.withColumns({"outcome": F.lit("kept"), **unset})
+
+
 def merge_orders(existing: DataFrame, incoming: DataFrame, mode: str) -> DataFrame:
-    """The order table after a merge, with each order's `outcome` and the change that it `took`, if any.
+    """The order table after a merge, with each order's `outcome` and the `actor_id` and `position` of what it took.
 
     Under 'upsert' an order takes its last incoming row; under 'keep_existing' only a new order takes one, its first.
+    Positions count across merges, so it makes no difference how the incoming rows are divided among them.
     """
     if mode not in MERGE_MODES:
         raise ValueError(f"the merge mode must be one of {MERGE_MODES}, not {mode!r}")
-    overwrite = mode == "upsert"
-    offers = first_per_group(incoming, ["order_id"], [F.desc(c) if overwrite else F.asc(c) for c in COMMIT_ORDER])
-    both = existing.select("order_id", F.struct(*ROW_VALUES).alias("stored")).join(
-        offers.select("order_id", F.struct(*ROW_VALUES).alias("offered"), "change_id", "actor_id", "commit_ts"),
-        "order_id",
-        "full",
+    overwrite, taken = mode == "upsert", [*ROW_VALUES, "actor_id", "position"]
+    offers = first_per_group(
+        incoming.select("*", commit_position()), ["order_id"], [F.desc("position") if overwrite else F.asc("position")]
     )
-    outcome = first_label(
-        {"inserted": F.isnull("stored"), "updated": F.isnotnull("offered") & F.lit(overwrite)}, "kept"
-    )
-    takes_offer = outcome != "kept"
-    return both.select(
-        "order_id",
-        F.when(takes_offer, F.col("offered")).otherwise(F.col("stored")).alias("merged"),
-        outcome.alias("outcome"),
-        F.when(takes_offer, F.struct("change_id", "actor_id", "commit_ts")).alias("took"),
-    ).select("order_id", "merged.*", "outcome", "took")
+    both = existing.join(offers.select("order_id", F.struct(*taken).alias("offer")), "order_id", "full")
+    is_later = F.expr("offer IS NOT NULL AND (position IS NULL OR offer.position > position)")
+    takes_offer = F.isnull("outcome") | (is_later if overwrite else F.expr("offer.position < position"))
+    is_inserted = or_else("outcome", "inserted") == "inserted"
+    outcome = first_label({"inserted": is_inserted, "updated": takes_offer}, F.col("outcome"))
+    merged = {name: F.when(takes_offer, F.col("offer")[name]).otherwise(F.col(name)) for name in taken}
+    return both.withColumns({**merged, "outcome": outcome}).select(*existing.columns)
 
 
 @job
@@ -62,22 +72,24 @@ def order_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Merge the valid incoming orders into the order table, once overwriting and once keeping existing rows.
 
     Writes one table per mode, `quarantine` with the invalid rows, and `access_log` with a row per updated order.
-    Merging the same rows again changes no order and logs nothing.
+    A later run merges into the stored tables, and merging the same rows again changes no order and logs nothing.
     """
     folder = output_folder(spark, out_dir, "order-upsert")
     incoming = check_incoming(order_table_changes(spark, data_dir))
     invalid = incoming.where("reject_reason IS NOT NULL").drop(*ROW_VALUES).distinct()
     StoredTable(folder / "quarantine").append_new(invalid, ["change_id"])
 
-    existing, merged = read_table(spark, data_dir, "shop_orders"), {}
+    orders, merged = as_unmerged(read_table(spark, data_dir, "shop_orders")), {}
     for mode in MERGE_MODES:
         table = StoredTable(folder / mode)
+        existing = table.with_unseen(orders, ["order_id"])
         table.replace(merge_orders(existing, incoming.where("reject_reason IS NULL"), mode))
-        merged[mode] = table.read().select(F.lit(mode).alias("merge_mode"), "*")
+        merged[mode] = table.read().withColumn("merge_mode", F.lit(mode))
 
-    updates = merged["upsert"].where("outcome = 'updated'").selectExpr("'UPDATE' AS operation", "order_id", "took.*")
+    entry = "'UPDATE' AS operation", "order_id", "position.change_id", "actor_id", "position.commit_ts"
+    updates = merged["upsert"].where("outcome = 'updated'").selectExpr(*entry)
     StoredTable(folder / "access_log").append_new(updates, ["change_id"])
-    return merged["upsert"].unionByName(merged["keep_existing"]).drop("took")
+    return merged["upsert"].union(merged["keep_existing"]).select("merge_mode", "order_id", *ROW_VALUES, "outcome")
 
 
 @job
@@ -85,26 +97,29 @@ def order_status_update(spark: SparkSession, data_dir: str, out_dir: str | None
     """Apply only the status of each requested update, and only if it is legal and the order exists.
 
     Each request is 'applied', 'superseded' by a later valid one, or refused as 'illegal_status' or 'unknown_order'.
-    Writes the updated `orders` and adds every request with its outcome to `access_log`, once.
+    Writes the updated `orders` and adds every request with its outcome to `access_log`, once. A later run carries on
+    from the stored orders, each of which remembers the commit position of its status.
     """
     folder = output_folder(spark, out_dir, "status-update")
-    orders = read_table(spark, data_dir, "shop_orders")
     requests = check_incoming(order_table_changes(spark, data_dir).where("op = 'U'"))
     requests = requests.select(*COMMIT_ORDER, "order_id", "actor_id", "status").distinct()
     is_illegal = not_among("status", STATUSES)
     last_legal = first_per_group(requests.where(~is_illegal), ["order_id"], [F.desc(column) for column in COMMIT_ORDER])
-    winners = last_legal.selectExpr("order_id", "status AS new_status", "change_id AS status_change_id")
+    winners = last_legal.select("order_id", F.struct(commit_position(), "status").alias("requested"))
 
     updated = StoredTable(folder / "orders")
-    merged = orders.join(winners, "order_id", "left")
-    updated.replace(merged.withColumn("status", F.coalesce("new_status", "status")).drop("new_status"))
+    untouched = read_table(spark, data_dir, "shop_orders").withColumn("position", F.lit(None).cast(POSITION_TYPE))
+    latest = F.greatest("requested", F.struct("position", "status"))
+    merged = updated.with_unseen(untouched, ["order_id"]).join(winners, "order_id", "left")
+    updated.replace(merged.withColumns({"status": latest.status, "position": latest.position}).drop("requested"))
 
     outcomes = {
         "illegal_status": is_illegal,
-        "unknown_order": F.isnull("status_change_id"),
-        "applied": F.col("change_id") == F.col("status_change_id"),
+        "unknown_order": F.isnull("position"),
+        "applied": F.col("change_id") == F.col("position.change_id"),
     }
-    checked = requests.join(updated.read().select("order_id", "status_change_id"), "order_id", "left").select(
+    positions = updated.read().select("order_id", "position")
+    checked = join_dimension(requests, positions, ["order_id"], "change_id", "left").select(
         "change_id", "order_id", "actor_id", "commit_ts", "status", first_label(outcomes, "superseded").alias("outcome")
     )
     access_log = StoredTable(folder / "access_log")

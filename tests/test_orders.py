@@ -4,10 +4,11 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from fleetlake.operators.reconcile import require_same_rows
 from fleetlake.plans.orders import paging
 from fleetlake.plans.orders.layout import QuarterlyOrders
 from fleetlake.plans.orders.reports import order_search
-from fleetlake.plans.orders.upkeep import order_housekeeping, order_status_update, order_upsert
+from fleetlake.plans.orders.upkeep import MERGE_MODES, order_housekeeping, order_status_update, order_upsert
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.tables import literal_table
 from tests.awkward import START
@@ -28,6 +29,20 @@ def test_paging_by_offset_and_by_cursor_agree_where_equal_times_straddle_pages(s
         paging.order_page_by_cursor(spark, awkward, last_order_id=5)
 
 
+def test_pages_of_the_stored_listing_equal_those_of_the_table_and_skip_the_rest(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(paging, "HORIZON_ROWS", 20)
+    paging.order_listing(spark, awkward, str(tmp_path))
+    newest_first = paging.order_page_by_offset(spark, awkward, page_size=200).collect()
+    for start in (1, 19, 20, 21, 75, 120):
+        cursor = newest_first[start - 1].created_at, newest_first[start - 1].order_id
+        page = paging.order_page_by_cursor(spark, "unused", *cursor, listing_dir=str(tmp_path))
+        assert page.collect() == newest_first[start : start + 20]
+        assert "GreaterThanOrEqual(horizon," in physical_plan(page)
+    page = paging.order_page_by_offset(spark, "unused", page_no=4, listing_dir=str(tmp_path))
+    assert page.collect() == newest_first[60:80]
+    assert "GreaterThanOrEqual(row_no,61), LessThanOrEqual(row_no,80)" in physical_plan(page)
+
+
 def test_a_quarter_is_read_and_rewritten_without_touching_the_others(spark, tmp_path):
     april, tick = datetime(2024, 4, 1), timedelta(microseconds=1)
     orders = literal_table(
@@ -76,6 +91,20 @@ def test_merging_the_same_rows_again_changes_no_order_and_logs_nothing(spark, aw
     assert {row.reject_reason for row in quarantined} == {"status", "order_id", "customer_id", "total"}
 
 
+@pytest.mark.parametrize(("merge", "tables"), [(order_upsert, MERGE_MODES), (order_status_update, ["orders"])])
+def test_two_runs_with_a_half_of_the_changes_each_leave_the_orders_of_one_run(spark, awkward, tmp_path, merge, tables):
+    merge(spark, awkward, str(tmp_path / "at once"))
+    for half in (0, 1):
+        changes = [change for change in read_rows(awkward, "order_changes") if change["change_id"] % 2 == half]
+        add_rows(tmp_path / str(half), "shop_orders", read_rows(awkward, "shop_orders"))
+        merge(spark, add_rows(tmp_path / str(half), "order_changes", changes), str(tmp_path / "in halves"))
+    for table in tables:
+        orders = stored(spark, tmp_path / "in halves" / table).read()
+        require_same_rows(stored(spark, tmp_path / "at once" / table).read(), orders, table)
+        originals = [(order["order_id"], order["notes"]) for order in read_rows(awkward, "shop_orders")]
+        assert_rows(orders.where("created_at IS NOT NULL").select("order_id", "notes"), originals)
+
+
 def test_a_status_update_changes_only_the_status_of_the_applied_orders(spark, awkward, tmp_path):
     applied = dict(
         order_status_update(spark, awkward, str(tmp_path)).where("outcome = 'applied'")["order_id", "status"].collect()
