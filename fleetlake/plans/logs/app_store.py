@@ -3,14 +3,15 @@
 import uuid
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.columns import first_label, not_among, or_else
-from fleetlake.functions.times import DAY, interval, time_literal, utc_now
+from fleetlake.functions.times import DAY, naive_utc, time_literal, utc_now
 from fleetlake.operators.reconcile import require_same_rows
 from fleetlake.sources.csv_files import read_csv, write_csv
+from fleetlake.sources.files import SharedPath
 from fleetlake.sources.stored import ControlTable, StoredTable
 from fleetlake.sources.tables import read_table
 from fleetlake.sources.workspace import output_folder
@@ -18,8 +19,7 @@ from fleetlake.sources.workspace import output_folder
 # The values that the constrained log table accepts.
 LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL")
 ENVIRONMENTS = ("production", "staging", "development", "testing")
-MAX_APPLICATION_LENGTH = 100
-CORRECTABLE_FIELDS = ("log_level", "message", "application", "environment", "server_name", "http_status")
+MAX_NAME_LENGTH = 100
 
 EXPORT_SCHEMA = "logged_at timestamp_ntz, http_method string, message string"
 
@@ -36,7 +36,7 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
     faults = {
         "time": F.isnull("logged_at"),
         "level": not_among("log_level", LEVELS),
-        "application": or_else(F.length("application") > MAX_APPLICATION_LENGTH, True),
+        "application": or_else(F.length("application") > MAX_NAME_LENGTH, True),
         "environment": not_among("environment", ENVIRONMENTS),
         "message": F.isnull("message"),
     }
@@ -44,18 +44,12 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
     return checked.select("original.*", first_label(faults).alias("reject_reason"))
 
 
-def correct_records(records: DataFrame, which: Column, field: str, value: str) -> DataFrame:
-    """Set one correctable field of the chosen records. Raises if the value would break the table's constraints."""
-    value = value.strip()
-    parse, is_legal = {
-        "log_level": (str.upper, value.upper() in LEVELS),
-        "environment": (str.lower, value.lower() in ENVIRONMENTS),
-        "application": (str, len(value) <= MAX_APPLICATION_LENGTH),
-        "http_status": (int, value.isdecimal()),
-    }.get(field, (str, field in CORRECTABLE_FIELDS))
-    if not value or not is_legal:
-        raise ValueError(f"{field} cannot be set to {value!r}")
-    return records.withColumn(field, F.when(which, F.lit(parse(value))).otherwise(F.col(field)))
+def _records_by_day(folder: SharedPath) -> StoredTable:
+    return StoredTable(folder / "records", partition_by=["log_date"], sort_by=["logged_at"])
+
+
+def _with_date(records: DataFrame) -> DataFrame:
+    return records.withColumn("log_date", F.col("logged_at").cast("date"))
 
 
 @job
@@ -68,8 +62,8 @@ def app_log_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     folder = output_folder(spark, out_dir, "app-logs")
     checked = with_reject_reason(read_table(spark, data_dir, "app_logs"))
     accepted = normalise(checked.where("reject_reason IS NULL")).drop("reject_reason")
-    records = StoredTable(folder / "records", partition_by=["log_date"], sort_by=["logged_at"])
-    records.append_new(accepted.withColumn("log_date", F.col("logged_at").cast("date")), ["log_id"])
+    records = _records_by_day(folder)
+    records.append_new(_with_date(accepted), ["log_id"])
     quarantine = StoredTable(folder / "quarantine")
     quarantine.append_new(checked.where("reject_reason IS NOT NULL"), ["log_id"])
     return (
@@ -90,33 +84,44 @@ def app_log_retention(
 ) -> DataFrame:
     """Delete the log records that are past retention, compact the rest in time order, and account for each day.
 
-    Works on the table `records`, which the first run copies from the input. The compacted table takes effect only if
-    its checksum equals that of the rows to keep. A dry run counts and writes nothing. Retention runs back from
-    `as_of`, by default the newest record; records without a time are kept.
+    Works on the table `records` of `app_log_load`, or else on a copy of the input that the first run makes. Whole days
+    are dropped without being rewritten. Only the day of the cutoff and days that several loads have left in pieces are
+    compacted, and they take effect only if their checksum equals that of the rows to keep. A dry run counts and writes
+    nothing. Retention runs back from `as_of`, by default the newest record; records without a time are kept.
     """
-    table = StoredTable(output_folder(spark, out_dir, "app-log-retention") / "records", sort_by=["logged_at"])
+    table = _records_by_day(output_folder(spark, out_dir, "app-log-retention"))
     if not table.exists() and not dry_run:
-        table.replace(read_table(spark, data_dir, "app_logs"))
-    before = table.read() if table.exists() else read_table(spark, data_dir, "app_logs")
+        table.replace(_with_date(read_table(spark, data_dir, "app_logs")))
+    before = table.read() if table.exists() else _with_date(read_table(spark, data_dir, "app_logs"))
 
-    cutoff = time_literal(as_of or before.agg(F.max("logged_at")).first()[0]) - interval(retention_days * DAY)
-    is_expired = or_else(F.col("logged_at") < cutoff, False)
-    to_keep = before.where(~is_expired)
+    cutoff = naive_utc(as_of or before.agg(F.max("logged_at")).first()[0] or utc_now()) - retention_days * DAY
+    is_expired = or_else(F.col("logged_at") < time_literal(cutoff), False)
     if not dry_run:
-        table.replace(
-            to_keep.repartitionByRange("logged_at", "log_id"),
-            verify=lambda compacted: require_same_rows(to_keep, compacted, "compacted log table"),
-        )
-
-    counted = before.select("logged_at", F.lit(1).alias("before"), is_expired.cast("int").alias("deleted"))
-    kept = (to_keep if dry_run else table.read()).select("logged_at", F.lit(1).alias("kept"))
+        split_day = f"log_date={cutoff.date()}"
+        # The name of the partition without a date sorts after all others.
+        table.drop(lambda day: day < split_day)
+        untidy = table.crowded_partitions(max_writes=1)
+        if not table.read(split_day.__eq__).where(is_expired).isEmpty():
+            untidy.add(split_day)
+        if untidy:
+            to_keep = table.read(untidy.__contains__).where(~is_expired)
+            table.replace(to_keep, untidy.__contains__, lambda days: require_same_rows(to_keep, days, "compacted days"))
+
+    counted = before.select("log_date", F.lit(1).alias("before"), is_expired.cast("int").alias("deleted"))
+    kept = (before.where(~is_expired) if dry_run else table.read()).select("log_date", F.lit(1).alias("kept"))
     return (
         counted.unionByName(kept, allowMissingColumns=True)
-        .groupBy(F.col("logged_at").cast("date").alias("log_date"))
+        .groupBy("log_date")
         .agg(*[or_else(F.sum(count), 0).alias(f"rows_{count}") for count in ("before", "deleted", "kept")])
     )
 
 
+def current_export(spark: SparkSession, out_dir: str, export_date: date, level: str = "INFO") -> DataFrame:
+    """Read the valid export of a date and level, which is the last one that was verified. KeyError if there is none."""
+    exports = ControlTable(SharedPath(spark, out_dir) / "exports")
+    return read_csv(spark, exports.values[f"{export_date} {level}"], EXPORT_SCHEMA)
+
+
 @job
 def app_log_csv_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, level: str = "INFO", export_date: date | None = None
@@ -125,6 +130,7 @@ def app_log_csv_export(
 
     Each export gets a new folder under its date, today by default. The table `exports` names the valid folder of
     every date and level; a rerun takes that place only after its files have been found equal to the source.
+    `current_export` reads whichever is valid.
     """
     folder = output_folder(spark, out_dir, "app-log-export")
     records = read_table(spark, data_dir, "app_logs").where(F.col("log_level") == level)

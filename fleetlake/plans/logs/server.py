@@ -61,7 +61,8 @@ def _joined_in_line_order(text: str, separator: str) -> Column:
 def server_log_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stitch multi-line server log records back together into the table `records`.
 
-    A line that begins with a date starts a record, and every other line continues the one before it.
+    A line that begins with a date starts a record, and every other line continues the one before it. A record is
+    never shortened. A long one is joined in chunks by many tasks, so only its finished text meets in one.
     """
     lines = lines_of(spark, data_dir, "server").drop("job").distinct()
     start = F.when(F.col("line_text").rlike(r"^\d{4}-\d\d-\d\d"), F.col("line_no"))
@@ -69,12 +70,19 @@ def server_log_records(spark: SparkSession, data_dir: str, out_dir: str | None =
     records.replace(
         in_file_order()
         .latest(lines, start, "start_line_no")
-        .groupBy(*FILE, "start_line_no")
+        .groupBy(*FILE, "start_line_no", in_file_order().chunk)
         .agg(
-            F.min("line_no").alias("first_line_no"),
+            F.min("line_no").alias("line_no"),
             F.max("line_no").alias("last_line_no"),
             F.count("*").alias("line_count"),
-            _joined_in_line_order("line_text", "\n").alias("record_text"),
+            _joined_in_line_order("line_text", "\n").alias("chunk_text"),
+        )
+        .groupBy(*FILE, "start_line_no")
+        .agg(
+            F.min("line_no").alias("first_line_no"),
+            F.max("last_line_no").alias("last_line_no"),
+            F.sum("line_count").alias("line_count"),
+            _joined_in_line_order("chunk_text", "\n").alias("record_text"),
         )
         .drop("start_line_no")
     )

@@ -4,22 +4,21 @@ import math
 import random
 import statistics
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
+from fleetlake.plans.logs.app_corrections import app_log_corrections
 from fleetlake.plans.logs.app_reports import (
     app_log_column_profile,
     app_log_order_correlation,
     app_log_search,
     endpoint_latency_approx,
 )
-from fleetlake.plans.logs.app_store import app_log_csv_export, app_log_load, app_log_retention, correct_records
+from fleetlake.plans.logs.app_store import app_log_csv_export, app_log_load, app_log_retention, current_export
 from fleetlake.plans.logs.operations import failover_event_log, operations_log_ingest
 from fleetlake.plans.logs.server import server_log_search, slow_statement_report
-from fleetlake.sources.tables import read_table
 from tests.awkward import START
 from tests.support import add_rows, assert_matches_sql, assert_rows, control_values, read_rows, stored
 
@@ -78,11 +77,15 @@ def test_retention_counts_first_and_deletes_only_once(spark, awkward, tmp_path):
     assert not list(tmp_path.iterdir())
 
     app_log_retention(spark, awkward, str(tmp_path))
+    folders = stored(spark, tmp_path / "records").folders
+    # Only the day of the cutoff has been written a second time, and the next run writes nothing.
+    assert sorted(Counter(folder.partition("/")[0] for folder in folders).values()) == [1, len(folders) - 1]
     assert app_log_retention(spark, awkward, str(tmp_path)).where("rows_deleted > 0").isEmpty()
+    assert stored(spark, tmp_path / "records").folders == folders
     records = read_rows(awkward, "app_logs")
     cutoff = max(row["logged_at"] for row in records if row["logged_at"]) - timedelta(days=2)
     assert_rows(
-        stored(spark, tmp_path / "records").read(),
+        stored(spark, tmp_path / "records").read().drop("log_date"),
         [row.values() for row in records if (row["logged_at"] or cutoff) >= cutoff],
     )
 
@@ -93,18 +96,36 @@ def test_a_second_export_takes_the_place_of_the_first(spark, awkward, tmp_path):
         exported = app_log_csv_export(spark, awkward, str(tmp_path), export_date=date(2025, 4, 2))
         folders.append(control_values(spark, tmp_path / "exports")["2025-04-02 INFO"])
     assert folders[0] != folders[1] and all(folders[1] in file for file in exported.inputFiles())
-    assert_matches_sql(exported, "app_log_csv_export", awkward)
-
-
-def test_corrections_are_normalised_and_illegal_ones_refused(spark, awkward):
-    records, first = read_table(spark, awkward, "app_logs"), F.col("log_id") == 0
-    corrected = correct_records(correct_records(records, first, "log_level", " critical"), first, "http_status", "404")
-    assert_rows(corrected.where("log_level = 'CRITICAL'").select("log_id", "http_status"), [(0, 404)])
-    for field, value in [
-        ("log_id", "5"), ("log_level", "loud"), ("message", " "), ("http_status", "x"), ("application", "x" * 101)
-    ]:
-        with pytest.raises(ValueError, match=field):
-            correct_records(records, first, field, value)
+    assert_matches_sql(current_export(spark, str(tmp_path), date(2025, 4, 2)), "app_log_csv_export", awkward)
+
+
+def test_corrections_are_normalised_or_refused_and_a_late_one_undoes_nothing(spark, tmp_path):
+    def run(name, records, requests):
+        columns = ("request_id", "log_id", "field_name", "new_value")
+        rows = [dict(zip(columns, request, strict=True), requested_at=datetime(2025, 4, 3)) for request in requests]
+        add_rows(tmp_path / name, "app_logs", records)
+        return app_log_corrections(spark, add_rows(tmp_path / name, "log_corrections", rows), str(tmp_path))
+
+    record = dict(log_id=1, log_level="INFO", message="kept", endpoint="/a")
+    run("first", [record], [(5, 1, "log_level", " critical"), (6, 1, "http_status", "0404"), (7, 1, "log_id", "5")])
+    later = [(4, 1, "log_level", "debug"), (8, 1, "log_level", "loud"), (9, 1, "message", " "), (10, 2, "message", "x")]
+    outcomes = run("second", [], [*later, (6, 1, "http_status", "0404"), (11, 1, "application", "x" * 101)])
+    assert_rows(
+        outcomes.select("request_id", "outcome", "stored_value"),
+        [
+            (4, "applied", "CRITICAL"),
+            (5, "applied", "CRITICAL"),
+            (6, "applied", "404"),
+            (7, "bad_field", None),
+            (8, "bad_value", "CRITICAL"),
+            (9, "empty", "kept"),
+            (10, "no_record", None),
+            (11, "bad_value", None),
+        ],
+    )
+    assert_rows(
+        stored(spark, tmp_path / "records").read()[[*record, "http_status"]], [(1, "CRITICAL", "kept", "/a", 404)]
+    )
 
 
 def test_quotes_and_wildcards_in_a_search_are_data(spark, tmp_path):
