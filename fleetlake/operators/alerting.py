@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import or_else
-from fleetlake.functions.times import MINUTE, evaluation_times, interval, seconds_between
+from fleetlake.functions.times import MICROSECOND, MINUTE, epoch_micros, evaluation_times, interval, seconds_between
 from fleetlake.operators.sequences import chunk_length, merge_spans, so_far, with_lookback, within_chunk
 
 # A series that is silent for longer than this has lapsed, and its alert starts over.
@@ -66,6 +66,22 @@ def counter_steps(samples: DataFrame, series: Sequence[str], lookback: timedelta
     )
 
 
+def trailing_increase(samples: DataFrame, series: Sequence[str], window: timedelta) -> DataFrame:
+    """Add the `increase` and per-second `rate` of a counter over the window that ends at each distinct sample.
+
+    The window is open at its start, and a sample that is alone in it is left out.
+    """
+    earlier = within_chunk(series, "micros").rangeBetween(1 - window // MICROSECOND, -1)
+    value, following = F.col("sample_value"), F.lead("sample_value").over(within_chunk(series, "micros"))
+    return (
+        with_lookback(samples.withColumn("micros", epoch_micros("ts")), "ts", window)
+        .withColumn("next_step", F.when(following < value, following).otherwise(following - value))
+        .withColumns({"increase": F.sum("next_step").over(earlier), "since": F.min("micros").over(earlier)})
+        .where("NOT is_copy AND increase IS NOT NULL")
+        .selectExpr(*samples.columns, "increase", "increase / ((micros - since) / 1e6) AS rate")
+    )
+
+
 def counter_rates(samples: DataFrame, series: Sequence[str], window: timedelta, every: timedelta) -> DataFrame:
     """`samples`, `increase` and per-second `rate` of each series over the trailing window at each `eval_at`.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import record, rows_of
 from fleetlake.functions.times import MINUTE, epoch_seconds
-from fleetlake.operators.alerting import counter_steps, firing_runs
+from fleetlake.operators.alerting import counter_steps, firing_runs, trailing_increase
 from fleetlake.operators.sequences import so_far, within_chunk
 from fleetlake.plans.metrics import samples
 
@@ -38,6 +38,10 @@ TABLE_CONDITIONS = (
     Condition("AutovacuumNotRunning", "dead + vacuum_age_s", "dead > 10000 AND vacuum_age_s > 86400", 60),
 )
 DEADLOCK_CONDITION = Condition("Deadlocks", "sample_value", "coalesce(rose_from > ts - INTERVAL 5 MINUTES, false)", 1)
+HOST_CONDITIONS = (
+    Condition("HostHighCPU", "busy_pct", "round(busy_pct, 6) > 85", 5),
+    Condition("HostLowDiskSpace", "free_pct", "round(free_pct, 6) < 15", 5),
+)
 
 
 def evaluate(points: DataFrame, keys: Sequence[str], conditions: Sequence[Condition]) -> DataFrame:
@@ -98,3 +102,25 @@ def table_and_deadlock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     alerts = evaluate(tables, keys, TABLE_CONDITIONS).unionByName(evaluate(counters, keys, [DEADLOCK_CONDITION]))
     return alerts.select("alert_name", *keys, "active_at", "fired_at", "last_at")
+
+
+@job
+def host_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert on machines whose processors stay over 85% busy, or whose root file system stays under 15% free.
+
+    A machine is as busy as its processors were not idle, on average, in the last five minutes.
+    """
+    keys = ["instance", "labels"]
+    cpu_times = samples.read_samples(spark, data_dir, samples.CPU_SECONDS, table="host_samples")
+    processors = (
+        trailing_increase(cpu_times.where(samples.has_label("mode", "idle")), keys, 5 * MINUTE)
+        .groupBy("instance", "ts")
+        .agg(F.lit("").alias("labels"), (100 - 100 * F.avg("rate")).alias("busy_pct"))
+    )
+    disks = (
+        samples.read_points(spark, data_dir, {"free": samples.DISK_FREE, "size": samples.DISK_SIZE}, "host_samples")
+        .where(samples.has_label("mountpoint", "/"))
+        .selectExpr(*keys, "ts", "try_divide(100 * free, size) AS free_pct")
+    )
+    alerts = evaluate(processors.unionByName(disks, allowMissingColumns=True), keys, HOST_CONDITIONS)
+    return alerts.select("alert_name", *keys, "active_at", "fired_at", "last_at", "fired_value")

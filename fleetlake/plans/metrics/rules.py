@@ -4,6 +4,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import reduce
 from operator import eq, ge, gt, le, lt, ne
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,17 +12,23 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import record, rows_of
 from fleetlake.functions.times import MINUTE, epoch_seconds
+from fleetlake.operators.alerting import trailing_increase
+from fleetlake.plans.metrics.samples import DEADLOCKS, SERIES, has_label
 from fleetlake.sources.files import SharedPath
 
 COMPARISONS = {"=": eq, "!=": ne, "<": lt, "<=": le, ">": gt, ">=": ge}
 SEVERITIES = ("critical", "warning")
+SAMPLE_TABLES = ("metric_samples", "host_samples")
+COUNTER_MEASURES = ("increase", "rate")
+MEASURES = ("value", "age", *COUNTER_MEASURES)
 
 
 @dataclass(frozen=True)
 class ThresholdRule:
-    """Fires for a series of `metric` with all of `labels` once its value has met the threshold for `hold_minutes`.
+    """Fires for a series of `metric` with all of `labels` once its `measure` has met the threshold for `hold_minutes`.
 
-    With `as_age`, the value is a time in epoch seconds, and what is compared is its age at the sample.
+    The measure is a sample's 'value'; its 'age', if the value is a time in epoch seconds; or the 'increase' or
+    per-second 'rate' of a counter over the last `window_minutes`. `table` is where the metric is scraped to.
     """
 
     alert_name: str
@@ -31,19 +38,30 @@ class ThresholdRule:
     threshold: float
     hold_minutes: float
     labels: Mapping[str, str] = field(default_factory=dict)
-    as_age: bool = False
+    measure: str = "value"
+    window_minutes: float = 5
+    table: str = "metric_samples"
 
     def __post_init__(self) -> None:
-        if self.comparison not in COMPARISONS or self.severity not in SEVERITIES or self.hold_minutes < 0:
-            raise ValueError(f"unknown comparison, unknown severity or negative hold in {self}")
+        choices = {"comparison": COMPARISONS, "severity": SEVERITIES, "measure": MEASURES, "table": SAMPLE_TABLES}
+        for name, allowed in choices.items():
+            if getattr(self, name) not in allowed:
+                raise ValueError(f"the {name} of {self.alert_name} must be one of {list(allowed)}")
+        if self.hold_minutes < 0 or self.window_minutes <= 0:
+            raise ValueError(f"{self.alert_name} has a negative hold or an empty window")
 
-    def meets(self) -> Column:
-        """Whether a sample meets the condition; null if the rule is not about its series."""
+    @property
+    def window(self) -> timedelta:
+        """How far back the measure looks."""
+        return self.window_minutes * MINUTE if self.measure in COUNTER_MEASURES else timedelta()
+
+    def measured(self) -> Column:
+        """The measure at a sample; null if the rule is not about its series."""
         applies = F.col("metric") == self.metric
         for name, value in self.labels.items():
-            applies &= F.find_in_set(F.lit(f'{name}="{value}"'), "labels") > 0
-        value = epoch_seconds("ts") - F.col("sample_value") if self.as_age else F.col("sample_value")
-        return F.when(applies, COMPARISONS[self.comparison](value, self.threshold))
+            applies &= has_label(name, value)
+        direct = {"value": F.col("sample_value"), "age": epoch_seconds("ts") - F.col("sample_value")}
+        return F.when(applies, direct.get(self.measure, F.col(self.measure)))
 
 
 @dataclass(frozen=True)
@@ -56,20 +74,37 @@ class RuleSet:
         return RuleSet([ThresholdRule(**fields) for fields in json.loads(SharedPath(spark, path).read_text())])
 
     @property
-    def metrics(self) -> list[str]:
-        return sorted({rule.metric for rule in self.rules})
+    def metrics_by_table(self) -> dict[str, list[str]]:
+        tables = sorted({rule.table for rule in self.rules})
+        return {table: sorted({rule.metric for rule in self.rules if rule.table == table}) for table in tables}
 
     @property
     def max_hold(self) -> timedelta:
         return max(rule.hold_minutes for rule in self.rules) * MINUTE
 
+    @property
+    def max_window(self) -> timedelta:
+        return max(rule.window for rule in self.rules)
+
     def evaluate(self, samples: DataFrame) -> DataFrame:
-        """One row per sample and rule that is about its series, saying whether it `meets` the rule."""
+        """One row per sample and rule that measures it: the measure as `fired_value`, and whether it `meets` it."""
+        windows = sorted({rule.window for rule in self.rules})
+        return reduce(DataFrame.union, [self._evaluate_window(samples, window) for window in windows])
+
+    def _evaluate_window(self, samples: DataFrame, window: timedelta) -> DataFrame:
+        rules = {rule_no: rule for rule_no, rule in enumerate(self.rules) if rule.window == window}
+        samples = samples.where(F.col("metric").isin([rule.metric for rule in rules.values()]))
         verdicts = [
-            record(rule_no=rule_no, hold_minutes=float(rule.hold_minutes), meets=rule.meets())
-            for rule_no, rule in enumerate(self.rules)
+            record(
+                rule_no=rule_no,
+                hold_minutes=float(rule.hold_minutes),
+                fired_value=rule.measured(),
+                meets=COMPARISONS[rule.comparison](rule.measured(), rule.threshold),
+            )
+            for rule_no, rule in rules.items()
         ]
-        return samples.select("instance", "labels", "ts", rows_of(*verdicts)).where("meets IS NOT NULL")
+        points = trailing_increase(samples, SERIES, window) if window else samples
+        return points.select("instance", "labels", "ts", rows_of(*verdicts)).where("meets IS NOT NULL")
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Add the `alert_name` and `severity` of each row's `rule_no`, which alone travels through the big shuffles."""
@@ -87,7 +122,7 @@ ALERT_RULES = RuleSet(
         ThresholdRule("ReplicationLagCritical", "critical", "pg_replication_lag", ">", 900, 2),
         ThresholdRule("ReplicationLagHigh", "warning", "pg_replication_lag", ">", 300, 5),
         ThresholdRule("SlotInactive", "warning", "pg_replication_slots_active", "=", 0, 5),
-        ThresholdRule("Restarted", "warning", "pg_postmaster_start_time_seconds", "<", 60, 0, as_age=True),
+        ThresholdRule("Restarted", "warning", "pg_postmaster_start_time_seconds", "<", 60, 0, measure="age"),
         ThresholdRule(
             "LongRunningQuery", "warning", "pg_stat_activity_max_tx_duration", ">", 300, 2, {"state": "active"}
         ),
@@ -104,3 +139,13 @@ NOTIFICATION_RULES = RuleSet(
         ThresholdRule("SlotInactive", "warning", "pg_replication_slots_active", "=", 0, 5),
     ]
 )
+_HOST_RATE = {"measure": "rate", "table": "host_samples"}
+RATE_RULES = RuleSet(
+    [
+        ThresholdRule("DeadlockBurst", "critical", DEADLOCKS, ">", 5, 0, measure="increase"),
+        ThresholdRule(
+            "HighCheckpointWarning", "warning", "pg_stat_bgwriter_checkpoints_req_total", ">", 0.1, 10, **_HOST_RATE
+        ),
+        ThresholdRule("WALBuffersFull", "warning", "pg_stat_bgwriter_buffers_alloc_total", ">", 0.9, 5, **_HOST_RATE),
+    ]
+)

@@ -21,6 +21,9 @@ LAST_AUTOVACUUM = "pg_stat_user_tables_last_autovacuum"
 CONNECTIONS = "pg_stat_activity_count"
 MAX_CONNECTIONS = "pg_settings_max_connections"
 DATABASE_SIZE = "pg_database_size_bytes"
+CPU_SECONDS = "node_cpu_seconds_total"
+DISK_FREE = "node_filesystem_avail_bytes"
+DISK_SIZE = "node_filesystem_size_bytes"
 
 
 def labels_of(**values: Column) -> Column:
@@ -28,6 +31,10 @@ def labels_of(**values: Column) -> Column:
     return F.concat_ws(",", *[F.format_string(f'{name}="%s"', values[name]) for name in sorted(values)])
 
 
+def has_label(name: str, value: str) -> Column:
+    return F.find_in_set(F.lit(f'{name}="{value}"'), "labels") > 0
+
+
 def as_samples(captured: DataFrame, labels: Column, **metrics: ColumnOrName) -> DataFrame:
     """One sample per metric from each row that has an `instance` and a `captured_at`; null values give none."""
     values = [
@@ -48,13 +55,15 @@ def measured(scrapes: DataFrame, metrics: Iterable[str]) -> DataFrame:
     return scrapes.where(F.col("metric").isin(*metrics) & is_finite("sample_value"))
 
 
-def read_samples(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
+def read_samples(spark: SparkSession, data_dir: str, *metrics: str, table: str = "metric_samples") -> DataFrame:
     """The distinct, finite samples of some metrics."""
-    return measured(read_table(spark, data_dir, "metric_samples"), metrics).distinct()
+    return measured(read_table(spark, data_dir, table), metrics).distinct()
 
 
-def read_points(spark: SparkSession, data_dir: str, columns: Mapping[str, str]) -> DataFrame:
+def read_points(
+    spark: SparkSession, data_dir: str, columns: Mapping[str, str], table: str = "metric_samples"
+) -> DataFrame:
     """Several metrics side by side, one column each, per instance, labels and time. One shuffle also drops repeats."""
     values = [F.max(value_of(metric)).alias(name) for name, metric in columns.items()]
-    scrapes = measured(read_table(spark, data_dir, "metric_samples"), columns.values())
+    scrapes = measured(read_table(spark, data_dir, table), columns.values())
     return scrapes.groupBy("instance", "labels", "ts").agg(*values)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.operators.joins import broadcast_if_small, fits_broadcast
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.stored import MAX_WRITES_PER_PARTITION, PartitionFilter, StoredTable, every_partition
 
@@ -12,8 +13,9 @@ from fleetlake.sources.stored import MAX_WRITES_PER_PARTITION, PartitionFilter,
 class LatestTable(StoredTable):
     """A stored table that keeps, for each key, the row that is greatest in `order`.
 
-    A merge only appends its own winners and reading settles the rest, so its cost follows the size of the batch and
-    not of the table. To fold everything into one write, `replace` the table with what it `read`s.
+    A merge only appends its own winners, so its cost follows the size of the batch and not of the table. Reading
+    settles just the keys that were merged since the first write, the base, whose other rows are not shuffled. Keys
+    are never null.
     """
 
     def __init__(self, root: SharedPath, key: Sequence[str], order: Sequence[str]) -> None:
@@ -28,12 +30,18 @@ class LatestTable(StoredTable):
         self.append(self._settled(rows))
 
     def read(self, partitions: PartitionFilter = every_partition) -> DataFrame:
-        stored = super().read(partitions)
-        return self._settled(stored) if len(self.folders) > 1 else stored
+        if len(self.folders) <= 1:
+            return super().read(partitions)
+        base, merged = self._scan(self.folders[:1], self.schema), self._scan(self.folders[1:], self.schema)
+        changed = broadcast_if_small(merged.select(*self.key))
+        kept, contested = (base.join(changed, list(self.key), how)[base.columns] for how in ("left_anti", "left_semi"))
+        return kept.union(self._settled(contested.union(merged)))
 
     def compact(self, max_writes: int = MAX_WRITES_PER_PARTITION) -> None:
-        """Fold the merged batches into one. The first write, usually a full copy, is left as it is."""
+        """Fold the merged batches into one, and into the base as well once their keys are too many to broadcast."""
         if len(self.folders) > max_writes:
-            first, *merged = self.folders
-            folded = self._settled(self._scan(merged, self.schema))
-            self._commit([first, *self._write(folded)], self.schema)
+            folded = self._settled(self._scan(self.folders[1:], self.schema))
+            if fits_broadcast(folded.select(*self.key)):
+                self._commit([self.folders[0], *self._write(folded)], self.schema)
+            else:
+                self.replace(self.read())

@@ -1,34 +1,93 @@
-"""Raw log files as rows of the `log_lines` table, for logs that no shipper has numbered yet."""
+"""Plain log files as numbered lines, for logs that no shipper has numbered yet. The files may still be growing."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import io
+import itertools
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake.functions.columns import or_else
+from fleetlake.operators.joins import look_up, spread
+from fleetlake.sources import task_files
+from fleetlake.sources.files import SharedPath
 from fleetlake.sources.workspace import materialize
 
+BLOCK_BYTES = 16 << 20
+FILE = ["instance", "file_path"]
+LINE_SCHEMA = "instance string, file_path string, line_no bigint, byte_offset bigint, line_text string"
+
+# Gives the instance and the file path for a file's path below the root folder.
+FileNaming = Callable[[Column], tuple[Column, Column]]
+
+_BLOCK_LINE_SCHEMA = "block bigint, nth bigint, byte_offset bigint, next_offset bigint, line_text string"
+
+
+def by_instance_folder(path: Column) -> tuple[Column, Column]:
+    """The naming of files that lie at `<root>/<instance>/<file path>`."""
+    instance = F.substring_index(path, "/", 1)
+    return instance, F.substr(path, F.length(instance) + 2)
+
+
+def list_log_files(spark: SparkSession, root: str, naming: FileNaming = by_instance_folder) -> DataFrame:
+    """The `instance`, `file_path`, `uri` and present `length` of every file under `root`. No file is opened."""
+    depth = SharedPath(spark, task_files.uri_of(SharedPath(spark, root))).hadoop_path.depth()
+    uri = F.col("_metadata.file_path")
+    below_root = F.regexp_replace(uri, f"^[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", "")
+    instance, file_path = naming(F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))))
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    return files.select(instance.alias("instance"), file_path.alias("file_path"), uri.alias("uri"), "length")
+
 
-def read_log_files(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all files `<root>/<instance>/<job>/<file>`, numbered from 1 within each file.
+def _lines_starting_in(block: dict) -> Iterator[tuple[int, bytes]]:
+    """The offset and the bytes of each finished line that starts in a block, however far beyond it the line ends."""
+    with io.BufferedReader(task_files.open_file(block["uri"]), 1 << 20) as file:
+        offset = block["start"]
+        if offset:
+            file.seek(offset - 1)
+            offset += len(file.readline(block["end"] - offset + 1)) - 1
+        while offset < block["end"] and (line := file.readline(block["length"] - offset)).endswith(b"\n"):
+            yield offset, line
+            offset += len(line)
 
-    A large file is read in blocks by many tasks, and each block's lines are then shifted by the lines before it.
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+        if lines := list(_lines_starting_in(block)):
+            yield pa.record_batch(
+                {
+                    "block": [block["block"]] * len(lines),
+                    "nth": range(1, len(lines) + 1),
+                    "byte_offset": [offset for offset, _ in lines],
+                    "next_offset": [offset + len(line) for offset, line in lines],
+                    "line_text": [line[:-1].decode(errors="replace") for _, line in lines],
+                }
+            )
+
+
+def read_new_lines(files: DataFrame) -> DataFrame:
+    """The lines that listed files hold after their first `lines_read` lines and `bytes_read` bytes.
+
+    Rows have the columns of `LINE_SCHEMA` and the `next_offset`. A line ends with a line feed; one that has none yet
+    is left for later. Bytes that are not UTF-8 become U+FFFD. A large file is read in blocks by many tasks, and each
+    block's lines are then shifted by the lines before it.
     """
-    path = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
-    lines = materialize(
-        spark.read.text(f"{root}/*/*/*").select(
-            F.element_at(path, -3).alias("instance"),
-            F.element_at(path, -2).alias("job"),
-            F.array_join(F.slice(path, -2, 2), "/").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    block = ["instance", "file_path", "block"]
-    lines_before = F.sum("lines").over(Window.partitionBy("instance", "file_path").orderBy("block")) - F.col("lines")
-    shifts = (
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
-        .select(*block, (lines_before + 1 - F.col("first_serial")).alias("shift"))
-    )
-    return lines.join(shifts, block).selectExpr(
-        "instance", "job", "file_path", "serial + shift AS line_no", "line_text"
+    start = F.explode(F.sequence("bytes_read", F.col("length") - 1, F.lit(BLOCK_BYTES)))
+    blocks = materialize(
+        files.where("length > bytes_read")
+        .withColumn("start", start)
+        .withColumns({"end": F.least(F.col("start") + BLOCK_BYTES, "length"), "block": F.monotonically_increasing_id()})
     )
+    lines = materialize(spread(blocks, "block").mapInArrow(_read_blocks, _BLOCK_LINE_SCHEMA))
+    earlier_blocks = Window.partitionBy(*FILE).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    lines_before = F.col("lines_read") + or_else(F.sum("count").over(earlier_blocks), 0)
+    shifts = blocks.join(lines.groupBy("block").count(), "block").select("block", *FILE, lines_before.alias("before"))
+    numbered = look_up(lines, shifts, ["block"])
+    return numbered.selectExpr(*FILE, "before + nth AS line_no", "byte_offset", "line_text", "next_offset")
+
+
+def read_log_files(spark: SparkSession, root: str, naming: FileNaming = by_instance_folder) -> DataFrame:
+    """All lines of the files under `root` as they are now, numbered from 1 within each file; see `read_new_lines`."""
+    from_the_top = dict.fromkeys(["lines_read", "bytes_read"], F.lit(0).cast("bigint"))
+    return read_new_lines(list_log_files(spark, root, naming).withColumns(from_the_top)).drop("next_offset")

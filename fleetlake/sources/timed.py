@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import DAY, HOUR, floor_time, time_literal
+from fleetlake.operators.joins import broadcast_if_fits
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.stored import StoredTable
+from fleetlake.sources.workspace import materialize
 
 LONGEST_HOURLY_WRITE = 2 * DAY
 # A span leaves out at most this many gaps, the longest ones, which keeps its filter short.
 MAX_GAPS = 8
+KEY_BUCKETS = 8
 
 
 def _period_name(time: datetime, like: str) -> str:
@@ -23,17 +26,35 @@ def _period_name(time: datetime, like: str) -> str:
     return f"period={time.isoformat()}"[: len(like)]
 
 
+def key_bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), KEY_BUCKETS)
+
+
+@dataclass(frozen=True)
+class Keys:
+    """The distinct `values` of one column in a batch, and the buckets that they fall into."""
+
+    values: DataFrame
+    buckets: frozenset[int]
+
+    @staticmethod
+    def of(rows: DataFrame, key: str) -> "Keys":
+        values = materialize(rows.select(key).dropna().distinct())
+        return Keys(broadcast_if_fits(values), frozenset(values.agg(F.collect_set(key_bucket(key))).first()[0]))
+
+
 @dataclass(frozen=True)
 class Span:
     """The time from `first` to `last`, both included, without the insides of `gaps`.
 
-    An open-ended span also includes all time after `last`.
+    An open-ended span also includes all time after `last`. With `keys`, the span concerns only their rows.
     """
 
     first: datetime = datetime.min
     last: datetime = datetime.max
     gaps: tuple[tuple[datetime, datetime], ...] = ()
     open_ended: bool = False
+    keys: Keys | None = None
 
     @staticmethod
     def of(rows: DataFrame, time: str) -> "Span | None":
@@ -69,10 +90,23 @@ class Span:
 
     def touches(self, partition: str) -> bool:
         """Whether a partition of a `TimedTable` overlaps the span."""
-        name = partial(_period_name, like=partition)
-        if any(name(start) < partition < name(end) for start, end in self.gaps):
+        period, _, bucket = partition.partition("/bucket=")
+        if self.keys and bucket and int(bucket) not in self.keys.buckets:
+            return False
+        name = partial(_period_name, like=period)
+        if any(name(start) < period < name(end) for start, end in self.gaps):
             return False
-        return name(self.first) <= partition and (self.open_ended or partition <= name(self.last))
+        return name(self.first) <= period and (self.open_ended or period <= name(self.last))
+
+    def inside(self, rows: DataFrame, time: str) -> DataFrame:
+        return self._by_key(rows.where(self.holds(time)), "left_semi") if self.keys else rows.where(self.holds(time))
+
+    def outside(self, rows: DataFrame, time: str) -> DataFrame:
+        other_times = rows.where(~self.holds(time))
+        return other_times.union(self._by_key(rows.where(self.holds(time)), "left_anti")) if self.keys else other_times
+
+    def _by_key(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.keys.values, self.keys.values.columns, how)[rows.columns]
 
 
 ALL_TIME = Span()
@@ -83,31 +117,42 @@ class TimedTable(StoredTable):
 
     A long span, such as a first load, is written by day, and a short one by hour. A running stream therefore rewrites
     an hour at a time, while history does not fall into thousands of small files.
+
+    Where a late row changes all later rows of its key, `bucket_by` names that key. Each period is then divided by its
+    hash, and the files of the other buckets stay as they are.
     """
 
-    def __init__(self, root: SharedPath, time: str) -> None:
-        super().__init__(root, partition_by=["period"], sort_by=[time])
-        self.time = time
+    def __init__(self, root: SharedPath, time: str, bucket_by: str | None = None) -> None:
+        super().__init__(root, partition_by=["period", "bucket"] if bucket_by else ["period"], sort_by=[time])
+        self.time, self.bucket_by = time, bucket_by
 
     def _in_periods(self, rows: DataFrame, span: Span) -> DataFrame:
         period = F.col(self.time).cast("date").cast("string")
         if span.length <= LONGEST_HOURLY_WRITE:
             period = F.concat(period, F.lit("T"), F.lpad(F.hour(self.time).cast("string"), 2, "0"))
-        return rows.withColumn("period", period)
+        rows = rows.withColumn("period", period)
+        return rows.withColumn("bucket", key_bucket(self.bucket_by)) if "bucket" in self.partition_by else rows
 
     def create(self, like: DataFrame) -> None:
         super().create(self._in_periods(like, ALL_TIME))
 
-    def span_to_update(self, rows: DataFrame) -> Span | None:
-        """The span that new rows touch; None if there are none. For an empty table, all time, which saves a scan."""
-        return Span.of(rows, self.time) if self.folders else ALL_TIME
+    def span_to_update(self, rows: DataFrame, key: str | None = None) -> Span | None:
+        """The span that new rows touch, for their values of `key` if one is given; None if there are no rows.
+
+        For an empty table it is all time, which saves a scan.
+        """
+        if not self.folders:
+            return ALL_TIME
+        span = Span.of(rows, self.time)
+        return replace(span, keys=Keys.of(rows, key)) if span and key else span
 
     def during(self, span: Span = ALL_TIME) -> DataFrame:
-        return self.read(span.touches).where(span.holds(self.time)).drop("period")
+        return span.inside(self.read(span.touches).drop(*self.partition_by), self.time)
 
     def before(self, span: Span, lookback: timedelta = timedelta.max) -> DataFrame:
         """The rows of the `lookback` that ends where the span begins."""
-        return self.during(Span(span.first, span.first).widened(before=lookback)).where(~span.holds(self.time))
+        earlier = Span(span.first, span.first, keys=span.keys).widened(before=lookback)
+        return self.during(earlier).where(~span.holds(self.time))
 
     def unseen(self, rows: DataFrame, key: Sequence[str], span: Span) -> DataFrame:
         """The rows whose key is not stored yet. A row keeps its time when it comes again, so `span` is enough."""
@@ -122,9 +167,9 @@ class TimedTable(StoredTable):
 
     def replace_span(self, rows: DataFrame, span: Span, batch_id: int | None = None) -> None:
         """Put those of `rows` that lie in the span in place of the stored rows of the span."""
-        written = rows.where(span.holds(self.time))
+        written = span.inside(rows, self.time)
         if self.folders:
-            written = written.unionByName(self.read(span.touches).where(~span.holds(self.time)).drop("period"))
+            written = written.unionByName(span.outside(self.read(span.touches).drop(*self.partition_by), self.time))
         self.replace(self._in_periods(written, span), span.touches, batch_id=batch_id)
 
     def purge_before(self, cutoff: datetime) -> None:

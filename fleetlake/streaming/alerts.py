@@ -1,6 +1,7 @@
 """Threshold alerts on metric streams, and the notifications that they cause."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,13 +12,15 @@ from fleetlake.functions.times import HOUR, MICROSECOND, interval, time_literal
 from fleetlake.operators.alerting import MAX_GAP, firing_points, firing_runs
 from fleetlake.operators.paths import follow_links
 from fleetlake.operators.sequences import as_of_join, with_lookback, within_chunk
-from fleetlake.plans.metrics.rules import ALERT_RULES, NOTIFICATION_RULES, RuleSet
+from fleetlake.plans.metrics.rules import ALERT_RULES, NOTIFICATION_RULES, RATE_RULES, RuleSet
 from fleetlake.plans.metrics.samples import SAMPLE, measured
+from fleetlake.sources.files import SharedPath
 from fleetlake.sources.timed import Span, TimedTable
 from fleetlake.sources.workspace import materialize, output_folder
 from fleetlake.streaming.runner import ONE_PASS, Journal, Pace
 
 RULE_SERIES = ["rule_no", "instance", "labels"]
+ALERT_RUN = ["alert_name", "instance", "labels", "active_at", "fired_at", "last_at"]
 ALERT_GROUP = ["instance", "alert_name", "severity"]
 
 # How long a notification waits for further alerts of its group, and after how long it is repeated.
@@ -25,39 +28,62 @@ GROUP_WAIT = timedelta(seconds=30)
 REPEAT_AFTER = {"critical": HOUR, "warning": 4 * HOUR}
 
 
-@job
-def threshold_alerts_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = ONE_PASS, rules_path: str | None = None
-) -> DataFrame:
-    """Evaluate threshold rules on every series, and keep in `alerts` each run that held long enough to fire.
+def _journal_for(rules: RuleSet, data_dir: str, folder: SharedPath, pace: Pace) -> Journal:
+    tables = rules.metrics_by_table.items()
+    streams = [measured(pace.follow(folder.spark, data_dir, table), metrics) for table, metrics in tables]
+    return Journal(reduce(DataFrame.union, streams), "ts", SAMPLE, folder, pace)
 
-    `rules_path` names a JSON file of rules to use instead of the built-in ones; between runs on one `out_dir`, rules
-    may be added at its end. Late samples may create, extend, split or withdraw an alert.
-    """
-    folder = output_folder(spark, out_dir, "threshold-alerts")
-    rules = RuleSet.load(spark, rules_path) if rules_path else ALERT_RULES
-    samples = measured(pace.follow(spark, data_dir, "metric_samples"), rules.metrics)
-    journal = Journal(samples, "ts", SAMPLE, folder, pace)
-    alerts = TimedTable(folder / "alerts", "last_at")
+
+def _keep_alerts(rules: RuleSet, data_dir: str, folder: SharedPath, pace: Pace) -> DataFrame:
+    """Follow the samples, and keep in `alerts` each run that held long enough to fire."""
+    journal = _journal_for(rules, data_dir, folder, pace)
+    alerts = TimedTable(folder / "alerts", "last_at", bucket_by="instance")
+    beginning = ("active_at", "fired_at", "fired_value")
 
     def refresh(span: Span) -> None:
         # Only runs that last into `affected` can change, and of those that have not fired, none is older than `recent`.
         affected = span.widened(before=MAX_GAP).onwards()
         recent = affected.widened(before=rules.max_hold + MAX_GAP)
-        runs = firing_runs(rules.evaluate(journal.during(recent)), RULE_SERIES, rules.max_hold)
+        points = rules.evaluate(journal.during(recent.widened(before=rules.max_window))).where(recent.holds("ts"))
+        runs = firing_runs(points, RULE_SERIES, rules.max_hold, at_firing=["fired_value"])
         if alerts.exists():
             # A run that began before `recent` was seen only in part. It has fired, so its beginning is on record.
             older = alerts.during(affected).where(~recent.holds("active_at"))
-            beginnings = older.select(*RULE_SERIES, F.struct("active_at", "fired_at").alias("stored"))
+            beginnings = older.select(*RULE_SERIES, F.struct(*beginning).alias("stored"))
             is_cut = F.isnotnull("stored") & (F.col("active_at") < time_literal(affected.first))
-            restored = {
-                time: F.when(is_cut, F.col("stored")[time]).otherwise(F.col(time)) for time in ("active_at", "fired_at")
-            }
+            restored = {name: F.when(is_cut, F.col("stored")[name]).otherwise(F.col(name)) for name in beginning}
             runs = runs.join(beginnings, RULE_SERIES, "left").withColumns(restored).drop("stored")
         alerts.replace_span(rules.named(runs), affected)
 
-    journal.feed([alerts], refresh)
-    return alerts.during().select("alert_name", "instance", "labels", "active_at", "fired_at", "last_at", "severity")
+    journal.feed([alerts], refresh, per="instance")
+    return alerts.during()
+
+
+@job
+def threshold_alerts_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = ONE_PASS, rules_path: str | None = None
+) -> DataFrame:
+    """Evaluate threshold rules on every series, and keep in `alerts` each run that held long enough to fire.
+
+    `rules_path` names a JSON file of rules to use instead of the built-in ones; between runs on one `out_dir`, rules
+    on the same tables may be added at its end. Late samples may create, extend, split or withdraw an alert.
+    """
+    rules = RuleSet.load(spark, rules_path) if rules_path else ALERT_RULES
+    folder = output_folder(spark, out_dir, "threshold-alerts")
+    return _keep_alerts(rules, data_dir, folder, pace).select(*ALERT_RUN, "severity")
+
+
+@job
+def rate_alerts_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = ONE_PASS, rules_path: str | None = None
+) -> DataFrame:
+    """Alert on counters that rise too fast: bursts of deadlocks, forced checkpoints and pressure on buffers.
+
+    It works like `threshold_alerts_stream` with other built-in rules, and reports the measure at which each run fired.
+    """
+    rules = RuleSet.load(spark, rules_path) if rules_path else RATE_RULES
+    folder = output_folder(spark, out_dir, "rate-alerts")
+    return _keep_alerts(rules, data_dir, folder, pace).select(*ALERT_RUN, "fired_value")
 
 
 def notifiable_moments(samples: DataFrame, rules: RuleSet) -> DataFrame:
@@ -124,9 +150,8 @@ def alert_notifications_stream(
     """
     folder = output_folder(spark, out_dir, "notifications")
     rules = RuleSet.load(spark, rules_path) if rules_path else NOTIFICATION_RULES
-    samples = measured(pace.follow(spark, data_dir, "metric_samples"), rules.metrics)
-    journal = Journal(samples, "ts", SAMPLE, folder, pace)
-    outboxes = {severity: TimedTable(folder / f"outbox_{severity}", "sent_at") for severity in REPEAT_AFTER}
+    journal = _journal_for(rules, data_dir, folder, pace)
+    outboxes = {name: TimedTable(folder / f"outbox_{name}", "sent_at", bucket_by="instance") for name in REPEAT_AFTER}
 
     def refresh(span: Span) -> None:
         affected = span.onwards()
@@ -141,5 +166,5 @@ def alert_notifications_stream(
         for severity, outbox in outboxes.items():
             outbox.replace_span(notifications.where(F.col("severity") == severity), affected)
 
-    journal.feed(list(outboxes.values()), refresh)
+    journal.feed(list(outboxes.values()), refresh, per="instance")
     return outboxes["critical"].during().unionByName(outboxes["warning"].during())

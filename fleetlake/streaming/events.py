@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.columns import percent
-from fleetlake.functions.times import EPOCH, MINUTE, epoch_micros, floor_time, interval, time_literal
+from fleetlake.functions.columns import or_else, percent
+from fleetlake.functions.times import MINUTE, epoch_micros, floor_time, interval, time_literal
 from fleetlake.operators.ranking import newest
 from fleetlake.operators.sequences import merge_spans
 from fleetlake.plans.events.services import is_error
-from fleetlake.sources.latest import LatestTable
+from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.timed import Span, TimedTable
 from fleetlake.sources.workspace import materialize, output_folder
 from fleetlake.streaming.runner import ONE_PASS, Journal, Pace, run_stream, without_rows
@@ -61,28 +61,52 @@ def live_error_rate_stream(
     bucket_minutes: int = 10,
     max_delay_minutes: int = 12 * 60,
 ) -> DataFrame:
-    """Keep events and errors per origin and time bucket in `error_rates`, without storing the events themselves.
+    """Keep events and errors per origin and time bucket in `error_rates`, without storing the timely events.
 
-    This is the cheap feed for a live dashboard. Its state is in Spark's state store and bounded by a watermark, so an
-    event that arrives more than `max_delay_minutes` behind the newest one of earlier batches is not counted.
+    This is the cheap feed for a live dashboard. Spark's state store recognises repeats only as far back as a watermark,
+    `max_delay_minutes` behind the newest event. Older arrivals cannot be told from repeats, so they are kept whole in
+    the table `late_events`, and reported apart as `late_events` of their bucket.
     """
-    folder = output_folder(spark, out_dir, "live-error-rates")
+    folder, bucket = output_folder(spark, out_dir, "live-error-rates"), ["origin", "bucket_start"]
+    events = pace.follow(spark, data_dir, "app_events").withColumn(
+        "bucket_start", floor_time("created_at", bucket_minutes * MINUTE)
+    )
     # A watermark needs an instant. Going through microseconds keeps the session's time zone out of it.
-    buckets = (
-        pace.follow(spark, data_dir, "app_events")
-        .select("event_id", "origin", is_error(), F.timestamp_micros(epoch_micros("created_at")).alias("instant"))
-        .withWatermark("instant", f"{max_delay_minutes} minutes")
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy("origin", F.window("instant", f"{bucket_minutes} minutes"))
-        .agg(F.count("*").alias("events"), F.count_if("is_error").alias("errors"))
-        .withColumn("bucket_start", F.timestamp_add("MICROSECOND", F.unix_micros("window.start"), time_literal(EPOCH)))
-        .select("origin", "bucket_start", "events", "errors")
+    arrivals = events.withColumn("instant", F.timestamp_micros(epoch_micros("created_at"))).withWatermark(
+        "instant", f"{max_delay_minutes} minutes"
+    )
+    admissions = arrivals.select("event_id", "instant", "created_at", *bucket, is_error())
+    admissions = admissions.dropDuplicatesWithinWatermark(["event_id"]).withColumn("is_admission", F.lit(True))
+    rates, late_events = StoredTable(folder / "error_rates"), TimedTable(folder / "late_events", "created_at")
+
+    def tally(admitted: DataFrame) -> DataFrame:
+        counts = F.count("*").alias("events"), F.count_if("is_error").alias("errors")
+        return admitted.groupBy(*bucket).agg(*counts, F.max("created_at").alias("newest"))
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        if rates.batch_id == batch_id:
+            return
+        admitted = batch.where("is_admission")
+        if rates.folders:
+            horizon = rates.read().agg(F.max("newest") - interval(max_delay_minutes * MINUTE)).first()[0]
+            behind = batch.where(F.isnull("is_admission") & (F.col("created_at") <= time_literal(horizon)))
+            refused = behind.join(admitted, "event_id", "left_anti").select(*events.columns).distinct()
+            if span := Span.of(behind, "created_at"):
+                late_events.add_unseen(refused, ["event_id"], span)
+        rates.append(tally(admitted), batch_id)
+
+    rates.create(tally(without_rows(admissions)))
+    late_events.create(events)
+    run_stream(admissions.unionByName(arrivals, allowMissingColumns=True), absorb, folder, pace, [rates, late_events])
+    set_aside = late_events.during().select(*bucket, F.lit(1).alias("late_events"))
+    return (
+        rates.read()
+        .unionByName(set_aside, allowMissingColumns=True)
+        .groupBy(*bucket)
+        .agg(*[or_else(F.sum(count), 0).alias(count) for count in ("events", "errors", "late_events")])
+        .select(*bucket, "events", "errors", percent("errors", "events").alias("error_pct"), "late_events")
     )
-    # A bucket's count only grows, so its greatest count is its newest.
-    rates = LatestTable(folder / "error_rates", ["origin", "bucket_start"], ["events"])
-    rates.create(buckets)
-    run_stream(buckets, lambda batch, batch_id: rates.merge(batch), folder, pace, [rates], output_mode="update")
-    return rates.read().withColumn("error_pct", percent("errors", "events"))
 
 
 def session_pieces(events: DataFrame, gap: timedelta) -> DataFrame:
@@ -117,10 +141,11 @@ def user_sessions_stream(
     """
     folder, gap = output_folder(spark, out_dir, "user-sessions"), gap_minutes * MINUTE
     events = pace.follow(spark, data_dir, "app_events").select("event_id", "user_id", "created_at", is_error())
-    counted, sessions = TimedTable(folder / "counted", "created_at"), TimedTable(folder / "sessions", "last_event_at")
+    counted = TimedTable(folder / "counted", "created_at")
+    sessions = TimedTable(folder / "sessions", "last_event_at", bucket_by="user_id")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        span = counted.span_to_update(batch)
+        span = counted.span_to_update(batch, "user_id")
         if span is None:
             return
         fresh = materialize(counted.unseen(batch.distinct(), ["event_id"], span))

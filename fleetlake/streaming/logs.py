@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import first_label, or_else
 from fleetlake.functions.times import DAY, MINUTE, ceil_time, evaluation_times
+from fleetlake.operators.ranking import corroborated_newest
 from fleetlake.plans.logs.parsing import LINE, parse_server_lines, severity_of
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.timed import TimedTable
@@ -29,11 +30,13 @@ def server_log_ingest_stream(
     out_dir: str | None = None,
     pace: Pace = ONE_PASS,
     retention_days: int | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Tail the server logs into the table `lines`, parsed and labelled, each line once.
 
     The table is laid out by day. Lines that do not parse are kept whole under the day 'unparsed'. With
-    `retention_days`, whole days that lie further than that behind the newest one are dropped.
+    `retention_days`, whole days that lie further than that behind `as_of` are dropped. By default that is the newest
+    day that two lines, and one in a hundred, have reached, so a line with a wrong date drops nothing.
     """
     folder = output_folder(spark, out_dir, "server-logs")
     store = StoredTable(folder / "lines", partition_by=["day"], sort_by=LINE)
@@ -54,10 +57,9 @@ def server_log_ingest_stream(
         # A line that is shipped again has the same day, so only the batch's own days can already hold it.
         days = batch.agg(F.collect_set("day")).first()[0] if store.folders else []
         store.append_new(batch.distinct(), LINE, lambda partition: partition.removeprefix("day=") in days)
-        dated = store.partitions - {"day=unparsed"}
-        if retention_days is not None and dated:
-            first_kept = date.fromisoformat(max(dated).removeprefix("day=")) - retention_days * DAY
-            store.drop(lambda partition: partition < f"day={first_kept}")
+        if retention_days is not None:
+            if today := as_of or corroborated_newest(store.read(), F.col("day").try_cast("date")):
+                store.drop(lambda partition: partition < f"day={today - retention_days * DAY}")
 
     store.create(lines)
     run_stream(lines, absorb, folder, pace, [store])

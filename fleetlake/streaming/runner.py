@@ -67,11 +67,14 @@ class Journal(TimedTable):
         super().__init__(folder / "journal", time)
         self.stream, self.key, self.folder, self.pace = stream, key, folder, pace
 
-    def feed(self, results: Sequence[StoredTable], refresh: Callable[[Span], None]) -> None:
-        """Run the stream: record each batch, then call `refresh` with its span to bring `results` up to date."""
+    def feed(self, results: Sequence[StoredTable], refresh: Callable[[Span], None], per: str | None = None) -> None:
+        """Run the stream: record each batch, then call `refresh` with its span to bring `results` up to date.
+
+        If the results for one value of the column `per` depend on no others, the span is limited to the batch's values.
+        """
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
-            if span := self.span_to_update(batch):
+            if span := self.span_to_update(batch, per):
                 self.add_unseen(batch.distinct(), self.key, span)
                 refresh(span)
 

@@ -1,12 +1,15 @@
 """Live tracking of vehicles."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.geo_formats import parse_shape
 from fleetlake.functions.geometry import edges_of, strictly_inside
-from fleetlake.functions.times import DAY
+from fleetlake.functions.times import DAY, naive_utc
+from fleetlake.operators.ranking import corroborated_newest
 from fleetlake.plans.geo.vehicles import TRACE_ORDER, fixes_among
 from fleetlake.sources.latest import LatestTable
 from fleetlake.sources.timed import Span, TimedTable
@@ -24,11 +27,13 @@ def vehicle_geofence_stream(
     pace: Pace = ONE_PASS,
     fence: str = DEFAULT_FENCE,
     history_days: int = 7,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Keep each vehicle's last position in `positions`, and tell which are strictly inside a fence, given as WKT.
 
     A late, older fix never replaces a newer one. The table `history` keeps all fixes of the last `history_days`
-    before the newest one.
+    before `as_of`. By default that is the newest time that two vehicles, and one in a hundred, have reached, so a
+    wrong clock purges nothing, and neither does a fleet of one.
     """
     folder = output_folder(spark, out_dir, "vehicles")
     fixes = fixes_among(pace.follow(spark, data_dir, "gps_traces"))
@@ -38,7 +43,8 @@ def vehicle_geofence_stream(
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if span := Span.of(batch, "ts"):
             positions.merge(batch)
-            retained = Span(positions.read().agg(F.max("ts")).first()[0]).widened(before=history_days * DAY)
+            now = naive_utc(as_of) if as_of else corroborated_newest(positions.read(), "ts")
+            retained = Span(now or datetime.min).widened(before=history_days * DAY)
             history.purge_before(retained.first)
             history.add_unseen(batch.where(retained.holds("ts")), ["trace_id"], span)
 

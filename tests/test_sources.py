@@ -18,7 +18,8 @@ from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import literal_table
 from fleetlake.sources.timed import ALL_TIME, Span, TimedTable
 from fleetlake.sources.workspace import output_folder, shared_folder
-from tests.support import assert_rows, stored
+from fleetlake.streaming.log_files import tail_log_files
+from tests.support import assert_rows, physical_plan, stored
 
 
 def test_a_failed_or_refused_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -128,21 +129,37 @@ def test_csv_files_follow_the_common_dialect(spark, tmp_path):
     assert written.read_bytes() == b'x,y\n,""\n"a ""b""", c\\\n"d,e","f\rg"\n'
 
 
-def test_log_files_are_numbered_by_line_across_blocks(spark, tmp_path):
+def test_following_growing_log_files_gives_the_lines_of_the_finished_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetlake.sources.log_files.BLOCK_BYTES", 100)
+    root = tmp_path / "raw logs"
     files = {
-        ("db 1+", "server", "a.log"): [f"line {i}" * (i % 3) for i in range(300)], ("db2", "ha", "b.log"): ["only"]
+        ("db 1+%41", "server/a.log"): [f" línea\t{i} 😀\r" * (i % 3) for i in range(200)],
+        ("db2", "b.log"): ["same", "same", "long " * 200, "", "last"],
     }
-    for parts, lines in files.items():
-        tmp_path.joinpath(*parts[:2]).mkdir(parents=True)
-        tmp_path.joinpath(*parts).write_text("\n".join(lines) + "\n")
-    small_blocks = spark.newSession()
-    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    contents = {root.joinpath(*file): "".join(f"{line}\n" for line in lines).encode() for file, lines in files.items()}
     expected = [
-        (instance, job, f"{job}/{name}", line_no, text)
-        for (instance, job, name), lines in files.items()
-        for line_no, text in enumerate(lines, start=1)
+        (*file, number + 1, sum(len(earlier.encode()) + 1 for earlier in lines[:number]), line)
+        for file, lines in files.items()
+        for number, line in enumerate(lines)
     ]
-    assert_rows(read_log_files(small_blocks, str(tmp_path)), expected)
+    # Writes are cut inside a character, at the end of a line and within a long line, and one file appears late.
+    for lengths in ([4], [1000, 10], [1000, 500], [None, None], [None, None]):
+        for (path, content), length in zip(contents.items(), lengths, strict=False):
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(content[:length])
+        followed = tail_log_files(spark, str(root), str(tmp_path / "out"))
+    assert_rows(followed, expected)
+    assert_rows(read_log_files(spark, str(root)), expected)
+
+
+def test_reading_a_latest_table_shuffles_only_the_keys_that_were_merged(spark, tmp_path):
+    table = LatestTable(SharedPath(spark, str(tmp_path)), ["key"], ["version"])
+    table.replace(spark.range(1000).selectExpr("id AS key", "1 AS version"))
+    table.merge(spark.range(999, 1001).selectExpr("id AS key", "2 AS version"))
+    assert_rows(table.read().groupBy("version").count(), [(1, 999), (2, 2)])
+    untouched, _, contested = physical_plan(table.read()).partition("Window")
+    assert "BroadcastHashJoin LeftAnti" in untouched and "- Exchange" not in untouched
+    assert "BroadcastHashJoin LeftSemi" in contested
 
 
 def test_a_relational_table_is_copied_by_four_readers_each_row_once(spark, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetlake.catalog import all_jobs
 from fleetlake.sources.timed import TimedTable
-from fleetlake.streaming.alerts import alert_notifications_stream, threshold_alerts_stream
+from fleetlake.streaming.alerts import alert_notifications_stream, rate_alerts_stream, threshold_alerts_stream
 from fleetlake.streaming.changes import change_apply_stream, multi_writer_merge_stream
 from fleetlake.streaming.events import event_ingest_rate_stream, live_error_rate_stream, user_sessions_stream
 from fleetlake.streaming.logs import server_log_ingest_stream
@@ -24,6 +24,7 @@ from tests.support import add_rows, assert_matches_sql, assert_rows, run_sql, st
 STREAMS = {
     "alert_notifications_stream": ("metric_samples", "ts"),
     "threshold_alerts_stream": ("metric_samples", "ts"),
+    "rate_alerts_stream": ("host_samples", "ts"),
     "session_monitor_stream": ("session_samples", "captured_at"),
     "change_apply_stream": ("order_changes", "commit_ts"),
     "counter_rates_stream": ("metric_samples", "ts"),
@@ -73,7 +74,8 @@ def test_result_survives_late_rows_a_restart_and_a_repeated_batch(spark, tmp_pat
     def check(name):
         table, arrival = STREAMS[name]
         data_dir, out_dir = tmp_path_factory.mktemp(f"{name}-in"), tmp_path_factory.mktemp(f"{name}-out")
-        add_rows(data_dir, "shop_orders", awkward_rows("shop_orders"))
+        for other in {"shop_orders", "metric_samples"} - {table}:
+            add_rows(data_dir, other, awkward_rows(other))
         first, *others = deliveries(table, arrival)
 
         def run():
@@ -103,6 +105,55 @@ def test_a_straggler_does_not_rewrite_the_days_between_it_and_the_rest_of_its_ba
     assert middle_day in stored(spark, tmp_path / "out" / "rates").folders
 
 
+def down(instance: str, minute: int) -> dict:
+    return gauge("pg_up", 0, [minute])[0] | {"instance": instance}
+
+
+def session(instance: str, minute: int) -> dict:
+    return dict(instance=instance, captured_at=START + timedelta(minutes=minute), pid=1, state="active", wait_event="x")
+
+
+def visit(user: str, minute: int) -> dict:
+    return event(1000 * ord(user) + minute, minute) | {"user_id": ord(user)}
+
+
+@pytest.mark.parametrize(
+    ("name", "result", "row"),
+    [
+        ("threshold_alerts_stream", "alerts", down),
+        ("alert_notifications_stream", "outbox_critical", down),
+        ("session_monitor_stream", "monitor", session),
+        ("user_sessions_stream", "sessions", visit),
+    ],
+)
+def test_a_late_row_leaves_the_files_of_other_keys_alone(
+    spark, tmp_path_factory, side_by_side, request, name, result, row
+):
+    def check(name, result, row):
+        folder, versions = tmp_path_factory.mktemp(name), []
+        for rows in ([row(key, minute) for key in "abcdefghijkl" for minute in (2, 4, 6, 200, 202)], [row("a", 0)]):
+            found = all_jobs()[name](spark, add_rows(folder, STREAMS[name][0], rows), str(folder / "out"))
+            versions.append(set(stored(spark, folder / "out" / result).folders))
+        assert_matches_sql(found, name, str(folder))
+        before, after = versions
+        rewritten, kept = ({path.rpartition("/")[2] for path in paths} for paths in (before ^ after, before & after))
+        assert len(rewritten) == 1 and len(kept - rewritten) > 3
+
+    side_by_side(request, check)
+
+
+def test_a_burst_of_deadlocks_is_measured_across_a_restart_of_the_counter(spark, tmp_path):
+    counts = {0: 10, 1: 15, 2: 1, 5: 1, 6: 7, 7: 7, 11: 7, 20: 99}
+    samples = [gauge("pg_stat_database_deadlocks", count, [minute])[0] for minute, count in counts.items()]
+    add_rows(tmp_path, "host_samples", [])
+    alerts = rate_alerts_stream(spark, add_rows(tmp_path, "metric_samples", samples))
+    two, six, seven = (START + timedelta(minutes=minute) for minute in (2, 6, 7))
+    assert_rows(
+        alerts.drop("instance", "labels"),
+        [("DeadlockBurst", two, two, two, 6.0), ("DeadlockBurst", six, six, seven, 6.0)],
+    )
+
+
 def test_a_long_alert_keeps_its_beginning_across_batches(spark, tmp_path):
     rule = dict(alert_name="Hot", severity="warning", metric="heat", comparison=">=", threshold=9, hold_minutes=20)
     (tmp_path / "rules.json").write_text(json.dumps([rule]))
@@ -130,7 +181,7 @@ def test_notifications_repeat_on_schedule_across_batches_and_hide_warnings(spark
         return [("db", alert_name, severity, time, reason, alerts) for time, reason in zip(times, reasons, strict=True)]
 
     critical, warning = (
-        stored(spark, tmp_path / "out" / f"outbox_{s}").read().drop("period") for s in ("critical", "warning")
+        stored(spark, tmp_path / "out" / f"outbox_{s}").read().drop("period", "bucket") for s in ("critical", "warning")
     )
     assert_rows(critical, sent("ReplicationLag", "critical", 1, [2, 62, 122, 182, 242]))
     assert_rows(warning, sent("SlotInactive", "warning", 2, [5, 245]))
@@ -193,31 +244,42 @@ def test_late_events_are_set_aside_once(spark, awkward, tmp_path):
     )
 
 
-def test_the_live_feed_drops_repeats_and_events_behind_its_watermark(spark, tmp_path):
+def test_the_live_feed_drops_repeats_and_sets_aside_events_behind_its_watermark(spark, tmp_path):
     for events in ([event(1, 0), event(2, 120)], [event(2, 120), event(3, 121), event(4, 1)]):
         data_dir = add_rows(tmp_path, "app_events", events)
         rates = live_error_rate_stream(spark, data_dir, str(tmp_path / "out"), max_delay_minutes=30)
-    assert_rows(rates.select("bucket_start", "events"), [(START, 1), (START + timedelta(hours=2), 2)])
+    assert_rows(rates["bucket_start", "events", "late_events"], [(START, 1, 1), (START + timedelta(hours=2), 2, 0)])
+    assert_rows(stored(spark, tmp_path / "out" / "late_events").read().select("event_id", "severity"), [(4, "error")])
 
 
 def test_trace_history_is_purged_and_the_fence_can_be_any_polygon(spark, tmp_path):
     def fix(trace_id, hours, lon):
         return dict(trace_id=trace_id, vehicle_id=trace_id, ts=START + timedelta(hours=hours), lon=lon, lat=1)
 
-    for fixes in ([fix(1, -48, 1), fix(2, -1, 3), fix(3, 0, 3.5)], [fix(4, 7 * 24, 2.9), fix(3, 0, 3.5)]):
+    a_week_on = [fix(4, 7 * 24, 2.9), fix(5, 7 * 24, 9), fix(3, 0, 3.5)]
+    for fixes in ([fix(1, -48, 1), fix(2, -1, 3), fix(3, 0, 3.5)], a_week_on):
         data_dir = add_rows(tmp_path, "gps_traces", fixes)
         positions = vehicle_geofence_stream(
             spark, data_dir, str(tmp_path / "out"), fence="POLYGON((0 0, 4 0, 0 4, 0 0))"
         )
-    assert_rows(positions.select("vehicle_id", "in_fence"), [(1, True), (2, False), (3, False), (4, True)])
-    assert_rows(stored(spark, tmp_path / "out" / "history").read().select("trace_id"), [(3,), (4,)])
+    assert_rows(positions.select("vehicle_id", "in_fence"), [(1, True), (2, False), (3, False), (4, True), (5, False)])
+    assert_rows(stored(spark, tmp_path / "out" / "history").read().select("trace_id"), [(3,), (4,), (5,)])
+
+
+def test_a_fix_from_the_far_future_leaves_the_history_intact(spark, tmp_path):
+    times = {1: START, 2: START, 3: datetime(2035, 1, 1), 4: START + timedelta(hours=1)}
+    for trace_ids in ([1, 2], [3], [4]):
+        fixes = [dict(trace_id=key, vehicle_id=key % 2, ts=times[key], lon=1, lat=1) for key in trace_ids]
+        vehicle_geofence_stream(spark, add_rows(tmp_path, "gps_traces", fixes), str(tmp_path / "out"))
+    assert_rows(stored(spark, tmp_path / "out" / "history").read().select("trace_id", "ts"), times.items())
 
 
 def test_the_log_store_drops_days_past_retention_but_keeps_unparsed_lines(spark, tmp_path):
     # Made-up log lines.
     texts = ["2025-01-01 10:00:00 UTC [1] LOG: old", "2025-03-02 10:00:00 UTC [1] LOG: new", "stray"]
+    texts.append("2035-01-01 10:00:00 UTC [1] LOG: from a wrong clock")
     lines = [
         dict(instance="db", job="server", file_path="f", line_no=i, line_text=text) for i, text in enumerate(texts)
     ]
     server_log_ingest_stream(spark, add_rows(tmp_path, "log_lines", lines), str(tmp_path / "out"), retention_days=30)
-    assert stored(spark, tmp_path / "out" / "lines").partitions == {"day=2025-03-02", "day=unparsed"}
+    assert stored(spark, tmp_path / "out" / "lines").partitions == {"day=2025-03-02", "day=2035-01-01", "day=unparsed"}
