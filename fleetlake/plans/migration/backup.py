@@ -14,6 +14,7 @@ from fleetlake.catalog import job
 from fleetlake.functions.times import DAY, utc_now
 from fleetlake.operators.reconcile import fingerprint
 from fleetlake.sources.files import SharedPath
+from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import literal_table, read_table
 from fleetlake.sources.workspace import output_folder
 
@@ -75,7 +76,9 @@ class BackupSet:
         return [folder for folder in self.backups() if folder.name < (now - retention).strftime(FOLDER_NAME)]
 
     def drop(self, backup: SharedPath) -> None:
-        """Withdraw a backup for good. Its DROPPED marker tells the storage's own clean-up that the files may go."""
+        """Withdraw a backup for good, and list its folder in the table `_dropped` for the storage's own clean-up."""
+        entry = literal_table(self.root.spark, [(str(backup), utc_now())], "folder string, dropped_at timestamp_ntz")
+        StoredTable(self.root / "_dropped").append_new(entry, ["folder"])
         (backup / "DROPPED").publish_text(utc_now().isoformat())
 
 

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.columns import narrowed, not_among, or_else, record, rows_of
+from fleetlake.operators.joins import broadcast_if_fits
 from fleetlake.operators.reconcile import diff_rows
+from fleetlake.operators.replay import last_versions, live_rows
 from fleetlake.plans.maintenance.storage import RELATION
-from fleetlake.plans.orders.model import ROW_VALUES, initial_versions, order_table_changes, replay
+from fleetlake.plans.orders.model import ROW_KEY, ROW_VALUES, change_versions, order_table_changes, truncates
 from fleetlake.sources.tables import read_table
+from fleetlake.sources.workspace import materialize
 
 
 class TableChecks:
@@ -76,11 +79,21 @@ def migration_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def migration_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders in which the extract, as a stale target, differs from the live source with all changes applied."""
-    target = read_table(spark, data_dir, "shop_orders").select("order_id", *ROW_VALUES)
-    source = replay(initial_versions(target), order_table_changes(spark, data_dir)).select(*target.columns)
+    """The orders in which the extract, as a stale target, differs from the live source with all changes applied.
+
+    Only changed orders are compared. The others differ only if a truncate has removed them all.
+    """
+    extract = read_table(spark, data_dir, "shop_orders").select("order_id", *ROW_VALUES)
+    changes = order_table_changes(spark, data_dir)
+    latest = materialize(last_versions(change_versions(changes), ROW_KEY))
+    source = live_rows(latest, truncates(changes), "target_table").select(*extract.columns)
+    changed = broadcast_if_fits(latest.select("order_id"))
+    differences = diff_rows(source, extract.join(changed, "order_id", "left_semi"), ["order_id"])
+    if not truncates(changes).isEmpty():
+        removed = diff_rows(source.limit(0), extract.join(changed, "order_id", "left_anti"), ["order_id"])
+        differences = differences.union(removed)
     sides = [F.col(side)[value].alias(f"{side}_{value}") for side in ("source", "target") for value in ROW_VALUES]
-    return diff_rows(source, target, ["order_id"]).select("order_id", "difference", *sides)
+    return differences.select("order_id", "difference", *sides)
 
 
 def migrated_pairs(catalogs: DataFrame, listed: Column) -> tuple[DataFrame, DataFrame]:

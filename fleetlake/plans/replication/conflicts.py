@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.columns import record, rows_of
+from fleetlake.functions.columns import count_up_to, record, rows_of
 from fleetlake.functions.json import json_object
 from fleetlake.functions.times import MINUTE, floor_time, time_literal
+from fleetlake.operators.joins import fits_broadcast
 from fleetlake.operators.sequences import ChunkedSequence
 from fleetlake.plans.orders.model import (
     COMMIT_ORDER,
@@ -33,10 +34,17 @@ def _in_commit_order(*keys: str) -> ChunkedSequence:
 
 
 def _with_era(changes: DataFrame) -> DataFrame:
-    """The distinct changes of one table, each with the number of truncates so far as its `era`."""
-    if truncates(changes).isEmpty():
-        return changes.distinct().withColumn("era", F.lit(0))
-    return _in_commit_order().running_sum(changes.distinct(), F.expr("int(op = 'T')"), "era")
+    """The distinct changes of one table, each with the number of truncates so far as its `era`.
+
+    Each change looks that up among the sorted truncates. Only if those are too many to send to every task are the
+    changes counted through in order.
+    """
+    emptied = materialize(truncates(changes).select("position").distinct())
+    if not fits_broadcast(emptied):
+        return _in_commit_order().running_sum(changes.distinct(), F.expr("int(op = 'T')"), "era")
+    in_order = emptied.agg(F.sort_array(F.collect_list("position"))).scalar()
+    era = count_up_to("emptied", F.struct(*COMMIT_ORDER), emptied.count())
+    return changes.distinct().withColumn("emptied", in_order).withColumn("era", era).drop("emptied")
 
 
 def with_local_rows(orders: DataFrame, changes: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.columns import MONEY_SUM, first_label, or_else
+from fleetlake.functions.columns import MONEY_SUM, first_label, or_else, record, rows_of
 from fleetlake.functions.text import log_position
-from fleetlake.functions.times import seconds_between
+from fleetlake.functions.times import seconds_between, time_literal
 from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.plans.orders.model import IS_ROW_CHANGE, NODE_REGIONS, commit_position, order_table_changes
 from fleetlake.sources.tables import read_table
@@ -14,6 +14,7 @@ from fleetlake.sources.tables import read_table
 # Stand-ins for "before every check" and "after every check".
 _ALWAYS = "DATE '0001-01-01'"
 _NEVER = "DATE '9999-12-31'"
+_AMOUNTS = ("order_count", "total_sum", "pending")
 
 
 def _bytes_ahead(ahead: str, behind: str) -> Column:
@@ -111,30 +112,51 @@ def _pending_spans(seen: DataFrame) -> DataFrame:
     )
 
 
+def _as_daily_changes(spans: DataFrame) -> DataFrame:
+    """A span adds its amounts on its first day and takes them away on its last, where its `oldest_pending` is noted."""
+    opening = record(day=F.col("since"), oldest_pending=time_literal(None), **{name: F.col(name) for name in _AMOUNTS})
+    closing = record(
+        day=F.col("until"), oldest_pending=F.col("oldest_pending"), **{name: -F.col(name) for name in _AMOUNTS}
+    )
+    return spans.select("viewer", rows_of(opening, closing))
+
+
 @job
 def node_convergence_gate(spark: SparkSession, data_dir: str, max_lag_seconds: float = 2) -> DataFrame:
     """Tell for each midnight whether the writer nodes agree on the orders and are close enough to switch over.
 
     Instead of replaying the log once per night and node, it works out for which days each version of an order is
-    what a node holds, and adds up those spans.
+    what a node holds, and keeps a running sum of where those spans begin and end.
     """
     changes = order_table_changes(spark, data_dir)
     seen = _as_seen_by_nodes(changes)
     spans = _order_spans(read_table(spark, data_dir, "shop_orders"), seen).unionByName(
         _pending_spans(seen), allowMissingColumns=True
     )
-    checks = _for_each_node(changes.selectExpr("date(commit_ts) AS day").distinct()).selectExpr(
-        "day", "cast(day + 1 AS timestamp_ntz) AS checked_at", "viewer AS node"
+    checks = _for_each_node(changes.selectExpr("date(commit_ts) AS day", "true AS is_checked").distinct())
+    noted = F.min("oldest_pending").alias("oldest_pending"), F.bool_or("is_checked").alias("is_checked")
+    days = (
+        _as_daily_changes(spans)
+        .unionByName(checks, allowMissingColumns=True)
+        .groupBy("viewer", "day")
+        .agg(*[F.sum(name).alias(name) for name in _AMOUNTS], *noted)
     )
+    day_by_day = Window.partitionBy("viewer").orderBy("day")
+    so_far = {name: or_else(F.sum(name).over(day_by_day), 0) for name in _AMOUNTS}
+    # The oldest change that the node sees only later. It is pending if it was committed by then.
+    later_days = Window.partitionBy("viewer").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     totals, night = F.struct("order_count", "total_sum"), Window.partitionBy("checked_at")
     return (
-        checks.join(spans, F.expr("node = viewer AND day >= since AND day < until"), "left")
-        .groupBy("checked_at", "node")
-        .agg(
-            or_else(F.sum("order_count"), 0).alias("order_count"),
-            or_else(F.sum("total_sum"), 0).cast(MONEY_SUM).alias("total_sum"),
-            or_else(F.sum("pending"), 0).alias("pending"),
-            or_else(seconds_between(F.min("oldest_pending"), "checked_at"), 0.0).alias("lag_s"),
+        days.withColumns({**so_far, "oldest_unseen": F.min("oldest_pending").over(later_days)})
+        .where("is_checked")
+        .withColumn("checked_at", F.expr("cast(day + 1 AS timestamp_ntz)"))
+        .select(
+            "checked_at",
+            F.col("viewer").alias("node"),
+            "order_count",
+            F.col("total_sum").cast(MONEY_SUM),
+            "pending",
+            F.greatest(seconds_between("oldest_unseen", "checked_at"), F.lit(0.0)).alias("lag_s"),
         )
         .withColumn("converged", F.min(totals).over(night) == F.max(totals).over(night))
         .withColumn("ready", F.col("converged") & (F.col("lag_s") < max_lag_seconds))

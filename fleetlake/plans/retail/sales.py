@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import MONEY_SUM, finite
 from fleetlake.functions.times import DAY
+from fleetlake.operators.joins import join_dimension, look_up
 from fleetlake.operators.ranking import newest, top_overall
 from fleetlake.sources.tables import read_table
 
@@ -53,24 +54,28 @@ def best_sellers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
 @job
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders and revenue per product category, over the lines whose product, order and customer all exist."""
-    orders = (
-        read_table(spark, data_dir, "orders")
-        .join(_customers(spark, data_dir), "o_custkey", "left_semi")
-        .select(F.col("o_orderkey").alias("l_orderkey"), (F.col("o_orderstatus") == PAID).alias("is_paid"))
+    orders = read_table(spark, data_dir, "orders").select(
+        F.col("o_orderkey").alias("l_orderkey"), "o_custkey", (F.col("o_orderstatus") == PAID).alias("is_paid")
     )
+    customers = _customers(spark, data_dir).select("o_custkey")
     parts = _parts(spark, data_dir).select(
         "l_partkey", F.col("p_type").alias("category"), (finite("p_retailprice") > 50).alias("is_over_50")
     )
     return (
-        read_table(spark, data_dir, "lineitem")
-        .join(parts, "l_partkey")
-        .join(orders, "l_orderkey")
-        .groupBy("category")
+        join_dimension(read_table(spark, data_dir, "lineitem"), parts, ["l_partkey"], "l_orderkey")
+        .groupBy("l_orderkey", "category")
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("l_orderkey").alias("order_count"),
+            F.count("*").alias("lines"),
             F.sum(finite("l_extendedprice")).alias("revenue"),
-            F.expr("count_if(is_paid AND is_over_50) AS paid_lines_over_50"),
+            F.count_if("is_over_50").alias("lines_over_50"),
+        )
+        .join(join_dimension(orders, customers, ["o_custkey"], "l_orderkey", "left_semi"), "l_orderkey")
+        .groupBy("category")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count("*").alias("order_count"),
+            F.sum("revenue").alias("revenue"),
+            F.expr("sum(if(is_paid, lines_over_50, 0)) AS paid_lines_over_50"),
         )
     )
 
@@ -108,26 +113,21 @@ def orders_of_country(spark: SparkSession, data_dir: str, country: str = "NATION
     """The orders of all customers who live in a country."""
     nation = read_table(spark, data_dir, "nation").where(F.col("n_name") == country)
     residents = _customers(spark, data_dir).join(nation, F.expr("c_nationkey = n_nationkey"), "left_semi")
-    return (
-        read_table(spark, data_dir, "orders")
-        .join(residents, "o_custkey", "left_semi")
-        .select("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate")
-    )
+    orders = read_table(spark, data_dir, "orders")
+    found = look_up(orders, residents.select("o_custkey"), ["o_custkey"], "left_semi", salt_by="o_orderkey")
+    return found.select("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate")
 
 
 @job
 def recent_order_details(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Orders of the last days with their customer and number of lines; also published as a view of this name."""
     orders = read_table(spark, data_dir, "orders")
-    line_counts = (
-        read_table(spark, data_dir, "lineitem")
-        .groupBy(F.col("l_orderkey").alias("o_orderkey"))
-        .agg(F.count("*").alias("line_count"))
-    )
+    recent = orders.where(F.col("o_orderdate") >= newest(orders, "o_orderdate", less=days * DAY))
+    lines = read_table(spark, data_dir, "lineitem").selectExpr("l_orderkey AS o_orderkey")
+    recent_lines = look_up(lines, recent.select("o_orderkey"), ["o_orderkey"], "left_semi")
     details = (
-        orders.where(F.col("o_orderdate") >= newest(orders, "o_orderdate", less=days * DAY))
-        .join(_customers(spark, data_dir), "o_custkey")
-        .join(line_counts, "o_orderkey")
+        join_dimension(recent, _customers(spark, data_dir).select("o_custkey", "c_name"), ["o_custkey"], "o_orderkey")
+        .join(recent_lines.groupBy("o_orderkey").agg(F.count("*").alias("line_count")), "o_orderkey")
         .select("o_orderkey", "c_name", "o_orderstatus", "o_totalprice", "o_orderdate", "line_count")
     )
     details.createOrReplaceTempView("recent_order_details")

@@ -22,12 +22,19 @@ SENSITIVE_TO_EMPTY_INPUT = (
     "point_in_time_restore",
     "pois_in_zones",
     "rag_context",
+    "retail_database_load",
     "role_tree",
     "session_monitor_stream",
     "threshold_alerts_stream",
     "user_sessions_stream",
     "vehicle_geofence_stream",
 )
+ROWS_WITHOUT_INPUT = {
+    "app_log_column_profile": 11,
+    "similarity_histogram": 5,
+    "similarity_summary": 1,
+    "snapshot_backup": 3,
+}
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
@@ -51,8 +58,7 @@ def test_job_matches_its_sql_on_empty_tables(spark, empty, side_by_side, request
 @pytest.mark.parametrize("name", [name for name in JOBS if not has_plain_sql(name) and name != "search_benchmark"])
 def test_job_without_sql_accepts_empty_tables(spark, empty, side_by_side, request, name):
     def check(name):
-        fixed_rows = {"app_log_column_profile": 11, "similarity_histogram": 5, "snapshot_backup": 3}
-        assert len(JOBS[name](spark, empty).collect()) == fixed_rows.get(name, 0)
+        assert len(JOBS[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
     side_by_side(request, check)
 
