@@ -61,7 +61,8 @@ def _improve_tile(labels: pa.Table, edges: pa.Table) -> pa.Table:
     improved = np.flatnonzero(last_edge >= 0)
     via = edges.take(last_edge[improved])
     found = {"node": nodes[improved], "cost": cost[improved], "hops": hops[improved], "via": via["edge_id"]}
-    return pa.table({**found, "parent": via["source"], "found_in": via["tile"], "tiles": via["target_tiles"]})
+    onward_tiles = via["target_tiles"].cast(pa.list_(pa.int64()))
+    return pa.table({**found, "parent": via["source"], "found_in": via["tile"], "tiles": onward_tiles})
 
 
 def _tiled(edges: DataFrame, locality: Sequence[Column]) -> DataFrame:

@@ -118,7 +118,7 @@ def _as_daily_changes(spans: DataFrame) -> DataFrame:
     closing = record(
         day=F.col("until"), oldest_pending=F.col("oldest_pending"), **{name: -F.col(name) for name in _AMOUNTS}
     )
-    return spans.select("viewer", rows_of(opening, closing))
+    return spans.where("since < until").select("viewer", rows_of(opening, closing))
 
 
 @job

@@ -1,5 +1,6 @@
 """Streams over service events."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,7 +149,7 @@ def user_sessions_stream(
         span = counted.span_to_update(batch, "user_id")
         if span is None:
             return
-        fresh = materialize(counted.unseen(batch.distinct(), ["event_id"], span))
+        fresh = materialize(counted.unseen(batch.distinct(), ["event_id"], replace(span, keys=None)))
         # The sessions change first and remember the batch. After a stop, either step is thus done exactly once.
         if sessions.batch_id != batch_id:
             reachable = span.widened(before=gap).onwards()
