@@ -124,6 +124,18 @@ def migration_schema_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def migration_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every table at the source and at the target of each migration, side by side, with OK or DIFF.
+
+    A table that one side lacks has a null count there.
+    """
+    tables = narrowed("relation_list", "schema_name", "relation_name", "live_rows")
+    source, target = migrated_pairs(read_table(spark, data_dir, "instance_catalogs"), tables)
+    both = source.toDF(*RELATION, "source_rows").join(target.toDF(*RELATION, "target_rows"), list(RELATION), "full")
+    return both.withColumn("result", F.expr("if(source_rows = target_rows, 'OK', 'DIFF')"))
+
+
 def _inventory_items() -> Column:
     """What a migration must carry over, as one entry per `kind` and `name` with its `value` as text."""
 

@@ -162,6 +162,18 @@ EXAMPLES = [
         "name difference source_value target_value",
         [("x", "only_source", "installed", None), ("ssl", "different", "on", None), ("raw.t", "different", "2", "1")],
     ),
+    Example(
+        "migration_row_counts",
+        {
+            "instance_catalogs": rows(
+                "instance copy_of relation_list",
+                ("old", None, [relation("same"), relation("short", live_rows=8), relation("lost")]),
+                ("new", "old", [relation("same"), relation("short")]),
+            )
+        },
+        "relation_name source_rows target_rows result",
+        [("same", 0, 0, "OK"), ("short", 8, 0, "DIFF"), ("lost", 0, None, "DIFF")],
+    ),
     Example(
         "credential_status",
         inventory(

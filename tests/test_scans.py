@@ -40,3 +40,12 @@ def test_unneeded_columns_are_not_read_even_if_nested(spark, sample, name, unnee
 )
 def test_filters_reach_the_parquet_reader(spark, sample, name, condition):
     assert condition in scan_details(spark, sample, name, "PushedFilters")
+
+
+@pytest.mark.parametrize("name", ["recent_order_details", "migration_row_diff"])
+def test_the_large_table_is_cut_down_before_it_is_shuffled(spark, sample, name):
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(all_jobs()[name](spark, sample))
+
+
+def test_the_convergence_gate_joins_no_ranges_of_days(spark, sample):
+    assert "until" not in scan_details(spark, sample, "node_convergence_gate", "Join condition")
