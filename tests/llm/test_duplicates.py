@@ -111,7 +111,9 @@ def near_copies() -> list[str | None]:
     return [*ODD_TEXTS, *ODD_TEXTS, "Two Words", "two\nwords", "É a", "é a", *map(" ".join, parts)]
 
 
-@pytest.mark.parametrize("count_links", [False, True])
+@pytest.mark.parametrize(
+    ("join_strategy", "count_links"), [("broadcast", False), ("salted", True)], indirect=["join_strategy"]
+)
 def test_the_jaccard_join_across_many_shards(spark, monkeypatch, join_strategy, count_links):
     monkeypatch.setattr(jaccard_join, "SHARD_WEIGHT", 3000)
     monkeypatch.setattr(shingle_sets, "BLOCK_BYTES", 50_000)
