@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetlake.functions.columns import or_else
+from fleetlake.functions.columns import or_else, record, rows_of
 from fleetlake.llm import ragged, warc_format
 from fleetlake.llm.corpus import one_per_id
 from fleetlake.operators.joins import join_salted, look_up, spread
@@ -57,14 +57,14 @@ def _page_records(page: dict, archive: uuid.UUID, date: str) -> Iterator[bytes]:
 
     uri = quote(page["url"] or f"urn:page:{page['page_id']}", safe=string.punctuation)
 
-    def record(kind: str, role: str, content_type: str, block: bytes, more: dict[str, str]) -> bytes:
+    def framed(kind: str, role: str, content_type: str, block: bytes, more: dict[str, str]) -> bytes:
         fields = {"WARC-Type": kind, "WARC-Record-ID": record_id(role), "WARC-Date": date, "WARC-Target-URI": uri}
         return warc_format.format_record({**fields, **more, "Content-Type": content_type}, block)
 
     host, _, path = uri.partition("://")[2].partition("/")
     request = f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
     concurrent = {"WARC-Concurrent-To": record_id("main")}
-    yield record("request", "request", "application/http; msgtype=request", request, concurrent)
+    yield framed("request", "request", "application/http; msgtype=request", request, concurrent)
 
     about = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
     head = b"HTTP/1.1 200 OK\r\n" + warc_format.format_fields(about) + b"\r\n"
@@ -74,10 +74,10 @@ def _page_records(page: dict, archive: uuid.UUID, date: str) -> Iterator[bytes]:
         kind, block = "revisit", head
         more["WARC-Profile"] = warc_format.IDENTICAL_PAYLOAD_PROFILE
         more["WARC-Refers-To"] = record_id("main", page["original"])
-    yield record(kind, "main", "application/http; msgtype=response", block, more)
+    yield framed(kind, "main", "application/http; msgtype=response", block, more)
 
     notes = warc_format.format_fields({PAGE_ID_FIELD: page["page_id"]})
-    yield record("metadata", "metadata", "application/warc-fields", notes, concurrent)
+    yield framed("metadata", "metadata", "application/warc-fields", notes, concurrent)
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -126,15 +126,16 @@ def write_warc(pages: DataFrame, out_dir: str, captured_at: datetime | None = No
     return total
 
 
-def _file_records(uri: str) -> Iterator[dict]:
+def _file_records(uri: str, keep_bodies: bool) -> Iterator[dict]:
     with io.BufferedReader(task_files.open_stream(uri), 1 << 20) as stream:
         for number, (fields, block) in enumerate(warc_format.read_records(stream)):
             first = {name: values[0] for name, values in fields.items()}
             is_http = first.get("content-type", "").lower().startswith("application/http")
             http_head, payload = warc_format.split_http(block) if is_http else (None, block)
+            kind = first.get("warc-type", "").lower()
             yield {
                 "record_id": first.get("warc-record-id") or f"<{uri}#{number}>",
-                "record_type": first.get("warc-type", "").lower(),
+                "record_type": kind,
                 "file": uri,
                 "record_no": number,
                 "target_uri": first.get("warc-target-uri"),
@@ -143,19 +144,19 @@ def _file_records(uri: str) -> Iterator[dict]:
                 "refers_to": first.get("warc-refers-to"),
                 "declared_digest": first.get("warc-payload-digest"),
                 "http_head": http_head,
-                "payload": payload,
+                "payload": payload if keep_bodies or kind not in MAIN_TYPES else None,
                 "payload_bytes": len(payload),
                 "payload_digest": warc_format.sha1_digest(payload),
             }
 
 
-def _read_files(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(listings: Iterator[pa.RecordBatch], keep_bodies: bool) -> Iterator[pa.RecordBatch]:
     for uri in itertools.chain.from_iterable(listing["uri"].to_pylist() for listing in listings):
         records, size = [], 0
         try:
-            for record in _file_records(uri):
-                records.append(record)
-                if (size := size + record["payload_bytes"] + ragged.ROW_BYTES) >= ragged.BATCH_BYTES:
+            for row in _file_records(uri, keep_bodies):
+                records.append(row)
+                if (size := size + row["payload_bytes"] + ragged.ROW_BYTES) >= ragged.BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(records, _RECORD_SCHEMA)
                     records, size = [], 0
         except (OSError, warc_format.MalformedWarcError) as error:
@@ -164,15 +165,18 @@ def _read_files(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(records, _RECORD_SCHEMA)
 
 
-def read_warc_records(spark: SparkSession, path: str) -> DataFrame:
+def read_warc_records(spark: SparkSession, path: str, keep_bodies: bool = True) -> DataFrame:
     """One row per record of the .warc and .warc.gz files under `path`. Files are streamed, so any size will do.
 
     The `payload` is the body of an HTTP message, or else the whole block; `payload_bytes` and `payload_digest` are
     computed from it. A record without an id gets one from its place. A damaged file fails the job with its name.
+
+    Without `keep_bodies`, the payloads of responses and resources are only measured, and null. An index of an archive
+    is then a small fraction of its size.
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     listing = spread(files.select(F.col("_metadata.file_path").alias("uri")), "uri")
-    return listing.mapInArrow(_read_files, from_arrow_schema(_RECORD_SCHEMA))
+    return listing.mapInArrow(lambda rows: _read_files(rows, keep_bodies), from_arrow_schema(_RECORD_SCHEMA))
 
 
 def _capture_of_companions(records: DataFrame) -> DataFrame:
@@ -181,15 +185,16 @@ def _capture_of_companions(records: DataFrame) -> DataFrame:
     Crawlers write WARC-Concurrent-To in either direction, and some link metadata to the request alone. So the id of
     each main record is passed two steps along the links, both ways. The nearest and then the smallest id wins.
     """
-    forward = records.select("record_id", F.explode("concurrent_to").alias("other"))
-    links = forward.union(forward.select("other", "record_id"))
+    own_end = F.when(F.col("record_type").isin(*COMPANION_TYPES), F.col("record_id"))
+    both_ways = rows_of(record(end=own_end, other=F.col("named")), record(end=F.col("named"), other=F.col("record_id")))
+    named = records.withColumn("named", F.explode("concurrent_to"))
+    links = named.select(both_ways).toDF("record_id", "other").dropna()
     companions = records.where(F.col("record_type").isin(*COMPANION_TYPES))
     pending = companions.select("record_id", F.coalesce(F.array_min("concurrent_to"), "record_id").alias("stand_in"))
     known = records.where(F.col("record_type").isin(*MAIN_TYPES)).selectExpr("record_id", "record_id AS capture_id")
     placed = []
     for _ in range(2):
-        open_links = links.join(pending, "record_id", "left_semi")
-        offers = look_up(open_links, known.withColumnRenamed("record_id", "other"), ["other"], salt_by="record_id")
+        offers = look_up(links, known.withColumnRenamed("record_id", "other"), ["other"], salt_by="record_id")
         best = offers.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
         outcome = materialize(pending.join(best, "record_id", "left"))
         known = outcome.where("capture_id IS NOT NULL").drop("stand_in")
@@ -224,7 +229,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     place = ["file", "record_no", "record_id", "target_uri", "date", "http_head"]
 
     mains = _with_revisited_payloads(records.where(F.col("record_type").isin(*MAIN_TYPES)))
-    membership = materialize(_capture_of_companions(records))
+    membership = _capture_of_companions(records)
     crowded = membership.groupBy("capture_id").agg(F.ceil(F.count("*") / COMPANIONS_PER_ROW).alias("parts"))
     companions = (
         look_up(membership, crowded.where("parts > 1"), ["capture_id"], "left", salt_by="record_id")

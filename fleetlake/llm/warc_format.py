@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-COMPRESSION_LEVEL = 3
+COMPRESSION_LEVEL = 1
 
 _GZIP_CONTAINER = 31
 
