@@ -1,32 +1,64 @@
 """Token ids from the tokenizers library, which is asked about each distinct word only once per worker."""
 
 import itertools
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fleetlake.llm import ragged
 
-MEMO_BYTES = 128 << 20
-MEMO_ENTRY_BYTES = 120
-WORDS_PER_CALL = 2000
+MEMO_BYTES = 48 << 20
+WORDS_PER_STEP = 2000
+# The Latin, Greek and Cyrillic letters end here. None of them combines with a neighbour.
+LAST_PLAIN_LETTER = 0x4FF
 
 # Made-up text with every kind of place at which `_word_starts` cuts or must not cut.
-_TRIAL_TEXT = "  It's 3,141.5 km,Ünï é    x\n\n  Tab\t. e.g. we'll\n'S  of the end... 中文 ΟΔΟΣ. é ́a \n"
+_TRIAL_TEXT = "  It's 3,141.5 km,Ünï é    x\n\n  Tab\t. e.g. we'll\n'S  of the\nEnd... 中文 ΟΔΟΣ. é ́a \n"
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed that follows no other white space, and each comma or full stop after a letter."""
+    """Marks each space or line feed that follows no other white space, each letter after such a line feed, and each
+    comma or full stop after a letter."""
     last, second_last, third_last = (np.roll(data, shift) for shift in (1, 2, 3))
     # White space beyond ASCII is two bytes from 0xC2, or three from 0xE1 to 0xE3.
     may_follow_space = (last <= ord(" ")) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    follows_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
-    is_gap = (data == ord(" ")) | (data == ord("\n"))
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_space, is_line_feed = ((data == ord(gap)) & ~may_follow_space for gap in " \n")
     is_stop = (data == ord(",")) | (data == ord("."))
-    return (is_gap & ~may_follow_space) | (is_stop & follows_letter)
+    return is_space | is_line_feed | (is_letter & np.roll(is_line_feed, 1)) | (is_stop & np.roll(is_letter, 1))
+
+
+class _PlainWords:
+    """Words of mere letters, perhaps after a space, can go straight to the tokenizer's model.
+
+    For them the normaliser and the pre-tokenizer, which take most of the time, only respell each character. How they do
+    so is learnt by asking them about every letter once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        def respelt(before: str, character: str) -> str | None:
+            text = f"{before}{character}a"
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+            inner = re.fullmatch(f"{before}(.*)a", parts[0][0]) if len(parts) == 1 else None
+            return inner and inner[1]
+
+        candidates = filter(str.isalpha, map(chr, range(LAST_PLAIN_LETTER + 1)))
+        letters = {letter: spelling for letter in candidates if (spelling := respelt("a", letter))}
+        space = respelt("", " ")
+        added = (set(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+        is_safe = letters and space is not None and not any(token <= {" ", *letters} for token in added)
+        self.matches = re.compile(f" ?[{''.join(letters)}]+" if is_safe else "(?!)").fullmatch
+        self._spelling = str.maketrans({**letters, " ": space})
+        self._model = tokenizer.model
+
+    def ids(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
 
 
 class WordwiseEncoder:
@@ -40,32 +72,47 @@ class WordwiseEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._plain = _PlainWords(self._tokenizer)
         self._dtype = dtype
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._forget()
         self._by_words = True
         trial, _ = self.encode(pa.array([_TRIAL_TEXT]))
         self._by_words = trial.tolist() == self._tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids
-
-    def _learn(self, words: list[bytes]) -> None:
-        encodings = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        found = [encoding.ids for encoding in encodings]
-        ids = np.fromiter(itertools.chain.from_iterable(found), self._dtype)
-        packed = ragged.binary_array(ids, ragged.offsets_of(list(map(len, found))))
-        self._memo.update(zip(words, ragged.as_objects(packed), strict=True))
-        self._memo_bytes += ids.nbytes + sum(map(len, words)) + MEMO_ENTRY_BYTES * len(words)
+        self._forget()
+
+    def _forget(self) -> None:
+        # As two Arrow arrays, the memo takes a fifth of the memory of a dictionary.
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+
+    def _ids(self, word: str) -> list[int]:
+        if self._by_words and self._plain.matches(word):
+            return self._plain.ids(word)
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _learn(self, words: pa.Array) -> None:
+        learnt = [self._known_ids]
+        for start in range(0, len(words), WORDS_PER_STEP):
+            found = list(map(self._ids, ragged.as_objects(words.slice(start, WORDS_PER_STEP).cast(pa.string()))))
+            ids = np.fromiter(itertools.chain.from_iterable(found), self._dtype)
+            learnt.append(ragged.binary_array(ids, ragged.offsets_of(list(map(len, found)))))
+        self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words]), pa.concat_arrays(learnt)
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of some distinct words, of which the unknown ones are learnt first."""
+        if self._known_words.nbytes + self._known_ids.nbytes > MEMO_BYTES:
+            self._forget()
+        matches, places = pc.index_in(self._known_words, distinct), np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._known_words) + np.arange(len(unknown))
+        self._learn(distinct.take(unknown))
+        return self._known_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, and the offsets of the texts."""
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
         data, offsets = ragged.flat_bytes(texts)
         words = ragged.Chunks(data, offsets, _word_starts(data) & self._by_words)
-        distinct = ragged.as_objects(words.distinct)
-        unknown = [word for word in distinct if word not in self._memo]
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn(unknown[start : start + WORDS_PER_CALL])
-        data, offsets = words.substitute(pa.array([self._memo[word] for word in distinct], pa.large_binary()))
+        data, offsets = words.substitute(self._recall(words.distinct))
         return data.view(self._dtype), offsets // self._dtype.itemsize
 
 

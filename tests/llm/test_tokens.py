@@ -98,7 +98,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch, path, altere
     monkeypatch.setattr(tokenizing, "MEMO_BYTES", 300_000)
     definition = altered(path.read_text())
     encoder, library = tokenizing.WordwiseEncoder(definition, np.dtype("<u2")), Tokenizer.from_str(definition)
-    for texts in itertools.batched([*ODD_TEXTS[1:], *tricky_texts(5000)], 700):
+    letters = [f"{letter} {letter} x{letter}{letter}\n{letter}s" for letter in map(chr, range(0x600))]
+    for texts in itertools.batched([*ODD_TEXTS[1:], *letters, *tricky_texts(5000)], 700):
         ids, offsets = encoder.encode(pa.array(texts))
         found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
         assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
