@@ -1,5 +1,6 @@
 """Laying a whole table out in one order, in parallel and the same way on every attempt of a task."""
 
+import bisect
 import itertools
 import json
 from collections.abc import Sequence
@@ -12,19 +13,21 @@ from fleetlake.functions.columns import count_up_to
 from fleetlake.operators.ranking import thin_out
 from fleetlake.sources.workspace import shuffle_partitions
 
-SAMPLED_ROWS_PER_RANGE = 50
+SAMPLED_ROWS_PER_RANGE = 100
 
 
-def range_number(rows: DataFrame, order: Sequence[str], ranges: int) -> Column:
-    """An expression that puts each row into one of `ranges` consecutive ranges of about equal size.
+def range_number(rows: DataFrame, order: Sequence[str], ranges: int, weight: str = "1") -> Column:
+    """An expression that puts each row into one of `ranges` consecutive ranges of about equal `weight`.
 
     `order` names integer columns, the last of which is unique, so even a hot leading key is split. The bounds come
     from a sample and affect only the balance. Unlike those of `repartitionByRange`, they hold for every use of a plan.
     """
-    sample = thin_out(rows.select(*order), order[-1], ranges * SAMPLED_ROWS_PER_RANGE, rows.count())
-    keys = sorted(sample.collect())
-    chosen = [keys[len(keys) * part // ranges].asDict() for part in range(1, ranges)] if keys else []
-    bounds = F.from_json(F.lit(json.dumps(chosen)), ArrayType(sample.schema))
+    keyed = rows.select(F.struct(*order).alias("key"), F.expr(weight).alias("weight"))
+    sample = sorted(thin_out(keyed, f"key.{order[-1]}", ranges * SAMPLED_ROWS_PER_RANGE, rows.count()).collect())
+    passed = list(itertools.accumulate(row.weight for row in sample))
+    places = [bisect.bisect_left(passed, passed[-1] * part / ranges) for part in range(1, ranges)] if sample else []
+    chosen = json.dumps([sample[place].key.asDict() for place in places])
+    bounds = F.from_json(F.lit(chosen), ArrayType(keyed.schema["key"].dataType))
     return count_up_to(bounds, F.struct(*order), ranges)
 
 
@@ -34,7 +37,7 @@ def with_running_offset(rows: DataFrame, order: Sequence[str], length: str, name
     The rows should be stored. They are shuffled once and come out sorted; two more passes read only their keys.
     """
     ranges = shuffle_partitions(rows.sparkSession)
-    ranged = rows.withColumn("_range", range_number(rows, order, ranges))
+    ranged = rows.withColumn("_range", range_number(rows, order, ranges, length))
     totals = dict(ranged.groupBy("_range").agg(F.sum(length)).collect())
     starts = list(itertools.accumulate((totals.get(part, 0) for part in range(ranges)), initial=0))
     range_start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), "_range")
