@@ -16,6 +16,8 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetlake.llm.ragged import ROW_BYTES, as_objects, offsets_of
 from fleetlake.sources.files import SharedPath
@@ -44,7 +46,9 @@ def _in_order(block: pa.Table) -> pa.RecordBatch:
     return block.select(["doc_id", "text"]).sort_by("doc_id").combine_chunks().to_batches()[0]
 
 
-def _store_in_blocks(texts: DataFrame, folder: SharedPath, block_bytes: int) -> DataFrame:
+def store_in_blocks(texts: DataFrame, folder: SharedPath, block_bytes: int) -> DataFrame:
+    """Write the rows to the new `folder` as they come, each with the `size` of its `text` and its `block`."""
+
     def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block, passed = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
@@ -55,7 +59,7 @@ def _store_in_blocks(texts: DataFrame, folder: SharedPath, block_bytes: int) ->
             yield batch.append_column("size", pa.array(sizes)).append_column("block", pa.array(blocks))
 
     spark, name = texts.sparkSession, f"fleetlake_blocks_{uuid.uuid4().hex}"
-    blocks = texts.mapInArrow(number_blocks, "doc_id bigint, text string, size bigint, block bigint")
+    blocks = texts.mapInArrow(number_blocks, StructType([*texts.schema]).add("size", "long").add("block", "long"))
     writer = blocks.write.bucketBy(min(shuffle_partitions(spark), 100_000), "block")
     writer.saveAsTable(name, "parquet", path=str(folder), **INTERMEDIATE_PARQUET)
     stored = spark.table(name)
@@ -64,6 +68,24 @@ def _store_in_blocks(texts: DataFrame, folder: SharedPath, block_bytes: int) ->
     return stored
 
 
+def attach_to_blocks(blocks: DataFrame, notes: DataFrame, name: str, keep_all: bool) -> DataFrame:
+    """Join the column `name` of notes on a `block` and a `doc_id` to their documents. Only the notes are shuffled.
+
+    With `keep_all`, the documents without a note stay, and get null.
+    """
+    schema = StructType([*blocks.schema, notes.schema[name]]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def attach(block: pa.Table, own_notes: pa.Table) -> pa.Table:
+        places = pc.index_in(block["doc_id"], own_notes["doc_id"].combine_chunks())
+        joined = pa.table([*block.columns, own_notes[name].take(places)], arrow_schema)
+        return joined if keep_all else joined.filter(places.is_valid())
+
+    # The aliases let Spark tell the columns of the notes from those of the blocks, from which they derive.
+    notes = notes.selectExpr("block AS block", "doc_id AS doc_id", name)
+    return blocks.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(attach, schema)
+
+
 def consult_corpus(
     texts: DataFrame, folder: SharedPath, block_bytes: int, ask: Ask, answer: Answer, conclude: Conclude, schema: str
 ) -> DataFrame:
@@ -74,7 +96,7 @@ def consult_corpus(
     - `conclude(block, parcels)` is given the same block again, and its answers in bucket order. It gives rows of
       `schema`.
     """
-    blocks = _store_in_blocks(texts.select("doc_id", "text"), folder, block_bytes)
+    blocks = store_in_blocks(texts.select("doc_id", "text"), folder, block_bytes)
     total_bytes = blocks.agg(F.sum("size")).first()[0] or 0
     buckets = max(shuffle_partitions(texts.sparkSession), total_bytes // TEXT_BYTES_PER_BUCKET)
 

@@ -10,6 +10,8 @@ however many documents share an anchor, and a passage with the leader's fingerpr
 
 *The rest.* Two later documents may agree beyond the point where both part from the leader. So the windows that no
 extension covers are settled among the seeds of their anchor by fingerprint, which makes the result exact.
+
+The texts are stored in blocks and never shuffled: every seed knows its block, and whatever needs words goes there.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,15 +23,18 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import let, or_else
 from fleetlake.llm import ragged
+from fleetlake.llm.blocks import attach_to_blocks, store_in_blocks
 from fleetlake.llm.corpus import NON_SPACE, SPACE, indexes, texts_of, words_of
 from fleetlake.llm.hashing import combine, sliding, window_starts, word_hashes
-from fleetlake.operators.joins import look_up
-from fleetlake.sources.workspace import Scratch
+from fleetlake.operators.joins import join_salted
+from fleetlake.sources.workspace import Scratch, materialize, output_folder
 
 ANCHOR_SHARE = 0.4
+BLOCK_BYTES = 8 << 20
 
 # A passage has `length` words, `lead` of them before its anchor, and stands at each of `starts` in its document.
-_SEED_SCHEMA = "anchor bigint, fingerprint bigint, doc_id bigint, lead int, length int, starts array<int>"
+_SEED_SCHEMA = "anchor bigint, fingerprint bigint, block bigint, doc_id bigint, lead int, length int, starts array<int>"
+_DOCUMENT = ["block", "doc_id"]
 
 
 def winnow(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -52,7 +57,7 @@ def winnow(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
         {
             "anchor": anchors[picked[seeds]].view(np.int64),
             "fingerprint": fingerprints[seeds].view(np.int64),
-            "doc_id": docs["doc_id"].take(owners[seeds]),
+            **{name: docs[name].take(owners[seeds]) for name in _DOCUMENT},
             "lead": (picked - first)[seeds].astype(np.int32),
             "length": (last - first + window)[seeds].astype(np.int32),
             "starts": ragged.list_array((first - offsets[owners])[order].astype(np.int32), repeats),
@@ -60,26 +65,27 @@ def winnow(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
-def _with_first_document(rows: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """The rows whose key occurs in several documents, with the smallest of these as `first_doc`."""
-    extent = rows.groupBy(*keys).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), *more)
-    return look_up(rows, extent.where("first_doc < last_doc").drop("last_doc"), keys, salt_by="doc_id")
+def _with_first_document(rows: DataFrame, keys: Sequence[str], scratch: Scratch, *more: Column) -> DataFrame:
+    """The rows whose key occurs in several documents, with the smallest of these as `first_doc`, and its `n_rows`."""
+    extent = F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count("*").alias("n_rows")
+    shared = scratch.store(rows.groupBy(*keys).agg(*extent, *more).where("first_doc < last_doc").drop("last_doc"))
+    return join_salted(rows, shared, keys, "doc_id", counted_in="n_rows")
 
 
-def _with_passages(seeds: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_passages(seeds: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add the words of each seed's `passage`, joined by spaces."""
-    by_document = seeds.groupBy("doc_id").agg(F.collect_list(F.struct(*seeds.columns)).alias("seeds"))
+    by_document = seeds.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*seeds.columns)).alias("seeds"))
 
     def quote(words: Column, seed: Column) -> Column:
         return seed.withField("passage", F.array_join(F.slice(words, seed.starts[0] + 1, seed["length"]), " "))
 
     quoted = let(words_of("text"), lambda words: F.transform("seeds", lambda seed: quote(words, seed)))
-    return look_up(texts, by_document, ["doc_id"]).select(F.inline(quoted))
+    return attach_to_blocks(blocks, by_document, "seeds", keep_all=False).select(F.inline(quoted))
 
 
 def _extend(followers: DataFrame, leaders: DataFrame) -> DataFrame:
     """Add the `words` of each passage, and the range from `match_start` to `match_end` that equals the leader's."""
-    leading = leaders.selectExpr("anchor", "lead AS leader_lead", "passage AS leader_passage")
+    leading = leaders.selectExpr("anchor", "lead AS leader_lead", "passage AS leader_passage", "n_rows AS crowd")
     own, other = F.col("words"), F.split("leader_passage", " ")
 
     def agreeing(first: Column, second: Column) -> Column:
@@ -89,28 +95,28 @@ def _extend(followers: DataFrame, leaders: DataFrame) -> DataFrame:
     left = agreeing(F.reverse(F.slice(own, 1, "lead")), F.reverse(F.slice(other, 1, "leader_lead")))
     right = agreeing(F.slice(own, F.col("lead") + 1, "length"), F.slice(other, F.col("leader_lead") + 1, "length"))
     return (
-        look_up(followers, leading, ["anchor"], salt_by="doc_id")
+        join_salted(followers, leading, ["anchor"], "doc_id", counted_in="crowd")
         .withColumn("words", F.split("passage", " "))
         .withColumns({"match_start": F.col("lead") - left, "match_end": F.col("lead") + right})
-        .select("anchor", "doc_id", "first_doc", "n_seeds", "starts", "words", "match_start", "match_end")
+        .select("anchor", *_DOCUMENT, "first_doc", "n_rows", "starts", "words", "match_start", "match_end")
     )
 
 
 def _windows_beyond_the_leader(extended: DataFrame, window: int) -> DataFrame:
     """The windows, by their `shift` in a passage, that differ from the leader's and could equal another follower's."""
     return (
-        extended.where("n_seeds > 2")
+        extended.where("n_rows > 2")
         .withColumn("shift", F.explode(indexes(F.size("words") - window + 1)))
         .where(~F.col("shift").between(F.col("match_start"), F.col("match_end") - window))
         .withColumn("fingerprint", F.xxhash64(F.slice("words", F.col("shift") + 1, window)))
-        .select("anchor", "fingerprint", "doc_id", "starts", "shift")
+        .select("anchor", "fingerprint", *_DOCUMENT, "starts", "shift")
     )
 
 
 def _spans(matches: DataFrame, start: Column, end: Column) -> DataFrame:
     """Turn ranges within passages that an earlier document has too into ranges within documents."""
     later = matches.where("doc_id > first_doc").withColumn("origin", F.explode("starts"))
-    return later.select("doc_id", (F.col("origin") + start).alias("start"), (F.col("origin") + end).alias("end"))
+    return later.select(*_DOCUMENT, (F.col("origin") + start).alias("start"), (F.col("origin") + end).alias("end"))
 
 
 def _merge(spans: DataFrame) -> DataFrame:
@@ -120,28 +126,27 @@ def _merge(spans: DataFrame) -> DataFrame:
     return (
         spans.withColumn("is_new", or_else(F.col("start") > reach, True))
         .withColumn("repeat", F.count_if("is_new").over(in_order))
-        .groupBy("doc_id", "repeat")
+        .groupBy(*_DOCUMENT, "repeat")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("doc_id")
+        .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats"))
     )
 
 
-def _maximal_repeats(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+def _maximal_repeats(blocks: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (winnow(batch, window) for batch in ragged.small_batches(batches, "text"))
 
-    seeds = scratch.store(texts.mapInArrow(sow, _SEED_SCHEMA))
+    seeds = scratch.store(blocks.mapInArrow(sow, _SEED_SCHEMA))
     about_anchor = (
         F.min_by("fingerprint", "doc_id").alias("leader"),
         (F.min("fingerprint") < F.max("fingerprint")).alias("is_disputed"),
-        F.count("*").alias("n_seeds"),
     )
-    shared = scratch.store(_with_first_document(seeds, ["anchor"], *about_anchor))
+    shared = scratch.store(_with_first_document(seeds, ["anchor"], scratch, *about_anchor))
     disputed = shared.where("is_disputed AND (fingerprint != leader OR doc_id = first_doc)")
-    quoted = scratch.store(_with_passages(disputed, texts))
+    quoted = scratch.store(_with_passages(disputed, blocks))
     extended = scratch.store(_extend(quoted.where("fingerprint != leader"), quoted.where("fingerprint = leader")))
-    rest = _with_first_document(_windows_beyond_the_leader(extended, window), ["anchor", "fingerprint"])
+    rest = _with_first_document(_windows_beyond_the_leader(extended, window), ["anchor", "fingerprint"], scratch)
 
     match_start, match_end, shift = F.col("match_start"), F.col("match_end"), F.col("shift")
     return _merge(
@@ -172,15 +177,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, carry: Sequen
     A repeat within one document stays, as does any text of fewer words; a null text becomes empty. Of equal texts, the
     one with the smallest id stays whole and the others become empty. Equality rests on two 64-bit fingerprints.
     """
-    texts = texts_of(docs, *carry)
-    with Scratch(docs.sparkSession, "substring-dedup") as scratch:
-        repeats = _maximal_repeats(texts.select("doc_id", "text"), min_words, scratch)
-        marked = look_up(texts, repeats, ["doc_id"], "left")
+    spark, carried = docs.sparkSession, {f"carried_{place}": name for place, name in enumerate(carry)}
+    texts = texts_of(docs, *carry).toDF("doc_id", "text", *carried)
+    blocks = store_in_blocks(texts, output_folder(spark, None, "text-blocks"), BLOCK_BYTES).drop("size")
+    with Scratch(spark, "substring-dedup") as scratch:
+        found = materialize(_maximal_repeats(blocks.drop(*carried), min_words, scratch))
     text, repeats = F.col("text"), F.coalesce("repeats", F.array())
-    return marked.select(
+    return attach_to_blocks(blocks, found, "repeats", keep_all=True).select(
         "doc_id",
         F.when(F.size(repeats) > 0, _without(text, repeats)).otherwise(text).alias("text"),
-        *carry,
+        *[F.col(stored).alias(name) for stored, name in carried.items()],
         F.size(words_of(text)).cast("bigint").alias("n_words"),
         F.aggregate(repeats, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start).alias("n_removed"),
         repeats.alias("repeats"),
