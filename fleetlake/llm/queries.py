@@ -15,7 +15,7 @@ from fleetlake.llm.license_scan import scan_licenses
 from fleetlake.llm.packing import pack_along_curve
 from fleetlake.llm.quality_classifier import classify_quality
 from fleetlake.llm.quality_rules import apply_quality_rules
-from fleetlake.llm.sentence_pieces import decode_pieces, encode_pieces
+from fleetlake.llm.sentence_pieces import encode_pieces
 from fleetlake.llm.substring_dedup import remove_repeated_passages
 from fleetlake.llm.token_files import read_token_files, write_token_files
 from fleetlake.operators.joins import join_salted
@@ -29,11 +29,11 @@ PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 2
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: the number of its ids, their digest, and that of the decoded text."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return encode_pieces(read_corpus_table(spark, data_dir, "documents"), model).select(
+    return encode_pieces(read_corpus_table(spark, data_dir, "documents"), model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        F.sha2(F.substring_index(F.substr(F.to_json("ids"), F.lit(2)), "]", 1), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -23,6 +23,7 @@ from fleetlake.functions.columns import ColumnOrName
 from fleetlake.llm import ragged
 from fleetlake.llm.blocks import consult_corpus
 from fleetlake.llm.corpus import texts_of
+from fleetlake.llm.ragged import BATCH_BYTES
 from fleetlake.sources.workspace import output_folder
 
 MARKER = "▁"
@@ -47,9 +48,9 @@ def _require_word_bound_pieces(model: bytes) -> None:
 
 def _marked_words(texts: pa.Array, model: bytes) -> ragged.Chunks:
     """Normalise texts as the model does, and cut them before every run of markers, which are written as spaces."""
-    processor = SentencePieceProcessor(model_proto=model)
-    marked = (processor.normalize(text.as_py()).replace(MARKER, " ") for text in texts)
-    data, offsets = ragged.flat_bytes(pa.array(marked, pa.large_string(), size=len(texts)))
+    processor, marker = SentencePieceProcessor(model_proto=model), MARKER.encode()
+    marked = (processor.normalize(text.as_py()).replace(marker, b" ") for text in texts.cast(pa.large_binary()))
+    data, offsets = ragged.flat_bytes(pa.array(marked, pa.large_binary(), size=len(texts)))
     is_marker = data == ord(" ")
     return ragged.Chunks(data, offsets, is_marker & ~np.roll(is_marker, 1))
 
@@ -68,11 +69,20 @@ def _segment(words: Sequence[bytes], model: bytes) -> Iterator[bytes]:
         yield from ragged.as_objects(ragged.binary_array(ended, ragged.offsets_of([len(ids) + 1 for ids in found])))
 
 
-def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
+def _decode(ids: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
+    flat = ids.flatten().to_numpy()
+    bounds = itertools.pairwise(ragged.offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy()))
+    return pa.array((processor.decode(flat[start:end]) for start, end in bounds), pa.string(), size=len(ids))
+
+
+def encode_pieces(docs: DataFrame, model_file: str | Path, round_trip: bool = False) -> DataFrame:
     """`doc_id` and the array `ids` of each document, exactly as the sentencepiece library encodes its `text`.
 
     No begin or end id is added and nothing is sampled, so a null or empty text has no ids. A text without spaces is one
     word, however long. Raises ValueError for a model with pieces that cross markers.
+
+    With `round_trip`, the text `decoded` from the ids is added by the same worker, in half the memory that
+    `decode_pieces` would take on top.
     """
     model = Path(model_file).read_bytes()
     _require_word_bound_pieces(model)
@@ -96,11 +106,15 @@ def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
         counts = np.diff(np.flatnonzero(ended == _END_OF_IDS), prepend=-1) - 1
         word_ids = ragged.binary_array(ended[ended != _END_OF_IDS], ragged.offsets_of(counts))
         data, offsets = words.substitute(word_ids.take(np.argsort(order)))
-        return pa.table({"doc_id": block["doc_id"], "ids": ragged.list_array(data.view(np.int32), offsets // 4)})
+        ids = ragged.list_array(data.view(np.int32), offsets // 4)
+        decoded = {"decoded": _decode(ids, SentencePieceProcessor(model_proto=model))} if round_trip else {}
+        encoded = pa.record_batch({"doc_id": block["doc_id"], "ids": ids, **decoded})
+        return pa.Table.from_batches(map(encoded.__getitem__, ragged.slices_of_weight(np.diff(offsets), BATCH_BYTES)))
 
     folder = output_folder(docs.sparkSession, None, "sentence-pieces")
     steps = list_words, segment_bucket, join_by_position
-    return consult_corpus(texts_of(docs), folder, BLOCK_BYTES, *steps, "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
+    return consult_corpus(texts_of(docs), folder, BLOCK_BYTES, *steps, schema)
 
 
 def decode_pieces(ids: ColumnOrName, model_file: str | Path) -> Column:
@@ -110,9 +124,6 @@ def decode_pieces(ids: ColumnOrName, model_file: str | Path) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
-        for batch in batches:
-            flat = batch.flatten().to_numpy()
-            bounds = itertools.pairwise(ragged.offsets_of(pc.list_value_length(batch).fill_null(0).to_numpy()))
-            yield pa.array([processor.decode(flat[start:end].tolist()) for start, end in bounds], pa.string())
+        return (_decode(batch, processor) for batch in batches)
 
     return decode(ids)
