@@ -45,8 +45,8 @@ class ThresholdRule:
     def __post_init__(self) -> None:
         choices = {"comparison": COMPARISONS, "severity": SEVERITIES, "measure": MEASURES, "table": SAMPLE_TABLES}
         for name, allowed in choices.items():
-            if getattr(self, name) not in allowed:
-                raise ValueError(f"the {name} of {self.alert_name} must be one of {list(allowed)}")
+            if (given := getattr(self, name)) not in allowed:
+                raise ValueError(f"{self.alert_name}: unknown {name} {given!r}, which must be one of {list(allowed)}")
         if self.hold_minutes < 0 or self.window_minutes <= 0:
             raise ValueError(f"{self.alert_name} has a negative hold or an empty window")
 
