@@ -7,7 +7,7 @@ building or a country. Two shapes meet in the grid of the larger one. Crowded ce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.joins import TILE, split_into_tiles
+from fleetlake.operators.joins import TILE, fits_broadcast, split_into_tiles
 from fleetlake.sources.workspace import materialize
 
 FINEST_CELL_DEGREES = 2.0**-12
@@ -38,6 +38,20 @@ def _in_cells(shapes: DataFrame, side: str, other_grids: list[int]) -> DataFrame
     )
 
 
+def _join_in_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
+    left_tiles, right_tiles = split_into_tiles(left, right, _CELL, ("a.feature_id", "b.feature_id"), TILE_ROWS)
+    return left_tiles.join(right_tiles.hint("merge"), [*_CELL, *TILE])
+
+
+def _meeting_pairs(in_same_cell: DataFrame) -> DataFrame:
+    west, south = F.greatest("a.box.west", "b.box.west"), F.greatest("a.box.south", "b.box.south")
+    boxes_meet = (west <= F.least("a.box.east", "b.box.east")) & (south <= F.least("a.box.north", "b.box.north"))
+    # Of all cells that a pair shares, only the one with the south-west corner of the common box reports it.
+    has_corner = (_cell_of(west) == F.col("cell_x")) & (_cell_of(south) == F.col("cell_y"))
+    reports = F.expr("grid = greatest(a_grid, b_grid)") & has_corner
+    return in_same_cell.where(boxes_meet & reports).select("a", "b")
+
+
 def box_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each pair of a left and a right row whose boxes share a point, once, as the structs `a` and `b`.
 
@@ -49,12 +63,16 @@ def box_join(left: DataFrame, right: DataFrame) -> DataFrame:
     grids = on_left.unionByName(on_right, allowMissingColumns=True)
     # There are only a dozen grids between the finest cell and the whole earth.
     left_grids, right_grids = grids.agg(F.collect_set("a"), F.collect_set("b")).first()
-    cells = _in_cells(left, "a", right_grids), _in_cells(right, "b", left_grids)
-    left_tiles, right_tiles = split_into_tiles(*cells, _CELL, ("a.feature_id", "b.feature_id"), TILE_ROWS)
+    return _meeting_pairs(_join_in_tiles(_in_cells(left, "a", right_grids), _in_cells(right, "b", left_grids)))
 
-    west, south = F.greatest("a.box.west", "b.box.west"), F.greatest("a.box.south", "b.box.south")
-    boxes_meet = (west <= F.least("a.box.east", "b.box.east")) & (south <= F.least("a.box.north", "b.box.north"))
-    # Of all cells that a pair shares, only the one with the south-west corner of the common box reports it.
-    has_corner = (_cell_of(west) == F.col("cell_x")) & (_cell_of(south) == F.col("cell_y"))
-    reports = F.expr("grid = greatest(a_grid, b_grid)") & has_corner
-    return left_tiles.join(right_tiles.hint("merge"), [*_CELL, *TILE]).where(boxes_meet & reports).select("a", "b")
+
+def point_join(shapes: DataFrame, points: DataFrame) -> DataFrame:
+    """Like `box_join` where every right box is a single point, so that the grids follow from the shapes alone.
+
+    The points are never stored, and are shuffled only if the shapes' cells are measured to be too large to broadcast.
+    """
+    shape_cells = materialize(_in_cells(shapes, "a", [0]))
+    point_cells = _in_cells(points, "b", shape_cells.agg(F.collect_set("grid")).first()[0])
+    if fits_broadcast(shape_cells):
+        return _meeting_pairs(point_cells.join(F.broadcast(shape_cells), _CELL))
+    return _meeting_pairs(_join_in_tiles(shape_cells, point_cells))

@@ -7,7 +7,7 @@ from fleetlake.catalog import job
 from fleetlake.functions import geometry
 from fleetlake.operators.coverage import union_area
 from fleetlake.operators.ranking import top_overall
-from fleetlake.operators.spatial_join import box_join
+from fleetlake.operators.spatial_join import box_join, point_join
 from fleetlake.plans.geo.layers import features, outlines, points
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.workspace import output_folder
@@ -52,7 +52,7 @@ def pois_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature_id", "category", geometry.box_around("lon", "lat").alias("box")
     )
     return (
-        box_join(outlines(features(spark, data_dir, "zone")), pois)
+        point_join(outlines(features(spark, data_dir, "zone")), pois)
         .where(geometry.strictly_inside("a.edges", F.col("b.box.west"), F.col("b.box.south")))
         .selectExpr("a.feature_id AS zone_id", "b.feature_id AS poi_id", "b.category")
     )

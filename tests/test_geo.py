@@ -11,12 +11,12 @@ import numpy as np
 import pytest
 
 from fleetlake.catalog import plain_sql
-from fleetlake.operators import joins, nearest_points
+from fleetlake.operators import joins, nearest_points, spatial_join
 from fleetlake.operators.shortest_paths import _improve_tile, shortest_paths
 from fleetlake.operators.simplify import simplify_lines
 from fleetlake.plans.geo import exchange, places, roads, vehicles, zones
 from fleetlake.sources.tables import literal_table
-from tests.support import add_rows, assert_matches_sql, assert_rows, run_sql, stored
+from tests.support import add_rows, assert_matches_sql, assert_rows, physical_plan, run_sql, stored
 
 
 @pytest.fixture(params=["awkward", "sample"])
@@ -135,6 +135,19 @@ def test_nearest_places_are_exact_through_the_deepest_descent(spark, awkward, mo
     assert_matches_sql(places.nearest_pois(spark, awkward), "nearest_pois", awkward)
 
 
+def test_places_meet_few_zones_without_a_shuffle(spark, sample):
+    plan = physical_plan(zones.pois_in_zones(spark, sample))
+    assert "BroadcastHashJoin" in plan and "EqualTo(layer,poi)" in plan and "hashpartitioning" not in plan
+
+
+def test_places_meet_zones_that_are_too_many_to_broadcast_in_tiles(spark, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(spatial_join, "TILE_ROWS", 8)
+    found = zones.pois_in_zones(spark, awkward)
+    assert "SortMergeJoin" in physical_plan(found)
+    assert_matches_sql(found, "pois_in_zones", awkward)
+
+
 def test_projections_match_the_exact_transverse_mercator(spark, tmp_path):
     radius, squared_eccentricity = 6378137, 0.00669438002290
     eccentricity = math.sqrt(squared_eccentricity)
