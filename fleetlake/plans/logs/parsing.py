@@ -1,6 +1,6 @@
 """Reading shipped log lines. An *entry* is a server line of the form `TIME UTC [PID] USER@DB LEVEL: MESSAGE`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import first_label
@@ -30,6 +30,19 @@ def in_file_order() -> ChunkedSequence:
     return ChunkedSequence(FILE, ["line_no"], F.floor(F.col("line_no") / LINES_PER_CHUNK))
 
 
+def mark_successors(lines: DataFrame) -> DataFrame:
+    """One row per line, which `follows` if the line just before it is there too. Takes one shuffle and no join."""
+    own_chunk, next_lines_chunk = (F.floor((F.col("line_no") + ahead) / LINES_PER_CHUNK) for ahead in (0, 1))
+    previous = F.lag("line_no").over(Window.partitionBy(*FILE, "_chunk").orderBy("line_no"))
+    # A chunk's last line is copied into the next chunk, where it serves only as a predecessor.
+    return (
+        lines.withColumn("_chunk", F.explode(F.sequence(own_chunk, next_lines_chunk)))
+        .withColumn("_step", F.col("line_no") - previous)
+        .where((F.col("_chunk") == own_chunk) & ~F.col("_step").eqNullSafe(0))
+        .select(*lines.columns, F.col("_step").eqNullSafe(1).alias("follows"))
+    )
+
+
 def severity_of(level: str) -> Column:
     return first_label({severity: F.col(level).isin(*levels) for severity, levels in SEVERITIES.items()})
 

@@ -18,6 +18,7 @@ from fleetlake.plans.logs.parsing import (
     LINE,
     in_file_order,
     lines_of,
+    mark_successors,
     parse_server_lines,
     server_entries,
 )
@@ -103,14 +104,13 @@ def timed_statements(lines: DataFrame) -> DataFrame:
             F.when(~is_continuation, head).alias("own_head"),
             F.when(is_continuation, F.col("line_text")).otherwise(sql).alias("sql"),
         )
-        .distinct()
+        .transform(mark_successors)
     )
     # A line belongs to the head before it only if no line between them is missing. Where one is, a null head begins.
-    successors = pieces.select(*FILE, (F.col("line_no") + 1).alias("line_no"), F.lit(True).alias("follows"))
-    opening = F.when(F.expr("own_head IS NOT NULL OR follows IS NULL"), record(head=F.col("own_head")))
+    opening = F.when(F.expr("own_head IS NOT NULL OR NOT follows"), record(head=F.col("own_head")))
     return (
         in_file_order()
-        .latest(pieces.join(successors, LINE, "left"), opening, "opening")
+        .latest(pieces, opening, "opening")
         .where("opening.head IS NOT NULL")
         .groupBy(*FILE, F.col("opening.head").alias("head"))
         .agg(_joined_in_line_order("sql", "").alias("sql"))

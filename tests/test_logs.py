@@ -18,9 +18,10 @@ from fleetlake.plans.logs.app_reports import (
 )
 from fleetlake.plans.logs.app_store import app_log_csv_export, app_log_load, app_log_retention, current_export
 from fleetlake.plans.logs.operations import failover_event_log, operations_log_ingest
+from fleetlake.plans.logs.parsing import LINES_PER_CHUNK, lines_of, mark_successors
 from fleetlake.plans.logs.server import server_log_search, slow_statement_report
 from tests.awkward import START
-from tests.support import add_rows, assert_matches_sql, assert_rows, control_values, read_rows, stored
+from tests.support import add_rows, assert_matches_sql, assert_rows, control_values, physical_plan, read_rows, stored
 
 
 def server_log(tmp_path, lines: dict[int, str]) -> str:
@@ -214,3 +215,14 @@ def test_order_correlation_is_measured_within_each_file(spark, tmp_path):
         app_log_order_correlation(spark, data_dir).drop("files"),
         [("log_id", 12, 1.0), ("logged_at", 12, -1.0), ("http_status", 12, None), ("response_ms", 10, scattered)],
     )
+
+
+def test_repeated_lines_find_their_predecessors_across_chunks_without_a_join(spark, tmp_path):
+    edge = LINES_PER_CHUNK
+    follows = {1: False, 2: True, 4: False, edge - 1: False, edge: True, 2 * edge: False, 3 * edge - 1: False}
+    follows |= {3 * edge + 1: False, 3 * edge + 2: True}
+    for _ in range(2):
+        data_dir = server_log(tmp_path, dict.fromkeys(follows, "text"))
+    marked = mark_successors(lines_of(spark, data_dir, "server")).select("line_no", "follows")
+    assert "Join" not in physical_plan(marked) and physical_plan(marked).count("hashpartitioning") == 1
+    assert_rows(marked, follows.items())
