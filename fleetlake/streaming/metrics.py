@@ -69,9 +69,12 @@ def counter_rates_stream(
     counters: Sequence[str] = COUNTERS,
     window_minutes: int = 5,
 ) -> DataFrame:
-    """Keep, minute by minute, the increase and per-second rate of every counter series in `rates`, despite resets."""
+    """Keep, minute by minute, the increase and per-second rate of every counter series in `rates`, despite resets.
+
+    A late sample makes only its own instance's rates be worked out again.
+    """
     folder, window = output_folder(spark, out_dir, "counter-rates"), window_minutes * MINUTE
     readings = samples.measured(pace.follow(spark, data_dir, "metric_samples"), counters)
     rates = partial(counter_rates, series=samples.SERIES, window=window, every=MINUTE)
     journal = Journal(readings, "ts", samples.SAMPLE, folder, pace)
-    return journal.maintain(TimedTable(folder / "rates", "eval_at"), rates, window)
+    return journal.maintain(TimedTable(folder / "rates", "eval_at", bucket_by="instance"), rates, window)

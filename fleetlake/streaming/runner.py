@@ -86,11 +86,14 @@ class Journal(TimedTable):
     def maintain(
         self, result: TimedTable, compute: Callable[[DataFrame], DataFrame], lookback: timedelta = timedelta()
     ) -> DataFrame:
-        """Keep `result` equal to `compute` of all rows, where a result row depends only on the `lookback` before it."""
+        """Keep `result` equal to `compute` of all rows, where a result row depends only on the `lookback` before it.
+
+        If `result` is bucketed, each value of that column must stand alone, and only a batch's values are recomputed.
+        """
 
         def refresh(span: Span) -> None:
             affected = span.widened(after=lookback)
             result.replace_span(compute(self.during(affected.widened(before=lookback))), affected)
 
-        self.feed([result], refresh)
+        self.feed([result], refresh, per=result.bucket_by)
         return result.during()

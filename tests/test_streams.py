@@ -109,6 +109,10 @@ def down(instance: str, minute: int) -> dict:
     return gauge("pg_up", 0, [minute])[0] | {"instance": instance}
 
 
+def commit_count(instance: str, minute: int) -> dict:
+    return gauge("pg_stat_database_xact_commit", 10 * minute, [minute])[0] | {"instance": instance}
+
+
 def session(instance: str, minute: int) -> dict:
     return dict(instance=instance, captured_at=START + timedelta(minutes=minute), pid=1, state="active", wait_event="x")
 
@@ -122,6 +126,7 @@ def visit(user: str, minute: int) -> dict:
     [
         ("threshold_alerts_stream", "alerts", down),
         ("alert_notifications_stream", "outbox_critical", down),
+        ("counter_rates_stream", "rates", commit_count),
         ("session_monitor_stream", "monitor", session),
         ("user_sessions_stream", "sessions", visit),
     ],
