@@ -18,10 +18,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import let, or_else
+from fleetlake.functions.columns import let, or_else, record
 from fleetlake.llm import ragged
 from fleetlake.llm.blocks import attach_to_blocks, store_in_blocks
 from fleetlake.llm.corpus import NON_SPACE, SPACE, indexes, texts_of, words_of
@@ -104,33 +104,43 @@ def _extend(followers: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _windows_beyond_the_leader(extended: DataFrame, window: int) -> DataFrame:
     """The windows, by their `shift` in a passage, that differ from the leader's and could equal another follower's."""
+    matched = F.col("match_start"), F.col("match_end") - window
+    open_shifts = F.filter(indexes(F.size("words") - window + 1), lambda shift: ~shift.between(*matched))
     return (
         extended.where("n_rows > 2")
-        .withColumn("shift", F.explode(indexes(F.size("words") - window + 1)))
-        .where(~F.col("shift").between(F.col("match_start"), F.col("match_end") - window))
+        .withColumn("shift", F.explode(open_shifts))
         .withColumn("fingerprint", F.xxhash64(F.slice("words", F.col("shift") + 1, window)))
         .select("anchor", "fingerprint", *_DOCUMENT, "starts", "shift")
     )
 
 
+def _joined(spans: Column) -> Column:
+    """A sorted array of at least one span, with those that overlap or touch joined into one."""
+
+    def take(state: Column, span: Column) -> Column:
+        grown = record(done=state.done, last=record(start=state.last.start, end=F.greatest(state.last.end, span.end)))
+        begun = record(done=F.array_append(state.done, state.last), last=span)
+        return F.when(span.start <= state.last.end, grown).otherwise(begun)
+
+    def fold(ordered: Column) -> Column:
+        first = record(done=F.array().cast("array<struct<start int, end int>>"), last=ordered[0])
+        return F.aggregate(ordered, first, take, lambda state: F.array_append(state.done, state.last))
+
+    return let(spans, fold)
+
+
 def _spans(matches: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Turn ranges within passages that an earlier document has too into ranges within documents."""
-    later = matches.where("doc_id > first_doc").withColumn("origin", F.explode("starts"))
-    return later.select(*_DOCUMENT, (F.col("origin") + start).alias("start"), (F.col("origin") + end).alias("end"))
+    """Turn a range within a passage that an earlier document has too into the `spans` where it stands in its own.
+
+    However often a document repeats the passage, that is one row, and occurrences that overlap are one span.
+    """
+    spans = F.transform("starts", lambda origin: record(start=origin + start, end=origin + end))
+    return matches.where("doc_id > first_doc").select(*_DOCUMENT, _joined(spans).alias("spans"))
 
 
 def _merge(spans: DataFrame) -> DataFrame:
-    """Join the spans of a document that overlap or touch, and list the results in order."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("is_new", or_else(F.col("start") > reach, True))
-        .withColumn("repeat", F.count_if("is_new").over(in_order))
-        .groupBy(*_DOCUMENT, "repeat")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats"))
-    )
+    """The maximal `repeats` of each document, in order."""
+    return spans.groupBy(*_DOCUMENT).agg(_joined(F.sort_array(F.flatten(F.collect_list("spans")))).alias("repeats"))
 
 
 def _maximal_repeats(blocks: DataFrame, window: int, scratch: Scratch) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetlake.llm import embedding_dedup, jaccard_join, prefix_tree, queries, shingle_sets
+from fleetlake.llm import embedding_dedup, jaccard_join, prefix_tree, queries, shingle_sets, substring_dedup
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.stable_hashing import StableHashing, collision_chance
 from fleetlake.llm.substring_dedup import remove_repeated_passages
@@ -74,6 +74,18 @@ def test_passages_in_texts_where_every_anchor_is_disputed(spark, window, vocabul
     assert_removal_is_exact(spark, texts, window)
 
 
+def test_a_passage_that_fills_its_document_is_a_few_spans_not_one_per_occurrence(spark, monkeypatch):
+    def count_and_merge(spans, merge=substring_dedup._merge):
+        counts.extend(count for _, count in spans.selectExpr("doc_id", "size(spans) n").groupBy("doc_id").sum("n").collect())
+        return merge(spans)
+
+    counts, chance = [], random.Random(4)
+    monkeypatch.setattr(substring_dedup, "_merge", count_and_merge)
+    fillers = ["to fro " * 300, "one and the same line\n" * 120] * 20
+    assert_removal_is_exact(spark, with_ids(" ".join([*prose(chance, 5), filler]) for filler in fillers), 50)
+    assert len(counts) == 38 and max(counts) < 15
+
+
 def test_what_remains_of_a_text_keeps_its_white_space(spark):
     texts = {1: "a b c", 2: " x\n\ny  a\tb c z\n", 3: "a b c", 4: "A b c"}
     found = remove_repeated_passages(documents(spark, texts), 3).select("doc_id", "text")
