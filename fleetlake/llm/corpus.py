@@ -14,6 +14,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 # Words are separated by ASCII white space only: space, tab, line feed, vertical tab, form feed and carriage return.
