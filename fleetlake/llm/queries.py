@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm import warc
 from fleetlake.llm.corpus import read_corpus_table, tokenizer_file, words_of
 from fleetlake.llm.embedding_dedup import deduplicate_embeddings
+from fleetlake.llm.html_extraction import extract_main_text
 from fleetlake.llm.jaccard_join import jaccard_components
 from fleetlake.llm.license_scan import scan_licenses
 from fleetlake.llm.packing import pack_along_curve
@@ -110,3 +111,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = apply_quality_rules(read_corpus_table(spark, data_dir, "documents"), "source")
     return judged.select("doc_id", *measures, "base_failed", "kept", "host_failure_rate", "host_rejected")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))

@@ -26,6 +26,7 @@ QUERIES = [
     queries.token_file_round_trip,
     queries.packed_pieces,
     queries.rule_verdicts,
+    queries.main_texts,
 ]
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = "count host kept n_words score predicted block size node root component_id repeats ids start _salt"
