@@ -51,6 +51,10 @@ def epoch_micros(time: ColumnOrName) -> Column:
     return micros_between(time_literal(EPOCH), time)
 
 
+def from_epoch_micros(micros: ColumnOrName) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, time_literal(EPOCH))
+
+
 def epoch_seconds(time: ColumnOrName) -> Column:
     return epoch_micros(time) / 1e6
 

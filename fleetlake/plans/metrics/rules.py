@@ -104,7 +104,7 @@ class RuleSet:
             for rule_no, rule in rules.items()
         ]
         points = trailing_increase(samples, SERIES, window) if window else samples
-        return points.select("instance", "labels", "ts", rows_of(*verdicts)).where("meets IS NOT NULL")
+        return points.select("instance", "labels", "ts", "sample_value", rows_of(*verdicts)).where("meets IS NOT NULL")
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Add the `alert_name` and `severity` of each row's `rule_no`, which alone travels through the big shuffles."""

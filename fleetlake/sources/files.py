@@ -23,6 +23,10 @@ class SharedPath:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> "SharedPath":
+        return SharedPath(self.spark, self.path.rpartition("/")[0])
+
     @cached_property
     def hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -54,7 +58,7 @@ class SharedPath:
 
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. An existing file is never replaced."""
-        draft = SharedPath(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(text.encode())
