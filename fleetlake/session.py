@@ -28,3 +28,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or return the running one. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("fleetlake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_copy(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on the same cluster with further settings and its own temporary views. The original stays as it is."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for name, value in {**spark.conf.getAll, **(settings or {})}.items():
+        if inherited.get(name) != value:
+            copy.conf.set(name, value)
+    return copy

@@ -2,7 +2,8 @@
 
 Their inputs repeat rows and deliver some of them hours late, and all of those must count exactly once. A watermark
 would drop the late rows, and a state store without one would grow for ever. So the state lives in tables, mostly laid
-out by time, and each micro-batch reads and rewrites only the stretch of time that its rows can affect.
+out by time, and each micro-batch reads and rewrites only the stretch of time that its rows can affect. The streams in
+`live_alerts` are the exception: what they have told cannot be taken back, so they use keyed state and timers.
 
 Every job makes one pass over the files that are new, or keeps running if its `Pace` has an interval. Started again
 with the same `out_dir`, it resumes where it stopped.

@@ -103,7 +103,7 @@ class GroupWatch(KeyedMachine):
     """Checks the alerts of one name on one instance `first_wait` after the first one fires, and then `every` so often.
 
     Its input is the output of `AlertLife`, whose late samples it passes on. It emits a row for each check at which
-    other alerts fire than at the one before. The state is their number and the changes since, not the alerts themselves.
+    other alerts fire than at the one before. The state is only their number and the changes since.
     """
 
     keys = ["instance", "alert_name"]

@@ -22,6 +22,7 @@ from pyspark.sql.streaming.stateful_processor import (
 from pyspark.sql.types import StructType
 
 from fleetlake.functions.times import MICROSECOND, epoch_micros
+from fleetlake.session import session_copy
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,12 +36,8 @@ _LAST_TICK = (2**63 - 1) // 1000
 
 
 def stateful_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session with the state store that timers need. The caller's settings stay as they are."""
-    session = spark.newSession()
-    for name, value in (spark.conf.getAll | _STATE_STORE).items():
-        if session.conf.get(name, None) != value:
-            session.conf.set(name, value)
-    return session
+    """A copy of the session with the state store that timers need."""
+    return session_copy(spark, _STATE_STORE)
 
 
 def with_clock(stream: DataFrame, time: str, max_delay: timedelta) -> DataFrame:
@@ -84,11 +81,15 @@ class KeyedMachine(StatefulProcessor):
         self._timers = handle
         self._saved = handle.getValueState("machine", self._saved_schema)
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timers: TimerValues) -> Iterator[pd.DataFrame]:
-        return self._step(key, rows, timers.getCurrentWatermarkInMs())
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        return self._step(key, rows, timerValues.getCurrentWatermarkInMs())
 
-    def handleExpiredTimer(self, key: tuple, timers: TimerValues, expired: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        return self._step(key, (), timers.getCurrentWatermarkInMs())
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[pd.DataFrame]:
+        return self._step(key, (), timerValues.getCurrentWatermarkInMs())
 
     def _step(self, key: tuple, arrivals: Iterable[pd.DataFrame], clock: int) -> Iterator[pd.DataFrame]:
         saved = self._saved.get()

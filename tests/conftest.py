@@ -5,11 +5,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fleetlake import build_session
+from fleetlake.session import session_copy
 from fleetlake.sources.schemas import SCHEMAS
 from tests.awkward import write_awkward_tables
 from tests.support import add_rows, sample_tables
 
 JVM_OPTIONS = "-Xms3g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+LOCAL_FILE_SYSTEM = "org.apache.hadoop.fs.LocalFileSystem"
 CHECKPOINT_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
@@ -34,6 +36,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def checksummed(spark: SparkSession) -> SparkSession:
+    """A session with Hadoop's usual local file system, the only one from which RocksDB uploads its state."""
+    return session_copy(spark, {"fs.file.impl": LOCAL_FILE_SYSTEM, "fs.file.impl.disable.cache": "true"})
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     return sample_tables("sf0.01")

@@ -63,7 +63,7 @@ def test_an_alerts_life_does_not_depend_on_batches_or_on_disorder_within_the_del
 
 
 @pytest.mark.parametrize("name", ["alert_transitions_stream", "alert_group_updates_stream"])
-def test_open_alerts_survive_a_restart_and_a_repeated_batch(spark, tmp_path_factory, side_by_side, request, name):
+def test_open_alerts_survive_a_restart_and_a_repeat(checksummed, tmp_path_factory, side_by_side, request, name):
     def check(name):
         folder, chance = tmp_path_factory.mktemp(name), random.Random(3)
         samples = [
@@ -76,7 +76,7 @@ def test_open_alerts_survive_a_restart_and_a_repeated_batch(spark, tmp_path_fact
         def run(*parts):
             for part in parts:
                 add_rows(folder, "metric_samples", part)
-            return all_jobs()[name](spark, str(folder), str(folder / "out"), Pace(files_per_batch=1))
+            return all_jobs()[name](checksummed, str(folder), str(folder / "out"), Pace(files_per_batch=1))
 
         told_first = set(run(samples[:100]).collect())
         forget_last_commit(folder / "out")
@@ -87,20 +87,21 @@ def test_open_alerts_survive_a_restart_and_a_repeated_batch(spark, tmp_path_fact
     side_by_side(request, check)
 
 
-def test_silence_ends_an_alert_to_the_microsecond_and_a_straggler_is_set_aside(spark, tmp_path):
+def test_silence_ends_an_alert_to_the_microsecond_and_a_straggler_is_set_aside(checksummed, tmp_path):
     def run(samples):
-        found = alert_transitions_stream(spark, add_rows(tmp_path, "metric_samples", samples), str(tmp_path / "out"))
-        return found.select("state", "changed_at", "reason")
+        data_dir = add_rows(tmp_path, "metric_samples", samples)
+        return alert_transitions_stream(checksummed, data_dir, str(tmp_path / "out"))["state", "changed_at", "reason"]
 
     fired = [("pending", at(0), None), ("firing", at(1), None)]
     assert_rows(run(gauge("pg_up", 0, [0, 1]) + gauge("unruled", 1, [6]) + gauge("up", None, [9])), fired)
     just_after = gauge("unruled", 1, [0])[0] | {"ts": at(6, microseconds=1)}
     assert_rows(run([just_after, *gauge("pg_up", 1, [2, 2])]), [*fired, ("resolved", at(6), "silent")])
-    assert_rows(stored(spark, tmp_path / "out" / "late_samples").read().drop("day"), [("db", "pg_up", "", at(2), 1.0)])
-    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    set_aside = stored(checksummed, tmp_path / "out" / "late_samples").read()
+    assert_rows(set_aside.drop("day"), [("db", "pg_up", "", at(2), 1.0)])
+    assert "RocksDB" not in checksummed.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
-def test_a_group_tells_of_joiners_and_leavers_at_its_checks_only(spark, tmp_path):
+def test_a_group_tells_of_joiners_and_leavers_at_its_checks_only(checksummed, tmp_path):
     rule = dict(alert_name="Hot", severity="warning", metric="heat", comparison=">", threshold=0, hold_minutes=0)
     (tmp_path / "rules.json").write_text(json.dumps([rule]))
     firing = {"a": range(0, 14), "b": range(3, 21), "brief": range(4, 6), "c": range(13, 24), "again": range(40, 42)}
@@ -110,7 +111,7 @@ def test_a_group_tells_of_joiners_and_leavers_at_its_checks_only(spark, tmp_path
         data_dir = add_rows(tmp_path, "metric_samples", part)
     options = dict(max_delay_seconds=120, group_wait_seconds=60, group_interval_seconds=600)
     updates = alert_group_updates_stream(
-        spark, data_dir, pace=Pace(files_per_batch=1), rules_path=str(tmp_path / "rules.json"), **options
+        checksummed, data_dir, pace=Pace(files_per_batch=1), rules_path=str(tmp_path / "rules.json"), **options
     )
     assert_rows(
         updates.drop("instance", "alert_name"),
@@ -125,8 +126,8 @@ def test_a_group_tells_of_joiners_and_leavers_at_its_checks_only(spark, tmp_path
     )
 
 
-def test_rules_on_rates_are_refused(spark, empty, tmp_path):
+def test_rules_on_rates_are_refused(checksummed, empty, tmp_path):
     rule = dict(alert_name="A", severity="warning", metric="m", comparison=">", threshold=0, hold_minutes=0)
     (tmp_path / "rules.json").write_text(json.dumps([rule | {"measure": "rate"}]))
     with pytest.raises(ValueError, match="rate_alerts_stream"):
-        alert_transitions_stream(spark, empty, rules_path=str(tmp_path / "rules.json"))
+        alert_transitions_stream(checksummed, empty, rules_path=str(tmp_path / "rules.json"))

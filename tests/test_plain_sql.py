@@ -29,6 +29,7 @@ SENSITIVE_TO_EMPTY_INPUT = (
     "user_sessions_stream",
     "vehicle_geofence_stream",
 )
+WITH_KEYED_STATE = ("alert_group_updates_stream", "alert_transitions_stream")
 ROWS_WITHOUT_INPUT = {
     "app_log_column_profile": 11,
     "similarity_histogram": 5,
@@ -39,10 +40,10 @@ ROWS_WITHOUT_INPUT = {
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", list(filter(has_plain_sql, JOBS)))
-def test_job_matches_its_sql(spark, sample, awkward, side_by_side, request, name, tables):
+def test_job_matches_its_sql(spark, checksummed, sample, awkward, side_by_side, request, name, tables):
     def check(name, tables):
         data_dir = {"sample": sample, "awkward": awkward}[tables]
-        result = JOBS[name](spark, data_dir)
+        result = JOBS[name](checksummed if name in WITH_KEYED_STATE else spark, data_dir)
         assert_matches_sql(result, name, data_dir)
         plan = physical_plan(result)
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
