@@ -41,6 +41,11 @@ class ChunkedSequence:
         both = self._scan(rows, value, F.sum("_value"), F.sum, Window.currentRow)
         return both.select(*rows.columns, (or_else("_inside", 0) + or_else("_before", 0)).alias(name))
 
+    def running_max(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the greatest `value` up to and including each row."""
+        both = self._scan(rows, value, F.max("_value"), F.max, Window.currentRow)
+        return both.select(*rows.columns, F.greatest("_inside", "_before").alias(name))
+
     def latest(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the last non-null `value` up to and including each row."""
         return self._carry(rows, value, name, Window.currentRow)
