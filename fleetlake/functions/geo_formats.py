@@ -1,11 +1,15 @@
-"""Shapes to and from WKT, GeoJSON and KML. A geometry's type is 'Point', 'LineString' or 'Polygon' (one ring)."""
+"""Shapes to and from WKT, GeoJSON and KML.
 
-from collections.abc import Mapping
+A plain shape is of the type 'Point', 'LineString' or 'Polygon', with one ring. Shapes with holes or several parts are
+*areas*, as in `fleetlake.functions.areas`, and have functions of their own.
+"""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import ColumnOrName, lookup, record
+from fleetlake.functions.columns import ColumnOrName, as_column, let, lookup, record
 from fleetlake.functions.text import fixed_decimals
 
 # What each format writes around the vertices of each type.
@@ -22,44 +26,94 @@ _KML = {
         "<Polygon><outerBoundaryIs><LinearRing><coordinates>%s</coordinates></LinearRing></outerBoundaryIs></Polygon>"
     ),
 }
-_NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?"
+_NUMBER = r"[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?"
 
 
-def _render(
-    forms: Mapping[str, str],
-    geometry_type: ColumnOrName,
-    shape: ColumnOrName,
-    within: str,
-    between: str,
-    decimals: int | None = None,
-) -> Column:
+def _vertex_list(shape: ColumnOrName, within: str, between: str, decimals: int | None = None) -> Column:
     def number(value: Column) -> Column:
         return value.cast("string") if decimals is None else fixed_decimals(value, decimals)
 
     vertices = F.transform(shape, lambda vertex: F.concat_ws(within, number(vertex.lon), number(vertex.lat)))
-    return F.replace(lookup(geometry_type, forms), F.lit("%s"), F.array_join(vertices, between))
+    return F.array_join(vertices, between)
+
+
+def _render(forms: Mapping[str, str], geometry_type: ColumnOrName, vertex_list: Column) -> Column:
+    return F.replace(lookup(geometry_type, forms), F.lit("%s"), vertex_list)
 
 
 def to_wkt(geometry_type: ColumnOrName, shape: ColumnOrName) -> Column:
     """Well-known text with six decimals."""
-    return _render(_WKT, geometry_type, shape, " ", ",", decimals=6)
+    return _render(_WKT, geometry_type, _vertex_list(shape, " ", ",", decimals=6))
 
 
 def to_kml(geometry_type: ColumnOrName, shape: ColumnOrName) -> Column:
-    return _render(_KML, geometry_type, shape, ",", " ", decimals=8)
+    return _render(_KML, geometry_type, _vertex_list(shape, ",", " ", decimals=8))
 
 
 def to_geojson_feature(geometry_type: ColumnOrName, shape: ColumnOrName, properties: Column) -> Column:
     """A one-line Feature with coordinates in full precision; `properties` is JSON text."""
-    geometry = _render(_GEOJSON, geometry_type, shape, ",", "],[")
+    return as_feature(_render(_GEOJSON, geometry_type, _vertex_list(shape, ",", "],[")), properties)
+
+
+def as_feature(geometry: Column, properties: Column) -> Column:
+    """A GeoJSON Feature from the JSON texts of its geometry and its properties."""
     return F.concat(F.lit('{"type":"Feature","geometry":'), geometry, F.lit(',"properties":'), properties, F.lit("}"))
 
 
 def parse_shape(text: ColumnOrName) -> Column:
-    """The vertices in two-dimensional WKT, in KML, or in the coordinates of a GeoJSON geometry."""
+    """The vertices of a plain shape in two-dimensional WKT, in KML, or in the coordinates of a GeoJSON geometry."""
 
     def vertex(pair: Column) -> Column:
         numbers = F.split(pair, r"[\s,]+").cast("array<double>")
         return record(lon=numbers[0], lat=numbers[1])
 
     return F.transform(F.regexp_extract_all(text, F.lit(rf"{_NUMBER}[\s,]+{_NUMBER}"), 0), vertex)
+
+
+def _nested(area: ColumnOrName, ring_text: Callable[[Column], Column], brackets: str, multi: bool) -> Column:
+    def listed(texts: Column) -> Column:
+        return F.concat(F.lit(brackets[0]), F.array_join(texts, ","), F.lit(brackets[1]))
+
+    parts = F.transform(area, lambda part: listed(F.transform(part, ring_text)))
+    return listed(parts) if multi else F.get(parts, 0)
+
+
+def area_to_wkt(area: ColumnOrName, multi: bool, decimals: int | None = None) -> Column:
+    """An area as a MULTIPOLYGON, or its only part as a POLYGON; in full precision unless `decimals` are given."""
+    body = _nested(area, lambda ring: F.format_string("(%s)", _vertex_list(ring, " ", ",", decimals)), "()", multi)
+    return F.concat(F.lit("MULTIPOLYGON" if multi else "POLYGON"), F.when(F.size(area) == 0, " EMPTY").otherwise(body))
+
+
+def area_to_geojson(area: ColumnOrName, multi: bool) -> Column:
+    """An area as a MultiPolygon geometry, or its only part as a Polygon. Rings keep their direction."""
+    body = _nested(area, lambda ring: F.format_string("[[%s]]", _vertex_list(ring, ",", "],[")), "[]", multi)
+    kind = "MultiPolygon" if multi else "Polygon"
+    return F.concat(F.lit(f'{{"type":"{kind}","coordinates":'), body, F.lit("}"))
+
+
+def _area_in_wkt(text: Column) -> Column:
+    def listed(item: str) -> str:
+        return rf"\(\s*+{item}(?:\s*+,\s*+{item})*+\s*+\)"
+
+    polygon = listed(listed(rf"{_NUMBER}\s++{_NUMBER}"))
+    grammar = rf"(?i)\A\s*(?:SRID=\d+;)?(?:POLYGON\s*{polygon}|MULTIPOLYGON\s*{listed(polygon)})\s*\z"
+    parts = F.transform(F.split(text, r"\)\s*\)\s*,"), lambda part: F.transform(F.split(part, r"\)\s*,"), parse_shape))
+    return F.when(text.rlike(grammar), parts).when(text.rlike(r"(?i)\A\s*(?:MULTI)?POLYGON\s+EMPTY\s*\z"), F.array())
+
+
+def _area_in_geojson(text: Column) -> Column:
+    def ring(positions: Column) -> Column:
+        return F.transform(positions, lambda position: record(lon=F.get(position, 0), lat=F.get(position, 1)))
+
+    def parts(geometry: Column) -> Column:
+        forms = {"Polygon": F.format_string("[%s]", geometry.coordinates), "MultiPolygon": geometry.coordinates}
+        return F.from_json(lookup(geometry.type, forms), "array<array<array<array<double>>>>")
+
+    geometry = F.from_json(F.coalesce(F.get_json_object(text, "$.geometry"), text), "type string, coordinates string")
+    return F.transform(let(geometry, parts), lambda part: F.transform(part, ring))
+
+
+def parse_area(text: ColumnOrName) -> Column:
+    """The parts and rings of a polygon or multipolygon in WKT, or in a GeoJSON geometry or Feature; else null."""
+    text = as_column(text)
+    return F.when(text.rlike(r"\A\s*\{"), _area_in_geojson(text)).otherwise(_area_in_wkt(text))

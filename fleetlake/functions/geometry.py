@@ -14,6 +14,8 @@ from fleetlake.functions.columns import ColumnOrName, as_column, or_else, record
 EARTH_RADIUS_KM = 6371.0
 KM2_PER_SQUARE_DEGREE = math.radians(EARTH_RADIUS_KM) ** 2
 
+# A ring with fewer square degrees than this counts as having no area.
+MIN_AREA = 1e-12
 # Gaps below this many degrees, about a micrometre, are noise of the arithmetic.
 _NOISE = 1e-11
 
@@ -91,6 +93,11 @@ def area_and_centre(ring: ColumnOrName) -> Column:
     return F.aggregate(ring, record(doubled=0.0, x=0.0, y=0.0), add_triangle, finish)
 
 
+def area_km2(ring: Column) -> Column:
+    """The ground inside a ring, from its `area_and_centre`."""
+    return F.when(ring.area >= MIN_AREA, ring.area * KM2_PER_SQUARE_DEGREE * F.cos(F.radians(ring.lat))).otherwise(0.0)
+
+
 def lens_area(gap: Column, first_radius: Column, second_radius: Column) -> Column:
     """The area common to two overlapping discs whose centres are `gap` apart."""
 
@@ -167,7 +174,9 @@ def crossings(ring: ColumnOrName, y: Column) -> Column:
     return F.sort_array(F.transform(crossing_edges, lambda e: e.x1 + (e.x2 - e.x1) * ((y - e.y1) / (e.y2 - e.y1))))
 
 
-def _crossing_latitudes(first: Column, second: Column) -> Column:
+def crossing_latitudes(first: Column, second: Column) -> Column:
+    """The latitudes at which an edge of one shape crosses or touches an edge of the other that is not parallel."""
+
     def latitude(a: Column, b: Column) -> Column:
         ax, ay, bx, by = a.x2 - a.x1, a.y2 - a.y1, b.x2 - b.x1, b.y2 - b.y1
         ox, oy, turn = b.x1 - a.x1, b.y1 - a.y1, ax * by - ay * bx
@@ -202,7 +211,7 @@ def overlay(first: Column, second: Column) -> Column:
         found = F.array_union(sweep.kinds, kinds_along(sweep.south + (north - sweep.south) * (math.sqrt(2) - 1)))
         return record(south=north, kinds=F.when(north - sweep.south > _NOISE, found).otherwise(sweep.kinds))
 
-    latitudes = F.sort_array(F.concat(first.y1, second.y1, _crossing_latitudes(first, second)))
+    latitudes = F.sort_array(F.concat(first.y1, second.y1, crossing_latitudes(first, second)))
     return F.aggregate(latitudes, record(south=math.inf, kinds=F.array().cast("array<int>")), add_strip).kinds
 
 

@@ -12,9 +12,6 @@ from fleetlake.plans.geo.layers import features, outlines, points
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.workspace import output_folder
 
-# A ring with fewer square degrees than this counts as having no area.
-MIN_AREA = 1e-12
-
 
 @job
 def shape_measures(spark: SparkSession, data_dir: str, out_dir: str | None = None, longest: int = 5) -> DataFrame:
@@ -22,8 +19,7 @@ def shape_measures(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     The table `longest_routes` lists the longest routes beside the length of all routes together.
     """
-    is_zone, has_area = F.col("layer") == "zone", F.col("ring.area") >= MIN_AREA
-    area_km2 = F.col("ring.area") * geometry.KM2_PER_SQUARE_DEGREE * F.cos(F.radians("ring.lat"))
+    is_zone, has_area = F.col("layer") == "zone", F.col("ring.area") >= geometry.MIN_AREA
     measures = (
         features(spark, data_dir, "route", "road", "zone")
         .withColumn("edges", geometry.edges_of("shape"))
@@ -32,7 +28,7 @@ def shape_measures(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             "feature_id",
             "layer",
             geometry.length_km("edges").alias("length_km"),
-            F.when(has_area, area_km2).when(is_zone, 0.0).alias("area_km2"),
+            F.when(is_zone, geometry.area_km2(F.col("ring"))).alias("area_km2"),
             F.when(has_area, F.col("ring.lon")).alias("centroid_lon"),
             F.when(has_area, F.col("ring.lat")).alias("centroid_lat"),
         )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.geo_formats import parse_shape
-from fleetlake.functions.geometry import edges_of, strictly_inside
+from fleetlake.functions import areas
+from fleetlake.functions.geo_formats import parse_area
 from fleetlake.functions.times import DAY, naive_utc
 from fleetlake.operators.ranking import corroborated_newest
 from fleetlake.plans.geo.vehicles import TRACE_ORDER, fixes_among
@@ -29,12 +29,17 @@ def vehicle_geofence_stream(
     history_days: int = 7,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Keep each vehicle's last position in `positions`, and tell which are strictly inside a fence, given as WKT.
+    """Keep each vehicle's last position in `positions`, and tell which are strictly inside a fence.
+
+    The fence is a polygon or multipolygon in WKT or GeoJSON, and may have holes.
 
     A late, older fix never replaces a newer one. The table `history` keeps all fixes of the last `history_days`
     before `as_of`. By default that is the newest time that two vehicles, and one in a hundred, have reached, so a
     wrong clock purges nothing, and neither does a fleet of one.
     """
+    fenced = spark.range(1).select(parse_area(F.lit(fence)).alias("area")).where(areas.is_usable("area"))
+    if fenced.isEmpty():
+        raise ValueError(f"the fence must be a polygon or multipolygon with closed rings, not {fence!r}")
     folder = output_folder(spark, out_dir, "vehicles")
     fixes = fixes_among(pace.follow(spark, data_dir, "gps_traces"))
     positions = LatestTable(folder / "positions", ["vehicle_id"], TRACE_ORDER)
@@ -51,10 +56,9 @@ def vehicle_geofence_stream(
     positions.create(fixes)
     history.create(fixes)
     run_stream(fixes, absorb, folder, pace, [positions, history])
-    ring = spark.range(1).select(edges_of(parse_shape(F.lit(fence)))).scalar()
     return (
         positions.read()
-        .withColumn("fence", ring)
-        .withColumn("in_fence", strictly_inside("fence", F.col("lon"), F.col("lat")))
+        .withColumn("fence", fenced.select(areas.borders_of("area")).scalar())
+        .withColumn("in_fence", areas.holds("fence", F.col("lon"), F.col("lat")))
         .select("vehicle_id", "trace_id", "ts", "lon", "lat", "speed_kmh", "in_fence")
     )
