@@ -1,18 +1,22 @@
-"""Strict access to the top-level values of JSON text. Parse once with `parse_document`, then pick the keys."""
+"""Strict access to JSON text, and containment at any depth. Parse once with `parse_document`, then pick the keys."""
 
 import json
+import re
 from collections.abc import Mapping
+from decimal import Decimal
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from fleetlake.functions.columns import ColumnOrName, as_column, let
+from fleetlake.functions.columns import ColumnOrName, as_column, let, or_else
 
 # A JSON number, or a JSON string that holds nothing but a plain decimal number.
 _NUMBER = r'^(?:-?\d[\d.eE+-]*|"-?\d+(?:\.\d+)?")\z'
 _LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_DECIMAL_DIGITS = 38
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -49,13 +53,76 @@ def json_number(document: ColumnOrName, key: str) -> Column:
     return F.btrim(F.regexp_extract(_json_form(document, key), _NUMBER, 0), F.lit('"')).try_cast("double")
 
 
+def parse_pattern(text: str, what: str = "the pattern") -> object:
+    """Read a JSON text for `contains`, with its numbers exact. Raises ValueError, naming `what`, if it is malformed."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not a number")
+
+    try:
+        return json.loads(text, parse_float=Decimal, parse_constant=refuse)
+    except ValueError as error:
+        raise ValueError(f"{what} is not valid JSON: {error}") from None
+
+
+def _member(value: Column, key: str) -> Column:
+    if re.fullmatch(r"\w+", key, re.ASCII):
+        return F.try_variant_get(value, f"$.{key}", "variant")
+    # A path cannot spell every key.
+    return F.try_element_at(F.try_variant_get(value, "$", "map<string,variant>"), F.lit(key))
+
+
+def _equals_number(value: Column, number: Decimal) -> Column:
+    # The JSON form of a string keeps its quotes, so only numbers can be cast. Decimals tell apart what doubles cannot.
+    text, scale = F.to_json(value), min(_DECIMAL_DIGITS - 1 - number.adjusted(), _DECIMAL_DIGITS)
+    forms = ["double", f"decimal({_DECIMAL_DIGITS},{scale})"] if scale >= 0 else ["double"]
+    return reduce(and_, [text.try_cast(form).eqNullSafe(F.lit(str(number)).try_cast(form)) for form in forms])
+
+
+def _has_element(elements: Column, pattern: object) -> Column:
+    return F.exists(elements, lambda element: contains(element, pattern))
+
+
+def contains(value: Column, pattern: object) -> Column:
+    """Whether a VARIANT contains a pattern of plain Python values; false or null if it does not.
+
+    An object contains an object if it has each of its keys with a value that contains the pattern's. An array contains
+    an array if each of the pattern's elements is contained in one of its own, in any order. Anything else must be equal
+    in type and value: 2 equals 2.0 but not "2", and a missing key is not null.
+
+    The pattern becomes one expression that visits only the paths that it names, so a search is a scan without shuffle.
+    """
+    if isinstance(pattern, Mapping):
+        members = [contains(_member(value, key), inner) for key, inner in pattern.items()]
+        return reduce(and_, members) if members else F.try_variant_get(value, "$", "struct<any:variant>").isNotNull()
+    if isinstance(pattern, list):
+        return let(
+            F.try_variant_get(value, "$", "array<variant>"),
+            lambda elements: reduce(and_, [_has_element(elements, inner) for inner in pattern], elements.isNotNull()),
+        )
+    if isinstance(pattern, str):
+        return (value.try_cast("string") == pattern) & F.to_json(value).startswith('"')
+    if pattern is None:
+        return F.is_variant_null(value)
+    if isinstance(pattern, bool):
+        return F.to_json(value) == json.dumps(pattern)
+    return _equals_number(value, Decimal(str(pattern)))
+
+
 def json_contains(text: ColumnOrName, wanted: Mapping[str, object]) -> Column:
-    """Whether the JSON text has each wanted key with an equal value of the same JSON type."""
-    matches = [
-        _json_form(parse_document(text, key), key).eqNullSafe(F.to_json(F.parse_json(F.lit(json.dumps(value)))))
-        for key, value in wanted.items()
-    ]
-    return reduce(lambda left, right: left & right, matches, F.lit(True))
+    """Whether each wanted key of a JSON object has a value that `contains` the wanted one. The text is parsed once.
+
+    Below the top level, a value in which a key repeats counts only if `spark.sql.variant.allowDuplicateKeys` is set.
+    """
+    if not wanted:
+        return F.lit(True)
+    # By their places, keys that differ only in case can be told apart.
+    by_place = StructType([StructField(f"value_{place}", VariantType()) for place in range(len(wanted))])
+
+    def has_all(values: Column) -> Column:
+        return reduce(and_, map(contains, [values[name] for name in by_place.names], wanted.values()))
+
+    return or_else(let(parse_document(text, *wanted).cast(by_place), has_all), False)
 
 
 def json_object(*fields: ColumnOrName) -> Column:

@@ -20,10 +20,15 @@ def name_list(name: ColumnOrName) -> Column:
     return F.array_join(F.sort_array(F.collect_set(name)), ", ")
 
 
-def terms(text: ColumnOrName) -> Column:
-    """The distinct lower-cased runs of letters and digits; empty for null."""
+def all_terms(text: ColumnOrName) -> Column:
+    """The lower-cased runs of letters and digits, in order and with repeats; empty for null."""
     runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    return F.array_distinct(F.transform(runs, lambda run: F.lower(run)))
+    return F.transform(runs, lambda run: F.lower(run))
+
+
+def terms(text: ColumnOrName) -> Column:
+    """`all_terms`, each once."""
+    return F.array_distinct(all_terms(text))
 
 
 def mask_card(card: ColumnOrName) -> Column:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from fleetlake.functions.columns import or_else
-from fleetlake.sources.workspace import is_evidently_small, materialize, shuffle_partitions
+from fleetlake.sources.workspace import estimated_bytes, is_evidently_small, materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 << 20
 # What a broadcast hash table needs for a row beyond its values.
 ROW_OVERHEAD_BYTES = 48
+# The usual size of a Parquet row group, which is the least that a task can be given to read.
+ROW_GROUP_BYTES = 128 << 20
 TILE = ["left_block", "right_block"]
 
 
@@ -118,6 +120,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan before a step that is all computing, if it is too small to give every core a full split."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if estimated_bytes(scan) < cores * ROW_GROUP_BYTES else scan
+
+
 def split_into_tiles(
     left: DataFrame, right: DataFrame, keys: Sequence[str], ids: tuple[str, str], block_rows: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,5 @@
 """Reports on what orders hold in their nested lines and their payment JSON."""
 
-import json
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.columns import MONEY_SUM, or_else
-from fleetlake.functions.json import json_contains, json_number, json_text, parse_document
+from fleetlake.functions.json import json_contains, json_number, json_text, parse_document, parse_pattern
 from fleetlake.sources.tables import read_table
 from fleetlake.sources.timed import Span
 
@@ -70,7 +69,7 @@ def order_search(
 ) -> DataFrame:
     """The orders that meet all given conditions; by default, those that are pending and paid in euros.
 
-    `payment_has` is a JSON object whose every key must have the same value in the order's payment. The conditions
+    `payment_has` is a JSON object that the order's payment must contain, through objects and arrays. The conditions
     enter the plan as constants, never as SQL, and a day becomes a range of time, which the Parquet scan can skip by.
     """
     orders = read_table(spark, data_dir, "shop_orders")
@@ -81,5 +80,5 @@ def order_search(
         orders = orders.where(
             Span(datetime.combine(day, time.min), datetime.combine(day, time.max)).holds("created_at")
         )
-    found = orders.where(json_contains("payment", json.loads(payment_has)))
+    found = orders.where(json_contains("payment", parse_pattern(payment_has, "payment_has")))
     return found.select("order_id", "customer_id", "created_at", "status", "total", "payment")
