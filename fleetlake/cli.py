@@ -31,7 +31,8 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
     elif typing.get_origin(kind) is Sequence:
-        command.add_argument(flag, nargs="+", type=typing.get_args(kind)[0], **shared)
+        (item,) = typing.get_args(kind)
+        command.add_argument(flag, nargs="+", type=_PARSERS.get(item, item), **shared)
     else:
         command.add_argument(flag, type=_PARSERS.get(kind, kind), **shared)
 

@@ -7,6 +7,7 @@ from fleetlake.catalog import job
 from fleetlake.functions.columns import first_label, not_among, or_else
 from fleetlake.operators.joins import join_dimension, look_up
 from fleetlake.operators.ranking import first_per_group
+from fleetlake.operators.upserts import UpsertTable
 from fleetlake.plans.logs.app_store import ENVIRONMENTS, LEVELS, MAX_NAME_LENGTH
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import read_table
@@ -46,15 +47,15 @@ def judge_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def apply_corrections(records: DataFrame, applied: DataFrame) -> DataFrame:
-    """Give each field of each record the last `value` that was requested for it, and leave all else as it is."""
+    """Give each field of each record the last `value` that was requested for it, and note if it `is_changed`."""
     last = first_per_group(applied, ["log_id", "field_name"], [F.desc("requested_at"), F.desc("request_id")])
     by_field = F.map_from_entries(F.collect_list(F.struct("field_name", "value")))
     edits = last.groupBy("log_id").agg(by_field.alias("edits"))
     edited = {
-        field: F.coalesce(
-            F.col("edits")[field].cast(records.schema[field].dataType), field
-        ) for field in CORRECTABLE_FIELDS
+        field: F.coalesce(F.col("edits")[field].cast(records.schema[field].dataType), field)
+        for field in CORRECTABLE_FIELDS
     }
+    edited["is_changed"] = F.col("is_changed") | (F.struct(*edited.values()) != F.struct(*CORRECTABLE_FIELDS))
     return look_up(records, edits, ["log_id"], "left").withColumns(edited).select(*records.columns)
 
 
@@ -64,14 +65,15 @@ def app_log_corrections(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The table `records` holds the corrected records, and `requests` every request ever made with its outcome. A later
     run adds the records and requests that are new. Edits count in the order of their times, whichever run brings them,
-    so a repeated or a late request never undoes a newer one.
+    so a repeated or a late request never undoes a newer one. Only the ranges of ids in which a record changes are
+    rewritten.
     """
     folder = output_folder(spark, out_dir, "app-log-corrections")
-    records, requests = StoredTable(folder / "records"), StoredTable(folder / "requests")
-    current = records.with_unseen(read_table(spark, data_dir, "app_logs"), ["log_id"])
+    records, requests = UpsertTable(folder / "records", "log_id"), StoredTable(folder / "requests")
+    current = records.with_unseen(read_table(spark, data_dir, "app_logs"))
     judged = judge_requests(read_table(spark, data_dir, "log_corrections").distinct(), current)
     requests.append_new(judged, ["request_id"])
-    records.replace(apply_corrections(current, requests.read().where("outcome = 'applied'")))
+    records.save(apply_corrections(current, requests.read().where("outcome = 'applied'")))
 
     fields = records.read().select("log_id", *CORRECTABLE_FIELDS)
     stored_value = _of_field({field: F.col(field).cast("string") for field in CORRECTABLE_FIELDS})

@@ -8,6 +8,7 @@ from fleetlake.functions.columns import first_label, not_among, or_else
 from fleetlake.functions.times import DAY, interval, time_literal
 from fleetlake.operators.joins import join_dimension
 from fleetlake.operators.ranking import first_per_group, number_rows
+from fleetlake.operators.upserts import UpsertTable
 from fleetlake.plans.orders.model import (
     COMMIT_ORDER,
     POSITION_TYPE,
@@ -50,7 +51,8 @@ def merge_orders(existing: DataFrame, incoming: DataFrame, mode: str) -> DataFra
     """The order table after a merge, with each order's `outcome` and the `actor_id` and `position` of what it took.
 
     Under 'upsert' an order takes its last incoming row; under 'keep_existing' only a new order takes one, its first.
-    Positions count across merges, so it makes no difference how the incoming rows are divided among them.
+    Positions count across merges, so it makes no difference how the incoming rows are divided among them. An
+    order that takes a row `is_changed`.
     """
     if mode not in MERGE_MODES:
         raise ValueError(f"the merge mode must be one of {MERGE_MODES}, not {mode!r}")
@@ -64,7 +66,8 @@ def merge_orders(existing: DataFrame, incoming: DataFrame, mode: str) -> DataFra
     is_inserted = or_else("outcome", "inserted") == "inserted"
     outcome = first_label({"inserted": is_inserted, "updated": takes_offer}, F.col("outcome"))
     merged = {name: F.when(takes_offer, F.col("offer")[name]).otherwise(F.col(name)) for name in taken}
-    return both.withColumns({**merged, "outcome": outcome}).select(*existing.columns)
+    is_changed = takes_offer | F.col("is_changed")
+    return both.withColumns({**merged, "outcome": outcome, "is_changed": is_changed}).select(*existing.columns)
 
 
 @job
@@ -72,7 +75,8 @@ def order_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Merge the valid incoming orders into the order table, once overwriting and once keeping existing rows.
 
     Writes one table per mode, `quarantine` with the invalid rows, and `access_log` with a row per updated order.
-    A later run merges into the stored tables, and merging the same rows again changes no order and logs nothing.
+    A later run merges into the stored tables, and rewrites only the ranges of ids in which an order changes. Merging
+    the same rows again writes and logs nothing.
     """
     folder = output_folder(spark, out_dir, "order-upsert")
     incoming = check_incoming(order_table_changes(spark, data_dir))
@@ -81,9 +85,8 @@ def order_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     orders, merged = as_unmerged(read_table(spark, data_dir, "shop_orders")), {}
     for mode in MERGE_MODES:
-        table = StoredTable(folder / mode)
-        existing = table.with_unseen(orders, ["order_id"])
-        table.replace(merge_orders(existing, incoming.where("reject_reason IS NULL"), mode))
+        table = UpsertTable(folder / mode, "order_id")
+        table.save(merge_orders(table.with_unseen(orders), incoming.where("reject_reason IS NULL"), mode))
         merged[mode] = table.read().withColumn("merge_mode", F.lit(mode))
 
     entry = "'UPDATE' AS operation", "order_id", "position.change_id", "actor_id", "position.commit_ts"
@@ -98,7 +101,8 @@ def order_status_update(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Each request is 'applied', 'superseded' by a later valid one, or refused as 'illegal_status' or 'unknown_order'.
     Writes the updated `orders` and adds every request with its outcome to `access_log`, once. A later run carries on
-    from the stored orders, each of which remembers the commit position of its status.
+    from the stored orders, each of which remembers the commit position of its status, and rewrites only the ranges
+    of ids in which one changes.
     """
     folder = output_folder(spark, out_dir, "status-update")
     requests = check_incoming(order_table_changes(spark, data_dir).where("op = 'U'"))
@@ -107,11 +111,13 @@ def order_status_update(spark: SparkSession, data_dir: str, out_dir: str | None
     last_legal = first_per_group(requests.where(~is_illegal), ["order_id"], [F.desc(column) for column in COMMIT_ORDER])
     winners = last_legal.select("order_id", F.struct(commit_position(), "status").alias("requested"))
 
-    updated = StoredTable(folder / "orders")
+    updated = UpsertTable(folder / "orders", "order_id")
     untouched = read_table(spark, data_dir, "shop_orders").withColumn("position", F.lit(None).cast(POSITION_TYPE))
     latest = F.greatest("requested", F.struct("position", "status"))
-    merged = updated.with_unseen(untouched, ["order_id"]).join(winners, "order_id", "left")
-    updated.replace(merged.withColumns({"status": latest.status, "position": latest.position}).drop("requested"))
+    is_changed = F.col("is_changed") | ~latest.position.eqNullSafe(F.col("position"))
+    merged = updated.with_unseen(untouched).join(winners, "order_id", "left")
+    applied = merged.withColumns({"status": latest.status, "position": latest.position, "is_changed": is_changed})
+    updated.save(applied.drop("requested"))
 
     outcomes = {
         "illegal_status": is_illegal,

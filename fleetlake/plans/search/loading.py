@@ -10,6 +10,7 @@ from fleetlake.catalog import job
 from fleetlake.functions.json import json_object
 from fleetlake.functions.vectors import embedding_state, is_usable
 from fleetlake.operators.ranking import first_per_group
+from fleetlake.operators.upserts import UpsertTable
 from fleetlake.operators.vector_search import Ranking, nearest
 from fleetlake.plans.search.encoders import DEFAULT_ENCODER, document_text, embed, load_encoder
 from fleetlake.plans.search.records import as_items, read_searches, records_of
@@ -77,6 +78,7 @@ def apply_revisions(documents: DataFrame, revisions: DataFrame) -> DataFrame:
     return (
         documents.join(offers, "code", "left")
         .withColumn("offer", F.coalesce("offer", F.struct(*REVISED_COLUMNS)))
+        .withColumn("is_changed", F.expr("is_changed OR revision_id IS DISTINCT FROM offer.revision_id"))
         .withColumns({column: F.col("offer")[column] for column in REVISED_COLUMNS})
         .select(*documents.columns)
     )
@@ -84,11 +86,14 @@ def apply_revisions(documents: DataFrame, revisions: DataFrame) -> DataFrame:
 
 @job
 def embedding_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 3) -> DataFrame:
-    """Merge revised texts and vectors into the table `documents`, and show the effect by searching it."""
-    store = StoredTable(output_folder(spark, out_dir, "embedding-refresh") / "documents")
+    """Merge revised texts and vectors into the table `documents`, and show the effect by searching it.
+
+    A later run also adds the documents that are new, and rewrites only the ranges of ids in which one changes.
+    """
+    store = UpsertTable(output_folder(spark, out_dir, "embedding-refresh") / "documents", "record_id")
     unrevised = records_of(spark, data_dir, "document").withColumn("revision_id", F.lit(None).cast("bigint"))
     revisions = records_of(spark, data_dir, "revision")
-    store.replace(apply_revisions(store.read() if store.exists() else unrevised, revisions))
+    store.save(apply_revisions(store.with_unseen(unrevised), revisions))
     documents = as_items(store.read(), "revision_id")
     hits = nearest(read_searches(spark, data_dir), documents, [Ranking("cosine", count)], carry=["revision_id"])
     return hits.selectExpr("query_id AS search_id", "place", "item_id AS record_id", "similarity", "revision_id")

@@ -6,8 +6,9 @@ not cancelled in the regions granted to them. A session may write only rows of t
 
 import re
 import secrets
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
@@ -34,17 +35,23 @@ NODE_PRINCIPALS = {"n1": ADMINISTRATOR, "n2": "agente_norte", "n3": "agente_sur"
 READ_SCHEMA = "request_id bigint, accessed_at timestamp_ntz, user_name string, row_count bigint"
 
 
-def _agent_grants(spark: SparkSession, grants_path: str | None) -> DataFrame:
+def agent_grants(spark: SparkSession, grants_path: str | None) -> DataFrame:
     if grants_path is None:
         return literal_table(spark, DEFAULT_GRANTS, GRANT_SCHEMA)
     return spark.read.schema(GRANT_SCHEMA).parquet(grants_path).distinct()
 
 
-def _orders_with_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_with_region(spark: SparkSession, data_dir: str) -> DataFrame:
     region = json_string(parse_document("payment", "region"), "region")
     return read_table(spark, data_dir, "shop_orders").withColumn("region", region)
 
 
+def session_principal() -> Column:
+    """Whom the session behind a change acts as."""
+    client = F.concat(F.lit(CLIENT_PREFIX), F.col("actor_id").cast("string"))
+    return F.coalesce(client, lookup("node", NODE_PRINCIPALS), F.lit("unknown"))
+
+
 def _visible_to(orders: DataFrame, principal: str, grants: DataFrame) -> DataFrame:
     if principal == ADMINISTRATOR:
         return orders
@@ -54,6 +61,17 @@ def _visible_to(orders: DataFrame, principal: str, grants: DataFrame) -> DataFra
     return orders.where(OPEN_TO_AGENTS).join(granted, "region", "left_semi").select(*orders.columns)
 
 
+def readable_orders(orders: DataFrame, grants: DataFrame) -> DataFrame:
+    """Each order once for every `reader` who may see it. Grants count for agents only."""
+    of_agents = grants.where((F.col("principal") != ADMINISTRATOR) & ~F.col("principal").startswith(CLIENT_PREFIX))
+    readers = (
+        orders.withColumn("reader", F.lit(ADMINISTRATOR)),
+        orders.withColumn("reader", F.concat(F.lit(CLIENT_PREFIX), F.col("customer_id").cast("string"))),
+        orders.where(OPEN_TO_AGENTS).join(of_agents.withColumnRenamed("principal", "reader"), "region"),
+    )
+    return reduce(DataFrame.unionByName, readers)
+
+
 def _for_each_reader(shares: DataFrame, grants: DataFrame) -> DataFrame:
     """Each sum of orders by `customer_id`, `region` and `open_to_agents`, once for every `principal` who sees it."""
     owners = F.array(F.lit(ADMINISTRATOR), F.concat(F.lit(CLIENT_PREFIX), F.col("customer_id").cast("string")))
@@ -85,9 +103,9 @@ def visible_orders(
     `grants_path` is a Parquet permission table. The read is added to `access_log`, once for each `request_id`. Without
     one it gets a random negative id.
     """
-    orders = _orders_with_region(spark, data_dir).select("order_id", "customer_id", "status", "total", "region")
+    orders = orders_with_region(spark, data_dir).select("order_id", "customer_id", "status", "total", "region")
     asked_for = orders if status is None else orders.where(F.col("status") == status)
-    visible = _visible_to(asked_for, principal, _agent_grants(spark, grants_path))
+    visible = _visible_to(asked_for, principal, agent_grants(spark, grants_path))
     read = (-1 - secrets.randbits(62) if request_id is None else request_id, utc_now(), principal, visible.count())
     _log_reads(literal_table(spark, [read], READ_SCHEMA), output_folder(spark, out_dir, "order-access"))
     return visible
@@ -103,22 +121,21 @@ def order_access_log(
     one: the orders are counted once per principal and status, and every read looks up its count.
     """
     shares = materialize(
-        _orders_with_region(spark, data_dir)
+        orders_with_region(spark, data_dir)
         .groupBy("customer_id", "region", "status", F.expr(OPEN_TO_AGENTS).alias("open_to_agents"))
         .count()
     )
     # Inside a struct, the null that stands for every status joins like any other value.
     visible = (
-        _for_each_reader(shares, _agent_grants(spark, grants_path))
+        _for_each_reader(shares, agent_grants(spark, grants_path))
         .withColumn("status", F.explode(F.array_distinct(F.array("status", F.lit(None)))))
         .groupBy(F.col("principal").alias("user_name"), F.struct("status").alias("asked_for"))
         .agg(F.sum("count").alias("row_count"))
     )
-    client = F.concat(F.lit(CLIENT_PREFIX), F.col("actor_id").cast("string"))
     requests = order_table_changes(spark, data_dir).select(
         F.col("change_id").alias("request_id"),
         F.col("commit_ts").alias("accessed_at"),
-        F.coalesce(client, lookup("node", NODE_PRINCIPALS), F.lit("unknown")).alias("user_name"),
+        session_principal().alias("user_name"),
         F.struct(F.col("old_status").alias("status")).alias("asked_for"),
     )
     reads = look_up(requests.distinct(), visible, ["user_name", "asked_for"], "left", salt_by="request_id")
@@ -132,12 +149,12 @@ def row_policy_reads(spark: SparkSession, data_dir: str, grants_path: str | None
     Orders are added up per customer and region first, so the policies are applied to those sums.
     """
     shares = materialize(
-        _orders_with_region(spark, data_dir)
+        orders_with_region(spark, data_dir)
         .groupBy("customer_id", "region", F.expr(OPEN_TO_AGENTS).alias("open_to_agents"))
         .agg(F.count("*").alias("orders"), F.sum("total").alias("total"))
     )
     return (
-        _for_each_reader(shares, _agent_grants(spark, grants_path))
+        _for_each_reader(shares, agent_grants(spark, grants_path))
         .groupBy("principal", "region")
         .agg(
             F.sum("orders").alias("order_count"),

@@ -110,10 +110,6 @@ class StoredTable:
         """Append the rows whose key is not yet in the chosen partitions, which makes a load safe to repeat."""
         self.append(rows.join(self.read(partitions), list(key), "left_anti")[rows.columns] if self.folders else rows)
 
-    def with_unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """What a job carries on from: the stored rows, and those of its input whose key is not among them."""
-        return self.read().unionByName(rows.join(self.read(), list(key), "left_anti")) if self.folders else rows
-
     def drop(self, partitions: PartitionFilter) -> None:
         """Take whole partitions out of the table without reading them."""
         kept = [folder for folder in self.folders if not partitions(_partition_of(folder))]
