@@ -37,12 +37,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     """The first `k` rows of each group, numbered in `place`.
 
     Spark applies the limit in every map task before the shuffle, so a hot group arrives already cut. It does so only up
-    to a threshold of the session, which is raised if need be.
+    to a threshold of the session; beyond that, a window of its own cuts each task's share first.
     """
+
+    def cut(part: DataFrame, *by: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return part.withColumn("place", place).where(F.col("place") <= k)
+
     if k > int(rows.sparkSession.conf.get(MAP_SIDE_LIMIT_SETTING)):
-        rows.sparkSession.conf.set(MAP_SIDE_LIMIT_SETTING, k)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+        rows = cut(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task").drop("_task")
+    return cut(rows, *keys)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Files in formats of their own, which tasks write to and read from storage that the whole cluster shares."""
+"""Files in formats of their own, which tasks write to and read from storage that the whole cluster shares.
+
+Tasks open them through PyArrow, which takes its credentials from the executors' environment, not from the session.
+"""
 
 import uuid
 from collections.abc import Iterator
@@ -9,10 +12,38 @@ from pyarrow.fs import FileSystem
 
 from fleetlake.sources.files import SharedPath
 
+# The schemes of Hadoop that PyArrow can open, and what it calls them.
+_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
+
+
+def _for_arrow(uri: str) -> str:
+    scheme, _, rest = uri.partition(":")
+    if scheme not in _SCHEMES:
+        raise ValueError(f"tasks cannot open {uri}; its scheme must be one of {sorted(_SCHEMES)}")
+    return f"{_SCHEMES[scheme]}:{rest}"
+
 
 def uri_of(path: SharedPath) -> str:
-    """The address in full, so that tasks need not know the session's default file system."""
-    return path.file_system.makeQualified(path.hadoop_path).toUri().toASCIIString()
+    """The address in full, so that tasks need not know the session's default file system.
+
+    Raises ValueError, before any task has started, if tasks could not open it.
+    """
+    return _for_arrow(path.file_system.makeQualified(path.hadoop_path).toUri().toASCIIString())
+
+
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system of an address, and the path within it."""
+    return FileSystem.from_uri(_for_arrow(uri))
 
 
 def create_folder(folder: SharedPath) -> str:
@@ -30,7 +61,7 @@ def published(uri: str) -> Iterator[pa.NativeFile]:
     A task that is lost midway thus leaves nothing that a reader would pick up, and a second attempt takes the place
     of the first.
     """
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = locate(uri)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     file_system.create_dir(folder)
@@ -41,11 +72,11 @@ def published(uri: str) -> Iterator[pa.NativeFile]:
 
 def open_stream(uri: str) -> pa.NativeFile:
     """Read a file from start to end, uncompressing it if its name says so."""
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = locate(uri)
     return file_system.open_input_stream(path)
 
 
 def open_file(uri: str) -> pa.NativeFile:
     """Read a file at any position."""
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = locate(uri)
     return file_system.open_input_file(path)
