@@ -2,6 +2,8 @@
 
 Documents and templates are cut into overlapping windows of word shingles. MinHash bands of the windows retrieve the
 templates that a document may quote, and the exact containment of the template's shingles then confirms or refutes each.
+
+Related licences share most of their words, so one passage may contain several templates. The best of them wins.
 """
 
 import math
@@ -12,10 +14,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import ColumnOrName, let
+from fleetlake.functions.columns import ColumnOrName, count_up_to, let, record
 from fleetlake.llm.corpus import indexes, texts_of
 from fleetlake.llm.license_notices import NOTICES
-from fleetlake.operators.joins import broadcast_if_fits, look_up
+from fleetlake.operators.joins import look_up
 from fleetlake.sources.tables import literal_table
 
 SHINGLE_WORDS = 3
@@ -23,6 +25,8 @@ WINDOW_SHINGLES = 8
 STRIDE = WINDOW_SHINGLES // 2
 # A quotation may be this much longer than its template, by inserted words.
 MAX_STRETCH = 1.25
+# A quotation of a template with this many shingles fills whole windows, so its bands can have several rows.
+LONG_TEMPLATE_SHINGLES = 3 * WINDOW_SHINGLES
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,11 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
 
+# For names and other short notices; and for headers and texts, where the best window has at most two foreign shingles.
+SHORT_BANDING = Banding.guaranteeing(0.9999)
+LONG_BANDING = Banding.guaranteeing(0.9999, (WINDOW_SHINGLES - 2) / (WINDOW_SHINGLES + 2), rows=3)
+
+
 def _terms(text: ColumnOrName) -> Column:
     """The runs of letters and digits in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -68,49 +77,86 @@ def _familiar_starts(terms: Column, vocabulary: Sequence[str]) -> Column:
     return let(places, lambda known: F.filter(known, lambda start, at: F.get(known, at + reach) == start + reach))
 
 
-def _band_keys(texts: DataFrame, owner: str, vocabulary: Sequence[str], banding: Banding) -> DataFrame:
-    """Rows of `owner` and `band_key` for every window of the `text` that could share a shingle with a template."""
+def _windows(terms: Column, firsts: Column) -> Column:
+    """The hashed shingles of the windows that begin at the given places."""
+
+    def hashed(first: Column) -> Column:
+        words = F.slice(terms, first + 1, WINDOW_SHINGLES + SHINGLE_WORDS - 1)
+        return F.transform(let(words, _shingles), lambda shingle: F.xxhash64(shingle))
+
+    return F.transform(firsts, hashed)
 
-    def windows(terms: Column) -> Column:
-        def holding(start: Column) -> Column:
-            return F.array(start - start % STRIDE, F.greatest(start - start % STRIDE - STRIDE, F.lit(0)))
 
-        def hashed(first: Column) -> Column:
-            words = F.slice(terms, first + 1, WINDOW_SHINGLES + SHINGLE_WORDS - 1)
-            return F.transform(let(words, _shingles), lambda shingle: F.xxhash64(shingle))
+def _familiar_windows(terms: Column, vocabulary: Sequence[str]) -> Column:
+    """Those windows of a document, one every `STRIDE` shingles, that could share a shingle with a template."""
 
-        firsts = F.flatten(F.transform(_familiar_starts(terms, vocabulary), holding))
-        return F.transform(F.array_distinct(firsts), hashed)
+    def holding(start: Column) -> Column:
+        return F.array(start - start % STRIDE, F.greatest(start - start % STRIDE - STRIDE, F.lit(0)))
 
-    def least_hash(row: int) -> Column:
+    return _windows(terms, F.array_distinct(F.flatten(F.transform(_familiar_starts(terms, vocabulary), holding))))
+
+
+def _band_keys(windows: DataFrame, short: Banding, long: Banding) -> DataFrame:
+    """Each row with a `window` once for every band of both bandings, with its `band_key` and whether it `is_long`."""
+
+    def key(rows: int) -> Column:
         # A window at the end of a text is short; repeating its first shingle changes no minimum.
-        shingles = (F.coalesce(F.get("window", at), F.get("window", 0)) for at in range(WINDOW_SHINGLES))
-        return F.least(*[F.xxhash64(F.col("band") * banding.rows + row, shingle) for shingle in shingles])
+        shingles = [F.coalesce(F.get("window", at), F.get("window", 0)) for at in range(WINDOW_SHINGLES)]
+        seeds = (F.col("band") * rows + row for row in range(rows))
+        return F.xxhash64(*[F.least(*[F.xxhash64(seed, shingle) for shingle in shingles]) for seed in seeds])
+
+    is_long = F.col("band") >= short.bands
+    banded = windows.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(short.bands + long.bands - 1))))
+    keys = {"is_long": is_long, "band_key": F.when(is_long, key(long.rows)).otherwise(key(short.rows))}
+    return banded.withColumns(keys).drop("window", "band")
+
+
+def _quotations(familiar: Column, template: Column, min_containment: float) -> Column:
+    """The stretches that hold enough of a template, among a document's `familiar` shingles and their starts."""
+    span, wanted = F.ceil(template.n_shingles * MAX_STRETCH).cast("int"), F.size(template.shingles)
+
+    def stretches(own: Column) -> Column:
+        def opened_by(start: Column, at: Column) -> Column:
+            def rated(count: Column) -> Column:
+                found, last = F.size(F.array_distinct(F.slice(own.numbers, at + 1, count))), own.starts[at + count - 1]
+                return record(found=found, foreign=last + 1 - start - count, start=start, end=last + SHINGLE_WORDS)
+
+            return let(count_up_to(own.starts, start + span - 1, 1 << 29) - at, rated)
+
+        return F.filter(F.transform(own.starts, opened_by), lambda stretch: stretch.found / wanted >= min_containment)
+
+    def described(stretch: Column) -> Column:
+        ranks = {"containment": stretch.found / wanted, "earliness": -stretch.start}
+        merit = stretch.found - (wanted - stretch.found) - stretch.foreign
+        return record(**ranks, start=stretch.start, end=stretch.end, merit=merit, license=template.license)
+
+    def numbered(shingle: Column) -> Column:
+        return record(start=shingle.start, number=F.array_position(template.shingles, shingle.words))
+
+    held = F.filter(F.transform(familiar, numbered), lambda shingle: shingle.number > 0)
+    return F.transform(let(let(held, lambda own: record(starts=own.start, numbers=own.number)), stretches), described)
 
-    return (
-        texts.select(owner, F.explode(let(_terms("text"), windows)).alias("window"))
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(banding.bands - 1))))
-        .select(owner, F.xxhash64(*map(least_hash, range(banding.rows))).alias("band_key"))
-    )
 
+def _winners(quotations: Column) -> Column:
+    """For each licence, its fullest and then first quotation of which no better one of another licence covers half."""
 
-def _best_quotation(terms: Column, starts: Column, template: Column) -> Column:
-    """The greatest share of a template's shingles in any stretch of about its length, and the first such stretch."""
-    words = F.ceil(template.n_shingles * MAX_STRETCH).cast("int") + (SHINGLE_WORDS - 1)
+    def beats(rival: Column, own: Column) -> Column:
+        overlap = F.least(rival.end, own.end) - F.greatest(rival.start, own.start)
+        return (rival.merit > own.merit) & (2 * overlap >= own.end - own.start) & (rival.license != own.license)
 
-    def rated(start: Column) -> Column:
-        found = F.size(F.array_intersect(template.shingles, let(F.slice(terms, start + 1, words), _shingles)))
-        return F.struct((found / F.size(template.shingles)).alias("containment"), (-start).alias("earliness"))
+    def consider(winners: Column, own: Column) -> Column:
+        is_out = F.array_contains(winners.license, own.license) | F.exists(quotations, lambda rival: beats(rival, own))
+        return F.when(is_out, winners).otherwise(F.array_append(winners, own))
 
-    openings = F.filter(starts, lambda start: F.array_contains(template.shingles, _shingle(terms, start)))
-    return F.struct(template.license.alias("license"), F.array_max(F.transform(openings, rated)).alias("best"))
+    return F.aggregate(F.sort_array(quotations, asc=False), F.slice(quotations, 1, 0), consider)
 
 
 def scan_licenses(
     docs: DataFrame,
     notices: Mapping[str, Sequence[str]] = NOTICES,
     min_containment: float = 0.8,
-    banding: Banding = Banding.guaranteeing(0.9999),
+    banding: Banding = SHORT_BANDING,
+    long_banding: Banding = LONG_BANDING,
 ) -> DataFrame:
     """One row for each `doc_id` and `license` of which its `text` quotes one of the `notices`.
 
@@ -118,41 +164,47 @@ def scan_licenses(
     quarter longer than the notice. It is at least `min_containment`, and `start_word` says where the first such
     stretch begins, counted from 0. Words are runs of letters and digits, in any case.
 
-    A document may quote several licences. One without a notice, such as a null or empty text, gives no row. Raises
-    ValueError for a notice of fewer than three words.
+    A stretch does not count if at least half of it lies in a stretch of another licence with greater merit: its
+    shingles found, less those missed and the foreign ones among them. A document may still quote several licences in
+    different places, and equal merits both count. One without a notice, such as a null or empty text, gives no row.
+    Raises ValueError for a notice of fewer than three words.
     """
     wordings = [(name, text) for name, texts in notices.items() for text in texts]
     listed = [(number, *wording) for number, wording in enumerate(wordings)]
     templates = literal_table(docs.sparkSession, listed, "template int, license string, text string")
-    template_terms = [terms for (terms,) in templates.select(_terms("text")).collect()]
+    templates = templates.withColumn("terms", _terms("text")).withColumn("shingles", _shingles(F.col("terms")))
+    template_terms = [terms for (terms,) in templates.select("terms").collect()]
     if min(map(len, template_terms), default=0) < SHINGLE_WORDS:
         raise ValueError(f"there must be notices, each of at least {SHINGLE_WORDS} words")
     vocabulary = sorted({term for terms in template_terms for term in terms})
 
+    # A template has a window at every place, so one of them lines up with any window inside a quotation.
+    every_window = _windows(F.col("terms"), indexes(F.greatest(F.size("shingles") - WINDOW_SHINGLES + 1, F.lit(1))))
+    in_own_bands = F.col("is_long") == (F.size("shingles") >= LONG_TEMPLATE_SHINGLES)
+    in_all_bands = _band_keys(templates.withColumn("window", F.explode(every_window)), banding, long_banding)
+    index = in_all_bands.where(in_own_bands).select("template", "band_key").distinct()
     texts = texts_of(docs)
-    index = _band_keys(templates, "template", vocabulary, banding).distinct()
-    collisions = look_up(_band_keys(texts, "doc_id", vocabulary, banding), index, ["band_key"], salt_by="doc_id")
-    shingles = let(_terms("text"), _shingles)
-    described = F.struct("license", F.array_distinct(shingles).alias("shingles"), F.size(shingles).alias("n_shingles"))
+    familiar_windows = F.explode(let(_terms("text"), lambda terms: _familiar_windows(terms, vocabulary)))
+    probes = _band_keys(texts.select("doc_id", familiar_windows.alias("window")), banding, long_banding)
+    notice = record(license=F.col("license"), shingles=F.array_distinct("shingles"), n_shingles=F.size("shingles"))
     retrieved = (
-        collisions.select("doc_id", "template")
-        .distinct()
-        .join(broadcast_if_fits(templates.select("template", described.alias("notice"))), "template")
+        look_up(probes, index, ["band_key"], salt_by="doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list("notice").alias("retrieved"))
+        .agg(F.collect_set("template").alias("retrieved"))
     )
+    catalogue = templates.agg(F.sort_array(F.collect_list(record(number=F.col("template"), notice=notice))).notice)
 
-    def verify(terms: Column) -> Column:
-        def rate_all(starts: Column) -> Column:
-            return F.transform("retrieved", lambda template: _best_quotation(terms, starts, template))
+    def quotations(terms: Column) -> Column:
+        def of_retrieved(familiar: Column) -> Column:
+            known = F.col("catalogue")
+            return F.flatten(F.transform("retrieved", lambda no: _quotations(familiar, known[no], min_containment)))
 
-        return let(_familiar_starts(terms, vocabulary), rate_all)
+        starts = _familiar_starts(terms, vocabulary)
+        return let(F.transform(starts, lambda start: record(start=start, words=_shingle(terms, start))), of_retrieved)
 
     return (
         look_up(texts, retrieved, ["doc_id"])
-        .select("doc_id", F.inline(let(_terms("text"), verify)))
-        .where(F.col("best.containment") >= min_containment)
-        .groupBy("doc_id", "license")
-        .agg(F.max("best").alias("best"))
-        .selectExpr("doc_id", "license", "best.containment", "bigint(-best.earliness) AS start_word")
+        .withColumn("catalogue", catalogue.scalar())
+        .select("doc_id", F.inline(let(let(_terms("text"), quotations), _winners)))
+        .selectExpr("doc_id", "license", "containment", "bigint(start) AS start_word")
     )

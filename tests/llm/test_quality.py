@@ -1,7 +1,9 @@
 """The quality rules, the classifier and the licence scan."""
 
+import math
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -16,6 +18,7 @@ from fleetlake.llm.license_scan import WINDOW_SHINGLES, Banding, scan_licenses
 from fleetlake.llm.quality_classifier import classify_quality, is_held_out
 from fleetlake.llm.quality_rules import apply_quality_rules, fit_beta_prior, host_of
 from fleetlake.llm.rule_ensemble import fit_lasso_logistic, fit_rule_ensemble
+from tests.llm.license_headers import HEADERS
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_ids, words
 from tests.support import assert_rows, read_rows
 
@@ -59,6 +62,25 @@ def test_a_host_is_rejected_for_a_long_bad_record_but_not_for_a_short_one(spark,
     assert_rows(found, [(host, 0 if host == "spam" else sum(record)) for host, record in records.items()])
 
 
+@pytest.mark.parametrize(
+    "records",
+    [{"a": (9, 1), "b": (1, 9), "tied": (5, 5)}, {"a": (30, 2), "b": (3, 1), "c": (2, 40), "d": (0, 7), "e": (6, 9)}],
+)
+def test_host_rates_and_verdicts_equal_a_plain_version_and_a_tie_passes(spark, records):
+    failed, sizes = np.array([(bad, bad + good) for bad, good in records.values()], float).T
+    mean, hosts = failed.sum() / sizes.sum(), len(sizes)
+    spread = (sizes * (failed / sizes - mean) ** 2).sum() / (mean * (1 - mean))
+    correlation = (spread - (hosts - 1)) / (sizes.sum() - (sizes**2).sum() / sizes.sum() - (hosts - 1))
+    strength = max(1 / correlation - 1, 2)
+    rates = (failed + strength * mean) / (sizes + strength)
+
+    rows = [(host, text) for host, (bad, good) in records.items() for text in ["too short"] * bad + [CLEAN] * good]
+    docs = table(spark, [(key, *row) for key, row in enumerate(rows)], "doc_id bigint, source string, text string")
+    found = apply_quality_rules(docs, "source").groupBy("host", "host_failure_rate").agg(F.count_if("kept"))
+    by_host = zip(records.items(), rates.tolist(), strict=True)
+    assert_rows(found, [(host, rate, good * (rate <= 0.5)) for (host, (_, good)), rate in by_host])
+
+
 def test_the_fitted_prior_is_the_one_that_made_the_hosts(spark):
     chance = np.random.default_rng(0)
     sizes = chance.integers(1, 200, 4000)
@@ -108,6 +130,49 @@ def test_the_classifier_is_accurate_on_held_out_documents_and_blind_to_their_lab
     assert_rows(classify_quality(read_corpus_table(spark, sample, "documents").repartition(5), labels), scored)
 
 
+def plain_statistics(text: str) -> dict[str, float]:
+    split, lines, size = words(text), [line for line in text.split("\n") if words(line)], len(text.encode())
+    fractions = {
+        "n_words": (len(split), 1),
+        "chars_per_word": (len(text), len(split)),
+        "words_per_line": (len(split), len(lines)),
+        "short_word_share": (sum(len(word) <= 3 for word in split), len(split)),
+        "distinct_word_share": (len(set(split)), len(split)),
+        "echoed_word_share": (sum(map(str.__eq__, split, split[1:])), len(split)),
+        "distinct_line_share": (len(set(lines)), len(lines)),
+        "symbol_share": (sum(map(text.count, "#*$%&|<>")), size),
+        "capital_share": (sum(unicodedata.category(character) == "Lu" for character in text), size),
+        "digit_share": (sum(map(text.count, "0123456789")), size),
+        "exclamation_share": (sum(map(text.count, "!?")), size),
+        "stop_share": (sum(map(text.count, ".,;:")), size),
+    }
+    return {name: part / whole if whole else 0.0 for name, (part, whole) in fractions.items()}
+
+
+def test_the_scores_equal_plain_statistics_and_a_plain_sum_of_rules(spark, sample):
+    texts = {row["doc_id"]: row["text"] for row in read_rows(sample, "documents")}
+    texts |= dict(enumerate([*ODD_TEXTS, " ".join(prose(random.Random(0), 200_000))], 10**6))
+    statistics = {key: plain_statistics(text or "") for key, text in texts.items()}
+    labels = {row["doc_id"]: row["quality"] for row in read_rows(sample, "labels")}
+    learnt = sorted(key for key in labels if zlib.crc32(str(key).encode()) % 5)
+    features = {name: np.array([statistics[key][name] for key in learnt]) for name in plain_statistics("")}
+    model = fit_rule_ensemble(features, np.array([labels[key] for key in learnt], float))
+
+    def score(own):
+        holding = [rule for rule in model.weights if all((own[c.feature] > c.threshold) == c.is_above for c in rule)]
+        return 1 / (1 + math.exp(-model.intercept - sum(map(model.weights.get, holding))))
+
+    scored = classify_quality(documents(spark, texts), read_corpus_table(spark, sample, "labels"))
+    assert model.weights
+    assert_rows(scored["doc_id", "score"], [(key, score(own)) for key, own in statistics.items()])
+
+
+def test_a_score_exactly_at_the_threshold_is_predicted_good(spark):
+    docs, no_labels = documents(spark, {1: CLEAN}), table(spark, [], "doc_id bigint, quality int")
+    for threshold, predicted in ((0.5, 1), (math.nextafter(0.5, 1), 0)):
+        assert_rows(classify_quality(docs, no_labels, threshold)["score", "predicted"], [(0.5, predicted)])
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1), (1, 1), (2, None), (3, 7), (None, 0)], 2 / 3)])
 def test_labels_that_teach_nothing_give_one_score_for_all(spark, labels, score):
     docs = documents(spark, dict(enumerate(ODD_TEXTS)))
@@ -120,19 +185,26 @@ def trigrams(text: str | None) -> list[tuple]:
     return list(zip(terms, terms[1:], terms[2:], strict=False))
 
 
+TEMPLATES = [
+    (name, set(wanted), -(-5 * len(wanted) // 4)) for name in NOTICES for wanted in map(trigrams, NOTICES[name])
+]
+
+
 def brute_force_licenses(key: int, text: str | None) -> list[tuple]:
-    found, own = [], trigrams(text)
-    for name, notices in NOTICES.items():
-        ratings = [
-            (len(set(wanted) & set(own[start : start + -(-5 * len(wanted) // 4)])) / len(set(wanted)), -start)
-            for wanted in map(trigrams, notices)
-            for start in range(len(own))
-            if own[start] in wanted
-        ]
-        containment, earliness = max(ratings, default=(0, 0))
-        if containment >= 0.8:
-            found.append((key, name, containment, -earliness))
-    return found
+    stretches, own, best = [], trigrams(text), {}
+    for name, wanted, span in TEMPLATES:
+        held = [start for start in range(len(own)) if own[start] in wanted]
+        for place, start in enumerate(held if len(held) >= 0.8 * len(wanted) else []):
+            within = [at for at in held[place : place + span] if at < start + span]
+            found = len({own[at] for at in within})
+            if found / len(wanted) >= 0.8:
+                merit = found - (len(wanted) - found) - (within[-1] + 1 - start - len(within))
+                stretches.append((-found / len(wanted), start, within[-1] + 3, merit, name))
+    for shortfall, start, end, merit, name in sorted(stretches):
+        rivals = (other for other in stretches if other[3] > merit and other[4] != name)
+        if name not in best and all(2 * (min(end, other[2]) - max(start, other[1])) < end - start for other in rivals):
+            best[name] = (key, name, -shortfall, start)
+    return list(best.values())
 
 
 def test_every_notice_is_found_at_every_alignment_and_after_small_edits(spark, join_strategy):
@@ -161,6 +233,12 @@ def test_similar_licences_are_told_apart(spark):
         scan_licenses(documents(spark, texts), {"MIT": ["MIT License"]})
 
 
+def test_headers_as_projects_write_them_give_exactly_their_own_licence(spark):
+    texts = {**HEADERS, "BSD-3-Clause BSD-2-Clause": HEADERS["BSD-3-Clause"] + " filler" * 40 + HEADERS["BSD-2-Clause"]}
+    found = scan_licenses(documents(spark, dict(enumerate(texts.values()))))
+    assert_rows(found["doc_id", "license"], [(key, name) for key, names in enumerate(texts) for name in names.split()])
+
+
 def test_the_licences_of_the_sample_corpus(spark, sample):
     rows = [row for row in read_rows(sample, "documents") if re.search("(?i)licen|rights", row["text"])]
     expected = [found for row in rows for found in brute_force_licenses(row["doc_id"], row["text"])]
