@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from fleetlake.llm import ragged
 from fleetlake.llm.corpus import texts_of
 from fleetlake.llm.hilbert import hilbert_keys
+from fleetlake.llm.intermediates import intermediate_folder
 from fleetlake.llm.ordering import with_running_offset
 from fleetlake.llm.tokenizing import DocumentTokenizer
-from fleetlake.sources.workspace import output_folder, write_and_reread
+from fleetlake.sources.workspace import write_and_reread
 
 FEATURE_BITS = 10
 DIMENSIONS = 4
@@ -100,7 +101,7 @@ def pack_along_curve(
         return (_cut_into_pieces(batch, dtype, sequence_length) for batch in ragged.small_batches(batches, "ids"))
 
     placed = texts_of(docs).mapInArrow(place_on_curve, "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary")
-    stored = write_and_reread(placed, output_folder(spark, None, "tokenised"))
+    stored = write_and_reread(placed, intermediate_folder(spark, "tokenised"))
     return with_running_offset(stored, ["curve_key", "doc_id"], "doc_tokens", "position").mapInArrow(cut, _PIECE_SCHEMA)
 
 

@@ -26,8 +26,9 @@ from fleetlake.llm import ragged
 from fleetlake.llm.blocks import attach_to_blocks, store_in_blocks
 from fleetlake.llm.corpus import NON_SPACE, SPACE, indexes, texts_of, words_of
 from fleetlake.llm.hashing import combine, sliding, window_starts, word_hashes
+from fleetlake.llm.intermediates import intermediate_folder
 from fleetlake.operators.joins import join_salted
-from fleetlake.sources.workspace import Scratch, materialize, output_folder
+from fleetlake.sources.workspace import Scratch, materialize
 
 ANCHOR_SHARE = 0.4
 BLOCK_BYTES = 8 << 20
@@ -189,7 +190,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, carry: Sequen
     """
     spark, carried = docs.sparkSession, {f"carried_{place}": name for place, name in enumerate(carry)}
     texts = texts_of(docs, *carry).toDF("doc_id", "text", *carried)
-    blocks = store_in_blocks(texts, output_folder(spark, None, "text-blocks"), BLOCK_BYTES).drop("size")
+    blocks = store_in_blocks(texts, intermediate_folder(spark, "text-blocks"), BLOCK_BYTES).drop("size")
     with Scratch(spark, "substring-dedup") as scratch:
         found = materialize(_maximal_repeats(blocks.drop(*carried), min_words, scratch))
     text, repeats = F.col("text"), F.coalesce("repeats", F.array())
