@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from fleetlake import build_session
 from fleetlake.llm.corpus import read_corpus_table, texts_of
+from fleetlake.llm.intermediates import released_afterwards
 from fleetlake.llm.jaccard_join import jaccard_components
 from fleetlake.llm.quality_classifier import classify_quality
 from fleetlake.llm.quality_rules import apply_quality_rules
 from fleetlake.llm.queries import pack_documents
 from fleetlake.llm.substring_dedup import remove_repeated_passages
 from fleetlake.operators.joins import look_up
-from fleetlake.sources.stored import StoredTable
+from fleetlake.sources.stored import ControlTable, StoredTable
 from fleetlake.sources.workspace import output_folder
 
 DESCRIPTIVE_COLUMNS = ("lang", "source", "n_chars")
@@ -70,14 +71,20 @@ def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataF
     """Apply all stages to the documents in `data_dir`, and return the packed pieces.
 
     Each stage's result is kept under its name in `out_dir`, by default a new folder in `spark.checkpoint.dir`. Given
-    the same `out_dir` again, a run resumes after the last stage that was finished.
+    the same `out_dir` again, a run resumes after the last stage that was finished; one that was begun on another
+    `data_dir` is refused with a ValueError. A stage's intermediate tables are removed once its result is written.
     """
     folder = output_folder(spark, out_dir, "corpus")
+    origin, source = ControlTable(folder / "origin"), data_dir.rstrip("/")
+    if origin.values.get("data_dir", source) != source:
+        raise ValueError(f"{folder} holds stages of {origin.values['data_dir']}, not of {source}")
+    origin.upsert(data_dir=source)
     docs = read_corpus_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         table = StoredTable(folder / name)
         if not table.exists():
-            table.replace(stage(spark, docs, data_dir))
+            with released_afterwards(spark):
+                table.replace(stage(spark, docs, data_dir))
         docs = table.read()
     return docs
 
