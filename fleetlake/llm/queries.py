@@ -65,7 +65,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Archive all pages and read them back as captures: each page's payload size and digest, and what it revisits."""
     folder = str(output_folder(spark, out_dir, "warc"))
     warc.write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
-    captures = warc.assemble_captures(warc.read_warc_records(spark, folder, keep_bodies=False))
+    captures = warc.assemble_captures(warc.read_warc_records(spark, folder, keep_bodies=False)).captures
     measures = ["payload_bytes", "payload_digest", "record_type"]
     pages = materialize(
         captures.select(

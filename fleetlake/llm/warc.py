@@ -8,6 +8,7 @@ import string
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,10 +20,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fleetlake.functions.columns import or_else, record, rows_of
 from fleetlake.llm import ragged, warc_format
 from fleetlake.llm.corpus import one_per_id
+from fleetlake.llm.intermediates import intermediate_folder
 from fleetlake.operators.joins import join_salted, look_up, spread
+from fleetlake.operators.ranking import top_per_group
 from fleetlake.sources import task_files
 from fleetlake.sources.files import SharedPath
-from fleetlake.sources.workspace import materialize, output_folder, write_and_reread
+from fleetlake.sources.workspace import materialize, write_and_reread
 
 MAIN_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
@@ -183,24 +186,36 @@ def _capture_of_companions(records: DataFrame) -> DataFrame:
     """The `capture_id` for the `record_id` of each request and metadata record.
 
     Crawlers write WARC-Concurrent-To in either direction, and some link metadata to the request alone. So the id of
-    each main record is passed two steps along the links, both ways. The nearest and then the smallest id wins.
+    each main record is passed along the links, both ways and as far as they lead. The nearest and then the smallest id
+    wins. What is left gathers likewise around the absent records that it names, and else around its first record.
     """
-    own_end = F.when(F.col("record_type").isin(*COMPANION_TYPES), F.col("record_id"))
+    is_companion = F.col("record_type").isin(*COMPANION_TYPES)
+    own_end = F.when(is_companion, F.col("record_id"))
     both_ways = rows_of(record(end=own_end, other=F.col("named")), record(end=F.col("named"), other=F.col("record_id")))
     named = records.withColumn("named", F.explode("concurrent_to"))
     links = named.select(both_ways).toDF("record_id", "other").dropna()
-    companions = records.where(F.col("record_type").isin(*COMPANION_TYPES))
+    companions = records.where(is_companion)
     pending = companions.select("record_id", F.coalesce(F.array_min("concurrent_to"), "record_id").alias("stand_in"))
-    known = records.where(F.col("record_type").isin(*MAIN_TYPES)).selectExpr("record_id", "record_id AS capture_id")
+    heads = (
+        records.where(F.col("record_type").isin(*MAIN_TYPES)),
+        links.select(F.col("other").alias("record_id")).distinct().join(records, "record_id", "left_anti"),
+        companions.where("size(concurrent_to) = 0"),
+    )
     placed = []
-    for _ in range(2):
-        offers = look_up(links, known.withColumnRenamed("record_id", "other"), ["other"], salt_by="record_id")
-        best = offers.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
-        outcome = materialize(pending.join(best, "record_id", "left"))
-        known = outcome.where("capture_id IS NOT NULL").drop("stand_in")
-        pending = outcome.where("capture_id IS NULL").drop("capture_id")
-        placed.append(known)
-        if not pending.count():
+    for head in heads:
+        known = head.selectExpr("record_id", "record_id AS capture_id")
+        own = known if head is heads[-1] else known.limit(0)
+        while True:
+            offers = look_up(links, known.withColumnRenamed("record_id", "other"), ["other"], salt_by="record_id")
+            best = offers[own.columns].union(own).groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
+            outcome = materialize(pending.join(best, "record_id", "left"))
+            known = outcome.where("capture_id IS NOT NULL").drop("stand_in")
+            pending = outcome.where("capture_id IS NULL").drop("capture_id")
+            placed.append(known)
+            tried, settled = outcome.agg(F.count("*"), F.count("capture_id")).first()
+            if settled in (0, tried):
+                break
+        if settled == tried:
             break
     return functools.reduce(DataFrame.union, [*placed, pending])
 
@@ -213,46 +228,50 @@ def _with_revisited_payloads(mains: DataFrame) -> DataFrame:
     return originals.unionByName(join_salted(revisits, payloads, ["refers_to"], "record_id", "left"))
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+class Assembly(NamedTuple):
+    """One row for each capture, and the records, each with its `capture_id`, that those rows have no room for."""
+
+    captures: DataFrame
+    overflow: DataFrame
+
+
+def assemble_captures(records: DataFrame) -> Assembly:
     """Join the rows of `read_warc_records` into one nested row per capture, whichever files they lie in.
 
     - `capture_id`: the id of its response, revisit or resource record, which `response` holds as a struct. A revisit
       has the payload, its size and its digest from the record that it refers to; they are null if that is missing.
-    - `requests` and `metadata`: the arrays of such records that WARC-Concurrent-To ties to it, in file order. Those
-      whose main record is missing make a capture with a null `response`.
-    - `part`: 0, unless a capture has over `COMPANIONS_PER_ROW` of these. They are then dealt over several rows.
+    - `requests` and `metadata`: the arrays of such records that any chain of WARC-Concurrent-To ties to it, in file
+      order. Those whose main record is missing make a capture with a null `response`.
+    - `n_overflow`: how many of these come after the first `COMPANIONS_PER_ROW`, and so are in the overflow table.
 
     A record that was read twice counts once, and records of other types belong to no capture.
     """
-    stored = write_and_reread(records, output_folder(records.sparkSession, None, "warc-records"))
+    stored = write_and_reread(records[_RECORD_SCHEMA.names], intermediate_folder(records.sparkSession, "warc-records"))
     records = one_per_id(stored, "record_id")
     place = ["file", "record_no", "record_id", "target_uri", "date", "http_head"]
 
-    mains = _with_revisited_payloads(records.where(F.col("record_type").isin(*MAIN_TYPES)))
-    membership = _capture_of_companions(records)
-    crowded = membership.groupBy("capture_id").agg(F.ceil(F.count("*") / COMPANIONS_PER_ROW).alias("parts"))
-    companions = (
-        look_up(membership, crowded.where("parts > 1"), ["capture_id"], "left", salt_by="record_id")
-        .join(records, "record_id")
-        .groupBy("capture_id", F.pmod(F.xxhash64("record_id"), or_else("parts", 1)).alias("part"))
-    )
-
     def gathered(kind: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("record_type") == kind, F.struct(*place, "payload"))))
 
-    nested = companions.agg(gathered("request").alias("requests"), gathered("metadata").alias("metadata"))
+    membership = _capture_of_companions(records)
+    companions = membership.join(records, "record_id")
+    first = top_per_group(companions, ["capture_id"], ["file", "record_no"], COMPANIONS_PER_ROW)
+    nested = first.groupBy("capture_id").agg(*map(gathered, COMPANION_TYPES)).toDF("capture_id", "requests", "metadata")
+    beyond = membership.groupBy("capture_id").agg((F.count("*") - COMPANIONS_PER_ROW).alias("n_overflow"))
     response = F.struct(*place, "record_type", "refers_to", "declared_digest", *_PAYLOAD)
-    return (
-        mains.withColumn("capture_id", F.col("record_id"))
-        .join(nested, "capture_id", "full")
+    captures = (
+        _with_revisited_payloads(records.where(F.col("record_type").isin(*MAIN_TYPES)))
+        .withColumn("capture_id", F.col("record_id"))
+        .join(nested.join(beyond.where("n_overflow > 0"), "capture_id", "left"), "capture_id", "full")
         .select(
             "capture_id",
-            or_else("part", 0).alias("part"),
             F.when(F.col("record_id").isNotNull(), response).alias("response"),
             F.coalesce("requests", F.array()).alias("requests"),
             F.coalesce("metadata", F.array()).alias("metadata"),
+            or_else("n_overflow", 0).alias("n_overflow"),
         )
     )
+    return Assembly(captures, companions.join(first, "record_id", "left_anti"))
 
 
 def metadata_field(name: str) -> Column:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from fleetlake.llm import queries, warc
 from tests.llm.support import ODD_TEXTS, table
@@ -45,7 +46,7 @@ def test_a_capture_holds_the_request_the_whole_payload_and_the_metadata(spark, t
     written = b"".join(gzip.decompress(path.read_bytes()) for path in folder.glob("*.warc.gz"))
     assert written.count(b"<p>copy</p>") == 1 and written.count(b"WARC-Type: revisit") == 29
 
-    captures = warc.assemble_captures(warc.read_warc_records(spark, str(folder)))
+    captures = warc.assemble_captures(warc.read_warc_records(spark, str(folder))).captures
     found = {int(row.page): row for row in captures.withColumn("page", warc.metadata_field("page-id")).collect()}
     assert len(found) == len(PAGES)
     for page_id, url, html in PAGES:
@@ -73,7 +74,7 @@ def test_links_in_either_direction_across_files_and_to_missing_records(spark, tm
     (tmp_path / "a.warc").write_bytes(first)
     (tmp_path / "copy of a.warc").write_bytes(first)
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
-    captures = warc.assemble_captures(warc.read_warc_records(spark, str(tmp_path)))
+    captures, overflow = warc.assemble_captures(warc.read_warc_records(spark, str(tmp_path)))
 
     ordinary = captures.where("capture_id != '<hub>'")
     assert_rows(
@@ -87,8 +88,22 @@ def test_links_in_either_direction_across_files_and_to_missing_records(spark, tm
             ("<v2>", "revisit", None, [], []),
         ],
     )
-    sizes = [len(row.metadata) for row in captures.where("response.record_id = '<hub>'").collect()]
-    assert sum(sizes) == 100 and max(sizes) < 30
+    assert_rows(captures.where("capture_id = '<hub>'")["metadata.record_no", "n_overflow"], [([*range(7, 17)], 90)])
+    assert_rows(overflow["capture_id", "record_no"], [("<hub>", number) for number in range(17, 107)])
+
+
+def test_a_chain_of_any_length_is_one_capture(spark, tmp_path):
+    def chain(name, *anchor):
+        notes = [record("metadata", f"{name}{step + 1}", f"{name}{step}") for step in range(3)]
+        return b"".join([record("request", f"{name}0", *anchor), *notes])
+
+    # A made-up archive.
+    (tmp_path / "a.warc").write_bytes(record("response", "r") + chain("a", "r") + chain("b", "lost") + chain("c"))
+    captures = warc.assemble_captures(warc.read_warc_records(spark, str(tmp_path))).captures
+    assert_rows(
+        captures.select("capture_id", F.size("requests"), F.size("metadata")),
+        [("<r>", 1, 3), ("<lost>", 1, 3), ("<c0>", 1, 3)],
+    )
 
 
 @pytest.mark.parametrize("damage", [lambda good: good[:-8], lambda good: b"junk" + good])
