@@ -1,6 +1,7 @@
 """Token ids from the tokenizers library, which is asked about each distinct word only once per worker."""
 
 import itertools
+import json
 import re
 from pathlib import Path
 
@@ -17,8 +18,23 @@ WORDS_PER_STEP = 2000
 # The Latin, Greek and Cyrillic letters end here. None of them combines with a neighbour.
 LAST_PLAIN_LETTER = 0x4FF
 
-# Made-up text with every kind of place at which `_word_starts` cuts or must not cut.
-_TRIAL_TEXT = "  It's 3,141.5 km,Ünï é    x\n\n  Tab\t. e.g. we'll\n'S  of the\nEnd... 中文 ΟΔΟΣ. é ́a \n"
+# The normalisers and pre-tokenizers that are known to split wherever `_word_starts` does: those of the byte-level and
+# of the word-level family.
+_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALISERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORDS}, "behavior": "Removed", "invert": True},
+    {**_BYTES, "use_regex": False},
+]
+_WORDWISE_STEPS = (
+    (None, {**_BYTES, "use_regex": True}),
+    ({"type": "Sequence", "normalizers": _WORD_NORMALISERS}, {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}),
+)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
@@ -33,6 +49,23 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return is_space | is_line_feed | (is_letter & np.roll(is_line_feed, 1)) | (is_stop & np.roll(is_letter, 1))
 
 
+def _encodes_word_by_word(definition: dict) -> bool:
+    """Whether it follows from a tokenizer's definition that the ids of a text are those of its words in a row."""
+
+    def stays_in_one_word(token: dict) -> bool:
+        content = token["content"]
+        # Between two letters, so that a cut which depends on a neighbour shows too.
+        cuts = _word_starts(np.frombuffer(f"a{content}a".encode(), np.uint8))
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not (cuts.any() or looks_around or re.search(r"\s", content))
+
+    return (
+        (definition["normalizer"], definition["pre_tokenizer"]) in _WORDWISE_STEPS
+        and not definition["model"].get("dropout")
+        and all(map(stays_in_one_word, definition["added_tokens"]))
+    )
+
+
 class _PlainWords:
     """Words of mere letters, perhaps after a space, can go straight to the tokenizer's model.
 
@@ -65,7 +98,7 @@ class WordwiseEncoder:
     """Encodes batches of texts exactly as the library does, without special tokens, truncation or padding.
 
     Byte-level and word-level tokenizers split a text before they merge, so its ids are those of its words in a row,
-    and a word's ids can be remembered. A tokenizer for which a trial text shows otherwise is given whole texts.
+    and a word's ids can be remembered. A tokenizer whose definition does not promise that is given whole texts.
     """
 
     def __init__(self, definition: str, dtype: np.dtype) -> None:
@@ -74,10 +107,7 @@ class WordwiseEncoder:
         self._tokenizer.no_padding()
         self._plain = _PlainWords(self._tokenizer)
         self._dtype = dtype
-        self._forget()
-        self._by_words = True
-        trial, _ = self.encode(pa.array([_TRIAL_TEXT]))
-        self._by_words = trial.tolist() == self._tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids
+        self._by_words = _encodes_word_by_word(json.loads(definition))
         self._forget()
 
     def _forget(self) -> None:

@@ -3,9 +3,10 @@
 import io
 import itertools
 import json
+import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
@@ -93,7 +94,16 @@ def with_prefix_space(definition: str) -> str:
     return json.dumps(settings)
 
 
-@pytest.mark.parametrize(("path", "altered"), [(BYTE_LEVEL, str), (WORD_LEVEL, str), (BYTE_LEVEL, with_prefix_space)])
+def with_a_token_of_two_words(definition: str) -> str:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.add_tokens(["a a"])
+    return tokenizer.to_str()
+
+
+@pytest.mark.parametrize(
+    ("path", "altered"),
+    [(BYTE_LEVEL, str), (WORD_LEVEL, str), (BYTE_LEVEL, with_prefix_space), (BYTE_LEVEL, with_a_token_of_two_words)],
+)
 def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch, path, altered):
     monkeypatch.setattr(tokenizing, "MEMO_BYTES", 300_000)
     definition = altered(path.read_text())
@@ -162,6 +172,14 @@ def test_the_hilbert_curve_visits_every_cell_in_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def plain_curve_key(ids: list[int]) -> int:
+    """A document's place on the curve, worked out for it alone. The curve itself is tested above."""
+    counts = Counter(token * 0x9E3779B1 % 2**32 >> 22 for token in ids)
+    directions = np.random.default_rng(42).standard_normal((1024, 4))
+    point = sum(math.sqrt(count / len(ids)) * directions[feature] for feature, count in counts.items())
+    return hilbert_keys(np.array([[int(32767 / (1 + math.exp(-1.702 * axis))) for axis in point]]), 15)[0]
+
+
 def test_packing_places_every_id_once_and_fills_all_sequences_but_the_last(spark):
     texts = with_ids([*ODD_TEXTS, *["the same text again"] * 60, *tricky_texts(100), "long text " * 2000])
     expected = library_ids(WORD_LEVEL, texts, 2)
@@ -176,7 +194,8 @@ def test_packing_places_every_id_once_and_fills_all_sequences_but_the_last(spark
         rebuilt[piece.doc_id] += piece.ids
         position += piece.length
     assert rebuilt == {key: as_bytes(ids) for key, ids in expected.items()}
-    assert pieces == sorted(pieces, key=lambda piece: (piece.curve_key, piece.doc_id, piece.start))
+    keys = {key: plain_curve_key(ids) for key, ids in expected.items()}
+    assert pieces == sorted(pieces, key=lambda piece: (keys[piece.doc_id], piece.doc_id, piece.start))
 
 
 @pytest.mark.parametrize(("text", "n_tokens", "padding"), [("a b", 3, 5), ("a b c", 4, 0)])
