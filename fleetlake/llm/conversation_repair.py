@@ -64,7 +64,8 @@ def _whole(turns: DataFrame) -> DataFrame:
     def with_repeats(said: Column) -> Column:
         return F.transform("rows", lambda row, at: row.withField("is_repeat", F.array_position(said, said[at]) <= at))
 
-    gathered = spread(turns, "conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(*_ROW))).alias("rows"))
+    in_order = F.sort_array(F.collect_list(F.struct(*_ROW)))
+    gathered = spread(turns, "conv_id").groupBy("conv_id").agg(in_order.alias("rows"))
     alone = {"part": 0, "is_whole": True, "is_last": True, "first_state": START, "last_state": START}
     parts = gathered.select(
         "conv_id",
@@ -76,11 +77,12 @@ def _whole(turns: DataFrame) -> DataFrame:
 
 
 def _ways_through(shapes: pa.Array) -> pa.Array:
-    """For each shape, the pairs of states between which it can be repaired and the costs, in the order of the audits."""
+    """For each shape, the pairs of states between which it can be repaired and their costs, ordered by audit."""
 
     def ways(shape: str) -> list[tuple]:
         found = [(*cheapest_edits(shape, first, last), first, last) for first in STATES for last in STATES]
-        return [(first, last, cost) for cost, _, first, last in sorted(found, key=lambda way: way[1]) if cost < math.inf]
+        by_audit = sorted(found, key=lambda way: way[1])
+        return [(first, last, cost) for cost, _, first, last in by_audit if cost < math.inf]
 
     return pa.array(map(ways, shapes.to_pylist()), _WAYS)
 
@@ -117,7 +119,9 @@ def _cut(turns: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("conv_id").orderBy("part")
     endings = numbered.groupBy(*_PART).agg(F.max(F.struct("turn", "role")).alias("ending"))
     neighbours = endings.select(
-        *_PART, F.lag("ending").over(in_order).alias("previous"), F.lead("part").over(in_order).isNull().alias("is_last")
+        *_PART,
+        F.lag("ending").over(in_order).alias("previous"),
+        F.lead("part").over(in_order).isNull().alias("is_last"),
     )
     parts = materialize(_diagnosed(gathered.join(neighbours, _PART)))
     ways = F.arrow_udf(_ways_through, from_arrow_type(_WAYS))("shape").alias("ways")

@@ -34,7 +34,8 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
 
 
 def _parsed(batch: pa.RecordBatch) -> Iterator[Page]:
-    return (Page(markup.decode(errors="replace")) for markup in ragged.as_objects(batch["html"].cast(pa.large_binary())))
+    markups = ragged.as_objects(batch["html"].cast(pa.large_binary()))
+    return (Page(markup.decode(errors="replace")) for markup in markups)
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,5 +82,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     pages = _with_hosts(pages)
     advised = look_up(pages, _winning_paths(pages), ["host"], "left", salt_by="page_id").drop("host")
-    extracted = advised.mapInArrow(_extract, "page_id bigint, url string, text string, path string, by_consensus boolean")
+    schema = "page_id bigint, url string, text string, path string, by_consensus boolean"
+    extracted = advised.mapInArrow(_extract, schema)
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "path", "by_consensus")

@@ -14,12 +14,17 @@ FLOW_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption address details summary "
     "table caption thead tbody tfoot tr th hr".split()
 )
-CONTAINER_TAGS = frozenset("article main section div td center form fieldset nav header footer aside menu dialog".split())
+CONTAINER_TAGS = frozenset(
+    "article main section div td center form fieldset nav header footer aside menu dialog".split()
+)
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE_TAGS = frozenset(
-    "nav header footer aside menu dialog form button select label noscript template svg canvas object audio video".split()
+    "nav header footer aside menu dialog form button select label noscript template svg canvas object audio "
+    "video".split()
+)
+FURNITURE_ROLES = frozenset(
+    "navigation banner contentinfo complementary search form dialog alertdialog alert menu".split()
 )
-FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu".split())
 
 # Words in the names of classes and ids: those that mark furniture, those that mark an article, and neutral ones.
 FURNITURE_WORDS = frozenset(
@@ -29,7 +34,9 @@ FURNITURE_WORDS = frozenset(
     "alert popup modal newsletter subscribe signup login comment comments reply replies respond discussion".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story text body prose".split())
-LAYOUT_WORDS = frozenset("site page top bottom left right bar box area list block section wrap wrapper container".split())
+LAYOUT_WORDS = frozenset(
+    "site page top bottom left right bar box area list block section wrap wrapper container".split()
+)
 
 # What a container's score is multiplied by if it is marked up as an article, is named like one, or has the headline.
 ARTICLE_WEIGHT, NAME_WEIGHT, HEADLINE_WEIGHT = 4.0, 1.5, 3.5

@@ -24,7 +24,8 @@ def every_repair(shape: str, roles: str = "", inserts: int = 0):
         yield 0, ""
     options = [("I", 2, role) for role in "ua" if inserts < 2] + [("D", 3, "")] * bool(shape)
     if shape and shape[0] != "x":
-        options += [("K", shape[0].isupper(), shape[0].lower()), *(("R", 2 + shape[0].isupper(), role) for role in "ua")]
+        extra = shape[0].isupper()
+        options += [("K", extra, shape[0].lower()), *(("R", 2 + extra, role) for role in "ua")]
     for edit, price, role in options:
         rest = every_repair(shape, roles + role, inserts + 1) if edit == "I" else every_repair(shape[1:], roles + role)
         yield from ((price + cost, edit + audit) for cost, audit in rest)
@@ -52,7 +53,8 @@ def plain_repair(rows: list[tuple]) -> tuple:
         faults.append("blank" if not last else "duplicate" if is_repeat else None if last in ".!?" else "truncated")
         options, extra = [("D", 3, [])], faults[-1] == "truncated"
         if faults[-1] in (None, "truncated"):
-            options += [("K", extra, [(role, text)]), *(("R", 2 + extra, [(new, text)]) for new in ("user", "assistant"))]
+            options.append(("K", extra, [(role, text)]))
+            options += [("R", 2 + extra, [(new, text)]) for new in ("user", "assistant")]
         best = extended(inserts)
         best = extended(options)
     cost, audit, turns = min(way for way in extended(inserts) if not way[2] or way[2][-1][0][0] == "a")
@@ -75,7 +77,14 @@ def test_the_search_finds_the_cheapest_and_least_of_all_repairs(shape):
 
 @pytest.mark.parametrize(
     ("shape", "expected"),
-    [("sua", (0, "KKK")), ("s", (3, "D")), ("a", (2, "IK")), ("uu", (2, "KR")), ("U", (3, "D")), ("uxua", (5, "KDIKK"))],
+    [
+        ("sua", (0, "KKK")),
+        ("s", (3, "D")),
+        ("a", (2, "IK")),
+        ("uu", (2, "KR")),
+        ("U", (3, "D")),
+        ("uxua", (5, "KDIKK")),
+    ],
 )
 def test_repairs_worked_out_by_hand(shape, expected):
     assert cheapest_edits(shape + END) == expected

@@ -18,11 +18,13 @@ from tests.support import assert_rows, read_rows
 
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About", "Contact"))
 TEMPLATES = {
-    "semantic": f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article><header><h1>TITLE</h1></header>
+    "semantic": f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header>
+        <main><article><header><h1>TITLE</h1></header>
         <div class="entry-content">BODY<div class="share-buttons">OTHER</div></div><footer>OTHER</footer></article>
         <section id="comments"><article><p>OTHER</p></article></section></main><aside><p>OTHER</p></aside>""",
     "named": f"""<div id="cookieNotice">OTHER</div><div class="wrap has-sidebar"><ul>{LINKS}</ul>
-        <div class="post post-SERIAL"><h1>TITLE</h1><div class="post-body">BODY</div><div class="ad-slot">OTHER</div></div>
+        <div class="post post-SERIAL"><h1>TITLE</h1><div class="post-body">BODY</div>
+        <div class="ad-slot">OTHER</div></div>
         <div class="sidebar"><p>OTHER</p></div><div class="comment-list"><p>OTHER</p><p>OTHER</p></div></div>""",
     "tabular": f"""<FORM action=/><TABLE><TR><TD><UL>{LINKS}</UL><TD CLASS=story><H1>TITLE</H1>BODY
         <TR><TD class=footer>OTHER</TABLE></FORM>""",
@@ -49,7 +51,10 @@ def alone(markup: str) -> str:
         ("<article><p><a href=x>all of it a link</a></p></article>", "all of it a link"),
         ("<article><section id=related-work><pre><i class=comment># kept</i></pre></section>", "# kept"),
         ("<div class=with-ads><div class='menu-open'><main><p>kept</p></main></div></div>", "kept"),
-        ("<div class=part>one</div><div class=promo>no</div><div class=part>a longer second</div>", "one\n\na longer second"),
+        (
+            "<div class=part>one</div><div class=promo>no</div><div class=part>a longer second</div>",
+            "one\n\na longer second",
+        ),
         ("<p>cut <a href='x", "cut"),
     ],
 )
@@ -64,7 +69,9 @@ def test_hostile_pages_take_linear_time():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <tr> <br> <nav> </nav> <main> < & w".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <tr> <br> <nav> </nav> <main> < & w".split()))
+)
 def test_any_soup_of_tags_gives_trimmed_blocks(pieces):
     text = alone(" ".join(pieces))
     assert not text or all(block and block == " ".join(words(block)) for block in text.split("\n\n"))

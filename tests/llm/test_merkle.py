@@ -56,7 +56,7 @@ def corpus(spark, rows):
     return table(spark, reordered, SCHEMAS["documents"])
 
 
-def test_proofs_in_trees_of_every_shape_catch_changed_and_missing_documents(spark, tmp_path, monkeypatch, join_strategy):
+def test_proofs_in_trees_of_any_shape_catch_changed_and_missing_documents(spark, tmp_path, monkeypatch, join_strategy):
     def presented(row):
         return {0: None, 1: (*row[:4], "changed"), 2: (row[0], "moved", *row[2:])}.get(row[0] % 11, row)
 

@@ -1,6 +1,7 @@
 """The pipeline from end to end, and what all operators and stages make of awkward tables."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from fleetlake.llm import queries
 from fleetlake.llm.corpus import SCHEMAS, read_corpus_table, tokenizer_file
-from tests.llm.support import ODD_TEXTS, table, words
+from fleetlake.sources.workspace import shared_folder
+from tests.llm.support import ODD_TEXTS, prose, table, words
 from tests.support import assert_rows, read_rows, stored
 
 QUERIES = [
@@ -28,8 +30,17 @@ QUERIES = [
     queries.rule_verdicts,
     queries.main_texts,
 ]
+WITHOUT_A_STAGE = [
+    queries.sentencepiece_round_trip,
+    queries.embedding_duplicates,
+    queries.warc_round_trip,
+    queries.license_findings,
+    queries.token_file_round_trip,
+]
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = "count host kept n_words score predicted block size node root component_id repeats ids start _salt"
+CLASHING_NAMES = """
+    count host kept n_words score predicted block size node root component_id repeats ids start _salt
+    bucket pivot crowd payload original window license retrieved"""
 
 
 def write_corpus(spark, folder, **rows: list[tuple]) -> str:
@@ -82,6 +93,36 @@ def test_a_stage_ignores_repeated_rows_and_clashing_columns(spark, corpora, side
     side_by_side(request, check)
 
 
+@pytest.mark.parametrize("query", WITHOUT_A_STAGE)
+def test_clashing_columns_change_nothing(spark, corpora, monkeypatch, query):
+    def with_clashes(*place):
+        return read_corpus_table(*place).withColumns(dict.fromkeys(CLASHING_NAMES.split(), F.lit("x")))
+
+    expected = query(spark, corpora["tidy"]).collect()
+    monkeypatch.setattr(queries, "read_corpus_table", with_clashes)
+    assert_rows(query(spark, corpora["tidy"]), expected)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_works_on_very_long_texts_to_their_ends(spark, corpora, side_by_side, request, name):
+    def check(name):
+        head, tail, other = (prose(random.Random(seed), 60_000, 10**6) for seed in range(3))
+        texts = {1: head + tail, 2: head + tail[:-1], 3: head + other, 4: other + ["again"] * 60_000}
+        rows = [(key, " ".join(text), None, None, None) for key, text in texts.items()]
+        found = dict(corpus_pipeline.STAGES)[name](spark, table(spark, rows, SCHEMAS["documents"]), corpora["empty"])
+        if name == "packing":
+            tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.PACKING_TOKENIZER)))
+            lengths = [(key, len(tokenizer.encode(text, add_special_tokens=False)) + 1) for key, text, *_ in rows]
+            assert_rows(found.groupBy("doc_id").sum("length"), lengths)
+            return
+        changes = {"quality_rules": {4: None}, "jaccard_join": {2: None}}
+        changes["substring_dedup"] = {2: [], 3: other, 4: ["again"] * 60_000}
+        expected = {key: text for key, text in (texts | changes.get(name, {})).items() if text is not None}
+        assert {row.doc_id: words(row.text) for row in found.collect()} == expected
+
+    side_by_side(request, check)
+
+
 def test_each_stage_removes_what_it_should_and_the_rest_is_packed(spark, sample, tmp_path):
     rows, labels = read_rows(sample, "documents"), read_rows(sample, "labels")
     good = {label["doc_id"] for label in labels if label["quality"] == 1}
@@ -99,7 +140,10 @@ def test_each_stage_removes_what_it_should_and_the_rest_is_packed(spark, sample,
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
     pq.write_table(pq.read_table(f"{sample}/labels.parquet"), tmp_path / "labels.parquet")
 
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    earlier_tables = set(scratch.rglob("*.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).orderBy("start").collect()
+    assert set(scratch.rglob("*.parquet")) <= earlier_tables
     kept = [
         dict(stored(spark, tmp_path / "out" / name).read().select("doc_id", "text").collect())
         for name, _ in corpus_pipeline.STAGES[:-1]
@@ -116,3 +160,5 @@ def test_each_stage_removes_what_it_should_and_the_rest_is_packed(spark, sample,
     files = sorted((tmp_path / "out").rglob("*"))
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count() == len(pieces)
     assert sorted((tmp_path / "out").rglob("*")) == files
+    with pytest.raises(ValueError, match="holds stages of"):
+        corpus_pipeline.run(spark, sample, str(tmp_path / "out"))
