@@ -5,6 +5,9 @@ No pair ever becomes a row. Tasks return only link counts and enough links to co
 A crowd of copies is not compared pair by pair either. Vectors within half the threshold's angle of one *pivot* are all
 within the whole angle of each other, so each is checked against the pivot alone and their links are then counted by
 arithmetic. Pivots are the smallest ids of the buckets.
+
+A looser *crowd* around such an id would meet again in almost every table. It is therefore made one more bucket, in
+which its members are compared once, and the tables' own buckets pass over the pairs that lie within one crowd.
 """
 
 import itertools
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import is_finite, or_else
@@ -28,6 +31,8 @@ from fleetlake.sources.workspace import Scratch, materialize
 
 BLOCK_ROWS = 256
 ROWS_PER_PRODUCT = 1024
+# The radius of a crowd, as a multiple of the threshold's angle.
+CROWD_RADIUS = 1.5
 # Keeps rounding from ever placing two vectors of one pivot just below the threshold.
 PIVOT_MARGIN = 1e-9
 
@@ -57,58 +62,75 @@ def _shared_buckets(vectors: DataFrame, hashing: StableHashing) -> DataFrame:
 
 
 def _pivots(members: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
-    """The `pivot` of each member: the smallest leader of its buckets that is within half the angle, or else itself."""
+    """The `pivot` of each member, the `count` of that pivot's members, and the `crowd` to which they all belong.
+
+    The pivot is the smallest leader of its buckets that is within half the angle, or else the member itself. The crowd
+    is the smallest leader within `CROWD_RADIUS` of any of the pivot's members.
+    """
     offers = materialize(members.select("vec_id", "leader").distinct().join(vectors, "vec_id"))
     leaders = offers.where("vec_id = leader").selectExpr("leader", "embedding AS leading")
-    is_close = cosine_similarity("embedding", "leading") >= math.sqrt((1 + min_cosine) / 2) + PIVOT_MARGIN
+
+    def first_within(angles: float) -> Column:
+        is_close = F.col("cosine") >= math.cos(angles * math.acos(min_cosine)) + PIVOT_MARGIN
+        return F.min(F.when(is_close, F.col("leader")).otherwise(F.col("vec_id")))
+
     met = look_up(offers, leaders, ["leader"], salt_by="vec_id")
-    return met.groupBy("vec_id").agg(F.min(F.when(is_close, F.col("leader")).otherwise(F.col("vec_id"))).alias("pivot"))
+    by_member = met.withColumn("cosine", cosine_similarity("embedding", "leading")).groupBy("vec_id")
+    chosen = materialize(by_member.agg(first_within(0.5).alias("pivot"), first_within(CROWD_RADIUS).alias("crowd")))
+    by_pivot = chosen.groupBy("pivot").agg(F.count("*").alias("count"), F.min("crowd").alias("crowd"))
+    return look_up(chosen.drop("crowd"), by_pivot, ["pivot"], salt_by="vec_id")
+
+
+def _seats(members: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Each `vec_id` in each `bucket`, its crowd included, with the `party` of those that it need not meet there."""
+    in_tables = look_up(members, pivots["vec_id", "crowd"], ["vec_id"]).selectExpr("bucket", "vec_id", "crowd AS party")
+    return in_tables.union(pivots.select(F.xxhash64("crowd"), "vec_id", "pivot"))
 
 
 def _tiles(members: DataFrame, vectors: DataFrame) -> DataFrame:
     """Cut buckets into blocks, and gather the `entries` of every two blocks, `low` and `high`, that must be compared.
 
-    The members with a bucket's most frequent pivot fill blocks of their own, which need not meet each other.
+    The members with a bucket's most frequent party fill blocks of their own, which need not meet each other.
     """
-    census = members.groupBy("bucket", "pivot").count()
+    census = members.groupBy("bucket", "party").count()
     layout = census.groupBy("bucket").agg(
-        F.max_by("pivot", "count").alias("main_pivot"),
+        F.max_by("party", "count").alias("main_party"),
         F.ceil(F.max("count") / BLOCK_ROWS).alias("main_blocks"),
         F.ceil((F.sum("count") - F.max("count")) / BLOCK_ROWS).alias("other_blocks"),
     )
-    lot, is_main = F.xxhash64("vec_id"), F.col("pivot") == F.col("main_pivot")
+    lot, is_main = F.xxhash64("vec_id"), F.col("party") == F.col("main_party")
     block = F.when(is_main, F.pmod(lot, "main_blocks") + F.col("other_blocks")).otherwise(F.pmod(lot, "other_blocks"))
     partners = F.col("other_blocks") + F.when(is_main, 0).otherwise(F.col("main_blocks"))
     placed = (
         look_up(members, layout.where("other_blocks > 0"), ["bucket"], salt_by="vec_id")
-        .select("bucket", "vec_id", "pivot", block.alias("block"), partners.alias("partners"))
+        .select("bucket", "vec_id", "party", block.alias("block"), partners.alias("partners"))
         .join(vectors, "vec_id")
         .withColumn("partner", F.expr("explode(sequence(0L, partners - 1))"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
     tile = ["bucket", "low", "high"]
-    entries = F.collect_list(F.struct("vec_id", "pivot", "block", "embedding"))
+    entries = F.collect_list(F.struct("vec_id", "party", "block", "embedding"))
     return spread(placed, *tile).groupBy(*tile).agg(entries.alias("entries"))
 
 
 def _compare_tiles(tiles: pa.RecordBatch, hashing: StableHashing, min_cosine: float) -> Iterator[np.ndarray]:
     """For each tile with links, three rows: the linked ids, their link counts, and the smallest id each reaches."""
     entries = tiles["entries"].flatten()
-    all_ids, all_pivots, all_blocks = (entries.field(name).to_numpy() for name in ("vec_id", "pivot", "block"))
+    all_ids, all_parties, all_blocks = (entries.field(name).to_numpy() for name in ("vec_id", "party", "block"))
     values = entries.field("embedding").flatten().to_numpy()
     value_offsets = ragged.offsets_of(pc.list_value_length(entries.field("embedding")).to_numpy())
     bounds = itertools.pairwise(ragged.offsets_of(pc.list_value_length(tiles["entries"]).to_numpy()))
     keys = zip(*(tiles[name].to_numpy() for name in ("bucket", "low", "high")), strict=True)
     for (start, end), (bucket, low, high) in zip(bounds, keys, strict=True):
-        ids, pivots, blocks = all_ids[start:end], all_pivots[start:end], all_blocks[start:end]
+        ids, parties, blocks = all_ids[start:end], all_parties[start:end], all_blocks[start:end]
         units = _unit_rows(values[value_offsets[start] : value_offsets[end]], end - start)
         left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
         rows, columns = np.nonzero(units[left] @ units[right].T >= min_cosine)
         pairs = np.stack([left[rows], right[columns]])
-        pairs = pairs[:, (pivots[pairs[0]] != pivots[pairs[1]]) & ((low < high) | (pairs[0] < pairs[1]))]
+        pairs = pairs[:, (parties[pairs[0]] != parties[pairs[1]]) & ((low < high) | (pairs[0] < pairs[1]))]
         if not pairs.size:
             continue
-        # A pair may share several buckets. It counts only in that of the first such table.
+        # A pair may share several buckets. It counts only in that of the first such table. A crowd is in no table.
         buckets = hashing.buckets(units)
         for table in range(np.argmax(buckets[0] == bucket)):
             if not (pairs := pairs[:, buckets[pairs[0], table] != buckets[pairs[1], table]]).size:
@@ -145,10 +167,9 @@ def deduplicate_embeddings(embeddings: DataFrame, min_cosine: float = 0.95, reca
     with Scratch(rows.sparkSession, "embedding-dedup") as scratch:
         members = scratch.store(_shared_buckets(vectors, hashing))
         pivots = materialize(_pivots(members, vectors, min_cosine))
-        tiles = _tiles(look_up(members, pivots, ["vec_id"]), vectors)
+        tiles = _tiles(_seats(members, pivots), vectors)
         compared = tiles.mapInArrow(compare, "node bigint, n_links bigint, root bigint")
-        sizes = look_up(pivots, pivots.groupBy("pivot").count(), ["pivot"], salt_by="vec_id")
-        found = materialize(compared.union(sizes.selectExpr("vec_id", "count - 1", "pivot")))
+        found = materialize(compared.union(pivots.selectExpr("vec_id", "count - 1", "pivot")))
     components = connected_components(found.where("root < node").select("node", "root"))
     linked = found.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node", "left")
     return rows.join(linked, F.col("vec_id") == F.col("node"), "left").selectExpr(

@@ -76,7 +76,8 @@ def test_passages_in_texts_where_every_anchor_is_disputed(spark, window, vocabul
 
 def test_a_passage_that_fills_its_document_is_a_few_spans_not_one_per_occurrence(spark, monkeypatch):
     def count_and_merge(spans, merge=substring_dedup._merge):
-        counts.extend(count for _, count in spans.selectExpr("doc_id", "size(spans) n").groupBy("doc_id").sum("n").collect())
+        by_document = spans.selectExpr("doc_id", "size(spans) n").groupBy("doc_id").sum("n")
+        counts.extend(count for _, count in by_document.collect())
         return merge(spans)
 
     counts, chance = [], random.Random(4)
@@ -176,6 +177,27 @@ def test_embeddings_in_crowds_chains_and_pairs(spark, monkeypatch, join_strategy
     assert_rows(found, [(key, degrees[key], roots[key], roots[key] == key) for key in ids])
 
 
+def test_a_loose_crowd_is_compared_once_and_the_default_recall_holds(spark, monkeypatch):
+    def counted_tiles(members, vectors, tiles=embedding_dedup._tiles):
+        copies.append(tiles(members, vectors).selectExpr("sum(size(filter(entries, e -> e.vec_id < 600)))").first()[0])
+        return tiles(members, vectors)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted_tiles)
+    chance, copies = np.random.default_rng(2), []
+    centre, *apart = unit_vectors(chance, 501, 64)
+    vectors = [at_cosine(chance, centre, 0.976) for _ in range(600)]
+    vectors += [*apart, *(at_cosine(chance, unit, 0.9505) for unit in apart)]
+    exact = np.array(vectors, np.float32).astype(np.float64)
+    units = exact / np.linalg.norm(exact, axis=1, keepdims=True)
+    degrees = (units @ units.T >= 0.95).sum(axis=1) - 1
+
+    embeddings = table(spark, enumerate(exact.tolist()), "vec_id bigint, embedding array<float>")
+    found = np.array([row.n_links for row in sorted(embedding_dedup.deduplicate_embeddings(embeddings).collect())])
+    assert (found[:600] == degrees[:600]).all() and 100 < degrees[:600].mean() < 500
+    assert (found <= degrees).all() and found[600:].mean() > 0.99
+    assert copies[0] < 8 * 600
+
+
 @pytest.mark.parametrize("count", [100, 10**6])
 def test_hashing_reaches_its_recall_at_the_threshold_and_keeps_strangers_apart(count):
     chance = np.random.default_rng(1)
