@@ -1,6 +1,6 @@
 """Stored tables laid out by time, which are read and rewritten one stretch of time at once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -9,7 +9,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import DAY, HOUR, floor_time, time_literal
+from fleetlake.functions.columns import or_else
+from fleetlake.functions.times import DAY, HOUR, floor_time, interval, time_literal
 from fleetlake.operators.joins import broadcast_if_fits
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.stored import StoredTable
@@ -32,22 +33,29 @@ def key_bucket(key: str) -> Column:
 
 @dataclass(frozen=True)
 class Keys:
-    """The distinct `values` of one column in a batch, and the buckets that they fall into."""
+    """The values of the column `name` in a batch, and how long after the batch's first row the first of each comes.
 
-    values: DataFrame
-    buckets: frozenset[int]
+    `delays` has that `_delay` for every value, and `buckets` the least one in every bucket.
+    """
+
+    name: str
+    delays: DataFrame
+    buckets: Mapping[int, timedelta]
 
     @staticmethod
-    def of(rows: DataFrame, key: str) -> "Keys":
-        values = materialize(rows.select(key).dropna().distinct())
-        return Keys(broadcast_if_fits(values), frozenset(values.agg(F.collect_set(key_bucket(key))).first()[0]))
+    def of(rows: DataFrame, key: str, time: str, first: datetime) -> "Keys":
+        delay = (F.min(time) - time_literal(first)).alias("_delay")
+        delays = materialize(rows.where(F.isnotnull(key)).groupBy(key).agg(delay))
+        by_bucket = delays.groupBy(key_bucket(key)).agg(F.min("_delay"))
+        return Keys(key, broadcast_if_fits(delays), dict(by_bucket.collect()))
 
 
 @dataclass(frozen=True)
 class Span:
     """The time from `first` to `last`, both included, without the insides of `gaps`.
 
-    An open-ended span also includes all time after `last`. With `keys`, the span concerns only their rows.
+    An open-ended span also includes all time after `last`. With `keys`, the span concerns only their rows, and begins
+    later for each by its delay. A late row thus takes only its own key back in time.
     """
 
     first: datetime = datetime.min
@@ -91,22 +99,30 @@ class Span:
     def touches(self, partition: str) -> bool:
         """Whether a partition of a `TimedTable` overlaps the span."""
         period, _, bucket = partition.partition("/bucket=")
-        if self.keys and bucket and int(bucket) not in self.keys.buckets:
+        delay = self.keys.buckets.get(int(bucket)) if self.keys and bucket else timedelta()
+        if delay is None:
             return False
         name = partial(_period_name, like=period)
         if any(name(start) < period < name(end) for start, end in self.gaps):
             return False
-        return name(self.first) <= period and (self.open_ended or period <= name(self.last))
+        return name(self.first + delay) <= period and (self.open_ended or period <= name(self.last))
+
+    def with_start(self, rows: DataFrame) -> DataFrame:
+        """Add the `span_start` of each row's key, which is null if the span does not concern that key."""
+        if not self.keys:
+            return rows.withColumn("span_start", time_literal(self.first))
+        start = (time_literal(self.first) + F.col("_delay")).alias("span_start")
+        return rows.join(self.keys.delays, self.keys.name, "left").select(*rows.columns, start)
 
     def inside(self, rows: DataFrame, time: str) -> DataFrame:
-        return self._by_key(rows.where(self.holds(time)), "left_semi") if self.keys else rows.where(self.holds(time))
+        return self.with_start(rows).where(self._has_begun(time) & self.holds(time)).drop("span_start")
 
     def outside(self, rows: DataFrame, time: str) -> DataFrame:
-        other_times = rows.where(~self.holds(time))
-        return other_times.union(self._by_key(rows.where(self.holds(time)), "left_anti")) if self.keys else other_times
+        return self.with_start(rows).where(~or_else(self._has_begun(time) & self.holds(time), False)).drop("span_start")
 
-    def _by_key(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self.keys.values, self.keys.values.columns, how)[rows.columns]
+    @staticmethod
+    def _has_begun(time: str) -> Column:
+        return F.col(time) >= F.col("span_start")
 
 
 ALL_TIME = Span()
@@ -144,15 +160,17 @@ class TimedTable(StoredTable):
         if not self.folders:
             return ALL_TIME
         span = Span.of(rows, self.time)
-        return replace(span, keys=Keys.of(rows, key)) if span and key else span
+        return replace(span, keys=Keys.of(rows, key, self.time, span.first)) if span and key else span
 
     def during(self, span: Span = ALL_TIME) -> DataFrame:
         return span.inside(self.read(span.touches).drop(*self.partition_by), self.time)
 
-    def before(self, span: Span, lookback: timedelta = timedelta.max) -> DataFrame:
-        """The rows of the `lookback` that ends where the span begins."""
-        earlier = Span(span.first, span.first, keys=span.keys).widened(before=lookback)
-        return self.during(earlier).where(~span.holds(self.time))
+    def before(self, span: Span, lookback: timedelta | None = None) -> DataFrame:
+        """The rows from before the span begins for their key: all of them, or those of the last `lookback`."""
+        reach = Span(span.first, span.last).widened(before=lookback or timedelta.max)
+        time, start = F.col(self.time), F.col("span_start")
+        earlier = span.with_start(self.during(reach)).where(time < start)
+        return (earlier.where(time + interval(lookback) >= start) if lookback else earlier).drop("span_start")
 
     def unseen(self, rows: DataFrame, key: Sequence[str], span: Span) -> DataFrame:
         """The rows whose key is not stored yet. A row keeps its time when it comes again, so `span` is enough."""

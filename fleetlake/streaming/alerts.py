@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.columns import lookup
-from fleetlake.functions.times import HOUR, MICROSECOND, interval, time_literal
+from fleetlake.functions.times import HOUR, MICROSECOND, interval
 from fleetlake.operators.alerting import MAX_GAP, firing_points, firing_runs
 from fleetlake.operators.paths import follow_links
 from fleetlake.operators.sequences import as_of_join, with_lookback, within_chunk
@@ -44,15 +44,15 @@ def _keep_alerts(rules: RuleSet, data_dir: str, folder: SharedPath, pace: Pace)
         # Only runs that last into `affected` can change, and of those that have not fired, none is older than `recent`.
         affected = span.widened(before=MAX_GAP).onwards()
         recent = affected.widened(before=rules.max_hold + MAX_GAP)
-        points = rules.evaluate(journal.during(recent.widened(before=rules.max_window))).where(recent.holds("ts"))
+        points = recent.inside(rules.evaluate(journal.during(recent.widened(before=rules.max_window))), "ts")
         runs = firing_runs(points, RULE_SERIES, rules.max_hold, at_firing=["fired_value"])
         if alerts.exists():
             # A run that began before `recent` was seen only in part. It has fired, so its beginning is on record.
-            older = alerts.during(affected).where(~recent.holds("active_at"))
-            beginnings = older.select(*RULE_SERIES, F.struct(*beginning).alias("stored"))
-            is_cut = F.isnotnull("stored") & (F.col("active_at") < time_literal(affected.first))
+            older = affected.with_start(recent.outside(alerts.during(affected), "active_at"))
+            beginnings = older.select(*RULE_SERIES, "span_start", F.struct(*beginning).alias("stored"))
+            is_cut = F.col("active_at") < F.col("span_start")
             restored = {name: F.when(is_cut, F.col("stored")[name]).otherwise(F.col(name)) for name in beginning}
-            runs = runs.join(beginnings, RULE_SERIES, "left").withColumns(restored).drop("stored")
+            runs = runs.join(beginnings, RULE_SERIES, "left").withColumns(restored).drop("span_start", "stored")
         alerts.replace_span(rules.named(runs), affected)
 
     journal.feed([alerts], refresh, per="instance")
@@ -156,7 +156,7 @@ def alert_notifications_stream(
     def refresh(span: Span) -> None:
         affected = span.onwards()
         recent = affected.widened(before=GROUP_WAIT + rules.max_hold + 2 * MAX_GAP)
-        moments = notifiable_moments(journal.during(recent), rules).where(affected.holds("sent_at"))
+        moments = affected.inside(notifiable_moments(journal.during(recent), rules), "sent_at")
         for severity, outbox in outboxes.items():
             if outbox.exists():
                 # Earlier notifications stand. They re-enter as openings only to restart their group's interval.

@@ -74,7 +74,8 @@ def _refresh(alerts: TimedTable, rules: LogRules, stored_hits: DataFrame, change
         # An alert that lasts into the span is counted from its beginning, however long ago that is.
         lasting = alerts.during(span.onwards()).select("instance", "fired_at")
         needed = alerts.span_to_update(changes.union(lasting), "instance").widened(before=rules.max_window).onwards()
-        hits = needed.inside(_timed_hits(stored_hits.unionByName(changed_hits[_STORED])), "logged_at")
+        versions = needed.with_start(stored_hits.unionByName(changed_hits[_STORED])).dropna(subset="span_start")
+        hits = needed.inside(_timed_hits(versions), "logged_at")
         alerts.replace_span(rules.alerts(hits), span.onwards())
 
 

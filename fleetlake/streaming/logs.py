@@ -1,5 +1,6 @@
 """Streams over the server logs."""
 
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,8 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import first_label, or_else
 from fleetlake.functions.times import DAY, MINUTE, ceil_time, evaluation_times
-from fleetlake.operators.ranking import corroborated_newest
 from fleetlake.plans.logs.parsing import LINE, parse_server_lines, severity_of
-from fleetlake.sources.stored import StoredTable
+from fleetlake.sources.stored import ControlTable, StoredTable
 from fleetlake.sources.timed import TimedTable
 from fleetlake.sources.workspace import output_folder
 from fleetlake.streaming.runner import ONE_PASS, Journal, Pace, run_stream
@@ -23,6 +23,25 @@ def _parsed_lines(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return parse_server_lines(pace.follow(spark, data_dir, "log_lines").where("job = 'server'"))
 
 
+def _count_days(store: StoredTable, changed_days: Collection[str]) -> dict[date, int]:
+    """The lines of each stored day. Only the days that have changed or have no count yet are read."""
+    counts = ControlTable(store.root.parent / "lines_per_day")
+    days = {partition.removeprefix("day=") for partition in store.partitions} - {"unparsed"}
+    outdated = {f"day={day}" for day in days if day in changed_days or day not in counts.values}
+    counts.upsert(**dict(store.read(outdated.__contains__).groupBy("day").count().collect()))
+    return {date.fromisoformat(day): int(counts.values[day]) for day in days}
+
+
+def _corroborated_day(lines_per_day: Mapping[date, int]) -> date | None:
+    """The newest day that at least two lines, and one in a hundred, have reached."""
+    lacking = max(2, sum(lines_per_day.values()) / 100)
+    for day in sorted(lines_per_day, reverse=True):
+        lacking -= lines_per_day[day]
+        if lacking <= 0:
+            return day
+    return None
+
+
 @job
 def server_log_ingest_stream(
     spark: SparkSession,
@@ -58,7 +77,7 @@ def server_log_ingest_stream(
         days = batch.agg(F.collect_set("day")).first()[0] if store.folders else []
         store.append_new(batch.distinct(), LINE, lambda partition: partition.removeprefix("day=") in days)
         if retention_days is not None:
-            if today := as_of or corroborated_newest(store.read(), F.col("day").try_cast("date")):
+            if today := as_of or _corroborated_day(_count_days(store, days)):
                 store.drop(lambda partition: partition < f"day={today - retention_days * DAY}")
 
     store.create(lines)

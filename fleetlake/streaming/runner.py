@@ -70,7 +70,8 @@ class Journal(TimedTable):
     def feed(self, results: Sequence[StoredTable], refresh: Callable[[Span], None], per: str | None = None) -> None:
         """Run the stream: record each batch, then call `refresh` with its span to bring `results` up to date.
 
-        If the results for one value of the column `per` depend on no others, the span is limited to the batch's values.
+        If the results for one value of the column `per` depend on no others, the span is limited to the batch's values,
+        each from its own first row.
         """
 
         def absorb(batch: DataFrame, batch_id: int) -> None:

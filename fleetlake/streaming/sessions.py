@@ -1,7 +1,5 @@
 """The live monitor of database sessions."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +44,8 @@ def session_monitor_stream(
 ) -> DataFrame:
     """Keep the longest-running sessions of every capture, with their wait history, in the table `monitor`.
 
-    Waits are also totalled per process and hour, so a batch never reads the captures before its own first hour, and it
-    works only on its own instances.
+    Waits are also totalled per process and hour, so a batch works only on its own instances, and on each only from the
+    hour of that instance's first row.
     """
     folder = output_folder(spark, out_dir, "session-monitor")
     sessions = pace.follow(spark, data_dir, "session_samples").select(
@@ -57,15 +55,16 @@ def session_monitor_stream(
         query_age().alias("age_s"),
         or_else("wait_type", "CPU").alias("wait_type"),
         F.isnotnull("wait_event").cast("int").alias("waits"),
+        floor_time("captured_at", HOUR).alias("hour"),
     )
-    journal = Journal(sessions, "captured_at", [*CAPTURE, "pid"], folder, pace)
+    journal = Journal(sessions, "hour", [*CAPTURE, "pid"], folder, pace)
     hourly_waits = TimedTable(folder / "hourly_waits", "hour", bucket_by="instance")
     monitor = TimedTable(folder / "monitor", "captured_at", bucket_by="instance")
 
     def refresh(span: Span) -> None:
-        affected = replace(span, first=span.first.replace(minute=0, second=0, microsecond=0)).onwards()
+        affected = span.onwards()
         recent = journal.during(affected)
-        by_hour = recent.where("waits > 0").groupBy(*PROCESS, floor_time("captured_at", HOUR).alias("hour"))
+        by_hour = recent.where("waits > 0").groupBy(*PROCESS, "hour")
         hourly_waits.replace_span(by_hour.agg(F.sum("waits").alias("waits")), affected)
         earlier_waits = hourly_waits.before(affected)
         monitor.replace_span(longest_running(recent, earlier_waits, count), affected)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetlake.catalog import all_jobs
-from fleetlake.sources.timed import TimedTable
+from fleetlake.sources.timed import ALL_TIME, Span, TimedTable
 from fleetlake.streaming.alerts import alert_notifications_stream, rate_alerts_stream, threshold_alerts_stream
 from fleetlake.streaming.changes import change_apply_stream, multi_writer_merge_stream
 from fleetlake.streaming.events import event_ingest_rate_stream, live_error_rate_stream, user_sessions_stream
@@ -147,6 +147,32 @@ def test_a_late_row_leaves_the_files_of_other_keys_alone(
     side_by_side(request, check)
 
 
+@pytest.mark.parametrize(
+    ("name", "row"),
+    [
+        ("threshold_alerts_stream", down),
+        ("alert_notifications_stream", down),
+        ("session_monitor_stream", session),
+        ("user_sessions_stream", visit),
+    ],
+)
+def test_a_late_row_among_all_keys_takes_only_its_own_key_back_in_time(spark, tmp_path, monkeypatch, name, row):
+    def run(rows):
+        return all_jobs()[name](spark, add_rows(tmp_path, STREAMS[name][0], rows), str(tmp_path / "out"))
+
+    def spy(table, span=ALL_TIME, during=TimedTable.during):
+        if span.keys:
+            long_ago = during(table, span).where(Span(last=START + timedelta(minutes=300)).holds(table.time))
+            reread.update(key for (key,) in long_ago.select(span.keys.name).collect())
+        return during(table, span)
+
+    keys, reread = "abcdefghijkl", set()
+    run([row(key, minute) for key in keys for minute in (2, 4, 6, 200, 202, 398)])
+    monkeypatch.setattr(TimedTable, "during", spy)
+    assert_matches_sql(run([row("a", 0), *[row(key, 400) for key in keys]]), name, str(tmp_path))
+    assert reread in ({"a"}, {ord("a")})
+
+
 def test_a_burst_of_deadlocks_is_measured_across_a_restart_of_the_counter(spark, tmp_path):
     counts = {0: 10, 1: 15, 2: 1, 5: 1, 6: 7, 7: 7, 11: 7, 20: 99}
     samples = [gauge("pg_stat_database_deadlocks", count, [minute])[0] for minute, count in counts.items()]
@@ -288,3 +314,17 @@ def test_the_log_store_drops_days_past_retention_but_keeps_unparsed_lines(spark,
     ]
     server_log_ingest_stream(spark, add_rows(tmp_path, "log_lines", lines), str(tmp_path / "out"), retention_days=30)
     assert stored(spark, tmp_path / "out" / "lines").partitions == {"day=2025-03-02", "day=2035-01-01", "day=unparsed"}
+
+
+def test_log_retention_does_not_read_the_days_that_a_batch_leaves_alone(spark, tmp_path):
+    def ship(*days):
+        # Made-up log lines.
+        texts = {day: f"2025-03-{day:02} 10:00:00 UTC [1] LOG: tick" for day in days}
+        lines = [dict(instance="db", job="server", file_path="f", line_no=no, line_text=texts[no]) for no in texts]
+        server_log_ingest_stream(spark, add_rows(tmp_path, "log_lines", lines), str(tmp_path / "out"), retention_days=9)
+
+    ship(1, 5, 6)
+    for file in (tmp_path / "out" / "lines").rglob("*.parquet"):
+        file.write_text("made unreadable for the test")
+    ship(14, 15)
+    assert stored(spark, tmp_path / "out" / "lines").partitions == {f"day=2025-03-{day:02}" for day in (5, 6, 14, 15)}
