@@ -1,8 +1,10 @@
 """Plain log files as numbered lines, for logs that no shipper has numbered yet. The files may still be growing."""
 
+import hashlib
 import io
 import itertools
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,13 +17,17 @@ from fleetlake.sources.files import SharedPath
 from fleetlake.sources.workspace import materialize
 
 BLOCK_BYTES = 16 << 20
+SAMPLE_BYTES = 1024
 FILE = ["instance", "file_path"]
 LINE_SCHEMA = "instance string, file_path string, line_no bigint, byte_offset bigint, line_text string"
+READING_COLUMNS = ("file_no", "next_offset", "fingerprint")
 
 # Gives the instance and the file path for a file's path below the root folder.
 FileNaming = Callable[[Column], tuple[Column, Column]]
 
-_BLOCK_LINE_SCHEMA = "block bigint, nth bigint, byte_offset bigint, next_offset bigint, line_text string"
+_ARCHIVE = r"\.(?:gz|bz2|xz|zst|zip)\z"
+_BLOCK_LINE_SCHEMA = """
+    block bigint, nth bigint, byte_offset bigint, next_offset bigint, fingerprint binary, line_text string"""
 
 
 def by_instance_folder(path: Column) -> tuple[Column, Column]:
@@ -30,48 +36,84 @@ def by_instance_folder(path: Column) -> tuple[Column, Column]:
     return instance, F.substr(path, F.length(instance) + 2)
 
 
-def list_log_files(spark: SparkSession, root: str, naming: FileNaming = by_instance_folder) -> DataFrame:
-    """The `instance`, `file_path`, `uri` and present `length` of every file under `root`. No file is opened."""
+def with_names(files: DataFrame, naming: FileNaming) -> DataFrame:
+    """Put the `instance` and the `file_path` in place of each file's `path` below the root. Archives are left out."""
+    instance, file_path = naming(F.col("path"))
+    plain = files.where(~F.col("path").rlike(_ARCHIVE))
+    return plain.withColumns({"instance": instance, "file_path": file_path}).drop("path")
+
+
+def list_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """The `path` below `root`, the `uri` and the present `length` of every file there. No file is opened."""
     depth = SharedPath(spark, task_files.uri_of(SharedPath(spark, root))).hadoop_path.depth()
     uri = F.col("_metadata.file_path")
     below_root = F.regexp_replace(uri, f"^[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", "")
-    instance, file_path = naming(F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))))
+    path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    return files.select(instance.alias("instance"), file_path.alias("file_path"), uri.alias("uri"), "length")
+    return files.select(path.alias("path"), uri.alias("uri"), "length")
+
+
+def open_log(uri: str) -> BinaryIO:
+    return io.BufferedReader(task_files.open_file(uri), 1 << 16)
+
 
+def opening_of(file: BinaryIO) -> bytes | None:
+    """A digest of how the first line begins, which stays the same as the file grows; None while that is not known."""
+    file.seek(0)
+    first = file.readline(SAMPLE_BYTES)
+    return hashlib.sha256(first).digest() if first.endswith(b"\n") or len(first) == SAMPLE_BYTES else None
 
-def _lines_starting_in(block: dict) -> Iterator[tuple[int, bytes]]:
+
+def fingerprint_of(file: BinaryIO, length: int) -> bytes:
+    """A digest of both ends of a file's first `length` bytes, by which it is recognised under any name."""
+    digest, sampled = hashlib.sha256(), min(length, SAMPLE_BYTES)
+    for start in (0, length - sampled):
+        file.seek(start)
+        digest.update(file.read(sampled))
+    return digest.digest()
+
+
+def _lines_starting_in(file: BinaryIO, block: dict) -> Iterator[tuple[int, bytes]]:
     """The offset and the bytes of each finished line that starts in a block, however far beyond it the line ends."""
-    with io.BufferedReader(task_files.open_file(block["uri"]), 1 << 20) as file:
-        offset = block["start"]
-        if offset:
-            file.seek(offset - 1)
-            offset += len(file.readline(block["end"] - offset + 1)) - 1
-        while offset < block["end"] and (line := file.readline(block["length"] - offset)).endswith(b"\n"):
-            yield offset, line
-            offset += len(line)
+    offset = block["start"]
+    file.seek(max(offset - 1, 0))
+    if offset:
+        offset += len(file.readline(block["end"] - offset + 1)) - 1
+    while offset < block["end"] and (line := file.readline(block["length"] - offset)).endswith(b"\n"):
+        yield offset, line
+        offset += len(line)
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-        if lines := list(_lines_starting_in(block)):
+        with open_log(block["uri"]) as file:
+            found = {"opening": opening_of(file), "fingerprint": fingerprint_of(file, block["bytes_read"])}
+            if any(block[name] not in (None, digest) for name, digest in found.items()):
+                raise OSError(f"{block['uri']} was rotated while it was being read; a rerun loses nothing")
+            if not (lines := list(_lines_starting_in(file, block))):
+                continue
+            ends = [offset + len(line) for offset, line in lines]
             yield pa.record_batch(
                 {
                     "block": [block["block"]] * len(lines),
                     "nth": range(1, len(lines) + 1),
                     "byte_offset": [offset for offset, _ in lines],
-                    "next_offset": [offset + len(line) for offset, line in lines],
+                    "next_offset": ends,
+                    "fingerprint": [None] * (len(lines) - 1) + [fingerprint_of(file, ends[-1])],
                     "line_text": [line[:-1].decode(errors="replace") for _, line in lines],
                 }
             )
 
 
 def read_new_lines(files: DataFrame) -> DataFrame:
-    """The lines that listed files hold after their first `lines_read` lines and `bytes_read` bytes.
+    """The lines that listed files hold after their first `bytes_read` bytes, numbered on from `lines_read`.
 
-    Rows have the columns of `LINE_SCHEMA` and the `next_offset`. A line ends with a line feed; one that has none yet
-    is left for later. Bytes that are not UTF-8 become U+FFFD. A large file is read in blocks by many tasks, and each
-    block's lines are then shifted by the lines before it.
+    Files that have had the same name one after the other share their line numbers, in the order of their `file_no`.
+    Where a file's `opening` or `fingerprint` is known, reading fails unless it still has that. Rows have the columns
+    of `LINE_SCHEMA`, the `file_no` and the `next_offset`, and at least a file's last one has the `fingerprint` there.
+
+    A line ends with a line feed; one that has none yet is left for later. Bytes that are not UTF-8 become U+FFFD. A
+    large file is read in blocks by many tasks, and each block's lines are then shifted by the lines before it.
     """
     start = F.explode(F.sequence("bytes_read", F.col("length") - 1, F.lit(BLOCK_BYTES)))
     blocks = materialize(
@@ -80,14 +122,17 @@ def read_new_lines(files: DataFrame) -> DataFrame:
         .withColumns({"end": F.least(F.col("start") + BLOCK_BYTES, "length"), "block": F.monotonically_increasing_id()})
     )
     lines = materialize(spread(blocks, "block").mapInArrow(_read_blocks, _BLOCK_LINE_SCHEMA))
-    earlier_blocks = Window.partitionBy(*FILE).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.col("lines_read") + or_else(F.sum("count").over(earlier_blocks), 0)
-    shifts = blocks.join(lines.groupBy("block").count(), "block").select("block", *FILE, lines_before.alias("before"))
-    numbered = look_up(lines, shifts, ["block"])
-    return numbered.selectExpr(*FILE, "before + nth AS line_no", "byte_offset", "line_text", "next_offset")
+    earlier_blocks = Window.partitionBy(*FILE).orderBy("file_no", "start").rowsBetween(Window.unboundedPreceding, -1)
+    before = (F.col("lines_read") + or_else(F.sum("count").over(earlier_blocks), 0)).alias("before")
+    shifts = blocks.join(lines.groupBy("block").count(), "block").select("block", *FILE, "file_no", before)
+    return look_up(lines, shifts, ["block"]).selectExpr(
+        *FILE, "before + nth AS line_no", "byte_offset", "line_text", *READING_COLUMNS
+    )
 
 
 def read_log_files(spark: SparkSession, root: str, naming: FileNaming = by_instance_folder) -> DataFrame:
     """All lines of the files under `root` as they are now, numbered from 1 within each file; see `read_new_lines`."""
-    from_the_top = dict.fromkeys(["lines_read", "bytes_read"], F.lit(0).cast("bigint"))
-    return read_new_lines(list_log_files(spark, root, naming).withColumns(from_the_top)).drop("next_offset")
+    from_the_top = dict.fromkeys(["file_no", "lines_read", "bytes_read"], F.lit(0).cast("bigint"))
+    unknown = dict.fromkeys(["opening", "fingerprint"], F.lit(None).cast("binary"))
+    files = with_names(list_log_files(spark, root), naming).withColumns(from_the_top | unknown)
+    return read_new_lines(files).drop(*READING_COLUMNS)

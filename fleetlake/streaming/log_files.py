@@ -1,22 +1,93 @@
-"""Tailing plain log files."""
+"""Tailing plain log files, which may grow, be renamed and be truncated.
 
-from pyspark.sql import DataFrame, SparkSession
+A file is known by its content, not by its name: by a fingerprint of what has been read of it. A changed file that still
+has the fingerprint known at its place has grown. One that has the fingerprint of a file that is missing from its place
+is that file, renamed or copied. Any other is new, and is read from its start.
+"""
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.sources.log_files import (
-    FILE,
-    LINE_SCHEMA,
-    FileNaming,
-    by_instance_folder,
-    list_log_files,
-    read_new_lines,
-)
+from fleetlake.functions.columns import or_else
+from fleetlake.operators.joins import spread
+from fleetlake.operators.ranking import first_per_group
+from fleetlake.sources import log_files
+from fleetlake.sources.changed_files import changed_files
+from fleetlake.sources.log_files import FILE, LINE_SCHEMA, READING_COLUMNS, FileNaming, by_instance_folder
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import literal_table
-from fleetlake.sources.workspace import output_folder
+from fleetlake.sources.workspace import materialize, output_folder
 from fleetlake.streaming.runner import ONE_PASS, Pace, run_stream
 
-PROGRESS = ["lines_read", "bytes_read"]
+# A file keeps the name under which it was first seen, and `file_no` counts the files that have had that name.
+_IDENTITY = [*FILE, "file_no"]
+_POSITION = [*_IDENTITY, "uri", "opening", "fingerprint", "bytes_read", "lines_read"]
+_POSITION_SCHEMA = """
+    file_no bigint, uri string, opening binary, fingerprint binary, bytes_read bigint, lines_read bigint"""
+
+
+def _digest(of_file: Callable[..., bytes | None], *arguments: str) -> Column:
+    """What a function makes of the file at each row's `uri` and of further columns; null if the file is gone."""
+
+    def of_uri(uri: str, *values: object) -> bytes | None:
+        try:
+            with log_files.open_log(uri) as file:
+                return of_file(file, *values)
+        except FileNotFoundError:
+            return None
+
+    @F.arrow_udf("binary")
+    def digests(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(of_uri, *(column.to_pylist() for column in columns)), pa.binary())
+
+    return digests.asNondeterministic()("uri", *arguments)
+
+
+def _recognised(guesses: DataFrame) -> DataFrame:
+    """Those positions for which the file at `uri` has their fingerprint."""
+    found = _digest(log_files.fingerprint_of, "bytes_read")
+    return materialize(spread(guesses[_POSITION], "uri").where(found == F.col("fingerprint")))
+
+
+def _relocated(known: DataFrame, changed: DataFrame) -> DataFrame:
+    """The known positions, each with the `uri` at which its file is now; null if that is not known."""
+    untouched = known.where("uri IS NOT NULL").join(changed, "uri", "left_anti")
+    in_place = untouched.unionByName(_recognised(known.join(changed["uri", "opening"], ["uri", "opening"])))
+    missing = known.join(in_place, _IDENTITY, "left_anti").drop("uri")
+    strangers = changed.join(in_place, "uri", "left_anti").select("instance", "opening", "uri")
+    # Files with the same content are paired off in the order of their names.
+    alike = Window.partitionBy("instance", "fingerprint")
+    is_pair = F.dense_rank().over(alike.orderBy("uri")) == F.dense_rank().over(alike.orderBy(*FILE, F.desc("file_no")))
+    matches = _recognised(missing.join(strangers, ["instance", "opening"])).withColumn("is_pair", is_pair)
+    moved = first_per_group(matches.where("is_pair"), ["uri"], [F.desc("bytes_read")]).select(*_IDENTITY, "uri")
+    return materialize(in_place.unionByName(missing.join(moved, _IDENTITY, "left")))
+
+
+def _positions(known: DataFrame, changed: DataFrame) -> DataFrame:
+    """The position of every file, known or new, with the `length` of those that have changed."""
+    changed = materialize(spread(changed, "uri").withColumn("opening", _digest(log_files.opening_of)))
+    if not known.isEmpty():
+        known = _relocated(known, changed)
+    new = changed.where("opening IS NOT NULL").join(known, "uri", "left_anti").drop("length")
+    same_name = Window.partitionBy(*FILE)
+    carried_on = {
+        "file_no": F.coalesce("file_no", F.count("file_no").over(same_name)),
+        "bytes_read": or_else("bytes_read", 0),
+        "lines_read": or_else(F.max("lines_read").over(same_name), 0),
+    }
+    positions = known.unionByName(new, allowMissingColumns=True).withColumns(carried_on)
+    return materialize(positions.join(changed["uri", "length"], "uri", "left"))
+
+
+def _advanced(positions: DataFrame, lines: DataFrame) -> DataFrame:
+    """The positions after some lines have been read. A file of which nothing has been read yet has none."""
+    last = F.max(F.struct(F.expr("line_no AS lines_read"), F.expr("next_offset AS bytes_read"), "fingerprint"))
+    reached = positions.join(lines.groupBy(*_IDENTITY).agg(last.alias("last")), _IDENTITY, "left")
+    moved_on = {name: F.coalesce(f"last.{name}", name) for name in ("lines_read", "bytes_read", "fingerprint")}
+    return reached.withColumns(moved_on).where("bytes_read > 0")[_POSITION]
 
 
 def tail_log_files(
@@ -28,24 +99,24 @@ def tail_log_files(
 ) -> DataFrame:
     """Append the lines of new and of growing files under `root` to the table `lines`, each once, and return them all.
 
-    Spark's file source never looks at a file twice, so this stream is driven by a clock and compares the files' lengths
-    with how far each was read. Those positions are a partition of the same table: lines and positions change in one
-    step, and a stop at any point neither loses nor repeats a line. A file must keep its name and may only grow.
+    Only files that have changed are opened. How far each was read is a partition of the same table, so lines and
+    positions change in one step, and a stop at any point neither loses nor repeats a line.
+
+    A log may be rotated within its instance, by renaming it or by copying and truncating it. The rest of the old file
+    and then the new one go on under the log's name and line numbers, while `byte_offset` starts again. A copy that is
+    seen while its original is still whole counts as a file of its own. Compressed files are ignored.
     """
     folder = output_folder(spark, out_dir, "raw-logs")
     table = StoredTable(folder / "lines", partition_by=["kind"], sort_by=[*FILE, "line_no"])
     holds_lines, holds_positions = "kind=line".__eq__, "kind=position".__eq__
 
-    def absorb(tick: DataFrame, batch_id: int) -> None:
-        positions = table.read(holds_positions).select(*FILE, *PROGRESS)
-        lines = read_new_lines(list_log_files(spark, root, naming).join(positions, FILE, "left").fillna(0, PROGRESS))
-        if lines.isEmpty():
-            return
-        reached = positions.union(lines.select(*FILE, "line_no", "next_offset")).groupBy(*FILE)
-        moved = reached.agg(*[F.max(count).alias(count) for count in PROGRESS], F.lit("position").alias("kind"))
-        added = lines.drop("next_offset").withColumn("kind", F.lit("line"))
+    def absorb(changed: DataFrame, batch_id: int) -> None:
+        positions = _positions(table.read(holds_positions)[_POSITION], changed)
+        lines = log_files.read_new_lines(positions)
+        added = lines.drop(*READING_COLUMNS).withColumn("kind", F.lit("line"))
+        moved = _advanced(positions, lines).withColumn("kind", F.lit("position"))
         table.replace(added.unionByName(moved, allowMissingColumns=True), holds_positions)
 
-    table.create(literal_table(spark, [], f"{LINE_SCHEMA}, kind string, lines_read bigint, bytes_read bigint"))
-    run_stream(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), absorb, folder, pace, [table])
-    return table.read(holds_lines).drop("kind", *PROGRESS)
+    table.create(literal_table(spark, [], f"{LINE_SCHEMA}, kind string, {_POSITION_SCHEMA}"))
+    run_stream(log_files.with_names(changed_files(spark, root), naming), absorb, folder, pace, [table])
+    return table.read(holds_lines).select(*FILE, "line_no", "byte_offset", "line_text")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans.migration.loads import extract_relational_table
+from fleetlake.sources import task_files
 from fleetlake.sources.bulk_text import read_bulk_text
 from fleetlake.sources.csv_files import write_csv
 from fleetlake.sources.files import SharedPath
@@ -20,6 +21,7 @@ from fleetlake.sources.timed import ALL_TIME, Span, TimedTable
 from fleetlake.sources.workspace import output_folder, shared_folder
 from fleetlake.streaming.log_files import tail_log_files
 from tests.support import assert_rows, physical_plan, stored
+from tests.test_streams import forget_last_commit
 
 
 def test_a_failed_or_refused_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -152,6 +154,42 @@ def test_following_growing_log_files_gives_the_lines_of_the_finished_files(spark
     assert_rows(read_log_files(spark, str(root)), expected)
 
 
+def test_renaming_truncating_and_a_repeated_batch_lose_and_repeat_no_line(spark, tmp_path):
+    log = tmp_path / "logs" / "db" / "app.log"
+    log.parent.mkdir(parents=True)
+
+    def write(*lines):
+        with log.open("a") as file:
+            file.writelines(f"{line}\n" for line in lines)
+
+    def follow():
+        return tail_log_files(spark, str(tmp_path / "logs"), str(tmp_path / "out"))
+
+    write("banner", "a1")
+    follow()
+    write("a2")
+    log.rename(f"{log}.1")
+    write("banner", "b1", "b2", "b3")
+    follow()
+    forget_last_commit(tmp_path / "out")
+    write("b4")
+    log.with_suffix(".log.1").rename(f"{log}.2")
+    log.with_suffix(".log.1").write_bytes(log.read_bytes())
+    log.with_suffix(".log.3.gz").write_text("made up, and not to be read\n")
+    log.write_text("banner\nc1\n")
+
+    # The repeated batch knows only the files that it had, so the end of the copied one is found by the batch after it.
+    offsets = [0, 7, 10, 0, 7, 10, 13, 0, 7, 16]
+    lines = zip(range(1, 11), offsets, "banner a1 a2 banner b1 b2 b3 banner c1 b4".split(), strict=True)
+    assert_rows(follow(), [("db", "app.log", *line) for line in lines])
+
+
+def test_tasks_get_addresses_that_pyarrow_knows_and_others_are_refused():
+    assert task_files._for_arrow("s3a://bucket/logs") == "s3://bucket/logs"
+    with pytest.raises(ValueError, match="tasks cannot open"):
+        task_files.locate("ftp://host/logs")
+
+
 def test_reading_a_latest_table_shuffles_only_the_keys_that_were_merged(spark, tmp_path):
     table = LatestTable(SharedPath(spark, str(tmp_path)), ["key"], ["version"])
     table.replace(spark.range(1000).selectExpr("id AS key", "1 AS version"))
