@@ -1,10 +1,13 @@
-"""The exact k nearest points on the globe, at any distance, for any number of origins.
+"""The exact k nearest points on the globe or in a plane, at any distance, for any number of origins.
 
 Targets are summarised in nested cells of three-dimensional space, which has neither poles nor a date line. Every
 origin descends through the cells by joins, and at each depth keeps only those that can still hold one of its k
 nearest. It thus meets a few dozen cells per depth, whether it stands in a crowded centre or on another continent.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +27,42 @@ FEW = 64
 RANK_DECIMALS = 6
 
 
-def _in_space(points: DataFrame) -> DataFrame:
-    lon, lat = F.radians("lon"), F.radians("lat")
-    return points.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
+@dataclass(frozen=True)
+class Surface:
+    """Where points with a `lon` and a `lat` lie.
+
+    `place` puts a point into the cube from -1 to 1 so that nearer points stay nearer, up to a `tie_margin`.
+    `distance` takes the coordinates of two points, and distances with the same `rank` tie.
+    """
+
+    place: Callable[[Column, Column], tuple[Column, Column, Column]]
+    distance: Callable[[Column, Column, Column, Column], Column]
+    rank: Callable[[Column], Column]
+    tie_margin: float
+
+    def in_space(self, points: DataFrame) -> DataFrame:
+        return points.withColumns(dict(zip(AXES, self.place(F.col("lon"), F.col("lat")), strict=True)))
+
+
+def _on_sphere(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
+    lon, lat = F.radians(lon), F.radians(lat)
+    return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+
+
+# Degrees, and distances in kilometres.
+GLOBE = Surface(
+    _on_sphere, distance_km, lambda km: F.round(km, RANK_DECIMALS), 2 * 10.0**-RANK_DECIMALS / EARTH_RADIUS_KM
+)
+
+
+def grid_plane(extent: int) -> Surface:
+    """A plane of integer coordinates from -`extent` to `extent`. Distances are squared, which keeps them exact."""
+    return Surface(
+        lambda x, y: (x / extent, y / extent, F.lit(0.0)),
+        lambda x1, y1, x2, y2: (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1),
+        lambda squared: squared,
+        1e-3 / extent,
+    )
 
 
 def _cell(depth: int) -> Column:
@@ -64,13 +100,12 @@ def _summarise(targets: DataFrame, above: int, depth: int) -> DataFrame:
     return cells.agg(F.count("*").alias("targets"), *bounds)
 
 
-def _promising(candidates: DataFrame, k: int) -> DataFrame:
+def _promising(candidates: DataFrame, k: int, tie_margin: float) -> DataFrame:
     """Keep the cells whose nearest corner is no farther from the origin than its k-th target can be."""
     nearest = F.sqrt(F.expr(" + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in AXES)))
     farthest = F.sqrt(F.expr(" + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in AXES)))
     outwards = Window.partitionBy("origin_id").orderBy("farthest")
     everything = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tie_margin = 2 * 10.0**-RANK_DECIMALS / EARTH_RADIUS_KM
     return (
         candidates.withColumn("farthest", farthest)
         .withColumn("enough", F.sum("targets").over(outwards) >= k)
@@ -79,25 +114,25 @@ def _promising(candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
-def nearest_points(origins: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """Rows of `origin_id`, `place`, `target_id` and `distance_km`, from two tables of an id, `lon` and `lat`.
+def nearest_points(origins: DataFrame, targets: DataFrame, k: int, surface: Surface = GLOBE) -> DataFrame:
+    """Rows of `origin_id`, `place`, `target_id` and `distance`, from two tables of an id, `lon` and `lat`.
 
     Ties go to the smaller target id.
     """
     # Of the targets on one spot, only the k with the smallest ids can ever be chosen.
     contenders = top_per_group(targets.select("target_id", "lon", "lat"), ["lon", "lat"], ["target_id"], k)
-    targets = materialize(_in_space(contenders))
+    targets = materialize(surface.in_space(contenders))
     depths, target_count = _plan_descent(targets)
 
     origins = spread(materialize(origins.select(*ORIGIN)), "origin_id")
-    frontier, above = _in_space(origins).withColumn("cell", _cell(0)), 0
+    frontier, above = surface.in_space(origins).withColumn("cell", _cell(0)), 0
     for depth, cell_count in depths.items():
         children = frontier.join(broadcast_if_few(_summarise(targets, above, depth), cell_count), "cell")
-        frontier, above = _promising(children, k).select(*ORIGIN, *AXES, F.col("child").alias("cell")), depth
+        frontier = _promising(children, k, surface.tie_margin).select(*ORIGIN, *AXES, F.col("child").alias("cell"))
+        above = depth
 
     leaves = targets.select(_cell(above).alias("cell"), "target_id", F.struct("lon", "lat").alias("target"))
-    met = frontier.join(broadcast_if_few(leaves, target_count), "cell").select(
-        *ORIGIN, "target_id", distance_km("lon", "lat", "target.lon", "target.lat").alias("distance_km")
-    )
-    nearest_first = [F.round("distance_km", RANK_DECIMALS), "target_id"]
-    return top_per_group(met, ["origin_id"], nearest_first, k).select("origin_id", "place", "target_id", "distance_km")
+    distance = surface.distance(*map(F.col, ("lon", "lat", "target.lon", "target.lat"))).alias("distance")
+    met = frontier.join(broadcast_if_few(leaves, target_count), "cell").select(*ORIGIN, "target_id", distance)
+    nearest_first = [surface.rank(F.col("distance")), "target_id"]
+    return top_per_group(met, ["origin_id"], nearest_first, k).select("origin_id", "place", "target_id", "distance")

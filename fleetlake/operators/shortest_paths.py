@@ -1,112 +1,125 @@
-"""Cheapest routes from one origin through a directed network of any size.
+"""Cheapest routes through a directed network of any size.
 
 Relaxing one edge per Spark job would take as many jobs as the longest route has edges. Instead the edges are cut into
-tiles of neighbours. A pass works on the frontier alone: the tiles that have just been told of a better cost spread it
-over their own edges, and a join hands what they improve to the next tiles. Passes follow the tiles crossed, not the
-edges, and each stores only its own improvements.
+tiles of neighbours, which are stored once and never shuffled again. A pass works on the frontier alone: the tiles that
+have just been told of a better cost are read, spread it over their own edges, and tell the next tiles what they have
+improved at the nodes that they share. Passes follow the tiles crossed, not the edges, and serve all searches at once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.joins import look_up
+from fleetlake.operators.joins import broadcast_if_fits, spread
+from fleetlake.operators.network_tiles import Tile
 from fleetlake.operators.paths import follow_links
 from fleetlake.operators.ranking import first_per_group, number_rows
-from fleetlake.sources.workspace import materialize
+from fleetlake.sources import task_files
+from fleetlake.sources.files import SharedPath
+from fleetlake.sources.workspace import Scratch, materialize, shuffle_partitions
 
 # There is a tile for every core, but never fewer than MIN_TILES, nor one with more than MAX_TILE_EDGES.
 MIN_TILES = 4
 MAX_TILE_EDGES = 250_000
+# A tile that very many searches cross is shared among tasks, in lots of this many.
+SEARCHES_PER_LOT = 1024
 PASSES_PER_COMPACTION = 16
 
 _LABEL = ["node", "cost", "hops", "via", "parent"]
-_FOUND_SCHEMA = "node bigint, cost double, hops bigint, via bigint, parent bigint, found_in bigint, tiles array<bigint>"
-
-
-def _least_per_node(nodes: np.ndarray, *order: np.ndarray) -> np.ndarray:
-    """For each distinct node, the position of its entry that comes first in `order`."""
-    positions = np.lexsort([*reversed(order), nodes])
-    return positions[np.unique(nodes[positions], return_index=True)[1]]
-
-
-def _improve_tile(labels: pa.Table, edges: pa.Table) -> pa.Table:
-    """The labels that a tile's edges make better than the known ones. All edges of a frontier are relaxed at once."""
-    edges = edges.sort_by([("source", "ascending"), ("edge_id", "ascending")])
-    ends = [edges["source"].to_numpy(), edges["target"].to_numpy(), labels["node"].to_numpy()]
-    nodes = np.unique(np.concatenate(ends))
-    source, target, labelled = (np.searchsorted(nodes, end) for end in ends)
-    weight, first_edge = edges["weight"].to_numpy(), np.searchsorted(source, np.arange(len(nodes) + 1))
-
-    told_cost, told_hops, is_news = (labels[name].to_numpy() for name in ("cost", "hops", "is_news"))
-    best = _least_per_node(labelled, told_cost, told_hops, is_news)
-    cost, hops, last_edge = np.full(len(nodes), np.inf), np.full(len(nodes), 2**62), np.full(len(nodes), -1)
-    cost[labelled[best]], hops[labelled[best]] = told_cost[best], told_hops[best]
-
-    frontier = labelled[best[is_news[best]]]
-    while len(frontier):
-        degrees = first_edge[frontier + 1] - first_edge[frontier]
-        edge = np.repeat(first_edge[frontier + 1] - degrees.cumsum(), degrees) + np.arange(degrees.sum())
-        reached, new_cost, new_hops = target[edge], cost[source[edge]] + weight[edge], hops[source[edge]] + 1
-        is_better = (new_cost < cost[reached]) | ((new_cost == cost[reached]) & (new_hops < hops[reached]))
-        best = _least_per_node(reached, new_cost, new_hops)
-        best = best[is_better[best]]
-        frontier = reached[best]
-        cost[frontier], hops[frontier], last_edge[frontier] = new_cost[best], new_hops[best], edge[best]
-
-    improved = np.flatnonzero(last_edge >= 0)
-    via = edges.take(last_edge[improved])
-    found = {"node": nodes[improved], "cost": cost[improved], "hops": hops[improved], "via": via["edge_id"]}
-    onward_tiles = via["target_tiles"].cast(pa.list_(pa.int64()))
-    return pa.table({**found, "parent": via["source"], "found_in": via["tile"], "tiles": onward_tiles})
-
-
-def _tiled(edges: DataFrame, locality: Sequence[Column]) -> DataFrame:
-    """Add each edge's `tile`, and the `target_tiles` in which edges lead on from its target."""
-    numbered = number_rows(edges, [*locality, "source", "target", "edge_id", "weight"], "edge_no")
-    tile_count = max(edges.sparkSession.sparkContext.defaultParallelism, MIN_TILES)
-    edges_per_tile = min(numbered.count() // tile_count + 1, MAX_TILE_EDGES)
-    tiles = numbered.select(*edges.columns, F.ceil(F.col("edge_no") / edges_per_tile).alias("tile"))
-    exits = tiles.groupBy(F.col("source").alias("target")).agg(F.collect_set("tile").alias("target_tiles"))
-    return materialize(look_up(tiles, exits, ["target"], "left", salt_by="edge_id"))
+_FOUND_SCHEMA = """
+    search bigint, node bigint, cost double, hops bigint, via bigint, parent bigint, trail array<bigint>,
+    found_in bigint, tiles array<bigint>"""
+
+
+def _lot() -> Column:
+    return F.floor(F.col("search") / SEARCHES_PER_LOT).alias("lot")
+
+
+class Network:
+    """Edges stored by tile in a new `folder`, which must be one that `fleetlake.sources.task_files` can open.
+
+    `edges` has the integers `edge_id`, `source` and `target` and a non-negative `weight`. Sorting them by `locality`, a
+    function of their source, should keep neighbours together. Tiles are equal in size, so a hub may fill several.
+    """
+
+    def __init__(self, edges: DataFrame, locality: Sequence[Column], folder: SharedPath) -> None:
+        self.folder, self.uri = folder, task_files.uri_of(folder)
+        self.edges = number_rows(edges, [*locality, "source", "target", "edge_id", "weight"], "edge_no")
+        self.edge_count = self.edges.count()
+        tile_count = max(edges.sparkSession.sparkContext.defaultParallelism, MIN_TILES)
+        edges_per_tile = min(self.edge_count // tile_count + 1, MAX_TILE_EDGES)
+        tiled = self.edges.select(*edges.columns, F.ceil(F.col("edge_no") / edges_per_tile).alias("tile"))
+        ends = tiled.select(F.explode(F.array("source", "target")).alias("node"), "tile")
+        nodes = ends.groupBy("node").agg(F.collect_set("tile").alias("tiles"))
+        self.store("edges", tiled)
+        self.nodes = self.store("nodes", nodes.withColumn("tile", F.explode("tiles")))
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Keep a table with a folder for each `tile`, from which tasks read the rows of theirs."""
+        spread(rows, "tile").write.partitionBy("tile").parquet(str(self.folder / name))
+        return rows.sparkSession.read.schema(rows.schema).parquet(str(self.folder / name))
+
+    def improve(self, labels: DataFrame, tasks: int, everywhere: bool = False) -> DataFrame:
+        """One pass: see `Tile.improvements`. Only the labels are shuffled, and only their tiles are read."""
+        uri, is_aimed = self.uri, "goal" in labels.columns
+
+        def improve_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number, lot = (value.as_py() for value in key)
+            yield from Tile(uri, number, lot < 0, is_aimed).improvements(pa.Table.from_batches(batches), everywhere)
+
+        lots = labels.withColumn("lot", _lot()).repartition(tasks, "tile", "lot").groupBy("tile", "lot")
+        return lots.applyInArrow(improve_tile, _FOUND_SCHEMA)
+
+    def explore(self, starts: DataFrame, aims: DataFrame | None = None) -> DataFrame:
+        """All labels that each `search`, from its `node`, gives to each `tile` at the nodes that tiles share.
+
+        `aims` has for each search a `goal`, its `goal_marks` and a `limit`; the network must then have stored `marks`.
+        The goals get labels too, and every label a `trail`: the origin, and then each tile with the node where it ends.
+        """
+        aims, trail = aims and broadcast_if_fits(aims), F.concat("trail", F.array("found_in", "node"))
+        no_edge = "bigint(NULL) AS via", "bigint(NULL) AS parent"
+        nothing_yet = "0D AS cost", "0L AS hops", *no_edge, "array(node) AS trail"
+        messages = starts.join(self.nodes, "node").selectExpr("search", "node", *nothing_yet, "tile", "true AS is_news")
+        heard: list[DataFrame] = []
+        while True:
+            messages = materialize(messages)
+            # One number per tile at most.
+            news = messages.where("is_news")
+            active, lots = news.agg(F.collect_set("tile"), F.approx_count_distinct(F.xxhash64("tile", _lot()))).first()
+            if not active:
+                return reduce(DataFrame.union, heard, messages)
+            labels = messages.join(aims, "search") if aims else messages
+            for earlier in heard:
+                labels = labels.unionByName(earlier, allowMissingColumns=True)
+            tasks = min(lots, max(len(active), shuffle_partitions(self.folder.spark)))
+            found = self.improve(labels.where(F.col("tile").isin(active)), tasks)
+
+            heard.append(messages.withColumn("is_news", F.lit(False)))
+            if len(heard) == PASSES_PER_COMPACTION:
+                known = reduce(DataFrame.union, heard)
+                heard = [materialize(first_per_group(known, ["tile", "search", "node"], ["cost", "hops"]))]
+            # A tile also tells itself what it has found, so that it never offers anything worse.
+            told = found.withColumns({"tile": F.explode("tiles"), "trail": trail if aims else F.col("trail")})
+            messages = told.selectExpr("search", *_LABEL, "trail", "tile", "tile != found_in AS is_news")
 
 
 def shortest_paths(edges: DataFrame, origin: DataFrame, locality: Sequence[Column]) -> DataFrame:
     """Every reachable `node` with its least `cost`, and the `hops`, last edge `via` and `parent` of such a route.
 
-    `edges` has the integers `edge_id`, `source` and `target` and a non-negative `weight`; `origin` has one `node`.
-    Sorting the edges by `locality`, a function of their source, should keep neighbours together. Tiles are equal in
-    size, so the edges of a hub may fill several. Of equally cheap routes the one with fewer hops wins, so `parent`
-    never leads in a circle.
+    `origin` has one `node`; see `Network` for the rest. Once the costs at the shared nodes stand, one more pass fills
+    in the insides of all tiles.
     """
-    tiles = _tiled(edges, locality)
-    first_tiles = origin.join(tiles, F.col("node") == F.col("source"), "left").select("node", "tile").distinct()
-    no_edge = "bigint(NULL) AS via", "bigint(NULL) AS parent"
-    messages = first_tiles.selectExpr("node", "0D AS cost", "0L AS hops", *no_edge, "tile", "tile > 0 AS is_news")
-    heard: list[DataFrame] = []
-    while True:
-        messages = materialize(messages)
-        # One number per tile at most.
-        active = messages.where("is_news").agg(F.collect_set("tile")).first()[0]
-        known = reduce(DataFrame.union, heard, messages)
-        if not active:
-            return materialize(first_per_group(known, ["node"], ["cost", "hops", "via"]).select(*_LABEL))
-        # The alias lets Spark tell this side's `tile` from that of the edges.
-        sides = known.selectExpr("tile AS tile", "node", "cost", "hops", "is_news"), tiles
-        frontier = (side.where(F.col("tile").isin(active)).repartition(len(active), "tile") for side in sides)
-        labels, own_edges = (side.groupBy("tile") for side in frontier)
-        found = labels.cogroup(own_edges).applyInArrow(_improve_tile, _FOUND_SCHEMA)
-
-        heard.append(messages.withColumn("is_news", F.lit(False)))
-        if len(heard) == PASSES_PER_COMPACTION:
-            heard = [materialize(first_per_group(reduce(DataFrame.union, heard), ["tile", "node"], ["cost", "hops"]))]
-        # A tile also tells itself what it has found, so that it never offers anything worse.
-        recipients = F.explode(F.array_union(F.array("found_in"), F.coalesce("tiles", F.array())))
-        messages = found.withColumn("tile", recipients).selectExpr(*_LABEL, "tile", "tile != found_in AS is_news")
+    spark = edges.sparkSession
+    start = materialize(origin.selectExpr("0L AS search", "node", "0D AS cost", "0L AS hops"))
+    with Scratch(spark, "network") as scratch:
+        network = Network(edges, locality, scratch.new_folder())
+        shared = network.explore(start.select("search", "node"))
+        inside = network.improve(shared.withColumn("is_news", F.lit(True)), shuffle_partitions(spark), everywhere=True)
+        labels = shared[_LABEL].union(inside[_LABEL]).unionByName(start.drop("search"), allowMissingColumns=True)
+        return materialize(first_per_group(labels, ["node"], ["cost", "hops", "via"]))
 
 
 def route_to(labels: DataFrame, destination: Column) -> DataFrame:

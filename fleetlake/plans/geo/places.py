@@ -65,7 +65,7 @@ def nearest_pois(spark: SparkSession, data_dir: str, category: str = "restaurant
     vehicles = last_fixes(read_fixes(spark, data_dir)).withColumnRenamed("vehicle_id", "origin_id")
     places = points(spark, data_dir, "poi").where((F.col("category") == category) & F.col("is_active"))
     nearest = nearest_points(vehicles, places.withColumnRenamed("feature_id", "target_id"), count)
-    return nearest.withColumnsRenamed({"origin_id": "vehicle_id", "target_id": "feature_id"})
+    return nearest.withColumnsRenamed({"origin_id": "vehicle_id", "target_id": "feature_id", "distance": "distance_km"})
 
 
 @job

@@ -1,19 +1,24 @@
 """The road network. Roads join where their ends snap to the same point of a grid, and nowhere in between."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
 from fleetlake.functions.columns import is_finite, record, rows_of
-from fleetlake.functions.geometry import snap
+from fleetlake.functions.geometry import is_on_earth, snap
+from fleetlake.operators.joins import join_dimension, look_up
+from fleetlake.operators.nearest_points import grid_plane, nearest_points
+from fleetlake.operators.pair_routes import cheapest_routes
 from fleetlake.operators.ranking import number_rows
 from fleetlake.operators.shortest_paths import route_to, shortest_paths
-from fleetlake.plans.geo.layers import features
+from fleetlake.plans.geo.layers import features, points
 from fleetlake.sources.stored import StoredTable
-from fleetlake.sources.workspace import output_folder
+from fleetlake.sources.workspace import materialize, output_folder
 
 NODES_PER_DEGREE = 10_000
 ORIGIN_X, ORIGIN_Y = -37_000, 404_200
+TOP_CARE_LEVEL = 3
+REQUEST = ["origin_id", "destination_id"]
 
 # A node is one integer that sorts like its grid coordinates: x in the upper bits, and y, made positive, in the lower.
 _Y_BITS = 21
@@ -60,19 +65,25 @@ def road_topology(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return edges.read().select("feature_id", "source_node", "target_node", "source_degree", "target_degree")
 
 
-def _fastest_routes(roads: DataFrame, origin_x: int, origin_y: int) -> DataFrame:
+def _open_directions(roads: DataFrame) -> DataFrame:
     source, target = F.col("source"), F.col("target")
     directions = rows_of(
         record(source=source, target=target, weight=F.col("cost_min")),
         record(source=target, target=source, weight=F.col("reverse_cost_min")),
     )
     is_open = is_finite("weight") & (F.col("weight") >= 0)
-    edges = roads.select(F.col("feature_id").alias("edge_id"), directions).where(is_open)
+    return roads.select(F.col("feature_id").alias("edge_id"), directions).where(is_open)
+
+
+def _squares() -> list[Column]:
+    """Ever smaller squares of the map, so that a tile of the edges sorted by them is one compact region."""
+    return [F.shiftright(axis, bits) for bits in (18, 16, 14, 12, 10, 8) for axis in _coordinates("source")]
+
+
+def _fastest_routes(roads: DataFrame, origin_x: int, origin_y: int) -> DataFrame:
     dx, dy = F.col("node_x") - origin_x, F.col("node_y") - origin_y
     origin = _with_coordinates(_road_ends(roads)).orderBy(dx * dx + dy * dy, "node").limit(1)
-    # Ever smaller squares of the map, so that a tile of the sorted edges is one compact region.
-    squares = [F.shiftright(axis, bits) for bits in (18, 16, 14, 12, 10, 8) for axis in _coordinates("source")]
-    return _with_coordinates(shortest_paths(edges, origin, squares))
+    return _with_coordinates(shortest_paths(_open_directions(roads), origin, _squares()))
 
 
 @job
@@ -106,3 +117,68 @@ def road_route(
         destination = (F.col("node_x") == to_x) & (F.col("node_y") == to_y)
     steps = route_to(routes, destination).where("step > 0")
     return steps.selectExpr("step", "via AS road", "node_x", "node_y", "cost AS minutes").orderBy("step")
+
+
+def _at_nearest_nodes(requests: DataFrame, roads: DataFrame) -> DataFrame:
+    """Each request with the nodes `source` and `target` that are nearest to its two places on the grid."""
+
+    def cell(end: str) -> Column:
+        lon, lat = F.col(f"{end}_lon"), F.col(f"{end}_lat")
+        return F.when(is_on_earth(lon, lat), _node_at(record(lon=lon, lat=lat)))
+
+    def on_grid(pairs: DataFrame, role: str) -> DataFrame:
+        return _road_ends(pairs).dropna().distinct().select("node", *_coordinates("node")).toDF(role, "lon", "lat")
+
+    cells = materialize(requests.select(*REQUEST, cell("origin").alias("source"), cell("destination").alias("target")))
+    plane = grid_plane(180 * NODES_PER_DEGREE)
+    nearest = nearest_points(on_grid(cells, "origin_id"), on_grid(roads, "target_id"), 1, plane)
+    nearest = materialize(nearest.select("origin_id", "target_id"))
+    for end, other in (("source", "destination_id"), ("target", "origin_id")):
+        moved = look_up(cells, nearest.toDF(end, "node"), [end], "left", salt_by=other)
+        cells = moved.drop(end).withColumnRenamed("node", end)
+    return cells
+
+
+def route_requests(spark: SparkSession, data_dir: str, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Answer all requests in one run: the least `minutes` of each, and the `road_ids` of such a route in driving order.
+
+    A request has an `origin_id`, `origin_lon` and `origin_lat`, and the same for its `destination`. A place uses the
+    nearest node, however far. Equal nodes give 0 and no roads; without a route, or a place on the earth, both are null.
+    The table `route_steps` gets every route road by road, with name, category, minutes and the minutes so far.
+    """
+    roads = materialize(_snapped_roads(spark, data_dir))
+    placed = materialize(_at_nearest_nodes(requests, roads).withColumn("request", F.xxhash64(*REQUEST)))
+    routes = cheapest_routes(_open_directions(roads), placed, _squares())
+    answered = look_up(placed, routes, ["source", "target"], "left", salt_by="request")
+
+    driven = answered.select(*REQUEST, "request", F.posexplode(F.arrays_zip("edge_ids", "weights"))).selectExpr(
+        *REQUEST, "request", "pos + 1 AS step", "col.edge_ids AS road_id", "col.weights AS minutes"
+    )
+    names = features(spark, data_dir, "road").selectExpr("feature_id AS road_id", "feature_name AS name", "category")
+    so_far = F.sum("minutes").over(Window.partitionBy(*REQUEST).orderBy("step")).alias("minutes_so_far")
+    StoredTable(output_folder(spark, out_dir, "routes") / "route_steps").replace(
+        join_dimension(driven, names, ["road_id"], "request").select(
+            *REQUEST, "step", "road_id", "name", "category", "minutes", so_far
+        )
+    )
+    return answered.selectExpr(*REQUEST, "cost AS minutes", "edge_ids AS road_ids")
+
+
+@job
+def transfer_routes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests_path: str | None = None, choices: int = 2
+) -> DataFrame:
+    """The fastest routes from each smaller hospital to the `choices` nearest ones of the top care level.
+
+    `requests_path` names a Parquet table of other origins and destinations to route instead; see `route_requests`.
+    """
+    if requests_path:
+        return route_requests(spark, data_dir, spark.read.parquet(requests_path), out_dir)
+    hospitals = points(spark, data_dir, "hospital")
+    smaller = hospitals.where(F.col("care_level") < TOP_CARE_LEVEL).select("feature_id", "lon", "lat")
+    top = hospitals.where(F.col("care_level") == TOP_CARE_LEVEL).select("feature_id", "lon", "lat")
+    nearest = nearest_points(smaller.toDF("origin_id", "lon", "lat"), top.toDF("target_id", "lon", "lat"), choices)
+    requests = nearest.selectExpr("origin_id", "target_id AS destination_id")
+    for end, places in (("origin", smaller), ("destination", top)):
+        requests = requests.join(places.toDF(f"{end}_id", f"{end}_lon", f"{end}_lat"), f"{end}_id")
+    return route_requests(spark, data_dir, requests, out_dir)

@@ -12,7 +12,8 @@ import pytest
 
 from fleetlake.catalog import plain_sql
 from fleetlake.operators import joins, nearest_points, spatial_join
-from fleetlake.operators.shortest_paths import _improve_tile, shortest_paths
+from fleetlake.operators.network_tiles import Tile
+from fleetlake.operators.shortest_paths import shortest_paths
 from fleetlake.operators.simplify import simplify_lines
 from fleetlake.plans.geo import exchange, places, roads, vehicles, zones
 from fleetlake.sources.tables import literal_table
@@ -270,11 +271,12 @@ def test_routes_cross_many_tiles_past_a_hub_and_free_cycles(spark, monkeypatch):
 
 
 def test_no_task_is_given_more_than_a_part_of_even_a_small_network(spark, monkeypatch):
-    def improve_small_tile(labels, edges, improve=_improve_tile):
-        assert len(edges) <= 3
-        return improve(labels, edges)
+    def small_tile(*place):
+        tile = Tile(*place)
+        assert len(tile.edge_id) <= 3
+        return tile
 
-    monkeypatch.setattr("fleetlake.operators.shortest_paths._improve_tile", lambda a, b: improve_small_tile(a, b))
+    monkeypatch.setattr("fleetlake.operators.shortest_paths.Tile", small_tile)
     chain = spark.range(8).selectExpr("id AS edge_id", "id AS source", "id + 1 AS target", "0.5D AS weight")
     labels = shortest_paths(chain, spark.range(1).toDF("node"), [])
     assert sorted(labels.select("node", "cost").collect()) == [(node, node / 2) for node in range(9)]
