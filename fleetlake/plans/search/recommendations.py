@@ -4,16 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.operators.vector_index import REACH, neighbour_graph
+from fleetlake.operators.vector_index import neighbour_graph
 from fleetlake.operators.vector_search import Ranking, mean_vectors, nearest
 from fleetlake.plans.search.records import as_items, records_of
+from fleetlake.sources.stored import ControlTable
+from fleetlake.sources.workspace import output_folder
 
 
 @job
-def similar_products(spark: SparkSession, data_dir: str, count: int = 5, reach: float = REACH) -> DataFrame:
-    """For every product, the most similar other products: nearly all of the true ones, and all with a `reach` of 1."""
-    neighbours = neighbour_graph(as_items(records_of(spark, data_dir, "product")), count, reach)
-    return neighbours.selectExpr("query_id AS product_id", "item_id AS similar_id", "place", "similarity")
+def similar_products(
+    spark: SparkSession, data_dir: str, count: int = 5, reach: float | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """For every product, the most similar other products: over 95% of the true ones, and all with a `reach` of 1.
+
+    By default the search is widened until a sample shows that recall. The table `report` gets the reach and the recall.
+    """
+    graph = neighbour_graph(as_items(records_of(spark, data_dir, "product")), count, reach)
+    report = ControlTable(output_folder(spark, out_dir, "similar-products") / "report")
+    report.upsert(reach=graph.reach, recall=graph.recall)
+    return graph.links.selectExpr("query_id AS product_id", "item_id AS similar_id", "place", "similarity")
 
 
 @job

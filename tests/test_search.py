@@ -239,6 +239,26 @@ def test_the_full_reach_makes_the_neighbours_exact(spark, sample):
     ) == 1
 
 
+def test_vectors_without_clusters_keep_their_recall_because_a_short_reach_is_widened(spark, tmp_path):
+    chance, kinds = np.random.default_rng(0), ["product"] * 3000 + ["document"] * 3000 + ["search"] * 200
+    rotation = np.linalg.qr(chance.standard_normal((384, 10)))[0].T
+    vectors = (chance.standard_normal((len(kinds), 10)) @ rotation).astype(np.float32)
+    records = [dict(record_id=key, kind=kind, embedding=vectors[key]) for key, kind in enumerate(kinds)]
+    data_dir, out_dir = add_rows(tmp_path, "vector_records", records), tmp_path / "out"
+    products, documents, searches = (Collection(data_dir, kind) for kind in ("product", "document", "search"))
+
+    among_products, to_documents = products.unit @ products.unit.T, searches.unit @ documents.unit.T
+    np.fill_diagonal(among_products, -np.inf)
+    similar = recommendations.similar_products(spark, data_dir, out_dir=str(tmp_path / "similar")).collect()
+    recall = recall_of(similar, products, products, among_products)
+    assert 0.96 < recall == pytest.approx(float(control_values(spark, tmp_path / "similar/report")["recall"]), abs=0.01)
+    kept = indexing.vector_index_upkeep(spark, data_dir, str(out_dir)).collect()
+    assert recall_of(kept, searches, documents, to_documents) == 1
+    widened = indexing.indexed_search(spark, data_dir, str(out_dir), reach=0.25).collect()
+    assert recall_of(widened, searches, documents, to_documents) > 0.95
+    assert control_values(spark, out_dir / "report")["reach"] == "0.5"
+
+
 def test_similar_products_are_nearly_all_true_neighbours(spark, data_dir):
     products = Collection(data_dir, "product")
     cosine = products.unit @ products.unit.T
