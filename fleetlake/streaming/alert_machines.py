@@ -1,7 +1,8 @@
 """The life of an alert, and of a group of alerts, as keyed state machines. Times are epoch microseconds."""
 
+import math
 from collections import Counter, deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -103,36 +104,39 @@ class GroupWatch(KeyedMachine):
     """Checks the alerts of one name on one instance `first_wait` after the first one fires, and then `every` so often.
 
     Its input is the output of `AlertLife`, whose late samples it passes on. It emits a row for each check at which
-    other alerts fire than at the one before. The state is only their number and the changes since.
+    other alerts fire than at the one before, or at which nothing has been told for the name's time in `repeat_after`.
+    The state is only the number of alerts that were last told, and the changes since.
     """
 
     keys = ["instance", "alert_name"]
-    state_schema = "next_check bigint, firing bigint, times array<bigint>, alerts array<string>, signs array<int>"
+    state_schema = "told_at bigint, firing bigint, times array<bigint>, alerts array<string>, signs array<int>"
     output_schema = """
         reason string, at bigint, firing bigint, added bigint, removed bigint,
         rule_no int, labels string, sample_value double"""
 
-    def __init__(self, first_wait: timedelta, every: timedelta) -> None:
-        if first_wait < timedelta() or every <= timedelta():
-            raise ValueError("the first wait must not be negative, and the interval must be positive")
+    def __init__(self, first_wait: timedelta, every: timedelta, repeat_after: Mapping[str, timedelta]) -> None:
+        if first_wait < timedelta() or min([every, *repeat_after.values()]) <= timedelta():
+            raise ValueError("the first wait must not be negative, and the intervals must be positive")
         self.first_wait, self.every = first_wait // MICROSECOND, every // MICROSECOND
+        self.repeat_after = {name: length // MICROSECOND for name, length in repeat_after.items()}
 
     def advance(self, key: tuple, state: tuple | None, arrivals: Iterable[pd.DataFrame], clock: int) -> Step:
-        next_check, firing, *unreported = state or (None, 0, [], [], [])
-        changes, rows = list(zip(*unreported, strict=True)), []
+        told_at, firing, *untold = state or (None, 0, [], [], [])
+        changes, rows = list(zip(*untold, strict=True)), []
         for row in (row for transitions in arrivals for row in transitions.itertuples()):
             if row.state == LATE:
                 rows.append((LATE, row.at, None, None, None, row.rule_no, row.labels, row.sample_value))
             else:
                 changes.append((row.at, f"{row.rule_no} {row.labels}", 1 if row.state == "firing" else -1))
 
-        changes = deque(sorted(changes))
-        while changes:
-            # A check that follows no change has nothing to tell, so the next one of interest is worked out directly.
-            changed_at = changes[0][0]
-            check = changed_at + ((next_check - changed_at) % self.every if firing else self.first_wait)
+        changes, patience = deque(sorted(changes)), self.repeat_after.get(key[1], math.inf)
+        while changes or (firing and patience < math.inf):
+            # Most checks have nothing to tell, so the next one that may have is worked out directly.
+            due = min(changes[0][0] if changes else math.inf, told_at + patience if firing else math.inf)
+            check = due + ((told_at - due) % self.every if firing else self.first_wait)
             if check >= clock:
-                return Step(rows, (next_check, firing, *map(list, zip(*changes, strict=True))), check + 1)
+                untold = ([change[field] for change in changes] for field in range(3))
+                return Step(rows, (told_at, firing, *untold), check + 1)
             net = Counter()
             while changes and changes[0][0] <= check:
                 _, alert, sign = changes.popleft()
@@ -140,7 +144,10 @@ class GroupWatch(KeyedMachine):
             added, removed = len(+net), len(-net)
             if added or removed:
                 reason = "new" if not firing else "changed" if firing + added - removed else "resolved"
-                firing += added - removed
-                rows.append((reason, check, firing, added, removed, None, None, None))
-            next_check = check + self.every
-        return Step(rows, (next_check, firing, [], [], []) if firing else None)
+            elif firing and check >= told_at + patience:
+                reason = "repeat"
+            else:
+                continue
+            told_at, firing = check, firing + added - removed
+            rows.append((reason, check, firing, added, removed, None, None, None))
+        return Step(rows, (told_at, firing, [], [], []) if firing else None)

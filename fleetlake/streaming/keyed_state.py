@@ -31,13 +31,19 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # The last moment that the clock can show, which lies in the year 2262.
 _LAST_TICK = (2**63 - 1) // 1000
 
 
 def stateful_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session with the state store that timers need."""
-    return session_copy(spark, _STATE_STORE)
+    """A copy of the session with the state store that timers need.
+
+    Every shuffle partition is a store that each batch opens and commits, and adaptive execution cannot merge them. So
+    unless the session has set their number, there is one per core. A stream keeps the number that it first had.
+    """
+    partitions = spark.conf.getAll.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    return session_copy(spark, {**_STATE_STORE, _PARTITIONS: partitions})
 
 
 def with_clock(stream: DataFrame, time: str, max_delay: timedelta) -> DataFrame:

@@ -19,6 +19,7 @@ from fleetlake.sources.files import SharedPath
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.workspace import materialize, output_folder
 from fleetlake.streaming.alert_machines import LATE, AlertLife, GroupWatch
+from fleetlake.streaming.alerts import REPEAT_AFTER
 from fleetlake.streaming.keyed_state import stateful_session, with_clock
 from fleetlake.streaming.runner import ONE_PASS, Pace, run_stream, without_rows
 
@@ -107,15 +108,19 @@ def alert_group_updates_stream(
     max_delay_seconds: float = 0,
     group_wait_seconds: float = 30,
     group_interval_seconds: float = 300,
+    repeat: bool = False,
 ) -> DataFrame:
     """Append to `outbox` an update whenever alerts have joined or left a group, or the group has cleared.
 
     A group is the alerts of one name on one instance. It is checked `group_wait_seconds` after its first alert fires
     and then every `group_interval_seconds`, until a check finds nothing firing. An alert that comes and goes between
-    two checks is never told. The other options are those of `alert_transitions_stream`.
+    two checks is never told. With `repeat`, a group that does not change is told again after an hour if it can be
+    critical, and else after four. The other options are those of `alert_transitions_stream`.
     """
     rules = RuleSet.load(spark, rules_path) if rules_path else ALERT_RULES
-    watch = GroupWatch(timedelta(seconds=group_wait_seconds), timedelta(seconds=group_interval_seconds))
+    most_urgent_last = sorted(((REPEAT_AFTER[rule.severity], rule.alert_name) for rule in rules.rules), reverse=True)
+    repeat_after = {name: length for length, name in most_urgent_last if repeat}
+    watch = GroupWatch(timedelta(seconds=group_wait_seconds), timedelta(seconds=group_interval_seconds), repeat_after)
     lives = _alert_lives(spark, data_dir, rules, pace, timedelta(seconds=max_delay_seconds))
     updates = watch.run(lives.where(F.col("state").isin("firing", "resolved", LATE)).drop("active_at", "reason"))
 

@@ -1,5 +1,6 @@
 """Live alerts equal a plain state machine, whatever the batches and restarts, and set late samples aside."""
 
+import itertools
 import json
 import random
 from datetime import timedelta
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetlake.catalog import all_jobs
-from fleetlake.streaming.alert_machines import AlertLife
+from fleetlake.streaming.alert_machines import AlertLife, GroupWatch
 from fleetlake.streaming.live_alerts import alert_group_updates_stream, alert_transitions_stream
 from fleetlake.streaming.runner import Pace
 from tests.examples import at
@@ -62,6 +63,43 @@ def test_an_alerts_life_does_not_depend_on_batches_or_on_disorder_within_the_del
     assert found == plain_life(samples, hold, 63)
 
 
+def plain_updates(flips: dict[str, set[int]], wait: int, every: int, patience: int, now: int) -> list[tuple]:
+    """The updates of a group whose alerts start and stop firing at the given minutes, checked minute by minute."""
+    updates, present, told, check = [], set(), set(), None
+    for minute in range(now):
+        present ^= {alert for alert, minutes in flips.items() if minute in minutes}
+        if check is None and present:
+            check = minute + wait
+        if minute == check:
+            reason = "repeat" if present == told else "new" if not told else "changed" if present else "resolved"
+            if present != told or (present and minute >= updates[-1][1] + patience):
+                updates.append((reason, minute, len(present), len(present - told), len(told - present)))
+            told, check = set(present), minute + every if present else None
+    return updates
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.dictionaries(st.sampled_from("abc"), st.sets(st.integers(0, 50))),
+    st.tuples(st.integers(0, 3), st.integers(1, 6), st.integers(1, 99)),
+    st.sets(st.integers(1, 69)),
+)
+def test_a_groups_updates_equal_checking_every_minute_wherever_the_batches_end(flips, timing, batch_ends):
+    wait, every, patience = (timedelta(minutes=minutes) for minutes in timing)
+    machine, state, wake, found = GroupWatch(wait, every, {"Hot": patience}), None, None, []
+    changes = [
+        dict(at=minute * MINUTE_MICROS, labels=alert, state=["firing", "resolved"][number % 2], rule_no=0)
+        for alert, minutes in flips.items()
+        for number, minute in enumerate(sorted(minutes))
+    ]
+    for clock, end in itertools.pairwise(minute * MINUTE_MICROS for minute in [0, *sorted(batch_ends), 70, 70]):
+        batch = [change for change in changes if clock <= change["at"] < end]
+        if batch or (wake is not None and wake <= clock):
+            rows, state, wake = machine.advance(("db", "Hot"), state, [pd.DataFrame(batch)], clock)
+            found += [(reason, time // MINUTE_MICROS, *rest[:3]) for reason, time, *rest in rows]
+    assert found == plain_updates(flips, *timing, 70)
+
+
 @pytest.mark.parametrize("name", ["alert_transitions_stream", "alert_group_updates_stream"])
 def test_open_alerts_survive_a_restart_and_a_repeat(checksummed, tmp_path_factory, side_by_side, request, name):
     def check(name):
