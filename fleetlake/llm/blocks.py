@@ -1,45 +1,53 @@
 """Corpus-wide look-ups for every word or shingle of every text, without shuffling the texts.
 
 A plain join would shuffle one row per occurrence, there and back, and pile the frequent ones into single tasks.
-Instead the texts are stored once, in blocks. Each block asks about its distinct items only, in one parcel per hash
-bucket; each bucket answers all blocks at once; and the answers travel to where their block lies, because the stored
-table is bucketed by block. A frequent item thus costs one entry per block.
+Instead the texts are stored once, in blocks. Each block asks about its distinct items only; each hash bucket
+answers all blocks at once; and the replies travel to where their block lies, because the stored table is bucketed by
+block. A frequent item thus costs one entry per block, and the entries travel in `fleetlake.llm.parcels`.
 """
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetlake.llm.ragged import ROW_BYTES, as_objects, offsets_of
+from fleetlake.llm.parcels import MAX_FAN_OUT, PARCELS, Butterfly, pack, unpack
+from fleetlake.llm.ragged import ROW_BYTES, offsets_of
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.workspace import INTERMEDIATE_PARQUET, shuffle_partitions
 
 # A bucket answers for the items of about this much text.
 TEXT_BYTES_PER_BUCKET = 16 << 20
 
-_PARCELS = "block bigint, bucket bigint, parcel binary"
+_ADDRESS = (("block", pa.int64()), ("bucket", pa.int32()))
+# 2 ** 64 divided by the golden ratio, for multiplicative hashing.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
-Ask = Callable[[pa.RecordBatch, int], Sequence[bytes]]
-Answer = Callable[[Sequence[bytes]], Sequence[bytes]]
-Conclude = Callable[[pa.RecordBatch, Sequence[bytes]], pa.Table]
 
+@dataclass(frozen=True)
+class Inquiry:
+    """What blocks ask of the whole corpus. A question has the columns of `question`, and its reply is of type `reply`.
 
-def _pack(blocks: np.ndarray | int, buckets: np.ndarray, parcels: Sequence[bytes]) -> pa.Table:
-    packed = pa.array(map(zstandard.ZstdCompressor(level=1).compress, parcels), pa.binary())
-    return pa.table({"block": np.full(len(packed), blocks), "bucket": buckets, "parcel": packed})
-
+    - `ask(block, buckets)` gives the columns of a block's questions, after one of their buckets, which must ascend.
+    - `answer(questions)` is given all questions of one bucket, and gives an array of their replies.
+    - `conclude(block, buckets, replies)` is given the same block again, and the replies in the order in which it asked.
+      It gives rows of `result`.
+    """
 
-def _unpack(parcels: pa.Table) -> list[bytes]:
-    return list(map(zstandard.ZstdDecompressor().decompress, as_objects(parcels["parcel"])))
+    question: pa.Schema
+    reply: pa.DataType
+    result: str
+    ask: Callable[[pa.RecordBatch, int], Sequence[np.ndarray | pa.Array]]
+    answer: Callable[[pa.RecordBatch], np.ndarray | pa.Array]
+    conclude: Callable[[pa.RecordBatch, int, pa.Array], pa.Table]
 
 
 def _in_order(block: pa.Table) -> pa.RecordBatch:
@@ -86,29 +94,56 @@ def attach_to_blocks(blocks: DataFrame, notes: DataFrame, name: str, keep_all: b
     return blocks.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(attach, schema)
 
 
-def consult_corpus(
-    texts: DataFrame, folder: SharedPath, block_bytes: int, ask: Ask, answer: Answer, conclude: Conclude, schema: str
-) -> DataFrame:
-    """Run one round of questions and answers over rows of `doc_id` and `text`, which are stored in the new `folder`.
+def _home(blocks: np.ndarray, network: Butterfly) -> np.ndarray:
+    """The station at which each block's questions set out, and towards which its replies travel."""
+    return (blocks.view(np.uint64) * _SCATTER >> 33).view(np.int64) % network.stations
 
-    - `ask(block, buckets)` gives one parcel for each bucket.
-    - `answer(parcels)` is given a bucket's parcels from all blocks, and gives one in return for each.
-    - `conclude(block, parcels)` is given the same block again, and its answers in bucket order. It gives rows of
-      `schema`.
-    """
-    blocks = store_in_blocks(texts.select("doc_id", "text"), folder, block_bytes)
-    total_bytes = blocks.agg(F.sum("size")).first()[0] or 0
-    buckets = max(shuffle_partitions(texts.sparkSession), total_bytes // TEXT_BYTES_PER_BUCKET)
 
-    def ask_buckets(block: pa.Table) -> pa.Table:
-        return _pack(block["block"][0].as_py(), np.arange(buckets), ask(_in_order(block), buckets))
+def _towards_buckets(network: Butterfly, here: int, hop: int, questions: pa.RecordBatch) -> pa.Table:
+    return pack(questions, network.next_stations(here, questions["bucket"].to_numpy(), hop))
+
 
-    def answer_blocks(questions: pa.Table) -> pa.Table:
-        return _pack(questions["block"].to_numpy(), questions["bucket"].to_numpy(), answer(_unpack(questions)))
+def _towards_blocks(network: Butterfly, here: int, hop: int, replies: pa.RecordBatch) -> pa.Table:
+    blocks = replies["block"].to_numpy()
+    return pack(replies, blocks if hop == network.hops else network.next_stations(here, _home(blocks, network), hop))
 
-    def use_answers(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return conclude(_in_order(block), _unpack(answers.sort_by("bucket")))
 
-    questions = blocks.groupBy("block").applyInArrow(ask_buckets, _PARCELS)
-    answers = questions.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(answer_blocks, _PARCELS)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(use_answers, schema)
+def _relayed(parcels: DataFrame, network: Butterfly, schema: pa.Schema, send: Callable[..., pa.Table]) -> DataFrame:
+    """Parcels that have made their first hop, after all the others."""
+
+    def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda arrived: send(network, arrived["station"][0].as_py(), hop, unpack(arrived, schema))
+
+    for hop in range(2, network.hops + 1):
+        parcels = network.at_stations(parcels).applyInArrow(relay(hop), PARCELS)
+    return parcels
+
+
+def consult_corpus(texts: DataFrame, folder: SharedPath, block_bytes: int, inquiry: Inquiry) -> DataFrame:
+    """Run an inquiry over rows of `doc_id` and `text`, which are stored in the new `folder`."""
+    blocks = store_in_blocks(texts.select("doc_id", "text"), folder, block_bytes)
+    total_bytes = blocks.agg(F.sum("size")).first()[0] or 0
+    busy = min(shuffle_partitions(texts.sparkSession), MAX_FAN_OUT)
+    network = Butterfly.with_at_least(max(busy, total_bytes // TEXT_BYTES_PER_BUCKET))
+    question_schema = pa.schema([*_ADDRESS, *inquiry.question])
+    reply_schema = pa.schema([*_ADDRESS, ("reply", inquiry.reply)])
+
+    def ask(block: pa.Table) -> pa.Table:
+        columns, number = inquiry.ask(_in_order(block), network.stations), block["block"][:1].to_numpy()
+        questions = pa.record_batch([number.repeat(len(columns[0])), *columns], question_schema)
+        return _towards_buckets(network, _home(number, network)[0], 1, questions)
+
+    def answer(arrived: pa.Table) -> pa.Table:
+        questions = unpack(arrived, question_schema)
+        replies = pa.record_batch([questions["block"], questions["bucket"], inquiry.answer(questions)], reply_schema)
+        return _towards_blocks(network, arrived["station"][0].as_py(), 1, replies)
+
+    def conclude(block: pa.Table, arrived: pa.Table) -> pa.Table:
+        replies = unpack(arrived, reply_schema)
+        replies = replies["reply"].take(np.argsort(replies["bucket"].to_numpy(), kind="stable"))
+        return inquiry.conclude(_in_order(block), network.stations, replies)
+
+    asked = _relayed(blocks.groupBy("block").applyInArrow(ask, PARCELS), network, question_schema, _towards_buckets)
+    answered = network.at_stations(asked).applyInArrow(answer, PARCELS)
+    answered = _relayed(answered, network, reply_schema, _towards_blocks)
+    return blocks.groupBy("block").cogroup(answered.groupBy("station")).applyInArrow(conclude, inquiry.result)

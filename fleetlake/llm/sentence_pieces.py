@@ -9,7 +9,7 @@ to, and its ids are joined back to each position where it stands.
 import itertools
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,19 +21,15 @@ from sentencepiece import SentencePieceProcessor
 
 from fleetlake.functions.columns import ColumnOrName
 from fleetlake.llm import ragged
-from fleetlake.llm.blocks import consult_corpus
+from fleetlake.llm.blocks import Inquiry, consult_corpus
 from fleetlake.llm.corpus import texts_of
+from fleetlake.llm.intermediates import intermediate_folder
 from fleetlake.llm.ragged import BATCH_BYTES
-from fleetlake.sources.workspace import output_folder
 
 MARKER = "▁"
 BLOCK_BYTES = 16 << 20
 WORDS_PER_CALL = 20_000
 
-# Bytes that occur in no UTF-8 text and a number that is no id: they end each word and its ids inside a parcel.
-_END_OF_WORD = b"\xff"
-_END_OF_IDS = -1
-
 # In the protocol-buffer format a later field overrides an earlier one. Appended to a model, this normalizer_spec
 # (field 3) empties precompiled_charsmap (2), and turns off add_dummy_prefix (3) and remove_extra_whitespaces (4).
 _NO_NORMALISATION = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
@@ -56,17 +52,20 @@ def _marked_words(texts: pa.Array, model: bytes) -> ragged.Chunks:
 
 
 def _by_bucket(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that groups distinct words by their bucket, and the offsets of the buckets in it."""
+    """The order that groups distinct words by their bucket, and their buckets in that order."""
     bucket = np.fromiter(map(zlib.crc32, ragged.as_objects(words)), np.int64, len(words)) % buckets
-    return np.argsort(bucket, kind="stable"), ragged.offsets_of(np.bincount(bucket, minlength=buckets))
+    order = np.argsort(bucket, kind="stable")
+    return order, bucket[order].astype(np.int32)
 
 
-def _segment(words: Sequence[bytes], model: bytes) -> Iterator[bytes]:
+def _segment(words: pa.Array, model: bytes) -> Iterator[pa.Array]:
+    """The ids of each word as the bytes of 32-bit integers, some thousands of words at a time."""
     processor = SentencePieceProcessor(model_proto=model + _NO_NORMALISATION)
     for start in range(0, len(words), WORDS_PER_CALL):
-        found = processor.encode([word.decode() for word in words[start : start + WORDS_PER_CALL]], num_threads=1)
-        ended = np.fromiter((token for ids in found for token in (*ids, _END_OF_IDS)), np.int32)
-        yield from ragged.as_objects(ragged.binary_array(ended, ragged.offsets_of([len(ids) + 1 for ids in found])))
+        some = ragged.as_objects(words.slice(start, WORDS_PER_CALL).cast(pa.string()))
+        found = processor.encode(some.tolist(), num_threads=1)
+        ids = np.fromiter(itertools.chain.from_iterable(found), np.int32)
+        yield ragged.binary_array(ids, ragged.offsets_of(list(map(len, found))))
 
 
 def _decode(ids: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
@@ -87,34 +86,29 @@ def encode_pieces(docs: DataFrame, model_file: str | Path, round_trip: bool = Fa
     model = Path(model_file).read_bytes()
     _require_word_bound_pieces(model)
 
-    def list_words(block: pa.RecordBatch, buckets: int) -> list[bytes]:
+    def list_words(block: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, pa.Array]:
         distinct = _marked_words(block["text"], model).distinct
-        order, offsets = _by_bucket(distinct, buckets)
-        words = ragged.as_objects(distinct.take(order))
-        return [_END_OF_WORD.join([*words[start:end], b""]) for start, end in itertools.pairwise(offsets)]
+        order, bucket = _by_bucket(distinct, buckets)
+        return bucket, distinct.take(order)
 
-    def segment_bucket(parcels: Sequence[bytes]) -> list[bytes]:
-        asked = [parcel.split(_END_OF_WORD)[:-1] for parcel in parcels]
-        distinct = list(dict.fromkeys(itertools.chain.from_iterable(asked)))
-        table = dict(zip(distinct, _segment(distinct, model), strict=True))
-        return [b"".join(map(table.__getitem__, words)) for words in asked]
+    def segment_bucket(questions: pa.RecordBatch) -> pa.Array:
+        table = questions["word"].dictionary_encode()
+        return pa.concat_arrays(_segment(table.dictionary, model)).take(table.indices)
 
-    def join_by_position(block: pa.RecordBatch, parcels: Sequence[bytes]) -> pa.Table:
+    def join_by_position(block: pa.RecordBatch, buckets: int, word_ids: pa.Array) -> pa.Table:
         words = _marked_words(block["text"], model)
-        order, _ = _by_bucket(words.distinct, len(parcels))
-        ended = np.frombuffer(b"".join(parcels), np.int32)
-        counts = np.diff(np.flatnonzero(ended == _END_OF_IDS), prepend=-1) - 1
-        word_ids = ragged.binary_array(ended[ended != _END_OF_IDS], ragged.offsets_of(counts))
+        order, _ = _by_bucket(words.distinct, buckets)
         data, offsets = words.substitute(word_ids.take(np.argsort(order)))
         ids = ragged.list_array(data.view(np.int32), offsets // 4)
         decoded = {"decoded": _decode(ids, SentencePieceProcessor(model_proto=model))} if round_trip else {}
         encoded = pa.record_batch({"doc_id": block["doc_id"], "ids": ids, **decoded})
         return pa.Table.from_batches(map(encoded.__getitem__, ragged.slices_of_weight(np.diff(offsets), BATCH_BYTES)))
 
-    folder = output_folder(docs.sparkSession, None, "sentence-pieces")
-    steps = list_words, segment_bucket, join_by_position
+    folder = intermediate_folder(docs.sparkSession, "sentence-pieces")
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
-    return consult_corpus(texts_of(docs), folder, BLOCK_BYTES, *steps, schema)
+    steps = list_words, segment_bucket, join_by_position
+    inquiry = Inquiry(pa.schema({"word": pa.binary()}), pa.binary(), schema, *steps)
+    return consult_corpus(texts_of(docs), folder, BLOCK_BYTES, inquiry)
 
 
 def decode_pieces(ids: ColumnOrName, model_file: str | Path) -> Column:

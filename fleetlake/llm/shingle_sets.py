@@ -1,7 +1,6 @@
 """The sets of word shingles of a corpus, in one global order: rarest first."""
 
 import itertools
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from fleetlake.llm import ragged
-from fleetlake.llm.blocks import consult_corpus
+from fleetlake.llm.blocks import Inquiry, consult_corpus
 from fleetlake.llm.hashing import combine, sliding, word_hashes
 from fleetlake.sources.files import SharedPath
 
@@ -43,13 +42,11 @@ def _counters(shingles: np.ndarray, buckets: int) -> np.ndarray:
     return (shingles >> 32) % buckets << 32 | shingles & 0xFFFFFFFF
 
 
-def _add_up(parcels: Sequence[bytes]) -> list[bytes]:
-    asked = [np.frombuffer(parcel, np.uint32).reshape(2, -1) for parcel in parcels]
-    counters, counts = np.hstack(asked)
-    _, which = np.unique(counters, return_inverse=True)
-    _, bit_lengths = np.frexp(np.bincount(which, counts))
-    ends = np.cumsum([part.shape[1] for part in asked])
-    return [part.tobytes() for part in np.split(bit_lengths.astype(np.uint8)[which], ends[:-1])]
+def _add_up(questions: pa.RecordBatch) -> np.ndarray:
+    """The bit length of each counter's total."""
+    _, which = np.unique(questions["counter"].to_numpy(), return_inverse=True)
+    _, bit_lengths = np.frexp(np.bincount(which, questions["count"].to_numpy()))
+    return bit_lengths.astype(np.uint8)[which]
 
 
 def ordered_shingle_sets(texts: DataFrame, width: int, min_shared_percent: int, folder: SharedPath) -> DataFrame:
@@ -59,15 +56,14 @@ def ordered_shingle_sets(texts: DataFrame, width: int, min_shared_percent: int,
     `tokens`, and a `digest` that is equal for equal sets. For all others the two are null.
     """
 
-    def count_block(block: pa.RecordBatch, buckets: int) -> list[bytes]:
+    def count_block(block: pa.RecordBatch, buckets: int) -> list[np.ndarray]:
         counters, counts = np.unique(_counters(_shingles(block["text"], width)[0], buckets), return_counts=True)
-        bounds = np.searchsorted(counters, np.arange(1, buckets) << 32)
-        return [part.tobytes() for part in np.split(np.stack([counters, counts]).astype(np.uint32), bounds, axis=1)]
+        return [(counters >> 32).astype(np.int32), counters.astype(np.uint32), counts.astype(np.uint32)]
 
-    def order_sets(block: pa.RecordBatch, parcels: Sequence[bytes]) -> pa.Table:
+    def order_sets(block: pa.RecordBatch, buckets: int, bit_lengths: pa.Array) -> pa.Table:
         shingles, offsets = _shingles(block["text"], width)
-        _, which = np.unique(_counters(shingles, len(parcels)), return_inverse=True)
-        frequency = np.frombuffer(b"".join(parcels), np.uint8)[which]
+        _, which = np.unique(_counters(shingles, buckets), return_inverse=True)
+        frequency = bit_lengths.to_numpy()[which]
         sizes, shared = np.diff(offsets), np.diff(ragged.offsets_of(frequency > 1)[offsets])
         tokens, digests = [None] * len(sizes), [None] * len(sizes)
         for doc in np.flatnonzero((100 * shared >= min_shared_percent * sizes) & (sizes > 0)):
@@ -84,4 +80,6 @@ def ordered_shingle_sets(texts: DataFrame, width: int, min_shared_percent: int,
         )
 
     schema = "doc_id bigint, n_shingles bigint, digest binary, tokens array<bigint>"
-    return consult_corpus(texts, folder, BLOCK_BYTES, count_block, _add_up, order_sets, schema)
+    question = pa.schema({"counter": pa.uint32(), "count": pa.uint32()})
+    inquiry = Inquiry(question, pa.uint8(), schema, count_block, _add_up, order_sets)
+    return consult_corpus(texts, folder, BLOCK_BYTES, inquiry)
