@@ -24,7 +24,6 @@ from fleetlake.llm import ragged
 from fleetlake.llm.blocks import Inquiry, consult_corpus
 from fleetlake.llm.corpus import texts_of
 from fleetlake.llm.intermediates import intermediate_folder
-from fleetlake.llm.ragged import BATCH_BYTES
 
 MARKER = "▁"
 BLOCK_BYTES = 16 << 20
@@ -51,6 +50,12 @@ def _marked_words(texts: pa.Array, model: bytes) -> ragged.Chunks:
     return ragged.Chunks(data, offsets, is_marker & ~np.roll(is_marker, 1))
 
 
+def _in_batches(block: pa.RecordBatch, model: bytes) -> Iterator[tuple[pa.Array, ragged.Chunks]]:
+    """The ids and the marked words of a block's documents, a few at a time, which keeps the working arrays small."""
+    for batch in ragged.small_batches([block], "text"):
+        yield batch["doc_id"], _marked_words(batch["text"], model)
+
+
 def _by_bucket(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that groups distinct words by their bucket, and their buckets in that order."""
     bucket = np.fromiter(map(zlib.crc32, ragged.as_objects(words)), np.int64, len(words)) % buckets
@@ -87,7 +92,7 @@ def encode_pieces(docs: DataFrame, model_file: str | Path, round_trip: bool = Fa
     _require_word_bound_pieces(model)
 
     def list_words(block: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, pa.Array]:
-        distinct = _marked_words(block["text"], model).distinct
+        distinct = pc.unique(pa.chunked_array([words.distinct for _, words in _in_batches(block, model)]))
         order, bucket = _by_bucket(distinct, buckets)
         return bucket, distinct.take(order)
 
@@ -96,13 +101,17 @@ def encode_pieces(docs: DataFrame, model_file: str | Path, round_trip: bool = Fa
         return pa.concat_arrays(_segment(table.dictionary, model)).take(table.indices)
 
     def join_by_position(block: pa.RecordBatch, buckets: int, word_ids: pa.Array) -> pa.Table:
-        words = _marked_words(block["text"], model)
-        order, _ = _by_bucket(words.distinct, buckets)
-        data, offsets = words.substitute(word_ids.take(np.argsort(order)))
-        ids = ragged.list_array(data.view(np.int32), offsets // 4)
-        decoded = {"decoded": _decode(ids, SentencePieceProcessor(model_proto=model))} if round_trip else {}
-        encoded = pa.record_batch({"doc_id": block["doc_id"], "ids": ids, **decoded})
-        return pa.Table.from_batches(map(encoded.__getitem__, ragged.slices_of_weight(np.diff(offsets), BATCH_BYTES)))
+        batches, processor = list(_in_batches(block, model)), SentencePieceProcessor(model_proto=model)
+        table = pa.concat_arrays([words.distinct for _, words in batches]).dictionary_encode()
+        asked_as = np.argsort(_by_bucket(table.dictionary, buckets)[0])[table.indices.to_numpy()]
+        bounds = itertools.pairwise(ragged.offsets_of([len(words.distinct) for _, words in batches]))
+        encoded = []
+        for (doc_ids, words), (start, end) in zip(batches, bounds, strict=True):
+            data, offsets = words.substitute(word_ids.take(asked_as[start:end]))
+            ids = ragged.list_array(data.view(np.int32), offsets // 4)
+            decoded = {"decoded": _decode(ids, processor)} if round_trip else {}
+            encoded.append(pa.record_batch({"doc_id": doc_ids, "ids": ids, **decoded}))
+        return pa.Table.from_batches(encoded)
 
     folder = intermediate_folder(docs.sparkSession, "sentence-pieces")
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
