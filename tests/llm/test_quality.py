@@ -171,6 +171,11 @@ def test_a_score_exactly_at_the_threshold_is_predicted_good(spark):
     docs, no_labels = documents(spark, {1: CLEAN}), table(spark, [], "doc_id bigint, quality int")
     for threshold, predicted in ((0.5, 1), (math.nextafter(0.5, 1), 0)):
         assert_rows(classify_quality(docs, no_labels, threshold)["score", "predicted"], [(0.5, predicted)])
+    # Two good labels among eight equal texts, with the one of each kind that is always added, make three in ten.
+    learnt = [key for key in range(20) if zlib.crc32(str(key).encode()) % 5][:8]
+    labels = table(spark, [(key, int(key in learnt[:2])) for key in learnt], "doc_id bigint, quality int")
+    row = classify_quality(documents(spark, dict.fromkeys(learnt, CLEAN)), labels).first()
+    assert row.score == pytest.approx(0.3) and row.predicted == (row.score >= 0.3)
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1), (1, 1), (2, None), (3, 7), (None, 0)], 2 / 3)])
