@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.joins import broadcast_if_fits, spread
+from fleetlake.operators.joins import broadcast_if_few, broadcast_if_fits, spread
 from fleetlake.operators.network_tiles import Tile
 from fleetlake.operators.paths import follow_links
 from fleetlake.operators.ranking import first_per_group, number_rows
@@ -26,7 +26,7 @@ MIN_TILES = 4
 MAX_TILE_EDGES = 250_000
 # A tile that very many searches cross is shared among tasks, in lots of this many.
 SEARCHES_PER_LOT = 1024
-PASSES_PER_COMPACTION = 16
+PASSES_PER_COMPACTION = 8
 
 _LABEL = ["node", "cost", "hops", "via", "parent"]
 _FOUND_SCHEMA = """
@@ -86,16 +86,15 @@ class Network:
         heard: list[DataFrame] = []
         while True:
             messages = materialize(messages)
-            # One number per tile at most.
-            news = messages.where("is_news")
-            active, lots = news.agg(F.collect_set("tile"), F.approx_count_distinct(F.xxhash64("tile", _lot()))).first()
-            if not active:
+            news = messages.where("is_news").select("tile", "search")
+            count, lots = news.agg(F.count("*"), F.approx_count_distinct(F.xxhash64("tile", _lot()))).first()
+            if not count:
                 return reduce(DataFrame.union, heard, messages)
             labels = messages.join(aims, "search") if aims else messages
-            for earlier in heard:
-                labels = labels.unionByName(earlier, allowMissingColumns=True)
-            tasks = min(lots, max(len(active), shuffle_partitions(self.folder.spark)))
-            found = self.improve(labels.where(F.col("tile").isin(active)), tasks)
+            if heard:
+                labels = labels.unionByName(reduce(DataFrame.union, heard), allowMissingColumns=True)
+            frontier = labels.join(broadcast_if_few(news, count), news.columns, "left_semi")
+            found = self.improve(frontier, min(lots, shuffle_partitions(self.folder.spark)))
 
             heard.append(messages.withColumn("is_news", F.lit(False)))
             if len(heard) == PASSES_PER_COMPACTION:

@@ -45,14 +45,14 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("term"), buckets)
 
 
-def _plans(asked: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+def _plans(asked: DataFrame, rarities: DataFrame, postings: DataFrame, k: int) -> DataFrame:
     """For each `term` that can bring a hit: the `query_id`, and all the query's `terms`, the most promising first."""
     best = top_per_group(postings.select("term", "weight"), ["term"], [F.desc("weight")], k).groupBy("term")
     extremes = best.agg(F.max("weight").alias("first"), F.expr(f"max(weight) FILTER (WHERE place = {k}) AS kth"))
     in_query = Window.partitionBy("query_id")
     weakest_first = in_query.orderBy("most", "term")
     return (
-        look_up(asked, extremes, ["term"], salt_by="query_id")
+        look_up(asked, extremes.join(rarities, "term"), ["term"], salt_by="query_id")
         .withColumn("most", F.col("rarity") * F.col("first"))
         .withColumn("assured", or_else(F.max(F.col("rarity") * F.col("kth")).over(in_query), 0.0))
         .withColumn("with_weaker", F.sum("most").over(weakest_first))
@@ -88,26 +88,30 @@ class TextIndex:
         )
 
     def _about(self, wanted: DataFrame, totals: Row) -> DataFrame:
-        """At least the stored rows about the terms in `wanted`."""
-        buckets = {f"bucket={number}" for number in wanted.agg(F.collect_set(_bucket(totals.buckets))).first()[0]}
+        """The stored rows about the terms in `wanted`."""
+        distinct = wanted.select("term").distinct().withColumn("bucket", _bucket(totals.buckets))
+        named = dict(distinct.take(MAX_PUSHED_TERMS + 1))
+        are_few = len(named) <= MAX_PUSHED_TERMS
+        numbers = named.values() if are_few else distinct.agg(F.collect_set("bucket")).first()[0]
+        buckets = {f"bucket={number}" for number in numbers}
         rows = self.table.read(lambda partition: partition.partition("/")[2] in buckets)
-        named = [term for (term,) in wanted.select("term").distinct().take(MAX_PUSHED_TERMS + 1)]
-        return rows.where(F.col("term").isin(named)) if len(named) <= MAX_PUSHED_TERMS else rows
+        if are_few:
+            return rows.where(F.col("term").isin(*named))
+        return look_up(rows, distinct.select("term"), ["term"], "left_semi", salt_by="item_id")
 
     def contenders(self, queries: DataFrame, k: int) -> DataFrame:
         """The `matched_terms` and `score` of every item that may be among the best `k` of a query."""
         totals = self.table.read(lambda partition: partition.startswith("kind=totals")).first()
-        wanted = materialize(queries.select("query_id", F.explode(terms("text")).alias("term")))
+        wanted = queries.select("query_id", F.explode(terms("text")).alias("term"))
         stored, holders, frequency = self._about(wanted, totals), F.col("items"), F.col("frequency")
         rarity = F.log(1 + (totals["items"] - holders + 0.5) / (holders + 0.5))
         relative_length = F.try_divide(F.col("length") * float(totals["items"]), F.lit(totals["length"] or 0))
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
         weight = (SATURATION + 1) * frequency / (frequency + damping)
 
-        relevant = look_up(stored, wanted.select("term").distinct(), ["term"], "left_semi", salt_by="item_id")
-        postings = relevant.where("kind = 'posting'").select("term", "item_id", weight.alias("weight"))
-        rarities = relevant.where("kind = 'term'").select("term", rarity.alias("rarity"))
-        plans = _plans(look_up(wanted, rarities, ["term"], salt_by="query_id"), postings, k)
+        postings = stored.where("kind = 'posting'").select("term", "item_id", weight.alias("weight"))
+        rarities = stored.where("kind = 'term'").select("term", rarity.alias("rarity"))
+        plans = _plans(wanted, rarities, postings, k)
 
         # Postings are shuffled by item, once, so even a term that is in every item is spread over all tasks.
         weights = F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("weights")
