@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import every_label, let, record
 from fleetlake.functions.json import contains, parse_pattern
-from fleetlake.session import session_copy
+from fleetlake.session import handed_back, session_copy
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import read_table
-from fleetlake.sources.workspace import output_folder
+from fleetlake.sources.workspace import materialize, output_folder
 
 SAVED_PATTERNS = {
     "gateway": '{"payment": {"pasarela": "pagolin", "moneda": "EUR"}}',
@@ -80,4 +80,4 @@ def json_containment_search(
     documents = StoredTable(output_folder(session, out_dir, "order-documents") / "documents")
     if reload or not documents.exists():
         documents.replace(order_documents(read_table(session, data_dir, "shop_orders")))
-    return search_documents(documents.read(), wanted)
+    return handed_back(materialize(search_documents(documents.read(), wanted)), spark)

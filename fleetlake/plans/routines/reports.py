@@ -6,7 +6,7 @@ from fleetlake.catalog import job
 from fleetlake.plans.orders.model import order_table_changes
 from fleetlake.plans.routines.definitions import register_functions
 from fleetlake.plans.security.row_policies import session_principal
-from fleetlake.session import session_copy
+from fleetlake.session import handed_back, session_copy
 
 _PRINCIPAL_ORDERS = """
     SELECT who AS principal, seen.*
@@ -30,7 +30,7 @@ def principal_order_summary(
     session = session_copy(spark)
     register_functions(session, data_dir, grants_path)
     principals = order_table_changes(session, data_dir).select(session_principal().alias("who")).distinct()
-    return session.sql(_PRINCIPAL_ORDERS, args={"status": status}, principals=principals)
+    return handed_back(session.sql(_PRINCIPAL_ORDERS, args={"status": status}, principals=principals), spark)
 
 
 @job
@@ -38,4 +38,4 @@ def vacuum_statements(spark: SparkSession, data_dir: str, min_dead_pct: float =
     """The statements, with safely quoted names, that vacuum the bloated tables of every schema in the fleet."""
     session = session_copy(spark)
     register_functions(session, data_dir)
-    return session.sql(_VACUUM_STATEMENTS, args={"min_dead_pct": min_dead_pct})
+    return handed_back(session.sql(_VACUUM_STATEMENTS, args={"min_dead_pct": min_dead_pct}), spark)

@@ -2,7 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetlake.sources.tables import literal_table
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -38,3 +40,8 @@ def session_copy(spark: SparkSession, settings: Mapping[str, str] | None = None)
         if inherited.get(name) != value:
             copy.conf.set(name, value)
     return copy
+
+
+def handed_back(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Rows that were planned in a copy of a session, as a DataFrame of the original, under whose settings they run."""
+    return literal_table(spark, [], rows.schema).limit(0).union(rows)
