@@ -5,11 +5,13 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from fleetlake.operators.reconcile import require_same_rows
+from fleetlake.operators.upserts import UpsertTable
 from fleetlake.plans.orders import paging
 from fleetlake.plans.orders.layout import QuarterlyOrders
 from fleetlake.plans.orders.reports import order_search
 from fleetlake.plans.orders.upkeep import MERGE_MODES, order_housekeeping, order_status_update, order_upsert
 from fleetlake.sources.files import SharedPath
+from fleetlake.sources.files import SharedPath
 from fleetlake.sources.tables import literal_table
 from tests.awkward import START
 from tests.support import add_rows, assert_rows, physical_plan, read_rows, stored
@@ -99,8 +101,11 @@ def test_two_runs_with_a_half_of_the_changes_each_leave_the_orders_of_one_run(sp
         add_rows(tmp_path / str(half), "shop_orders", read_rows(awkward, "shop_orders"))
         merge(spark, add_rows(tmp_path / str(half), "order_changes", changes), str(tmp_path / "in halves"))
     for table in tables:
-        orders = stored(spark, tmp_path / "in halves" / table).read()
-        require_same_rows(stored(spark, tmp_path / "at once" / table).read(), orders, table)
+        at_once, orders = (
+            UpsertTable(SharedPath(spark, str(tmp_path / run / table)), "order_id").read()
+            for run in ("at once", "in halves")
+        )
+        require_same_rows(at_once, orders, table)
         originals = [(order["order_id"], order["notes"]) for order in read_rows(awkward, "shop_orders")]
         assert_rows(orders.where("created_at IS NOT NULL").select("order_id", "notes"), originals)
 
