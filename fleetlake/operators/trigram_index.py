@@ -18,7 +18,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import every_label, or_else, record
+from fleetlake.functions.columns import every_label, or_else
 from fleetlake.operators.joins import fits_broadcast
 from fleetlake.operators.pattern_trigrams import GRAM_LENGTH, Demand, demanded_trigrams
 from fleetlake.sources.files import SharedPath
@@ -58,10 +58,10 @@ def _require_pattern(spark: SparkSession, pattern: str, what: str) -> None:
         raise ValueError(f"{what} is not a valid regular expression: {error}") from None
 
 
-def _trigrams(text: str) -> Column:
-    # Only ASCII is folded: the lower case of other letters can depend on their neighbours.
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(f"(?s)(?=(.{{{GRAM_LENGTH}}}))"), 1)
+def _terms_of(trigram: str) -> list[str]:
+    """The terms that three characters leave in the index: each three of their bytes, in hexadecimal."""
+    data = trigram.encode()
+    return [data[start : start + GRAM_LENGTH].hex().upper() for start in range(len(data) - GRAM_LENGTH + 1)]
 
 
 def _in_both(slots: Column, other_slots: Column) -> Column:
@@ -113,15 +113,19 @@ class TrigramIndex:
             self.postings.append(self._postings_of(unindexed), batch_id=self._stored_shards)
 
     def _postings_of(self, rows: DataFrame) -> DataFrame:
-        terms = {self.text: _trigrams(self.text), **{name: F.array(F.col(name).cast("string")) for name in self.labels}}
-        fields = F.array(*[record(field_no=number, terms=found) for number, found in enumerate(terms.values())])
+        # Only ASCII is folded: the lower case of other letters can depend on their neighbours.
+        folded = F.translate(self.text, string.ascii_uppercase, string.ascii_lowercase)
+        # Unlike characters, bytes can be picked by their place at no cost, however long the text is.
+        values = F.array(folded, *[F.col(label).cast("string") for label in self.labels]).cast("array<binary>")
         return (
-            rows.select("segment", "slot", F.inline(fields))
-            .select("segment", "slot", "field_no", F.explode("terms").alias("term"))
-            .where("term IS NOT NULL")
-            .groupBy("field_no", "term", "segment")
+            rows.select("segment", "slot", F.posexplode(values).alias("field_no", "bytes"))
+            .selectExpr("*", f"if(field_no = 0, {GRAM_LENGTH}, length(bytes)) AS width")
+            .where("length(bytes) >= width")
+            .selectExpr("*", "explode(sequence(1, length(bytes) - width + 1)) AS start")
+            .groupBy("field_no", F.substring("bytes", "start", "width").alias("term"), "segment")
             .agg(F.expr("bit_or(shiftleft(1L, slot)) AS slots"))
-            .select(F.get(F.lit(list(terms)), "field_no").alias("field"), "term", "segment", "slots")
+            .withColumn("field", F.get(F.lit([self.text, *self.labels]), "field_no"))
+            .selectExpr("field", "if(field_no = 0, hex(term), string(term)) AS term", "segment", "slots")
         )
 
     def candidates(self, searches: Sequence[Search]) -> DataFrame:
@@ -130,15 +134,18 @@ class TrigramIndex:
         Every search must have a label or demand some trigram.
         """
         demands = [demanded_trigrams(search.line or "") for search in searches]
-        trigrams = sorted(set().union(*(demand.trigrams for demand in demands)))
-        is_trigram = (F.col("field") == self.text) & F.col("term").isin(trigrams)
+        terms = sorted({term for demand in demands for trigram in demand.trigrams for term in _terms_of(trigram)})
+        is_trigram = (F.col("field") == self.text) & F.col("term").isin(terms)
         labelled = sorted({entry for search in searches for entry in search.labels.items()})
         is_label = [(F.col("field") == name) & F.col("term").rlike(_whole(pattern)) for name, pattern in labelled]
 
+        def slots_with(trigram: str) -> Column:
+            return reduce(_in_both, [or_else(F.col("by_trigram")[term], 0) for term in _terms_of(trigram)])
+
         def slots_left(search: Search, demand: Demand) -> Column:
             masks = [or_else(f"by_label_{labelled.index(entry)}", 0) for entry in search.labels.items()]
             if demand:
-                masks.append(demand.evaluate(lambda gram: or_else(F.col("by_trigram")[gram], 0), _in_both, _in_either))
+                masks.append(demand.evaluate(slots_with, _in_both, _in_either))
             return reduce(_in_both, masks)
 
         found = self.postings.read().where(reduce(or_, is_label, is_trigram))
