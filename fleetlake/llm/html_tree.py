@@ -2,6 +2,9 @@
 
 *Furniture* is whatever surrounds an article: menus, adverts, forms, comments and the like. Any text is accepted as a
 page, and takes time in proportion to its length, however its tags are nested or left open.
+
+Markup can make an article look like furniture, by a class such as `comments-open` or by a menu that is never closed.
+Such *doubtful* furniture is read after all if it holds the page's only headline and most of its text.
 """
 
 import html
@@ -23,7 +26,7 @@ FURNITURE_TAGS = frozenset(
     "video".split()
 )
 FURNITURE_ROLES = frozenset(
-    "navigation banner contentinfo complementary search form dialog alertdialog alert menu".split()
+    "navigation banner contentinfo complementary search form dialog alertdialog alert menu comment".split()
 )
 
 # Words in the names of classes and ids: those that mark furniture, those that mark an article, and neutral ones.
@@ -31,11 +34,14 @@ FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs crumbs pagination pager skip header "
     "masthead footer foot copyright sidebar aside widget related recommended trending share sharing social ad ads "
     "adv advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent gdpr notice "
-    "alert popup modal newsletter subscribe signup login comment comments reply replies respond discussion".split()
+    "alert popup modal newsletter subscribe signup login comment comments reply replies respond discussion "
+    "commentlist disqus adslot adsense adsbygoogle outbrain taboola".split()
 )
-ARTICLE_WORDS = frozenset("article content entry main post story text body prose".split())
+STORY_WORDS = frozenset("article entry post story".split())
+ARTICLE_WORDS = STORY_WORDS | frozenset("content main text body prose".split())
 LAYOUT_WORDS = frozenset(
-    "site page top bottom left right bar box area list block section wrap wrapper container".split()
+    "site page top bottom left right inner outer bar box area list block section panel slot unit wrap wrapper "
+    "container reader readers thread message msg".split()
 )
 
 # What a container's score is multiplied by if it is marked up as an article, is named like one, or has the headline.
@@ -60,6 +66,11 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # Classes that tell the state or the topic of an element rather than its place in the layout.
 _MODIFIER = re.compile(r"(?:has|is|with|no|js|tag|category|author)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Headings that announce what readers wrote. A bare 'Comments' may be a chapter of the article.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+|readers?'?) (?:comments?|repl(?:y|ies)|responses?)|comments ?\(\d+\)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _BLOCK_TAGS = FLOW_TAGS | CONTAINER_TAGS
@@ -74,7 +85,8 @@ class Element:
     # Characters outside and inside links, the links, and the characters weighted by nearness; furniture aside.
     prose = link_text = links = credit = 0
     name = ""
-    is_furniture = is_named_article = holds_main = holds_headline = has_headline = may_wrap_page = False
+    is_furniture = is_doubtful = is_hidden = is_named_article = may_wrap_page = False
+    holds_main = holds_h1 = holds_headline = has_headline = False
 
     def __init__(self, tag: str, attributes: str = "", parent: "Element | None" = None) -> None:
         self.tag, self.parent, self.content = tag, parent, []
@@ -83,7 +95,9 @@ class Element:
         self.is_article = tag == "article"
         self.in_article = bool(parent) and (parent.in_article or parent.is_article)
         self.in_code = tag in ("pre", "code") or bool(parent) and parent.in_code
+        self.in_main = tag == "main" or bool(parent) and parent.in_main
         self.is_furniture = tag in FURNITURE_TAGS and not (tag == "header" and self.in_article)
+        self.may_head_article = tag == "header" and self.in_main
         self.holds_main, self.may_wrap_page = tag == "main", tag == "form"
         if attributes and _TELLING.search(attributes):
             self._read({name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))})
@@ -99,20 +113,38 @@ class Element:
         marks = set() if self.in_code or self.tag in _HEADINGS else words & FURNITURE_WORDS
         if self.in_article:
             marks.discard("header")
-        is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-        is_hidden |= bool(_INVISIBLE.search(attributes.get("style", "")))
-        self.is_furniture |= bool(marks) or role in FURNITURE_ROLES or is_hidden
+        self.is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+        self.is_hidden |= bool(_INVISIBLE.search(attributes.get("style", "")))
+        is_declared = self.is_hidden or role in FURNITURE_ROLES or attributes.get("itemprop") == "comment"
+        self.is_doubtful = bool(marks and words - marks - LAYOUT_WORDS) and not (self.is_furniture or is_declared)
+        self.is_furniture |= bool(marks) or is_declared
+        if marks or is_declared:
+            self.may_head_article = marks == {"header"} and bool(words & STORY_WORDS) and not is_declared
         self.is_article |= role == "article" or attributes.get("itemprop") == "articleBody"
         self.is_named_article = not words.isdisjoint(ARTICLE_WORDS)
         self.holds_main |= role == "main"
         self.may_wrap_page |= marks == {"sidebar"} and words != marks
 
+    def _opening(self) -> "Element | str | None":
+        """The first of its content that is not white space."""
+        return next((item for item in self.content if isinstance(item, Element) or item.strip()), None)
+
+    def _announces_comments(self) -> bool:
+        heading = self._opening()
+        if not isinstance(heading, Element) or heading.tag not in _HEADINGS:
+            return False
+        title = "".join(item for item in heading.content if isinstance(item, str))
+        return bool(_COMMENTS_HEADING.fullmatch(" ".join(title.split())))
+
     def sum_up(self) -> None:
         """Decide whether this is furniture, and if not add its measures to its parent's. Its children have done so."""
         if self.tag == "a":
             self.prose, self.link_text, self.links, self.credit = 0, self.prose + self.link_text, 1, 0
-        if self.holds_main or self.may_wrap_page and self.holds_headline:
+        heads_article = self.may_head_article and self.holds_h1
+        if self.holds_main or heads_article or self.may_wrap_page and self.holds_headline:
             self.is_furniture = False
+        elif self.tag in CONTAINER_TAGS and not self.holds_h1 and self._announces_comments():
+            self.is_furniture = True
         elif self.links >= MENU_LINKS and self.block is self and self.tag != "p" and not self.is_article:
             self.is_furniture |= self.link_text >= MENU_LINK_SHARE * (self.prose + self.link_text)
         if self.is_furniture:
@@ -123,8 +155,9 @@ class Element:
         parent.links += self.links
         parent.credit += self.credit * DECAY if stands_apart else self.credit
         parent.holds_main |= self.holds_main
+        parent.holds_h1 |= self.holds_h1 or self.tag == "h1"
         parent.holds_headline |= self.holds_headline or self.tag == "h1" or self.is_article
-        parent.has_headline |= self.tag == "h1" or self.has_headline and not stands_apart
+        parent.has_headline |= self.tag == "h1" or heads_article or self.has_headline and not stands_apart
 
     @property
     def score(self) -> float:
@@ -184,16 +217,58 @@ def _elements(page: str) -> list[Element]:
         if tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
             open_by_tag[tag].append(current := element)
     add_text(page[position:])
+    while current.parent:
+        current.is_doubtful |= not current.is_hidden
+        current = current.parent
+    return elements
+
+
+def _mark_replies(article: Element) -> None:
+    """In HTML, articles that are nested after the headline and the paragraphs of another are replies to it."""
+    seen, pending = set(), [article]
+    while pending:
+        element = pending.pop()
+        if element.tag == "article" and element is not article:
+            element.is_furniture |= seen >= {"h1", "p"} and not element.is_named_article
+        elif element is article or not element.is_furniture:
+            seen.add(element.tag)
+            pending += (item for item in reversed(element.content) if isinstance(item, Element))
+
+
+def _measured(page: str, main: int | None = None) -> list[Element]:
+    """The elements with their measures. The one with the number `main` is taken to hold the main text."""
+    elements = _elements(page)
+    if main:
+        elements[main].holds_main = True
+    articles = [element for element in elements if element.tag == "article"]
+    if any(article.in_article for article in articles):
+        for article in articles:
+            _mark_replies(article)
+    for element in reversed(elements[1:]):
+        element.sum_up()
     return elements
 
 
+def _mistaken_furniture(elements: list[Element]) -> int | None:
+    """The number of the doubtful furniture that holds the article, if the rest of the page evidently does not."""
+    if elements[0].holds_h1:
+        return None
+    found, most_prose, beyond_doubt = None, elements[0].prose, set()
+    for number, element in enumerate(elements):
+        if element.parent in beyond_doubt or element.is_furniture and not element.is_doubtful:
+            beyond_doubt.add(element)
+        elif element.is_furniture and element.holds_h1 and element.prose > most_prose:
+            found, most_prose = number, element.prose
+    return found
+
+
 class Page:
     """The `blocks` of a page that lie in no furniture, in page order. The first stands for the page itself."""
 
     def __init__(self, markup: str) -> None:
-        elements = _elements(markup)
-        for element in reversed(elements[1:]):
-            element.sum_up()
+        elements = _measured(markup)
+        if main := _mistaken_furniture(elements):
+            elements = _measured(markup, main)
         for element in elements[1:]:
             element.is_furniture |= element.parent.is_furniture
         self.blocks = [element for element in elements if element.block is element and not element.is_furniture]
@@ -212,6 +287,9 @@ class Page:
         found = [block for block, level in levels.items() if level == len(steps)]
         best = max(found, key=lambda block: block.score, default=None)
         is_series = best and (best.name or best.tag in ("article", "section"))
+        if best and best.tag == "article" and best.holds_h1 and not best.name:
+            # Beside an article with a headline, those without one are replies or teasers.
+            found = [block for block in found if block.holds_h1]
         return [block for block in found if block is best or is_series and block.name == best.name]
 
 

@@ -62,7 +62,41 @@ def test_pages_worked_out_by_hand(markup, expected):
     assert alone(markup) == expected
 
 
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<main><header>HEAD</header>BODY</main>",
+        "<main><header class=site-header><h1>Site</h1></header><header>Welcome</header>HEAD BODY</main>",
+        "<div class=post><header class=entry-header>HEAD</header><div class=entry-content>BODY</div></div>",
+        "<article class='post comments-open'>HEAD BODY</article><div>Imprint</div>",
+        "<div class='wrapper header-fixed'><nav>Home</nav><div class='content ad-free'>HEAD BODY</div></div>",
+        "<nav><a href=/>Home</a><div class=story>HEAD BODY</div>",
+        "<div class=ad>Buy<article>HEAD BODY</article>",
+        "<div class=promo-card><h1>Offer</h1>OTHER</div><div>HEAD BODY</div>",
+        "<aside><div class=promo-card><h1>Offer</h1>OTHER</div></aside><div><h2>Head</h2>BODY</div>",
+        "<div><h2>Head</h2>BODY</div><div hidden><h1>Offer</h1>OTHER",
+        "<article>HEAD BODY<section> <h3>3  Comments</h3>OTHER</section><div><h3>Leave a reply</h3>OTHER</div>",
+        "<article>HEAD BODY<div id=disqus_thread>OTHER</div><ol class=commentlist><li>OTHER</ol></article>",
+        "<article>HEAD BODY<div id=reader-comments>OTHER</div><div itemprop=comment>OTHER</div></article>",
+        "<article>HEAD <ins class=adsbygoogle>Buy</ins>BODY</article><article><p>Nice</p></article>",
+        "<article>HEAD BODY<section><article>OTHER<article>OTHER</article></article></section></article>",
+        "<article>HEAD<article>BODY</article></article>",
+    ],
+)
+def test_misleading_markup_neither_hides_the_article_nor_lets_replies_in(template):
+    fields = {"HEAD": "<h1>Head</h1>", "BODY": "<p>The story begins.</p><p>It ends.</p>", "OTHER": "<p>Not this. " * 20}
+    assert alone(re.sub("|".join(fields), lambda field: fields[field[0]], template)) == (
+        "Head\n\nThe story begins.\n\nIt ends."
+    )
+
+
+def test_a_chapter_about_comments_is_part_of_the_article():
+    assert alone("<article><h1>C</h1><section><h2>Comments</h2><p>Use //.</section>") == "C\n\nComments\n\nUse //."
+
+
 def test_hostile_pages_take_linear_time():
+    assert alone("<article>" * 50_000 + "nested") == "nested"
+    assert alone("<nav>" * 50_000 + "<h1>never closed") == "never closed"
     assert alone("<div>" * 50_000 + "deep") == "deep"
     assert alone("<i><p>" + "<b>" * 50_000 + "open" + "</i>" * 50_000) == "open"
     assert alone("<p>&#" + "9" * 5000 + ";" + "<a x='" * 50_000) == "�"
