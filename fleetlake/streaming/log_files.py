@@ -3,6 +3,10 @@
 A file is known by its content, not by its name: by a fingerprint of what has been read of it. A changed file that still
 has the fingerprint known at its place has grown. One that has the fingerprint of a file that is missing from its place
 is that file, renamed or copied. Any other is new, and is read from its start.
+
+Copying a log and truncating it are two steps, and a batch may fall between them. A file such as `app.log.1` that only
+repeats the beginning of `app.log` is therefore noted as a *copy* and not read. When the original is gone the copy takes
+its place, and if it turns out to differ it is read from its start.
 """
 
 from collections.abc import Callable
@@ -24,9 +28,12 @@ from fleetlake.streaming.runner import ONE_PASS, Pace, run_stream
 
 # A file keeps the name under which it was first seen, and `file_no` counts the files that have had that name.
 _IDENTITY = [*FILE, "file_no"]
-_POSITION = [*_IDENTITY, "uri", "opening", "fingerprint", "bytes_read", "lines_read"]
+_POSITION = [*_IDENTITY, "uri", "opening", "fingerprint", "bytes_read", "lines_read", "is_copy"]
 _POSITION_SCHEMA = """
-    file_no bigint, uri string, opening binary, fingerprint binary, bytes_read bigint, lines_read bigint"""
+    file_no bigint, uri string, opening binary, fingerprint binary, bytes_read bigint, lines_read bigint,
+    is_copy boolean"""
+# The serial number or the date that rotation appends to a name.
+_ROTATION_SUFFIX = r"[._-][0-9][0-9._-]*\z"
 
 
 def _digest(of_file: Callable[..., bytes | None], *arguments: str) -> Column:
@@ -66,20 +73,58 @@ def _relocated(known: DataFrame, changed: DataFrame) -> DataFrame:
     return materialize(in_place.unionByName(missing.join(moved, _IDENTITY, "left")))
 
 
-def _positions(known: DataFrame, changed: DataFrame) -> DataFrame:
+def _relocated_with_copies(known: DataFrame, changed: DataFrame) -> DataFrame:
+    """Like `_relocated`. A copy is forgotten once it is gone or has taken the place of its original."""
+    originals, copies = _relocated(known.where("NOT is_copy"), changed), known.where("is_copy")
+    if copies.isEmpty():
+        return originals
+    remaining = _relocated(copies, changed).where("uri IS NOT NULL").join(originals, "uri", "left_anti")
+    return materialize(originals.unionByName(remaining))
+
+
+def _past_copies(positions: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Move the position of each copy to its end, and that of a file which is no copy after all back to its start."""
+    original = F.regexp_replace("uri", _ROTATION_SUFFIX, "")
+    is_rotated = original != F.col("uri")
+    is_suspect = F.expr("length > bytes_read") & (F.col("is_copy") | F.expr("bytes_read = 0") & is_rotated)
+    suspects = positions.where(is_suspect)
+    if suspects.isEmpty():
+        return positions
+    at_end = {"bytes_read": F.col("length"), "fingerprint": _digest(log_files.fingerprint_of, "length")}
+    skipped = materialize(spread(suspects, "uri").withColumns(at_end))
+    claims = skipped.where(is_rotated).withColumn("uri", original)
+    proven = _recognised(claims.join(positions.select("uri"), "uri", "left_semi"))
+    # A copy lacks what was logged after it was made, so it may end before the point to which its original was read.
+    lost = earlier.join(positions.where("uri IS NULL")[_IDENTITY], _IDENTITY, "left_semi")
+    outlived = claims.join(lost.selectExpr("uri", "opening", "bytes_read AS reached"), ["uri", "opening"])
+    copies = proven[_IDENTITY].union(outlived.where("is_copy AND length <= reached")[_IDENTITY])
+
+    # An original may have been listed as shorter than its copy. What is skipped in the one must be read in the other.
+    copied = proven.groupBy("uri").agg(F.max("bytes_read").alias("copied"))
+    others = positions.where(~or_else(is_suspect, False)).join(copied, "uri", "left")
+    at_start = {"bytes_read": F.lit(0), "fingerprint": F.lit(None), "is_copy": F.lit(False)}
+    return materialize(
+        others.withColumn("length", F.greatest("length", "copied"))
+        .drop("copied")
+        .unionByName(skipped.join(copies, _IDENTITY, "left_semi").withColumn("is_copy", F.lit(True)))
+        .unionByName(suspects.join(copies, _IDENTITY, "left_anti").withColumns(at_start))
+    )
+
+
+def _positions(earlier: DataFrame, changed: DataFrame) -> DataFrame:
     """The position of every file, known or new, with the `length` of those that have changed."""
     changed = materialize(spread(changed, "uri").withColumn("opening", _digest(log_files.opening_of)))
-    if not known.isEmpty():
-        known = _relocated(known, changed)
+    known = earlier if earlier.isEmpty() else _relocated_with_copies(earlier, changed)
     new = changed.where("opening IS NOT NULL").join(known, "uri", "left_anti").drop("length")
     same_name = Window.partitionBy(*FILE)
     carried_on = {
-        "file_no": F.coalesce("file_no", F.count("file_no").over(same_name)),
+        "file_no": F.coalesce("file_no", F.max("file_no").over(same_name) + 1, F.lit(0)),
+        "is_copy": or_else("is_copy", False),
         "bytes_read": or_else("bytes_read", 0),
         "lines_read": or_else(F.max("lines_read").over(same_name), 0),
     }
     positions = known.unionByName(new, allowMissingColumns=True).withColumns(carried_on)
-    return materialize(positions.join(changed["uri", "length"], "uri", "left"))
+    return _past_copies(materialize(positions.join(changed["uri", "length"], "uri", "left")), earlier)
 
 
 def _advanced(positions: DataFrame, lines: DataFrame) -> DataFrame:
@@ -104,7 +149,8 @@ def tail_log_files(
 
     A log may be rotated within its instance, by renaming it or by copying and truncating it. The rest of the old file
     and then the new one go on under the log's name and line numbers, while `byte_offset` starts again. A copy that is
-    seen while its original is still whole counts as a file of its own. Compressed files are ignored.
+    seen before its original is truncated adds no lines, provided that its name is the original's followed by a number
+    or a date. Compressed files are ignored.
     """
     folder = output_folder(spark, out_dir, "raw-logs")
     table = StoredTable(folder / "lines", partition_by=["kind"], sort_by=[*FILE, "line_no"])

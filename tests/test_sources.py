@@ -184,6 +184,40 @@ def test_renaming_truncating_and_a_repeated_batch_lose_and_repeat_no_line(spark,
     assert_rows(follow(), [("db", "app.log", *line) for line in lines])
 
 
+@pytest.mark.parametrize(
+    ("states", "expected"),
+    [
+        (
+            [{"log": "a b"}, {"log": "a b c", "log.1": "a"}, {"log": "x", "log.1": "a b c d"}],
+            {"log": "a b c d x"},
+        ),
+        (
+            [{"log": "a b c", "log.1": "a"}, {"log": "x", "log.1": "a b"}, {"log": "y", "log.1": "x", "log.2": "a b"}],
+            {"log": "a b c x y"},
+        ),
+        (
+            [{"log": "a b", "log-20250401": "a", "twin": "a b"}, {"log-20250401": "a z"}],
+            {"log": "a b", "log-20250401": "a z", "twin": "a b"},
+        ),
+    ],
+    ids=["copy goes further", "copy ends early", "no copy after all"],
+)
+def test_a_batch_between_copying_and_truncating_repeats_no_line(
+    spark, tmp_path_factory, side_by_side, request, states, expected
+):
+    def check(states, expected):
+        folder = tmp_path_factory.mktemp("rotation")
+        (instance := folder / "logs" / "db").mkdir(parents=True)
+        for files in states:
+            for name, lines in files.items():
+                (instance / name).write_text("".join(f"{line}\n" for line in lines.split()))
+            followed = tail_log_files(spark, str(folder / "logs"), str(folder / "out"))
+        numbered = [(name, *line) for name, lines in expected.items() for line in enumerate(lines.split(), start=1)]
+        assert_rows(followed["file_path", "line_no", "line_text"], numbered)
+
+    side_by_side(request, check)
+
+
 def test_tasks_get_addresses_that_pyarrow_knows_and_others_are_refused():
     assert task_files._for_arrow("s3a://bucket/logs") == "s3://bucket/logs"
     with pytest.raises(ValueError, match="tasks cannot open"):
