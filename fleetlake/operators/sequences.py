@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import or_else
 from fleetlake.functions.times import HOUR, floor_time, interval
+from fleetlake.operators.joins import broadcast_if_fits
+from fleetlake.operators.ranking import number_rows
+from fleetlake.sources.workspace import is_evidently_small, materialize
 
 # A chunk is at least this many times as long as its lookback, which bounds the share of copied rows.
 CHUNKS_PER_LOOKBACK = 4
+# A chunk of time with more rows than this is a burst, and is cut into pieces of this many.
+BURST_ROWS = 500_000
 
 
 def _last_known(value: str) -> Column:
@@ -29,12 +34,19 @@ def _last_known(value: str) -> Column:
 class ChunkedSequence:
     """The rows of each key in ascending `order`, which must be unique within the key.
 
-    `keys` are never null, and `chunk` never decreases along the order: the hour of a time, say.
+    `keys` are never null, and `chunk` never decreases along the order: the hour of a time, say. Unless a chunk is
+    bounded by its definition, set `may_burst`: crowded chunks are then cut further, at the price of a counting pass.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     chunk: Column
+    may_burst: bool = False
+
+    @staticmethod
+    def over_time(keys: Sequence[str], order: Sequence[str], length: timedelta = HOUR) -> "ChunkedSequence":
+        """A sequence whose order begins with a time. Any number of a key's rows may fall into one instant."""
+        return ChunkedSequence(keys, order, floor_time(order[0], length), may_burst=True)
 
     def running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of `value` up to and including each row."""
@@ -59,6 +71,20 @@ class ChunkedSequence:
         both = self._scan(rows, value, closing, _last_known, up_to)
         return both.select(*rows.columns, F.coalesce("_inside", "_before").alias(name))
 
+    def _with_bursts_cut(self, chunked: DataFrame) -> DataFrame:
+        """Refine `_chunk` so that none has over `BURST_ROWS` rows. Only the rows of bursts are sorted for that."""
+        if not self.may_burst or is_evidently_small(chunked):
+            return chunked
+        chunk_key = [*self.keys, "_chunk"]
+        bursts = materialize(chunked.groupBy(*chunk_key).count().where(F.col("count") > BURST_ROWS).select(*chunk_key))
+        if bursts.isEmpty():
+            return chunked
+        bursts = broadcast_if_fits(bursts)
+        calm = chunked.join(bursts, chunk_key, "left_anti").withColumn("_row_no", F.lit(0))
+        crowded = number_rows(chunked.join(bursts, chunk_key, "left_semi"), [*self.keys, *self.order], "_row_no")
+        piece = F.struct("_chunk", F.expr(f"_row_no DIV {BURST_ROWS} AS _piece"))
+        return calm.unionByName(crowded).withColumn("_chunk", piece).drop("_row_no")
+
     def _scan(
         self, rows: DataFrame, value: Column, of_chunk: Column, accumulate: Callable[[str], Column], up_to: int
     ) -> DataFrame:
@@ -66,7 +92,7 @@ class ChunkedSequence:
         chunk_key = [*self.keys, "_chunk"]
         # The join adds these filters to one side anyway. With them on both, the sides share the shuffles of `rows`.
         has_key = " AND ".join(f"{column} IS NOT NULL" for column in chunk_key)
-        chunked = rows.withColumns({"_chunk": self.chunk, "_value": value}).where(has_key)
+        chunked = self._with_bursts_cut(rows.withColumns({"_chunk": self.chunk, "_value": value}).where(has_key))
         earlier_chunks = Window.partitionBy(*self.keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
         earlier_rows = Window.partitionBy(*chunk_key).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, up_to)
         before = (

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import finite, or_else
 from fleetlake.functions.geometry import distance_km, is_on_earth
-from fleetlake.functions.times import HOUR, floor_time
 from fleetlake.operators.ranking import first_per_group
 from fleetlake.operators.sequences import ChunkedSequence
 from fleetlake.operators.simplify import simplify_lines
@@ -79,6 +78,6 @@ def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_thinning(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
     """Thin each vehicle's trace for display, dropping only fixes within `tolerance` degrees of what remains."""
     fixes = read_fixes(spark, data_dir).select("vehicle_id", *TRACE_ORDER, "lon", "lat")
-    numbered = ChunkedSequence(["vehicle_id"], TRACE_ORDER, floor_time("ts", HOUR)).running_sum(fixes, F.lit(1), "seq")
+    numbered = ChunkedSequence.over_time(["vehicle_id"], TRACE_ORDER).running_sum(fixes, F.lit(1), "seq")
     vertices = numbered.select("trace_id", "vehicle_id", "seq", "lon", "lat")
     return simplify_lines(vertices, fixes.count(), "vehicle_id", tolerance)

@@ -1,7 +1,7 @@
 """Conflicts between writers.
 
 Each change is compared with its neighbour in commit order, ten minutes of an order at a time, so an order that draws
-much of the traffic is still spread over many tasks.
+much of the traffic is still spread over many tasks, even if it does so in one burst.
 """
 
 from datetime import datetime
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import count_up_to, record, rows_of
 from fleetlake.functions.json import json_object
-from fleetlake.functions.times import MINUTE, floor_time, time_literal
+from fleetlake.functions.times import MINUTE, time_literal
 from fleetlake.operators.joins import fits_broadcast
 from fleetlake.operators.sequences import ChunkedSequence
 from fleetlake.plans.orders.model import (
@@ -30,7 +30,7 @@ from fleetlake.sources.workspace import materialize, output_folder
 
 
 def _in_commit_order(*keys: str) -> ChunkedSequence:
-    return ChunkedSequence(keys, COMMIT_ORDER, floor_time("commit_ts", 10 * MINUTE))
+    return ChunkedSequence.over_time(keys, COMMIT_ORDER, 10 * MINUTE)
 
 
 def _with_era(changes: DataFrame) -> DataFrame:

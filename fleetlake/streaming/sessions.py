@@ -21,7 +21,7 @@ def longest_running(sessions: DataFrame, earlier_waits: DataFrame, count: int) -
 
     `earlier_waits` has the `waits` of each process before the first of these captures, in any number of rows.
     """
-    over_time = ChunkedSequence(PROCESS, ["captured_at"], floor_time("captured_at", HOUR))
+    over_time = ChunkedSequence.over_time(PROCESS, ["captured_at"])
     busy = over_time.running_sum(sessions, F.col("waits"), "recent_waits").where(IS_BUSY)
     return (
         top_per_group(busy, CAPTURE, [F.desc("age_s"), "pid"], count)

@@ -45,6 +45,30 @@ def test_a_single_key_is_windowed_in_all_partitions(spark):
     assert sum(row["count"] for row in per_task) == 10_000 and max(row["count"] for row in per_task) < 4_000
 
 
+def test_a_burst_within_one_instant_is_shared_among_tasks_and_keeps_its_order(spark, monkeypatch):
+    monkeypatch.setattr("fleetlake.operators.sequences.BURST_ROWS", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    chance = random.Random(0)
+    hours = {"hot": [0] * 10 + [1] * 1500 + [2] * 10 + [5] * 120, "calm": [0, 1, 1, 7]}
+    rows, expected = [], []
+    for key, own in hours.items():
+        total, latest = 0, None
+        for serial, hour in enumerate(own):
+            value = serial if chance.random() < 0.02 else None
+            previous, latest, total = latest, latest if value is None else value, total + (value or 0)
+            rows.append((key, START + timedelta(hours=hour), serial, value))
+            expected.append((key, serial, total, previous))
+
+    table = literal_table(session, chance.sample(rows, len(rows)), "key string, ts timestamp_ntz, no int, value int")
+    sequence = ChunkedSequence.over_time(["key"], ["ts", "no"])
+    for place, scan in enumerate((sequence.running_sum, sequence.previous), start=2):
+        scanned = scan(table, F.col("value"), "result").select("key", "no", "result", F.spark_partition_id()).toArrow()
+        assert_rows(scanned.select([0, 1, 2]), [(*row[:2], row[place]) for row in expected])
+        assert max(Counter(scanned[3].to_pylist()).values()) < len(rows) / 2
+
+
 def test_rows_are_numbered_across_ranges_even_if_most_share_the_first_sort_key(spark):
     unmerged = spark.newSession()
     unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
