@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import ColumnOrName, or_else, record
-from fleetlake.operators.joins import look_up, spread
+from fleetlake.operators.joins import join_salted, look_up, spread
 from fleetlake.operators.ranking import number_rows
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.workspace import materialize, write_and_reread
@@ -137,20 +137,24 @@ def _with_presented(leaves: DataFrame, docs: DataFrame) -> DataFrame:
     hashed = materialize(docs.select(F.col("doc_id").cast("bigint"), _leaf_hash().alias("hash")))
     intact = hashed.selectExpr("hash", "hash AS intact").distinct()
     by_id = hashed.groupBy("doc_id").agg(F.min("hash").alias("altered"))
-    matched = leaves.join(intact, "hash", "left").join(by_id, "doc_id", "left")
+    # A repeated row is a hot hash, and a repeated or missing id a hot id.
+    matched = join_salted(leaves, intact, ["hash"], "node", "left")
+    matched = join_salted(matched, by_id, ["doc_id"], "node", "left")
     return matched.withColumn("presented", F.coalesce("intact", "altered"))
 
 
-def verify_documents(manifest: DataFrame, docs: DataFrame) -> DataFrame:
+def verify_documents(manifest: DataFrame, docs: DataFrame, trusted_root: str | None = None) -> DataFrame:
     """One row for each leaf of a manifest: its proof, and whether `docs` still holds that document unchanged.
 
     `doc_id`, `leaf`, `subroot`, `root` and `proof` are those of the manifest, with hashes in hexadecimal. The proof
     lists, from the leaf upwards, the `slot` taken in each run and the hashes of the run's other nodes as `siblings`.
     `folded_root` is what the document's present hash gives with that proof, and `verified` whether that is the root.
 
-    For a missing document it is null, and `verified` false. Rows of `docs` under other ids are ignored.
+    For a missing document it is null, and `verified` false. Rows of `docs` under other ids are ignored here, and
+    found by `unlisted_documents`. Whoever can change the documents may have rebuilt the manifest too; a `trusted_root`
+    that was kept elsewhere takes the place of the manifest's own, and then no proof of a rebuilt manifest holds.
     """
-    root = manifest.where("parent IS NULL").agg(F.max(_as_hex("hash"))).first()[0]
+    root = trusted_root or manifest.where("parent IS NULL").agg(F.max(_as_hex("hash"))).first()[0]
     leaves = manifest.where("children IS NULL").withColumn("slab", F.expr(f"first_leaf DIV {SLAB_LEAVES}"))
     inner_nodes = materialize(_in_slabs(manifest.where("children IS NOT NULL")))
     climbed = docs.sparkSession.sql(_CLIMB, leaves=_with_presented(leaves, docs), inner_nodes=inner_nodes)
@@ -171,3 +175,16 @@ def verify_documents(manifest: DataFrame, docs: DataFrame) -> DataFrame:
         _as_hex("folded").alias("folded_root"),
         _as_hex("folded").eqNullSafe(root).alias("verified"),
     )
+
+
+def unlisted_documents(manifest: DataFrame, docs: DataFrame) -> DataFrame:
+    """What a manifest does not vouch for: documents that were added or altered, and further copies of listed ones.
+
+    Each has its `doc_id`, its hash as `leaf`, and how many such rows are `present` and how many `listed`. Only counts
+    per hash are shuffled. If there is none and all leaves are verified, the table is that of the manifest.
+    """
+    present = docs.select(F.col("doc_id").cast("bigint"), _leaf_hash().alias("hash"), F.lit(False).alias("is_leaf"))
+    listed = manifest.where("children IS NULL").select("doc_id", "hash", F.lit(True))
+    counts = F.expr("count_if(NOT is_leaf) AS present"), F.expr("count_if(is_leaf) AS listed")
+    surplus = present.union(listed).groupBy("doc_id", "hash").agg(*counts).where("present > listed")
+    return surplus.select("doc_id", _as_hex("hash").alias("leaf"), "present", "listed")

@@ -101,3 +101,17 @@ def test_the_climb_is_not_held_to_the_sessions_limit_on_recursive_rows(spark, tm
     docs = corpus(session, [(key, "a", "en", 1, "x") for key in range(300)])
     checked = merkle.verify_documents(merkle.build_manifest(docs, str(tmp_path / "manifest")), docs)
     assert [row.verified for row in checked.collect()] == [True] * 300
+
+
+def test_added_documents_and_a_rebuilt_manifest_are_noticed(spark, tmp_path):
+    rows = [(key, "a", "en", 1, "x") for key in [*range(20), *[7] * 40, *[None] * 30]]
+    added = [(3, "a", "en", 1, "x"), (4, "a", "en", 1, "altered"), (99, None, None, None, None)]
+    forged = corpus(spark, rows + added)
+    manifest = merkle.build_manifest(corpus(spark, rows), str(tmp_path / "manifest"))
+    assert merkle.unlisted_documents(manifest, corpus(spark, rows)).isEmpty()
+    expected = [(row[0], leaf_of(row), rows.count(row) + 1, rows.count(row)) for row in added]
+    assert_rows(merkle.unlisted_documents(manifest, forged), expected)
+
+    root, rebuilt = plain_verification(rows)[0][3], merkle.build_manifest(forged, str(tmp_path / "rebuilt"))
+    assert_rows(merkle.verify_documents(manifest, forged, root).select("verified"), [(True,)] * 90)
+    assert_rows(merkle.verify_documents(rebuilt, forged, root).select("verified"), [(False,)] * 93)
