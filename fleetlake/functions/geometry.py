@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import ColumnOrName, as_column, or_else, record
+from fleetlake.functions.columns import ColumnOrName, as_column, let, or_else, record
 
 EARTH_RADIUS_KM = 6371.0
 KM2_PER_SQUARE_DEGREE = math.radians(EARTH_RADIUS_KM) ** 2
@@ -163,6 +163,23 @@ def edges_meet(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.exists(first, lambda a: F.exists(second, lambda b: meet(a, b)))
 
 
+def _edges_reaching(edges: Column, box: Column) -> Column:
+    """Those edges whose own box shares a point with another box."""
+
+    def reaches(edge: Column) -> Column:
+        across = (F.least(edge.x1, edge.x2) <= box.east) & (F.greatest(edge.x1, edge.x2) >= box.west)
+        return across & (F.least(edge.y1, edge.y2) <= box.north) & (F.greatest(edge.y1, edge.y2) >= box.south)
+
+    return F.filter(edges, reaches)
+
+
+def outlines_meet(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """`edges_meet` for structs of `edges` and their `box`. Only edges that reach the other's box are compared."""
+    first, second = as_column(first), as_column(second)
+    own_edges = _edges_reaching(first.edges, second.box)
+    return let(_edges_reaching(second.edges, first.box), lambda other_edges: edges_meet(own_edges, other_edges))
+
+
 def starts_inside(edges: ColumnOrName, ring: ColumnOrName) -> Column:
     """Whether a shape's first vertex is inside a ring. If their edges do not meet, so is all the rest of it."""
     return encloses(ring, F.get(edges, 0).x1, F.get(edges, 0).y1)

@@ -38,9 +38,9 @@ def _in_cells(shapes: DataFrame, side: str, other_grids: list[int]) -> DataFrame
     )
 
 
-def _join_in_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
+def _join_in_tiles(left: DataFrame, right: DataFrame, wanted_tiles: str = "true") -> DataFrame:
     left_tiles, right_tiles = split_into_tiles(left, right, _CELL, ("a.feature_id", "b.feature_id"), TILE_ROWS)
-    return left_tiles.join(right_tiles.hint("merge"), [*_CELL, *TILE])
+    return left_tiles.where(wanted_tiles).join(right_tiles.where(wanted_tiles).hint("merge"), [*_CELL, *TILE])
 
 
 def _meeting_pairs(in_same_cell: DataFrame) -> DataFrame:
@@ -66,6 +66,20 @@ def box_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return _meeting_pairs(_join_in_tiles(_in_cells(left, "a", right_grids), _in_cells(right, "b", left_grids)))
 
 
+def box_pairs(shapes: DataFrame) -> DataFrame:
+    """Like `box_join` of shapes with themselves, but each pair comes once, with the smaller `feature_id` as `a`.
+
+    The tiles of a crowded cell mirror each other, so only half of them are shuffled and joined.
+    """
+    shapes = materialize(shapes)
+    grids = shapes.agg(F.collect_set(_own_grid())).first()[0]
+    met = _join_in_tiles(_in_cells(shapes, "a", grids), _in_cells(shapes, "b", grids), "left_block <= right_block")
+    ascends = "a.feature_id < b.feature_id"
+    pairs = _meeting_pairs(met.where(f"{ascends} OR left_block < right_block AND a.feature_id > b.feature_id"))
+    # Swapping through a generator keeps the caller's filters from repeating the swap at every use of a side.
+    return pairs.selectExpr(f"inline(array(if({ascends}, struct(a, b), struct(b AS a, a AS b))))")
+
+
 def point_join(shapes: DataFrame, points: DataFrame) -> DataFrame:
     """Like `box_join` where every right box is a single point, so that the grids follow from the shapes alone.
 

@@ -7,7 +7,7 @@ from fleetlake.catalog import job
 from fleetlake.functions.columns import lookup
 from fleetlake.functions.geometry import KM2_PER_SQUARE_DEGREE, box_around, circle, lens_area, within_reach
 from fleetlake.operators.ranking import number_rows
-from fleetlake.operators.spatial_join import box_join
+from fleetlake.operators.spatial_join import box_join, box_pairs
 from fleetlake.plans.geo.layers import features, outlines, points
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.workspace import output_folder
@@ -52,9 +52,9 @@ def hospital_coverage_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     common = lens_area(F.col("gap"), F.col("a.radius"), F.col("b.radius"))
     km2_per_square_degree = F.expr("cos(radians((a.lat + b.lat) / 2))") * KM2_PER_SQUARE_DEGREE
     return (
-        box_join(discs, discs)
+        box_pairs(discs)
         .withColumn("gap", F.expr("hypot(a.lon - b.lon, a.lat - b.lat)"))
-        .where("a.feature_id < b.feature_id AND gap < a.radius + b.radius")
+        .where("gap < a.radius + b.radius")
         .select(
             F.col("a.feature_id").alias("hospital_a"),
             F.col("b.feature_id").alias("hospital_b"),

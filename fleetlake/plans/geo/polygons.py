@@ -12,7 +12,7 @@ from fleetlake.functions.geo_formats import area_to_geojson, area_to_wkt, as_fea
 from fleetlake.functions.json import json_object
 from fleetlake.operators.joins import look_up
 from fleetlake.operators.reconcile import require_same_rows
-from fleetlake.operators.spatial_join import box_join, point_join
+from fleetlake.operators.spatial_join import box_join, box_pairs, point_join
 from fleetlake.plans.geo.layers import features, outlines, points
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.workspace import materialize, output_folder
@@ -24,13 +24,13 @@ def _holes(rings: DataFrame) -> DataFrame:
     box_inside = F.expr("""
         a.box.west < b.box.west AND b.box.east < a.box.east AND a.box.south < b.box.south AND b.box.north < a.box.north
     """)
-    nested = box_join(rings, rings).where(box_inside & geometry.starts_inside(b, a) & ~geometry.edges_meet(a, b))
+    nested = box_join(rings, rings).where(box_inside & geometry.starts_inside(b, a) & ~geometry.outlines_meet("a", "b"))
     outer_ids = nested.groupBy("b.feature_id").agg(F.collect_list("a.feature_id").alias("outer"))
     inner = materialize(rings.join(outer_ids, "feature_id"))
 
     # An inner ring is no hole of those outer rings that also hold an earlier ring with which it shares a point.
-    shares_point = geometry.starts_inside(a, b) | geometry.starts_inside(b, a) | geometry.edges_meet(a, b)
-    rivals = box_join(inner, inner).where("a.feature_id < b.feature_id AND arrays_overlap(a.outer, b.outer)")
+    shares_point = geometry.starts_inside(a, b) | geometry.starts_inside(b, a) | geometry.outlines_meet("a", "b")
+    rivals = box_pairs(inner).where("arrays_overlap(a.outer, b.outer)")
     barred = rivals.where(shares_point).selectExpr("explode(a.outer) AS feature_id", "b.feature_id AS hole_id")
     candidates = inner.selectExpr("feature_id AS hole_id", "outer").withColumn("feature_id", F.explode("outer"))
     return candidates.join(barred.distinct(), ["feature_id", "hole_id"], "left_anti").drop("outer")
@@ -163,8 +163,8 @@ def zone_intersections(spark: SparkSession, data_dir: str, min_km2: float = 1e-9
     # Producing the ground through a generator keeps the filter on its size from working it out a second time.
     ground = F.explode(F.array(clipping.common_ground(F.col("a"), F.col("b"))))
     return (
-        box_join(zones, zones)
-        .where(F.expr("a.feature_id < b.feature_id") & boxes_overlap)
+        box_pairs(zones)
+        .where(boxes_overlap)
         .select(F.col("a.feature_id").alias("zone_a"), F.col("b.feature_id").alias("zone_b"), ground.alias("area"))
         .withColumn("shared_km2", clipping.sphere_area_km2("area"))
         .where((F.size("area") > 0) & (F.col("shared_km2") >= min_km2))

@@ -7,7 +7,7 @@ from fleetlake.catalog import job
 from fleetlake.functions import geometry
 from fleetlake.operators.coverage import union_area
 from fleetlake.operators.ranking import top_overall
-from fleetlake.operators.spatial_join import box_join, point_join
+from fleetlake.operators.spatial_join import box_join, box_pairs, point_join
 from fleetlake.plans.geo.layers import features, outlines, points
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.workspace import output_folder
@@ -59,7 +59,7 @@ def route_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that each route passes through, touches or lies in."""
     return (
         box_join(outlines(features(spark, data_dir, "route")), outlines(features(spark, data_dir, "zone")))
-        .where(geometry.starts_inside("a.edges", "b.edges") | geometry.edges_meet("a.edges", "b.edges"))
+        .where(geometry.starts_inside("a.edges", "b.edges") | geometry.outlines_meet("a", "b"))
         .selectExpr("a.feature_id AS route_id", "b.feature_id AS zone_id")
     )
 
@@ -73,9 +73,8 @@ def zone_relations(spark: SparkSession, data_dir: str) -> DataFrame:
         a.box.west < b.box.east AND b.box.west < a.box.east AND a.box.south < b.box.north AND b.box.south < a.box.north
     """)
     return (
-        box_join(zones, zones)
-        .where("a.feature_id < b.feature_id")
-        .where(geometry.starts_inside(a, b) | geometry.starts_inside(b, a) | geometry.edges_meet(a, b))
+        box_pairs(zones)
+        .where(geometry.starts_inside(a, b) | geometry.starts_inside(b, a) | geometry.outlines_meet("a", "b"))
         .withColumn("kinds", F.when(boxes_overlap, geometry.overlay(a, b)).otherwise(F.array()))
         .select(
             F.col("a.feature_id").alias("zone_a"),

@@ -149,6 +149,22 @@ def test_places_meet_zones_that_are_too_many_to_broadcast_in_tiles(spark, awkwar
     assert_matches_sql(found, "pois_in_zones", awkward)
 
 
+def test_each_pair_of_boxes_comes_once_from_half_the_tiles_of_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(spatial_join, "TILE_ROWS", 8)
+    chance, boxes = random.Random(0), []
+    for feature_id in range(150):
+        west, south, size = chance.uniform(-0.05, 0.05), chance.uniform(-0.05, 0.05), chance.choice([0, 0.01, 0.05, 2])
+        boxes.append((feature_id, west, south, west + size, south + size))
+    table = literal_table(spark, boxes, "feature_id bigint, west double, south double, east double, north double")
+    pairs = spatial_join.box_pairs(table.selectExpr("feature_id", "struct(west, south, east, north) AS box"))
+    expected = [
+        (a[0], a[1], b[0], b[1])
+        for a, b in itertools.combinations(boxes, 2)
+        if a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]
+    ]
+    assert_rows(pairs.selectExpr("a.feature_id", "a.box.west", "b.feature_id AS b", "b.box.west AS b_west"), expected)
+
+
 def test_projections_match_the_exact_transverse_mercator(spark, tmp_path):
     radius, squared_eccentricity = 6378137, 0.00669438002290
     eccentricity = math.sqrt(squared_eccentricity)
