@@ -4,24 +4,45 @@ A line without a time of its own takes that of its *anchor*, the nearest earlier
 arrive in any order, so a nearer anchor may still turn up. Yet the stream stores only two kinds of lines, each with the
 best anchor known: the *hits*, which some rule counts, and the *ends*, whose next line has not been seen. Any line that
 is yet to come has an end between it and its anchor, and a file that is shipped in order has a single end.
+
+Hits are stored by the day of their anchor, so a batch reads only the days whose alerts it can change. Those without a
+time of their own, the *borrowers*, are looked through only when a line arrives out of order.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.columns import every_label, record
+from fleetlake.functions.columns import every_label, or_else, record
 from fleetlake.functions.times import DATE_TIME_PATTERN, real_time
 from fleetlake.operators.joins import look_up
 from fleetlake.plans.logs.parsing import FILE, LINE, in_file_order
 from fleetlake.plans.logs.rules import LogRules
-from fleetlake.sources.stored import StoredTable
+from fleetlake.sources.stored import PartitionFilter, StoredTable
 from fleetlake.sources.timed import TimedTable
 from fleetlake.sources.workspace import materialize, output_folder
 from fleetlake.streaming.runner import ONE_PASS, Pace, run_stream, without_rows
 
-_HOLDS_HITS, _HOLDS_ENDS = "kind=hit".__eq__, "kind=end".__eq__
 _STORED = [*LINE, "alert_names", "anchor", "kind"]
+# The day of the ends, and of hits without an anchor. It sorts before all dates.
+_UNDATED = "-"
+
+
+def _holds(kind: str) -> PartitionFilter:
+    return lambda partition: partition.startswith(f"kind={kind}/")
+
+
+def _dated_from(first: datetime) -> PartitionFilter:
+    return lambda partition: partition.partition("/day=")[2] >= first.date().isoformat()
+
+
+def _in_days(changed: DataFrame) -> DataFrame:
+    """The rows to store. A hit that has moved is also noted on its former day, to supersede its version there."""
+    days = F.array_distinct(F.array_compact(F.expr("array(date(anchor.logged_at), date(former.logged_at))")))
+    dated = changed.select(*_STORED, F.explode_outer(F.when(F.col("kind") != "end", days)).alias("day"))
+    return dated.withColumn("day", or_else(F.col("day").cast("string"), _UNDATED))
 
 
 def _own_anchor() -> Column:
@@ -30,14 +51,23 @@ def _own_anchor() -> Column:
     return F.when(logged_at.isNotNull(), record(line_no=F.col("line_no"), logged_at=logged_at))
 
 
+def _movable(batch: DataFrame, ends: DataFrame, kept: StoredTable) -> DataFrame:
+    """The stored borrowers of those files in which the batch has a line that is not beyond all earlier ones."""
+    if any(map(_holds("borrower"), kept.partitions)):
+        firsts = batch.groupBy(*FILE).agg(F.min("line_no").alias("first_no"))
+        lasts = ends.groupBy(*FILE).agg(F.max("line_no").alias("last_no"))
+        disordered = materialize(firsts.join(lasts, FILE).where("first_no <= last_no").select(*FILE))
+        if not disordered.isEmpty():
+            return look_up(kept.read(_holds("borrower"))[_STORED], disordered, FILE, "left_semi", salt_by="line_no")
+    return batch.limit(0)
+
+
 def _anchored(batch: DataFrame, kept: StoredTable) -> DataFrame:
     """All ends after a batch, and the hits that are new or have found a nearer anchor than their `former` one."""
-    borrowing = kept.read(_HOLDS_HITS).where("anchor.line_no IS DISTINCT FROM line_no")
-    movable = look_up(borrowing, batch.select(*FILE).distinct(), FILE, "left_semi", salt_by="line_no")
-    order, was_hit = in_file_order(), F.col("kind") == "hit"
+    ends, order, was_hit = kept.read(_holds("end"))[_STORED], in_file_order(), F.col("kind") == "borrower"
     lines = (
-        batch.unionByName(movable)
-        .unionByName(kept.read(_HOLDS_ENDS))
+        batch.unionByName(_movable(batch, ends, kept))
+        .unionByName(ends)
         .groupBy(*LINE)
         .agg(
             F.max("anchor").alias("known"),
@@ -48,8 +78,11 @@ def _anchored(batch: DataFrame, kept: StoredTable) -> DataFrame:
     )
     # The last line of a chunk passes for an end, which costs a row and does no harm.
     following = F.lead("line_no").over(Window.partitionBy(*FILE, order.chunk).orderBy("line_no"))
+    is_news = F.expr("size(alert_names) > 0 AND former IS DISTINCT FROM struct(anchor)")
+    borrows = F.expr("anchor.line_no IS DISTINCT FROM line_no")
     kinds = {
-        "hit": F.expr("size(alert_names) > 0 AND former IS DISTINCT FROM struct(anchor)"),
+        "hit": is_news & ~borrows,
+        "borrower": is_news & borrows,
         "end": F.expr("may_end AND following - 1 IS DISTINCT FROM line_no"),
     }
     return (
@@ -66,7 +99,7 @@ def _timed_hits(versions: DataFrame) -> DataFrame:
     return anchored.groupBy(*LINE, "alert_name").agg(F.max_by("anchor.logged_at", "anchor.line_no").alias("logged_at"))
 
 
-def _refresh(alerts: TimedTable, rules: LogRules, stored_hits: DataFrame, changed_hits: DataFrame) -> None:
+def _refresh(alerts: TimedTable, rules: LogRules, kept: StoredTable, changed_hits: DataFrame) -> None:
     """Work out each instance's alerts afresh from where the changed hits can make a difference."""
     times = F.explode(F.array("anchor.logged_at", "former.logged_at")).alias("resolved_at")
     changes = changed_hits.select("instance", times).dropna()
@@ -74,6 +107,7 @@ def _refresh(alerts: TimedTable, rules: LogRules, stored_hits: DataFrame, change
         # An alert that lasts into the span is counted from its beginning, however long ago that is.
         lasting = alerts.during(span.onwards()).select("instance", "fired_at")
         needed = alerts.span_to_update(changes.union(lasting), "instance").widened(before=rules.max_window).onwards()
+        stored_hits = kept.read(_dated_from(needed.first))[_STORED]
         versions = needed.with_start(stored_hits.unionByName(changed_hits[_STORED])).dropna(subset="span_start")
         hits = needed.inside(_timed_hits(versions), "logged_at")
         alerts.replace_span(rules.alerts(hits), span.onwards())
@@ -95,16 +129,16 @@ def log_rule_alerts_stream(
     folder, rules = output_folder(spark, out_dir, "log-alerts"), LogRules.load(spark, rules_path)
     lines = pace.follow(spark, data_dir, "log_lines").where(F.col("job").isin(rules.jobs))
     lines = lines.select(*LINE, rules.matched_by_line(), _own_anchor(), F.lit("new")).toDF(*_STORED)
-    kept = StoredTable(folder / "lines", partition_by=["kind"], sort_by=LINE)
+    kept = StoredTable(folder / "lines", partition_by=["kind", "day"], sort_by=LINE)
     alerts = TimedTable(folder / "alerts", "resolved_at")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(_anchored(batch, kept))
         # The alerts change first. After a stop, the same hits therefore count as changed again.
-        _refresh(alerts, rules, kept.read(_HOLDS_HITS), changed.where("kind = 'hit'"))
-        kept.replace(changed[_STORED], _HOLDS_ENDS)
+        _refresh(alerts, rules, kept, changed.where("kind != 'end'"))
+        kept.replace(_in_days(changed), _holds("end"))
 
-    kept.create(lines)
+    kept.create(lines.withColumn("day", F.lit(_UNDATED)))
     alerts.create(rules.alerts(_timed_hits(without_rows(lines))))
     run_stream(lines, absorb, folder, pace, [kept, alerts])
     return alerts.during()

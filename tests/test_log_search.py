@@ -14,6 +14,7 @@ from fleetlake.operators import joins, trigram_index
 from fleetlake.operators.pattern_trigrams import demanded_trigrams
 from fleetlake.operators.trigram_index import Search
 from fleetlake.plans.logs.pattern_search import log_index_update, log_pattern_search, open_log_index
+from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.tables import read_table
 from fleetlake.streaming.log_alerts import log_rule_alerts_stream
 from fleetlake.streaming.runner import Pace
@@ -146,6 +147,24 @@ def test_a_late_line_lends_its_time_and_moves_an_alert(spark, tmp_path):
     assert_rows(ends.select("line_no"), [(7,)])
 
 
+def test_lines_in_order_read_no_earlier_day_and_revive_no_hit_that_moved_there(spark, tmp_path, monkeypatch):
+    def ship(texts):
+        data_dir = add_rows(tmp_path, "log_lines", lines(texts, "backup"))
+        return log_rule_alerts_stream(spark, data_dir, str(tmp_path / "out"))
+
+    def noting_scan(table, folders, schema):
+        days.update(folder.partition("/day=")[2] for folder in folders if "/day=2" in folder)
+        return scan(table, folders, schema)
+
+    ship({1: "2025-03-01 10:00:00 FAIL", 2: "FAIL", 3: "2025-03-09 10:00:00 calm", 5: "FAIL"})
+    ship({4: "2025-03-05 10:00:00 the clock was set back"})
+    days, scan = set(), StoredTable._scan
+    monkeypatch.setattr(StoredTable, "_scan", noting_scan)
+    alerts = ship({6: "2025-03-09 10:30:00 FAIL"})
+    assert days == {"2025-03-09"}
+    assert_matches_sql(alerts, "log_rule_alerts_stream", str(tmp_path))
+
+
 def test_log_alerts_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
     chance, shipped = random.Random(5), []
     for instance, job, text, step in (("a", "server", "deadlock detected", 50), ("b", "backup", "FAIL", 900)):
