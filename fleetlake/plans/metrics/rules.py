@@ -10,7 +10,7 @@ from operator import eq, ge, gt, le, lt, ne
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import record, rows_of
+from fleetlake.functions.columns import every_label, record, rows_of
 from fleetlake.functions.times import MINUTE, epoch_seconds
 from fleetlake.operators.alerting import trailing_increase
 from fleetlake.plans.metrics.samples import DEADLOCKS, SERIES, has_label
@@ -55,13 +55,17 @@ class ThresholdRule:
         """How far back the measure looks."""
         return self.window_minutes * MINUTE if self.measure in COUNTER_MEASURES else timedelta()
 
-    def measured(self) -> Column:
-        """The measure at a sample; null if the rule is not about its series."""
+    def applies(self) -> Column:
+        """Whether the rule is about a sample's series."""
         applies = F.col("metric") == self.metric
         for name, value in self.labels.items():
             applies &= has_label(name, value)
+        return applies
+
+    def measured(self) -> Column:
+        """The measure at a sample; null if the rule is not about its series."""
         direct = {"value": F.col("sample_value"), "age": epoch_seconds("ts") - F.col("sample_value")}
-        return F.when(applies, direct.get(self.measure, F.col(self.measure)))
+        return F.when(self.applies(), direct.get(self.measure, F.col(self.measure)))
 
 
 @dataclass(frozen=True)
@@ -86,12 +90,18 @@ class RuleSet:
     def max_window(self) -> timedelta:
         return max(rule.window for rule in self.rules)
 
+    def assign(self, samples: DataFrame) -> DataFrame:
+        """Each sample once with the `rule_no` of every rule that is about its series."""
+        numbers = every_label({rule_no: rule.applies() for rule_no, rule in enumerate(self.rules)})
+        return samples.withColumn("rule_no", F.explode(numbers))
+
     def evaluate(self, samples: DataFrame) -> DataFrame:
         """One row per sample and rule that measures it: the measure as `fired_value`, and whether it `meets` it."""
         windows = sorted({rule.window for rule in self.rules})
-        return reduce(DataFrame.union, [self._evaluate_window(samples, window) for window in windows])
+        return reduce(DataFrame.union, [self.evaluate_window(samples, window) for window in windows])
 
-    def _evaluate_window(self, samples: DataFrame, window: timedelta) -> DataFrame:
+    def evaluate_window(self, samples: DataFrame, window: timedelta) -> DataFrame:
+        """`evaluate` for the rules with one window. Those whose window is empty can be evaluated on a stream."""
         rules = {rule_no: rule for rule_no, rule in enumerate(self.rules) if rule.window == window}
         samples = samples.where(F.col("metric").isin([rule.metric for rule in rules.values()]))
         verdicts = [

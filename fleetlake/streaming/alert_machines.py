@@ -9,8 +9,9 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from fleetlake.functions.times import MICROSECOND
+from fleetlake.functions.times import MICROSECOND, MINUTE
 from fleetlake.operators.alerting import MAX_GAP
+from fleetlake.plans.metrics.rules import COMPARISONS, ThresholdRule
 from fleetlake.streaming.keyed_state import KeyedMachine, Step
 
 # What a machine emits in place of a state or a reason for a sample that came after the clock had passed it.
@@ -52,7 +53,7 @@ class AlertLife(KeyedMachine):
         for samples in arrivals:
             at, values = samples["at"].to_numpy(), samples["sample_value"].to_numpy()
             late = at < clock
-            rows += [(LATE, int(time), None, None, value) for time, value in zip(at[late], values[late], strict=True)]
+            rows += _late_rows(at[late], values[late])
             times.append(at[~late])
             meets.append(samples["meets"].to_numpy()[~late])
         times, firsts = np.unique(np.concatenate(times), return_index=True)
@@ -71,6 +72,72 @@ class AlertLife(KeyedMachine):
         return Step(rows + transitions, (*(run or (None, None, None)), *held_back), min(deadlines))
 
 
+class CounterAlertLife(KeyedMachine):
+    """Like `AlertLife` for a rule on the increase or the rate of a counter, which the machine measures itself.
+
+    Input rows have the time `at` and the `sample_value`. Beside the open run, the state is the samples of the rule's
+    last window and those held back. A timer clears it when the series has been silent for that long.
+    """
+
+    keys = AlertLife.keys
+    state_schema = """
+        active_at bigint, last_at bigint, has_fired boolean,
+        judged_to bigint, times array<bigint>, counts array<double>"""
+    output_schema = AlertLife.output_schema
+
+    def __init__(self, rules: Sequence[ThresholdRule], max_delay: timedelta) -> None:
+        self.rules, self.max_delay = rules, max_delay // MICROSECOND
+
+    def advance(self, key: tuple, state: tuple | None, arrivals: Iterable[pd.DataFrame], clock: int) -> Step:
+        *open_run, judged_to, times, counts = state or (None, None, None, clock - 1, [], [])
+        rule, run = self.rules[key[0]], None if open_run[0] is None else _Run(*open_run)
+        times, counts, rows = [np.array(times, np.int64)], [np.array(counts, np.float64)], []
+        for samples in arrivals:
+            at, values = samples["at"].to_numpy(), samples["sample_value"].to_numpy()
+            late = at < clock
+            rows += _late_rows(at[late], values[late])
+            times.append(at[~late])
+            counts.append(values[~late])
+        times, firsts = np.unique(np.concatenate(times), return_index=True)
+        counts = np.concatenate(counts)[firsts]
+
+        window, hold = rule.window // MICROSECOND, rule.hold_minutes * MINUTE // MICROSECOND
+        settled = max([clock, *(times[-1:] - self.max_delay).tolist()])
+        due = np.flatnonzero((times > judged_to) & (times <= settled))
+        measured_at, meets = _judge_counter(rule, times, counts, due)
+        if run:
+            measured_at, meets = np.r_[run.last_at, measured_at], np.r_[True, meets]
+        transitions, run = _follow_runs(measured_at, meets, run, hold, settled)
+
+        needed = times > settled - window
+        deadlines = times[times > settled][:1].tolist() + (times[needed][-1:] + window).tolist()
+        deadlines += [run.last_at + _GAP + 1] if run else []
+        if not deadlines:
+            return Step(rows + transitions)
+        kept = max([judged_to, *times[due[-1:]].tolist()]), times[needed].tolist(), counts[needed].tolist()
+        return Step(rows + transitions, (*(run or (None, None, None)), *kept), min(deadlines))
+
+
+def _late_rows(times: np.ndarray, values: np.ndarray) -> list[tuple]:
+    return [(LATE, int(time), None, None, value) for time, value in zip(times, values, strict=True)]
+
+
+def _judge_counter(
+    rule: ThresholdRule, times: np.ndarray, counts: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The times of the sorted samples at `places` that are not alone in their window, and whether each meets the rule.
+
+    A counter that fell has restarted from zero, so its step is its new value.
+    """
+    starts = times.searchsorted(times[places] - rule.window // MICROSECOND, side="right")
+    starts, ends = starts[starts < places], places[starts < places]
+    steps = np.r_[np.where(np.diff(counts) < 0, counts[1:], np.diff(counts)), 0.0]
+    # Each window is added up by itself. Differences of a running sum would round differently in different batches.
+    increase = np.add.reduceat(steps, np.column_stack([starts, ends]).ravel())[::2]
+    measure = increase / ((times[ends] - times[starts]) / 1e6) if rule.measure == "rate" else increase
+    return times[ends], COMPARISONS[rule.comparison](measure, rule.threshold)
+
+
 def _follow_runs(
     times: np.ndarray, meets: np.ndarray, run: _Run | None, hold: int, settled: int
 ) -> tuple[list[tuple], _Run | None]:

@@ -6,7 +6,7 @@ time end an alert whose series has fallen silent. The price is that a sample can
 
 from collections.abc import Callable
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,25 +14,51 @@ from pyspark.sql import functions as F
 from fleetlake.catalog import job
 from fleetlake.functions.columns import is_finite
 from fleetlake.functions.times import MINUTE, epoch_micros, from_epoch_micros
-from fleetlake.plans.metrics.rules import ALERT_RULES, RuleSet
+from fleetlake.plans.metrics.rules import ALERT_RULES, RATE_RULES, RuleSet
 from fleetlake.sources.files import SharedPath
 from fleetlake.sources.stored import StoredTable
 from fleetlake.sources.workspace import materialize, output_folder
-from fleetlake.streaming.alert_machines import LATE, AlertLife, GroupWatch
+from fleetlake.streaming.alert_machines import LATE, AlertLife, CounterAlertLife, GroupWatch
 from fleetlake.streaming.alerts import REPEAT_AFTER
 from fleetlake.streaming.keyed_state import stateful_session, with_clock
 from fleetlake.streaming.runner import ONE_PASS, Pace, run_stream, without_rows
 
 
-def _alert_lives(spark: SparkSession, data_dir: str, rules: RuleSet, pace: Pace, max_delay: timedelta) -> DataFrame:
-    """The stream of what `AlertLife` emits for each rule and series. Every sample moves the clock, ruled or not."""
-    if rules.max_window:
-        raise ValueError("live alerts judge single samples; rules on rates or increases belong in rate_alerts_stream")
-    session = stateful_session(spark)
-    scrapes = reduce(DataFrame.union, [pace.follow(session, data_dir, table) for table in rules.metrics_by_table])
-    samples = with_clock(scrapes.where(is_finite("sample_value")), "ts", max_delay)
-    points = rules.evaluate(samples).select(*AlertLife.keys, epoch_micros("ts").alias("at"), "meets", "sample_value")
-    return rules.named(AlertLife([rule.hold_minutes * MINUTE for rule in rules.rules], max_delay).run(points))
+def _machine_input(ruled_samples: DataFrame, *more: str | Column) -> DataFrame:
+    return ruled_samples.select(*AlertLife.keys, epoch_micros("ts").alias("at"), "sample_value", *more)
+
+
+def _alert_lives(
+    spark: SparkSession,
+    data_dir: str,
+    rules: RuleSet,
+    pace: Pace,
+    max_delay_seconds: float,
+    max_ahead_seconds: float | None,
+) -> DataFrame:
+    """The stream of what the machines emit for each rule and series. Every sample moves the clock, ruled or not."""
+    session, max_delay, lives = stateful_session(spark), timedelta(seconds=max_delay_seconds), []
+    # A metric keeps its name only in a table on which it has a rule.
+    scrapes = [
+        pace.follow(session, data_dir, table).withColumn("metric", F.when(F.col("metric").isin(ruled), F.col("metric")))
+        for table, ruled in rules.metrics_by_table.items()
+    ]
+    samples = reduce(DataFrame.union, scrapes).where(is_finite("sample_value"))
+    if max_ahead_seconds is not None:
+        # Spark records the time of a batch, so a repeated batch sets the same samples aside.
+        is_ahead = epoch_micros("ts") > F.unix_micros(F.current_timestamp()) + round(max_ahead_seconds * 1e6)
+        lives.append(_machine_input(rules.assign(samples.where(is_ahead)), F.lit(LATE).alias("state")))
+        samples = samples.where(~is_ahead)
+    samples = with_clock(samples, "ts", max_delay)
+
+    on_counters = [rule_no for rule_no, rule in enumerate(rules.rules) if rule.window]
+    if len(on_counters) < len(rules.rules):
+        machine = AlertLife([rule.hold_minutes * MINUTE for rule in rules.rules], max_delay)
+        lives.append(machine.run(_machine_input(rules.evaluate_window(samples, timedelta()), "meets")))
+    if on_counters:
+        counters = rules.assign(samples).where(F.col("rule_no").isin(on_counters))
+        lives.append(CounterAlertLife(rules.rules, max_delay).run(_machine_input(counters)))
+    return rules.named(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lives))
 
 
 def _append_once(
@@ -68,6 +94,15 @@ def _append_once(
     return results.read().drop("day")
 
 
+def _keep_transitions(lives: DataFrame, rules: RuleSet, folder: SharedPath, pace: Pace) -> DataFrame:
+    def report(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("active_at", from_epoch_micros("active_at")).selectExpr(
+            "alert_name", "instance", "labels", "active_at", "state", "at AS changed_at", "reason", "severity", "day"
+        )
+
+    return _append_once(lives, F.col("state") == LATE, report, rules, folder / "transitions", pace)
+
+
 @job
 def alert_transitions_stream(
     spark: SparkSession,
@@ -76,6 +111,7 @@ def alert_transitions_stream(
     pace: Pace = ONE_PASS,
     rules_path: str | None = None,
     max_delay_seconds: float = 0,
+    max_ahead_seconds: float | None = None,
 ) -> DataFrame:
     """Append to `transitions` each moment at which an alert becomes pending, fires, resolves or is cancelled.
 
@@ -83,19 +119,33 @@ def alert_transitions_stream(
     its last sample, once any series has reported a later time. Transitions trail the newest sample by
     `max_delay_seconds`; a sample that arrives further behind than that goes to the table `late_samples`.
 
-    `rules_path` names a JSON file of rules to use instead of the built-in ones; between runs on one `out_dir`, rules
-    on the same tables may be added at its end.
+    One host whose clock runs far ahead would make the samples of all others late. With `max_ahead_seconds`, a sample
+    that is dated further beyond the real time than that is set aside in the same table instead.
+
+    `rules_path` names a JSON file of rules, on values or on counters, to use instead of the built-in ones. Between runs
+    on one `out_dir`, rules of the same kinds on the same tables may be added at its end.
     """
     rules = RuleSet.load(spark, rules_path) if rules_path else ALERT_RULES
-    lives = _alert_lives(spark, data_dir, rules, pace, timedelta(seconds=max_delay_seconds))
+    lives = _alert_lives(spark, data_dir, rules, pace, max_delay_seconds, max_ahead_seconds)
+    return _keep_transitions(lives, rules, output_folder(spark, out_dir, "alert-transitions"), pace)
 
-    def report(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("active_at", from_epoch_micros("active_at")).selectExpr(
-            "alert_name", "instance", "labels", "active_at", "state", "at AS changed_at", "reason", "severity", "day"
-        )
 
-    table = output_folder(spark, out_dir, "alert-transitions") / "transitions"
-    return _append_once(lives, F.col("state") == LATE, report, rules, table, pace)
+@job
+def rate_transitions_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = ONE_PASS,
+    max_delay_seconds: float = 0,
+    max_ahead_seconds: float | None = None,
+) -> DataFrame:
+    """Follow live the alerts on counters that rise too fast: deadlocks, forced checkpoints and pressure on buffers.
+
+    It works like `alert_transitions_stream` with the rules of `rate_alerts_stream`, and keeps only the last five
+    minutes of each counter. Both tables of samples move one clock, so `max_delay_seconds` must cover their lag.
+    """
+    lives = _alert_lives(spark, data_dir, RATE_RULES, pace, max_delay_seconds, max_ahead_seconds)
+    return _keep_transitions(lives, RATE_RULES, output_folder(spark, out_dir, "rate-transitions"), pace)
 
 
 @job
@@ -109,6 +159,7 @@ def alert_group_updates_stream(
     group_wait_seconds: float = 30,
     group_interval_seconds: float = 300,
     repeat: bool = False,
+    max_ahead_seconds: float | None = None,
 ) -> DataFrame:
     """Append to `outbox` an update whenever alerts have joined or left a group, or the group has cleared.
 
@@ -121,7 +172,7 @@ def alert_group_updates_stream(
     most_urgent_last = sorted(((REPEAT_AFTER[rule.severity], rule.alert_name) for rule in rules.rules), reverse=True)
     repeat_after = {name: length for length, name in most_urgent_last if repeat}
     watch = GroupWatch(timedelta(seconds=group_wait_seconds), timedelta(seconds=group_interval_seconds), repeat_after)
-    lives = _alert_lives(spark, data_dir, rules, pace, timedelta(seconds=max_delay_seconds))
+    lives = _alert_lives(spark, data_dir, rules, pace, max_delay_seconds, max_ahead_seconds)
     updates = watch.run(lives.where(F.col("state").isin("firing", "resolved", LATE)).drop("active_at", "reason"))
 
     def report(rows: DataFrame) -> DataFrame:

@@ -1,18 +1,4 @@
-WITH rules (alert_name, metric, threshold, hold) AS (VALUES
-    ('DeadlockBurst', 'pg_stat_database_deadlocks', 5, 0),
-    ('HighCheckpointWarning', 'pg_stat_bgwriter_checkpoints_req_total', 0.1, 10),
-    ('WALBuffersFull', 'pg_stat_bgwriter_buffers_alloc_total', 0.9, 5)
-),
-counters AS (
-    FROM metric_samples WHERE isfinite(sample_value) AND metric = 'pg_stat_database_deadlocks'
-    UNION
-    FROM host_samples WHERE isfinite(sample_value) AND metric LIKE 'pg_stat_bgwriter%'
-),
-points AS (
-    SELECT *, 'warning' AS severity, if(alert_name = 'DeadlockBurst', increase, rate) AS measure,
-           measure > threshold::DOUBLE AS meets
-    FROM ({{trailing_increases}}) JOIN rules USING (metric)
-)
+WITH points AS ({{rate_points}})
 SELECT alert_name, instance, labels, active_at, min(ts) AS fired_at, max(ts) AS last_at,
        arg_min(measure, ts) AS fired_value
 FROM ({{points_in_runs}})

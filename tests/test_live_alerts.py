@@ -3,7 +3,7 @@
 import itertools
 import json
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetlake.catalog import all_jobs
-from fleetlake.streaming.alert_machines import AlertLife, GroupWatch
+from fleetlake.plans.metrics.rules import ThresholdRule
+from fleetlake.streaming.alert_machines import AlertLife, CounterAlertLife, GroupWatch
 from fleetlake.streaming.live_alerts import alert_group_updates_stream, alert_transitions_stream
 from fleetlake.streaming.runner import Pace
 from tests.examples import at
@@ -63,6 +64,42 @@ def test_an_alerts_life_does_not_depend_on_batches_or_on_disorder_within_the_del
     assert found == plain_life(samples, hold, 63)
 
 
+def plain_verdicts(counts: dict[int, int], rule: ThresholdRule) -> dict[int, bool]:
+    """Whether the counter is over the threshold at each minute that has another sample in its window."""
+    verdicts = {}
+    for now in counts:
+        window = sorted(minute for minute in counts if now - rule.window_minutes < minute <= now)
+        steps = [new if new < old else new - old for old, new in itertools.pairwise(map(counts.get, window))]
+        if steps:
+            verdicts[now] = sum(steps) / (60 * (now - window[0]) if rule.measure == "rate" else 1) > rule.threshold
+    return verdicts
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.dictionaries(st.integers(0, 40), st.integers(0, 9)),
+    st.sampled_from([("increase", 4), ("rate", 0.02)]),
+    st.tuples(st.integers(0, 7), st.integers(1, 9), st.integers(0, 8)),
+    st.randoms(),
+)
+def test_a_counters_alert_does_not_depend_on_batches_and_leaves_no_state(counts, condition, timing, chance):
+    (measure, threshold), (hold, window, delay) = condition, timing
+    rule = ThresholdRule("Burst", "warning", "errors", ">", threshold, hold, measure=measure, window_minutes=window)
+    machine = CounterAlertLife([rule], timedelta(minutes=delay))
+    waiting = sorted([*counts, *counts], key=lambda minute: minute + chance.randint(0, delay))
+    state, wake, clock, found = None, None, 0, []
+    while waiting or state:
+        size = chance.randint(1, 9)
+        batch, waiting = waiting[:size], waiting[size:]
+        clock = clock if batch else max(clock, wake)
+        frames = [pd.DataFrame({"at": [minute * MINUTE_MICROS], "sample_value": counts[minute]}) for minute in batch]
+        rows, state, wake = machine.advance((0, "db", ""), state, frames, clock)
+        assert state is None or clock < wake < 60 * MINUTE_MICROS
+        found += [(name, time // MINUTE_MICROS, since // MINUTE_MICROS, why) for name, time, since, why, _ in rows]
+        clock = max([clock, *[(minute - delay) * MINUTE_MICROS for minute in batch]])
+    assert found == plain_life(plain_verdicts(counts, rule), hold, 60)
+
+
 def plain_updates(flips: dict[str, set[int]], wait: int, every: int, patience: int, now: int) -> list[tuple]:
     """The updates of a group whose alerts start and stop firing at the given minutes, checked minute by minute."""
     updates, present, told, check = [], set(), set(), None
@@ -164,8 +201,45 @@ def test_a_group_tells_of_joiners_and_leavers_at_its_checks_only(checksummed, tm
     )
 
 
-def test_rules_on_rates_are_refused(checksummed, empty, tmp_path):
-    rule = dict(alert_name="A", severity="warning", metric="m", comparison=">", threshold=0, hold_minutes=0)
-    (tmp_path / "rules.json").write_text(json.dumps([rule | {"measure": "rate"}]))
-    with pytest.raises(ValueError, match="rate_alerts_stream"):
-        alert_transitions_stream(checksummed, empty, rules_path=str(tmp_path / "rules.json"))
+def write_mixed_rules(folder) -> str:
+    """One rule on a value, and one on the increase of a counter."""
+    hot = dict(alert_name="Hot", severity="warning", metric="heat", comparison=">", threshold=5, hold_minutes=0)
+    burst = hot | dict(alert_name="Burst", metric="errors", measure="increase", window_minutes=3, hold_minutes=1)
+    (folder / "rules.json").write_text(json.dumps([hot, burst]))
+    return str(folder / "rules.json")
+
+
+def test_a_counters_window_survives_a_restart_and_a_host_with_a_wrong_clock(checksummed, tmp_path):
+    def run(counts, others):
+        samples = [row for minute, count in counts.items() for row in gauge("errors", count, [minute])]
+        data_dir = add_rows(tmp_path, "metric_samples", samples + others)
+        options = dict(rules_path=write_mixed_rules(tmp_path), max_ahead_seconds=3600)
+        return alert_transitions_stream(checksummed, data_dir, str(tmp_path / "out"), **options)
+
+    misdated = gauge("heat", 9, [0])[0] | {"ts": datetime(2200, 1, 1)}
+    run({0: 100, 1: 104}, [*gauge("heat", 9, [1]), misdated])
+    forget_last_commit(tmp_path / "out")
+    # The counter restarts at minute 2, where its window also holds the four errors of the first batch.
+    transitions = run({1: 104, 2: 3, 3: 7, 4: 7}, gauge("heat", 0, [3]))
+    assert_rows(
+        transitions["alert_name", "state", "changed_at"],
+        [
+            ("Hot", "firing", at(1)),
+            ("Hot", "resolved", at(3)),
+            ("Burst", "pending", at(2)),
+            ("Burst", "firing", at(3)),
+            ("Burst", "resolved", at(4)),
+        ],
+    )
+    assert_rows(stored(checksummed, tmp_path / "out" / "late_samples").read().select("ts"), [(misdated["ts"],)])
+
+
+def test_groups_tell_of_alerts_on_values_and_on_counters(checksummed, tmp_path):
+    samples = [row for minute, count in enumerate([0, 9, 9]) for row in gauge("errors", count, [minute])]
+    samples += [*gauge("heat", 9, [1, 30]), gauge("errors", 9, [0])[0] | {"ts": datetime(2200, 1, 1)}]
+    options = dict(rules_path=write_mixed_rules(tmp_path), max_ahead_seconds=3600, group_wait_seconds=0)
+    updates = alert_group_updates_stream(checksummed, add_rows(tmp_path, "metric_samples", samples), **options)
+    assert_rows(
+        updates["alert_name", "sent_at", "reason"],
+        [("Hot", at(1), "new"), ("Hot", at(6), "resolved"), ("Burst", at(2), "new"), ("Burst", at(7), "resolved")],
+    )

@@ -29,7 +29,7 @@ SENSITIVE_TO_EMPTY_INPUT = (
     "user_sessions_stream",
     "vehicle_geofence_stream",
 )
-WITH_KEYED_STATE = ("alert_group_updates_stream", "alert_transitions_stream")
+WITH_KEYED_STATE = ("alert_group_updates_stream", "alert_transitions_stream", "rate_transitions_stream")
 ROWS_WITHOUT_INPUT = {
     "app_log_column_profile": 11,
     "similarity_histogram": 5,
