@@ -66,6 +66,10 @@ class ChunkedSequence:
         """Add the last non-null `value` before each row."""
         return self._carry(rows, value, name, -1)
 
+    def with_chunks(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's chunk, for callers that window and combine the chunks of a key themselves."""
+        return self._with_bursts_cut(rows.withColumn("_chunk", self.chunk)).withColumnRenamed("_chunk", name)
+
     def _carry(self, rows: DataFrame, value: Column, name: str, up_to: int) -> DataFrame:
         closing = F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*self.order)))
         both = self._scan(rows, value, closing, _last_known, up_to)

@@ -26,6 +26,10 @@ def last_fixes(fixes: DataFrame) -> DataFrame:
     return first_per_group(fixes, ["vehicle_id"], [F.desc(column) for column in TRACE_ORDER])
 
 
+def _along_traces() -> ChunkedSequence:
+    return ChunkedSequence.over_time(["vehicle_id"], TRACE_ORDER)
+
+
 def _chain(stretches: DataFrame, keys: list[str]) -> DataFrame:
     """Join the stretches of each key into one, adding the legs from the end of each to the start of the next."""
     previous = F.lag("end").over(Window.partitionBy(*keys).orderBy("start.ts", "start.trace_id"))
@@ -47,13 +51,15 @@ def _chain(stretches: DataFrame, keys: list[str]) -> DataFrame:
 def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, time span and speeds of every vehicle on every day. A leg across midnight counts for neither day.
 
-    Fixes are chained into hours and hours into days, so even the busiest vehicle's day is shared among tasks.
+    Fixes are chained into hours and hours into days, so even the busiest vehicle's day is shared among tasks. An hour
+    that holds a burst of fixes is cut further.
     """
     fix, speed = F.struct(*TRACE_ORDER, "lon", "lat"), finite("speed_kmh")
-    single_fixes = read_fixes(spark, data_dir).select(
+    fixes = read_fixes(spark, data_dir).select("vehicle_id", *TRACE_ORDER, "lon", "lat", "speed_kmh")
+    single_fixes = _along_traces().with_chunks(fixes, "stretch").select(
         "vehicle_id",
         F.col("ts").cast("date").alias("trip_date"),
-        F.hour("ts").alias("hour"),
+        "stretch",
         fix.alias("start"),
         fix.alias("end"),
         F.lit(0.0).alias("distance_km"),
@@ -63,7 +69,7 @@ def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         speed.alias("speed_sum"),
     )
     day = ["vehicle_id", "trip_date"]
-    return _chain(_chain(single_fixes, [*day, "hour"]), day).selectExpr(
+    return _chain(_chain(single_fixes, [*day, "stretch"]), day).selectExpr(
         *day,
         "fixes",
         "start.ts AS first_ts",
@@ -78,6 +84,6 @@ def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_thinning(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
     """Thin each vehicle's trace for display, dropping only fixes within `tolerance` degrees of what remains."""
     fixes = read_fixes(spark, data_dir).select("vehicle_id", *TRACE_ORDER, "lon", "lat")
-    numbered = ChunkedSequence.over_time(["vehicle_id"], TRACE_ORDER).running_sum(fixes, F.lit(1), "seq")
+    numbered = _along_traces().running_sum(fixes, F.lit(1), "seq")
     vertices = numbered.select("trace_id", "vehicle_id", "seq", "lon", "lat")
     return simplify_lines(vertices, fixes.count(), "vehicle_id", tolerance)

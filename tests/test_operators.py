@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.catalog import all_jobs
 from fleetlake.operators import joins
 from fleetlake.operators.alerting import firing_runs
 from fleetlake.operators.joins import TILE, broadcast_if_small, join_on_substring, split_into_tiles
@@ -16,7 +17,7 @@ from fleetlake.operators.reconcile import ReconciliationError, fingerprint, requ
 from fleetlake.operators.sequences import ChunkedSequence
 from fleetlake.sources.tables import literal_table
 from tests.awkward import START
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_matches_sql, assert_rows, physical_plan
 
 
 def test_chunked_sequences_carry_values_across_chunks_and_over_empty_ones(spark):
@@ -69,6 +70,13 @@ def test_a_burst_within_one_instant_is_shared_among_tasks_and_keeps_its_order(sp
         assert max(Counter(scanned[3].to_pylist()).values()) < len(rows) / 2
 
 
+@pytest.mark.parametrize("name", ["vehicle_daily_summary", "replication_conflict_log", "conflict_policy_winners"])
+def test_a_job_gives_the_same_rows_when_its_chunks_are_cut_as_bursts(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr("fleetlake.operators.sequences.BURST_ROWS", 2)
+    monkeypatch.setattr("fleetlake.operators.sequences.is_evidently_small", lambda rows: False)
+    assert_matches_sql(all_jobs()[name](spark, awkward), name, awkward)
+
+
 def test_rows_are_numbered_across_ranges_even_if_most_share_the_first_sort_key(spark):
     unmerged = spark.newSession()
     unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
