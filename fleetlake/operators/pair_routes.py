@@ -1,6 +1,9 @@
 """Cheapest routes between many given pairs of nodes, each found in a small part of the network.
 
-The costs between a few *landmarks* and all nodes are worked out once. By the triangle inequality, they bound from below
+Pairs are searched in the network's core; see `fleetlake.operators.network_core`. Where even the core is too large for a
+task, the searches move from tile to tile instead, which shuffles what they know at every border.
+
+The costs between a few *landmarks* and all nodes are then worked out. By the triangle inequality, they bound from below
 what any way still needs to reach its goal, and a search drops the ways that cannot arrive within its limit. The first
 limit lies a little above the bound for the whole route, which confines a search to a corridor. The few searches that do
 not arrive run again with wider limits, and at last with none. One that arrives within its limit is exact.
@@ -16,11 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import look_up, spread
+from fleetlake.operators.network_core import Core
 from fleetlake.operators.network_tiles import Tile
 from fleetlake.operators.ranking import first_per_group, number_rows
 from fleetlake.operators.shortest_paths import SEARCHES_PER_LOT, Network
 from fleetlake.sources.workspace import Scratch, materialize
 
+# At 24 bytes a link, the largest core that tasks read is smaller than a broadcast may be.
+MAX_CORE_LINKS = 2_500_000
 LANDMARKS = 12
 # Each limit is the lower bound times a factor, plus the cost of so many edges of median weight.
 WIDENINGS = ((1.5, 32), (4, 2048))
@@ -115,6 +121,11 @@ def cheapest_routes(edges: DataFrame, pairs: DataFrame, locality: Sequence[Colum
     pairs = materialize(pairs[_PAIR].dropna().distinct())
     with Scratch(edges.sparkSession, "network") as scratch:
         network = Network(edges, locality, scratch.new_folder())
-        searches = bounded_searches(pairs.where("source != target"), mark_nodes(network))
+        moving = pairs.where("source != target")
+        core = Core(network, moving)
+        if core.link_count <= MAX_CORE_LINKS:
+            routes = core.routes()
+        else:
+            routes = _spelled_out(network, _arrivals(network, bounded_searches(moving, mark_nodes(network))))
         staying = pairs.where("source = target").selectExpr(*_PAIR, "0D", "array()", "array()")
-        return materialize(_spelled_out(network, _arrivals(network, searches)).union(staying))
+        return materialize(routes.union(staying))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators import pair_routes, shortest_paths
+from fleetlake.operators.network_core import Core, _without_circles
 from fleetlake.operators.shortest_paths import Network
 from fleetlake.plans.geo import roads
 from fleetlake.sources.files import SharedPath
@@ -92,6 +93,42 @@ def test_pairs_equal_dijkstra_through_one_way_streets_free_cycles_and_all_wideni
         assert_cheapest(edges, *pair, *found.get(pair, (None, None)))
 
 
+def test_pairs_equal_dijkstra_where_the_core_is_too_large_for_a_task(spark, monkeypatch):
+    monkeypatch.setattr(pair_routes, "MAX_CORE_LINKS", 0)
+    monkeypatch.setattr(Core, "routes", lambda _: pytest.fail("tasks read a core that is too large"))
+    test_pairs_equal_dijkstra_through_one_way_streets_free_cycles_and_all_widenings(spark, monkeypatch)
+
+
+def towns(count: int) -> list[tuple]:
+    """Grids of 25 nodes, numbered from a multiple of 100, whose centres are joined at random by motorways."""
+    chance, streets = random.Random(count), grid(5, [0, 0.1, 0.7, 2.3], share=0.9)
+    ways = [(100 * town + start, 100 * town + end, cost) for town in range(count) for _, start, end, cost in streets]
+    for town in [*range(1, count), *range(1, count, 3)]:
+        ends = 100 * town + 12, 100 * chance.randrange(town) + 12
+        ways += [(*way, chance.uniform(50, 900)) for way in (ends, ends[::-1])]
+    return [(number, *way) for number, way in enumerate(ways)]
+
+
+def test_pairs_in_towns_joined_by_motorways_meet_in_a_small_core_and_shuffle_no_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Network, "explore", lambda *_: pytest.fail("labels were passed from tile to tile"))
+    edges, chance = towns(30), random.Random(2)
+    nodes = sorted({edge[1] for edge in edges})
+    pairs = {tuple(chance.sample(among, 2)) for among in (nodes, nodes[:50]) for _ in range(150)}
+    network, table = literal_table(spark, edges, EDGES), literal_table(spark, pairs, "source bigint, target bigint")
+    found = {route[:2]: route[2:4] for route in pair_routes.cheapest_routes(network, table, []).collect()}
+    for pair in pairs:
+        assert_cheapest(edges, *pair, *found.get(pair, (None, None)))
+    tiled = Network(network, [], SharedPath(spark, str(tmp_path)))
+    in_core = {node for link in Core(tiled, table).links.where("part = 'core'").collect() for node in link[1:3]}
+    assert in_core and in_core <= {row.node for row in tiled.nodes.where("size(tiles) > 1").collect()}
+
+
+def test_circles_are_cut_out_of_a_route(spark):
+    walks = [(1, [{"node": node} for node in nodes]) for nodes in ([2, 3], [2, 1, 3], [2, 4, 5, 2, 3])]
+    table = literal_table(spark, walks, "source bigint, steps array<struct<node bigint>>")
+    assert_rows(table.select(_without_circles(table.source, table.steps)["node"]), [([2, 3],), ([3],), ([2, 3],)])
+
+
 def test_an_aimed_search_labels_few_nodes_and_reads_only_the_tiles_on_its_way(spark, tmp_path):
     edges = grid(24, [1.0, 1.1, 1.3])
     network = Network(literal_table(spark, edges, EDGES), [], SharedPath(spark, str(tmp_path)))
