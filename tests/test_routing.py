@@ -169,3 +169,14 @@ def test_requests_are_snapped_routed_and_written_road_by_road(spark, tmp_path):
 
 def test_transfer_routes_are_the_fastest(spark, sample):
     assert_hospital_routes(roads.transfer_routes(spark, sample).collect(), sample)
+
+
+def test_transfers_across_all_tiles_take_no_pass_per_tile(spark, tmp_path, monkeypatch):
+    def feature(feature_id, layer, *lons, **more):
+        return dict(feature_id=feature_id, layer=layer, shape=[dict(lon=lon, lat=0) for lon in lons], **more)
+
+    monkeypatch.setattr(Network, "improve", lambda *_: pytest.fail("searches moved from tile to tile"))
+    line = [feature(lon, "road", lon, lon + 1, cost_min=1, reverse_cost_min=2) for lon in range(40)]
+    hospitals = [feature(100 + lon, "hospital", lon, care_level=level) for lon, level in ((0, 3), (10, 1), (40, 3))]
+    routes = roads.transfer_routes(spark, add_rows(tmp_path, "geo_features", line + hospitals))
+    assert_rows(routes, [(110, 100, 20.0, list(range(9, -1, -1))), (110, 140, 30.0, list(range(10, 40)))])
