@@ -10,7 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetlake.operators import vector_index, vector_search
-from fleetlake.operators.vector_search import Ranking, as_lists
+from fleetlake.operators.vector_search import Ranking, as_lists, nearest
+from fleetlake.plans.search.retrieval import semantic_search
 
 FULL_BATCH = 10_000
 MAX_MEGABYTES = 32
@@ -61,3 +62,16 @@ def test_slices_of_items_give_the_hits_of_the_whole_with_ties_to_the_smaller_id(
     whole = search(queries, copies, rankings).sort_by(order).to_pylist()
     monkeypatch.setattr(vector_search, "ITEMS_PER_PRODUCT", 8)
     assert search(queries, copies, rankings).sort_by(order).to_pylist() == list(map(pytest.approx, whole))
+
+
+@pytest.mark.parametrize("job", [semantic_search])
+def test_the_rankings_of_a_job_take_little_memory(spark, empty, monkeypatch, job):
+    used = []
+
+    def recording(queries, items, rankings, **options):
+        used.append(rankings)
+        return nearest(queries, items, rankings, **options)
+
+    monkeypatch.setattr(f"{job.__module__}.nearest", recording)
+    job(spark, empty)
+    assert_little_memory(*used)
