@@ -17,7 +17,7 @@ def _extend(paths: DataFrame, moves: DataFrame, graph: Sequence[str], length: in
     choices = F.expr(f"explode(if(size(path) = {length}, array(false, true), array(false))) AS grows")
     return (
         paths.select("*", F.col("last.node").alias("parent"), choices)
-        .join(moves, [*graph, "parent", "grows"])
+        .join(moves.hint("merge"), [*graph, "parent", "grows"])
         .where("NOT grows OR NOT array_contains(path, child.node)")
         .selectExpr(*graph, "if(grows, child, last) AS last", "if(grows, array_append(path, child.node), path) AS path")
     )
@@ -30,6 +30,8 @@ def walk_paths(roots: DataFrame, edges: DataFrame, graph: Sequence[str], max_dep
     The result describes the last node of each path and adds `path`, the array of its nodes, and `depth`.
 
     Each depth takes one join with the edges. A recursive CTE would do the same, but gives up beyond a million rows.
+    The joins merge sorted partitions. Spark takes edges unpacked from arrays to be as small as their files, and would
+    otherwise give every task a hash table of all of them for each depth.
     """
     described = F.struct(*[column for column in roots.columns if column not in graph])
     # Every node also has a move that stays put. That keeps the joins inner ones, in which Spark can split either side.

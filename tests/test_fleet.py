@@ -6,15 +6,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fleetlake.operators.paths import walk_paths
 from fleetlake.plans.maintenance.storage import vacuum_plan
 from fleetlake.plans.metrics.rules import ThresholdRule
 from fleetlake.plans.performance import diagnosis
 from fleetlake.plans.performance.statements import statement_snapshot_compare
 from fleetlake.plans.security.audit import off_hours_access
 from fleetlake.plans.security.hardening import hardening_scorecard
+from fleetlake.plans.security.roles import role_tree
 from fleetlake.plans.security.row_policies import row_policy_reads, row_policy_write_check, visible_orders
+from fleetlake.sources.tables import read_table
 from tests.awkward import START
-from tests.support import add_rows, assert_rows, control_values, read_rows, stored
+from tests.support import add_rows, assert_rows, control_values, physical_plan, read_rows, stored
 
 
 def test_baselines_come_from_the_history_which_holds_each_capture_once(spark, tmp_path):
@@ -91,3 +94,14 @@ def test_off_hours_accesses_are_counted_in_a_verdict(spark, awkward, empty, tmp_
     for data_dir, verdict in ((awkward, "REVIEW"), (empty, "OK")):
         accesses = off_hours_access(spark, data_dir, str(tmp_path)).count()
         assert control_values(spark, tmp_path / "verdict") == {"accesses": str(accesses), "verdict": verdict}
+
+
+def test_no_task_of_the_role_tree_holds_the_memberships_of_all_instances(spark, tmp_path):
+    roles = [dict(role_name="staff", member_of=[]), dict(role_name="clerk", member_of=["staff"])]
+    tree = role_tree(spark, add_rows(tmp_path, "instance_catalogs", [dict(instance="db", role_list=roles)]))
+    assert_rows(tree, [("db", "staff", "staff", None, 0), ("db", "staff>clerk", "clerk", "staff", 1)])
+
+    members = read_table(spark, str(tmp_path), "instance_catalogs").selectExpr("instance", "inline(role_list)")
+    edges = members.selectExpr("instance", "role_name AS node", "explode(member_of) AS parent")
+    paths = walk_paths(edges.selectExpr("instance", "parent AS node"), edges, ["instance"], max_depth=3)
+    assert "HashJoin" not in physical_plan(paths)
