@@ -13,7 +13,7 @@ from fleetlake.operators import vector_index, vector_search
 from fleetlake.operators.vector_search import Ranking, as_lists, nearest
 from fleetlake.plans.search.keywords import fused_search
 from fleetlake.plans.search.loading import embedding_refresh
-from fleetlake.plans.search.retrieval import filtered_search, semantic_search
+from fleetlake.plans.search.retrieval import filtered_search, semantic_search, text_search
 
 FULL_BATCH = 10_000
 MAX_MEGABYTES = 32
@@ -66,7 +66,7 @@ def test_slices_of_items_give_the_hits_of_the_whole_with_ties_to_the_smaller_id(
     assert search(queries, copies, rankings).sort_by(order).to_pylist() == list(map(pytest.approx, whole))
 
 
-@pytest.mark.parametrize("job", [semantic_search, filtered_search, fused_search, embedding_refresh])
+@pytest.mark.parametrize("job", [semantic_search, filtered_search, fused_search, embedding_refresh, text_search])
 def test_the_rankings_of_a_job_take_little_memory(spark, empty, monkeypatch, job):
     used = []
 
