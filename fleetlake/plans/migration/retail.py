@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
@@ -50,18 +50,32 @@ SHOP_TABLES = (
 )
 
 
+def _doubtful_keys(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The values of a foreign key that do not name exactly one loaded row, with the `outcome` of each row named."""
+    outcomes = parent.selectExpr(f"{parent.columns[0]} AS {column}", "outcome")
+    named = rows.select(column).dropna().distinct().join(outcomes.hint("merge"), column, "left")
+    return (
+        named.withColumn("parents", F.count("outcome").over(Window.partitionBy(column)))
+        .where("parents != 1 OR outcome != 'loaded'")
+        .select(column, or_else("outcome", "missing").alias("outcome"))
+    )
+
+
 def with_outcome(rows: DataFrame, table: TargetTable, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add each row's `outcome`, given those of its parents: 'loaded', or the first reason to reject it."""
+    """Add each row's `outcome`, given those of its parents: 'loaded', or the first reason to reject it.
+
+    Foreign keys are checked apart from their rows, which are shuffled only if too many keys are doubtful to broadcast.
+    """
     # Equal rows are allowed, so only their place in the files tells the rows of a hot parent apart.
-    joined, parent_is_loaded = rows.withColumn("place", F.col("_metadata.row_index")), [F.lit(True)]
+    joined, of_parents = rows.withColumn("place", F.col("_metadata.row_index")), [F.lit("loaded")]
     for column, name in table.foreign_keys.items():
-        keys = parents[name].selectExpr(f"{parents[name].columns[0]} AS {column}", f"outcome = 'loaded' AS has_{name}")
+        keys = _doubtful_keys(rows, column, parents[name]).withColumnRenamed("outcome", f"{name}_outcome")
         joined = look_up(joined, keys, [column], "left", salt_by="place")
-        parent_is_loaded.append(F.col(f"has_{name}"))
+        of_parents.append(F.when(F.isnull(column), "missing").otherwise(or_else(f"{name}_outcome", "loaded")))
     reasons = {
         "bad_value": ~or_else(F.expr(table.check), False),
-        "no_parent": F.array_contains(F.array(*map(F.isnull, parent_is_loaded)), True),
-        "parent_rejected": F.array_contains(F.array(*parent_is_loaded), False),
+        "no_parent": F.array_contains(F.array(*of_parents), "missing"),
+        "parent_rejected": F.size(F.array_remove(F.array(*of_parents), "loaded")) > 0,
     }
     return joined.select(*rows.columns, first_label(reasons, "loaded").alias("outcome"))
 

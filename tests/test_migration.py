@@ -8,7 +8,7 @@ import pytest
 
 from fleetlake.functions.times import utc_now
 from fleetlake.operators.reconcile import ReconciliationError
-from fleetlake.plans.migration import loads
+from fleetlake.plans.migration import loads, retail
 from fleetlake.plans.migration.backup import BackupSet, snapshot_backup
 from fleetlake.plans.migration.cutover import Cutover, migration_cutover
 from fleetlake.plans.migration.inventory import rows_as_json
@@ -16,8 +16,9 @@ from fleetlake.plans.replication.conflicts import replication_conflict_log
 from fleetlake.plans.replication.history import order_audit_trail, point_in_time_restore
 from fleetlake.sources.bulk_text import write_bulk_text
 from fleetlake.sources.files import SharedPath
+from fleetlake.sources.tables import read_table
 from tests.awkward import START
-from tests.support import assert_matches_sql, assert_rows, control_values, read_rows, stored
+from tests.support import add_rows, assert_matches_sql, assert_rows, control_values, physical_plan, read_rows, stored
 
 
 def replay_one_by_one(data_dir, before):
@@ -154,3 +155,15 @@ def test_the_resolution_log_holds_both_rows_as_json(spark, awkward, tmp_path):
     assert {row.conflict_type for row in logged if row.local_json is None} == {"update_missing", "delete_missing"}
     assert all(json.loads(row.remote_json)["status"] == row.remote_status for row in logged)
     assert all(json.loads(row.local_json)["status"] == row.local_status for row in logged if row.local_json)
+
+
+def test_rows_are_judged_without_a_shuffle_when_their_parents_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetlake.operators.joins.MAX_BROADCAST_BYTES", 1000)
+    customers = spark.range(100).selectExpr("id AS c_custkey", "if(id = 7, 'bad_value', 'loaded') AS outcome")
+    keys = [*range(101), 7, None]
+    rows = [dict(o_orderkey=no, o_custkey=key, o_orderstatus="O", o_totalprice=1.0) for no, key in enumerate(keys)]
+    orders = read_table(spark, add_rows(tmp_path, "orders", rows), "orders")
+    judged = retail.with_outcome(orders, retail.SHOP_TABLES[2], {"customer": customers})
+    assert "hashpartitioning" not in physical_plan(judged)
+    rejected = {7: "parent_rejected", 100: "no_parent", None: "no_parent"}
+    assert_rows(judged["o_orderkey", "outcome"], enumerate(rejected.get(key, "loaded") for key in keys))
