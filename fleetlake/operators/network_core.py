@@ -3,13 +3,16 @@
 A tile takes out, one by one, the nodes that it shares with no other, and joins their neighbours by *links* that cost as
 much as the way through the node. A cheapest route then *climbs* from its source to ever later nodes, crosses the core
 if it must, and descends to its target. Each end is climbed from once, however many pairs have it. A pair is searched
-from both ends until they meet, and only its route is shuffled, never the nodes that the search has seen.
+from both ends until they meet, and only its route is shuffled, never the nodes that the search has seen. Pairs with the
+same target share the search from that end.
 """
 
 import heapq
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetlake.functions.columns import or_else
 from fleetlake.operators.joins import join_dimension, spread
 from fleetlake.operators.network_tiles import Tile
 from fleetlake.operators.ranking import first_per_group
@@ -29,8 +33,11 @@ from fleetlake.sources.workspace import write_and_reread
 # A node stays in the core if bypassing it could take more links than this.
 MAX_BYPASSES = 144
 CACHED_NODES = 1 << 16
+# A target that very many pairs have is shared among tasks, in lots of about this many.
+PAIRS_PER_LOT = 1024
 
 _PAIR = ["source", "target"]
+_LOT = ["target", "lot"]
 _PART_SCHEMA = """
     part string, source bigint, target bigint, weight double,
     steps array<struct<edge_id bigint, weight double, node bigint>>,
@@ -128,30 +135,49 @@ def _neighbours(links: pa.Table, start: str, end: str) -> Neighbours:
     return around
 
 
-def _meet(pair: dict, neighbours: Sequence[Neighbours]) -> dict | None:
-    """Dijkstra's search from the climbs of both ends, until nothing unseen can beat the best meeting."""
-    climbs = [[{"node": pair[end], "cost": 0.0, "parent": None}, *(pair[f"{end}_climb"] or ())] for end in _PAIR]
-    costs, parents = ([{row["node"]: row[name] for row in climb} for climb in climbs] for name in ("cost", "parent"))
-    ahead, behind = queues = [sorted((cost, node) for node, cost in side.items()) for side in costs]
-    best, meeting = min((cost + costs[1].get(node, math.inf), node) for cost, node in ahead)
+class _Search:
+    """Dijkstra's search from one `end` of a pair and from that end's climb, as far as it has got."""
+
+    def __init__(self, pair: dict, end: str, neighbours: Neighbours) -> None:
+        climb = [{"node": pair[end], "cost": 0.0, "parent": None}, *(pair[f"{end}_climb"] or ())]
+        self.costs, self.parents = ({row["node"]: row[name] for row in climb} for name in ("cost", "parent"))
+        self.queue, self.neighbours = sorted((cost, node) for node, cost in self.costs.items()), neighbours
+
+
+def _meet(forwards: _Search, backwards: _Search, lead: int) -> tuple[float, int]:
+    """The cost and the node of the best meeting, once nothing unseen can beat it.
+
+    The search with the shorter queue moves on, except that the one `backwards` may have `lead` entries more.
+    """
+    ahead, behind = forwards.queue, backwards.queue
+    best, meeting = min((cost + backwards.costs.get(node, math.inf), node) for cost, node in ahead)
     while ahead and behind and ahead[0][0] + behind[0][0] < best:
-        side = len(behind) < len(ahead)
-        own, opposite, queue = costs[side], costs[not side], queues[side]
+        side, opposite = (backwards, forwards.costs) if len(behind) < len(ahead) + lead else (forwards, backwards.costs)
+        own, parents, queue = side.costs, side.parents, side.queue
         so_far, node = heapq.heappop(queue)
-        for other, weight in neighbours[side](node) if so_far == own[node] else ():
+        for other, weight in side.neighbours(node) if so_far == own[node] else ():
             if (cost := so_far + weight) < own.get(other, math.inf):
-                own[other], parents[side][other] = cost, node
+                own[other], parents[other] = cost, node
                 heapq.heappush(queue, (cost, other))
                 if other in opposite and cost + opposite[other] < best:
                     best, meeting = cost + opposite[other], other
-    if best == math.inf:
-        return None
-    trail = [meeting]
-    for parent in parents:
-        trail.reverse()
-        while (node := parent[trail[-1]]) is not None:
-            trail.append(node)
-    return {"source": pair["source"], "target": pair["target"], "cost": best, "trail": trail}
+    return best, meeting
+
+
+def _trails_to_one_target(pairs: Iterator[dict], leaving: Neighbours, entering: Neighbours) -> Iterator[dict]:
+    """All pairs carry on one search from their target. The more they have searched, the farther that one goes."""
+    backwards, lead = None, 0
+    for pair in pairs:
+        forwards, backwards = _Search(pair, "source", leaving), backwards or _Search(pair, "target", entering)
+        cost, meeting = _meet(forwards, backwards, lead)
+        lead += len(forwards.queue)
+        if cost < math.inf:
+            trail = [meeting]
+            for side in (forwards, backwards):
+                trail.reverse()
+                while (node := side.parents[trail[-1]]) is not None:
+                    trail.append(node)
+            yield {"source": pair["source"], "target": pair["target"], "cost": cost, "trail": trail}
 
 
 def _without_circles(source: Column, steps: Column) -> Column:
@@ -193,15 +219,20 @@ class Core:
             file_system, path = task_files.locate(uri)
             links = pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
             neighbours = _neighbours(links, "source", "target"), _neighbours(links, "target", "source")
-            for batch in batches:
-                trails = (_meet(pair.as_py(), neighbours) for pair in batch.to_struct_array())
-                yield pa.RecordBatch.from_pylist(list(filter(None, trails)), schema)
-
-        searches = self.pairs.withColumn("route", F.xxhash64(*_PAIR))
+            lots = groupby((pair.as_py() for batch in batches for pair in batch.to_struct_array()), itemgetter(*_LOT))
+            trails = chain.from_iterable(_trails_to_one_target(pairs, *neighbours) for _, pairs in lots)
+            while some := list(islice(trails, PAIRS_PER_LOT)):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+        lot_counts = self.pairs.groupBy("target").agg(F.ceil(F.count("*") / PAIRS_PER_LOT).alias("lots"))
+        searches = self.pairs.join(F.broadcast(lot_counts.where("lots > 1")), "target", "left").select(
+            *_PAIR, F.xxhash64(*_PAIR).alias("route"), F.pmod(F.xxhash64("source"), or_else("lots", 1)).alias("lot")
+        )
         for end in _PAIR:
             climbs = self.parts.where(F.col("part") == end).select(end, F.col("climb").alias(f"{end}_climb"))
             searches = join_dimension(searches, climbs, [end], "route", "left")
-        return write_and_reread(spread(searches, "route").mapInArrow(search, _TRAIL_SCHEMA), self.folder / "trails")
+        in_lots = spread(searches, *_LOT).sortWithinPartitions(*_LOT, "source")
+        return write_and_reread(in_lots.mapInArrow(search, _TRAIL_SCHEMA), self.folder / "trails")
 
     def routes(self) -> DataFrame:
         """The `cost`, `edge_ids` and `weights` of each pair that has a route. Tasks hold `link_count` bare links."""

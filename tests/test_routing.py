@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators import pair_routes, shortest_paths
+from fleetlake.operators import network_core, pair_routes, shortest_paths
 from fleetlake.operators.network_core import Core, _without_circles
 from fleetlake.operators.shortest_paths import Network
 from fleetlake.plans.geo import roads
@@ -123,6 +123,36 @@ def test_pairs_in_towns_joined_by_motorways_meet_in_a_small_core_and_shuffle_no_
     assert in_core and in_core <= {row.node for row in tiled.nodes.where("size(tiles) > 1").collect()}
 
 
+def test_pairs_with_one_target_share_the_search_from_it(spark, monkeypatch):
+    expanded, neighbours = spark.sparkContext.accumulator(0), network_core._neighbours
+
+    def counting(*arguments):
+        around = neighbours(*arguments)
+        return lambda node: expanded.add(1) or around(node)
+
+    monkeypatch.setattr(network_core, "MAX_BYPASSES", 0)
+    monkeypatch.setattr(network_core, "_neighbours", counting)
+    edges, pairs = grid(12, [1.0, 1.1, 1.3]), [(source, 143) for source in range(100)]
+    table = literal_table(spark, pairs, "source bigint, target bigint")
+    routes = pair_routes.cheapest_routes(literal_table(spark, edges, EDGES), table, []).collect()
+    assert len(routes) == len(pairs)
+    for route in routes:
+        assert_cheapest(edges, *route[:4])
+    assert 0 < expanded.value < 3 * 144
+
+
+def test_the_pairs_of_a_crowded_target_equal_dijkstra_in_every_lot(spark, monkeypatch):
+    monkeypatch.setattr(network_core, "PAIRS_PER_LOT", 16)
+    edges = grid(9, [0, 0, 0.1, 1, 7.3], share=0.7)
+    pairs = list(itertools.product(range(81), (0, 40, 77)))
+    table = literal_table(spark, pairs, "source bigint, target bigint")
+    routes = pair_routes.cheapest_routes(literal_table(spark, edges, EDGES), table, []).collect()
+    found = {route[:2]: route[2:4] for route in routes}
+    assert 100 < len(found) == len(routes) < len(pairs)
+    for pair in pairs:
+        assert_cheapest(edges, *pair, *found.get(pair, (None, None)))
+
+
 def test_circles_are_cut_out_of_a_route(spark):
     walks = [(1, [{"node": node} for node in nodes]) for nodes in ([2, 3], [2, 1, 3], [2, 4, 5, 2, 3])]
     table = literal_table(spark, walks, "source bigint, steps array<struct<node bigint>>")
