@@ -65,11 +65,11 @@ def _incidence(lists: pa.ChunkedArray, terms: pa.Array) -> np.ndarray:
 
 
 class Block:
-    """Some queries against some items. Each measure is a matrix with a row per query and a column per item."""
+    """Some queries against some `rows` of items. Each measure is a matrix, a row per query and a column per item."""
 
-    def __init__(self, queries: pa.Table, items: pa.Table) -> None:
-        self.queries, self.items = queries, items
-        self.query_vectors, self.item_vectors = as_matrix(queries["embedding"]), as_matrix(items["embedding"])
+    def __init__(self, queries: pa.Table, items: pa.Table, rows: np.ndarray) -> None:
+        self.queries, self.items, self.rows = queries, items.drop_columns("embedding").take(rows), rows
+        self.query_vectors, self.item_vectors = as_matrix(queries["embedding"]), as_matrix(items["embedding"], rows)
         self.query_norms = np.linalg.norm(self.query_vectors, axis=1)
         self.item_norms = np.linalg.norm(self.item_vectors, axis=1)
 
@@ -140,8 +140,8 @@ def _best_cells(rank_scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray
     return np.nonzero(above | level)
 
 
-def _hits(block: Block, ranking: Ranking, first_item: int) -> pa.Table:
-    """The best cells of a block by the row numbers of `query` and `item`; those of items count from `first_item`."""
+def _hits(block: Block, ranking: Ranking) -> pa.Table:
+    """The best cells of a block, by the row numbers of `query` in the block and of `item` among all items."""
     scores = ranking.score(block)
     rank_scores = scores if ranking.tie_decimals is None else np.round(scores, ranking.tie_decimals)
     if ranking.allowed:
@@ -150,7 +150,7 @@ def _hits(block: Block, ranking: Ranking, first_item: int) -> pa.Table:
     return pa.table(
         {
             "query": query,
-            "item": first_item + item,
+            "item": block.rows[item],
             "rank_score": rank_scores[query, item],
             "score": scores[query, item],
             "similarity": block.cosine[query, item],
@@ -186,20 +186,26 @@ def _described(hits: pa.Table, queries: pa.Table, items: pa.Table, ranking: Rank
     return pa.table([measured[name] if name in measured else items[name].take(item) for name in schema.names], schema)
 
 
-def _search(queries: pa.Table, items: pa.Table, rankings: Sequence[Ranking], schema: pa.Schema) -> pa.Table:
-    """Each query's best items. Matrices are of one small size, however many queries, items and hits there are."""
-    found = [schema.empty_table()]
-    items = items.sort_by("item_id").combine_chunks()
+def _search_in_turns(
+    queries: pa.Table, items: pa.Table, rankings: Sequence[Ranking], schema: pa.Schema
+) -> Iterator[pa.Table]:
+    """Each query's best items, as soon as they are known. Matrices are of one small size, however many there are."""
+    # Only the row numbers are sorted, so that the items are never copied whole.
+    items, by_id = items.combine_chunks(), pc.sort_indices(items["item_id"]).to_numpy()
     for asked in in_slices(queries, QUERIES_PER_PRODUCT) if len(items) else ():
         parts: list[list[pa.Table]] = [[] for _ in rankings]
         for start in range(0, len(items), ITEMS_PER_PRODUCT):
-            block = Block(asked, items.slice(start, ITEMS_PER_PRODUCT))
+            block = Block(asked, items, by_id[start : start + ITEMS_PER_PRODUCT])
             for ranking, own in zip(rankings, parts, strict=True):
-                own.append(_hits(block, ranking, start))
+                own.append(_hits(block, ranking))
         for ranking, own in zip(rankings, parts, strict=True):
-            best = in_slices(_best_hits(own, ranking.k), ITEMS_PER_PRODUCT)
-            found += [_described(hits, asked, items, ranking, schema) for hits in best]
-    return pa.concat_tables(found)
+            for hits in in_slices(_best_hits(own, ranking.k), ITEMS_PER_PRODUCT):
+                yield _described(hits, asked, items, ranking, schema)
+
+
+def _search(queries: pa.Table, items: pa.Table, rankings: Sequence[Ranking], schema: pa.Schema) -> pa.Table:
+    """All hits of one tile, whose queries are few."""
+    return pa.concat_tables([schema.empty_table(), *_search_in_turns(queries, items, rankings, schema)])
 
 
 def _matching_groups(queries: pa.Table, items: pa.Table, within: str | None) -> Iterator[tuple[pa.Table, pa.Table]]:
@@ -265,7 +271,8 @@ def nearest(
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in map(pa.table, batches):
             for asked, candidates in _matching_groups(shared.value, held, within):
-                yield from _search(asked, candidates, rankings, arrow_schema).to_batches()
+                for hits in _search_in_turns(asked, candidates, rankings, arrow_schema):
+                    yield from hits.to_batches()
 
     return _merge_hits(items.mapInArrow(search_batches, schema), rankings)
 

@@ -1,5 +1,6 @@
 """A search task needs little memory, however full its batch of items is, and still finds the best of them."""
 
+import gc
 import tracemalloc
 from collections.abc import Callable
 
@@ -17,6 +18,7 @@ from fleetlake.plans.search.retrieval import filtered_search, semantic_search, t
 
 FULL_BATCH = 10_000
 MAX_MEGABYTES = 32
+MAX_ARROW_MEGABYTES = 6
 
 
 def vectors(count: int, key: str) -> pa.Table:
@@ -77,3 +79,37 @@ def test_the_rankings_of_a_job_take_little_memory(spark, empty, monkeypatch, job
     monkeypatch.setattr(f"{job.__module__}.nearest", recording)
     job(spark, empty)
     assert_little_memory(*used)
+
+
+@pytest.fixture
+def arrow_megabytes(spark, empty, monkeypatch) -> Callable[[Callable, int, int], float]:
+    """The most that a job's task adds to its input in Arrow's memory, which `tracemalloc` does not see."""
+
+    def measure(job: Callable, query_count: int, item_count: int) -> float:
+        held, tasks, frame = [], [], type(spark.range(0))
+        items, map_in_arrow = vectors(item_count, "item_id"), frame.mapInArrow
+        items = items.append_column("revision_id", items["item_id"]).append_column("title", items[0].cast("string"))
+        watch = Ranking("watch", 1, lambda block: held.append(pa.total_allocated_bytes()) or block.cosine)
+
+        def watched(_, job_items, rankings, **options):
+            queries = spark.createDataFrame(vectors(query_count, "query_id"))
+            return nearest(queries, job_items, [*rankings, watch], **options)
+
+        def recording(rows, task, schema):
+            tasks.append(task)
+            return map_in_arrow(rows, task, schema)
+
+        monkeypatch.setattr(f"{job.__module__}.nearest", watched)
+        monkeypatch.setattr(frame, "mapInArrow", recording)
+        job(spark, empty)
+        gc.collect()
+        at_start = pa.total_allocated_bytes()
+        assert sum(map(len, tasks[-1](items.to_batches()))) > query_count
+        return (max(held) - at_start) / 1e6
+
+    return measure
+
+
+@pytest.mark.parametrize("job", [semantic_search])
+def test_a_task_does_not_copy_its_batch(arrow_megabytes, job):
+    assert arrow_megabytes(job, 100, FULL_BATCH) < MAX_ARROW_MEGABYTES
