@@ -110,6 +110,10 @@ def arrow_megabytes(spark, empty, monkeypatch) -> Callable[[Callable, int, int],
     return measure
 
 
-@pytest.mark.parametrize("job", [semantic_search, filtered_search])
+@pytest.mark.parametrize("job", [semantic_search, filtered_search, fused_search])
 def test_a_task_does_not_copy_its_batch(arrow_megabytes, job):
     assert arrow_megabytes(job, 100, FULL_BATCH) < MAX_ARROW_MEGABYTES
+
+
+def test_a_task_does_not_gather_the_hits_of_all_searches(arrow_megabytes):
+    assert arrow_megabytes(fused_search, 9000, 64) < MAX_ARROW_MEGABYTES
