@@ -15,10 +15,13 @@ from fleetlake.operators.vector_search import Ranking, as_lists, nearest
 from fleetlake.plans.search.keywords import fused_search
 from fleetlake.plans.search.loading import embedding_refresh
 from fleetlake.plans.search.retrieval import filtered_search, semantic_search, text_search
+from fleetlake.session import ARROW_BATCH_SETTING, small_arrow_batches
+from tests.support import add_rows
 
 FULL_BATCH = 10_000
 MAX_MEGABYTES = 32
 MAX_ARROW_MEGABYTES = 6
+MAX_BATCH_MEGABYTES = 2.5
 
 
 def vectors(count: int, key: str) -> pa.Table:
@@ -117,3 +120,65 @@ def test_a_task_does_not_copy_its_batch(arrow_megabytes, job):
 
 def test_a_task_does_not_gather_the_hits_of_all_searches(arrow_megabytes):
     assert arrow_megabytes(fused_search, 9000, 64) < MAX_ARROW_MEGABYTES
+
+
+def records(kind: str, ids: range, **columns: object) -> list[dict]:
+    embeddings = np.random.default_rng(ids.start).normal(size=(len(ids), 384)).tolist()
+    return [
+        {"record_id": i, "kind": kind, "code": str(i), "title": "vacuum", "embedding": embedding, **columns}
+        for i, embedding in zip(ids, embeddings, strict=True)
+    ]
+
+
+@pytest.fixture
+def oversized_batches(spark, tmp_path, monkeypatch) -> Callable[[Callable, list[dict]], int]:
+    """How many batches of more than `MAX_BATCH_MEGABYTES` reach Python when a job searches some documents."""
+
+    def count(job: Callable, documents: list[dict]) -> int:
+        frame, oversized, seen = type(spark.range(0)), *map(spark.sparkContext.accumulator, (0, 0))
+        map_in_arrow, limit = frame.mapInArrow, MAX_BATCH_MEGABYTES * 1e6
+
+        def counted(batch):
+            oversized.add(batch.nbytes > limit)
+            seen.add(len(batch))
+            return batch
+
+        def in_one_task(rows, task, schema):
+            return map_in_arrow(rows.coalesce(1), lambda batches: task(map(counted, batches)), schema)
+
+        monkeypatch.setattr(frame, "mapInArrow", in_one_task)
+        data_dir = add_rows(tmp_path, "vector_records", documents + records("search", range(9000, 9002), category="a"))
+        assert job(spark, data_dir).collect() and seen.value == len(documents)
+        return oversized.value
+
+    return count
+
+
+@pytest.mark.parametrize("job", [filtered_search])
+def test_items_reach_python_in_small_batches(oversized_batches, job):
+    assert oversized_batches(job, records("document", range(2500), category="a")) == 0
+
+
+def test_the_usual_batch_size_is_put_back_and_a_stricter_one_is_kept(spark):
+    usual = spark.conf.get(ARROW_BATCH_SETTING)
+    with pytest.raises(ZeroDivisionError), small_arrow_batches(spark, 7):
+        with small_arrow_batches(spark, 8):
+            assert spark.conf.get(ARROW_BATCH_SETTING) == "7"
+        raise ZeroDivisionError
+    assert spark.conf.get(ARROW_BATCH_SETTING) == usual
+
+
+@pytest.mark.parametrize("within", [None, "category"])
+def test_many_batches_give_the_hits_of_one_with_ties_to_the_smaller_id(spark, monkeypatch, within):
+    few = vectors(14, "item_id")
+    copies = pa.concat_tables([few] * 9).set_column(0, "item_id", pa.array(np.random.default_rng(0).permutation(126)))
+    queries, items = spark.createDataFrame(vectors(9, "query_id")), spark.createDataFrame(copies).coalesce(1)
+    rankings = [Ranking("few", 4), Ranking("all", 10**9), Ranking("some", 12, allowed=lambda block: block.cosine > 0)]
+
+    def found() -> list:
+        hits = nearest(queries, items, rankings, within=within)
+        return sorted(hits.select("ranking", "query_id", "place", "item_id").collect())
+
+    in_one = found()
+    monkeypatch.setattr(vector_search, "ITEMS_PER_PRODUCT", 5)
+    assert found() == in_one
