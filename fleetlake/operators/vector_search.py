@@ -29,6 +29,8 @@ TILE_ROWS = 4096
 QUERIES_PER_PRODUCT = 256
 ITEMS_PER_PRODUCT = 1024
 TERMS_PER_PRODUCT = 1024
+# Each hit is measured from both of its whole vectors.
+HITS_PER_SLICE = 256
 
 _HIT_SCHEMA = """
     ranking string, query_id bigint, item_id bigint, rank_score double, score double,
@@ -240,7 +242,7 @@ class _Search:
                 for ranking, own, leading in zip(self.rankings, parts, leaders, strict=True):
                     own.append(_hits(block, ranking, leading.floors()))
             for ranking, own, leading in zip(self.rankings, parts, leaders, strict=True):
-                for hits in in_slices(leading.admit(_best_hits(own, ranking.k), item_ids), ITEMS_PER_PRODUCT):
+                for hits in in_slices(leading.admit(_best_hits(own, ranking.k), item_ids), HITS_PER_SLICE):
                     yield _described(hits, asked, items, ranking, self.schema)
 
 

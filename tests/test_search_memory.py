@@ -154,7 +154,7 @@ def oversized_batches(spark, tmp_path, monkeypatch) -> Callable[[Callable, list[
     return count
 
 
-@pytest.mark.parametrize("job", [filtered_search])
+@pytest.mark.parametrize("job", [filtered_search, fused_search])
 def test_items_reach_python_in_small_batches(oversized_batches, job):
     assert oversized_batches(job, records("document", range(2500), category="a")) == 0
 
@@ -182,3 +182,7 @@ def test_many_batches_give_the_hits_of_one_with_ties_to_the_smaller_id(spark, mo
     in_one = found()
     monkeypatch.setattr(vector_search, "ITEMS_PER_PRODUCT", 5)
     assert found() == in_one
+
+
+def test_a_deep_ranking_measures_its_hits_in_little_memory():
+    assert peak_megabytes(search, vectors(256, "query_id"), vectors(64, "item_id"), [Ranking("cosine", 50)]) < 5
