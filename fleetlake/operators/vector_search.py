@@ -230,18 +230,19 @@ class _Search:
             for asked in in_slices(queries, QUERIES_PER_PRODUCT)
         ]
 
+    def _best_of(self, block: Block, leaders: Sequence[_Leaders]) -> list[pa.Table]:
+        """A block's hits under each ranking. Nothing else holds the block, so it is freed before the next is made."""
+        return [_hits(block, ranking, own.floors()) for ranking, own in zip(self.rankings, leaders, strict=True)]
+
     def hits_among(self, items: pa.Table) -> Iterator[pa.Table]:
         """The items of a batch that are among a query's best so far, as soon as they are known."""
         # Only the row numbers are sorted, so that the items are never copied whole.
         items, by_id = items.combine_chunks(), pc.sort_indices(items["item_id"]).to_numpy()
         item_ids = items["item_id"].cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
-        for asked, leaders in self.turns if len(items) else ():
-            parts: list[list[pa.Table]] = [[] for _ in self.rankings]
-            for start in range(0, len(items), ITEMS_PER_PRODUCT):
-                block = Block(asked, items, by_id[start : start + ITEMS_PER_PRODUCT])
-                for ranking, own, leading in zip(self.rankings, parts, leaders, strict=True):
-                    own.append(_hits(block, ranking, leading.floors()))
-            for ranking, own, leading in zip(self.rankings, parts, leaders, strict=True):
+        blocks = [by_id[start : start + ITEMS_PER_PRODUCT] for start in range(0, len(items), ITEMS_PER_PRODUCT)]
+        for asked, leaders in self.turns if blocks else ():
+            parts = [self._best_of(Block(asked, items, rows), leaders) for rows in blocks]
+            for ranking, leading, *own in zip(self.rankings, leaders, *parts, strict=True):
                 for hits in in_slices(leading.admit(_best_hits(own, ranking.k), item_ids), HITS_PER_SLICE):
                     yield _described(hits, asked, items, ranking, self.schema)
 

@@ -154,7 +154,7 @@ def oversized_batches(spark, tmp_path, monkeypatch) -> Callable[[Callable, list[
     return count
 
 
-@pytest.mark.parametrize("job", [filtered_search, fused_search])
+@pytest.mark.parametrize("job", [filtered_search, fused_search, embedding_refresh])
 def test_items_reach_python_in_small_batches(oversized_batches, job):
     assert oversized_batches(job, records("document", range(2500), category="a")) == 0
 
@@ -186,3 +186,10 @@ def test_many_batches_give_the_hits_of_one_with_ties_to_the_smaller_id(spark, mo
 
 def test_a_deep_ranking_measures_its_hits_in_little_memory():
     assert peak_megabytes(search, vectors(256, "query_id"), vectors(64, "item_id"), [Ranking("cosine", 50)]) < 5
+
+
+def test_more_searches_than_fit_one_matrix_take_no_more_memory():
+    items, rankings = vectors(1024, "item_id"), [Ranking("cosine", 3)]
+    search(vectors(1, "query_id"), items, rankings)
+    one, many = (peak_megabytes(search, vectors(count, "query_id"), items, rankings) for count in (256, 2048))
+    assert many < one + 0.5
