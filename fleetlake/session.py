@@ -1,7 +1,7 @@
 """The Spark session that the command line and the tests use. The jobs also run in any session of your own."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -50,17 +51,17 @@ def handed_back(rows: DataFrame, spark: SparkSession) -> DataFrame:
 
 
 @contextmanager
-def small_arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
-    """What runs in the `with` block gives Python at most `rows` rows at a time. A stricter limit is left as it is.
+def small_arrow_batches(spark: SparkSession, rows: int, size: int = 2 << 20) -> Iterator[None]:
+    """What runs in the `with` block gives Python batches that end at `rows` rows or `size` bytes. Stricter limits stay.
 
     The session itself is changed and put back, because every copy of it may start Python workers of its own.
     """
-    usual = int(spark.conf.get(ARROW_BATCH_SETTING))
-    if 0 < usual <= rows:
+    usual_rows = int(spark.conf.get(ARROW_BATCH_SETTING))
+    usual_size = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+    limits = (ARROW_BATCH_SETTING, usual_rows, rows), (ARROW_BYTES_SETTING, usual_size, size)
+    with ExitStack() as put_back:
+        for name, usual, wanted in limits:
+            if not 0 < usual <= wanted:
+                put_back.callback(spark.conf.set, name, usual)
+                spark.conf.set(name, wanted)
         yield
-        return
-    spark.conf.set(ARROW_BATCH_SETTING, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(ARROW_BATCH_SETTING, usual)

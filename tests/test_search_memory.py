@@ -154,7 +154,7 @@ def oversized_batches(spark, tmp_path, monkeypatch) -> Callable[[Callable, list[
     return count
 
 
-@pytest.mark.parametrize("job", [filtered_search, fused_search, embedding_refresh])
+@pytest.mark.parametrize("job", [semantic_search, filtered_search, fused_search, embedding_refresh, text_search])
 def test_items_reach_python_in_small_batches(oversized_batches, job):
     assert oversized_batches(job, records("document", range(2500), category="a")) == 0
 
@@ -193,3 +193,7 @@ def test_more_searches_than_fit_one_matrix_take_no_more_memory():
     search(vectors(1, "query_id"), items, rankings)
     one, many = (peak_megabytes(search, vectors(count, "query_id"), items, rankings) for count in (256, 2048))
     assert many < one + 0.5
+
+
+def test_long_titles_do_not_make_a_batch_large(oversized_batches):
+    assert oversized_batches(text_search, records("document", range(600), title="vacuum" + " " * 10_000)) == 0
