Shuffle the log text once in server_log_records

Symptom: server_log_records wrote 166 MB of shuffle and read 200 MB for 15 MB of input.
Evidence: The text of every line crossed four exchanges: distinct (34 MB), the window per chunk (37 MB) and two aggregations (47 MB each).
Fix: Partition the lines once by file and chunk and finish there every record that lies between two starts; only the lines at a chunk's edges are still stitched across chunks.
Effect: at 1 GB of input CPU 350 -> 259 s, shuffle 1.80 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.36 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 201 -> 68 MB; at 6 GB of input CPU 1137 -> 543 s, shuffle 10.97 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.14 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 503 -> 105 MB; with hot keys, at 1 GB of input CPU 321 -> 259 s, shuffle 1.80 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.36 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 68 MB.

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from fleetlake.functions.columns import or_else
-from fleetlake.sources.workspace import estimated_bytes, is_evidently_small, materialize, shuffle_partitions
+from fleetlake.sources.workspace import (
+    estimated_bytes,
+    has_small_inputs,
+    is_evidently_small,
+    materialize,
+    shuffle_partitions,
+)
 
 MAX_BROADCAST_BYTES = 64 << 20
 # What a broadcast hash table needs for a row beyond its values.
@@ -120,6 +126,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def spread_unless_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that compress well for a sort. Tasks merged by shuffled bytes would each get too many of them.
+
+    The partitions of a small input may still be merged, so that it does not pay for many empty tasks.
+    """
+    return rows.repartition(*keys) if has_small_inputs(rows) else spread(rows, *keys)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan before a step that is all computing, if it is too small to give every core a full split."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

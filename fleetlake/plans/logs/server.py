@@ -4,13 +4,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.catalog import job
-from fleetlake.functions.columns import every_label, record
+from fleetlake.functions.columns import every_label, or_else, record
 from fleetlake.functions.text import statement_shape
 from fleetlake.functions.times import DAY, HOUR, floor_time, utc_now
+from fleetlake.operators.joins import spread_unless_small
 from fleetlake.operators.ranking import newest
 from fleetlake.plans.logs.parsing import (
     ERROR_LEVELS,
@@ -58,19 +59,31 @@ def _joined_in_line_order(text: str, separator: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))[text], separator)
 
 
-@job
-def server_log_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stitch multi-line server log records back together into the table `records`.
+def _record_start() -> Column:
+    """The number of a line that starts a record; null on any other."""
+    return F.when(F.col("line_text").rlike(r"^\d{4}-\d\d-\d\d"), F.col("line_no"))
 
-    A line that begins with a date starts a record, and every other line continues the one before it. A record is
-    never shortened. A long one is joined in chunks by many tasks, so only its finished text meets in one.
-    """
-    lines = lines_of(spark, data_dir, "server").drop("job").distinct()
-    start = F.when(F.col("line_text").rlike(r"^\d{4}-\d\d-\d\d"), F.col("line_no"))
-    records = StoredTable(output_folder(spark, out_dir, "log-records") / "records")
-    records.replace(
+
+def _records_within_chunks(lines: DataFrame) -> DataFrame:
+    """The records of lines that know their `start_line_no`, and share their `chunk` with the rest of their record."""
+    distinct_lines = F.sort_array(F.collect_set(F.struct("line_no", "line_text")))
+    return (
+        lines.groupBy(*FILE, "chunk", "start_line_no")
+        .agg(
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
+            F.size(distinct_lines).cast("bigint").alias("line_count"),
+            F.array_join(distinct_lines["line_text"], "\n").alias("record_text"),
+        )
+        .drop("chunk", "start_line_no")
+    )
+
+
+def _records_across_chunks(lines: DataFrame) -> DataFrame:
+    """Records of any length. Each is joined chunk by chunk, so only its finished pieces meet in one task."""
+    return (
         in_file_order()
-        .latest(lines, start, "start_line_no")
+        .latest(lines.distinct(), _record_start(), "start_line_no")
         .groupBy(*FILE, "start_line_no", in_file_order().chunk)
         .agg(
             F.min("line_no").alias("line_no"),
@@ -87,6 +100,39 @@ def server_log_records(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
         .drop("start_line_no")
     )
+
+
+def stitch_records(lines: DataFrame) -> DataFrame:
+    """One row per record of server lines, which may come with repeats.
+
+    A record that lies between two starts in one chunk is finished there, after a single shuffle. Only the lines at
+    the edges of a chunk, before its first start and from its last one on, travel further.
+    """
+    chunk = [*FILE, "chunk"]
+    # The lines at the edges get these filters anyway. With them on all lines, both branches share the one shuffle.
+    has_chunk = " AND ".join(f"{column} IS NOT NULL" for column in chunk)
+    up_to_line = Window.partitionBy(*chunk).orderBy("line_no")
+    whole_chunk = up_to_line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = (
+        spread_unless_small(in_file_order().with_chunks(lines, "chunk").where(has_chunk), *chunk)
+        .withColumn("start", _record_start())
+        .withColumns({"start_line_no": F.max("start").over(up_to_line), "last_start": F.max("start").over(whole_chunk)})
+    )
+    is_enclosed = or_else(F.col("start_line_no") < F.col("last_start"), False)
+    at_edges = marked.where(~is_enclosed).select(*LINE, "line_text")
+    return _records_within_chunks(marked.where(is_enclosed)).unionByName(_records_across_chunks(at_edges))
+
+
+@job
+def server_log_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stitch multi-line server log records back together into the table `records`.
+
+    A line that begins with a date starts a record, and every other line continues the one before it. A record is
+    never shortened. A long one is joined in chunks by many tasks, so only its finished text meets in one.
+    """
+    lines = lines_of(spark, data_dir, "server").drop("job")
+    records = StoredTable(output_folder(spark, out_dir, "log-records") / "records")
+    records.replace(stitch_records(lines))
     return records.read()
 
 

@@ -74,3 +74,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 def is_evidently_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast these rows of its own accord."""
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Like `is_evidently_small`, but by what is read. Spark estimates a join as the product of its sides."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(inputs.apply(place).stats().sizeInBytes())) for place in range(inputs.size()))
+    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

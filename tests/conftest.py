@@ -1,8 +1,9 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fleetlake import build_session
 from fleetlake.session import session_copy
@@ -60,6 +61,19 @@ def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(data_dir)
 
 
+@pytest.fixture
+def last_written(monkeypatch: pytest.MonkeyPatch) -> dict[str, DataFrame]:
+    """The rows of the latest write to each stored table, by the table's name, with the plan that computed them."""
+    written, write = {}, DataFrameWriter.parquet
+
+    def spy(writer: DataFrameWriter, path: str) -> None:
+        written[Path(path).parents[1].name] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    return written
+
+
 @pytest.fixture(scope="session")
 def side_by_side(spark: SparkSession) -> Iterator[Callable]:
     """Runs the selected cases of a parametrised test concurrently, since one tiny Spark job leaves most cores idle.

@@ -2,12 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -109,3 +111,33 @@ def control_values(spark: SparkSession, folder: Path) -> dict[str, str]:
 def physical_plan(rows: DataFrame) -> str:
     """What `explain("formatted")` prints."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+class Shuffle(NamedTuple):
+    """What one shuffle wrote, and how many tasks read it."""
+
+    rows: int
+    bytes: int
+    readers: int
+
+
+def _shuffles_below(node: JavaObject, readers: int | None = None) -> Iterator[Shuffle]:
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        yield from _shuffles_below(node.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from _shuffles_below(node.plan(), readers)
+    elif name == "AQEShuffleRead":
+        yield from _shuffles_below(node.child(), node.partitionSpecs().size())
+    else:
+        if name == "Exchange":
+            written = (node.metrics().apply(f"shuffle{unit}Written").value() for unit in ("Records", "Bytes"))
+            yield Shuffle(*written, readers or node.numPartitions())
+        for place in range(node.children().size()):
+            yield from _shuffles_below(node.children().apply(place))
+
+
+def shuffles_of(rows: DataFrame) -> list[Shuffle]:
+    """Compute the rows, and return the shuffles that this took, the last one first."""
+    rows.collect()
+    return list(_shuffles_below(rows._jdf.queryExecution().executedPlan()))

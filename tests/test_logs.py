@@ -19,9 +19,18 @@ from fleetlake.plans.logs.app_reports import (
 from fleetlake.plans.logs.app_store import app_log_csv_export, app_log_load, app_log_retention, current_export
 from fleetlake.plans.logs.operations import failover_event_log, operations_log_ingest
 from fleetlake.plans.logs.parsing import LINES_PER_CHUNK, lines_of, mark_successors
-from fleetlake.plans.logs.server import server_log_search, slow_statement_report
+from fleetlake.plans.logs.server import server_log_records, server_log_search, slow_statement_report
 from tests.awkward import START
-from tests.support import add_rows, assert_matches_sql, assert_rows, control_values, physical_plan, read_rows, stored
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_rows,
+    control_values,
+    physical_plan,
+    read_rows,
+    shuffles_of,
+    stored,
+)
 
 
 def server_log(tmp_path, lines: dict[int, str]) -> str:
@@ -226,3 +235,43 @@ def test_repeated_lines_find_their_predecessors_across_chunks_without_a_join(spa
     marked = mark_successors(lines_of(spark, data_dir, "server")).select("line_no", "follows")
     assert "Join" not in physical_plan(marked) and physical_plan(marked).count("hashpartitioning") == 1
     assert_rows(marked, follows.items())
+
+
+def test_records_that_end_within_their_chunk_are_shuffled_once(spark, tmp_path, last_written):
+    lines = {no: "\tmore" if no % 3 else "2025-03-29 entry" for no in range(0, 3 * LINES_PER_CHUNK, 10)}
+    data_dir = server_log(tmp_path, lines)
+    assert_matches_sql(server_log_records(spark, data_dir), "server_log_records", data_dir)
+    assert len(lines) <= sum(shuffle.rows for shuffle in shuffles_of(last_written["records"])) < 1.1 * len(lines)
+
+
+@pytest.mark.parametrize("lines_per_chunk", [1, 7, 1000])
+def test_records_are_the_same_wherever_chunks_end(spark, tmp_path, monkeypatch, lines_per_chunk):
+    monkeypatch.setattr("fleetlake.plans.logs.parsing.LINES_PER_CHUNK", lines_per_chunk)
+    chance = random.Random(0)
+    # Made-up files with gaps, in which no line, some lines or all lines start a record.
+    lines = [
+        dict(instance="db", job="server", file_path=f"f{share}", line_no=no, line_text=f"{opening}{no}")
+        for share in (0, 0.05, 0.5, 1)
+        for no in chance.sample(range(-20, 200), 150)
+        for opening in chance.choices(["2025-03-29 ", "\t"], [share, 1 - share])
+    ]
+    data_dir = add_rows(tmp_path, "log_lines", lines + chance.choices(lines, k=200))
+    assert_matches_sql(server_log_records(spark, data_dir), "server_log_records", data_dir)
+
+
+def test_records_count_each_distinct_line_that_has_a_place(spark, tmp_path):
+    # Made-up lines: a null and an empty text, and numbers that come with two different texts.
+    texts = [(1, None), (2, "2025-03-29 a"), (3, None), (4, ""), (5, "\ty"), (5, "\tx")]
+    texts += [(6, "2025-03-29 c"), (6, "2025-03-29 b"), (7, "2025-03-29 d"), (8, None)]
+    lines = [dict(instance="db", job="server", file_path="f", line_no=no, line_text=text) for no, text in texts]
+    placeless = [line | {column: None} for line in lines for column in ("instance", "file_path", "line_no")]
+    records = server_log_records(spark, add_rows(tmp_path, "log_lines", 2 * lines + placeless))
+    assert_rows(
+        records.drop("instance", "file_path"),
+        [
+            (1, 1, 1, ""),
+            (2, 5, 5, "2025-03-29 a\n\n\tx\n\ty"),
+            (6, 6, 2, "2025-03-29 b\n2025-03-29 c"),
+            (7, 8, 2, "2025-03-29 d"),
+        ],
+    )
