Shuffle samples once into the journal of threshold_alerts_stream

Symptom: threshold_alerts_stream wrote and read 158 MB of shuffle for 18 MB of input.
Evidence: Every sample was shuffled to drop copies (50 MB) and again to lay out the journal (61 MB), both times by hashes that scatter a series.
Fix: The alert streams give each hour of a series to one writer, whose sort also drops the copies; beyond 32 writers they use ranges, at the price of one more scan, so that a long history does not fall into small files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 587 -> 521 s, shuffle 1.74 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.46 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2250 -> 1873 s, shuffle 10.69 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.72 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 562 -> 586 s, shuffle 1.74 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.46 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -36,7 +36,7 @@ def _journal_for(rules: RuleSet, data_dir: str, folder: SharedPath, pace: Pace)
 
 def _keep_alerts(rules: RuleSet, data_dir: str, folder: SharedPath, pace: Pace) -> DataFrame:
     """Follow the samples, and keep in `alerts` each run that held long enough to fire."""
-    journal = _journal_for(rules, data_dir, folder, pace)
+    journal = _journal_for(rules, data_dir, folder, pace).written_by_series()
     alerts = TimedTable(folder / "alerts", "last_at", bucket_by="instance")
     beginning = ("active_at", "fired_at", "fired_value")
 
@@ -150,7 +150,7 @@ def alert_notifications_stream(
     """
     folder = output_folder(spark, out_dir, "notifications")
     rules = RuleSet.load(spark, rules_path) if rules_path else NOTIFICATION_RULES
-    journal = _journal_for(rules, data_dir, folder, pace)
+    journal = _journal_for(rules, data_dir, folder, pace).written_by_series()
     outboxes = {name: TimedTable(folder / f"outbox_{name}", "sent_at", bucket_by="instance") for name in REPEAT_AFTER}
 
     def refresh(span: Span) -> None:

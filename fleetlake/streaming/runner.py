@@ -6,10 +6,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.functions.times import HOUR, floor_time
+from fleetlake.operators.ranking import first_per_group
 from fleetlake.sources.files import SharedPath
-from fleetlake.sources.stored import StoredTable
+from fleetlake.sources.stored import BYTES_PER_LANE, MAX_WRITES_PER_PARTITION, StoredTable
 from fleetlake.sources.tables import literal_table, stream_table
 from fleetlake.sources.timed import ALL_TIME, Span, TimedTable
+from fleetlake.sources.workspace import estimated_bytes, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,27 @@ class Journal(TimedTable):
     def __init__(self, stream: DataFrame, time: str, key: Sequence[str], folder: SharedPath, pace: Pace) -> None:
         super().__init__(folder / "journal", time)
         self.stream, self.key, self.folder, self.pace = stream, key, folder, pace
+        self._series: list[str] = []
+
+    def written_by_series(self) -> "Journal":
+        """For a key that is a series and the time: give each hour of a series to one writer.
+
+        Copies meet there, so they need no shuffle of their own.
+        """
+        self._series = [column for column in self.key if column != self.time]
+        return self
+
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        if not self._series:
+            return super()._distribute(rows)
+        # Sorting takes up to twice the memory of hashing, so a writer gets half of a task's usual share.
+        writers = min(1 + estimated_bytes(rows) // BYTES_PER_LANE, 2 * shuffle_partitions(rows.sparkSession))
+        rows = rows.select(floor_time(self.time, HOUR).alias("_hour"), "*")
+        # Hashed, every writer leaves a file in every period. Ranges avoid that, but take one more pass to find.
+        deal = rows.repartition if writers <= MAX_WRITES_PER_PARTITION else rows.repartitionByRange
+        # Led by the order of the files, one sort serves both to find the copies and to write.
+        whole_row = list(dict.fromkeys([*self.partition_by, *self.sort_by, *rows.columns]))
+        return first_per_group(deal(writers, "_hour", *self._series), whole_row, [self.time]).drop("_hour")
 
     def feed(self, results: Sequence[StoredTable], refresh: Callable[[Span], None], per: str | None = None) -> None:
         """Run the stream: record each batch, then call `refresh` with its span to bring `results` up to date.
@@ -76,7 +100,7 @@ class Journal(TimedTable):
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
             if span := self.span_to_update(batch, per):
-                self.add_unseen(batch.distinct(), self.key, span)
+                self.add_unseen(batch if self._series else batch.distinct(), self.key, span)
                 refresh(span)
 
         run_stream(self.stream, absorb, self.folder, self.pace, [self, *results])

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fleetlake.catalog import all_jobs
 from fleetlake.sources.timed import ALL_TIME, Span, TimedTable
@@ -18,7 +19,7 @@ from fleetlake.streaming.metrics import counter_rates_stream
 from fleetlake.streaming.runner import Pace
 from fleetlake.streaming.vehicles import vehicle_geofence_stream
 from tests.awkward import START, awkward_rows
-from tests.support import add_rows, assert_matches_sql, assert_rows, run_sql, stored
+from tests.support import add_rows, assert_matches_sql, assert_rows, run_sql, shuffles_of, stored
 
 # For each stream: the table that it follows, and the column by which that table's rows normally arrive.
 STREAMS = {
@@ -198,6 +199,40 @@ def test_a_long_alert_keeps_its_beginning_across_batches(spark, tmp_path):
     )
 
 
+def test_samples_are_shuffled_once_on_their_way_into_the_journal(spark, tmp_path, last_written):
+    samples = gauge("pg_up", 0, range(10))
+    threshold_alerts_stream(spark, add_rows(tmp_path, "metric_samples", samples))
+    assert [shuffle.rows for shuffle in shuffles_of(last_written["journal"])] == [len(samples)]
+
+
+@pytest.mark.parametrize("max_files", [8, 1], ids=["hashed", "in ranges"])
+def test_the_journal_holds_each_distinct_sample_once(spark, tmp_path, monkeypatch, max_files):
+    monkeypatch.setattr("fleetlake.streaming.runner.BYTES_PER_LANE", 1)
+    monkeypatch.setattr("fleetlake.streaming.runner.MAX_WRITES_PER_PARTITION", max_files)
+    usual, late = ([down(key, minute) for key in "ab" for minute in range(first, 200, 2)] for first in (0, 1))
+    odd = [usual[0] | change for change in ({"instance": None}, {"labels": None}, {"sample_value": 1})]
+    for files in ([usual + odd, odd + usual[::3] * 2], [late + usual[::5], late]):
+        for rows in files:
+            add_rows(tmp_path, "metric_samples", rows)
+        threshold_alerts_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    journal = stored(spark, tmp_path / "out" / "journal").read().drop("period")
+    assert_rows(journal, [row.values() for row in usual + odd + late])
+
+
+@pytest.mark.parametrize(
+    "samples",
+    [[down(f"db{no}", 0) for no in range(400)], [down("db", 180 * no) for no in range(400)]],
+    ids=["one instant", "one series for weeks"],
+)
+def test_many_writers_of_a_journal_get_even_shares_and_leave_few_files(spark, tmp_path, monkeypatch, samples):
+    monkeypatch.setattr("fleetlake.streaming.runner.BYTES_PER_LANE", 1)
+    monkeypatch.setattr("fleetlake.streaming.runner.MAX_WRITES_PER_PARTITION", 1)
+    threshold_alerts_stream(spark, add_rows(tmp_path, "metric_samples", samples), str(tmp_path / "out"))
+    journal = stored(spark, tmp_path / "out" / "journal")
+    sizes = [size for _, size in journal.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100 and len(sizes) < len(journal.partitions) + 8
+
+
 def test_notifications_repeat_on_schedule_across_batches_and_hide_warnings(spark, tmp_path):
     for minutes in (range(0, 100), range(100, 250)):
         slots = [
