Feed the rules of alert_notifications_stream in order of series

Symptom: With its journal already down to one shuffle (64 -> 34 MB), alert_notifications_stream still shuffled nearly twice its 18 MB of input.
Evidence: The largest exchange, 13.9 MB into the hold-time window, read journal files sorted by time, in which neighbouring rows belong to different series and compress badly.
Fix: Sort the journal's files by hour, series and time, and keep the window's partitions unmerged unless the input is small, so that fewer bytes per row do not mean more rows per task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 500 -> 561 s, shuffle 0.72 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.43 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 151 MB; at 6 GB of input CPU 1514 -> 1426 s, shuffle 4.42 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 2.52 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 512 -> 201 MB; with hot keys, at 1 GB of input CPU 513 -> 575 s, shuffle 0.72 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.43 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import or_else
 from fleetlake.functions.times import MICROSECOND, MINUTE, epoch_micros, evaluation_times, interval, seconds_between
+from fleetlake.operators.joins import spread_unless_small
 from fleetlake.operators.sequences import chunk_length, merge_spans, so_far, with_lookback, within_chunk
 
 # A series that is silent for longer than this has lapsed, and its alert starts over.
@@ -24,6 +25,7 @@ def firing_points(points: DataFrame, keys: Sequence[str], max_hold: timedelta) -
     continues = F.lag("meets").over(in_order) & (F.col("ts") <= F.lag("ts").over(in_order) + interval(MAX_GAP))
     return (
         with_lookback(points, "ts", max_hold + MAX_GAP)
+        .transform(spread_unless_small, *keys, "chunk_start")
         .withColumn("active_at", F.when(~or_else(continues, False), F.col("ts")))
         .withColumn("active_at", F.max("active_at").over(so_far(in_order)))
         .where("meets AND NOT is_copy AND ts >= active_at + hold_minutes * INTERVAL 1 MINUTE")

@@ -74,9 +74,12 @@ class Journal(TimedTable):
     def written_by_series(self) -> "Journal":
         """For a key that is a series and the time: give each hour of a series to one writer.
 
-        Copies meet there, so they need no shuffle of their own.
+        Copies meet there, so they need no shuffle of their own. The files are in order of hour, series and time, so
+        neighbouring rows differ little, and compress well when a reader shuffles them by series.
         """
         self._series = [column for column in self.key if column != self.time]
+        # The rows leave `_distribute` in their final order.
+        self.sort_by = []
         return self
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ class Journal(TimedTable):
         # Hashed, every writer leaves a file in every period. Ranges avoid that, but take one more pass to find.
         deal = rows.repartition if writers <= MAX_WRITES_PER_PARTITION else rows.repartitionByRange
         # Led by the order of the files, one sort serves both to find the copies and to write.
-        whole_row = list(dict.fromkeys([*self.partition_by, *self.sort_by, *rows.columns]))
+        whole_row = list(dict.fromkeys([*self.partition_by, "_hour", *self._series, self.time, *rows.columns]))
         return first_per_group(deal(writers, "_hour", *self._series), whole_row, [self.time]).drop("_hour")
 
     def feed(self, results: Sequence[StoredTable], refresh: Callable[[Span], None], per: str | None = None) -> None:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from fleetlake.catalog import all_jobs
 from fleetlake.operators import joins
-from fleetlake.operators.alerting import firing_runs
+from fleetlake.operators.alerting import firing_points, firing_runs
 from fleetlake.operators.joins import TILE, broadcast_if_small, join_on_substring, split_into_tiles
 from fleetlake.operators.ranking import number_rows, top_per_group
 from fleetlake.operators.reconcile import ReconciliationError, fingerprint, require_same_rows
 from fleetlake.operators.sequences import ChunkedSequence
 from fleetlake.sources.tables import literal_table
 from tests.awkward import START
-from tests.support import assert_matches_sql, assert_rows, physical_plan
+from tests.support import assert_matches_sql, assert_rows, physical_plan, shuffles_of
 
 
 def test_chunked_sequences_carry_values_across_chunks_and_over_empty_ones(spark):
@@ -191,3 +191,23 @@ def test_checksums_ignore_order_and_notice_everything_else(spark):
         require_same_rows(
             literal_table(spark, variants[0], schema), literal_table(spark, variants[3], schema), "the copy"
         )
+
+
+def healthy_points(spark, count: int):
+    """Points of ten series, a minute apart, none of which meets its condition."""
+    return spark.range(count, numPartitions=1).selectExpr(
+        "id % 10 AS series",
+        "TIMESTAMP_NTZ '2025-03-29 00:00:00' + id DIV 10 * INTERVAL 1 MINUTE AS ts",
+        "hash(id) = 0 AS meets",
+        "1 AS hold_minutes",
+        "xxhash64(id) AS measure",
+    )
+
+
+@pytest.mark.parametrize(("count", "tasks"), [(1000, 1), (2000, 4)])
+def test_points_are_sorted_in_all_partitions_unless_little_is_read(spark, count, tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    points = healthy_points(session, count).join(session.range(10).toDF("series"), "series")
+    (shuffle,) = shuffles_of(firing_points(points, ["series"], timedelta(minutes=1)))
+    assert shuffle.readers == tasks

@@ -5,6 +5,7 @@ import random
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -233,6 +234,23 @@ def test_many_writers_of_a_journal_get_even_shares_and_leave_few_files(spark, tm
     assert sum(sizes) == 400 and max(sizes) < 100 and len(sizes) < len(journal.partitions) + 8
 
 
+def test_the_journal_keeps_each_hour_of_a_series_together(spark, tmp_path):
+    samples = [down(key, minute) for minute in reversed(range(0, 180, 5)) for key in "cab"]
+    alert_notifications_stream(spark, add_rows(tmp_path, "metric_samples", samples), str(tmp_path / "out"))
+    files = sorted((tmp_path / "out" / "journal").rglob("*.parquet"))
+    written = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert written == sorted(samples, key=lambda row: (row["ts"].replace(minute=0), row["instance"], row["ts"]))
+
+
+def test_a_notification_counts_repeated_samples_once_and_series_with_null_keys(spark, tmp_path):
+    slots = [row for labels in ("", None) for row in gauge("pg_replication_slots_active", 0, range(7), labels)]
+    nameless = [row | {"instance": None} for row in slots]
+    unusable = [slots[3] | {"sample_value": value} for value in (None, float("nan"))] + [slots[3] | {"ts": None}]
+    sent = alert_notifications_stream(spark, add_rows(tmp_path, "metric_samples", 2 * (slots + nameless) + unusable))
+    sent_at = START + timedelta(minutes=5, seconds=30)
+    assert_rows(sent, [(instance, "SlotInactive", "warning", sent_at, "new", 2) for instance in ("db", None)])
+
+
 def test_notifications_repeat_on_schedule_across_batches_and_hide_warnings(spark, tmp_path):
     for minutes in (range(0, 100), range(100, 250)):
         slots = [
