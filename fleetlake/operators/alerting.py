Leave unused values out of the shuffle in threshold_alerts_stream

Symptom: threshold_alerts_stream still shuffled 28 MB into the window that finds runs, of 68 MB in all.
Evidence: Each of the 2.1 million points carried its measured value, which compresses badly, although only a point that meets its rule can ever report one.
Fix: Set the value to null on points that miss their rule before they are shuffled; they still travel, because they end runs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 587 -> 521 s, shuffle 1.74 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.46 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2250 -> 1873 s, shuffle 10.69 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.72 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 562 -> 586 s, shuffle 1.74 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.46 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -44,6 +44,8 @@ def firing_runs(
     def when_fired(time: str) -> list:
         return [F.min(time).alias("fired_at"), *[F.min_by(column, time).alias(column) for column in at_firing]]
 
+    # A point that misses the condition can only end a run, so its values need not be shuffled.
+    points = points.withColumns({column: F.when(F.col("meets"), F.col(column)) for column in at_firing})
     pieces = (
         firing_points(points, keys, max_hold)
         .groupBy(*keys, "chunk_start", "active_at")

@@ -193,12 +193,12 @@ def test_checksums_ignore_order_and_notice_everything_else(spark):
         )
 
 
-def healthy_points(spark, count: int):
-    """Points of ten series, a minute apart, none of which meets its condition."""
-    return spark.range(count, numPartitions=1).selectExpr(
+def mostly_healthy_points(spark, count: int):
+    """Points of ten series, a minute apart. Only the first two of each meet their condition."""
+    return spark.range(count, numPartitions=2).selectExpr(
         "id % 10 AS series",
         "TIMESTAMP_NTZ '2025-03-29 00:00:00' + id DIV 10 * INTERVAL 1 MINUTE AS ts",
-        "hash(id) = 0 AS meets",
+        "id < 20 AS meets",
         "1 AS hold_minutes",
         "xxhash64(id) AS measure",
     )
@@ -208,6 +208,25 @@ def healthy_points(spark, count: int):
 def test_points_are_sorted_in_all_partitions_unless_little_is_read(spark, count, tasks):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", 10_000)
-    points = healthy_points(session, count).join(session.range(10).toDF("series"), "series")
+    points = mostly_healthy_points(session, count).join(session.range(10).toDF("series"), "series")
     (shuffle,) = shuffles_of(firing_points(points, ["series"], timedelta(minutes=1)))
     assert shuffle.readers == tasks
+
+
+def test_the_values_of_points_that_miss_their_condition_are_not_shuffled(spark):
+    def shuffled_bytes(*at_firing):
+        runs = firing_runs(mostly_healthy_points(spark, 10_000), ["series"], timedelta(minutes=1), at_firing)
+        return shuffles_of(runs)[-1].bytes
+
+    assert shuffled_bytes("measure") < 1.2 * shuffled_bytes()
+
+
+def test_a_run_reports_its_value_at_firing_and_ends_at_a_false_or_null_verdict(spark):
+    verdicts = [True, True, False, True, True, None, True, True]
+    times = [START + timedelta(minutes=minute) for minute in range(8)]
+    rows = [(None, times[no], meets, 1, None if no == 7 else no) for no, meets in enumerate(verdicts)]
+    points = literal_table(spark, rows, "series string, ts timestamp_ntz, meets boolean, hold_minutes int, measure int")
+    assert_rows(
+        firing_runs(points, ["series"], timedelta(minutes=1), ["measure"]),
+        [(None, times[no - 1], times[no], times[no], measure) for no, measure in {1: 1, 4: 4, 7: None}.items()],
+    )
